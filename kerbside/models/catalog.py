@@ -14,6 +14,9 @@ from kerbside.rules import ARRIVAL_TOLERANCE, LOCAL_ZONE, MAX_POLL_GAP
 from kerbside.sources.inputs import DataDir, Inputs
 from kerbside.sources.scratch import checkpoint
 
+# The columns of stg_arrivals that the models built on it read.
+TRACKING_INPUT = ("polled_at", "bus_stop_code", "service_no", "slot", "estimated_arrival", "is_monitored")
+
 
 class Models:
     """Every model over one set of inputs, each a DataFrame that is planned when first asked for.

@@ -93,9 +93,10 @@ def fct_bus_calls(observations: DataFrame, tolerance: timedelta = ARRIVAL_TOLERA
     return classify_outcome(summarize_calls(observations), tolerance)
 
 
-def attach_outcomes(observations: DataFrame, calls: DataFrame, slices: TimeSlices) -> DataFrame:
+def attach_outcomes(observations: DataFrame, calls: DataFrame, slices: TimeSlices, *also: str) -> DataFrame:
     """Join each sighting to its row in ``calls``. A call is repeated per time slice to spread a hub's sightings."""
-    outcomes, keys = calls.select(*CALL, "first_seen_at", "last_seen_at", "outcome", "arrived_at"), list(CALL)
+    outcomes = calls.select(*CALL, "first_seen_at", "last_seen_at", "outcome", "arrived_at", *also)
+    keys = list(CALL)
     if slices:
         spanned = F.sequence(slices.of("first_seen_at"), slices.of("last_seen_at"))
         outcomes = outcomes.withColumn("slice", F.explode(spanned))

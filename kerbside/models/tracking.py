@@ -34,6 +34,8 @@ FOLLOWING = {"next_polled_at": "polled_at"}
 QUEUE_COLUMNS = (*SERIES, "polled_at", *ETAS, *GPS_FLAGS)
 POLL_COLUMNS = (*QUEUE_COLUMNS, "prev_polled_at", "next_polled_at", *(f"prev_{eta}" for eta in ETAS))
 ALIGNMENT_COLUMNS = (*SERIES, "polled_at", *COSTS, "shift", "starts_session", "session_no", "buses_gone")
+# The columns of tracked polls that observations are made from.
+OBSERVATION_INPUT = (*QUEUE_COLUMNS, "next_polled_at", "session_no", "buses_gone")
 
 CALL_ID = "concat(bus_stop_code, '|', service_no, '|', session_no, '|', bus_index) AS call_id"
 

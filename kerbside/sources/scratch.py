@@ -54,3 +54,8 @@ def spool(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "spool")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def output_folder(spark: SparkSession, output: str | None) -> str:
+    """Where a job keeps its tables: the folder it was given, or else a fresh one for this run alone."""
+    return str(output).rstrip("/") if output else scratch_path(spark, "output")
