@@ -2,10 +2,12 @@
 
 Each package keeps them in ``sql/NAME.sql``. They favour clarity over scale and share no code with the Spark
 jobs, which the tests compare with them. A first line ``-- uses: a, b`` names the statements that one builds on.
+``${a}`` stands for a whole copy of statement ``a``, to evaluate it over other input tables.
 """
 
 from __future__ import annotations
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -27,7 +29,7 @@ def _add(name: str, ordered: dict[str, str]) -> None:
         header, text = text.split("\n", 1)
         for used in header.removeprefix(USES).split(","):
             _add(used.strip(), ordered)
-    ordered.setdefault(name, text)
+    ordered.setdefault(name, re.sub(r"\$\{(\w+)\}", lambda found: sql_for(found[1]), text))
 
 
 def sql_for(name: str) -> str:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.session import apply_defaults
-from kerbside.sources.schemas import SCHEMAS
+from kerbside.sources.schemas import SCHEMAS, column_types
 from kerbside.sources.storage import Folder
 from kerbside.sources.tables import Table
 
@@ -31,12 +31,18 @@ class Inputs:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        try:
+            return self[name] is not None
+        except FileNotFoundError:
+            return False
+
     def _read(self, name: str) -> DataFrame:
         schema = SCHEMAS[name]
         for path in self.folders:
             folder = Folder(self.spark, path)
             if folder.exists(name) and (table := Table(self.spark, folder / name)).version():
-                return table.read().select([field.split()[0] for field in schema.split(", ")])
+                return table.read().select(*column_types(schema))
             if folder.exists(f"{name}.parquet"):
                 return self.spark.read.schema(schema).parquet(folder / f"{name}.parquet")
         raise FileNotFoundError(f"no table {name} in {self.folders}")

@@ -1,5 +1,9 @@
 """Declared schemas of the input tables. No reader infers one."""
 
+ITINERARY_FILE = (
+    "trip string, route string, leg int, service_no string, direction int, board_stop string, alight_stop string"
+)
+
 SCHEMAS = {
     "raw_arrivals": "id bigint, polled_at timestamp, bus_stop_code string, payload string, collector_id bigint",
     "landed_responses": (
@@ -12,11 +16,12 @@ SCHEMAS = {
         "page_id bigint, feed_id bigint, dataset string, skip_rows int, fetched_at timestamp, "
         "http_status int, body string"
     ),
-    "itinerary_legs": (
-        "commuter_id bigint, trip string, route string, leg int, service_no string, direction int, "
-        "board_stop string, alight_stop string"
-    ),
+    "itinerary_legs": f"commuter_id bigint, {ITINERARY_FILE}",
     "itinerary_uploads": "upload_id bigint, commuter_id bigint, uploaded_at timestamp, csv_text string",
     "journey_requests": "request_id bigint, requested_at timestamp, from_stop string, to_stop string",
     "stop_searches": "search_id bigint, search_text string",
 }
+
+
+def column_types(schema: str) -> dict[str, str]:
+    return dict(field.split() for field in schema.split(", "))

@@ -8,9 +8,12 @@ import shutil
 import tempfile
 import threading
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.sources.storage import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_folder = threading.Lock()
@@ -33,9 +36,9 @@ def _local_folder(master: str) -> str:
     return made
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+@cache
+def _spool_folder(spark: SparkSession) -> str:
+    return Folder(spark, shared_folder(spark)).make_temporary("spool")
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -51,11 +54,11 @@ def spool(rows: DataFrame) -> DataFrame:
     table has its true size, and its readers can skip columns.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "spool")
+    path = f"{_spool_folder(spark)}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """Where a job keeps its tables: the folder it was given, or else a fresh one for this run alone."""
-    return str(output).rstrip("/") if output else scratch_path(spark, "output")
+    return str(output).rstrip("/") if output else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"

@@ -29,6 +29,13 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._at(name))
 
+    def make_temporary(self, prefix: str) -> str:
+        """Make a new, empty folder inside this one, which is removed again when the application ends."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self.make(name)
+        self._fs.deleteOnExit(self._at(name))
+        return self / name
+
     def names(self, name: str = "") -> list[str]:
         if not self.exists(name):
             return []

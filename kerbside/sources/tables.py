@@ -65,8 +65,7 @@ class Table:
     def bucketed(cls, spark: SparkSession, path: str, schema: str | StructType, key: str) -> Table:
         """A table split by a hash of ``key``. The first write fixes the number of buckets."""
         table = cls(spark, path, schema, "bucket")
-        last = table.last_commit()
-        buckets = last.notes["buckets"] if last else int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        buckets = table.note("buckets", int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS))))
         table._partition_value = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
         table._layout = {"buckets": buckets}
         return table
@@ -86,6 +85,11 @@ class Table:
         last = self.last_commit()
         return last.number if last else 0
 
+    def note(self, name: str, default: Any = None) -> Any:
+        """A value that the latest write recorded with its rows, such as how far it had read its input."""
+        last = self.last_commit()
+        return last.notes.get(name, default) if last else default
+
     def has(self, tag: str | None) -> bool:
         return tag is not None and any(commit.tag == tag for commit in self.commits())
 
@@ -107,6 +111,11 @@ class Table:
             reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*paths).select(*schema.names, *([COMMIT] if with_commit else []))
 
+    def appended_between(self, after: int, as_of: int) -> DataFrame | None:
+        """The rows added between two versions, or ``None`` if a reader has to start from the whole table."""
+        only_appends = all(commit.replaces == [] for commit in self.commits() if after < commit.number <= as_of)
+        return self.read(after=after, as_of=as_of) if after and only_appends else None
+
     def overwrite(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> None:
         self._write(rows, None, tag, notes)
 
