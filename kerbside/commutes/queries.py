@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.commutes import routes, waits
-from kerbside.models.catalog import Models
+from kerbside.commutes.door_to_door import door_to_door
+from kerbside.models.catalog import TRACKING_INPUT, Models
 from kerbside.network.journeys import stop_positions
+from kerbside.reliability.runs import arrived_sightings, vehicle_links
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.scratch import checkpoint
 
@@ -45,3 +47,14 @@ def transfer_waits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The observed wait for the connecting bus at each change that some commuter plans."""
     models = Models.over(spark, data_dir)
     return waits.transfer_waits(models.inputs["itinerary_legs"], models.fct_bus_calls)
+
+
+def commute_door_to_door(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Each commute route's estimated total time and its spread for every hour of departure."""
+    models = Models.over(spark, data_dir)
+    staged = models.keep("stg_arrivals", *TRACKING_INPUT, "latitude", "longitude")
+    network = models.keep("stg_bus_routes")
+    sightings = arrived_sightings(models.sightings)
+    links = vehicle_links(sightings, staged, network, models.slices)
+    arrivals = sightings.where("is_ground_truth").select("bus_stop_code", "service_no", "arrived_at")
+    return door_to_door(models.commute_legs, arrivals, links, network, models.stg_bus_services, models.slices)

@@ -16,22 +16,24 @@ from kerbside.rules import COMMUTE, MAX_WAIT, MIN_CONNECTION, SERIES
 from kerbside.sources.scratch import checkpoint
 
 BOARDING = [*COMMUTE, "leg", "board_stop"]
+POOL = ["board_stop", "pool"]
 TRANSFER = ["alight_stop", "from_service", "board_stop", "to_service"]
 # Waits closer than this many minutes are equal, so that rounding noise cannot pick the best route.
 SAME_WAIT = 1e-6
 
 
-def _arrivals(calls: DataFrame) -> DataFrame:
+def arrival_times(calls: DataFrame) -> DataFrame:
     return checkpoint(calls.select(*SERIES, "arrived_at").dropna())
 
 
-def leg_waits(itineraries: DataFrame, calls: DataFrame, slices: TimeSlices, max_wait: timedelta = MAX_WAIT) -> DataFrame:
-    """The expected wait at each leg's stop for the first bus of any of its services."""
-    arrivals = _arrivals(calls).withColumnRenamed("bus_stop_code", "board_stop")
-    seen = arrivals.select("board_stop", "service_no", F.col("service_no").alias("seen_service")).distinct()
-    # Only services seen at the stop enter a pool, so a pool is never longer than one stop's list of services.
-    legs = checkpoint(
-        itineraries.select(*BOARDING, "service_no")
+def pool_legs(legs: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """One row per leg and boarding stop with its ``pool``: the set of its services that were seen arriving there.
+
+    Unseen services add no bus, and leaving them out bounds a pool by the services that one stop's feed lists.
+    """
+    seen = arrivals.selectExpr("bus_stop_code AS board_stop", "service_no", "service_no AS seen_service").distinct()
+    return checkpoint(
+        legs.select(*BOARDING, "service_no")
         .dropna()
         .distinct()
         .join(seen, ["board_stop", "service_no"], "left")
@@ -39,16 +41,34 @@ def leg_waits(itineraries: DataFrame, calls: DataFrame, slices: TimeSlices, max_
         .agg(F.count("*").alias("n_services"), F.sort_array(F.collect_list("seen_service")).alias("services"))
         .withColumn("pool", F.to_json("services"))
     )
-    pool = ["board_stop", "pool"]
-    pooled = legs.select(*pool, F.explode("services").alias("service_no")).distinct().join(arrivals, ["board_stop", "service_no"])
-    gap = micros_between("previous_arrived_at", "arrived_at")
-    waits = (
-        with_neighbours(pooled.drop("service_no"), pool, ["arrived_at"], slices.of("arrived_at", "board_stop"), {"previous_arrived_at": "arrived_at"})
+
+
+def pooled_gaps(pools: DataFrame, arrivals: DataFrame, slices: TimeSlices, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+    """The ``gap`` in minutes before each arrival of a pool's buses. Longer gaps than ``max_wait`` are not waits."""
+    pooled = (
+        pools.select(*POOL, F.explode("services").alias("service_no"))
+        .distinct()
+        .join(arrivals.withColumnRenamed("bus_stop_code", "board_stop"), ["board_stop", "service_no"])
+        .drop("service_no")
+    )
+    gap = micros_between("previous_at", "arrived_at")
+    return (
+        with_neighbours(pooled, POOL, ["arrived_at"], slices.of("arrived_at", "board_stop"), {"previous_at": "arrived_at"})
         .where(gap <= micros(max_wait))
-        .groupBy(*pool)
-        .agg(F.count("*").alias("n_gaps"), random_arrival_wait(gap / MINUTE).alias("expected_wait_minutes"))
+        .select(*POOL, "arrived_at", (gap / MINUTE).alias("gap"))
+    )
+
+
+def leg_waits(itineraries: DataFrame, calls: DataFrame, slices: TimeSlices, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+    """The expected wait at each leg's stop for the first bus of any of its services."""
+    arrivals = arrival_times(calls)
+    pools = pool_legs(itineraries, arrivals)
+    waits = (
+        pooled_gaps(pools, arrivals, slices, max_wait)
+        .groupBy(*POOL)
+        .agg(F.count("*").alias("n_gaps"), random_arrival_wait(F.col("gap")).alias("expected_wait_minutes"))
     )
-    return legs.join(waits, pool, "left").fillna({"n_gaps": 0}).select(*BOARDING, "n_services", "n_gaps", "expected_wait_minutes")
+    return pools.join(waits, POOL, "left").fillna({"n_gaps": 0}).select(*BOARDING, "n_services", "n_gaps", "expected_wait_minutes")
 
 
 def route_comparison(totals: DataFrame, waits: DataFrame) -> DataFrame:
@@ -84,7 +104,7 @@ def transfer_waits(
     max_wait: timedelta = MAX_WAIT,
 ) -> DataFrame:
     """For each planned change, the time from every arrival of the first bus to the next catchable second one."""
-    arrivals = _arrivals(calls)
+    arrivals = arrival_times(calls)
     alighted = checkpoint(
         planned_transfers(itineraries)
         .join(arrivals.toDF("alight_stop", "from_service", "arrived_at"), ["alight_stop", "from_service"], "left")

@@ -17,12 +17,13 @@ from kerbside.rules import ARRIVAL_TOLERANCE, CALL, LINE, LOCAL_ZONE, SERIES, SE
 HORIZONS = {3: "0-3 min", 6: "3-6 min", 10: "6-10 min", 15: "10-15 min"}
 LAST_HORIZON = "15+ min"
 
-LONGEST_GAP_COLUMNS = {
-    "AM peak": "am_peak_freq_max",
-    "AM off-peak": "am_offpeak_freq_max",
-    "PM peak": "pm_peak_freq_max",
-    "PM off-peak": "pm_offpeak_freq_max",
+FREQUENCY_COLUMNS = {
+    "AM peak": "am_peak_freq",
+    "AM off-peak": "am_offpeak_freq",
+    "PM peak": "pm_peak_freq",
+    "PM off-peak": "pm_offpeak_freq",
 }
+LONGEST_GAP_COLUMNS = {period: f"{name}_max" for period, name in FREQUENCY_COLUMNS.items()}
 
 PREDICTION_COLUMNS = (
     "polled_at",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import micros, micros_between, minutes_between, rounded_minutes
 from kerbside.functions.stats import exact_mean
+from kerbside.network.corridors import place_on_route
 from kerbside.operators.ordered import with_neighbours
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.slices import TimeSlices
@@ -67,16 +68,6 @@ def stuck_arriving_calls(sightings: DataFrame, near_minutes: int = NEAR_MINUTES,
     )
 
 
-def place_on_route(routes: DataFrame) -> DataFrame:
-    """One place per series: its first visit in the lowest direction that serves the stop."""
-    return (
-        routes.dropna(subset=["direction", "stop_sequence"])
-        .groupBy(*SERIES)
-        .agg(F.min(F.struct("direction", "stop_sequence")).alias("place"))
-        .select(*SERIES, "place.*")
-    )
-
-
 def delay_along_route(predictions: DataFrame, routes: DataFrame) -> DataFrame:
     along = Window.partitionBy(*LINE).orderBy("stop_sequence", "bus_stop_code")
     return (
@@ -95,3 +86,12 @@ def delay_along_route(predictions: DataFrame, routes: DataFrame) -> DataFrame:
             (F.col("mean_error_minutes") - F.lag("mean_error_minutes").over(along)).alias("added_error_minutes"),
         )
     )
+
+
+def call_errors(sightings: DataFrame) -> DataFrame:
+    """One row per call with its outcome and the totals of its predictions' errors."""
+    return sightings.groupBy(*CALL, "outcome", "arrived_at", "last_seen_at").agg(
+        F.count("error_minutes").alias("n_scored"),
+        F.sum("error_minutes").alias("net_error"),
+        F.sum(F.abs("error_minutes")).alias("abs_error"),
+    )

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import HOUR, local_date, local_hour, local_instant, micros, micros_between, service_period, shifted
 from kerbside.functions.geo import metres_between
-from kerbside.functions.parsing import to_clock_minutes
 from kerbside.functions.stats import share
+from kerbside.network.timetable import SERVICE_DAY_START, service_spans
 from kerbside.operators.ordered import with_neighbours
 from kerbside.operators.slices import TimeSlices
 from kerbside.rules import CALL, LOCAL_ZONE, MAX_POLL_GAP, SERIES
@@ -19,7 +19,6 @@ from kerbside.rules import CALL, LOCAL_ZONE, MAX_POLL_GAP, SERIES
 CROWD_LEVELS = {"seated_share": "SEA", "standing_share": "SDA", "packed_share": "LSD"}
 DOUBLE_DECK = "DD"
 CELLS_PER_DEGREE = 100
-SERVICE_DAY_START = timedelta(hours=4)
 
 
 def crowding_and_fleet(arrivals: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -72,23 +71,13 @@ def traffic_hotspots(
     )
 
 
-def _minutes_into_service_date(clock_text: str) -> Column:
-    """A published time counted from the service day's midnight, so that 00:30 comes after 23:30."""
-    start = SERVICE_DAY_START // timedelta(minutes=1)
-    return F.pmod(to_clock_minutes(F.col(clock_text)) - start, F.lit(24 * 60)) + start
-
-
 def first_last_bus(calls: DataFrame, routes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """The span of buses seen on each weekday against the published one. A service day starts at 04:00."""
-    published = routes.groupBy(*SERIES).agg(
-        F.min(_minutes_into_service_date("weekday_first_bus")).alias("first_minute"),
-        F.max(_minutes_into_service_date("weekday_last_bus")).alias("last_minute"),
-    )
     return (
         calls.where("service_no IS NOT NULL AND outcome <> 'vanished'")
         .withColumn("service_date", local_date(shifted("last_eta", -SERVICE_DAY_START), zone))
         .where("weekday(service_date) < 5")
-        .join(published, list(SERIES), "left")
+        .join(service_spans(routes), list(SERIES), "left")
         .withColumn("opens", local_instant("service_date", F.col("first_minute"), zone))
         .withColumn("closes", local_instant("service_date", F.col("last_minute"), zone))
         .groupBy(*SERIES, "service_date")

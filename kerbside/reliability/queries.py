@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models.catalog import TRACKING_INPUT, Models
-from kerbside.reliability import accuracy, ghosts, operations, regularity, scorecard, sketches
+from kerbside.reliability import accuracy, ghosts, operations, regularity, runs, scorecard, sketches
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.scratch import output_folder
 from kerbside.sources.tables import Table
@@ -95,6 +95,14 @@ def traffic_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return operations.traffic_hotspots(models.int_bus_observations, arrivals, models.slices)
 
 
+def vehicle_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Single vehicles followed from stop to stop, with each ride's real time and the minutes lost on it."""
+    models = Models.over(spark, data_dir)
+    staged = models.keep("stg_arrivals", *TRACKING_INPUT, "latitude", "longitude")
+    sightings = runs.arrived_sightings(models.sightings)
+    return runs.vehicle_runs(runs.vehicle_links(sightings, staged, models.stg_bus_routes, models.slices))
+
+
 def first_last_bus(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each weekday's first and last bus at a stop against the published times."""
     models = Models.over(spark, data_dir)
