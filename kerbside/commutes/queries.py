@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.commutes import routes, waits
 from kerbside.commutes.door_to_door import door_to_door
-from kerbside.models.catalog import TRACKING_INPUT, Models
+from kerbside.models.catalog import Models
 from kerbside.network.journeys import stop_positions
-from kerbside.reliability.runs import arrived_sightings, vehicle_links
+from kerbside.reliability import runs
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.scratch import checkpoint
 
@@ -51,10 +51,9 @@ def transfer_waits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def commute_door_to_door(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each commute route's estimated total time and its spread for every hour of departure."""
-    models = Models.over(spark, data_dir)
-    staged = models.keep("stg_arrivals", *TRACKING_INPUT, "latitude", "longitude")
+    models = Models.over(spark, data_dir).with_positions()
     network = models.keep("stg_bus_routes")
-    sightings = arrived_sightings(models.sightings)
-    links = vehicle_links(sightings, staged, network, models.slices)
-    arrivals = sightings.where("is_ground_truth").select("bus_stop_code", "service_no", "arrived_at")
+    sightings = runs.store_sightings(models.sightings)
+    arrivals = runs.arrivals_in(sightings)
+    links = runs.vehicle_links(sightings, arrivals, network, models.slices)
     return door_to_door(models.commute_legs, arrivals, links, network, models.stg_bus_services, models.slices)

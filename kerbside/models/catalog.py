@@ -60,6 +60,12 @@ class Models:
             return self[name]
         return self.use(name, checkpoint(self[name].select(*(columns or ["*"]))))
 
+    def with_positions(self) -> Models:
+        """The same models, except that observations and sightings also have ``latitude`` and ``longitude``."""
+        located = Models(self.inputs, self.strict, self.max_gap, self.tolerance, self.zone)
+        located.queues = tracking.queues_from_raw(self.inputs["raw_arrivals"], positions=True)
+        return located
+
     @cached_property
     def as_of(self) -> Column:
         """The latest poll, which stands for "now" so that results do not depend on when a job runs."""

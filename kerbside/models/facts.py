@@ -100,8 +100,8 @@ def attach_outcomes(observations: DataFrame, calls: DataFrame, slices: TimeSlice
     keys = list(CALL)
     if slices:
         spanned = F.sequence(slices.of("first_seen_at"), slices.of("last_seen_at"))
-        outcomes = outcomes.withColumn("slice", F.explode(spanned))
-        observations = observations.withColumn("slice", slices.of("polled_at"))
+        outcomes = outcomes.withColumn("slice", F.explode(F.coalesce(spanned, F.lit([0]))))
+        observations = observations.withColumn("slice", F.coalesce(slices.of("polled_at"), F.lit(0)))
         keys.append("slice")
     return observations.join(outcomes, keys).drop("slice", "first_seen_at")
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.parsing import (
     STANDARD_JSON,
     frequency_pieces,
+    null_if_in,
     read_json,
     text_struct,
     to_instant,
@@ -48,6 +49,8 @@ RECORD_FIELDS = {
     "BusServices": ("ServiceNo", "Direction", "Operator", "Category", "OriginCode", "DestinationCode", *FREQUENCY_FIELDS),
 }
 DATASETS = tuple(RECORD_FIELDS)
+# Coordinate texts that stand for "no GPS fix".
+NO_FIX = ("", "0.0")
 
 to_visit_number = partial(to_integer, ddl_type="smallint")
 to_kilometres = partial(to_number, ddl_type="decimal(9,3)")
@@ -124,3 +127,7 @@ def estimated_arrival(bus: Column) -> Column:
 
 def is_monitored(bus: Column) -> Column:
     return to_integer(bus["Monitored"]) == 1
+
+
+def coordinate(text: Column) -> Column:
+    return to_number(null_if_in(text, *NO_FIX))

@@ -14,9 +14,6 @@ from kerbside.functions.clock import minutes_between
 from kerbside.functions.parsing import frequency_bounds, null_if_in, read_json, text_struct, to_integer, to_number
 from kerbside.models import feed
 
-# Coordinate texts that stand for "no GPS fix".
-NO_FIX = ("", "0.0")
-
 
 def _or_stop(parsed: Column, source: str) -> Column:
     return F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"unreadable {source} payload: "), "payload")))
@@ -59,8 +56,8 @@ def stg_arrivals(raw: DataFrame, strict: bool = False) -> DataFrame:
         "estimated_arrival",
         minutes_between("polled_at", "estimated_arrival").alias("minutes_away"),
         feed.is_monitored(bus).alias("is_monitored"),
-        to_number(null_if_in(bus["Latitude"], *NO_FIX)).alias("latitude"),
-        to_number(null_if_in(bus["Longitude"], *NO_FIX)).alias("longitude"),
+        feed.coordinate(bus["Latitude"]).alias("latitude"),
+        feed.coordinate(bus["Longitude"]).alias("longitude"),
         null_if_in(bus["Load"], "").alias("crowd_level"),
         null_if_in(bus["Type"], "").alias("bus_type"),
         (bus["Feature"] == "WAB").alias("is_wheelchair_ok"),

@@ -22,11 +22,12 @@ from kerbside.operators.joins import join_null_safe
 from kerbside.operators.ordered import with_neighbours
 from kerbside.operators.slices import TimeSlices
 from kerbside.rules import MAX_POLL_GAP, SERIES
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, spool
 
 SHIFTS = (0, 1, 2)
 ETAS = tuple(f"eta_{slot}" for slot in feed.SLOTS)
 GPS_FLAGS = tuple(f"gps_{slot}" for slot in feed.SLOTS)
+COORDINATES = {"latitude": "Latitude", "longitude": "Longitude"}
 COSTS = tuple(f"cost_{shift}" for shift in SHIFTS)
 PREVIOUS = {f"prev_{name}": name for name in ("polled_at", *ETAS)}
 FOLLOWING = {"next_polled_at": "polled_at"}
@@ -40,22 +41,29 @@ OBSERVATION_INPUT = (*QUEUE_COLUMNS, "next_polled_at", "session_no", "buses_gone
 CALL_ID = "concat(bus_stop_code, '|', service_no, '|', session_no, '|', bus_index) AS call_id"
 
 
-def queues_from_raw(raw: DataFrame) -> DataFrame:
-    """One queue per listed service, read straight from the JSON: a third of the rows that staging makes."""
-    buses = {slot: F.col(f"service.{member}") for slot, member in feed.SLOTS.items()}
+def queues_from_raw(raw: DataFrame, positions: bool = False) -> DataFrame:
+    """One queue per listed service, read straight from the JSON: a third of the rows that staging makes.
+
+    With ``positions``, each bus's coordinates travel through tracking and end up on its observations.
+    """
+    coordinates = COORDINATES if positions else {}
+    etas, details = {}, []
+    for slot, member in feed.SLOTS.items():
+        bus = F.col(f"service.{member}")
+        etas[f"eta_{slot}"] = feed.estimated_arrival(bus)
+        values = {"gps": feed.is_monitored(bus)} | {name: feed.coordinate(bus[key]) for name, key in coordinates.items()}
+        details += [F.when(F.isnotnull(f"eta_{slot}"), value).alias(f"{name}_{slot}") for name, value in values.items()]
     return (
-        explode_services(raw, ["EstimatedArrival", "Monitored"])
-        .withColumns({f"eta_{slot}": feed.estimated_arrival(bus) for slot, bus in buses.items()})
-        .select(
-            "bus_stop_code",
-            F.col("service.ServiceNo").alias("service_no"),
-            "polled_at",
-            *ETAS,
-            *[F.when(F.isnotnull(f"eta_{slot}"), feed.is_monitored(bus)).alias(f"gps_{slot}") for slot, bus in buses.items()],
-        )
+        explode_services(raw, ["EstimatedArrival", "Monitored", *coordinates.values()])
+        .withColumns(etas)
+        .select("bus_stop_code", F.col("service.ServiceNo").alias("service_no"), "polled_at", *ETAS, *details)
     )
 
 
+def _coordinates_in(queues: DataFrame) -> list[str]:
+    return [name for name in COORDINATES if f"{name}_1" in queues.columns]
+
+
 def queues_from_slots(predictions: DataFrame, eta: str = "estimated_arrival") -> DataFrame:
     """One partly filled queue per staged prediction or observation; :func:`merge_queues` completes them."""
     return predictions.selectExpr(
@@ -67,12 +75,13 @@ def queues_from_slots(predictions: DataFrame, eta: str = "estimated_arrival") ->
 
 
 def merge_queues(queues: DataFrame, *also_by: str) -> DataFrame:
-    """One queue per series and poll. A slot filled twice keeps its latest time; empty queues are dropped."""
-    return (
-        queues.groupBy(*SERIES, *also_by, "polled_at")
-        .agg(*[F.expr(f"max({name}) AS {name}") for name in (*ETAS, *GPS_FLAGS)])
-        .where(F.isnotnull(F.coalesce(*ETAS)))
-    )
+    """One queue per series and poll, unless it is empty. A slot filled twice keeps its latest time and no position."""
+    merged = [f"max({name}) AS {name}" for name in (*ETAS, *GPS_FLAGS)] + [
+        f"if(count(eta_{slot}) = 1, max({name}_{slot}), NULL) AS {name}_{slot}"
+        for name in _coordinates_in(queues)
+        for slot in feed.SLOTS
+    ]
+    return queues.groupBy(*SERIES, *also_by, "polled_at").agg(*map(F.expr, merged)).where(F.isnotnull(F.coalesce(*ETAS)))
 
 
 def int_bus_polls(queues: DataFrame, slices: TimeSlices) -> DataFrame:
@@ -136,9 +145,9 @@ def _so_far(keys: list[str] | tuple[str, ...], up_to: int = Window.currentRow) -
 
 def _join_slices(numbered: DataFrame, max_gap: timedelta) -> DataFrame:
     """Turn numbers that start afresh in every slice into numbers that run through the whole series."""
-    local = checkpoint(numbered.select(*POLL_COLUMNS, "slice", "session_no", "buses_gone"))
+    local = checkpoint(numbered.drop(*COSTS, "shift", "starts_session"))
     across = {name: F.expr(f"if(prev_polled_at IS NULL, seam.{name}, {name})") for name in PREVIOUS}
-    joined = join_null_safe(local, _seams(local, max_gap), [*SERIES, "slice"], "left").withColumns(
+    joined = join_null_safe(local, spool(_seams(local, max_gap)), [*SERIES, "slice"], "left").withColumns(
         across
         | {
             "next_polled_at": F.expr("coalesce(next_polled_at, seam.next_polled_at)"),
@@ -152,7 +161,7 @@ def _join_slices(numbered: DataFrame, max_gap: timedelta) -> DataFrame:
 def _seams(local: DataFrame, max_gap: timedelta) -> DataFrame:
     """For each slice of a series that has several: its neighbouring polls and the counts it inherits."""
     summaries = (
-        local.where("prev_polled_at IS NULL OR next_polled_at IS NULL")
+        local.where("slice IS NOT NULL AND (prev_polled_at IS NULL OR next_polled_at IS NULL)")
         .repartition(*SERIES)
         .groupBy(*SERIES, "slice")
         .agg(
@@ -188,10 +197,14 @@ def int_bus_observations(tracked: DataFrame, max_gap: timedelta = MAX_POLL_GAP)
     ``next_poll_in_session`` only asks whether the series was polled again soon enough to have missed the bus,
     even if that poll could not be aligned.
     """
-    shown = ", ".join(f"struct({slot} AS slot, eta_{slot} AS eta, gps_{slot} AS is_monitored)" for slot in feed.SLOTS)
+
+    def of_slot(prefix: str) -> str:
+        return "CASE slot " + " ".join(f"WHEN {slot} THEN {prefix}_{slot}" for slot in feed.SLOTS) + " END"
+
     soon = f"unix_micros(next_polled_at) - unix_micros(polled_at) <= {micros(max_gap)}"
     return (
-        tracked.selectExpr("*", f"inline(array({shown}))")
+        tracked.withColumn("slot", F.explode(F.lit(list(feed.SLOTS))))
+        .selectExpr("*", f"{of_slot('eta')} AS eta", f"{of_slot('gps')} AS is_monitored")
         .where("eta IS NOT NULL")
         .withColumns({"bus_index": F.expr("buses_gone + slot"), "minutes_away": minutes_between("polled_at", "eta")})
         .selectExpr(
@@ -205,5 +218,6 @@ def int_bus_observations(tracked: DataFrame, max_gap: timedelta = MAX_POLL_GAP)
             "is_monitored",
             "minutes_away",
             f"if({soon}, next_polled_at, NULL) AS next_poll_in_session",
+            *[f"{of_slot(name)} AS {name}" for name in _coordinates_in(tracked)],
         )
     )

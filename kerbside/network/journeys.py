@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import minutes_between
+from kerbside.models.tracking import ETAS
 from kerbside.network.lookup import PAIR
 from kerbside.operators.joins import meet
 from kerbside.operators.ordered import asof_join
@@ -109,7 +110,7 @@ def one_transfer_journeys(pairs: DataFrame, positions: DataFrame) -> DataFrame:
 def next_bus_for_requests(
     requests: DataFrame,
     raw: DataFrame,
-    arrivals: DataFrame,
+    queues: DataFrame,
     calls: DataFrame,
     positions: DataFrame,
     max_age: timedelta = MAX_POLL_GAP,
@@ -121,7 +122,8 @@ def next_bus_for_requests(
     slices = TimeSlices.measure(polls.union(asked.select("bus_stop_code", "requested_at")), *POLL)
     polled = checkpoint(asof_join(asked.distinct(), polls, ["bus_stop_code"], "requested_at", "polled_at", max_age, slices))
     promised = (
-        polled.join(arrivals.select(*POLL, "service_no", "estimated_arrival"), list(POLL))
+        polled.join(queues, list(POLL))
+        .withColumn("estimated_arrival", F.explode(F.array(*ETAS)))
         .where("estimated_arrival >= requested_at")
         .join(positions, list(SERIES))
         .join(positions_as(positions, "to"), [*LINE, "to_stop"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.models.catalog import TRACKING_INPUT, Models
+from kerbside.models.catalog import Models
 from kerbside.network import journeys, lookup, reach
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.rejects import set_aside
@@ -55,9 +55,9 @@ def one_transfer_journeys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def next_bus_for_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The direct bus that the app showed at the moment of each request, with the promised and the real wait."""
     models = Models.over(spark, data_dir)
-    arrivals = models.keep("stg_arrivals", *TRACKING_INPUT)
+    queues = models.keep("queues")
     requests, raw = models.inputs["journey_requests"], models.inputs["raw_arrivals"]
-    return journeys.next_bus_for_requests(requests, raw, arrivals, models.fct_bus_calls, _positions(models))
+    return journeys.next_bus_for_requests(requests, raw, queues, models.fct_bus_calls, _positions(models))
 
 
 def rides_from_hub(spark: SparkSession, data_dir: DataDir) -> DataFrame:

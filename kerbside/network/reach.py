@@ -126,22 +126,22 @@ def shortest_journeys(pairs: DataFrame, routes: DataFrame, hub_visits: int = HUB
 def network_islands(stops: DataFrame, routes: DataFrame) -> DataFrame:
     """Every stop with the set of stops that services connect it to, named after its smallest code.
 
-    Linking each stop to one anchor stop of each of its services connects as much as linking all pairs would.
+    The search runs over services, of which there are far fewer than stops. Linking the services of a stop to one
+    of them connects as much as linking all pairs would.
     """
-    served = checkpoint(routes.select(*SERIES).dropna(subset=["bus_stop_code"]).distinct())
-    anchors = served.dropna().groupBy("service_no").agg(F.min("bus_stop_code").alias("anchor"))
-    links = served.join(anchors, "service_no").selectExpr("bus_stop_code AS a", "anchor AS b")
-    members = checkpoint(
-        union_all([stops.select("bus_stop_code"), served.select("bus_stop_code"), anchors.toDF("anchored", "bus_stop_code")])
-        .dropna(subset=["bus_stop_code"])
-        .groupBy("bus_stop_code")
-        .agg(F.count("anchored").alias("n_anchored"))
-        .join(connected_components(links).toDF("bus_stop_code", "component"), "bus_stop_code", "left")
-        .withColumn("component", F.coalesce("component", "bus_stop_code"))
+    served = checkpoint(union_all([routes.select(*SERIES), stops.select("bus_stop_code")]).dropna(subset=["bus_stop_code"]))
+    anchors = served.groupBy("bus_stop_code").agg(F.min("service_no").alias("node"))
+    links = served.dropna().join(anchors, "bus_stop_code").selectExpr("service_no AS a", "node AS b")
+    services = spool(connected_components(links))
+    members = anchors.join(services, "node", "left")
+    islands = (
+        members.groupBy("component")
+        .agg(F.min("bus_stop_code").alias("island_id"), F.count("*").alias("island_stops"))
+        .join(services.groupBy("component").agg(F.count("*").alias("island_services")), "component")
     )
-    islands = members.groupBy("component").agg(
-        F.min("bus_stop_code").alias("island_id"),
-        F.count("*").alias("island_stops"),
-        F.sum("n_anchored").alias("island_services"),
+    return members.join(islands, "component", "left").selectExpr(
+        "bus_stop_code",
+        "coalesce(island_id, bus_stop_code) AS island_id",
+        "coalesce(island_stops, 1) AS island_stops",
+        "coalesce(island_services, 0) AS island_services",
     )
-    return members.join(islands, "component").drop("component", "n_anchored")

@@ -18,10 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     moves = []
     edges = spool(edges.select("a", "b").distinct())
     while not moves or not edges.isEmpty():
-        seed = len(moves)
-        lower = F.expr(f"least(struct(xxhash64({seed}, a) AS rank, a AS node), struct(xxhash64({seed}, b) AS rank, b AS node))")
-        move = spool(
-            edges.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+        ranked = [F.struct(F.xxhash64(F.lit(len(moves)), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
+        move = (
+            edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower"))
             .groupBy("node")
             .agg(F.min("lower")["node"].alias("component"))
         )

@@ -2,7 +2,8 @@
 
 ``part`` cuts each key's rows into consecutive stretches, so it must never fall as the order rises; see
 :class:`TimeSlices`. Each stretch is processed alone, and only one or two rows per stretch meet in a window
-over the whole key. Results do not depend on the cuts. With ``part=None`` these are plain window functions.
+over the whole key. Results do not depend on the cuts. A key whose ``part`` is null is left whole, and with
+``part=None`` these are plain window functions.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import micros
 from kerbside.operators.joins import join_null_safe, union_all
 from kerbside.operators.slices import TimeSlices
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, spool
 
 
 def with_neighbours(
@@ -40,8 +41,8 @@ def with_neighbours(
 
     stretch = Window.partitionBy(*keys, "_part").orderBy(*order)
     ends = {
-        "_first": F.isnull(F.lag("_part").over(stretch)),
-        "_last": F.isnull(F.lead("_part").over(stretch)),
+        "_first": F.isnotnull("_part") & F.isnull(F.lag("_part").over(stretch)),
+        "_last": F.isnotnull("_part") & F.isnull(F.lead("_part").over(stretch)),
     }
     local = rows.withColumn("_part", part).withColumns(neighbours(*keys, "_part") | ends)
     seams = local.where("_first OR _last").withColumns(
@@ -74,8 +75,9 @@ def with_running(
 
     rows = checkpoint(rows.withColumn("_part", part))
     earlier = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(*keys, "_part")
+    carried = spool(
+        rows.where("_part IS NOT NULL")
+        .groupBy(*keys, "_part")
         .agg(*[total.alias(name) for name, total in totals.items()])
         .select(
             *keys,
@@ -85,7 +87,7 @@ def with_running(
         )
     )
     return (
-        join_null_safe(rows.withColumns(running(*keys, "_part")), carried, [*keys, "_part"])
+        join_null_safe(rows.withColumns(running(*keys, "_part")), carried, [*keys, "_part"], "left")
         .withColumns({name: F.expr(f"coalesce({name} + _earlier_{name}, {name}, _earlier_{name})") for name in sums})
         .withColumns({name: F.greatest(name, f"_earlier_{name}") for name in maxima})
         .drop("_part", *[f"_earlier_{name}" for name in totals])

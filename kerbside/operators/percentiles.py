@@ -16,7 +16,7 @@ def exact_percentiles(
     Rows are first counted per distinct value, so a group costs as much as its histogram however many rows it
     has. ``extra`` aggregates run over that histogram and see the count of each value as ``weight``.
     """
-    histogram = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("weight"))
+    histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("weight")).where("weight > 0")
     points = F.percentile(F.col(value).cast("double"), list(quantiles.values()), F.col("weight"))
     return (
         histogram.groupBy(*keys)

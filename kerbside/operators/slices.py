@@ -55,7 +55,7 @@ class TimeSlices:
         return bool(self.keys_by_width or self.other_width)
 
     def of(self, time: Column | str, key: str | None = None) -> Column | None:
-        """The slice of an instant, rising with time within each key; ``None`` when nothing is cut."""
+        """The slice of an instant, rising with time. Null for a key that is not cut, and ``None`` if none is."""
         if not self:
             return None
         column = F.col(key or self.key)
@@ -65,8 +65,11 @@ class TimeSlices:
             choices.append(F.when(listed, time_bucket(time, width)))
         if self.other_width:
             choices.append(time_bucket(time, self.other_width))
-        return F.coalesce(*choices, F.lit(0))
+        return F.coalesce(*choices)
 
     def of_counter(self, counter: str) -> Column | None:
         """The slice of a row that is ordered by a counter instead of a time."""
-        return F.floor(F.col(counter) / self.max_rows) if self else None
+        if not self:
+            return None
+        is_cut = F.isnotnull(self.of(F.timestamp_micros(F.lit(0))))
+        return F.when(is_cut, F.floor(F.col(counter) / self.max_rows))

@@ -18,6 +18,7 @@ from kerbside.rules import CALL, LOCAL_ZONE, MAX_POLL_GAP, SERIES
 # Load codes of the feed: seats available, standing available, limited standing.
 CROWD_LEVELS = {"seated_share": "SEA", "standing_share": "SDA", "packed_share": "LSD"}
 DOUBLE_DECK = "DD"
+HAS_FIX = "is_monitored AND latitude <> 0 AND longitude <> 0"
 CELLS_PER_DEGREE = 100
 
 
@@ -35,29 +36,18 @@ def crowding_and_fleet(arrivals: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame
     )
 
 
-def gps_fixes(arrivals: DataFrame) -> DataFrame:
-    """The position of each slot that has exactly one prediction, from live GPS, with usable coordinates."""
-    return (
-        arrivals.groupBy(*SERIES, "polled_at", "slot")
-        .agg(F.count("*").alias("n"), *[F.max(name).alias(name) for name in ("is_monitored", "latitude", "longitude")])
-        .where("n = 1 AND is_monitored AND latitude <> 0 AND longitude <> 0")
-        .drop("n", "is_monitored")
-    )
-
-
 def traffic_hotspots(
     observations: DataFrame,
-    arrivals: DataFrame,
     slices: TimeSlices,
     max_gap: timedelta = MAX_POLL_GAP,
     zone: str = LOCAL_ZONE,
 ) -> DataFrame:
     """Mean speed between successive fixes of a tracked bus, per grid cell and hour of the later fix."""
-    located = observations.where("service_no IS NOT NULL").join(gps_fixes(arrivals), [*SERIES, "polled_at", "slot"], "left")
-    previous = {f"previous_{name}": name for name in ("polled_at", "latitude", "longitude")}
+    located = observations.where("service_no IS NOT NULL").withColumn("has_fix", F.expr(HAS_FIX))
+    previous = {f"previous_{name}": name for name in ("polled_at", "has_fix", "latitude", "longitude")}
     return (
         with_neighbours(located, CALL, ["polled_at"], slices.of("polled_at"), previous)
-        .where("latitude IS NOT NULL AND previous_latitude IS NOT NULL")
+        .where("has_fix AND previous_has_fix")
         .select(
             F.floor(F.col("latitude") * CELLS_PER_DEGREE).try_cast("int").alias("cell_lat"),
             F.floor(F.col("longitude") * CELLS_PER_DEGREE).try_cast("int").alias("cell_lon"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.models.catalog import TRACKING_INPUT, Models
+from kerbside.models.catalog import Models
 from kerbside.reliability import accuracy, ghosts, operations, regularity, runs, scorecard, sketches
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.scratch import output_folder
@@ -90,17 +90,16 @@ def crowding_and_fleet(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def traffic_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Bus speeds on a grid of about a kilometre, by local hour, to find slow roads."""
-    models = Models.over(spark, data_dir)
-    arrivals = models.keep("stg_arrivals", *TRACKING_INPUT, "latitude", "longitude")
-    return operations.traffic_hotspots(models.int_bus_observations, arrivals, models.slices)
+    models = Models.over(spark, data_dir).with_positions()
+    return operations.traffic_hotspots(models.int_bus_observations, models.slices)
 
 
 def vehicle_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Single vehicles followed from stop to stop, with each ride's real time and the minutes lost on it."""
-    models = Models.over(spark, data_dir)
-    staged = models.keep("stg_arrivals", *TRACKING_INPUT, "latitude", "longitude")
-    sightings = runs.arrived_sightings(models.sightings)
-    return runs.vehicle_runs(runs.vehicle_links(sightings, staged, models.stg_bus_routes, models.slices))
+    models = Models.over(spark, data_dir).with_positions()
+    sightings = runs.store_sightings(models.sightings)
+    links = runs.vehicle_links(sightings, runs.arrivals_in(sightings), models.stg_bus_routes, models.slices)
+    return runs.vehicle_runs(links)
 
 
 def first_last_bus(spark: SparkSession, data_dir: DataDir) -> DataFrame:

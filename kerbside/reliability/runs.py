@@ -15,7 +15,7 @@ from kerbside.network.corridors import stretches
 from kerbside.operators.joins import union_all
 from kerbside.operators.ordered import asof_join
 from kerbside.operators.slices import TimeSlices
-from kerbside.reliability.operations import gps_fixes
+from kerbside.reliability.operations import HAS_FIX
 from kerbside.rules import LINE, MAX_WAIT, SERIES
 from kerbside.sources.scratch import checkpoint, spool
 
@@ -40,17 +40,15 @@ def _as_end(arrivals: DataFrame, end: str) -> DataFrame:
     return arrivals.withColumnsRenamed({"bus_stop_code": f"{end}_stop", "call_id": f"{end}_call", "arrived_at": f"{end}_at"})
 
 
-def links_by_gps(sightings: DataFrame, staged: DataFrame, corridor: DataFrame) -> DataFrame:
+def links_by_gps(sightings: DataFrame, corridor: DataFrame) -> DataFrame:
     """Pairs of arrived calls on a stretch, with the number of snapshots in which they showed the same fix.
 
     Buses queueing at a terminal all show its position, so a fix that one stop shows twice proves nothing.
     """
     located = checkpoint(
-        gps_fixes(staged)
-        .groupBy(*SERIES, *FIX)
-        .agg(F.count("*").alias("n"), F.min("slot").alias("slot"))
-        .where("n = 1")
-        .join(sightings, [*SERIES, "polled_at", "slot"])
+        sightings.where(HAS_FIX)
+        .withColumn("n", F.count("*").over(Window.partitionBy(*SERIES, *FIX)))
+        .where("n = 1 AND arrived_at IS NOT NULL")
         .select(*SERIES, *FIX, "call_id", "arrived_at")
     )
     return (
@@ -88,9 +86,9 @@ def _misfit() -> Column:
 
 
 def choose_links(candidates: DataFrame, corridor: DataFrame) -> DataFrame:
-    """At most one link out of and into each call: shared fixes first, then the nearest stop, then the best fit."""
+    """At most one link out of and into each call: the nearest stop, then the most shared fixes, then the best fit."""
     links = candidates.join(corridor, STRETCH)
-    merit = [F.isnull("shared_fixes"), "hops", F.desc("shared_fixes"), _misfit(), "from_call", "to_call"]
+    merit = ["hops", F.desc("shared_fixes"), _misfit(), "from_call", "to_call"]
     for end in ("from_call", "to_call"):
         links = links.withColumn("choice", F.row_number().over(Window.partitionBy(end).orderBy(*merit))).where("choice = 1")
     return links.drop("choice")
@@ -105,16 +103,20 @@ def first_calls(links: DataFrame, longest: int) -> DataFrame:
     return starts
 
 
-def arrived_sightings(sightings: DataFrame) -> DataFrame:
-    """The sightings of buses that arrived, stored for the several passes that linking makes."""
-    return spool(sightings.select(*SERIES, "polled_at", "slot", "call_id", "arrived_at", "is_ground_truth").dropna())
+def store_sightings(sightings: DataFrame) -> DataFrame:
+    """Write the columns that linking reads several times, from sightings that have positions."""
+    arrives = F.expr("is_ground_truth AND arrived_at IS NOT NULL AS arrives")
+    return spool(sightings.select(*SERIES, *FIX, "is_monitored", "call_id", "arrived_at", arrives))
 
 
-def vehicle_links(sightings: DataFrame, staged: DataFrame, routes: DataFrame, slices: TimeSlices) -> DataFrame:
-    """One row per ride of a vehicle from one polled stop to a later one, from :func:`arrived_sightings`."""
-    arrivals = sightings.where("is_ground_truth").select(*SERIES, "call_id", "arrived_at")
+def arrivals_in(sightings: DataFrame) -> DataFrame:
+    return spool(sightings.where("arrives").select(*SERIES, "call_id", "arrived_at"))
+
+
+def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame, slices: TimeSlices) -> DataFrame:
+    """One row per ride of a vehicle from one polled stop to a later one, from :func:`store_sightings`."""
     corridor = spool(stretches(arrivals, routes, REACH).withColumn("km", ride_length("km", "to_sequence - from_sequence")))
-    sure = checkpoint(links_by_gps(sightings, staged, corridor))
+    sure = checkpoint(links_by_gps(sightings, corridor))
     corridor = with_usual_minutes(corridor, sure)
     return spool(choose_links(union_all([sure, links_by_time(arrivals, corridor, slices)]), corridor))
 

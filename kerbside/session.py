@@ -11,8 +11,12 @@ RUNTIME_DEFAULTS = {
     # Feed JSON compresses about twentyfold: even a small file is worth splitting over all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # For the same reason a file's size must not pass for its size in memory when Spark picks what to broadcast.
+    "spark.sql.sources.fileCompressionFactor": "8",
     # Joins keyed by stop meet the hub; splitting its partition is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where every partition of one side is measured to be this small, a join hashes it instead of sorting both.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike the legacy encoding, this one has row-group statistics that time filters can use.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
