@@ -3,7 +3,7 @@
 Every bus gives up to three signals. What is normal for each is learned per series, period and day type, leaning on
 the whole network where a series has few buses. Surprises are added up per stop and half hour. A corridor, two
 neighbouring polled stops, is disrupted when both its ends are worse than normal and several signals agree.
-Disrupted corridors that touch in space or time form one incident.
+Disrupted corridors that touch in space or time form one incident, which also takes in their affected neighbours.
 """
 
 from __future__ import annotations
@@ -82,9 +82,8 @@ def score_windows(signals: DataFrame, norms: DataFrame, window: timedelta = WIND
     )
 
 
-def find_incidents(windows: DataFrame, corridors: DataFrame, window: timedelta = WINDOW) -> DataFrame:
-    """One row per incident and stop. An incident is named after its first window and stop."""
-    affected = spool(windows.where(F.col("score") >= AFFECTED).withColumn("node", F.struct("window_no", "bus_stop_code")))
+def _incident_links(affected: DataFrame, corridors: DataFrame) -> DataFrame:
+    """Edges between the (window, stop) nodes that belong to one incident."""
     each_score = F.array(*[f"{signal}_score" for signal in SIGNALS])
 
     def end(name: str, node: str) -> DataFrame:
@@ -92,18 +91,27 @@ def find_incidents(windows: DataFrame, corridors: DataFrame, window: timedelta =
         return affected.select(stop, "window_no", F.col("node").alias(node), each_score.alias(f"{name}_scores"))
 
     # The same buses pass both ends of a corridor, so its ends are averaged and not counted as separate evidence.
-    disrupted = spool(
+    combined = f"aggregate(scores, 0D, (total, z) -> total + z) / sqrt({len(SIGNALS)})"
+    n_risen = f"size(filter(scores, z -> z >= {RISEN}))"
+    pairs = spool(
         corridors.join(end("from", "a"), "from_stop")
         .join(end("to", "b"), ["to_stop", "window_no"])
         .withColumn("scores", F.expr("zip_with(from_scores, to_scores, (x, y) -> (x + y) / 2)"))
-        .where(f"aggregate(scores, 0D, (total, z) -> total + z) / sqrt({len(SIGNALS)}) >= {DISRUPTED}")
-        .where(f"size(filter(scores, z -> z >= {RISEN})) >= {MIN_SIGNALS}")
-        .select("a", "b")
+        .selectExpr("a", "b", f"{combined} >= {DISRUPTED} AND {n_risen} >= {MIN_SIGNALS} AS is_disrupted")
     )
-    nodes = disrupted.selectExpr("explode(array(a, b)) AS b").distinct()
-    lasting = nodes.selectExpr("b AS a", "struct(b.window_no + 1 AS window_no, b.bus_stop_code) AS b").join(nodes, "b")
+    by_end = pairs.withColumn("end", F.explode(F.array("a", "b")))
+    in_space = by_end.join(by_end.where("is_disrupted").select("end"), "end", "left_semi").select("a", "b")
+    nodes = in_space.selectExpr("explode(array(a, b)) AS b").distinct()
+    later = nodes.selectExpr("b AS a", "struct(b.window_no + 1 AS window_no, b.bus_stop_code) AS b")
+    return in_space.unionByName(later.join(nodes, "b"))
+
+
+def find_incidents(windows: DataFrame, corridors: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """One row per incident and stop. An incident is named after its first window and stop."""
+    node = F.struct("window_no", "bus_stop_code")
+    affected = spool(windows.where(F.col("score") >= AFFECTED).withColumn("node", node))
     stops = checkpoint(
-        affected.join(connected_components(disrupted.unionByName(lasting)), "node")
+        affected.join(connected_components(_incident_links(affected, corridors)), "node")
         .groupBy("component", "bus_stop_code")
         .agg(F.min("node").alias("first"), F.max("window_no").alias("last_window"), *[F.sum(name).alias(name) for name in TOTALS])
         .withColumns(_scores())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models.catalog import TRACKING_INPUT, Models
 from kerbside.models.tracking import OBSERVATION_INPUT
-from kerbside.quality import checks, collectors, payloads
+from kerbside.quality import checks, collectors, payloads, tracking
 from kerbside.sources.inputs import DataDir, Inputs
 
 
@@ -104,3 +104,14 @@ def gps_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The share of predictions backed by live GPS, by stop type, stop and slot."""
     models = Models.over(spark, data_dir)
     return collectors.gps_coverage(models.stg_arrivals, models.inputs["watched_stops"])
+
+
+def tracking_confidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """For each stop and service, how often the tracker had to guess which buses had left."""
+    return tracking.tracking_confidence(Models.over(spark, data_dir).tracked_polls)
+
+
+def collector_agreement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Whether each collector sees the same buses as others that poll the same stop within a minute of it."""
+    models = Models.over(spark, data_dir)
+    return tracking.collector_agreement(models.tracked_polls, models.inputs["raw_arrivals"])

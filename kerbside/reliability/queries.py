@@ -83,6 +83,12 @@ def worst_service_hour(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return regularity.worst_service_hour(models.fct_headways, models.slices)
 
 
+def honest_frequencies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """The frequency range that each line could truthfully publish, next to the one it does publish."""
+    models = Models.over(spark, data_dir)
+    return regularity.honest_frequencies(models.arrival_gaps, models.stg_bus_routes, models.stg_bus_services)
+
+
 def crowding_and_fleet(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How crowded the next bus is and how often it is a double-decker or takes wheelchairs."""
     return operations.crowding_and_fleet(Models.over(spark, data_dir).stg_arrivals)
@@ -94,12 +100,20 @@ def traffic_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return operations.traffic_hotspots(models.int_bus_observations, models.slices)
 
 
-def vehicle_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """Single vehicles followed from stop to stop, with each ride's real time and the minutes lost on it."""
+def _vehicle_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     models = Models.over(spark, data_dir).with_positions()
     sightings = runs.store_sightings(models.sightings)
-    links = runs.vehicle_links(sightings, runs.arrivals_in(sightings), models.stg_bus_routes, models.slices)
-    return runs.vehicle_runs(links)
+    return runs.vehicle_links(sightings, runs.arrivals_in(sightings), models.stg_bus_routes, models.slices)
+
+
+def vehicle_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Single vehicles followed from stop to stop, with each ride's real time and the minutes lost on it."""
+    return runs.vehicle_runs(_vehicle_links(spark, data_dir))
+
+
+def stretch_ride_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """How long the ride between neighbouring polled stops takes, usually and on a bad day."""
+    return runs.stretch_ride_times(_vehicle_links(spark, data_dir))
 
 
 def first_last_bus(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -7,15 +7,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import shifted
+from kerbside.functions.clock import is_weekday, service_period, shifted
 from kerbside.functions.stats import exact_mean, random_arrival_wait, variation
+from kerbside.models.facts import FREQUENCY_COLUMNS, stop_direction
 from kerbside.operators.ordered import with_neighbours, with_running
+from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import SERIES, SESSION
+from kerbside.rules import LINE, SERIES, SESSION
 from kerbside.sources.scratch import checkpoint
 
 OVER_SCHEDULE = "headway_minutes > scheduled_max_minutes"
 BUNCHED_MINUTES = 2
+MIN_HEADWAYS_TO_JUDGE = 20
 WORST_WINDOW = timedelta(minutes=60)
 # Shares are ranked within this many bands first, so that no task has to sort a whole period.
 RANK_BANDS = 1024
@@ -122,3 +125,46 @@ def worst_service_hour(headways: DataFrame, slices: TimeSlices, window: timedelt
         .agg(F.expr("min(struct(-lost AS rank, at, lost, n_headways)) AS worst"))
         .selectExpr(*SERIES, "worst.at AS window_end", "cast(worst.lost AS decimal(12,1)) AS excess_minutes", "worst.n_headways")
     )
+
+
+def honest_frequencies(headways: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
+    """Per line and weekday period, the published range of minutes beside the range that four in five gaps keep.
+
+    ``verdict`` says where the median gap lies against the published range.
+    """
+    ranges = ", ".join(f"'{period}', {name}_min, {name}_max" for period, name in FREQUENCY_COLUMNS.items())
+    published = (
+        services.selectExpr(*LINE, f"stack({len(FREQUENCY_COLUMNS)}, {ranges}) AS (period, low, high)")
+        .groupBy(*LINE, "period")
+        .agg(F.min(F.least("low", "high")).alias("published_min"), F.max(F.greatest("low", "high")).alias("published_max"))
+    )
+    placed = (
+        headways.where(is_weekday("arrived_at"))
+        .join(stop_direction(routes).dropna(), list(SERIES))
+        .withColumn("period", service_period("arrived_at"))
+    )
+    verdict = f"""
+        CASE WHEN n < {MIN_HEADWAYS_TO_JUDGE} THEN 'too_few'
+             WHEN published_max IS NULL THEN 'unpublished'
+             WHEN median > published_max THEN 'less_frequent'
+             WHEN median < published_min THEN 'more_frequent'
+             ELSE 'as_published'
+        END
+    """
+    quantiles = {"p10": 0.1, "median": 0.5, "p90": 0.9}
+    return (
+        exact_percentiles(placed, [*LINE, "period"], "headway_minutes", quantiles)
+        .withColumns({name: F.round(name, 6) for name in quantiles})
+        .join(published, [*LINE, "period"], "left")
+        .selectExpr(
+            *LINE,
+            "period",
+            "n AS n_headways",
+            "published_min",
+            "published_max",
+            "floor(p10) AS observed_min",
+            "ceil(p90) AS observed_max",
+            "median AS median_minutes",
+            f"{verdict} AS verdict",
+        )
+    )

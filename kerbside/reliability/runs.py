@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import MINUTE, micros_between, minutes_between
+from kerbside.functions.clock import MINUTE, is_weekday, micros_between, minutes_between, service_period
 from kerbside.network.corridors import stretches
 from kerbside.operators.joins import union_all
 from kerbside.operators.ordered import asof_join
+from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.slices import TimeSlices
 from kerbside.reliability.operations import HAS_FIX
 from kerbside.rules import LINE, MAX_WAIT, SERIES
@@ -117,8 +118,13 @@ def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame,
     """One row per ride of a vehicle from one polled stop to a later one, from :func:`store_sightings`."""
     corridor = spool(stretches(arrivals, routes, REACH).withColumn("km", ride_length("km", "to_sequence - from_sequence")))
     sure = checkpoint(links_by_gps(sightings, corridor))
-    corridor = with_usual_minutes(corridor, sure)
-    return spool(choose_links(union_all([sure, links_by_time(arrivals, corridor, slices)]), corridor))
+
+    def link(timed_by: DataFrame) -> DataFrame:
+        timed = with_usual_minutes(corridor, timed_by)
+        return spool(choose_links(union_all([sure, links_by_time(arrivals, timed, slices)]), timed))
+
+    # A feed without any fixes starts from a guessed pace, so its first links only serve to time the stretches.
+    return link(link(sure)) if sure.isEmpty() else link(sure)
 
 
 def vehicle_runs(links: DataFrame) -> DataFrame:
@@ -162,3 +168,19 @@ def vehicle_runs(links: DataFrame) -> DataFrame:
             }
         )
     )
+
+
+def stretch_ride_times(links: DataFrame) -> DataFrame:
+    """Ride-time percentiles between neighbouring polled stops. ``buffer_minutes`` is the margin for a bad day."""
+    rides = links.where("hops = 1").withColumns(
+        {
+            "is_weekday": is_weekday("from_at"),
+            "period": service_period("from_at"),
+            "ride_minutes": minutes_between("from_at", "to_at"),
+        }
+    )
+    keys = [*LINE, "from_stop", "to_stop", "is_weekday", "period"]
+    quantiles = {"p10_minutes": 0.1, "median_minutes": 0.5, "p90_minutes": 0.9}
+    return exact_percentiles(rides, keys, "ride_minutes", quantiles).selectExpr(
+        *keys, "n AS n_rides", *quantiles, "p90_minutes - median_minutes AS buffer_minutes"
+    )
