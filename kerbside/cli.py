@@ -32,7 +32,8 @@ JOB_OPTIONS = ("strict", "service", "dates")
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.job]
     accepted = inspect.signature(query).parameters
-    return query(spark, args.input, **{name: getattr(args, name) for name in ("output", *JOB_OPTIONS) if name in accepted})
+    options = {name: getattr(args, name) for name in ("output", *JOB_OPTIONS) if name in accepted}
+    return query(spark, args.input, **options)
 
 
 def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -41,12 +42,17 @@ def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     search = summary_table(spark, [(1, args.text)], "search_id bigint, search_text string")
-    return lookup.search_stops(search, Models.over(spark, args.input).stg_bus_stops).drop("search_id").orderBy("bus_stop_code")
+    return (
+        lookup.search_stops(search, Models.over(spark, args.input).stg_bus_stops)
+        .drop("search_id")
+        .orderBy("bus_stop_code")
+    )
 
 
 def _route(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     models = Models.over(spark, args.input)
-    return lookup.route_listing(models.stg_bus_routes, models.stg_bus_stops, args.service).orderBy("direction", "line_no")
+    listing = lookup.route_listing(models.stg_bus_routes, models.stg_bus_stops, args.service)
+    return listing.orderBy("direction", "line_no")
 
 
 def _between(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -63,7 +69,9 @@ def _some_text(text: str) -> str:
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--input", action="append", required=True, help="folder of input tables; repeat to search several")
+    common.add_argument(
+        "--input", action="append", required=True, help="folder of input tables; repeat to search several"
+    )
     common.add_argument("--output", help="folder for the job's tables; the result is saved under results/")
     common.add_argument("--show", type=int, default=100, metavar="N", help="rows of the result to print")
     common.add_argument("--master", help="Spark master, unless spark-submit supplies it")

@@ -58,7 +58,9 @@ def with_paces(options: DataFrame, links: DataFrame) -> DataFrame:
             F.sum(pace * pace * F.col("km")).alias("pace_squared"),
         )
     )
-    hours = measured.groupBy("local_hour").agg(*[F.sum(name).alias(name) for name in ("ridden_km", "pace", "pace_squared")])
+    hours = measured.groupBy("local_hour").agg(
+        *[F.sum(name).alias(name) for name in ("ridden_km", "pace", "pace_squared")]
+    )
     by_hour = {row.local_hour: row for row in hours.orderBy("local_hour").collect()}
     defaults = {"pace": DEFAULT_MINUTES_PER_KM, "pace_squared": DEFAULT_MINUTES_PER_KM**2 * (1 + DEFAULT_PACE_CV**2)}
 
@@ -76,12 +78,13 @@ def with_paces(options: DataFrame, links: DataFrame) -> DataFrame:
 
 def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
     """Per leg, boarding stop and hour: the timetabled gap between any of its buses, and the ride on one of them."""
-    half_past = into_service_day(F.col("local_hour") * 60 + 30)
+    spans = service_spans(routes).withColumnRenamed("bus_stop_code", "board_stop")
+    is_running = into_service_day(F.col("local_hour") * 60 + 30).between(F.col("first_minute"), F.col("last_minute"))
     options = (
         rides.join(hourly_headways(services), list(LINE), "left")
-        .join(service_spans(routes).withColumnRenamed("bus_stop_code", "board_stop"), ["board_stop", "service_no"], "left")
-        .withColumn("local_hour", F.explode(F.lit(list(range(24)))))
-        .withColumn("buses_per_minute", F.when(half_past.between(F.col("first_minute"), F.col("last_minute")), F.expr("1 / planned_by_hour[local_hour]")))
+        .join(spans, ["board_stop", "service_no"], "left")
+        .withColumn("local_hour", F.expr("explode(sequence(0, 23))"))
+        .withColumn("buses_per_minute", F.when(is_running, F.expr("1 / planned_by_hour[local_hour]")))
     )
     return (
         with_paces(options, links)
@@ -95,40 +98,29 @@ def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services
     )
 
 
-def door_to_door(
-    legs: DataFrame, arrivals: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame, slices: TimeSlices
-) -> DataFrame:
-    """One row per route of ``commute_legs`` and local hour in which all its legs have buses.
-
-    ``missed_connection_share`` is the chance that a connecting bus leaves while the rider is still changing. The
-    wait for the one after is part of ``wait_minutes``. Percentiles are those of a log-normal total.
-    """
-    legs = checkpoint(legs.dropna(subset=COMMUTE))
-    rides = legs.where(RIDEABLE).groupBy(*BOARDING, *LINE).agg(F.min(ride_length("ride_km", "n_stops")).alias("km"))
-    pools = pool_legs(rides, arrivals)
-
-    # Moments of the wait when gaps follow a gamma distribution around the timetable's.
+def fill_in_waits(legs: DataFrame) -> DataFrame:
+    """Where no wait was observed, take gaps to follow a gamma distribution around the timetable's."""
     spread = DEFAULT_GAP_CV**2
-    timed_legs = (
-        planned_legs(rides, links, routes, services)
-        .join(pools.select(*BOARDING, "pool"), BOARDING)
-        .join(observed_waits(pooled_gaps(pools, arrivals, slices)), [*POOL, "local_hour"], "left")
-        .withColumns(
-            {
-                "is_wait_observed": F.isnotnull("wait"),
-                "wait": F.expr(f"coalesce(wait, planned_gap * {(1 + spread) / 2})"),
-                "wait_squared": F.expr(f"coalesce(wait_squared, pow(planned_gap, 2) * {(1 + spread) * (1 + 2 * spread) / 3})"),
-                "near_miss": F.expr(f"coalesce(near_miss, least({CHANGE_MINUTES} / planned_gap, 1))"),
-            }
-        )
-        .where("wait IS NOT NULL")
-        .withColumn("variance", F.expr("greatest(wait_squared - wait * wait, 0) + greatest(ride_squared - ride * ride, 0)"))
-    )
-    quickest = "min(struct(wait + ride AS minutes, wait, ride, variance, near_miss, is_wait_observed, is_ride_observed)) AS best"
-    shapes = legs.groupBy(*COMMUTE).agg(F.count_distinct(F.struct("leg")).alias("n_legs"), F.min("leg").alias("first_leg"))
-    totals = (
+    planned = {
+        "wait": f"planned_gap * {(1 + spread) / 2}",
+        "wait_squared": f"pow(planned_gap, 2) * {(1 + spread) * (1 + 2 * spread) / 3}",
+        "near_miss": f"least({CHANGE_MINUTES} / planned_gap, 1)",
+    }
+    filled = {name: F.coalesce(name, F.expr(value)) for name, value in planned.items()}
+    return legs.withColumn("is_wait_observed", F.isnotnull("wait")).withColumns(filled).where("wait IS NOT NULL")
+
+
+def add_up_legs(timed_legs: DataFrame, legs: DataFrame) -> DataFrame:
+    """Totals per route and hour in which every leg has a time. A leg with several boarding stops takes its quickest."""
+    quickest = """min(struct(
+        wait + ride AS minutes, wait, ride, near_miss,
+        greatest(wait_squared - wait * wait, 0) + greatest(ride_squared - ride * ride, 0) AS variance,
+        (int(is_wait_observed) + int(is_ride_observed)) / 2 AS observed
+    ))"""
+    shapes = legs.groupBy(*COMMUTE).agg(F.expr("count(DISTINCT struct(leg)) AS n_legs"), F.expr("min(leg) AS first"))
+    return (
         timed_legs.groupBy(*COMMUTE, "leg", "local_hour")
-        .agg(F.expr(quickest))
+        .agg(F.expr(quickest).alias("best"))
         .join(shapes, list(COMMUTE))
         .groupBy(*COMMUTE, F.col("local_hour").alias("departure_hour"), "n_legs")
         .agg(
@@ -136,16 +128,41 @@ def door_to_door(
             F.expr("sum(best.wait) AS wait_minutes"),
             F.expr("sum(best.ride) AS ride_minutes"),
             F.expr(f"double((n_legs - 1) * {CHANGE_MINUTES}) AS change_minutes"),
+            F.expr(f"sum(best.minutes) + (n_legs - 1) * {CHANGE_MINUTES} AS mean_minutes"),
             F.expr("sqrt(sum(best.variance)) AS sd_minutes"),
-            (1 - F.product(F.expr("if(leg = first_leg, 1, 1 - best.near_miss)"))).alias("missed_connection_share"),
-            F.expr("avg(int(best.is_wait_observed) + int(best.is_ride_observed)) / 2 AS observed_share"),
+            (1 - F.product(F.expr("if(leg = first, 1, 1 - best.near_miss)"))).alias("missed_connection_share"),
+            F.expr("avg(best.observed) AS observed_share"),
         )
         .where("n_timed = n_legs")
-        .withColumn("mean_minutes", F.expr("wait_minutes + ride_minutes + change_minutes"))
-        .withColumn("sigma", F.expr("sqrt(log1p(pow(sd_minutes / mean_minutes, 2)))"))
-        .withColumns(
-            {name: F.expr(f"mean_minutes * exp(sigma * ({NormalDist().inv_cdf(level)} - sigma / 2))") for name, level in TOTAL_QUANTILES.items()}
-        )
+        .drop("n_timed")
+    )
+
+
+def with_percentiles(totals: DataFrame) -> DataFrame:
+    """Percentiles of a log-normal total, which like real journeys can be very late but never very early."""
+    sigma = F.expr("sqrt(log1p(pow(sd_minutes / mean_minutes, 2)))")
+    scores = {name: NormalDist().inv_cdf(level) for name, level in TOTAL_QUANTILES.items()}
+    return totals.withColumns(
+        {name: F.col("mean_minutes") * F.exp(sigma * (score - sigma / 2)) for name, score in scores.items()}
+    )
+
+
+def door_to_door(
+    legs: DataFrame, arrivals: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame, slices: TimeSlices
+) -> DataFrame:
+    """One row per route of ``commute_legs`` and local hour in which all its legs have buses.
+
+    ``missed_connection_share`` is the chance that a connecting bus leaves while the rider is still changing; the
+    wait for the one after is part of ``wait_minutes``. ``observed_share`` says how many of the route's waits and
+    rides were measured on its own stops and lines.
+    """
+    legs = checkpoint(legs.dropna(subset=COMMUTE))
+    rides = legs.where(RIDEABLE).groupBy(*BOARDING, *LINE).agg(F.min(ride_length("ride_km", "n_stops")).alias("km"))
+    pools = pool_legs(rides, arrivals)
+    timed_legs = fill_in_waits(
+        planned_legs(rides, links, routes, services)
+        .join(pools.select(*BOARDING, "pool"), BOARDING)
+        .join(observed_waits(pooled_gaps(pools, arrivals, slices)), [*POOL, "local_hour"], "left")
     )
-    measures = ["wait_minutes", "ride_minutes", "change_minutes", "mean_minutes", "sd_minutes", *TOTAL_QUANTILES, "missed_connection_share", "observed_share"]
-    return totals.selectExpr(*COMMUTE, "departure_hour", "n_legs", *[f"round({name}, 3) AS {name}" for name in measures])
+    totals = with_percentiles(add_up_legs(timed_legs, legs))
+    return totals.withColumns({name: F.round(name, 3) for name, kind in totals.dtypes if kind == "double"})

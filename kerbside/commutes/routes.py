@@ -45,7 +45,10 @@ def transfer_options(itineraries: DataFrame, positions: DataFrame) -> DataFrame:
             .join(positions_as(positions, "transfer"), list(LINE))
             .where(f"{n_stops} > 0")
             .groupBy(*COMMUTE, "leg", "transfer_stop", F.col("service_no").alias(f"{side}_service"))
-            .agg(F.expr(f"min({n_stops}) AS {side}_stops"), F.expr(f"any({planned}_stop <=> transfer_stop) AS {side}_planned"))
+            .agg(
+                F.expr(f"min({n_stops}) AS {side}_stops"),
+                F.expr(f"any({planned}_stop <=> transfer_stop) AS {side}_planned"),
+            )
         )
 
     arriving = rides(itineraries, "from", "board", "alight", "transfer_position - board_position")

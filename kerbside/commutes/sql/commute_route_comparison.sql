@@ -7,7 +7,8 @@ WITH timed AS (
     WHERE is_complete AND trip IS NOT NULL AND route IS NOT NULL
     GROUP BY commuter_id, trip, route, n_stops, ride_km, n_legs
 ), compared AS (
-    SELECT *, (wait_minutes <= min(wait_minutes) OVER (PARTITION BY commuter_id, trip) + 1e-6) IS TRUE AS is_least FROM timed
+    SELECT *, (wait_minutes <= min(wait_minutes) OVER (PARTITION BY commuter_id, trip) + 1e-6) IS TRUE AS is_least
+    FROM timed
 )
 SELECT * EXCLUDE (is_least),
        is_least AND row_number() OVER (PARTITION BY commuter_id, trip, is_least ORDER BY n_stops, route) = 1 AS is_best

@@ -53,13 +53,17 @@ def pooled_gaps(pools: DataFrame, arrivals: DataFrame, slices: TimeSlices, max_w
     )
     gap = micros_between("previous_at", "arrived_at")
     return (
-        with_neighbours(pooled, POOL, ["arrived_at"], slices.of("arrived_at", "board_stop"), {"previous_at": "arrived_at"})
+        with_neighbours(
+            pooled, POOL, ["arrived_at"], slices.of("arrived_at", "board_stop"), {"previous_at": "arrived_at"}
+        )
         .where(gap <= micros(max_wait))
         .select(*POOL, "arrived_at", (gap / MINUTE).alias("gap"))
     )
 
 
-def leg_waits(itineraries: DataFrame, calls: DataFrame, slices: TimeSlices, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+def leg_waits(
+    itineraries: DataFrame, calls: DataFrame, slices: TimeSlices, max_wait: timedelta = MAX_WAIT
+) -> DataFrame:
     """The expected wait at each leg's stop for the first bus of any of its services."""
     arrivals = arrival_times(calls)
     pools = pool_legs(itineraries, arrivals)
@@ -68,7 +72,11 @@ def leg_waits(itineraries: DataFrame, calls: DataFrame, slices: TimeSlices, max_
         .groupBy(*POOL)
         .agg(F.count("*").alias("n_gaps"), random_arrival_wait(F.col("gap")).alias("expected_wait_minutes"))
     )
-    return pools.join(waits, POOL, "left").fillna({"n_gaps": 0}).select(*BOARDING, "n_services", "n_gaps", "expected_wait_minutes")
+    return (
+        pools.join(waits, POOL, "left")
+        .fillna({"n_gaps": 0})
+        .select(*BOARDING, "n_services", "n_gaps", "expected_wait_minutes")
+    )
 
 
 def route_comparison(totals: DataFrame, waits: DataFrame) -> DataFrame:
@@ -94,7 +102,9 @@ def route_comparison(totals: DataFrame, waits: DataFrame) -> DataFrame:
 def planned_transfers(itineraries: DataFrame) -> DataFrame:
     arriving = itineraries.selectExpr(*COMMUTE, "leg", "alight_stop", "service_no AS from_service")
     leaving = next_legs(itineraries).selectExpr(*COMMUTE, "leg", "board_stop", "service_no AS to_service")
-    return arriving.dropna().distinct().join(leaving.dropna().distinct(), [*COMMUTE, "leg"]).select(*TRANSFER).distinct()
+    return (
+        arriving.dropna().distinct().join(leaving.dropna().distinct(), [*COMMUTE, "leg"]).select(*TRANSFER).distinct()
+    )
 
 
 def transfer_waits(
@@ -115,7 +125,16 @@ def transfer_waits(
     slices = TimeSlices.measure(timeline, "board_stop", "ready_at")
     wait = micros_between("arrived_at", "connected_at") / MINUTE
     return (
-        asof_join(alighted, departures, ["board_stop", "to_service"], "ready_at", "connected_at", max_wait - min_connection, slices, forward=True)
+        asof_join(
+            alighted,
+            departures,
+            ["board_stop", "to_service"],
+            "ready_at",
+            "connected_at",
+            max_wait - min_connection,
+            slices,
+            forward=True,
+        )
         .groupBy(*TRANSFER)
         .agg(
             F.count("arrived_at").alias("n_arrivals"),

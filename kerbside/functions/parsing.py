@@ -52,7 +52,9 @@ def to_number(text: Column, ddl_type: str = "double") -> Column:
 def to_instant(text: Column) -> Column:
     """An ISO 8601 date and time that ends in an offset or ``Z``."""
     with_seconds = F.regexp_replace(text, INSTANT_WITHOUT_SECONDS, "$1:00$2")
-    return F.when(text.rlike(INSTANT), text).when(text.rlike(INSTANT_WITHOUT_SECONDS), with_seconds).try_cast("timestamp")
+    return (
+        F.when(text.rlike(INSTANT), text).when(text.rlike(INSTANT_WITHOUT_SECONDS), with_seconds).try_cast("timestamp")
+    )
 
 
 def to_clock_minutes(text: Column) -> Column:

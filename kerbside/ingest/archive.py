@@ -13,7 +13,7 @@ from kerbside.sources.tables import Table
 
 
 def archive_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/raw_archive", partition_by="poll_date", partition_value=utc_date("polled_at"))
+    return Table(spark, f"{folder}/raw_archive", None, "poll_date", utc_date("polled_at"), regroup=False)
 
 
 def archive_dates(raw: DataFrame, table: Table, dates: Sequence[date | str] | None = None) -> None:
@@ -21,7 +21,8 @@ def archive_dates(raw: DataFrame, table: Table, dates: Sequence[date | str] | No
     if dates is None:
         table.overwrite_partitions(raw, table.partitions_of(raw))
     else:
-        table.overwrite_partitions(raw.where(utc_date("polled_at").cast("string").isin([str(day) for day in dates])), dates)
+        days = [date.fromisoformat(str(day)) for day in dates]
+        table.overwrite_partitions(raw.where(utc_date("polled_at").isin(days)), days)
 
 
 def manifest(archived: DataFrame) -> DataFrame:

@@ -59,11 +59,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 def judge_uploads(lines: DataFrame) -> DataFrame:
     """One row per file with its first faulty line and the reason, both null if it is valid."""
     faulty_line = "if(reason IS NULL, NULL, line_no)"
-    return lines.groupBy(*UPLOAD).agg(F.expr(f"min({faulty_line}) AS line_no"), F.expr(f"min_by(reason, {faulty_line}) AS reason"))
+    return lines.groupBy(*UPLOAD).agg(
+        F.expr(f"min({faulty_line}) AS line_no"), F.expr(f"min_by(reason, {faulty_line}) AS reason")
+    )
 
 
 def load_itineraries(inputs: Inputs, folder: str) -> Table:
-    """Replace each commuter's legs in ``folder`` with their newest valid file; list the rest in ``rejected_uploads``."""
+    """Replace each commuter's legs with their newest valid file, and list invalid files in ``rejected_uploads``."""
     schema = f"{SCHEMAS['itinerary_legs']}, upload_id bigint, bucket int"
     table = Table.bucketed(inputs.spark, f"{folder}/itinerary_legs", schema, "commuter_id")
     if "itinerary_legs" in inputs:

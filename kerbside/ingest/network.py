@@ -48,7 +48,8 @@ def choose_pages(pages: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
 
     ``is_needed`` marks the pages before the first empty one, and ``is_complete`` the downloads that lack none.
     """
-    good_id = f"if(http_status = 200 AND n_records >= 0 AND skip_rows >= 0 AND skip_rows % {page_rows} = 0, page_id, NULL)"
+    is_in_step = f"skip_rows >= 0 AND skip_rows % {page_rows} = 0"
+    good_id = f"if(http_status = 200 AND n_records IS NOT NULL AND {is_in_step}, page_id, NULL)"
     download = Window.partitionBy(*DOWNLOAD)
     return (
         pages.where(F.col("dataset").isin(*feed.DATASETS))
@@ -67,7 +68,9 @@ def refreshed_reference(pages: DataFrame, stored: DataFrame) -> DataFrame | None
     The three datasets describe one network, so a refresh takes all the downloads or none.
     """
     chosen = checkpoint(choose_pages(pages))
-    n_incomplete = dict(chosen.groupBy("dataset").agg(F.expr("count(DISTINCT if(is_complete, NULL, feed_id))")).collect())
+    n_incomplete = dict(
+        chosen.groupBy("dataset").agg(F.expr("count(DISTINCT if(is_complete, NULL, feed_id))")).collect()
+    )
     if any(n_incomplete.values()):
         log.warning("network left as it was; downloads that lack a page: %s", n_incomplete)
         return None
@@ -75,7 +78,9 @@ def refreshed_reference(pages: DataFrame, stored: DataFrame) -> DataFrame | None
         "dataset", F.explode(_records("variant")).alias("record")
     )
     loaded_at = pages.agg(F.max("fetched_at")).scalar()
-    new = records.select("dataset", loaded_at.alias("loaded_at"), F.coalesce(F.to_json("record"), F.lit("null")).alias("payload"))
+    new = records.select(
+        "dataset", loaded_at.alias("loaded_at"), F.coalesce(F.to_json("record"), F.lit("null")).alias("payload")
+    )
     return stored.where(~F.col("dataset").isin(list(n_incomplete))).unionByName(new)
 
 
@@ -104,7 +109,11 @@ def reference_changes(old: DataFrame, new: DataFrame) -> DataFrame:
         union_all(versions)
         .where("record_key IS NOT NULL")
         .groupBy("dataset", "record_key")
-        .agg(F.expr("any(n_old = 0 OR n_new = 0) AS differs"), F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"))
+        .agg(
+            F.expr("any(n_old = 0 OR n_new = 0) AS differs"),
+            F.sum("n_old").alias("n_old"),
+            F.sum("n_new").alias("n_new"),
+        )
         .where("differs")
         .selectExpr("dataset", "record_key", f"{change} AS change_type", "n_old", "n_new")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.functions.parsing import read_json, text_struct
 from kerbside.ingest import archive, itineraries, network, snapshots
+from kerbside.rules import POLL
 from kerbside.sources.inputs import DataDir, Inputs
 from kerbside.sources.scratch import output_folder
 
@@ -19,7 +20,7 @@ def ingest_snapshots(spark: SparkSession, data_dir: DataDir, output: str | None
     """
     table = snapshots.ingest_snapshots(Inputs(spark, data_dir), output_folder(spark, output))
     return table.read().selectExpr(
-        "bus_stop_code", "polled_at", "collector_id", "sha2(payload, 256) AS payload_sha256", "response_id IS NOT NULL AS is_new"
+        *POLL, "collector_id", "sha2(payload, 256) AS payload_sha256", "response_id IS NOT NULL AS is_new"
     )
 
 
@@ -35,7 +36,9 @@ def reference_refresh(spark: SparkSession, data_dir: DataDir, output: str | None
     return (
         table.read()
         .withColumn("record", read_json("payload", text_struct("ServiceNo", "BusStopCode")))
-        .selectExpr("dataset", "loaded_at", "record.ServiceNo AS service_no", "record.BusStopCode AS bus_stop_code", "payload")
+        .selectExpr(
+            "dataset", "loaded_at", "record.ServiceNo AS service_no", "record.BusStopCode AS bus_stop_code", "payload"
+        )
     )
 
 
@@ -52,7 +55,9 @@ def load_itineraries(spark: SparkSession, data_dir: DataDir, output: str | None
     return itineraries.load_itineraries(Inputs(spark, data_dir), output_folder(spark, output)).read().drop("bucket")
 
 
-def raw_archive(spark: SparkSession, data_dir: DataDir, output: str | None = None, dates: Sequence[str] | None = None) -> DataFrame:
+def raw_archive(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, dates: Sequence[str] | None = None
+) -> DataFrame:
     """Archive the raw history, or some dates of it, by poll date, and describe each archived date."""
     table = archive.archive_table(spark, output_folder(spark, output))
     archive.archive_dates(Inputs(spark, data_dir)["raw_arrivals"], table, dates)

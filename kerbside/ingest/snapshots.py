@@ -33,7 +33,7 @@ FAULT = """
 def raw_table(spark: SparkSession, folder: str) -> Table:
     """The raw history by poll date. Rows that were loaded from a response say which, and when it landed."""
     schema = f"{SCHEMAS['raw_arrivals']}, response_id bigint, landed_at timestamp, poll_date date"
-    return Table(spark, f"{folder}/raw_arrivals", schema, "poll_date", utc_date("polled_at"))
+    return Table(spark, f"{folder}/raw_arrivals", schema, "poll_date", utc_date("polled_at"), regroup=False)
 
 
 def open_history(inputs: Inputs, folder: str) -> Table:
@@ -78,7 +78,7 @@ def first_writes(judged: DataFrame, stored: DataFrame) -> DataFrame:
 def append_snapshots(table: Table, landed: DataFrame, judged: DataFrame, tag: str | None = None) -> None:
     """Save the first writes among ``judged`` in one commit. Only the dates they fall on are searched for repeats."""
     stored = table.read(table.partitions_of(judged))
-    newest = max((commit.number for commit in table.commits() if commit.partitions), default=1)
+    newest = next((commit.number for commit in table.commits() if commit.partitions), 1)
     last_id = table.read(after=newest - 1).agg(F.max("id")).first()[0] or 0
     saved = (
         landed.join(first_writes(judged, stored), "response_id")

@@ -13,7 +13,8 @@ WITH RECURSIVE pages AS (
     WHERE good.skip_rows = followed.skip_rows + 500 AND json_array_length(followed.records) > 0
 ), replaced AS (
     SELECT DISTINCT dataset FROM pages
-    WHERE NOT EXISTS (FROM pages ANTI JOIN (FROM followed WHERE json_array_length(records) = 0) USING (feed_id, dataset))
+    WHERE NOT EXISTS (FROM pages ANTI JOIN (FROM followed WHERE json_array_length(records) = 0)
+        USING (feed_id, dataset))
 )
 SELECT dataset, loaded_at, payload FROM raw_reference ANTI JOIN replaced USING (dataset)
 UNION ALL

@@ -107,4 +107,6 @@ class AdditiveModel:
     @classmethod
     def load(cls, table: Table) -> AdditiveModel:
         saved, stages = table.read(), table.note("stages")
-        return cls(table.note("baselines"), stages, [saved.where(F.col("stage") == number) for number in range(len(stages))])
+        return cls(
+            table.note("baselines"), stages, [saved.where(F.col("stage") == number) for number in range(len(stages))]
+        )

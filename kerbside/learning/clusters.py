@@ -45,7 +45,10 @@ def service_traits(call_errors: DataFrame, slices: TimeSlices, min_headways: int
 def cluster_services(traits: DataFrame, kinds: int = KINDS) -> DataFrame:
     """Add a ``cluster_id`` from k-means over the standardised traits."""
     traits = checkpoint(traits)
-    spreads = [F.expr(f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), NULL) AS sd)") for name in TRAITS]
+    spreads = [
+        F.expr(f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), NULL) AS sd)")
+        for name in TRAITS
+    ]
     n_services, *scales = traits.agg(F.count("*"), *spreads).first()
     if not any(scale.sd for scale in scales):
         return traits.withColumn("cluster_id", F.lit(0))
@@ -66,4 +69,6 @@ def cluster_services(traits: DataFrame, kinds: int = KINDS) -> DataFrame:
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
-    return clustered.groupBy("cluster_id").agg(F.count("*").alias("n_services"), *[F.avg(name).alias(name) for name in TRAITS])
+    return clustered.groupBy("cluster_id").agg(
+        F.count("*").alias("n_services"), *[F.avg(name).alias(name) for name in TRAITS]
+    )

@@ -39,41 +39,54 @@ TOTALS = [f"{signal}_{part}" for signal in SIGNALS for part in ("n", "surprise",
 
 def bus_signals(call_errors: DataFrame, timetables: DataFrame, slices: TimeSlices) -> DataFrame:
     """One row per bus and signal: its headway over the timetable's, its mean prediction error, and 1 if it vanished."""
+    ghost, delay = "double(outcome = 'vanished')", "try_divide(double(net_error), n_scored)"
+    gap = "try_divide(double(headway_minutes), scheduled_max_minutes)"
     fates = call_errors.where("outcome <> 'unknown'").selectExpr(
-        *SERIES,
-        "last_seen_at AS at",
-        "stack(2, 'ghost', double(outcome = 'vanished'), 'delay', try_divide(double(net_error), n_scored)) AS (signal, value)",
+        *SERIES, "last_seen_at AS at", f"stack(2, 'ghost', {ghost}, 'delay', {delay}) AS (signal, value)"
     )
     gaps = with_schedule(arrival_headways(call_errors, slices), timetables, "arrived_at").selectExpr(
-        *SERIES, "arrived_at AS at", "'gap' AS signal", "try_divide(double(headway_minutes), scheduled_max_minutes) AS value"
+        *SERIES, "arrived_at AS at", "'gap' AS signal", f"{gap} AS value"
     )
-    return fates.unionByName(gaps).dropna().withColumns({"period": service_period("at"), "is_weekday": is_weekday("at")})
+    context = {"period": service_period("at"), "is_weekday": is_weekday("at")}
+    return fates.unionByName(gaps).dropna().withColumns(context)
 
 
 def learn_norms(signals: DataFrame) -> DataFrame:
     """The ``normal`` value and its ``variance`` for each series, signal, period and day type."""
     own = checkpoint(
-        signals.groupBy(*SERIES, *CONTEXT).agg(F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("sum(value * value) AS squares"))
+        signals.groupBy(*SERIES, *CONTEXT).agg(
+            F.expr("count(*) AS n"), F.expr("sum(value) AS total"), F.expr("sum(value * value) AS squares")
+        )
+    )
+    network = own.groupBy(*CONTEXT).agg(
+        F.expr("sum(total) / sum(n) AS mean"), F.expr("sum(squares) / sum(n) AS mean_square")
     )
-    network = own.groupBy(*CONTEXT).agg(F.expr("sum(total) / sum(n) AS mean"), F.expr("sum(squares) / sum(n) AS mean_square"))
     floor = " ".join(f"WHEN '{signal}' THEN {least}" for signal, least in LEAST_VARIANCE.items())
     return (
         own.join(network, CONTEXT)
         .withColumn("normal", F.expr(f"(total + {PRIOR_BUSES} * mean) / (n + {PRIOR_BUSES})"))
-        .withColumn("spread", F.expr(f"(squares + {PRIOR_BUSES} * mean_square) / (n + {PRIOR_BUSES}) - normal * normal"))
+        .withColumn(
+            "spread", F.expr(f"(squares + {PRIOR_BUSES} * mean_square) / (n + {PRIOR_BUSES}) - normal * normal")
+        )
         .selectExpr(*SERIES, *CONTEXT, "normal", f"greatest(spread, CASE signal {floor} END) AS variance")
     )
 
 
 def _scores() -> dict[str, Column]:
     """Each signal's surprise in standard deviations, and their combination, from the ``TOTALS`` columns."""
-    scores = {f"{signal}_score": F.expr(f"coalesce({signal}_surprise / sqrt({signal}_variance), 0)") for signal in SIGNALS}
+    scores = {
+        f"{signal}_score": F.expr(f"coalesce({signal}_surprise / sqrt({signal}_variance), 0)") for signal in SIGNALS
+    }
     return scores | {"score": sum(scores.values()) / len(SIGNALS) ** 0.5}
 
 
 def score_windows(signals: DataFrame, norms: DataFrame, window: timedelta = WINDOW) -> DataFrame:
     parts = {"n": "1", "surprise": "value - normal", "variance": "variance"}
-    totals = [F.expr(f"sum(if(signal = '{signal}', {value}, NULL)) AS {signal}_{part}") for signal in SIGNALS for part, value in parts.items()]
+    totals = [
+        F.expr(f"sum(if(signal = '{signal}', {value}, NULL)) AS {signal}_{part}")
+        for signal in SIGNALS
+        for part, value in parts.items()
+    ]
     return (
         signals.join(norms, [*SERIES, *CONTEXT])
         .groupBy("bus_stop_code", time_bucket("at", micros(window)).alias("window_no"))
@@ -113,7 +126,11 @@ def find_incidents(windows: DataFrame, corridors: DataFrame, window: timedelta =
     stops = checkpoint(
         affected.join(connected_components(_incident_links(affected, corridors)), "node")
         .groupBy("component", "bus_stop_code")
-        .agg(F.min("node").alias("first"), F.max("window_no").alias("last_window"), *[F.sum(name).alias(name) for name in TOTALS])
+        .agg(
+            F.min("node").alias("first"),
+            F.max("window_no").alias("last_window"),
+            *[F.sum(name).alias(name) for name in TOTALS],
+        )
         .withColumns(_scores())
     )
     incidents = stops.groupBy("component").agg(

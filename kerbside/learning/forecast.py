@@ -22,7 +22,9 @@ SHORTEST_MINUTES = 0.1
 class ForecastTask(Task):
     def baseline(self, model: AdditiveModel, train: DataFrame, predicted: DataFrame) -> DataFrame:
         """The median headway of the training hours, without any use of the timetable."""
-        return predicted.withColumn("forecast_minutes", train.agg(F.median(F.round("mean_headway_minutes", 2))).scalar())
+        return predicted.withColumn(
+            "forecast_minutes", train.agg(F.median(F.round("mean_headway_minutes", 2))).scalar()
+        )
 
 
 HEADWAY_FORECAST = ForecastTask(

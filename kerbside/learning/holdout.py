@@ -35,7 +35,9 @@ class Task:
     scores: Mapping[str, str]
 
     def predict(self, model: AdditiveModel, rows: DataFrame) -> DataFrame:
-        return model.predict(rows).selectExpr(*self.shown, *[f"{value} AS {name}" for name, value in self.outputs.items()])
+        return model.predict(rows).selectExpr(
+            *self.shown, *[f"{value} AS {name}" for name, value in self.outputs.items()]
+        )
 
     def baseline(self, model: AdditiveModel, train: DataFrame, predicted: DataFrame) -> DataFrame:
         return self.predict(AdditiveModel(model.baselines, [], []), predicted.select(*self.shown))
@@ -46,7 +48,9 @@ class Task:
 
     def run(self, train: DataFrame, held_out: DataFrame, folder: str) -> DataFrame:
         """Write ``model``, ``predictions`` and ``scores`` under ``folder/NAME`` and return the predictions."""
-        saved, predictions, scores = (Table(train.sparkSession, f"{folder}/{self.name}/{part}") for part in ("model", "predictions", "scores"))
+        saved, predictions, scores = (
+            Table(train.sparkSession, f"{folder}/{self.name}/{part}") for part in ("model", "predictions", "scores")
+        )
         AdditiveModel.fit(train, F.expr(self.target), self.stages, self.loss).save(saved)
         model = AdditiveModel.load(saved)
         predictions.overwrite(self.predict(model, held_out))

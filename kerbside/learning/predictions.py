@@ -65,7 +65,10 @@ ETA_INTERVAL = Task(
     outputs={"low_minutes": "round(least(p10, p90), 1)", "high_minutes": "round(greatest(p10, p90), 1)"},
     scores={
         "share_inside": "avg(int(error_minutes BETWEEN low_minutes AND high_minutes))",
-        "interval_score": "avg(high_minutes - low_minutes + 10 * greatest(low_minutes - error_minutes, error_minutes - high_minutes, 0))",
+        "interval_score": (
+            "avg(high_minutes - low_minutes"
+            " + 10 * greatest(low_minutes - error_minutes, error_minutes - high_minutes, 0))"
+        ),
     },
 )
 
@@ -97,7 +100,9 @@ def _clipped(value: Column, low: int, high: int) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value).cast("int")
 
 
-def split_by_time(examples: DataFrame, label: str, as_of: Column, margin: timedelta = timedelta()) -> tuple[DataFrame, DataFrame]:
+def split_by_time(
+    examples: DataFrame, label: str, as_of: Column, margin: timedelta = timedelta()
+) -> tuple[DataFrame, DataFrame]:
     """Training rows, whose call had ended ``margin`` before the last day began, and the last day's rows."""
     cut = shifted(as_of, -HELD_OUT)
     is_held_out = F.col("polled_at") >= cut

@@ -16,7 +16,8 @@ from kerbside.sources.tables import Table
 
 def _error_examples(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     models = Models.over(spark, data_dir)
-    return predictions.split_by_time(predictions.with_features(models.sightings, models.slices), "error_minutes", models.as_of)
+    examples = predictions.with_features(models.sightings, models.slices)
+    return predictions.split_by_time(examples, "error_minutes", models.as_of)
 
 
 def eta_correction(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
@@ -49,8 +50,10 @@ def headway_forecast(spark: SparkSession, data_dir: DataDir, output: str | None
 def service_clusters(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Sort services into four kinds by ghosts, prediction error and uneven gaps, and save each kind's averages."""
     models = Models.over(spark, data_dir)
-    clustered = clusters.cluster_services(clusters.service_traits(checkpoint(call_errors(models.sightings)), models.slices))
-    Table(spark, f"{output_folder(spark, output)}/service_cluster_centres").overwrite(clusters.cluster_centres(clustered))
+    traits = clusters.service_traits(checkpoint(call_errors(models.sightings)), models.slices)
+    clustered = clusters.cluster_services(traits)
+    centres = Table(spark, f"{output_folder(spark, output)}/service_cluster_centres")
+    centres.overwrite(clusters.cluster_centres(clustered))
     return clustered
 
 

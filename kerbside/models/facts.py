@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import is_weekday, local_clock, micros, minutes_between, service_period
 from kerbside.models.tracking import CALL_ID
-from kerbside.operators.ordered import with_neighbours
+from kerbside.operators.ordered import ALL_ROWS, with_neighbours
 from kerbside.operators.slices import TimeSlices
 from kerbside.rules import ARRIVAL_TOLERANCE, CALL, LINE, LOCAL_ZONE, SERIES, SESSION
 
@@ -17,6 +17,9 @@ from kerbside.rules import ARRIVAL_TOLERANCE, CALL, LINE, LOCAL_ZONE, SERIES, SE
 HORIZONS = {3: "0-3 min", 6: "3-6 min", 10: "6-10 min", 15: "10-15 min"}
 LAST_HORIZON = "15+ min"
 
+# The sightings of one call at a hub are spread over at most this many tasks.
+CALL_SALTS = 64
+
 FREQUENCY_COLUMNS = {
     "AM peak": "am_peak_freq",
     "AM off-peak": "am_offpeak_freq",
@@ -85,7 +88,7 @@ def classify_outcome(calls: DataFrame, tolerance: timedelta = ARRIVAL_TOLERANCE)
     was_due = f"unix_micros(last_eta) - unix_micros(next_poll_after_last) <= {micros(tolerance)}"
     return calls.selectExpr(
         "*",
-        f"CASE WHEN next_poll_after_last IS NULL THEN 'unknown' WHEN {was_due} THEN 'arrived' ELSE 'vanished' END AS outcome",
+        f"if(next_poll_after_last IS NULL, 'unknown', if({was_due}, 'arrived', 'vanished')) AS outcome",
         f"if({was_due}, last_eta, NULL) AS arrived_at",
     )
 
@@ -95,20 +98,22 @@ def fct_bus_calls(observations: DataFrame, tolerance: timedelta = ARRIVAL_TOLERA
 
 
 def attach_outcomes(observations: DataFrame, calls: DataFrame, slices: TimeSlices, *also: str) -> DataFrame:
-    """Join each sighting to its row in ``calls``. A call is repeated per time slice to spread a hub's sightings."""
+    """Join each sighting to its row in ``calls``. At sliced stops the time slice salts the join key."""
     outcomes = calls.select(*CALL, "first_seen_at", "last_seen_at", "outcome", "arrived_at", *also)
     keys = list(CALL)
     if slices:
-        spanned = F.sequence(slices.of("first_seen_at"), slices.of("last_seen_at"))
-        outcomes = outcomes.withColumn("slice", F.explode(F.coalesce(spanned, F.lit([0]))))
-        observations = observations.withColumn("slice", F.coalesce(slices.of("polled_at"), F.lit(0)))
-        keys.append("slice")
-    return observations.join(outcomes, keys).drop("slice", "first_seen_at")
+        first, last = slices.of("first_seen_at"), slices.of("last_seen_at")
+        spanned = F.explode_outer(F.sequence(first, F.least(last, first + CALL_SALTS - 1)))
+        salt = F.expr(f"coalesce(pmod(salt, {CALL_SALTS}), 0)")
+        outcomes = outcomes.withColumn("salt", spanned).withColumn("salt", salt)
+        observations = observations.withColumn("salt", slices.of("polled_at")).withColumn("salt", salt)
+        keys.append("salt")
+    return observations.join(outcomes, keys).drop("salt", "first_seen_at")
 
 
 def infer_outcomes(observations: DataFrame, tolerance: timedelta = ARRIVAL_TOLERANCE) -> DataFrame:
     """The result of :func:`attach_outcomes` without a join or a shuffle, for series that were not sliced."""
-    whole_call = Window.partitionBy(*CALL).orderBy("polled_at").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_call = Window.partitionBy(*CALL).orderBy("polled_at").rowsBetween(*ALL_ROWS)
     latest = {"last_seen_at": "polled_at", "last_eta": "eta", "next_poll_after_last": "next_poll_in_session"}
     sightings = observations.where("service_no IS NOT NULL").withColumns(
         {name: F.last(source).over(whole_call) for name, source in latest.items()}

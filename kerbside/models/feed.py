@@ -46,7 +46,15 @@ RECORD_FIELDS = {
         "WD_FirstBus",
         "WD_LastBus",
     ),
-    "BusServices": ("ServiceNo", "Direction", "Operator", "Category", "OriginCode", "DestinationCode", *FREQUENCY_FIELDS),
+    "BusServices": (
+        "ServiceNo",
+        "Direction",
+        "Operator",
+        "Category",
+        "OriginCode",
+        "DestinationCode",
+        *FREQUENCY_FIELDS,
+    ),
 }
 DATASETS = tuple(RECORD_FIELDS)
 # Coordinate texts that stand for "no GPS fix".

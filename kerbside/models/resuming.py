@@ -22,12 +22,18 @@ TRACKED_SCHEMA = (
 
 # Conditions on rows joined to their series' anchor, whose columns are null for a series that has none.
 FROM_ANCHOR_ON = "anchor_at IS NULL OR polled_at >= anchor_at"
-SHOWS_OPEN_CALL = f"polled_at < anchor_at AND session_no = anchor_session AND buses_gone + {len(feed.SLOTS)} > anchor_gone"
-IS_OPEN_CALL = "anchor_at IS NULL OR session_no > anchor_session OR (session_no = anchor_session AND bus_index > anchor_gone)"
+SHOWS_OPEN_CALL = (
+    f"polled_at < anchor_at AND session_no = anchor_session AND buses_gone + {len(feed.SLOTS)} > anchor_gone"
+)
+IS_OPEN_CALL = (
+    "anchor_at IS NULL OR session_no > anchor_session OR (session_no = anchor_session AND bus_index > anchor_gone)"
+)
 
 
 def as_anchors(polls: DataFrame) -> DataFrame:
-    return polls.selectExpr(*SERIES, "polled_at AS anchor_at", "session_no AS anchor_session", "buses_gone AS anchor_gone")
+    return polls.selectExpr(
+        *SERIES, "polled_at AS anchor_at", "session_no AS anchor_session", "buses_gone AS anchor_gone"
+    )
 
 
 def anchors_before(stored: DataFrame, new_polls: DataFrame) -> DataFrame:
@@ -41,7 +47,9 @@ def anchors_before(stored: DataFrame, new_polls: DataFrame) -> DataFrame:
     )
 
 
-def track_from(anchors: DataFrame, stored_from_anchor: DataFrame, new_queues: DataFrame, slices: TimeSlices) -> DataFrame:
+def track_from(
+    anchors: DataFrame, stored_from_anchor: DataFrame, new_queues: DataFrame, slices: TimeSlices
+) -> DataFrame:
     """Track new queues together with the stored polls from each anchor on, numbering on from the anchor."""
     tracked = track(stored_from_anchor.select(*QUEUE_COLUMNS).unionByName(new_queues), slices)
     continued = {

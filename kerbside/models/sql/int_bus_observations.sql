@@ -4,7 +4,8 @@ WITH slots AS (
            unnest([eta_1, eta_2, eta_3]) AS eta, unnest([gps_1, gps_2, gps_3]) AS is_monitored
     FROM int_bus_polls p
     JOIN queue_alignment a
-        ON a.bus_stop_code = p.bus_stop_code AND a.service_no IS NOT DISTINCT FROM p.service_no AND a.polled_at = p.polled_at
+        ON a.bus_stop_code = p.bus_stop_code AND a.service_no IS NOT DISTINCT FROM p.service_no
+            AND a.polled_at = p.polled_at
 )
 SELECT bus_stop_code, service_no, session_no, buses_gone + slot AS bus_index,
        format('{}|{}|{}|{}', bus_stop_code, service_no, session_no, bus_index) AS call_id,

@@ -8,7 +8,8 @@ WITH queues AS (
 ), aligned AS (
     SELECT *, CASE WHEN list_min(costs) IS NOT NULL THEN list_position(costs, list_min(costs)) - 1 END AS shift,
            shift IS NULL OR epoch_us(polled_at) - epoch_us(prev_polled_at) > 420000000 AS starts_session,
-           count(*) FILTER (starts_session) OVER (PARTITION BY bus_stop_code, service_no ORDER BY polled_at) AS session_no
+           count(*) FILTER (starts_session) OVER (PARTITION BY bus_stop_code, service_no ORDER BY polled_at)
+               AS session_no
     FROM priced
 )
 SELECT bus_stop_code, service_no, polled_at,

@@ -37,7 +37,8 @@ def unpivot_slots(services: DataFrame, strict: bool = False) -> DataFrame:
     slots = []
     for slot, member in feed.SLOTS.items():
         bus = F.col(f"service.{member}")
-        slots.append(F.struct(F.lit(slot).alias("slot"), bus.alias("bus"), feed.estimated_arrival(bus).alias("estimated_arrival")))
+        eta = feed.estimated_arrival(bus)
+        slots.append(F.struct(F.lit(slot).alias("slot"), bus.alias("bus"), eta.alias("estimated_arrival")))
     keep = F.isnotnull("estimated_arrival")
     if strict:
         keep = _stop_if_unreadable("arrivals", F.col("bus"), keep)

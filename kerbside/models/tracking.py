@@ -10,6 +10,7 @@ numbered as if it stood alone, and offsets worked out from one summary row per s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, WindowSpec
@@ -51,7 +52,8 @@ def queues_from_raw(raw: DataFrame, positions: bool = False) -> DataFrame:
     for slot, member in feed.SLOTS.items():
         bus = F.col(f"service.{member}")
         etas[f"eta_{slot}"] = feed.estimated_arrival(bus)
-        values = {"gps": feed.is_monitored(bus)} | {name: feed.coordinate(bus[key]) for name, key in coordinates.items()}
+        values = {"gps": feed.is_monitored(bus)}
+        values |= {name: feed.coordinate(bus[key]) for name, key in coordinates.items()}
         details += [F.when(F.isnotnull(f"eta_{slot}"), value).alias(f"{name}_{slot}") for name, value in values.items()]
     return (
         explode_services(raw, ["EstimatedArrival", "Monitored", *coordinates.values()])
@@ -81,12 +83,15 @@ def merge_queues(queues: DataFrame, *also_by: str) -> DataFrame:
         for name in _coordinates_in(queues)
         for slot in feed.SLOTS
     ]
-    return queues.groupBy(*SERIES, *also_by, "polled_at").agg(*map(F.expr, merged)).where(F.isnotnull(F.coalesce(*ETAS)))
+    return (
+        queues.groupBy(*SERIES, *also_by, "polled_at").agg(*map(F.expr, merged)).where(F.isnotnull(F.coalesce(*ETAS)))
+    )
 
 
 def int_bus_polls(queues: DataFrame, slices: TimeSlices) -> DataFrame:
     """Each poll's queue beside the previous poll's, across any gap."""
-    linked = with_neighbours(merge_queues(queues if slices else queues.repartition(*SERIES)), SERIES, ["polled_at"], slices.of("polled_at"), PREVIOUS, FOLLOWING)
+    polls = merge_queues(queues if slices else queues.repartition(*SERIES))
+    linked = with_neighbours(polls, SERIES, ["polled_at"], slices.of("polled_at"), PREVIOUS, FOLLOWING)
     return linked.select(*POLL_COLUMNS)
 
 
@@ -125,21 +130,19 @@ def track(queues: DataFrame, slices: TimeSlices, max_gap: timedelta = MAX_POLL_G
     polls = merge_queues(queues.repartition(*unit), *cut)
     aligned = align_queues(with_neighbours(polls, unit, ["polled_at"], None, PREVIOUS, FOLLOWING), max_gap)
     so_far = _so_far(unit)
-    numbered = (
-        aligned.withColumns(
-            {
-                "session_no": F.expr("sum(int(starts_session))").over(so_far),
-                "departures": F.expr("sum(coalesce(shift, 0))").over(so_far),
-            }
-        )
-        # Departures never fall, so their maximum over session starts is their value at the latest start.
-        .withColumn("buses_gone", F.col("departures") - F.expr("max(if(starts_session, departures, NULL))").over(so_far))
-        .drop("departures")
+    counted = aligned.withColumns(
+        {
+            "session_no": F.expr("sum(int(starts_session))").over(so_far),
+            "departures": F.expr("sum(coalesce(shift, 0))").over(so_far),
+        }
     )
+    # Departures never fall, so their maximum over session starts is their value at the latest start.
+    at_session_start = F.expr("max(if(starts_session, departures, NULL))").over(so_far)
+    numbered = counted.withColumn("buses_gone", F.col("departures") - at_session_start).drop("departures")
     return _join_slices(numbered, max_gap) if slices else numbered
 
 
-def _so_far(keys: list[str] | tuple[str, ...], up_to: int = Window.currentRow) -> WindowSpec:
+def _so_far(keys: Sequence[str], up_to: int = Window.currentRow) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("polled_at").rowsBetween(Window.unboundedPreceding, up_to)
 
 

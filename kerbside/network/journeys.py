@@ -11,7 +11,7 @@ from kerbside.functions.clock import minutes_between
 from kerbside.models.tracking import ETAS
 from kerbside.network.lookup import PAIR
 from kerbside.operators.joins import meet
-from kerbside.operators.ordered import asof_join
+from kerbside.operators.ordered import ALL_ROWS, asof_join
 from kerbside.operators.slices import TimeSlices
 from kerbside.rules import LINE, MAX_POLL_GAP, MAX_WAIT, POLL, SERIES
 from kerbside.sources.scratch import checkpoint
@@ -61,7 +61,7 @@ def _rides_to_transfers(pairs: DataFrame, positions: DataFrame, end: str, n_stop
         .withColumns(
             {
                 "place": F.row_number().over(between),
-                "n_all": F.sum("n").over(between.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                "n_all": F.sum("n").over(between.rowsBetween(*ALL_ROWS)),
             }
         )
     )
@@ -78,32 +78,33 @@ def one_transfer_journeys(pairs: DataFrame, positions: DataFrame) -> DataFrame:
     seconds = _rides_to_transfers(pairs, positions, "to", "to_position - transfer_position")
 
     ride = "struct(n_stops, service_no, direction, place, n_all)"
+    best_firsts = firsts.where("place <= 2").selectExpr("from_stop", "transfer_stop", f"{ride} AS a")
+    best_seconds = seconds.where("place <= 2").selectExpr("to_stop", "transfer_stop", f"{ride} AS b")
     option = """struct(
         a.n_stops + b.n_stops AS n_stops, transfer_stop, a.service_no AS first_service,
         a.direction AS first_direction, b.service_no AS second_service, b.direction AS second_direction
     )"""
-    best = meet(
-        pairs,
-        firsts.where("place <= 2").selectExpr("from_stop", "transfer_stop", f"{ride} AS a"),
-        seconds.where("place <= 2").selectExpr("to_stop", "transfer_stop", f"{ride} AS b"),
-        ["transfer_stop"],
-    ).groupBy(*PAIR).agg(
-        F.expr(f"min(if(a.service_no <> b.service_no, {option}, NULL)) AS best"),
-        F.expr("sum(if(a.place = 1 AND b.place = 1, a.n_all * b.n_all, 0)) AS n_combinations"),
+    best = (
+        meet(pairs, best_firsts, best_seconds, ["transfer_stop"])
+        .groupBy(*PAIR)
+        .agg(
+            F.expr(f"min(if(a.service_no <> b.service_no, {option}, NULL)) AS best"),
+            F.expr("sum(if(a.place = 1 AND b.place = 1, a.n_all * b.n_all, 0)) AS n_combinations"),
+        )
     )
+
     on_board = ["transfer_stop", "service_no"]
-    unchanged = meet(
-        pairs,
-        firsts.selectExpr("from_stop", *on_board, "n AS n_first"),
-        seconds.selectExpr("to_stop", *on_board, "n AS n_second"),
-        on_board,
-    ).groupBy(*PAIR).agg(F.expr("sum(n_first * n_second) AS n_unchanged"))
+    n_firsts = firsts.selectExpr("from_stop", *on_board, "n AS a")
+    n_seconds = seconds.selectExpr("to_stop", *on_board, "n AS b")
+    unchanged = meet(pairs, n_firsts, n_seconds, on_board).groupBy(*PAIR).agg(F.expr("sum(a * b) AS n_unchanged"))
 
     described = ["transfer_stop", "first_service", "first_direction", "second_service", "second_direction", "n_stops"]
     return (
         best.where("best IS NOT NULL")
         .join(unchanged, PAIR, "left")
-        .selectExpr(*PAIR, *[f"best.{name}" for name in described], "n_combinations - coalesce(n_unchanged, 0) AS n_options")
+        .selectExpr(
+            *PAIR, *[f"best.{name}" for name in described], "n_combinations - coalesce(n_unchanged, 0) AS n_options"
+        )
     )
 
 
@@ -120,7 +121,9 @@ def next_bus_for_requests(
     asked = requests.selectExpr("request_id", "requested_at", "from_stop AS bus_stop_code", "to_stop")
     polls = raw.select(*POLL)
     slices = TimeSlices.measure(polls.union(asked.select("bus_stop_code", "requested_at")), *POLL)
-    polled = checkpoint(asof_join(asked.distinct(), polls, ["bus_stop_code"], "requested_at", "polled_at", max_age, slices))
+    polled = checkpoint(
+        asof_join(asked.distinct(), polls, ["bus_stop_code"], "requested_at", "polled_at", max_age, slices)
+    )
     promised = (
         polled.join(queues, list(POLL))
         .withColumn("estimated_arrival", F.explode(F.array(*ETAS)))

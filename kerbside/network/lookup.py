@@ -50,7 +50,9 @@ def route_listing(routes: DataFrame, stops: DataFrame, service: str | None = Non
     if service is not None:
         listed = listed.where(F.col("service_no") == service.upper())
     labels = stops.groupBy("bus_stop_code").agg(F.expr("max(concat(stop_name, ' (', road_name, ')')) AS label"))
-    riding_order = Window.partitionBy(*LINE).orderBy(F.asc_nulls_last("stop_sequence"), F.asc_nulls_last("bus_stop_code"))
+    riding_order = Window.partitionBy(*LINE).orderBy(
+        F.asc_nulls_last("stop_sequence"), F.asc_nulls_last("bus_stop_code")
+    )
     return (
         listed.join(labels, "bus_stop_code", "left")
         .fillna({"label": "?"})
@@ -64,7 +66,8 @@ def nearby_stops(stops: DataFrame, metres: float = WALK_METRES) -> DataFrame:
     Space is cut into cubes twice as wide as the walk, so a stop's surroundings touch exactly eight of them.
     """
     located = checkpoint(
-        stops.where("bus_stop_code IS NOT NULL AND latitude <> 0 AND longitude <> 0 AND abs(latitude) <= 90 AND abs(longitude) <= 180")
+        stops.where("bus_stop_code IS NOT NULL AND latitude <> 0 AND longitude <> 0")
+        .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
         .groupBy("bus_stop_code")
         .agg(F.min(F.struct("latitude", "longitude")).alias("at"))
         .select("bus_stop_code", "at.*")
@@ -88,7 +91,9 @@ def walking_transfers(stops: DataFrame, routes: DataFrame, metres: float = WALK_
     walks = checkpoint(nearby_stops(stops, metres))
     served = checkpoint(routes.select(*SERIES).dropna().distinct())
     at_start, at_end = served.toDF("from_stop", "service_no"), served.toDF("to_stop", "service_no")
-    shared = meet(walks.select(*PAIR), at_start, at_end, ["service_no"]).groupBy(*PAIR).agg(F.count("*").alias("n_shared"))
+    shared = (
+        meet(walks.select(*PAIR), at_start, at_end, ["service_no"]).groupBy(*PAIR).agg(F.count("*").alias("n_shared"))
+    )
     return (
         walks.join(at_end.groupBy("to_stop").agg(F.count("*").alias("n_there")), "to_stop", "left")
         .join(shared, PAIR, "left")

@@ -119,7 +119,9 @@ def shortest_journeys(pairs: DataFrame, routes: DataFrame, hub_visits: int = HUB
             .selectExpr(*PAIR, "cost + rest AS cost")
         )
     return _cheapest(*candidates).selectExpr(
-        *PAIR, f"int(cost div {RIDE_COST}) AS n_rides", f"try_cast(cost % {RIDE_COST} * 0.001BD AS decimal(9,3)) AS ride_km"
+        *PAIR,
+        f"int(cost div {RIDE_COST}) AS n_rides",
+        f"try_cast(cost % {RIDE_COST} * 0.001BD AS decimal(9,3)) AS ride_km",
     )
 
 
@@ -129,7 +131,9 @@ def network_islands(stops: DataFrame, routes: DataFrame) -> DataFrame:
     The search runs over services, of which there are far fewer than stops. Linking the services of a stop to one
     of them connects as much as linking all pairs would.
     """
-    served = checkpoint(union_all([routes.select(*SERIES), stops.select("bus_stop_code")]).dropna(subset=["bus_stop_code"]))
+    served = checkpoint(
+        union_all([routes.select(*SERIES), stops.select("bus_stop_code")]).dropna(subset=["bus_stop_code"])
+    )
     anchors = served.groupBy("bus_stop_code").agg(F.min("service_no").alias("node"))
     links = served.dropna().join(anchors, "bus_stop_code").selectExpr("service_no AS a", "node AS b")
     services = spool(connected_components(links))

@@ -8,7 +8,8 @@ WITH shown AS (
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY estimated_arrival, a.service_no) = 1
 )
 SELECT request_id, polled_at, shown.service_no,
-       (round((epoch_us(estimated_arrival) - epoch_us(requested_at)) / 6e6) / 10)::decimal(12, 1) AS promised_wait_minutes,
+       (round((epoch_us(estimated_arrival) - epoch_us(requested_at)) / 6e6) / 10)::decimal(12, 1)
+           AS promised_wait_minutes,
        (round(min(epoch_us(arrived_at) - epoch_us(requested_at)) / 6e6) / 10)::decimal(12, 1) AS actual_wait_minutes
 FROM request_polls
 LEFT JOIN shown USING (request_id)

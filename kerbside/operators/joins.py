@@ -45,4 +45,6 @@ def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFra
     before = old.select(*keys, F.struct(*new.columns).alias("old"))
     after = new.select(*keys, F.struct(*new.columns).alias("new"))
     change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
-    return join_null_safe(before, after, keys, "full").where("NOT old <=> new").withColumn("change_type", F.expr(change))
+    return (
+        join_null_safe(before, after, keys, "full").where("NOT old <=> new").withColumn("change_type", F.expr(change))
+    )

@@ -19,6 +19,8 @@ from kerbside.operators.joins import join_null_safe, union_all
 from kerbside.operators.slices import TimeSlices
 from kerbside.sources.scratch import checkpoint, spool
 
+ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
+
 
 def with_neighbours(
     rows: DataFrame,
@@ -64,7 +66,8 @@ def with_running(
 ) -> DataFrame:
     """Add sums and maxima from the key's first row up to each row. Nulls are skipped."""
     sums, maxima = sums or {}, maxima or {}
-    totals = {name: F.sum(value) for name, value in sums.items()} | {name: F.max(value) for name, value in maxima.items()}
+    totals = {name: F.sum(value) for name, value in sums.items()}
+    totals |= {name: F.max(value) for name, value in maxima.items()}
 
     def running(*partition: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
@@ -117,7 +120,9 @@ def asof_join(
         F.struct((F.unix_micros(right_time) * sign).alias("_at"), *values).alias("_offer"),
     )
     asks = left.withColumn("_time", F.col(left_time) if isinstance(left_time, str) else left_time)
-    timeline = union_all([asks, offers]).withColumns({"_at": F.unix_micros("_time") * sign, "_asks": F.isnull("_offer")})
+    timeline = union_all([asks, offers]).withColumns(
+        {"_at": F.unix_micros("_time") * sign, "_asks": F.isnull("_offer")}
+    )
     part = slices.of("_time", keys[0]) * sign if slices else None
     matched = with_running(timeline, keys, ["_at", "_asks"], part, maxima={"_match": "_offer"}).where("_asks")
     in_reach = F.expr(f"_at - _match._at <= {micros(within)}")

@@ -32,7 +32,9 @@ DELIVERY_KEYS = {
 
 def delivery_id(inputs: Inputs) -> str:
     """A name for this set of landed input: the same input resumes the same run, and new input starts another."""
-    hashes = union_all(inputs[name].select(F.xxhash64(F.lit(name), *key).alias("hash")) for name, key in DELIVERY_KEYS.items())
+    hashes = union_all(
+        inputs[name].select(F.xxhash64(F.lit(name), *key).alias("hash")) for name, key in DELIVERY_KEYS.items()
+    )
     totals = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)"))).first()
     return hashlib.sha256(f"{totals[0]}:{totals[1]}".encode()).hexdigest()[:16]
 
@@ -72,7 +74,9 @@ class DailyRefresh:
                 self.markers.write_marker(name, {"scorecard_version": self.scorecard.version()})
         before = self.scorecard.read(as_of=self.markers.read_marker("first_scorecard")["scorecard_version"])
         counts = F.struct(*scorecard.COUNTS)
-        change = F.when(F.isnull("before"), "inserted").when(F.col("before") == counts, "same_counts").otherwise("updated")
+        change = (
+            F.when(F.isnull("before"), "inserted").when(F.col("before") == counts, "same_counts").otherwise("updated")
+        )
         return (
             self.scorecard.read()
             .join(before.select(*scorecard.KEY, counts.alias("before")), list(scorecard.KEY), "left")
@@ -113,4 +117,6 @@ class DailyRefresh:
 
         scored = self._score(affected(self.history.polls.read()), affected(self.history.calls.read()), timetables)
         changes = checkpoint(changed_rows(affected(self.scorecard.read()), scored, scorecard.KEY))
-        self.scorecard.merge(changes.where("new IS NOT NULL").select("new.*"), changes.select(*scorecard.KEY), **self._versions())
+        self.scorecard.merge(
+            changes.where("new IS NOT NULL").select("new.*"), changes.select(*scorecard.KEY), **self._versions()
+        )

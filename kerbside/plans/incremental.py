@@ -26,7 +26,7 @@ CHANGE_SCHEMA = (
 
 
 def staged_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/staged_arrivals", partition_by="poll_date", partition_value=utc_date("polled_at"))
+    return Table(spark, f"{folder}/staged_arrivals", None, "poll_date", utc_date("polled_at"), regroup=False)
 
 
 def update_staging(raw: Table, staged: Table) -> bool:

@@ -23,7 +23,9 @@ def warehouse_run(spark: SparkSession, data_dir: DataDir, output: str | None = N
     return summary_table(spark, rows, "model string, layer string, materialized string, n_rows bigint")
 
 
-def warehouse_gated_build(spark: SparkSession, data_dir: DataDir, output: str | None = None, strict: bool = False) -> DataFrame:
+def warehouse_gated_build(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Rebuild the models, checking each one and skipping all that depend on a failure."""
     outcomes = Warehouse(spark, output_folder(spark, output)).build(Models.over(spark, data_dir, strict), gated=True)
     rows = [(built.model.name, built.status, built.n_rows, built.n_failed_checks) for built in outcomes]
@@ -36,10 +38,12 @@ def incremental_staging(spark: SparkSession, data_dir: DataDir, output: str | No
     staged = staged_table(spark, folder)
     update_staging(snapshots.open_history(inputs, folder), staged)
     raw = snapshots.ingest_snapshots(inputs, folder)
+    # The job has caught up once a run finds nothing new.
     while update_staging(raw, staged):
-        pass
+        continue
     shown = ["polled_at", "bus_stop_code", "service_no", "slot", "estimated_arrival", "minutes_away", "is_monitored"]
-    return staged.read(with_commit=True).select(*shown, (F.col(COMMIT) > staged.commits()[0].number).alias("is_new"))
+    full_build = next(commit.number for commit in staged.commits() if commit.replaces is None)
+    return staged.read(with_commit=True).select(*shown, (F.col(COMMIT) > full_build).alias("is_new"))
 
 
 def incremental_calls(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 -- uses: service_daily_scorecard, loaded_arrivals, refreshed_network
 WITH rebuilt AS (
-    WITH raw_arrivals AS (FROM loaded_arrivals), raw_reference AS (FROM refreshed_network) FROM (${service_daily_scorecard})
+    WITH raw_arrivals AS (FROM loaded_arrivals),
+    raw_reference AS (FROM refreshed_network) FROM (${service_daily_scorecard})
 )
 SELECT b.*,
        CASE WHEN a.n_calls IS NULL THEN 'inserted'

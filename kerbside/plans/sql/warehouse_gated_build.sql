@@ -13,7 +13,8 @@ WITH RECURSIVE needs(model, needed) AS (
     UNION
     SELECT needs.model FROM needs JOIN blocked ON needed = blocked.model
 ), built AS (
-    SELECT model, n_rows, (SELECT count(*) FROM quality_report q WHERE q.model = w.model AND status = 'fail') AS n_failed_checks
+    SELECT model, n_rows, (SELECT count(*) FROM quality_report q WHERE q.model = w.model AND status = 'fail')
+        AS n_failed_checks
     FROM warehouse_run w
     ANTI JOIN blocked USING (model)
 )

@@ -106,7 +106,10 @@ class Warehouse:
             table.overwrite(rows)
             rows = models.use(model.name, table.read())
         else:
-            record = {"inputs": models.inputs.folders, "tables": {name: self.table(name).version() for name in model.needs}}
+            record = {
+                "inputs": models.inputs.folders,
+                "tables": {name: self.table(name).version() for name in model.needs},
+            }
             self.folder.write_marker(f"{model.name}/{len(self._view_records(model)) + 1:09d}.view", record)
         rows.createOrReplaceTempView(model.name)
         return rows

@@ -81,7 +81,12 @@ class Unique(Check):
         rows = models[self.model].select(*self.key)
         parts = [f"unix_micros({name})" if kind == "timestamp" else name for name, kind in rows.dtypes]
         key_text = F.expr(" || '|' || ".join(f"string({part})" for part in parts))
-        return rows.select(key_text.alias("key_text")).groupBy("key_text").agg(F.count("key_text").alias("n_rows")).where("n_rows > 1")
+        return (
+            rows.select(key_text.alias("key_text"))
+            .groupBy("key_text")
+            .agg(F.count("key_text").alias("n_rows"))
+            .where("n_rows > 1")
+        )
 
 
 @dataclass(frozen=True)
@@ -169,7 +174,9 @@ def quality_report(models: Models, checks: Sequence[Check] = CHECKS) -> DataFram
     """One row per check with its number of ``failures`` and a ``status`` of pass, warn or fail."""
 
     def result(check: Check, failures: Column) -> Column:
-        return F.struct(*_labels(model=check.model, check_name=check.name, severity=check.severity), failures.alias("failures"))
+        return F.struct(
+            *_labels(model=check.model, check_name=check.name, severity=check.severity), failures.alias("failures")
+        )
 
     counted = [
         check.violations(models).agg(F.array(result(check, F.count("*"))).alias("results"))

@@ -27,7 +27,9 @@ def poll_gaps(raw: DataFrame, on_time: timedelta = ON_TIME) -> DataFrame:
     slices = TimeSlices.measure(snapshots, *SNAPSHOT)
     gap = micros_between("previous_polled_at", "polled_at")
     return (
-        with_neighbours(snapshots, ["collector_id"], ["polled_at"], slices.of("polled_at"), {"previous_polled_at": "polled_at"})
+        with_neighbours(
+            snapshots, ["collector_id"], ["polled_at"], slices.of("polled_at"), {"previous_polled_at": "polled_at"}
+        )
         .groupBy("collector_id")
         .agg(
             F.count("*").alias("n_snapshots"),
@@ -40,7 +42,9 @@ def poll_gaps(raw: DataFrame, on_time: timedelta = ON_TIME) -> DataFrame:
 
 
 def polls_as_spells(raw: DataFrame) -> DataFrame:
-    return raw.selectExpr("bus_stop_code", "polled_at AS first_polled_at", "polled_at AS last_polled_at", "1L AS n_polls")
+    return raw.selectExpr(
+        "bus_stop_code", "polled_at AS first_polled_at", "polled_at AS last_polled_at", "1L AS n_polls"
+    )
 
 
 def merge_spells(spells: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
@@ -73,7 +77,11 @@ def outage_windows(raw: DataFrame, max_gap: timedelta = MAX_POLL_GAP, interval:
     gap, step = micros_between("gap_start", "gap_end"), micros(interval)
     return (
         merge_spells(polls_as_spells(raw), max_gap)
-        .select("bus_stop_code", F.col("last_polled_at").alias("gap_start"), F.lead("first_polled_at").over(in_order).alias("gap_end"))
+        .select(
+            "bus_stop_code",
+            F.col("last_polled_at").alias("gap_start"),
+            F.lead("first_polled_at").over(in_order).alias("gap_end"),
+        )
         .where("gap_end IS NOT NULL")
         .withColumn("gap_minutes", rounded_minutes(gap))
         .withColumn("missed_polls", F.call_function("div", gap + step // 2, F.lit(step)) - 1)

@@ -7,7 +7,8 @@ WITH results(model, check_name, severity, failures) AS (
     GROUP BY model
     UNION ALL
     SELECT model, 'accepted_values:' || column_name, 'error', count(value_text)
-    FROM (VALUES ('stg_arrivals', 'slot'), ('commute_legs', 'trip'), ('commute_legs', 'route')) AS checked(model, column_name)
+    FROM (VALUES ('stg_arrivals', 'slot'), ('commute_legs', 'trip'), ('commute_legs', 'route'))
+        AS checked(model, column_name)
     LEFT JOIN unaccepted_values USING (model, column_name)
     GROUP BY model, column_name
     UNION ALL SELECT model, 'not_null:' || column_name, 'error', n_null FROM null_counts

@@ -1,7 +1,8 @@
 -- uses: typed_buses, network_records
 WITH bus_values AS (
     SELECT bus, unnest(['EstimatedArrival', 'Monitored', 'VisitNumber', 'Latitude', 'Longitude']) AS field,
-           unnest([estimated_arrival IS NULL, monitored IS NULL, visit_number IS NULL, latitude IS NULL, longitude IS NULL]) AS is_lost
+           unnest([estimated_arrival IS NULL, monitored IS NULL, visit_number IS NULL, latitude IS NULL,
+               longitude IS NULL]) AS is_lost
     FROM typed_buses
 ), patterns(dataset, field, pattern) AS (
     SELECT 'BusStops', unnest(['Latitude', 'Longitude']), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'

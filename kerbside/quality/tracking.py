@@ -24,6 +24,7 @@ def tracking_confidence(tracked: DataFrame) -> DataFrame:
     """Per series, how well consecutive polls fitted and how clearly one shift beat the others."""
     costs = F.when(~F.col("starts_session"), F.array_sort(F.array(*COSTS)))
     best, runner_up = F.get("costs", 0), F.get("costs", 1)
+    is_doubtful = F.round(runner_up - best, 6) <= DOUBTFUL_SECONDS
     return (
         tracked.withColumn("costs", costs)
         .groupBy(*SERIES)
@@ -31,7 +32,7 @@ def tracking_confidence(tracked: DataFrame) -> DataFrame:
             F.count("*").alias("n_polls"),
             F.count_if("starts_session").alias("n_sessions"),
             F.avg(best).alias("mean_cost_seconds"),
-            F.try_divide(F.count_if(F.round(runner_up - best, 6) <= DOUBTFUL_SECONDS), F.count(best)).alias("doubtful_share"),
+            F.try_divide(F.count_if(is_doubtful), F.count(best)).alias("doubtful_share"),
             share(best > FORCED_SECONDS).alias("forced_share"),
         )
     )

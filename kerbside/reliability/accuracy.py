@@ -61,7 +61,9 @@ def stuck_arriving_calls(sightings: DataFrame, near_minutes: int = NEAR_MINUTES,
     return (
         sightings.where(F.col("minutes_away") < near_minutes)
         .groupBy("call_id", *SERIES, "outcome")
-        .agg(F.min("polled_at").alias("near_from"), F.max("polled_at").alias("near_until"), F.count("*").alias("n_near"))
+        .agg(
+            F.min("polled_at").alias("near_from"), F.max("polled_at").alias("near_until"), F.count("*").alias("n_near")
+        )
         .where(micros_between("near_from", "near_until") >= micros(stuck))
         .withColumn("stuck_minutes", minutes_between("near_from", "near_until"))
         .select("call_id", *SERIES, "near_from", "near_until", "stuck_minutes", "n_near", "outcome")

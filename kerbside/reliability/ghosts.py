@@ -29,7 +29,11 @@ def ghost_rate_by_hour(calls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     vanished = F.col("outcome") == "vanished"
     return (
         calls.where("service_no IS NOT NULL")
-        .groupBy("service_no", is_weekday("last_eta", zone).alias("is_weekday"), local_hour("last_eta", zone).alias("local_hour"))
+        .groupBy(
+            "service_no",
+            is_weekday("last_eta", zone).alias("is_weekday"),
+            local_hour("last_eta", zone).alias("local_hour"),
+        )
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if(vanished).alias("n_vanished"),

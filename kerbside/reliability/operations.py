@@ -7,7 +7,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, local_date, local_hour, local_instant, micros, micros_between, service_period, shifted
+from kerbside.functions.clock import (
+    HOUR,
+    local_date,
+    local_hour,
+    local_instant,
+    micros,
+    micros_between,
+    service_period,
+    shifted,
+)
 from kerbside.functions.geo import metres_between
 from kerbside.functions.stats import share
 from kerbside.network.timetable import SERVICE_DAY_START, service_spans

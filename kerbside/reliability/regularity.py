@@ -28,7 +28,9 @@ def flag_bunching(headways: DataFrame, slices: TimeSlices, bunched_minutes: floa
     """Add ``is_bunched``: a very short headway whose successor is longer than the timetable allows."""
     following = {"next_headway_minutes": "headway_minutes", "next_scheduled_minutes": "scheduled_max_minutes"}
     bunched = F.expr(f"headway_minutes <= {bunched_minutes} AND next_headway_minutes > next_scheduled_minutes")
-    linked = with_neighbours(headways, SESSION, ["arrived_at", "bus_index"], slices.of("arrived_at"), following=following)
+    linked = with_neighbours(
+        headways, SESSION, ["arrived_at", "bus_index"], slices.of("arrived_at"), following=following
+    )
     return linked.withColumn("is_bunched", bunched)
 
 
@@ -36,7 +38,13 @@ def bunching_events(headways: DataFrame, slices: TimeSlices, bunched_minutes: fl
     return (
         flag_bunching(headways, slices, bunched_minutes)
         .where("is_bunched")
-        .selectExpr(*SESSION, "arrived_at", "headway_minutes", "next_headway_minutes", "next_scheduled_minutes AS scheduled_max_minutes")
+        .selectExpr(
+            *SESSION,
+            "arrived_at",
+            "headway_minutes",
+            "next_headway_minutes",
+            "next_scheduled_minutes AS scheduled_max_minutes",
+        )
     )
 
 
@@ -123,7 +131,9 @@ def worst_service_hour(headways: DataFrame, slices: TimeSlices, window: timedelt
         .where("is_arrival AND lost > 0")
         .groupBy(*SERIES)
         .agg(F.expr("min(struct(-lost AS rank, at, lost, n_headways)) AS worst"))
-        .selectExpr(*SERIES, "worst.at AS window_end", "cast(worst.lost AS decimal(12,1)) AS excess_minutes", "worst.n_headways")
+        .selectExpr(
+            *SERIES, "worst.at AS window_end", "cast(worst.lost AS decimal(12,1)) AS excess_minutes", "worst.n_headways"
+        )
     )
 
 
@@ -136,7 +146,10 @@ def honest_frequencies(headways: DataFrame, routes: DataFrame, services: DataFra
     published = (
         services.selectExpr(*LINE, f"stack({len(FREQUENCY_COLUMNS)}, {ranges}) AS (period, low, high)")
         .groupBy(*LINE, "period")
-        .agg(F.min(F.least("low", "high")).alias("published_min"), F.max(F.greatest("low", "high")).alias("published_max"))
+        .agg(
+            F.min(F.least("low", "high")).alias("published_min"),
+            F.max(F.greatest("low", "high")).alias("published_max"),
+        )
     )
     placed = (
         headways.where(is_weekday("arrived_at"))

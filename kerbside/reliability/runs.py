@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import MINUTE, is_weekday, micros_between, minutes_between, service_period
 from kerbside.network.corridors import stretches
 from kerbside.operators.joins import union_all
-from kerbside.operators.ordered import asof_join
+from kerbside.operators.ordered import ALL_ROWS, asof_join
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.slices import TimeSlices
 from kerbside.reliability.operations import HAS_FIX
@@ -38,7 +38,9 @@ def ride_length(km: str, n_stops: str) -> Column:
 
 
 def _as_end(arrivals: DataFrame, end: str) -> DataFrame:
-    return arrivals.withColumnsRenamed({"bus_stop_code": f"{end}_stop", "call_id": f"{end}_call", "arrived_at": f"{end}_at"})
+    return arrivals.withColumnsRenamed(
+        {"bus_stop_code": f"{end}_stop", "call_id": f"{end}_call", "arrived_at": f"{end}_at"}
+    )
 
 
 def links_by_gps(sightings: DataFrame, corridor: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ def links_by_time(arrivals: DataFrame, corridor: DataFrame, slices: TimeSlices)
     expected = F.timestamp_micros(F.unix_micros("from_at") + (F.col("usual_minutes") * MINUTE).cast("long"))
     leaving = _as_end(arrivals, "from").join(corridor.select(*STRETCH, "usual_minutes"), ["service_no", "from_stop"])
     nearest = union_all(
-        asof_join(leaving, _as_end(arrivals, "to"), ["to_stop", "service_no"], expected, "to_at", MAX_WAIT, slices, forward)
+        asof_join(
+            leaving, _as_end(arrivals, "to"), ["to_stop", "service_no"], expected, "to_at", MAX_WAIT, slices, forward
+        )
         for forward in (False, True)
     )
     slack = F.greatest(F.lit(SLACK_MINUTES), F.col("usual_minutes") * SLACK_SHARE)
@@ -91,7 +95,8 @@ def choose_links(candidates: DataFrame, corridor: DataFrame) -> DataFrame:
     links = candidates.join(corridor, STRETCH)
     merit = ["hops", F.desc("shared_fixes"), _misfit(), "from_call", "to_call"]
     for end in ("from_call", "to_call"):
-        links = links.withColumn("choice", F.row_number().over(Window.partitionBy(end).orderBy(*merit))).where("choice = 1")
+        choice = F.row_number().over(Window.partitionBy(end).orderBy(*merit))
+        links = links.withColumn("choice", choice).where("choice = 1")
     return links.drop("choice")
 
 
@@ -116,7 +121,9 @@ def arrivals_in(sightings: DataFrame) -> DataFrame:
 
 def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame, slices: TimeSlices) -> DataFrame:
     """One row per ride of a vehicle from one polled stop to a later one, from :func:`store_sightings`."""
-    corridor = spool(stretches(arrivals, routes, REACH).withColumn("km", ride_length("km", "to_sequence - from_sequence")))
+    corridor = spool(
+        stretches(arrivals, routes, REACH).withColumn("km", ride_length("km", "to_sequence - from_sequence"))
+    )
     sure = checkpoint(links_by_gps(sightings, corridor))
 
     def link(timed_by: DataFrame) -> DataFrame:
@@ -141,7 +148,7 @@ def vehicle_runs(links: DataFrame) -> DataFrame:
     ))"""
     has_ridden = F.col("call_id") == F.col("to_call")
     run = Window.partitionBy("run_id").orderBy("arrived_at")
-    whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_run = run.rowsBetween(*ALL_ROWS)
     lost = F.col("lost_minutes")
     return (
         links.join(first_calls(links, longest), "to_call")

@@ -23,7 +23,9 @@ def scorecard_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/service_daily_scorecard", partition_by="local_date")
 
 
-def daily_scorecard(sightings: DataFrame, timetables: DataFrame, slices: TimeSlices, zone: str = LOCAL_ZONE) -> DataFrame:
+def daily_scorecard(
+    sightings: DataFrame, timetables: DataFrame, slices: TimeSlices, zone: str = LOCAL_ZONE
+) -> DataFrame:
     """One row per service and local date.
 
     Calls are dated by their last sighting, errors by their poll and headways by their arrival. Sightings are

@@ -23,7 +23,10 @@ def approx_error_quantiles(predictions: DataFrame, accuracy: int = QUANTILE_ACCU
     return (
         predictions.where("error_minutes IS NOT NULL")
         .groupBy("bus_stop_code", "horizon")
-        .agg(F.count("*").alias("n_scored"), *[points[position].alias(name) for position, name in enumerate(ERROR_QUANTILES)])
+        .agg(
+            F.count("*").alias("n_scored"),
+            *[points[position].alias(name) for position, name in enumerate(ERROR_QUANTILES)],
+        )
     )
 
 

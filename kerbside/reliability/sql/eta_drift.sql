@@ -1,7 +1,8 @@
 -- uses: fct_predictions
 WITH revisions AS (
     SELECT call_id, outcome,
-           epoch_us(predicted_arrival) - lag(epoch_us(predicted_arrival)) OVER (PARTITION BY call_id ORDER BY polled_at) AS us
+           epoch_us(predicted_arrival) - lag(epoch_us(predicted_arrival)) OVER (PARTITION BY call_id ORDER BY polled_at)
+               AS us
     FROM fct_predictions
     QUALIFY us IS NOT NULL
 )

@@ -1,6 +1,7 @@
 -- uses: bunched_headways
 WITH services AS (
-    SELECT period, service_no, count(*) AS n_headways, count(*) FILTER (headway_minutes > scheduled_max_minutes) AS n_over
+    SELECT period, service_no, count(*) AS n_headways,
+           count(*) FILTER (headway_minutes > scheduled_max_minutes) AS n_over
     FROM session_headways
     WHERE scheduled_max_minutes IS NOT NULL
     GROUP BY ALL

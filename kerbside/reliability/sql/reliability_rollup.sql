@@ -1,6 +1,7 @@
 -- uses: fct_headways
 WITH operated AS (
-    SELECT *, coalesce((SELECT min(operator) FROM stg_bus_services s WHERE s.service_no = h.service_no), 'unknown') AS operator
+    SELECT *, coalesce((SELECT min(operator) FROM stg_bus_services s WHERE s.service_no = h.service_no), 'unknown')
+        AS operator
     FROM fct_headways h
 )
 SELECT operator, period, is_weekday, count(*) AS n_headways, count(DISTINCT service_no) AS n_services,

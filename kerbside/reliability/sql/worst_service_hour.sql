@@ -5,7 +5,8 @@ WITH windows AS (
            count(*) OVER last_hour AS n_headways
     FROM fct_headways
     WHERE scheduled_max_minutes IS NOT NULL
-    WINDOW last_hour AS (PARTITION BY bus_stop_code, service_no ORDER BY epoch_us(arrived_at) RANGE 3599999999 PRECEDING)
+    WINDOW last_hour AS (PARTITION BY bus_stop_code,
+        service_no ORDER BY epoch_us(arrived_at) RANGE 3599999999 PRECEDING)
 )
 FROM windows
 WHERE excess_minutes > 0

@@ -7,7 +7,7 @@ reader that has started is never disturbed. A table must have one writer at a ti
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from typing import Any
 
@@ -37,12 +37,17 @@ class Commit:
     notes: dict[str, Any]
 
 
+def _values_in(names: Iterable[str], column: str) -> list[str]:
+    return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+
+
 class Table:
     """A table at ``path``, optionally split into folders by one date or integer column.
 
-    ``schema`` lets a table that was never written be read as empty. ``partition_value`` derives the
-    partition column on every write. A write with a ``tag`` that the table already has does nothing,
-    which makes retries safe.
+    ``schema`` lets a table that was never written be read as empty. ``partition_value`` derives the partition
+    column on every write. Rows are first regrouped by it, so that not every task writes a file into every folder;
+    ``regroup=False`` spares that shuffle for bulky rows that come in time order anyway. A write that repeats the
+    latest ``tag`` does nothing, which makes retries safe.
     """
 
     def __init__(
@@ -52,14 +57,17 @@ class Table:
         schema: str | StructType | None = None,
         partition_by: str | None = None,
         partition_value: Column | None = None,
+        regroup: bool = True,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.partition_by = partition_by
         self._schema = schema
         self._partition_value = partition_value
+        self._regroup = regroup
         self._layout: dict[str, Any] = {}
         self._commits: dict[int, Commit] = {}
+        self._last_folder = max(map(int, _values_in(self.folder.names(), COMMIT)), default=0)
 
     @classmethod
     def bucketed(cls, spark: SparkSession, path: str, schema: str | StructType, key: str) -> Table:
@@ -70,15 +78,17 @@ class Table:
         table._layout = {"buckets": buckets}
         return table
 
-    def commits(self) -> list[Commit]:
-        for number in self._folder_numbers():
+    def commits(self, after: int = 0, as_of: int | None = None) -> Iterator[Commit]:
+        """Finished writes, newest first. Markers are read only as far back as the caller looks."""
+        for number in range(self._newest_folder() if as_of is None else as_of, after, -1):
             marker = f"{COMMIT}={number}/{MARKER}"
             if number not in self._commits and self.folder.exists(marker):
                 self._commits[number] = Commit(**self.folder.read_marker(marker))
-        return [self._commits[number] for number in sorted(self._commits)]
+            if number in self._commits:
+                yield self._commits[number]
 
-    def last_commit(self) -> Commit | None:
-        return next(reversed(self.commits()), None)
+    def last_commit(self, as_of: int | None = None) -> Commit | None:
+        return next(self.commits(as_of=as_of), None)
 
     def version(self) -> int:
         """Number of the latest commit; 0 for a table that was never written."""
@@ -91,7 +101,8 @@ class Table:
         return last.notes.get(name, default) if last else default
 
     def has(self, tag: str | None) -> bool:
-        return tag is not None and any(commit.tag == tag for commit in self.commits())
+        """Whether the latest tagged write has this tag."""
+        return tag is not None and tag == next((commit.tag for commit in self.commits() if commit.tag), None)
 
     def read(
         self,
@@ -101,11 +112,11 @@ class Table:
         with_commit: bool = False,
     ) -> DataFrame:
         """The rows at version ``as_of``, optionally only some partitions or those written ``after`` a version."""
-        commits = [commit for commit in self.commits() if as_of is None or commit.number <= as_of]
-        if not commits and self._schema is None:
+        last = self.last_commit(as_of)
+        if last is None and self._schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        schema = StructType.fromJson(commits[-1].schema) if commits else self._declared_schema()
-        paths = self._live_paths([commit for commit in commits if commit.number > after], partitions)
+        schema = StructType.fromJson(last.schema) if last else self._declared_schema()
+        paths = self._live_paths(self.commits(after, last.number if last else 0), partitions)
         reader = self.spark.read.schema(StructType([*schema, StructField(COMMIT, LongType())]))
         if paths:
             reader = reader.option("basePath", self.folder.path)
@@ -113,7 +124,7 @@ class Table:
 
     def appended_between(self, after: int, as_of: int) -> DataFrame | None:
         """The rows added between two versions, or ``None`` if a reader has to start from the whole table."""
-        only_appends = all(commit.replaces == [] for commit in self.commits() if after < commit.number <= as_of)
+        only_appends = all(commit.replaces == [] for commit in self.commits(after, as_of))
         return self.read(after=after, as_of=as_of) if after and only_appends else None
 
     def overwrite(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> None:
@@ -126,7 +137,9 @@ class Table:
         if not self.version():
             self.overwrite(rows)
 
-    def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Any], tag: str | None = None, **notes: Any) -> None:
+    def overwrite_partitions(
+        self, rows: DataFrame, partitions: Iterable[Any], tag: str | None = None, **notes: Any
+    ) -> None:
         """Replace the named partitions, even by no rows, and leave the files of all others untouched."""
         self._write(rows, sorted(map(str, partitions)), tag, notes)
 
@@ -139,8 +152,7 @@ class Table:
             return
         touched = self.partitions_of(rows, stale)
         kept = join_null_safe(self.read(touched), stale, stale.columns, "left_anti")
-        merged = kept.unionByName(self._with_partition(rows)).hint("rebalance", self.partition_by)
-        self.overwrite_partitions(merged, touched, tag, **notes)
+        self.overwrite_partitions(kept.unionByName(self._with_partition(rows)), touched, tag, **notes)
 
     def partitions_of(self, *frames: DataFrame) -> list[str]:
         """The dates or buckets into which rows fall: one value for each folder, however many rows there are."""
@@ -152,24 +164,26 @@ class Table:
     def unused_folders(self) -> list[str]:
         """Commit folders with no current rows. Their data files may go once no older reader is running."""
         live = self._live_paths(self.commits(), None)
-        folders = (self.folder / f"{COMMIT}={number}" for number in self._folder_numbers())
+        folders = (self.folder / f"{COMMIT}={number}" for number in _values_in(self.folder.names(), COMMIT))
         return [folder for folder in folders if not any(f"{path}/".startswith(f"{folder}/") for path in live)]
 
     def _declared_schema(self) -> StructType:
         return StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema
 
-    def _folder_numbers(self) -> list[int]:
-        return sorted(int(name.split("=")[1]) for name in self.folder.names() if name.startswith(f"{COMMIT}="))
+    def _newest_folder(self) -> int:
+        while self.folder.exists(f"{COMMIT}={self._last_folder + 1}"):
+            self._last_folder += 1
+        return self._last_folder
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         if self._partition_value is None or self.partition_by in rows.columns:
             return rows
         return rows.withColumn(self.partition_by, self._partition_value)
 
-    def _live_paths(self, commits: list[Commit], partitions: Iterable[Any] | None) -> list[str]:
+    def _live_paths(self, commits: Iterable[Commit], partitions: Iterable[Any] | None) -> list[str]:
         wanted = None if partitions is None else set(map(str, partitions))
         paths, hidden = [], set()
-        for commit in reversed(commits):
+        for commit in commits:
             root = self.folder / f"{COMMIT}={commit.number}"
             live = [value for value in commit.partitions if value not in hidden and (wanted is None or value in wanted)]
             if commit.partition_by is None or (live and live == commit.partitions):
@@ -184,12 +198,15 @@ class Table:
     def _write(self, rows: DataFrame, replaces: list[str] | None, tag: str | None, notes: dict[str, Any]) -> None:
         if self.has(tag):
             return
-        number = max(self._folder_numbers(), default=0) + 1
+        number = self._newest_folder() + 1
         name = f"{COMMIT}={number}"
         rows = self._with_partition(rows)
+        if self.partition_by and self._regroup:
+            rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(self.folder / name, mode="errorifexists", partitionBy=self.partition_by)
-        written = self.folder.names(name) if self.partition_by else []
-        partitions = [entry.split("=")[1] for entry in written if entry.startswith(f"{self.partition_by}=")]
-        commit = Commit(number, tag, rows.schema.jsonValue(), self.partition_by, partitions, replaces, self._layout | notes)
+        partitions = _values_in(self.folder.names(name), self.partition_by) if self.partition_by else []
+        commit = Commit(
+            number, tag, rows.schema.jsonValue(), self.partition_by, partitions, replaces, self._layout | notes
+        )
         self.folder.write_marker(f"{name}/{MARKER}", asdict(commit))
         self._commits[number] = commit

@@ -46,7 +46,9 @@ def _final_up_to(polls: DataFrame, clock: int, name: str) -> DataFrame:
     A bus is final once it has left the front of the queue, not when it is first missing: it may blink back.
     """
     is_silent = f"unix_micros(polled_at) < {clock - micros(MAX_POLL_GAP)}"
-    return _latest(polls).selectExpr(*SERIES, f"struct(session_no, if({is_silent}, {ALL_BUSES}, buses_gone) AS bus_index) AS {name}")
+    return _latest(polls).selectExpr(
+        *SERIES, f"struct(session_no, if({is_silent}, {ALL_BUSES}, buses_gone) AS bus_index) AS {name}"
+    )
 
 
 class LiveTracker:
@@ -75,7 +77,9 @@ class LiveTracker:
             raw = raw.where(polled >= clock)
 
         anchors = resuming.as_anchors(_latest(stored))
-        fresh = resuming.track_from(anchors, _latest(stored), tracking.queues_from_raw(raw), TimeSlices.measure(raw, *POLL))
+        fresh = resuming.track_from(
+            anchors, _latest(stored), tracking.queues_from_raw(raw), TimeSlices.measure(raw, *POLL)
+        )
         earlier = join_null_safe(stored, anchors, SERIES).where(resuming.SHOWS_OPEN_CALL).select(*fresh.columns)
         self.polls.overwrite(fresh.unionByName(earlier))
         self._close_calls(self.polls.version(), clock if latest is None else max(clock, latest), tag)
@@ -96,7 +100,9 @@ class LiveTracker:
         bounded = join_null_safe(bounded, _final_up_to(*self._state(), "final_before"), SERIES, "left")
         call = "struct(session_no, bus_index)"
         closed = bounded.where(f"{call} <= final_now AND (final_before IS NULL OR {call} > final_before)")
-        self.calls.append(closed.select(*calls.columns), tag, polls_version=polls_version, clock=clock, is_finished=is_finished)
+        self.calls.append(
+            closed.select(*calls.columns), tag, polls_version=polls_version, clock=clock, is_finished=is_finished
+        )
 
 
 class GapAlerts:
@@ -128,11 +134,15 @@ class GapAlerts:
     def _review(self, tag: str | None) -> None:
         stored = self.arrivals.read(as_of=self.alerts.note("arrivals_version", 0))
         running = stored.join(stored.groupBy(*SERIES).agg(F.max("session_no").alias("session_no")), list(SESSION))
-        closed = self.tracker.calls.read(after=self.alerts.note("calls_version", 0)).select(*CALL, "arrived_at").dropna()
+        closed = (
+            self.tracker.calls.read(after=self.alerts.note("calls_version", 0)).select(*CALL, "arrived_at").dropna()
+        )
         self.arrivals.overwrite(running.unionByName(closed).hint("rebalance"))
 
         arrivals = self.arrivals.read().join(closed.select(*SESSION).distinct(), list(SESSION))
-        headways = facts.arrival_headways(arrivals, TimeSlices.measure(self.arrivals.read(), "bus_stop_code", "arrived_at"))
+        headways = facts.arrival_headways(
+            arrivals, TimeSlices.measure(self.arrivals.read(), "bus_stop_code", "arrived_at")
+        )
         alerts = (
             facts.with_schedule(headways, self.timetables, "arrived_at")
             .where(OVER_SCHEDULE)

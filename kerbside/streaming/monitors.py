@@ -18,13 +18,16 @@ from kerbside.sources.tables import Table
 from kerbside.streaming.replay import each_batch
 
 BOARD_SCHEMA = (
-    "bus_stop_code string, service_no string, polled_at timestamp, eta_1 timestamp, eta_2 timestamp, eta_3 timestamp, bucket int"
+    "bus_stop_code string, service_no string, polled_at timestamp, "
+    "eta_1 timestamp, eta_2 timestamp, eta_3 timestamp, bucket int"
 )
 VOLUME_SCHEMA = (
     "collector_id bigint, window_start timestamp, n_responses bigint, n_empty bigint, n_predictions bigint, "
     "n_live bigint, window_date date"
 )
-SPELL_SCHEMA = "bus_stop_code string, first_polled_at timestamp, last_polled_at timestamp, n_polls bigint, end_date date"
+SPELL_SCHEMA = (
+    "bus_stop_code string, first_polled_at timestamp, last_polled_at timestamp, n_polls bigint, end_date date"
+)
 
 VOLUME_KEY = ["collector_id", "window_start"]
 VOLUME_COUNTS = ("n_responses", "n_empty", "n_predictions", "n_live")
@@ -50,7 +53,13 @@ def volume_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/feed_volume", VOLUME_SCHEMA, "window_date", utc_date("window_start"))
 
 
-def feed_volume(raw: DataFrame, volumes: Table, length: str = "60 minutes", step: str = "15 minutes", forget_after: str | None = None) -> DataStreamWriter:
+def feed_volume(
+    raw: DataFrame,
+    volumes: Table,
+    length: str = "60 minutes",
+    step: str = "15 minutes",
+    forget_after: str | None = None,
+) -> DataStreamWriter:
     """Count each collector's responses and predictions over sliding windows.
 
     The state is four counts per collector and window. ``forget_after`` bounds it with a watermark, at the price of
@@ -96,6 +105,6 @@ def polling_spells(raw: DataFrame, spells: Table, max_gap: timedelta = MAX_POLL_
 
 
 def flag_silence(spells: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
-    """Add ``went_silent``, judged against the newest poll of any stop. Doing so on reading spares rewriting old spells."""
+    """Add ``went_silent``, judged against the newest poll of any stop. Stored spells need no rewrite for it."""
     now = spells.agg(F.max("last_polled_at")).scalar()
     return spells.drop("end_date").withColumn("went_silent", micros_between("last_polled_at", now) > micros(max_gap))

@@ -21,10 +21,13 @@ from kerbside.streaming.requests import RequestFreshness
 def stream_ingest(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Load responses in the order they landed, keeping the first sound one of each stop and poll."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    landed, raw = Replay(inputs["landed_responses"], "landed_at", f"{folder}/replays/ingest"), raw_table(spark, folder)
-    play(loading.load_responses(landed.stream, inputs["watched_stops"], raw, loading.quarantine_table(spark, folder)), landed)
+    landed = Replay(inputs["landed_responses"], "landed_at", f"{folder}/replays/ingest")
+    raw, quarantine = raw_table(spark, folder), loading.quarantine_table(spark, folder)
+    play(loading.load_responses(landed.stream, inputs["watched_stops"], raw, quarantine), landed)
     is_late = micros_between("polled_at", "landed_at") > micros(MAX_POLL_GAP)
-    return raw.read().select(*POLL, "collector_id", "response_id", F.sha2("payload", 256).alias("payload_sha256"), is_late.alias("is_late"))
+    return raw.read().select(
+        *POLL, "collector_id", "response_id", F.sha2("payload", 256).alias("payload_sha256"), is_late.alias("is_late")
+    )
 
 
 def stream_arrivals(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
@@ -38,10 +41,13 @@ def stream_arrivals(spark: SparkSession, data_dir: DataDir, output: str | None =
 def stream_bus_calls(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Follow buses from snapshot to snapshot and publish each call as soon as nothing can change it."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw, tracker = Replay(inputs["raw_arrivals"], "polled_at", f"{folder}/replays/calls"), LiveTracker(spark, folder)
+    raw = Replay(inputs["raw_arrivals"], "polled_at", f"{folder}/replays/calls")
+    tracker = LiveTracker(spark, folder)
     play(tracker.writer(raw.stream), raw)
     tracker.finish()
-    return tracker.calls.read().select(*CALL, "first_seen_at", "last_seen_at", "n_sightings", "last_eta", "outcome", "arrived_at")
+    return tracker.calls.read().select(
+        *CALL, "first_seen_at", "last_seen_at", "n_sightings", "last_eta", "outcome", "arrived_at"
+    )
 
 
 def stream_gap_alerts(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
@@ -57,7 +63,8 @@ def stream_gap_alerts(spark: SparkSession, data_dir: DataDir, output: str | None
 def stream_arrival_board(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Maintain the next three buses of every service at every stop, from the stop's newest response."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw, board = Replay(inputs["raw_arrivals"], "id", f"{folder}/replays/board"), monitors.board_table(spark, folder)
+    raw = Replay(inputs["raw_arrivals"], "id", f"{folder}/replays/board")
+    board = monitors.board_table(spark, folder)
     play(monitors.arrival_board(raw.stream, board), raw)
     return board.read().drop("bucket")
 
@@ -65,7 +72,8 @@ def stream_arrival_board(spark: SparkSession, data_dir: DataDir, output: str | N
 def stream_feed_volume(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Maintain each collector's response, prediction and live-GPS counts for hours that start every 15 minutes."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw, volumes = Replay(inputs["raw_arrivals"], "id", f"{folder}/replays/volume"), monitors.volume_table(spark, folder)
+    raw = Replay(inputs["raw_arrivals"], "id", f"{folder}/replays/volume")
+    volumes = monitors.volume_table(spark, folder)
     play(monitors.feed_volume(raw.stream, volumes), raw)
     return volumes.read().drop("window_date")
 

@@ -17,6 +17,14 @@ DEFAULT_BATCHES = 3
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+def _batch_numbers(rows: DataFrame, order: str) -> Column:
+    """Ranges of about equal size, numbered from 0. Equal values of ``order`` stay together."""
+    batches = int(rows.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+    position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
+    ends = rows.agg(F.percentile_approx(position, [(n + 1) / batches for n in range(batches)])).first()[0] or []
+    return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+
+
 class Replay:
     """A table cut into ranges of the column ``order``, which land in a watched folder one after the other.
 
@@ -27,16 +35,13 @@ class Replay:
     def __init__(self, rows: DataFrame, order: str, folder: str):
         spark = rows.sparkSession
         self._folder = Folder(spark, folder)
-        waiting = Table(spark, self._folder / "waiting", partition_by="batch")
+        waiting = Table(spark, self._folder / "waiting", partition_by="batch", regroup=False)
         if not waiting.version():
-            batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
-            position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-            cuts = rows.agg(F.percentile_approx(position, [n / batches for n in range(1, batches + 1)])).first()[0] or []
-            waiting.overwrite(rows.withColumn("batch", sum(((position > cut).cast("int") for cut in cuts[:-1]), F.lit(0))))
+            waiting.overwrite(rows.withColumn("batch", _batch_numbers(rows, order)))
         self._waiting = f"waiting/{COMMIT}={waiting.version()}"
         self._batches = sorted(waiting.last_commit().partitions, key=int)
         self._folder.make("landed")
-        self.stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(self._folder / "landed")
+        self.stream = spark.readStream.schema(rows.schema).parquet(self._folder / "landed", recursiveFileLookup=True)
 
     def land_next(self) -> bool:
         """Move the next range into the watched folder. Returns whether there was one."""
@@ -79,7 +84,9 @@ def play(writer: DataStreamWriter, *replays: Replay) -> None:
         has_run = True
 
 
-def each_batch(stream: DataFrame, table: Table, handle: Callable[[DataFrame, str], None], mode: str = "append") -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, table: Table, handle: Callable[[DataFrame, str], None], mode: str = "append"
+) -> DataStreamWriter:
     """A writer that calls ``handle(batch, tag)`` unless ``table`` has that batch already.
 
     ``handle`` must end by committing to ``table`` under ``tag``. Spark repeats a batch that was cut short, and the

@@ -31,7 +31,9 @@ class RequestFreshness:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.answers = Table(spark, f"{folder}/request_freshness", ANSWER_SCHEMA, "request_date", utc_date("requested_at"))
+        self.answers = Table(
+            spark, f"{folder}/request_freshness", ANSWER_SCHEMA, "request_date", utc_date("requested_at")
+        )
         self.polls = Table(spark, f"{folder}/request_state/polls", POLL_SCHEMA, "poll_date", utc_date("polled_at"))
         self.waiting = Table(spark, f"{folder}/request_state/waiting", REQUEST_SCHEMA)
 
@@ -42,8 +44,10 @@ class RequestFreshness:
 
     def advance(self, events: DataFrame, tag: str) -> None:
         events = checkpoint(events)
-        self.polls.append(events.where("request_id IS NULL").select(*POLL, "n_predictions").hint("rebalance"), tag)
-        self.waiting.overwrite(self._unanswered().union(events.where("request_id IS NOT NULL").select(*REQUEST)).distinct())
+        self.polls.append(events.where("request_id IS NULL").select(*POLL, "n_predictions"), tag)
+        self.waiting.overwrite(
+            self._unanswered().union(events.where("request_id IS NOT NULL").select(*REQUEST)).distinct()
+        )
         clock = events.agg(F.greatest(F.max(F.unix_micros("polled_at")), F.lit(self._clock()))).first()[0]
         passed = self.waiting.read().where(F.unix_micros("requested_at") < clock)
         self.answers.append(self._answer(passed), tag, clock=clock, waiting_version=self.waiting.version())
@@ -62,7 +66,9 @@ class RequestFreshness:
 
     def _answer(self, requests: DataFrame) -> DataFrame:
         """Only the dates that the requests span are read, from the polls and from the earlier answers."""
-        dates = requests.agg(utc_date(shifted(F.min("requested_at"), -MAX_POLL_GAP)), utc_date(F.max("requested_at"))).first()
+        dates = requests.agg(
+            utc_date(shifted(F.min("requested_at"), -MAX_POLL_GAP)), utc_date(F.max("requested_at"))
+        ).first()
         polls = self.polls.read().where(F.col("poll_date").between(*dates)).drop("poll_date")
         answered = self.answers.read().where(F.col("request_date").between(*dates))
         slices = TimeSlices.measure(polls.select(*POLL).union(requests.select("bus_stop_code", "requested_at")), *POLL)

@@ -1,6 +1,7 @@
 WITH marked AS (
     SELECT bus_stop_code, polled_at,
-           polled_at > lag(polled_at) OVER (PARTITION BY bus_stop_code ORDER BY polled_at) + INTERVAL 7 MINUTE AS follows_gap
+           polled_at > lag(polled_at) OVER (PARTITION BY bus_stop_code ORDER BY polled_at) + INTERVAL 7 MINUTE
+               AS follows_gap
     FROM raw_arrivals
 ), numbered AS (
     SELECT *, count(*) FILTER (follows_gap) OVER (PARTITION BY bus_stop_code ORDER BY polled_at) AS spell FROM marked

@@ -161,5 +161,8 @@ def stopped_before(marker: str, skip: int = 0) -> Iterator[None]:
             raise InterruptedError("stopped for the test")
         write(folder, name, content)
 
-    with mock.patch.object(Folder, "write_marker", write_or_die), pytest.raises(Exception, match="stopped for the test"):
+    with (
+        mock.patch.object(Folder, "write_marker", write_or_die),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
         yield

@@ -18,7 +18,8 @@ HEADWAY = 10
 class Bus:
     number: int
     arrivals: dict[str, datetime]
-    vanishes: bool = False
+    # A cancelled bus leaves the feed this many minutes before it is due.
+    notice: int = 0
     # The share of the remaining time by which its predictions are too early.
     optimism: float = 0.0
 
@@ -37,7 +38,7 @@ def feed(fleet: list[Bus], day: int = 0, gps: bool = True) -> list[dict]:
     for n in range(96):
         now = b.at("09:00", day) + timedelta(minutes=5 * n)
         for stop in STOPS:
-            coming = [bus for bus in fleet if bus.arrivals[stop] > now + timedelta(minutes=4 * bus.vanishes)]
+            coming = [bus for bus in fleet if bus.arrivals[stop] > now + timedelta(minutes=bus.notice)]
             shown = []
             for bus in sorted(coming, key=lambda bus: bus.arrivals[stop])[:3]:
                 eta = bus.arrivals[stop] - (bus.arrivals[stop] - now) * bus.optimism

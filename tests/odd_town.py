@@ -76,11 +76,17 @@ def _network() -> list[dict]:
     records += b.route("7", ["B", None, "J", "Q"], Distance=None) + b.route("8", "MA", km=-1, WD_FirstBus="2460")
     records += b.route(None, "AX") + b.route("10", "YZ", direction=None) + b.route("11", "AB", StopSequence="first")
     records += [b.timetable("1", "06-09", Operator="B"), b.timetable("1", "8", Operator="A"), b.timetable("2", "9-")]
-    records += [b.timetable("1", "-9", direction=2), b.timetable("3e", "00-00", AM_Peak_Freq="n/a"), b.timetable("4", "0")]
+    records += [
+        b.timetable("1", "-9", direction=2),
+        b.timetable("3e", "00-00", AM_Peak_Freq="n/a"),
+        b.timetable("4", "0"),
+    ]
     for n, code in enumerate("ABCDEFGHJKLMXYW"):
         records.append(b.stop_record(code, f"Élan {n}% 岚", Latitude=1.3 + n / 1000, Longitude=str(103.8)))
     records += [b.stop_record("A", "Zed_3", None, Latitude=0, Longitude=0), b.stop_record(None, Latitude="north")]
-    records += [b.stop_record(code, Latitude=10, Longitude=side * 179.9997) for code, side in (("East", 1), ("West", -1))]
+    records += [
+        b.stop_record(code, Latitude=10, Longitude=side * 179.9997) for code, side in (("East", 1), ("West", -1))
+    ]
     records += [b.record("BusStops", "not json"), b.record("BusRoutes", "[]"), b.record("BusDepots", BusStopCode="Q")]
     return records
 

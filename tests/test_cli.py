@@ -30,7 +30,9 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert list(listed) == list(all_queries())
 
 
-@pytest.mark.parametrize("job", ["quality_report", "unreadable_values", "freshness_and_volume", "warehouse_gated_build"])
+@pytest.mark.parametrize(
+    "job", ["quality_report", "unreadable_values", "freshness_and_volume", "warehouse_gated_build"]
+)
 def test_a_failure_is_delivered_and_then_signalled(spark, dirty, tmp_path, job):
     assert main(["run", job, "--input", dirty, "--output", str(tmp_path)]) == 1
     assert Table(spark, tmp_path / "results" / job).read().count() > 0

@@ -53,7 +53,9 @@ STORED_NETWORK = [b.stop_record("old"), *b.route("1", ["old"])]
 
 
 def refreshed(spark, folder, pages):
-    table = network.refresh_reference(b.inputs_of(spark, raw_reference=STORED_NETWORK, reference_pages=pages), str(folder))
+    table = network.refresh_reference(
+        b.inputs_of(spark, raw_reference=STORED_NETWORK, reference_pages=pages), str(folder)
+    )
     return b.rows_of(table.read(), "dataset", "get_json_object(payload, '$.BusStopCode')")
 
 
@@ -64,7 +66,10 @@ def test_an_empty_download_empties_only_its_dataset(spark, tmp_path):
 @pytest.mark.parametrize("pages", [{0: 1}, {0: 1, 1000: 0}, {500: 0}], ids=["no end", "a hole", "no start"])
 def test_one_incomplete_download_changes_nothing(spark, tmp_path, pages):
     incomplete = [b.page("BusRoutes", skip, b.route("2", ["new"] * n), feed_id=2) for skip, n in pages.items()]
-    assert refreshed(spark, tmp_path, [b.page("BusStops", 0, []), *incomplete]) == [("BusRoutes", "old"), ("BusStops", "old")]
+    assert refreshed(spark, tmp_path, [b.page("BusStops", 0, []), *incomplete]) == [
+        ("BusRoutes", "old"),
+        ("BusStops", "old"),
+    ]
 
 
 def test_a_stopped_refresh_leaves_the_old_network(spark, tmp_path):
@@ -79,7 +84,8 @@ def test_a_stopped_refresh_leaves_the_old_network(spark, tmp_path):
 def test_refreshed_records_equal_the_downloaded_ones(spark, small_data):
     def content(table):
         return Counter(
-            (row["dataset"], row["loaded_at"], frozenset(json.loads(row["payload"]).items())) for row in table.to_pylist()
+            (row["dataset"], row["loaded_at"], frozenset(json.loads(row["payload"]).items()))
+            for row in table.to_pylist()
         )
 
     found = queries.reference_refresh(spark, small_data).toArrow()
@@ -90,14 +96,19 @@ def test_refreshed_records_equal_the_downloaded_ones(spark, small_data):
 def read_with_python(text):
     """The typed lines of a file, or ``None`` if it is invalid."""
     try:
-        lines = [line for line in csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline=""), strict=True) if line]
+        lines = [
+            line for line in csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline=""), strict=True) if line
+        ]
     except csv.Error:
         return None
     if lines[:1] != [list(itineraries.COLUMNS)]:
         return None
     if not all(len(line) == 7 and all(re.fullmatch("[0-9]{0,9}", line[n]) for n in (2, 4)) for line in lines[1:]):
         return None
-    return [[(int(field) if n in (2, 4) else field) if field else None for n, field in enumerate(line)] for line in lines[1:]]
+    return [
+        [(int(field) if n in (2, 4) else field) if field else None for n, field in enumerate(line)]
+        for line in lines[1:]
+    ]
 
 
 def loaded_with_python(uploads, legs):
@@ -105,12 +116,26 @@ def loaded_with_python(uploads, legs):
     for upload in sorted(uploads, key=lambda row: (row["uploaded_at"], row["upload_id"])):
         if (lines := read_with_python(upload["csv_text"])) is not None:
             newest[upload["commuter_id"]] = [(upload["commuter_id"], *line, upload["upload_id"]) for line in lines]
-    kept = [(*map(row.get, ["commuter_id", *itineraries.COLUMNS]), None) for row in legs if row["commuter_id"] not in newest]
+    kept = [
+        (*map(row.get, ["commuter_id", *itineraries.COLUMNS]), None) for row in legs if row["commuter_id"] not in newest
+    ]
     return Counter(kept + [line for lines in newest.values() for line in lines])
 
 
 def awkward_file(rng):
-    texts = ["a", " a ", "", '""', '"a,b"', '"say ""hi"""', '""""', '"two\nlines"', '"two\r\n\r\nlines"', '5" bus', "#1"]
+    texts = [
+        "a",
+        " a ",
+        "",
+        '""',
+        '"a,b"',
+        '"say ""hi"""',
+        '""""',
+        '"two\nlines"',
+        '"two\r\n\r\nlines"',
+        '5" bus',
+        "#1",
+    ]
     texts += ["007", "a\\", '"a\\"', "é岚", '" "', "\\N", "null", ' "a"', '""" a"', '"a"",""b"']
     numbers = ["1", "02", "", '""', '"3"'] * 12 + ["one", " 1", "-1", "1234567890", "٣", '"1\n"']
     header = rng.choice([HEADER] * 9 + ['"' + HEADER.replace(",", '","') + '"', HEADER.upper(), HEADER + ",", ""])
@@ -134,12 +159,16 @@ def test_awkward_csv_files_load_as_pythons_reader_reads_them(spark, tmp_path):
         table = itineraries.load_itineraries(inputs, str(tmp_path))
         assert Counter(b.rows_of(table.read().drop("bucket"))) == loaded_with_python(uploads, legs)
     rejected = b.rows_of(Table(spark, tmp_path / "rejected_uploads").read(), "upload_id", "reason")
-    assert [n for n, _ in rejected] == [row["upload_id"] for row in uploads if read_with_python(row["csv_text"]) is None]
+    assert [n for n, _ in rejected] == [
+        row["upload_id"] for row in uploads if read_with_python(row["csv_text"]) is None
+    ]
     assert {reason for _, reason in rejected} == {"wrong_header", "not_seven_fields", "not_a_number"}
 
 
 def test_sample_uploads_load_as_pythons_reader_reads_them(spark, small_data):
-    uploads, legs = (Inputs(spark, small_data)[name].toArrow().to_pylist() for name in ("itinerary_uploads", "itinerary_legs"))
+    uploads, legs = (
+        Inputs(spark, small_data)[name].toArrow().to_pylist() for name in ("itinerary_uploads", "itinerary_legs")
+    )
     assert Counter(b.rows_of(queries.load_itineraries(spark, small_data))) == loaded_with_python(uploads, legs)
 
 

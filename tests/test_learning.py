@@ -25,7 +25,9 @@ def sightings(spark, small_data):
     [(latest,)] = b.rows_of(Inputs(spark, small_data)["raw_arrivals"], "max(polled_at)")
     cut = latest - timedelta(hours=24)
     last_seen = rows.groupby("call_id").polled_at.transform("max")
-    return rows.assign(error=rows.error_minutes.astype(float), trains=last_seen < cut, is_held_out=rows.polled_at >= cut)
+    return rows.assign(
+        error=rows.error_minutes.astype(float), trains=last_seen < cut, is_held_out=rows.polled_at >= cut
+    )
 
 
 def reported(spark, folder, name, score):
@@ -43,7 +45,9 @@ def test_corrections_beat_the_median(spark, small_data, sightings, tmp_path):
     miss = (error - found.predicted_error_minutes).abs().mean(skipna=False)
     baseline = (error - sightings[sightings.trains].error.median()).abs().mean()
     assert miss < 0.85 * baseline
-    assert reported(spark, tmp_path, "eta_correction", "mean_abs_miss") == pytest.approx({"model": miss, "baseline": baseline})
+    assert reported(spark, tmp_path, "eta_correction", "mean_abs_miss") == pytest.approx(
+        {"model": miss, "baseline": baseline}
+    )
 
 
 def test_ranges_hold_about_four_in_five_and_beat_a_fixed_range(spark, small_data, sightings):
@@ -55,7 +59,9 @@ def test_ranges_hold_about_four_in_five_and_beat_a_fixed_range(spark, small_data
 
     assert (found.low_minutes <= found.high_minutes).all()
     assert 0.75 < error.between(found.low_minutes, found.high_minutes).mean() < 0.87
-    assert score(found.low_minutes, found.high_minutes) < 0.95 * score(*sightings[sightings.trains].error.quantile([0.1, 0.9]))
+    assert score(found.low_minutes, found.high_minutes) < 0.95 * score(
+        *sightings[sightings.trains].error.quantile([0.1, 0.9])
+    )
 
 
 def test_ghosts_rank_above_real_buses(spark, small_data, sightings, tmp_path):
@@ -94,10 +100,14 @@ def test_features_do_not_depend_on_later_polls(spark, tiny_data):
 
 @pytest.mark.parametrize("loss", [Quantiles({"median": 0.5}), LogOdds()])
 def test_a_saved_model_ignores_partitioning_and_handles_unseen_keys(spark, tmp_path, loss):
-    rows = [(key, n % 3, int(n % 10 < rate)) for key, rate in {"low": 1, "high": 9, None: 3}.items() for n in range(200)]
+    rows = [
+        (key, n % 3, int(n % 10 < rate)) for key, rate in {"low": 1, "high": 9, None: 3}.items() for n in range(200)
+    ]
     train = summary_table(spark, rows, "key string, other int, label int")
     asked = summary_table(spark, [("low", 0), ("high", 0), (None, 0), ("new", 7)], "key string, other int")
-    first, second = (AdditiveModel.fit(train.repartition(n), F.col("label"), [["key"], ["other"]], loss) for n in (1, 7))
+    first, second = (
+        AdditiveModel.fit(train.repartition(n), F.col("label"), [["key"], ["other"]], loss) for n in (1, 7)
+    )
     second.save(Table(spark, tmp_path))
 
     found = b.rows_of(first.predict(asked))
@@ -118,7 +128,9 @@ def test_clusters_are_tight_and_repeatable(spark, small_data, sightings, tmp_pat
     assert list(found.index) == [name for name, n in gaps.size().items() if n >= 20]
     assert np.allclose(found.headway_cv, (gaps.std(ddof=0) / gaps.mean())[found.index])
     assert np.allclose(found.ghost_rate, (judged.outcome == "vanished").groupby(judged.service_no).mean()[found.index])
-    assert np.allclose(found.mean_abs_error_minutes, sightings.error.abs().groupby(sightings.service_no).mean()[found.index])
+    assert np.allclose(
+        found.mean_abs_error_minutes, sightings.error.abs().groupby(sightings.service_no).mean()[found.index]
+    )
 
     points = (traits - traits.mean()) / traits.std(ddof=0)
     within = ((points - points.groupby(found.cluster_id).transform("mean")) ** 2).to_numpy().sum()
@@ -162,7 +174,9 @@ def test_rolling_headways_come_from_the_stored_sketches_alone(spark, small_data)
 
 def test_feed_coverage_is_within_five_percent(spark, small_data):
     seen = defaultdict(list)
-    for row in defined_rows("stg_arrivals", small_data).select(["polled_at", "bus_stop_code", "service_no"]).drop_null().to_pylist():
+    for row in defined_rows("stg_arrivals", small_data).select(
+        ["polled_at", "bus_stop_code", "service_no"]
+    ).drop_null().to_pylist():
         for day in (row["polled_at"].astimezone(b.LOCAL).date(), None):
             seen[day].append((row["bus_stop_code"], row["service_no"]))
     found = b.rows_of(reliability.approx_feed_coverage(spark, small_data))

@@ -27,7 +27,9 @@ def test_a_ride_to_the_end_of_a_loop(spark):
 def test_journeys_are_the_same_whichever_stops_count_as_hubs(spark, small_data, hub_visits):
     models = Models.over(spark, small_data)
     pairs = checkpoint(journeys.requested_pairs(models.inputs["journey_requests"]))
-    assert_as_defined(reach.shortest_journeys(pairs, models.stg_bus_routes, hub_visits), "journey_shortest_rides", small_data)
+    assert_as_defined(
+        reach.shortest_journeys(pairs, models.stg_bus_routes, hub_visits), "journey_shortest_rides", small_data
+    )
 
 
 def test_the_search_from_the_hub_has_no_depth_limit(spark):

@@ -88,7 +88,9 @@ def test_slices_follow_each_keys_density(spark, monkeypatch):
 
 def test_meet(spark):
     rng = random.Random(3)
-    links = sorted({(rng.choice(["hub", *"abcdef"]), rng.randint(0, 9)) for _ in range(30)} | {("hub", n) for n in range(10)})
+    links = sorted(
+        {(rng.choice(["hub", *"abcdef"]), rng.randint(0, 9)) for _ in range(30)} | {("hub", n) for n in range(10)}
+    )
     pairs = [(x, y) for x in ("hub", "a", "b", "z") for y in ("hub", "a", "c")]
     found = meet(
         summary_table(spark, pairs, "x string, y string"),

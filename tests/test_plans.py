@@ -39,7 +39,10 @@ def test_a_failed_check_skips_only_what_depends_on_it(spark, tmp_path):
     for model in MODELS:
         assert_as_defined(later.table(model.name), model.name, clean)
 
-    spoiled = {"raw_arrivals": b.series("A", MORNING), "raw_reference": [*CLEAN_TOWN["raw_reference"], b.timetable("7A")]}
+    spoiled = {
+        "raw_arrivals": b.series("A", MORNING),
+        "raw_reference": [*CLEAN_TOWN["raw_reference"], b.timetable("7A")],
+    }
     dirty = b.write_tables(tmp_path / "dirty", **CLEAN_TOWN | spoiled)
     report = queries.warehouse_gated_build(spark, dirty, output)
     assert b.rows_of(report.where("status <> 'passed'"), "status", "model") == [

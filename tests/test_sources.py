@@ -74,7 +74,9 @@ def test_followers_start_over_after_a_rewrite(table, rows):
 
 def test_the_first_write_fixes_the_number_of_buckets(spark, tmp_path, rows):
     def opened(buckets):
-        return Table.bucketed(b.session_with(spark, {BUCKETS_SETTING: buckets}), tmp_path, f"{SCHEMA}, bucket int", "key")
+        return Table.bucketed(
+            b.session_with(spark, {BUCKETS_SETTING: buckets}), tmp_path, f"{SCHEMA}, bucket int", "key"
+        )
 
     opened(3).overwrite(rows(*[(key, 1, 1) for key in "abcdef"]))
     changed = rows(*[(key, 2, 1) for key in "abcdef"])
@@ -116,8 +118,12 @@ def test_response_files_load_into_a_new_raw_table(spark, tmp_path):
     body, stamp = '{\n "Services": [], "Notice": "é"\n}', int(b.at("07:00").timestamp()) * 10**6
     landed = files.read_response_files(spark, write_files(tmp_path / "in", {f"4/{stamp}/00042.json": body}))
     watched = b.frame(spark, "watched_stops", b.watching("00042", collector=4))
-    raw = snapshots.ingest_snapshots(Inputs(spark, landed_responses=landed, watched_stops=watched), str(tmp_path / "out"))
-    assert b.rows_of(raw.read(), "collector_id", "polled_at", "bus_stop_code", "payload") == [(4, b.at("07:00"), "00042", body)]
+    raw = snapshots.ingest_snapshots(
+        Inputs(spark, landed_responses=landed, watched_stops=watched), str(tmp_path / "out")
+    )
+    assert b.rows_of(raw.read(), "collector_id", "polled_at", "bus_stop_code", "payload") == [
+        (4, b.at("07:00"), "00042", body)
+    ]
 
 
 def test_page_files_load_into_a_new_reference_table(spark, tmp_path):

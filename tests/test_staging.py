@@ -42,14 +42,21 @@ def test_minutes_are_rounded_half_away_from_zero(spark):
 
 
 def test_only_iso_times_with_a_zone_are_readable(spark):
-    readable = ["2026-10-07T23:33:00Z", "2026-10-08T07:33+08:00", "2026-10-08T07:33:00.0+0800", "2026-10-07T18:33:00-05"]
+    readable = [
+        "2026-10-07T23:33:00Z",
+        "2026-10-08T07:33+08:00",
+        "2026-10-08T07:33:00.0+0800",
+        "2026-10-07T18:33:00-05",
+    ]
     unreadable = ["2026-10-08T07:33:00", "2026-10-08", "now", "2026-10-07T23:33:00Z\n", "2026-13-08T07:33:00Z"]
     result = staged(spark, *[{"EstimatedArrival": text} for text in readable + unreadable])
     assert values(result, "estimated_arrival") == [b.at("07:33")] * len(readable)
 
 
 def test_only_two_exact_texts_mean_no_fix(spark):
-    result = staged(spark, *[b.bus("07:33", Latitude=text) for text in ("", "0.0", "0", "0.00", " 1", "1e1", "Infinity")])
+    result = staged(
+        spark, *[b.bus("07:33", Latitude=text) for text in ("", "0.0", "0", "0.00", " 1", "1e1", "Infinity")]
+    )
     assert values(result, "latitude") == [None, None, 0, 0, None, 10, None]
 
 
@@ -72,7 +79,10 @@ def test_frequency_texts(spark):
 
 
 def test_route_records(spark):
-    records = b.route("7", "A", Distance="1.0005", WD_FirstBus="-") + [b.record("BusRoutes", "oops"), b.record("busroutes")]
+    records = b.route("7", "A", Distance="1.0005", WD_FirstBus="-") + [
+        b.record("BusRoutes", "oops"),
+        b.record("busroutes"),
+    ]
     routes = b.models_of(spark, raw_reference=records).stg_bus_routes
     assert b.rows_of(routes, "distance_km", "weekday_first_bus", "weekday_last_bus") == [
         (Decimal("1.001"), None, "2300"),
@@ -85,7 +95,12 @@ def test_route_records(spark):
     [
         ("stg_arrivals", "raw_arrivals", b.poll("A", "07:30", text="<html>"), "payload: <html>"),
         ("stg_arrivals", "raw_arrivals", b.poll("A", "07:30", b.service("1", {"EstimatedArrival": "n/a"})), "n/a"),
-        ("fct_bus_calls", "raw_arrivals", b.poll("A", "07:30", b.service("1", b.bus("07:33", Latitude="?"))), "Latitude"),
+        (
+            "fct_bus_calls",
+            "raw_arrivals",
+            b.poll("A", "07:30", b.service("1", b.bus("07:33", Latitude="?"))),
+            "Latitude",
+        ),
         ("stg_bus_stops", "raw_reference", b.stop_record("A", Longitude="east"), "east"),
         ("stg_bus_routes", "raw_reference", b.record("BusRoutes", "[]"), "payload"),
         ("stg_bus_services", "raw_reference", b.timetable("1", "5-x"), "5-x"),

@@ -49,7 +49,10 @@ def test_a_batch_that_spark_repeats_after_its_commit_counts_once(spark, tiny_dat
         if len(commits) == 2:
             raise InterruptedError("stopped for the test")
 
-    with mock.patch.object(replay.Table, "merge", merge_then_die), pytest.raises(Exception, match="stopped for the test"):
+    with (
+        mock.patch.object(replay.Table, "merge", merge_then_die),
+        pytest.raises(Exception, match="stopped for the test"),
+    ):
         QUERIES["stream_feed_volume"](spark, tiny_data, str(tmp_path))
     assert_as_defined(QUERIES["stream_feed_volume"](spark, tiny_data, str(tmp_path)), "stream_feed_volume", tiny_data)
 
@@ -64,11 +67,17 @@ def test_staging_runs_in_several_batches_and_a_rerun_adds_nothing(spark, tiny_da
 def test_bad_responses_are_quarantined_and_late_repeats_dropped(spark, tmp_path):
     good = b.poll("A", "07:00")
     # The HTML body is made up for the test.
-    landed = [b.response(good, 1, body="<html>"), b.response(good, 2), b.response(good, 10**7, body=b.payload(b.service("1")))]
+    landed = [
+        b.response(good, 1, body="<html>"),
+        b.response(good, 2),
+        b.response(good, 10**7, body=b.payload(b.service("1"))),
+    ]
     landing = b.write_tables(tmp_path / "landing", landed_responses=landed, watched_stops=b.watching("A"))
     loaded = QUERIES["stream_ingest"](spark, landing, str(tmp_path))
     assert b.rows_of(loaded, "response_id", "is_late") == [(landed[1]["response_id"], False)]
-    assert b.rows_of(loading.quarantine_table(spark, str(tmp_path)).read(), "body", "reason") == [("<html>", "bad_body")]
+    assert b.rows_of(
+        loading.quarantine_table(spark, str(tmp_path)).read(), "body", "reason"
+    ) == [("<html>", "bad_body")]
 
 
 def test_calls_close_when_final_and_not_when_first_missing(spark, tmp_path):
@@ -106,7 +115,9 @@ def test_live_tracking_equals_batch_wherever_the_batches_split(spark, tmp_path):
 def test_an_alert_is_withdrawn_when_a_later_poll_fills_the_gap(spark, tmp_path):
     network = b.models_of(spark, raw_reference=[*b.route("7A", "A"), b.timetable("7A", "4")])
     job = GapAlerts(spark, str(tmp_path), network.timetables)
-    job.advance(batch(spark, {"09:00": ["09:02", "09:08", "09:30"], "09:05": ["09:08", "09:30"], "09:10": ["09:30"]}), "1")
+    job.advance(
+        batch(spark, {"09:00": ["09:02", "09:08", "09:30"], "09:05": ["09:08", "09:30"], "09:10": ["09:30"]}), "1"
+    )
     assert b.rows_of(job.alerts.read(), "arrived_at", "excess_minutes") == [(b.at("09:08"), 2)]
     job.advance(batch(spark, {"09:15": ["09:05", "09:50"], "09:20": ["09:50"]}), "2")
     assert b.rows_of(job.alerts.read()) == []

@@ -132,7 +132,9 @@ def test_period_bounds_and_local_weekdays(spark):
     expected = [(b.at(clock), period, True) for period, clocks in periods.items() for clock in clocks]
     expected.append((b.at("00:30", day=2), "PM off-peak", False))
     times = b.frame(spark, "raw_arrivals", [b.poll("A", instant) for instant, *_ in expected])
-    assert b.rows_of(times.select("polled_at", service_period("polled_at"), is_weekday("polled_at"))) == sorted(expected)
+    assert b.rows_of(
+        times.select("polled_at", service_period("polled_at"), is_weekday("polled_at"))
+    ) == sorted(expected)
 
 
 def erratic_polls(seed: int) -> list[dict]:
@@ -141,7 +143,10 @@ def erratic_polls(seed: int) -> list[dict]:
         now = b.at("07:00")
         for _ in range(250):
             now += timedelta(minutes=rng.choice([1, 1, 2, 5, 7, 8, 40]))
-            queues = [[rng.choice([None, *[now + timedelta(minutes=rng.randint(0, 25))] * 3]) for _ in range(3)] for _ in range(3)]
+            queues = [
+                [rng.choice([None, *[now + timedelta(minutes=rng.randint(0, 25))] * 3]) for _ in range(3)]
+                for _ in range(3)
+            ]
             polls.append(b.poll(stop, now, *[b.service(rng.choice(["1", "2", None]), *queue) for queue in queues]))
     rng.shuffle(polls)
     return polls

@@ -28,7 +28,9 @@ def test_runs_are_the_true_buses_and_show_where_one_lost_time(spark, tmp_path, l
     result = queries.vehicle_runs(spark, town(tmp_path, known.feed(fleet, gps=linked_by == "gps")))
 
     found, losses, methods = defaultdict(dict), [], set()
-    for run, stop, arrived, method, lost in b.rows_of(result, "run_id", "bus_stop_code", "arrived_at", "linked_by", "lost_minutes"):
+    for run, stop, arrived, method, lost in b.rows_of(
+        result, "run_id", "bus_stop_code", "arrived_at", "linked_by", "lost_minutes"
+    ):
         found[run][stop] = arrived
         losses.append((lost or 0, arrived))
         methods.add(method)
@@ -50,7 +52,10 @@ def test_links_made_without_gps_mostly_agree_with_the_withheld_fixes(spark, smal
     models = Models.over(spark, small_data).with_positions()
     sightings = runs.store_sightings(models.sightings)
     arrivals = runs.arrivals_in(sightings)
-    sure, guessed = (runs.vehicle_links(rows, arrivals, models.stg_bus_routes, models.slices) for rows in (sightings, sightings.limit(0)))
+    sure, guessed = (
+        runs.vehicle_links(rows, arrivals, models.stg_bus_routes, models.slices)
+        for rows in (sightings, sightings.limit(0))
+    )
     truth = set(b.rows_of(sure.where("shared_fixes > 0"), "from_call", "to_call"))
     assert len(truth & set(b.rows_of(guessed, "from_call", "to_call"))) > 0.8 * len(truth) > 1000
 
@@ -63,7 +68,11 @@ def test_ride_times_between_neighbouring_stops(spark, tmp_path):
 
 def test_door_to_door_adds_up_waits_rides_and_changes(spark, tmp_path):
     legs = [b.leg(1, "1", "A", "D")] * 2 + [b.leg(1, "1", "A", "B", route="B"), b.leg(2, "2", "B", "Z", route="B")]
-    legs += [b.leg(1, "1", "A", "B", route="broken"), b.leg(2, "1", "D", "B", route="broken"), b.leg(1, "1", "A", "B", trip=None)]
+    legs += [
+        b.leg(1, "1", "A", "B", route="broken"),
+        b.leg(2, "1", "D", "B", route="broken"),
+        b.leg(1, "1", "A", "B", trip=None),
+    ]
     network = [*known.network(), *b.route("2", "BZ", km=4), b.timetable("2", "16")]
     folder = town(tmp_path, known.feed(known.buses(jitter=0)), itinerary_legs=legs, raw_reference=network)
     found = {(row.route, row.departure_hour): row for row in commute_door_to_door(spark, folder).collect()}
@@ -79,15 +88,20 @@ def test_door_to_door_adds_up_waits_rides_and_changes(spark, tmp_path):
     assert found["A", 20].observed_share == 0
 
 
-def test_only_the_planted_incident_is_found(spark, tmp_path):
+# With four minutes' notice, the polls fall so that a cancellation looks like an arrival at A and B.
+@pytest.mark.parametrize(("notice", "stops_with_ghosts"), [(8, "ABCD"), (4, "CD")])
+def test_only_the_planted_incident_is_found(spark, tmp_path, notice, stops_with_ghosts):
     fleets = {day: known.buses(day) for day in (0, 1, 4)}
     fleets[0][8].optimism = 0.15
-    for n in range(20, 27):
-        fleets[1][n].vanishes, fleets[1][n].optimism = n % 2 == 0, 0.2
+    for bus in fleets[1][20:27]:
+        bus.optimism = 0.2
+    for bus in fleets[1][20:27:2]:
+        bus.notice = notice
     polls = [row for day, fleet in fleets.items() for row in known.feed(fleet, day)]
     result = disruption_detection(spark, town(tmp_path, polls))
 
     [(started, ended, n_stops)] = set(b.rows_of(result, "started_at", "ended_at", "n_stops"))
     assert b.at("12:00", 1) <= started <= b.at("13:00", 1) < ended <= b.at("14:30", 1)
-    assert n_stops == len(known.STOPS)
-    assert all(min(row) > 0 for row in b.rows_of(result, "extra_gap_share", "extra_delay_minutes", "extra_ghosts"))
+    assert n_stops == result.where("extra_delay_minutes > 0").count() == len(known.STOPS)
+    with_ghosts = result.where("extra_gap_share > 0 AND extra_ghosts > 0")
+    assert b.rows_of(with_ghosts, "bus_stop_code") == [(stop,) for stop in stops_with_ghosts]
