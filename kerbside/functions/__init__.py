@@ -1 +1 @@
-"""Column expressions: time arithmetic, JSON and text typing, distances and statistics."""
+"""Reusable expressions: time arithmetic, JSON and text typing, distances and statistics."""

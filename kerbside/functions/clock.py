@@ -36,16 +36,24 @@ def shifted(instant: Column | str, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
-def rounded_minutes(microseconds: Column) -> Column:
-    """Microseconds as ``decimal(12,1)`` minutes, rounded half away from zero in integer arithmetic."""
+def _rounded_minutes_sql(microseconds: str) -> str:
     tenth = MINUTE // 10
-    nudged = microseconds + F.signum(microseconds).cast("long") * (tenth // 2)
-    tenths = F.call_function("div", nudged, F.lit(tenth))
-    return (tenths.cast("decimal(14,0)") * F.expr("0.1BD")).cast("decimal(12,1)")
+    tenths = f"({microseconds} + if({microseconds} < 0, -1, 1) * {tenth // 2}) div {tenth}"
+    return f"cast(cast({tenths} AS decimal(14,0)) * 0.1BD AS decimal(12,1))"
+
+
+def rounded_minutes(microseconds: str) -> Column:
+    """Microseconds as ``decimal(12,1)`` minutes, rounded half away from zero in integer arithmetic."""
+    return F.expr(_rounded_minutes_sql(microseconds))
 
 
-def minutes_between(start: Column | str, end: Column | str) -> Column:
-    return rounded_minutes(micros_between(start, end))
+def minutes_between_sql(start: str, end: str) -> str:
+    return _rounded_minutes_sql(f"unix_micros({end}) - unix_micros({start})")
+
+
+def minutes_between(start: str, end: str) -> Column:
+    """The signed, rounded minutes between two SQL expressions."""
+    return F.expr(minutes_between_sql(start, end))
 
 
 def time_bucket(instant: Column | str, width: int) -> Column:
@@ -70,13 +78,8 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_bucket(instant, DAY).cast("int"))
 
 
-def time_of_day(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    """Microseconds since local midnight."""
-    return F.pmod(_wall_micros(instant, zone), F.lit(DAY))
-
-
 def local_hour(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
-    return F.floor(time_of_day(instant, zone) / HOUR).cast("int")
+    return F.pmod(F.floor(_wall_micros(instant, zone) / HOUR), F.lit(24)).cast("int")
 
 
 def is_weekday(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
@@ -89,8 +92,11 @@ def local_instant(date: Column | str, minutes: Column, zone: str = LOCAL_ZONE) -
     return F.to_utc_timestamp(F.timestamp_micros(wall), zone)
 
 
-def service_period(instant: Column | str, zone: str = LOCAL_ZONE) -> Column:
+def service_period(instant: str, zone: str = LOCAL_ZONE) -> Column:
     """The timetable period. Bounds are published in whole minutes, so 08:30:30 lies in none of ``PERIODS``."""
-    clock = time_of_day(instant, zone)
-    named = [F.when(clock.between(micros(start), micros(end)), name) for name, (start, end) in PERIODS.items()]
-    return F.coalesce(*named, F.lit(OTHER_PERIOD))
+    clock = f"pmod(unix_micros(from_utc_timestamp({instant}, '{zone}')), {DAY})"
+    named = [
+        f"WHEN {clock} BETWEEN {micros(start)} AND {micros(end)} THEN '{name}'"
+        for name, (start, end) in PERIODS.items()
+    ]
+    return F.expr(f"CASE {' '.join(named)} ELSE '{OTHER_PERIOD}' END")

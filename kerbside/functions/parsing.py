@@ -1,14 +1,14 @@
 """Turn JSON and text into typed values. Whatever cannot be read becomes null; nothing raises.
 
-Spark's casts trim spaces and accept forms such as ``NaN``, ``1d`` or a time without a zone, so each
-reader first checks the text against a pattern.
+Spark's casts trim spaces and accept forms such as ``NaN``, ``1d`` or a time without a zone, so each reader first
+checks the text against a pattern.
+
+The readers take and give Spark SQL expressions, for use in ``selectExpr``. Staging applies them to dozens of fields,
+and building that from ``Column`` objects takes thousands of calls into the JVM for every job and micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 INTEGER = r"^[+-]?\d+\z"
 NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d{1,2})?\z"
 _UP_TO_MINUTES = r"\d{4}-\d\d-\d\dT\d\d:\d\d"
@@ -20,20 +20,24 @@ CLOCK_TIME = r"^(?:[01]\d|2[0-3])[0-5]\d\z"
 # Frequency texts which say that the service does not run in the period.
 NOT_RUNNING = ("", "-", "00-00")
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
-def read_json(text: Column | str, ddl_type: str) -> Column:
+def read_json(text: str, ddl_type: str) -> str:
     """The one JSON value in ``text`` as ``ddl_type``; null if the text is anything else.
 
     ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken one.
     Parsing the text as the only element of an array exposes both.
     """
-    wrapped = F.concat(F.lit('{"docs":['), text, F.lit("]}"))
-    options = {**STANDARD_JSON, "columnNameOfCorruptRecord": "misfit"}
-    parsed = F.from_json(wrapped, f"docs array<{ddl_type}>, misfit string", options)
-    whole = F.filter(F.array(parsed), lambda found: F.isnull(found["misfit"]) & (F.size(found["docs"]) == 1))
-    return F.get(F.get(whole, 0)["docs"], 0)
+    wrapped = f"""concat('{{"docs":[', {text}, ']}}')"""
+    options = f"map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'misfit')"
+    parsed = f"from_json({wrapped}, 'docs array<{ddl_type}>, misfit string', {options})"
+    return f"get(filter(array({parsed}), found -> found.misfit IS NULL AND size(found.docs) = 1), 0).docs[0]"
+
+
+def salvage_json(text: str, ddl_type: str) -> str:
+    """The members of a JSON object that fit ``ddl_type``, with null for those that do not."""
+    return f"from_json({text}, '{ddl_type}', map({STANDARD_JSON}))"
 
 
 def text_struct(*fields: str) -> str:
@@ -41,37 +45,39 @@ def text_struct(*fields: str) -> str:
     return "struct<" + ", ".join(f"{field}: string" for field in fields) + ">"
 
 
-def to_integer(text: Column, ddl_type: str = "int") -> Column:
-    return F.when(text.rlike(INTEGER), text.try_cast(ddl_type))
+def to_integer(text: str, ddl_type: str = "int") -> str:
+    return f"if({text} RLIKE r'{INTEGER}', try_cast({text} AS {ddl_type}), NULL)"
 
 
-def to_number(text: Column, ddl_type: str = "double") -> Column:
-    return F.when(text.rlike(NUMBER), text.try_cast(ddl_type))
+def to_number(text: str, ddl_type: str = "double") -> str:
+    return f"if({text} RLIKE r'{NUMBER}', try_cast({text} AS {ddl_type}), NULL)"
 
 
-def to_instant(text: Column) -> Column:
+def to_instant(text: str) -> str:
     """An ISO 8601 date and time that ends in an offset or ``Z``."""
-    with_seconds = F.regexp_replace(text, INSTANT_WITHOUT_SECONDS, "$1:00$2")
-    return (
-        F.when(text.rlike(INSTANT), text).when(text.rlike(INSTANT_WITHOUT_SECONDS), with_seconds).try_cast("timestamp")
-    )
+    short = f"r'{INSTANT_WITHOUT_SECONDS}'"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{INSTANT}' THEN {text}
+        WHEN {text} RLIKE {short} THEN regexp_replace({text}, {short}, '$1:00$2')
+    END AS timestamp_ltz)"""
 
 
-def to_clock_minutes(text: Column) -> Column:
+def to_clock_minutes(text: str) -> str:
     """``HHMM`` as minutes after midnight."""
-    return F.when(text.rlike(CLOCK_TIME), text.substr(1, 2).try_cast("int") * 60 + text.substr(3, 2).try_cast("int"))
+    return f"if({text} RLIKE r'{CLOCK_TIME}', int(left({text}, 2)) * 60 + int(right({text}, 2)), NULL)"
 
 
-def null_if_in(text: Column, *placeholders: str) -> Column:
-    return F.when(~text.isin(*placeholders), text)
+def null_if_in(text: str, *placeholders: str) -> str:
+    listed = ", ".join(f"'{placeholder}'" for placeholder in placeholders)
+    return f"if({text} IN ({listed}), NULL, {text})"
 
 
-def frequency_pieces(text: Column) -> tuple[Column, Column]:
+def frequency_pieces(text: str) -> tuple[str, str]:
     """The texts before and after the first dash of a range such as ``06-11``; empty where absent."""
-    return F.split_part(text, F.lit("-"), F.lit(1)), F.split_part(text, F.lit("-"), F.lit(2))
+    return f"split_part({text}, '-', 1)", f"split_part({text}, '-', 2)"
 
 
-def frequency_bounds(text: Column) -> tuple[Column, Column]:
+def frequency_bounds(text: str) -> tuple[str, str]:
     """Least and most minutes between buses. A lone number is both; bounds are never reordered."""
     low, high = frequency_pieces(null_if_in(text, *NOT_RUNNING))
-    return to_integer(low), to_integer(F.when(high == "", low).otherwise(high))
+    return to_integer(low), to_integer(f"if({high} = '', {low}, {high})")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.parsing import null_if_in
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.rejects import set_aside
 from kerbside.sources.schemas import ITINERARY_FILE, SCHEMAS, column_types
@@ -42,7 +41,6 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     lines = F.array_remove(F.regexp_extract_all(F.regexp_replace("csv_text", BYTE_ORDER_MARK, ""), F.lit(LINE)), "")
     as_text = ", ".join(f"{name} string" for name in COLUMNS)
-    fields = F.col("fields")
     return (
         uploads.select(*UPLOAD, F.posexplode_outer(lines).alias("line_no", "line"))
         .fillna({"line_no": 0, "line": ""})
@@ -50,13 +48,13 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         .select(
             *UPLOAD,
             "line_no",
-            *[null_if_in(fields[name], "").try_cast(kind).alias(name) for name, kind in COLUMNS.items()],
-            _fault(F.col("line"), fields, F.col("line_no") == 0).alias("reason"),
+            *[F.expr(f"try_cast(nullif(fields.{name}, '') AS {kind}) AS {name}") for name, kind in COLUMNS.items()],
+            _fault(F.col("line"), F.col("fields"), F.col("line_no") == 0).alias("reason"),
         )
     )
 
 
-def judge_uploads(lines: DataFrame) -> DataFrame:
+def screen_uploads(lines: DataFrame) -> DataFrame:
     """One row per file with its first faulty line and the reason, both null if it is valid."""
     faulty_line = "if(reason IS NULL, NULL, line_no)"
     return lines.groupBy(*UPLOAD).agg(
@@ -72,7 +70,7 @@ def load_itineraries(inputs: Inputs, folder: str) -> Table:
         table.create_if_absent(inputs["itinerary_legs"].withColumn("upload_id", F.lit(None).cast("long")))
 
     lines = checkpoint(parse_uploads(inputs["itinerary_uploads"]))
-    files = judge_uploads(lines)
+    files = screen_uploads(lines)
     set_aside(files.where("reason IS NOT NULL"), Table(inputs.spark, f"{folder}/rejected_uploads"))
     newest = checkpoint(
         files.where("reason IS NULL")

@@ -40,7 +40,7 @@ def open_reference(inputs: Inputs, folder: str) -> Table:
 
 
 def _records(element_type: str) -> Column:
-    return read_json("body", f"struct<value: array<{element_type}>>")["value"]
+    return F.expr(read_json("body", f"struct<value: array<{element_type}>>"))["value"]
 
 
 def choose_pages(pages: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:

@@ -33,9 +33,10 @@ def ingest_run_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def reference_refresh(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Replace the stored stops, routes and services with a complete download, and list the stored records."""
     table = network.refresh_reference(Inputs(spark, data_dir), output_folder(spark, output))
+    record = read_json("payload", text_struct("ServiceNo", "BusStopCode"))
     return (
         table.read()
-        .withColumn("record", read_json("payload", text_struct("ServiceNo", "BusStopCode")))
+        .selectExpr("*", f"{record} AS record")
         .selectExpr(
             "dataset", "loaded_at", "record.ServiceNo AS service_no", "record.BusStopCode AS bus_stop_code", "payload"
         )

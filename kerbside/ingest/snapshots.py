@@ -45,11 +45,11 @@ def open_history(inputs: Inputs, folder: str) -> Table:
     return table
 
 
-def judge_responses(landed: DataFrame, watched: DataFrame) -> DataFrame:
+def screen_responses(landed: DataFrame, watched: DataFrame) -> DataFrame:
     """One row per response, without its body. ``reason`` says why it cannot be saved, if it has a fault of its own."""
     listed = watched.select("collector_id", "bus_stop_code", F.lit(True).alias("is_watched")).distinct()
     return (
-        landed.withColumn("n_services", F.array_size(feed.service_texts("body")))
+        landed.withColumn("n_services", F.array_size(F.expr(feed.service_texts("body"))))
         .drop("body")
         .distinct()
         .join(listed, ["collector_id", "bus_stop_code"], "left")
@@ -58,16 +58,18 @@ def judge_responses(landed: DataFrame, watched: DataFrame) -> DataFrame:
     )
 
 
-def abort_broken_runs(judged: DataFrame) -> DataFrame:
+def abort_broken_runs(screened: DataFrame) -> DataFrame:
     """A bad body casts doubt on its whole run, so the run's good responses get the reason ``run_aborted``."""
-    aborted = judged.where("reason = 'bad_body'").select(*RUN, F.lit("run_aborted").alias("run_reason")).distinct()
-    return judged.join(aborted, RUN, "left").withColumn("reason", F.coalesce("reason", "run_reason")).drop("run_reason")
+    aborted = screened.where("reason = 'bad_body'").select(*RUN, F.lit("run_aborted").alias("run_reason")).distinct()
+    return (
+        screened.join(aborted, RUN, "left").withColumn("reason", F.coalesce("reason", "run_reason")).drop("run_reason")
+    )
 
 
-def first_writes(judged: DataFrame, stored: DataFrame) -> DataFrame:
+def first_writes(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``response_id`` that lands first for each stop and poll that is not stored yet."""
     return (
-        judged.where("reason IS NULL")
+        screened.where("reason IS NULL")
         .groupBy(*POLL)
         .agg(F.min(F.struct("landed_at", "response_id"))["response_id"].alias("response_id"))
         .join(stored.select(*POLL), list(POLL), "left_anti")
@@ -75,13 +77,13 @@ def first_writes(judged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def append_snapshots(table: Table, landed: DataFrame, judged: DataFrame, tag: str | None = None) -> None:
-    """Save the first writes among ``judged`` in one commit. Only the dates they fall on are searched for repeats."""
-    stored = table.read(table.partitions_of(judged))
+def append_snapshots(table: Table, landed: DataFrame, screened: DataFrame, tag: str | None = None) -> None:
+    """Save the first writes among ``screened`` in one commit. Only the dates they fall on are searched for repeats."""
+    stored = table.read(table.partitions_of(screened))
     newest = next((commit.number for commit in table.commits() if commit.partitions), 1)
     last_id = table.read(after=newest - 1).agg(F.max("id")).first()[0] or 0
     saved = (
-        landed.join(first_writes(judged, stored), "response_id")
+        landed.join(first_writes(screened, stored), "response_id")
         .distinct()
         .select(
             (F.monotonically_increasing_id() + last_id + 1).alias("id"),
@@ -100,19 +102,19 @@ def ingest_snapshots(inputs: Inputs, folder: str) -> Table:
     """Load ``landed_responses`` into the raw table in ``folder`` and list the refused ones in ``skipped_responses``."""
     table = open_history(inputs, folder)
     landed = inputs["landed_responses"]
-    judged = abort_broken_runs(checkpoint(judge_responses(landed, inputs["watched_stops"])))
-    set_aside(judged.where("reason IS NOT NULL"), Table(inputs.spark, f"{folder}/skipped_responses"))
-    append_snapshots(table, landed, judged)
+    screened = abort_broken_runs(checkpoint(screen_responses(landed, inputs["watched_stops"])))
+    set_aside(screened.where("reason IS NOT NULL"), Table(inputs.spark, f"{folder}/skipped_responses"))
+    append_snapshots(table, landed, screened)
     return table
 
 
 def run_report(landed: DataFrame, watched: DataFrame, stored: DataFrame) -> DataFrame:
     """What loading would do with each polling run, without saving anything."""
-    judged = abort_broken_runs(checkpoint(judge_responses(landed, watched)))
+    screened = abort_broken_runs(checkpoint(screen_responses(landed, watched)))
     is_sound = "reason IS NULL OR reason = 'run_aborted'"
     status = "CASE WHEN n_bad_bodies > 0 THEN 'aborted' WHEN n_saved > 0 THEN 'saved' ELSE 'nothing_new' END"
     return (
-        judged.join(first_writes(judged, stored).withColumn("is_saved", F.lit(True)), "response_id", "left")
+        screened.join(first_writes(screened, stored).withColumn("is_saved", F.lit(True)), "response_id", "left")
         .groupBy(*RUN)
         .agg(
             F.expr("count(*) AS n_responses"),

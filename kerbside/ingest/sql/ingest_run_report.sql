@@ -5,5 +5,5 @@ SELECT collector_id, polled_at, count(*) AS n_responses, count(*) FILTER (NOT is
            AS n_services,
        count(*) FILTER (response_id IN (SELECT response_id FROM saved_responses)) AS n_saved,
        if(n_bad_bodies > 0, 'aborted', if(n_saved > 0, 'saved', 'nothing_new')) AS status
-FROM judged_responses
+FROM screened_responses
 GROUP BY collector_id, polled_at

@@ -22,7 +22,7 @@ SEEDS = (1, 2, 3)
 
 
 def service_traits(call_errors: DataFrame, slices: TimeSlices, min_headways: int = MIN_HEADWAYS) -> DataFrame:
-    """Ghost rate, prediction error and unevenness of gaps, for the services seen often enough to judge."""
+    """Ghost rate, prediction error and unevenness of gaps, for the services seen often enough to tell."""
     regularity = (
         arrival_headways(call_errors, slices)
         .groupBy("service_no")

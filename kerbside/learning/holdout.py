@@ -1,4 +1,4 @@
-"""Train on the past, save the model, and judge the saved model on the last day."""
+"""Train on the past, save the model, and score the saved model on the last day."""
 
 from __future__ import annotations
 

@@ -1,18 +1,15 @@
-"""The shape of the feed's JSON documents, and which of their values count as unreadable."""
+"""The shape of the feed's JSON documents, and SQL expressions that read their values or find unreadable ones."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from kerbside.functions.parsing import (
-    STANDARD_JSON,
     frequency_pieces,
     null_if_in,
     read_json,
+    salvage_json,
     text_struct,
     to_instant,
     to_integer,
@@ -64,21 +61,20 @@ to_visit_number = partial(to_integer, ddl_type="smallint")
 to_kilometres = partial(to_number, ddl_type="decimal(9,3)")
 
 
-def _fails(reader: Callable[[Column], Column], text: Column) -> Column:
-    return (text != "") & F.isnull(reader(text))
+def _fails(reader: Callable[[str], str], text: str) -> str:
+    return f"({text} <> '' AND {reader(text)} IS NULL)"
 
 
-def _bad_frequency(text: Column) -> Column:
-    low, high = frequency_pieces(text)
-    return _fails(to_integer, low) | _fails(to_integer, high)
+def _bad_frequency(text: str) -> str:
+    return " OR ".join(_fails(to_integer, piece) for piece in frequency_pieces(text))
 
 
-def _typed(**readers: Callable[[Column], Column]) -> dict[str, Callable[[Column], Column]]:
+def _typed(**readers: Callable[[str], str]) -> dict[str, Callable[[str], str]]:
     return {field: partial(_fails, reader) for field, reader in readers.items()}
 
 
 # For each source, its typed fields and the test that finds a value which staging would turn into null.
-UNREADABLE: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
+UNREADABLE: Mapping[str, Mapping[str, Callable[[str], str]]] = {
     "arrivals": _typed(
         EstimatedArrival=to_instant,
         Monitored=to_integer,
@@ -92,50 +88,49 @@ UNREADABLE: Mapping[str, Mapping[str, Callable[[Column], Column]]] = {
 }
 
 
-def unreadable_fields(source: str, record: Column) -> list[Column]:
+def unreadable_fields(source: str, record: str) -> list[str]:
     """For each typed field of a bus or record, ``(field, value_text)`` if its value is unreadable, else null."""
-    return [
-        F.when(is_bad(record[field]), F.struct(F.lit(field).alias("field"), record[field].alias("value_text")))
-        for field, is_bad in UNREADABLE[source].items()
-    ]
+    findings = []
+    for field, is_bad in UNREADABLE[source].items():
+        text = f"{record}.{field}"
+        findings.append(f"if({is_bad(text)}, struct('{field}' AS field, {text} AS value_text), NULL)")
+    return findings
 
 
-def is_json_object(text: Column | str) -> Column:
-    return F.isnotnull(read_json(text, text_struct("BusStopCode")))
+def is_json_object(text: str) -> str:
+    return f"isnotnull({read_json(text, text_struct('BusStopCode'))})"
 
 
-def service_texts(payload: Column | str) -> Column:
+def service_texts(payload: str) -> str:
     """The elements of ``Services`` as JSON text; null unless the payload is an object with such an array."""
-    return read_json(payload, "struct<Services: array<string>>")["Services"]
+    return read_json(payload, "struct<Services: array<string>>") + ".Services"
 
 
-def services(payload: Column | str, bus_fields: Sequence[str] = BUS_FIELDS) -> Column:
+def services(payload: str, bus_fields: Sequence[str] = BUS_FIELDS) -> str:
     """The ``Services`` array with text leaves; null unless the payload is an object with such an array.
 
     A payload of the usual shape is parsed once. Any other is taken apart element by element, so that one
     misshapen service or slot does not cost the others.
     """
-    buses = ", ".join(f"{member}: {text_struct(*bus_fields)}" for member in SLOTS.values())
-    service = f"struct<ServiceNo: string, Operator: string, {buses}>"
-    return F.coalesce(
-        read_json(payload, f"struct<Services: array<{service}>>")["Services"],
-        F.transform(service_texts(payload), lambda text: F.from_json(text, service, STANDARD_JSON)),
-    )
+    slots = ", ".join(f"{member}: {text_struct(*bus_fields)}" for member in SLOTS.values())
+    service = f"struct<ServiceNo: string, Operator: string, {slots}>"
+    at_once = read_json(payload, f"struct<Services: array<{service}>>") + ".Services"
+    return f"coalesce({at_once}, transform({service_texts(payload)}, text -> {salvage_json('text', service)}))"
 
 
-def buses(listed: Column) -> Column:
+def buses(listed: str) -> str:
     """All slots of a ``services`` array as one flat array, which is empty for an unreadable payload."""
-    slots = F.transform(listed, lambda service: F.array(*[service[member] for member in SLOTS.values()]))
-    return F.coalesce(F.flatten(slots), F.array())
+    slots = ", ".join(f"service.{member}" for member in SLOTS.values())
+    return f"coalesce(flatten(transform({listed}, service -> array({slots}))), array())"
 
 
-def estimated_arrival(bus: Column) -> Column:
-    return to_instant(bus["EstimatedArrival"])
+def estimated_arrival(bus: str) -> str:
+    return to_instant(f"{bus}.EstimatedArrival")
 
 
-def is_monitored(bus: Column) -> Column:
-    return to_integer(bus["Monitored"]) == 1
+def is_monitored(bus: str) -> str:
+    return to_integer(f"{bus}.Monitored") + " = 1"
 
 
-def coordinate(text: Column) -> Column:
-    return to_number(null_if_in(text, *NO_FIX))
+def coordinate(bus: str, field: str) -> str:
+    return to_number(null_if_in(f"{bus}.{field}", *NO_FIX))

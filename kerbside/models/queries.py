@@ -60,7 +60,7 @@ def int_bus_observations(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def fct_bus_calls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
-    """One row per bus approaching a stop, judged as arrived, vanished or unknown."""
+    """One row per bus approaching a stop, classed as arrived, vanished or unknown."""
     return Models.over(spark, data_dir).fct_bus_calls
 
 

@@ -7,76 +7,73 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from kerbside.functions.clock import minutes_between
-from kerbside.functions.parsing import frequency_bounds, null_if_in, read_json, text_struct, to_integer, to_number
+from kerbside.functions.clock import minutes_between_sql
+from kerbside.functions.parsing import frequency_bounds, read_json, text_struct, to_integer, to_number
 from kerbside.models import feed
 
 
-def _or_stop(parsed: Column, source: str) -> Column:
-    return F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"unreadable {source} payload: "), "payload")))
+def _or_stop(parsed: str, source: str) -> str:
+    return f"coalesce({parsed}, raise_error('unreadable {source} payload: ' || payload))"
 
 
-def _stop_if_unreadable(source: str, record: Column, otherwise: Column) -> Column:
+def _stop_if_unreadable(source: str, record: str, otherwise: str) -> str:
     """A filter condition, so that the check runs even when the offending column is not selected."""
-    first = F.coalesce(*feed.unreadable_fields(source, record))
-    message = F.concat(F.lit(f"unreadable {source} value: "), F.to_json(first))
-    return F.when(F.isnotnull(first), F.raise_error(message).cast("boolean")).otherwise(otherwise)
+    first = f"coalesce({', '.join(feed.unreadable_fields(source, record))})"
+    return f"if({first} IS NULL, {otherwise}, raise_error('unreadable {source} value: ' || to_json({first})))"
 
 
 def explode_services(raw: DataFrame, bus_fields: Sequence[str] = feed.BUS_FIELDS, strict: bool = False) -> DataFrame:
     """One row per element of a payload's ``Services``, which replaces the payload as ``service``."""
     listed = feed.services("payload", bus_fields)
-    return raw.withColumn("service", F.explode(_or_stop(listed, "arrivals") if strict else listed)).drop("payload")
+    if strict:
+        listed = _or_stop(listed, "arrivals")
+    return raw.selectExpr("* EXCEPT (payload)", f"explode({listed}) AS service")
 
 
 def unpivot_slots(services: DataFrame, strict: bool = False) -> DataFrame:
     """One row per slot with a readable time, adding ``slot``, ``bus`` and ``estimated_arrival``."""
     slots = []
     for slot, member in feed.SLOTS.items():
-        bus = F.col(f"service.{member}")
-        eta = feed.estimated_arrival(bus)
-        slots.append(F.struct(F.lit(slot).alias("slot"), bus.alias("bus"), eta.alias("estimated_arrival")))
-    keep = F.isnotnull("estimated_arrival")
+        bus = f"service.{member}"
+        slots.append(f"struct({slot} AS slot, {bus} AS bus, {feed.estimated_arrival(bus)} AS estimated_arrival)")
+    keep = "estimated_arrival IS NOT NULL"
     if strict:
-        keep = _stop_if_unreadable("arrivals", F.col("bus"), keep)
-    return services.select("*", F.inline(F.array(*slots))).where(keep)
+        keep = _stop_if_unreadable("arrivals", "bus", keep)
+    return services.selectExpr("*", f"inline(array({', '.join(slots)}))").where(keep)
 
 
 def stg_arrivals(raw: DataFrame, strict: bool = False) -> DataFrame:
     """One typed row per bus prediction. Works on streams too."""
-    bus = F.col("bus")
-    return unpivot_slots(explode_services(raw, strict=strict), strict).select(
+    return unpivot_slots(explode_services(raw, strict=strict), strict).selectExpr(
         "polled_at",
         "bus_stop_code",
-        F.col("service.ServiceNo").alias("service_no"),
+        "service.ServiceNo AS service_no",
         "slot",
-        F.col("service.Operator").alias("operator"),
+        "service.Operator AS operator",
         "estimated_arrival",
-        minutes_between("polled_at", "estimated_arrival").alias("minutes_away"),
-        feed.is_monitored(bus).alias("is_monitored"),
-        feed.coordinate(bus["Latitude"]).alias("latitude"),
-        feed.coordinate(bus["Longitude"]).alias("longitude"),
-        null_if_in(bus["Load"], "").alias("crowd_level"),
-        null_if_in(bus["Type"], "").alias("bus_type"),
-        (bus["Feature"] == "WAB").alias("is_wheelchair_ok"),
-        null_if_in(bus["OriginCode"], "").alias("origin_code"),
-        null_if_in(bus["DestinationCode"], "").alias("destination_code"),
-        feed.to_visit_number(bus["VisitNumber"]).alias("visit_number"),
+        f"{minutes_between_sql('polled_at', 'estimated_arrival')} AS minutes_away",
+        f"{feed.is_monitored('bus')} AS is_monitored",
+        f"{feed.coordinate('bus', 'Latitude')} AS latitude",
+        f"{feed.coordinate('bus', 'Longitude')} AS longitude",
+        "nullif(bus.Load, '') AS crowd_level",
+        "nullif(bus.Type, '') AS bus_type",
+        "bus.Feature = 'WAB' AS is_wheelchair_ok",
+        "nullif(bus.OriginCode, '') AS origin_code",
+        "nullif(bus.DestinationCode, '') AS destination_code",
+        f"{feed.to_visit_number('bus.VisitNumber')} AS visit_number",
     )
 
 
 def count_predictions(raw: DataFrame) -> DataFrame:
     """Replace each payload by how many rows it stages (``n_predictions``) and how many have GPS (``n_live``)."""
     listed = feed.buses(feed.services("payload", ["EstimatedArrival", "Monitored"]))
-    shown = F.filter(listed, lambda bus: F.isnotnull(feed.estimated_arrival(bus)))
-    return (
-        raw.withColumn("shown", shown)
-        .withColumn("n_predictions", F.size("shown").cast("long"))
-        .withColumn("n_live", F.size(F.filter("shown", feed.is_monitored)).cast("long"))
-        .drop("payload", "shown")
+    shown = f"filter({listed}, bus -> {feed.estimated_arrival('bus')} IS NOT NULL)"
+    return raw.selectExpr("*", f"{shown} AS shown").selectExpr(
+        "* EXCEPT (payload, shown)",
+        "bigint(size(shown)) AS n_predictions",
+        f"bigint(size(filter(shown, bus -> {feed.is_monitored('bus')}))) AS n_live",
     )
 
 
@@ -84,52 +81,49 @@ def dataset_records(raw_reference: DataFrame, dataset: str, strict: bool = False
     """The rows of one dataset with the payload parsed into ``record``, which is null if it is unreadable."""
     record = read_json("payload", text_struct(*feed.RECORD_FIELDS[dataset]))
     # Filters cannot move below a generator, so the JSON is parsed once and not again for every predicate.
-    once = F.explode(F.array(_or_stop(record, dataset) if strict else record))
-    records = raw_reference.where(F.col("dataset") == dataset).select("loaded_at", once.alias("record"))
-    return records.where(_stop_if_unreadable(dataset, F.col("record"), F.lit(True))) if strict else records
+    once = f"explode(array({_or_stop(record, dataset) if strict else record})) AS record"
+    records = raw_reference.where(f"dataset = '{dataset}'").selectExpr("loaded_at", once)
+    return records.where(_stop_if_unreadable(dataset, "record", "true")) if strict else records
 
 
 def stg_bus_stops(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
-    record = F.col("record")
-    return dataset_records(raw_reference, "BusStops", strict).select(
-        record["BusStopCode"].alias("bus_stop_code"),
-        record["Description"].alias("stop_name"),
-        record["RoadName"].alias("road_name"),
-        to_number(record["Latitude"]).alias("latitude"),
-        to_number(record["Longitude"]).alias("longitude"),
+    return dataset_records(raw_reference, "BusStops", strict).selectExpr(
+        "record.BusStopCode AS bus_stop_code",
+        "record.Description AS stop_name",
+        "record.RoadName AS road_name",
+        f"{to_number('record.Latitude')} AS latitude",
+        f"{to_number('record.Longitude')} AS longitude",
         "loaded_at",
     )
 
 
 def stg_bus_routes(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
-    record = F.col("record")
-    return dataset_records(raw_reference, "BusRoutes", strict).select(
-        record["ServiceNo"].alias("service_no"),
-        to_integer(record["Direction"]).alias("direction"),
-        to_integer(record["StopSequence"]).alias("stop_sequence"),
-        record["BusStopCode"].alias("bus_stop_code"),
-        record["Operator"].alias("operator"),
-        feed.to_kilometres(record["Distance"]).alias("distance_km"),
-        null_if_in(record["WD_FirstBus"], "-").alias("weekday_first_bus"),
-        null_if_in(record["WD_LastBus"], "-").alias("weekday_last_bus"),
+    return dataset_records(raw_reference, "BusRoutes", strict).selectExpr(
+        "record.ServiceNo AS service_no",
+        f"{to_integer('record.Direction')} AS direction",
+        f"{to_integer('record.StopSequence')} AS stop_sequence",
+        "record.BusStopCode AS bus_stop_code",
+        "record.Operator AS operator",
+        f"{feed.to_kilometres('record.Distance')} AS distance_km",
+        "nullif(record.WD_FirstBus, '-') AS weekday_first_bus",
+        "nullif(record.WD_LastBus, '-') AS weekday_last_bus",
         "loaded_at",
     )
 
 
 def stg_bus_services(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
-    record = F.col("record")
     frequencies = [
-        bound.alias(f"{field.lower()}_{suffix}")
+        f"{bound} AS {field.lower()}_{suffix}"
         for field in feed.FREQUENCY_FIELDS
-        for suffix, bound in zip(("min", "max"), frequency_bounds(record[field]))
+        for suffix, bound in zip(("min", "max"), frequency_bounds(f"record.{field}"))
     ]
-    return dataset_records(raw_reference, "BusServices", strict).select(
-        record["ServiceNo"].alias("service_no"),
-        to_integer(record["Direction"]).alias("direction"),
-        record["Operator"].alias("operator"),
-        record["Category"].alias("category"),
-        record["OriginCode"].alias("origin_code"),
-        record["DestinationCode"].alias("destination_code"),
+    return dataset_records(raw_reference, "BusServices", strict).selectExpr(
+        "record.ServiceNo AS service_no",
+        f"{to_integer('record.Direction')} AS direction",
+        "record.Operator AS operator",
+        "record.Category AS category",
+        "record.OriginCode AS origin_code",
+        "record.DestinationCode AS destination_code",
         *frequencies,
         "loaded_at",
     )

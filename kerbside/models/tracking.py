@@ -48,17 +48,17 @@ def queues_from_raw(raw: DataFrame, positions: bool = False) -> DataFrame:
     With ``positions``, each bus's coordinates travel through tracking and end up on its observations.
     """
     coordinates = COORDINATES if positions else {}
-    etas, details = {}, []
+    etas, details = [], []
     for slot, member in feed.SLOTS.items():
-        bus = F.col(f"service.{member}")
-        etas[f"eta_{slot}"] = feed.estimated_arrival(bus)
+        bus = f"service.{member}"
+        etas.append(f"{feed.estimated_arrival(bus)} AS eta_{slot}")
         values = {"gps": feed.is_monitored(bus)}
-        values |= {name: feed.coordinate(bus[key]) for name, key in coordinates.items()}
-        details += [F.when(F.isnotnull(f"eta_{slot}"), value).alias(f"{name}_{slot}") for name, value in values.items()]
+        values |= {name: feed.coordinate(bus, field) for name, field in coordinates.items()}
+        details += [f"if(eta_{slot} IS NULL, NULL, {value}) AS {name}_{slot}" for name, value in values.items()]
     return (
         explode_services(raw, ["EstimatedArrival", "Monitored", *coordinates.values()])
-        .withColumns(etas)
-        .select("bus_stop_code", F.col("service.ServiceNo").alias("service_no"), "polled_at", *ETAS, *details)
+        .selectExpr("*", *etas)
+        .selectExpr("bus_stop_code", "service.ServiceNo AS service_no", "polled_at", *ETAS, *details)
     )
 
 

@@ -50,6 +50,6 @@ def into_service_day(minutes: Column) -> Column:
 def service_spans(routes: DataFrame) -> DataFrame:
     """Per series, the weekday's earliest first bus and latest last bus, in minutes into the service day."""
     return routes.groupBy(*SERIES).agg(
-        F.min(into_service_day(to_clock_minutes(F.col("weekday_first_bus")))).alias("first_minute"),
-        F.max(into_service_day(to_clock_minutes(F.col("weekday_last_bus")))).alias("last_minute"),
+        F.min(into_service_day(F.expr(to_clock_minutes("weekday_first_bus")))).alias("first_minute"),
+        F.max(into_service_day(F.expr(to_clock_minutes("weekday_last_bus")))).alias("last_minute"),
     )

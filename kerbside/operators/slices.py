@@ -18,10 +18,16 @@ from kerbside.functions.clock import HOUR, micros_between, time_bucket
 
 SLICE_ROWS_SETTING = "spark.kerbside.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
+# A key with this many slices' worth of rows is cut however small its share of the data is.
+ALWAYS_CUT_SLICES = 100
 # The busiest keys get a width of their own; all others share the width that the next busiest needs.
 MAX_NAMED_KEYS = 256
 
 
+def _parallel_tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", None) or 1))
+
+
 @dataclass(frozen=True)
 class TimeSlices:
     """Slice widths in microseconds. False, like the default instance, when no key needs cutting."""
@@ -33,15 +39,22 @@ class TimeSlices:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, time: str) -> TimeSlices:
-        """Choose widths so that a slice of a key's busiest hour holds about ``spark.kerbside.sliceRows`` rows."""
+        """Find the keys that hold more than one task's share of the rows, and so would hold up the whole stage.
+
+        Each gets the width at which a slice of its busiest hour has about ``spark.kerbside.sliceRows`` rows.
+        """
         max_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        n_rows = rows.count()
+        if n_rows <= max_rows:
+            return cls(key, max_rows)
+        too_many = max(max_rows, min(n_rows // _parallel_tasks(rows.sparkSession), ALWAYS_CUT_SLICES * max_rows))
         hours = rows.groupBy(key, time_bucket(time, HOUR)).agg(
             F.count("*").alias("n"), micros_between(F.min(time), F.max(time)).alias("burst")
         )
         busiest = (
             hours.groupBy(key)
             .agg(F.sum("n").alias("n"), F.expr(f"min(if(n > {max_rows}, burst, {HOUR}) / n) * {max_rows} AS width"))
-            .where(f"n > {max_rows}")
+            .where(f"n > {too_many}")
             .orderBy("width", key)
             .take(MAX_NAMED_KEYS + 1)
         )

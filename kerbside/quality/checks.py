@@ -39,7 +39,7 @@ class Check(ABC):
 
 
 class RowCheck(Check):
-    """A check that judges each row alone, so that all those of a model can share one scan."""
+    """A check that looks at each row alone, so that all those of a model can share one scan."""
 
     @abstractmethod
     def is_violated(self) -> Column: ...

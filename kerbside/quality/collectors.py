@@ -25,18 +25,16 @@ LOW_VOLUME_SHARE = 0.9
 def poll_gaps(raw: DataFrame, on_time: timedelta = ON_TIME) -> DataFrame:
     snapshots = raw.select(*SNAPSHOT).distinct()
     slices = TimeSlices.measure(snapshots, *SNAPSHOT)
-    gap = micros_between("previous_polled_at", "polled_at")
     return (
-        with_neighbours(
-            snapshots, ["collector_id"], ["polled_at"], slices.of("polled_at"), {"previous_polled_at": "polled_at"}
-        )
+        with_neighbours(snapshots, ["collector_id"], ["polled_at"], slices.of("polled_at"), {"previous": "polled_at"})
+        .withColumn("gap", micros_between("previous", "polled_at"))
         .groupBy("collector_id")
         .agg(
             F.count("*").alias("n_snapshots"),
             F.min("polled_at").alias("first_polled_at"),
             F.max("polled_at").alias("last_polled_at"),
-            share(gap <= micros(on_time)).alias("on_time_share"),
-            rounded_minutes(F.max(gap)).alias("longest_gap_minutes"),
+            share(F.col("gap") <= micros(on_time)).alias("on_time_share"),
+            rounded_minutes("max(gap)").alias("longest_gap_minutes"),
         )
     )
 
@@ -83,7 +81,7 @@ def outage_windows(raw: DataFrame, max_gap: timedelta = MAX_POLL_GAP, interval:
             F.lead("first_polled_at").over(in_order).alias("gap_end"),
         )
         .where("gap_end IS NOT NULL")
-        .withColumn("gap_minutes", rounded_minutes(gap))
+        .withColumn("gap_minutes", minutes_between("gap_start", "gap_end"))
         .withColumn("missed_polls", F.call_function("div", gap + step // 2, F.lit(step)) - 1)
     )
 
@@ -133,10 +131,11 @@ def freshness_and_volume(
         .distinct()
         .join(polled, WATCH, "left")
         .fillna({"n_polls": 0})
+        .withColumn("as_of", as_of)
         .select(
             *WATCH,
             "last_polled_at",
-            minutes_between("last_polled_at", as_of).alias("age_minutes"),
+            minutes_between("last_polled_at", "as_of").alias("age_minutes"),
             "n_polls",
             (F.col("n_polls") / (window / interval)).alias("volume_share"),
         )

@@ -40,7 +40,6 @@ def eta_accuracy_by_service(predictions: DataFrame) -> DataFrame:
 
 def eta_drift(sightings: DataFrame, slices: TimeSlices, setback: timedelta = SETBACK) -> DataFrame:
     """Per call, how its predicted time moved from each sighting to the next."""
-    revision = F.col("revision")
     return (
         with_neighbours(sightings, CALL, ["polled_at"], slices.of("polled_at"), {"previous_eta": "eta"})
         .where("previous_eta IS NOT NULL")
@@ -48,10 +47,10 @@ def eta_drift(sightings: DataFrame, slices: TimeSlices, setback: timedelta = SET
         .groupBy(*CALL, "call_id", "outcome")
         .agg(
             F.count("*").alias("n_revisions"),
-            F.count_if(revision > micros(setback)).alias("n_setbacks"),
-            rounded_minutes(F.sum(revision)).alias("net_drift_minutes"),
-            rounded_minutes(F.sum(F.abs(revision))).alias("total_drift_minutes"),
-            rounded_minutes(F.max(revision)).alias("worst_revision_minutes"),
+            F.count_if(F.col("revision") > micros(setback)).alias("n_setbacks"),
+            rounded_minutes("sum(revision)").alias("net_drift_minutes"),
+            rounded_minutes("sum(abs(revision))").alias("total_drift_minutes"),
+            rounded_minutes("max(revision)").alias("worst_revision_minutes"),
         )
         .drop(*CALL)
     )

@@ -56,7 +56,7 @@ def ghost_streaks(calls: DataFrame, slices: TimeSlices) -> DataFrame:
         following={"arrived_after": "arrived_at"},
     ).where("outcome = 'vanished'")
     opener = F.expr("if(outcome_before <=> 'vanished', NULL, bus_index)")
-    hole = minutes_between(F.min_by("arrived_before", "bus_index"), F.max_by("arrived_after", "bus_index"))
+    hole = minutes_between("min_by(arrived_before, bus_index)", "max_by(arrived_after, bus_index)")
     return (
         with_running(ghosts, SESSION, ["bus_index"], part, maxima={"first_bus_index": opener})
         .groupBy(*SESSION, "first_bus_index")

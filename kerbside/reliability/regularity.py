@@ -18,7 +18,7 @@ from kerbside.sources.scratch import checkpoint
 
 OVER_SCHEDULE = "headway_minutes > scheduled_max_minutes"
 BUNCHED_MINUTES = 2
-MIN_HEADWAYS_TO_JUDGE = 20
+MIN_HEADWAYS = 20
 WORST_WINDOW = timedelta(minutes=60)
 # Shares are ranked within this many bands first, so that no task has to sort a whole period.
 RANK_BANDS = 1024
@@ -157,7 +157,7 @@ def honest_frequencies(headways: DataFrame, routes: DataFrame, services: DataFra
         .withColumn("period", service_period("arrived_at"))
     )
     verdict = f"""
-        CASE WHEN n < {MIN_HEADWAYS_TO_JUDGE} THEN 'too_few'
+        CASE WHEN n < {MIN_HEADWAYS} THEN 'too_few'
              WHEN published_max IS NULL THEN 'unpublished'
              WHEN median > published_max THEN 'less_frequent'
              WHEN median < published_min THEN 'more_frequent'

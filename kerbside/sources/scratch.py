@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import posixpath
 import re
 import shutil
 import tempfile
 import threading
 import uuid
 from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,10 +23,11 @@ _choosing_folder = threading.Lock()
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder. Only a single-machine session may go without the setting."""
-    context = spark.sparkContext
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master))
+        current = context.getCheckpointDir()
+        if current is None or (named and posixpath.normpath(urlparse(named).path or "/") not in current):
+            context.setCheckpointDir(named or _local_folder(context.master))
         return context.getCheckpointDir()
 
 

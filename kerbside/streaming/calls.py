@@ -123,15 +123,15 @@ class GapAlerts:
 
     def advance(self, raw: DataFrame, tag: str) -> None:
         self.tracker.advance(raw, tag)
-        self._review(tag)
+        self._update_alerts(tag)
 
     def finish(self) -> None:
         """Close the open calls too. One that had blinked out may turn out to have arrived."""
         self.tracker.finish()
         if self.alerts.note("calls_version", 0) < self.tracker.calls.version():
-            self._review(None)
+            self._update_alerts(None)
 
-    def _review(self, tag: str | None) -> None:
+    def _update_alerts(self, tag: str | None) -> None:
         stored = self.arrivals.read(as_of=self.alerts.note("arrivals_version", 0))
         running = stored.join(stored.groupBy(*SERIES).agg(F.max("session_no").alias("session_no")), list(SESSION))
         closed = (

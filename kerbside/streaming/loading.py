@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.ingest.snapshots import append_snapshots, judge_responses
+from kerbside.ingest.snapshots import append_snapshots, screen_responses
 from kerbside.models.staging import stg_arrivals
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.scratch import checkpoint
@@ -25,10 +25,10 @@ def load_responses(landed: DataFrame, watched: DataFrame, raw: Table, quarantine
     """
 
     def load(batch: DataFrame, tag: str) -> None:
-        judged = checkpoint(judge_responses(batch, watched))
-        faults = judged.where("reason IS NOT NULL").select("response_id", "reason")
+        screened = checkpoint(screen_responses(batch, watched))
+        faults = screened.where("reason IS NOT NULL").select("response_id", "reason")
         quarantine.append(batch.join(faults, "response_id").distinct(), tag)
-        append_snapshots(raw, batch, judged, tag)
+        append_snapshots(raw, batch, screened, tag)
 
     return each_batch(landed, raw, load)
 

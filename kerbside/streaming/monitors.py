@@ -105,6 +105,6 @@ def polling_spells(raw: DataFrame, spells: Table, max_gap: timedelta = MAX_POLL_
 
 
 def flag_silence(spells: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
-    """Add ``went_silent``, judged against the newest poll of any stop. Stored spells need no rewrite for it."""
+    """Add ``went_silent``, measured against the newest poll of any stop. Stored spells need no rewrite for it."""
     now = spells.agg(F.max("last_polled_at")).scalar()
     return spells.drop("end_date").withColumn("went_silent", micros_between("last_polled_at", now) > micros(max_gap))

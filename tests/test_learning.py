@@ -124,10 +124,12 @@ def test_clusters_are_tight_and_repeatable(spark, small_data, sightings, tmp_pat
 
     headways = defined_rows("fct_headways", small_data).to_pandas()
     gaps = headways.headway_minutes.astype(float).groupby(headways.service_no)
-    judged = sightings[sightings.is_ground_truth & (sightings.outcome != "unknown")]
+    settled = sightings[sightings.is_ground_truth & (sightings.outcome != "unknown")]
     assert list(found.index) == [name for name, n in gaps.size().items() if n >= 20]
     assert np.allclose(found.headway_cv, (gaps.std(ddof=0) / gaps.mean())[found.index])
-    assert np.allclose(found.ghost_rate, (judged.outcome == "vanished").groupby(judged.service_no).mean()[found.index])
+    assert np.allclose(
+        found.ghost_rate, (settled.outcome == "vanished").groupby(settled.service_no).mean()[found.index]
+    )
     assert np.allclose(
         found.mean_abs_error_minutes, sightings.error.abs().groupby(sightings.service_no).mean()[found.index]
     )

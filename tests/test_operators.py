@@ -86,6 +86,11 @@ def test_slices_follow_each_keys_density(spark, monkeypatch):
     assert not TimeSlices.measure(table.where("key = 'quiet'"), "key", "time")
 
 
+def test_long_but_even_histories_are_left_whole(spark):
+    polls = b.session_with(spark, {SLICE_ROWS_SETTING: 50}).range(100_000)
+    assert not TimeSlices.measure(polls.selectExpr("id % 1000 AS key", "timestamp_seconds(id) AS time"), "key", "time")
+
+
 def test_meet(spark):
     rng = random.Random(3)
     links = sorted(
