@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import micros
 from kerbside.models import feed
 from kerbside.models.tracking import OBSERVATION_INPUT, QUEUE_COLUMNS, track
-from kerbside.operators.joins import join_null_safe
+from kerbside.operators.joins import join_null_safe, union_all
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import SERIES
+from kerbside.rules import MAX_POLL_GAP, SERIES
 
 TRACKED_SCHEMA = (
     "bus_stop_code string, service_no string, polled_at timestamp, eta_1 timestamp, eta_2 timestamp, eta_3 timestamp, "
@@ -37,13 +38,24 @@ def as_anchors(polls: DataFrame) -> DataFrame:
 
 
 def anchors_before(stored: DataFrame, new_polls: DataFrame) -> DataFrame:
-    """For each series with new polls, the last stored poll before the earliest of them."""
+    """For each series with new polls, the last stored poll before the earliest of them.
+
+    ``matters_from`` is where that poll's unbroken spell of polling began. Nothing earlier can change or be needed.
+    """
     earliest = new_polls.groupBy(*SERIES).agg(F.min("polled_at").alias("first_new_at"))
     unaffected = "if(polled_at < first_new_at, polled_at, NULL)"
-    return as_anchors(
-        join_null_safe(earliest, stored, SERIES, "left")
+    precedes_gap = f"unix_micros(next_polled_at) - unix_micros(polled_at) > {micros(MAX_POLL_GAP)}"
+    last_restart = f"max(if({precedes_gap} AND next_polled_at < first_new_at, next_polled_at, NULL))"
+    # The union keeps series without history. An outer join would too, but only by shuffling all stored polls.
+    return (
+        union_all([join_null_safe(stored, earliest, SERIES), earliest])
         .groupBy(*SERIES)
-        .agg(*[F.expr(f"max_by({name}, {unaffected}) AS {name}") for name in ("polled_at", "session_no", "buses_gone")])
+        .agg(
+            F.expr(f"max({unaffected}) AS anchor_at"),
+            F.expr(f"max_by(session_no, {unaffected}) AS anchor_session"),
+            F.expr(f"max_by(buses_gone, {unaffected}) AS anchor_gone"),
+            F.expr(f"coalesce({last_restart}, min(least(polled_at, first_new_at))) AS matters_from"),
+        )
     )
 
 

@@ -7,6 +7,7 @@ on poll times, so rows that arrive hours late are picked up like any others.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_date
 from kerbside.models import resuming, tracking
@@ -73,10 +74,11 @@ class CallHistory:
 
     def _merge(self, appended: DataFrame, version: int) -> None:
         """Track each touched series again from its last poll before the new ones; no stored JSON is parsed twice."""
-        stored = self.polls.read().drop("poll_date")
+        stored = self.polls.read()
         new_polls = spool(tracking.merge_queues(tracking.queues_from_raw(appended)))
         anchors = spool(resuming.anchors_before(stored, new_polls))
-        touched = join_null_safe(stored, anchors, SERIES)
+        since = anchors.agg(utc_date(F.min("matters_from"))).first()[0]
+        touched = join_null_safe(stored.where(F.col("poll_date") >= since), anchors, SERIES)
         stale = touched.where(resuming.FROM_ANCHOR_ON)
         slices = TimeSlices.measure(stale.select(*POLL).union(new_polls.select(*POLL)).distinct(), *POLL)
         fresh = checkpoint(resuming.track_from(anchors, stale, new_polls, slices))
@@ -85,8 +87,9 @@ class CallHistory:
             return join_null_safe(calls, anchors, SERIES).where(resuming.IS_OPEN_CALL).select(*calls.columns)
 
         in_play = touched.where(resuming.SHOWS_OPEN_CALL).select(*fresh.columns).unionByName(fresh)
+        before = open_calls(self.calls.read().where(F.col("seen_date") >= since))
         after = open_calls(fct_bus_calls(tracking.int_bus_observations(in_play)))
-        changes = checkpoint(changed_rows(open_calls(self.calls.read()), after, CALL))
+        changes = checkpoint(changed_rows(before, after, CALL))
 
         self.changes.append(changes.selectExpr(*CALL, *CHANGE_DETAILS), tag=f"raw-{version}")
         replaced = changes.where("old IS NOT NULL").select(*CALL, "old.last_seen_at")

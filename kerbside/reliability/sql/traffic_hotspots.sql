@@ -12,7 +12,7 @@ WITH fixes AS (
     LEFT JOIN fixes USING (polled_at, bus_stop_code, service_no, slot)
     WINDOW bus AS (PARTITION BY call_id ORDER BY polled_at)
 )
-SELECT floor(latitude * 100)::int AS cell_lat, floor(longitude * 100)::int AS cell_lon,
+SELECT try_cast(floor(latitude * 100) AS int) AS cell_lat, try_cast(floor(longitude * 100) AS int) AS cell_lon,
        hour(make_timestamp(epoch_us(polled_at)) + INTERVAL 8 HOUR)::int AS local_hour,
        count(*) AS n_moves, sum(km) / (sum(us) / 3.6e9) AS speed_kmh
 FROM moves

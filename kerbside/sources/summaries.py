@@ -11,8 +11,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def summary_table(spark: SparkSession, rows: Sequence[Sequence[Any]], ddl: str) -> DataFrame:
+def as_struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def summary_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str | StructType) -> DataFrame:
     """Rows as a DataFrame that is part of the plan, so that reading it starts no Python workers."""
-    schema = StructType.fromDDL(ddl)
+    schema = as_struct(schema).toNullable()
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

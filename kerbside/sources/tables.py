@@ -17,6 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from kerbside.operators.joins import join_null_safe
 from kerbside.sources.storage import Folder
+from kerbside.sources.summaries import as_struct, summary_table
 
 COMMIT = "commit"
 MARKER = "_COMMITTED"
@@ -115,12 +116,14 @@ class Table:
         last = self.last_commit(as_of)
         if last is None and self._schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        schema = StructType.fromJson(last.schema) if last else self._declared_schema()
+        schema = StructType.fromJson(last.schema) if last else as_struct(self._schema)
         paths = self._live_paths(self.commits(after, last.number if last else 0), partitions)
-        reader = self.spark.read.schema(StructType([*schema, StructField(COMMIT, LongType())]))
+        stored = StructType([*schema, StructField(COMMIT, LongType())])
         if paths:
-            reader = reader.option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names, *([COMMIT] if with_commit else []))
+            rows = self.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
+        else:
+            rows = summary_table(self.spark, [], stored)
+        return rows.select(*(stored if with_commit else schema).names)
 
     def appended_between(self, after: int, as_of: int) -> DataFrame | None:
         """The rows added between two versions, or ``None`` if a reader has to start from the whole table."""
@@ -167,9 +170,6 @@ class Table:
         folders = (self.folder / f"{COMMIT}={number}" for number in _values_in(self.folder.names(), COMMIT))
         return [folder for folder in folders if not any(f"{path}/".startswith(f"{folder}/") for path in live)]
 
-    def _declared_schema(self) -> StructType:
-        return StructType.fromDDL(self._schema) if isinstance(self._schema, str) else self._schema
-
     def _newest_folder(self) -> int:
         while self.folder.exists(f"{COMMIT}={self._last_folder + 1}"):
             self._last_folder += 1

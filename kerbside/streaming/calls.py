@@ -77,9 +77,8 @@ class LiveTracker:
             raw = raw.where(polled >= clock)
 
         anchors = resuming.as_anchors(_latest(stored))
-        fresh = resuming.track_from(
-            anchors, _latest(stored), tracking.queues_from_raw(raw), TimeSlices.measure(raw, *POLL)
-        )
+        slices = TimeSlices.measure(raw, *POLL)
+        fresh = resuming.track_from(anchors, _latest(stored), tracking.queues_from_raw(raw), slices)
         earlier = join_null_safe(stored, anchors, SERIES).where(resuming.SHOWS_OPEN_CALL).select(*fresh.columns)
         self.polls.overwrite(fresh.unionByName(earlier))
         self._close_calls(self.polls.version(), clock if latest is None else max(clock, latest), tag)
@@ -140,11 +139,9 @@ class GapAlerts:
         self.arrivals.overwrite(running.unionByName(closed).hint("rebalance"))
 
         arrivals = self.arrivals.read().join(closed.select(*SESSION).distinct(), list(SESSION))
-        headways = facts.arrival_headways(
-            arrivals, TimeSlices.measure(self.arrivals.read(), "bus_stop_code", "arrived_at")
-        )
+        slices = TimeSlices.measure(self.arrivals.read(), "bus_stop_code", "arrived_at")
         alerts = (
-            facts.with_schedule(headways, self.timetables, "arrived_at")
+            facts.with_schedule(facts.arrival_headways(arrivals, slices), self.timetables, "arrived_at")
             .where(OVER_SCHEDULE)
             .select(*SESSION, "arrived_at", "headway_minutes", "period", "scheduled_max_minutes")
             .withColumn("excess_minutes", F.expr("cast(headway_minutes - scheduled_max_minutes AS decimal(12,1))"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -15,7 +16,7 @@ from kerbside.plans.incremental import CallHistory, staged_table, update_staging
 from kerbside.plans.warehouse import MODELS, Warehouse
 from tests import building as b
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.test_tracking import MORNING
+from tests.test_tracking import MORNING, erratic_polls
 
 CLEAN_TOWN = {
     "raw_arrivals": b.series("A", MORNING) + b.series("B", MORNING),
@@ -93,6 +94,28 @@ def test_merged_calls_equal_a_rebuild_wherever_the_job_stopped(spark, tmp_path,
     ]
 
 
+def test_merges_of_late_and_new_polls_over_several_days_equal_a_rebuild(spark, tmp_path):
+    polls = erratic_polls(3)
+    gap_start, gap_end = b.at("07:58", day=1), b.at("08:03", day=1)
+    deliveries = [
+        [row for n, row in enumerate(polls) if row["polled_at"] < gap_start and n % 40],
+        [row for row in polls if row["polled_at"] >= gap_end],
+        [row for row in polls if gap_start <= row["polled_at"] < gap_end],
+        [],
+        [row for n, row in enumerate(polls) if row["polled_at"] < gap_start and not n % 40],
+    ]
+    # This bus is on show across midnight UTC, so its first sightings lie in the folder before its anchor's.
+    watched = b.series("C", {b.at("07:50", day=1) + timedelta(minutes=5 * n): [b.at("08:30", day=1)] for n in range(5)})
+    deliveries[0] += watched[:4]
+    deliveries[1] += watched[4:]
+
+    raw, history = snapshots.raw_table(spark, str(tmp_path)), CallHistory(spark, str(tmp_path))
+    for delivery in deliveries:
+        raw.append(b.frame(spark, "raw_arrivals", delivery))
+        history.update(raw)
+        assert_same_rows(history.calls.read().drop("seen_date"), Models.over(spark, str(tmp_path)).fct_bus_calls)
+
+
 def test_a_merge_tracks_only_from_the_poll_before_the_new_ones(spark, tmp_path):
     inputs, folder = b.inputs_of(spark, **CLEAN_TOWN, **DELIVERY), str(tmp_path)
     history = CallHistory(spark, folder)
