@@ -26,7 +26,7 @@ FAILS_WHEN = {
     "freshness_and_volume": "status <> 'ok'",
     "unreadable_values": "n_values > 0",
 }
-JOB_OPTIONS = ("strict", "service", "dates")
+JOB_OPTIONS = ("strict", "by_date", "service", "dates")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,6 +83,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[common], help="run a job")
     run.add_argument("job", choices=all_queries(), metavar="JOB")
     run.add_argument("--strict", action="store_true", help="stop on an unreadable value (staging and warehouse jobs)")
+    run.add_argument("--by-date", action="store_true", help="split growing tables by date (warehouse jobs)")
     run.add_argument("--service", help="list this service only (route_listing)")
     run.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="rewrite these dates only (raw_archive)")
     run.set_defaults(compute=_run)
@@ -107,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -118,7 +120,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.command == "run":
         for option in JOB_OPTIONS:
             if getattr(args, option) and option not in inspect.signature(all_queries()[name]).parameters:
-                parser.error(f"{name} does not take --{option}")
+                parser.error(f"{name} does not take --{option.replace('_', '-')}")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)

@@ -165,4 +165,4 @@ def door_to_door(
         .join(observed_waits(pooled_gaps(pools, arrivals, slices)), [*POOL, "local_hour"], "left")
     )
     totals = with_percentiles(add_up_legs(timed_legs, legs))
-    return totals.withColumns({name: F.round(name, 3) for name, kind in totals.dtypes if kind == "double"})
+    return totals.withColumns({name: F.round(name, 6) for name, kind in totals.dtypes if kind == "double"})

@@ -23,6 +23,7 @@ SAME_WAIT = 1e-6
 
 
 def arrival_times(calls: DataFrame) -> DataFrame:
+    """When each series' buses arrived, computed once for the steps that share it."""
     return checkpoint(calls.select(*SERIES, "arrived_at").dropna())
 
 
@@ -100,6 +101,7 @@ def route_comparison(totals: DataFrame, waits: DataFrame) -> DataFrame:
 
 
 def planned_transfers(itineraries: DataFrame) -> DataFrame:
+    """Each distinct change of bus between two consecutive legs of some commuter's route."""
     arriving = itineraries.selectExpr(*COMMUTE, "leg", "alight_stop", "service_no AS from_service")
     leaving = next_legs(itineraries).selectExpr(*COMMUTE, "leg", "board_stop", "service_no AS to_service")
     return (

@@ -26,6 +26,7 @@ def archive_dates(raw: DataFrame, table: Table, dates: Sequence[date | str] | No
 
 
 def manifest(archived: DataFrame) -> DataFrame:
+    """What each archived date holds, to compare with its source. Payloads are measured in UTF-8 bytes."""
     sizes = archived.withColumn("size", F.octet_length("payload")).drop("payload")
     return sizes.groupBy("poll_date").agg(
         F.count("*").alias("n_rows"),

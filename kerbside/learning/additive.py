@@ -73,6 +73,8 @@ def _add_effects(rows: DataFrame, keys: Sequence[str], effects: DataFrame, outpu
 
 @dataclass(frozen=True)
 class AdditiveModel:
+    """A constant for each output, and for each stage its key columns and its table of effects."""
+
     baselines: dict[str, float]
     stages: list[list[str]]
     effects: list[DataFrame]

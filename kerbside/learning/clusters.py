@@ -69,6 +69,7 @@ def cluster_services(traits: DataFrame, kinds: int = KINDS) -> DataFrame:
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:
+    """Each cluster's mean traits in their own units, which is what tells a reader what kind it is."""
     return clustered.groupBy("cluster_id").agg(
         F.count("*").alias("n_services"), *[F.avg(name).alias(name) for name in TRAITS]
     )

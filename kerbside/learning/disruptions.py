@@ -81,6 +81,7 @@ def _scores() -> dict[str, Column]:
 
 
 def score_windows(signals: DataFrame, norms: DataFrame, window: timedelta = WINDOW) -> DataFrame:
+    """Per stop and time window, how far each signal lay above normal."""
     parts = {"n": "1", "surprise": "value - normal", "variance": "variance"}
     totals = [
         F.expr(f"sum(if(signal = '{signal}', {value}, NULL)) AS {signal}_{part}")
@@ -152,4 +153,5 @@ def find_incidents(windows: DataFrame, corridors: DataFrame, window: timedelta =
 
 
 def neighbouring_stops(observed: DataFrame, routes: DataFrame) -> DataFrame:
+    """Pairs of observed stops that follow each other on some line."""
     return stretches(observed, routes).select("from_stop", "to_stop").distinct()

@@ -20,6 +20,8 @@ SHORTEST_MINUTES = 0.1
 
 
 class ForecastTask(Task):
+    """A task whose model already leans on the timetable, and so needs a plainer baseline than its own constant."""
+
     def baseline(self, model: AdditiveModel, train: DataFrame, predicted: DataFrame) -> DataFrame:
         """The median headway of the training hours, without any use of the timetable."""
         return predicted.withColumn(

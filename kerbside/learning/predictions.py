@@ -30,6 +30,8 @@ FEATURES = ("service_no", "slot", "is_monitored", "horizon", "minutes_band", "is
 
 
 class RankingTask(Task):
+    """A task that is scored by how well it ranks ghosts above real buses."""
+
     def score(self, predicted: DataFrame) -> DataFrame:
         """The area under the ROC curve, ties counting half, from the counts at each rounded probability."""
         lower = Window.partitionBy("predictor").orderBy("ghost_probability").rowsBetween(Window.unboundedPreceding, 0)

@@ -24,6 +24,7 @@ def tracked_stops(arrivals: DataFrame, as_of: Column, lookback: timedelta = TRAC
 
 
 def dim_stops(stops: DataFrame, routes: DataFrame, arrivals: DataFrame, as_of: Column) -> DataFrame:
+    """Each stop record with its number of services, and whether it showed a prediction in the day before ``as_of``."""
     tracked = tracked_stops(arrivals, as_of).withColumn("is_tracked", F.lit(True))
     return (
         stops.drop("loaded_at")

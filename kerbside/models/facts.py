@@ -94,6 +94,7 @@ def classify_outcome(calls: DataFrame, tolerance: timedelta = ARRIVAL_TOLERANCE)
 
 
 def fct_bus_calls(observations: DataFrame, tolerance: timedelta = ARRIVAL_TOLERANCE) -> DataFrame:
+    """One row per bus approaching a stop, with its outcome."""
     return classify_outcome(summarize_calls(observations), tolerance)
 
 
@@ -122,6 +123,7 @@ def infer_outcomes(observations: DataFrame, tolerance: timedelta = ARRIVAL_TOLER
 
 
 def horizon(minutes_away: str) -> Column:
+    """The band of the wait that the app showed. Overdue buses fall into the first."""
     bands = " ".join(f"WHEN {minutes_away} < {limit} THEN '{label}'" for limit, label in HORIZONS.items())
     return F.expr(f"CASE {bands} ELSE '{LAST_HORIZON}' END")
 

@@ -87,6 +87,7 @@ def dataset_records(raw_reference: DataFrame, dataset: str, strict: bool = False
 
 
 def stg_bus_stops(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per stop record. Repeats and zero coordinates stay, for the checks to find."""
     return dataset_records(raw_reference, "BusStops", strict).selectExpr(
         "record.BusStopCode AS bus_stop_code",
         "record.Description AS stop_name",
@@ -98,6 +99,7 @@ def stg_bus_stops(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def stg_bus_routes(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per route record. First and last buses stay ``HHMM`` text, and are null where the feed has a dash."""
     return dataset_records(raw_reference, "BusRoutes", strict).selectExpr(
         "record.ServiceNo AS service_no",
         f"{to_integer('record.Direction')} AS direction",
@@ -112,6 +114,7 @@ def stg_bus_routes(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def stg_bus_services(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
+    """One row per service record, with a least and a most number of minutes between buses for each period."""
     frequencies = [
         f"{bound} AS {field.lower()}_{suffix}"
         for field in feed.FREQUENCY_FIELDS

@@ -11,10 +11,10 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import HOUR, micros_between, time_bucket
+from kerbside.functions.clock import HOUR, time_bucket
 
 SLICE_ROWS_SETTING = "spark.kerbside.sliceRows"
 DEFAULT_SLICE_ROWS = 10_000
@@ -44,20 +44,26 @@ class TimeSlices:
         Each gets the width at which a slice of its busiest hour has about ``spark.kerbside.sliceRows`` rows.
         """
         max_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        n_rows = rows.count()
-        if n_rows <= max_rows:
-            return cls(key, max_rows)
-        too_many = max(max_rows, min(n_rows // _parallel_tasks(rows.sparkSession), ALWAYS_CUT_SLICES * max_rows))
         hours = rows.groupBy(key, time_bucket(time, HOUR)).agg(
-            F.count("*").alias("n"), micros_between(F.min(time), F.max(time)).alias("burst")
+            F.expr("count(*) AS n"), F.expr(f"unix_micros(max({time})) - unix_micros(min({time})) AS burst")
         )
-        busiest = (
-            hours.groupBy(key)
-            .agg(F.sum("n").alias("n"), F.expr(f"min(if(n > {max_rows}, burst, {HOUR}) / n) * {max_rows} AS width"))
-            .where(f"n > {too_many}")
-            .orderBy("width", key)
-            .take(MAX_NAMED_KEYS + 1)
+        micros_per_row = f"min(if(n > {max_rows}, burst, {HOUR}) / n)"
+        largest = (
+            hours.rollup(key)
+            .agg(
+                F.expr("sum(n) AS n"),
+                F.expr(f"{micros_per_row} * {max_rows} AS width"),
+                F.expr(f"grouping({key}) AS is_total"),
+            )
+            .where(f"n > {max_rows}")
+            .orderBy(F.desc("is_total"), F.desc("n"), "width")
+            .take(MAX_NAMED_KEYS + 2)
         )
+        if not largest:
+            return cls(key, max_rows)
+        total, *candidates = largest
+        too_many = min(total.n // _parallel_tasks(rows.sparkSession), ALWAYS_CUT_SLICES * max_rows)
+        busiest = [row for row in candidates if row.n > too_many]
         widths = [1 << (max(int(row.width), 1).bit_length() - 1) for row in busiest]
         keys_by_width = defaultdict(list)
         for row, width in zip(busiest[:MAX_NAMED_KEYS], widths):

@@ -16,18 +16,22 @@ from kerbside.sources.summaries import summary_table
 from kerbside.sources.tables import COMMIT
 
 
-def warehouse_run(spark: SparkSession, data_dir: DataDir, output: str | None = None, strict: bool = False) -> DataFrame:
+def warehouse_run(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, strict: bool = False, by_date: bool = False
+) -> DataFrame:
     """Rebuild and publish all twelve models, and count the rows of each."""
-    outcomes = Warehouse(spark, output_folder(spark, output)).build(Models.over(spark, data_dir, strict))
+    warehouse = Warehouse(spark, output_folder(spark, output), by_date)
+    outcomes = warehouse.build(Models.over(spark, data_dir, strict))
     rows = [(built.model.name, built.model.layer, built.model.materialized, built.n_rows) for built in outcomes]
     return summary_table(spark, rows, "model string, layer string, materialized string, n_rows bigint")
 
 
 def warehouse_gated_build(
-    spark: SparkSession, data_dir: DataDir, output: str | None = None, strict: bool = False
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, strict: bool = False, by_date: bool = False
 ) -> DataFrame:
     """Rebuild the models, checking each one and skipping all that depend on a failure."""
-    outcomes = Warehouse(spark, output_folder(spark, output)).build(Models.over(spark, data_dir, strict), gated=True)
+    warehouse = Warehouse(spark, output_folder(spark, output), by_date)
+    outcomes = warehouse.build(Models.over(spark, data_dir, strict), gated=True)
     rows = [(built.model.name, built.status, built.n_rows, built.n_failed_checks) for built in outcomes]
     return summary_table(spark, rows, "model string, status string, n_rows bigint, n_failed_checks bigint")
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.clock import utc_date
 from kerbside.models.catalog import Models
 from kerbside.quality.checks import CHECKS, quality_report
 from kerbside.sources.inputs import Inputs
@@ -20,6 +21,8 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
+    """A model, whether it is published as a ``table`` or a ``view``, and the models that must be published first."""
+
     name: str
     layer: str
     materialized: str
@@ -28,6 +31,8 @@ class Model:
 
 @dataclass(frozen=True)
 class Outcome:
+    """Whether a model ``passed``, ``failed`` or was ``skipped``. A skipped one has no counts."""
+
     model: Model
     status: str
     n_rows: int | None = None
@@ -49,16 +54,33 @@ MODELS = (
     Model("fct_headways", "marts", "table", ("fct_bus_calls", "dim_routes")),
 )
 
+DATE = "utc_date"
+DATED_BY = {
+    "stg_arrivals": "polled_at",
+    "int_bus_observations": "polled_at",
+    "fct_bus_calls": "last_seen_at",
+    "fct_predictions": "polled_at",
+    "fct_headways": "arrived_at",
+}
+
 
 class Warehouse:
-    """The published models in one folder. A table holds its rows; a view only records what it reads."""
+    """The published models in one folder. A table holds its rows; a view only records what it reads.
+
+    With ``by_date``, the tables that grow with time get a ``utc_date`` column and a folder for each date, so that
+    readers of a long history can skip most of it. That costs the build one more shuffle for each tracked table.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, by_date: bool = False):
         self.spark = spark
         self.folder = Folder(spark, folder)
+        self.by_date = by_date
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, self.folder / name)
+        if not (self.by_date and name in DATED_BY):
+            return Table(self.spark, self.folder / name)
+        is_shuffled = name != "stg_arrivals"
+        return Table(self.spark, self.folder / name, None, DATE, utc_date(DATED_BY[name]), regroup=is_shuffled)
 
     def build(self, models: Models, gated: bool = False) -> list[Outcome]:
         """Rebuild every model, running those that do not depend on each other side by side.
@@ -104,7 +126,8 @@ class Warehouse:
         if model.materialized == "table":
             table = self.table(model.name)
             table.overwrite(rows)
-            rows = models.use(model.name, table.read())
+            rows = table.read()
+            models.use(model.name, rows.drop(DATE))
         else:
             record = {
                 "inputs": models.inputs.folders,

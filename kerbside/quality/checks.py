@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -77,16 +77,15 @@ class Unique(Check):
     key: tuple[str, ...]
     name = "unique"
 
-    def violations(self, models: Models) -> DataFrame:
-        rows = models[self.model].select(*self.key)
-        parts = [f"unix_micros({name})" if kind == "timestamp" else name for name, kind in rows.dtypes]
+    def count_keys(self, rows: DataFrame, *also: Column) -> DataFrame:
+        """``n_rows`` and further aggregates per ``key_text``, in which a timestamp is written as epoch microseconds."""
+        kinds = dict(rows.dtypes)
+        parts = [f"unix_micros({name})" if kinds[name] == "timestamp" else name for name in self.key]
         key_text = F.expr(" || '|' || ".join(f"string({part})" for part in parts))
-        return (
-            rows.select(key_text.alias("key_text"))
-            .groupBy("key_text")
-            .agg(F.count("key_text").alias("n_rows"))
-            .where("n_rows > 1")
-        )
+        return rows.withColumn("key_text", key_text).groupBy("key_text").agg(F.count("key_text").alias("n_rows"), *also)
+
+    def violations(self, models: Models) -> DataFrame:
+        return self.count_keys(models[self.model]).where("n_rows > 1")
 
 
 @dataclass(frozen=True)
@@ -170,31 +169,41 @@ def _labels(**values: str) -> list[Column]:
     return [F.lit(value).alias(name) for name, value in values.items()]
 
 
+def _failures(rows: DataFrame, counts: dict[Check, str]) -> DataFrame:
+    """One row per check, from the SQL aggregates over ``rows`` that count each one's failures."""
+    results = [f"'{check.model}', '{check.name}', '{check.severity}', {count}" for check, count in counts.items()]
+    return rows.selectExpr(f"stack({len(results)}, {', '.join(results)}) AS (model, check_name, severity, failures)")
+
+
+def _check_model(models: Models, model: str, checks: Sequence[Check]) -> Iterator[DataFrame]:
+    """A model's row checks and its uniqueness check share one pass over it."""
+    row_checks = {check: f"n_{number}" for number, check in enumerate(checks) if isinstance(check, RowCheck)}
+    violated = [F.count_if(check.is_violated()).alias(name) for check, name in row_checks.items()]
+    shared = {check: f"coalesce(sum({name}), 0)" for check, name in row_checks.items()}
+    if unique := next((check for check in checks if isinstance(check, Unique)), None):
+        shared[unique] = "count_if(n_rows > 1)"
+        yield _failures(unique.count_keys(models[model], *violated), shared)
+    elif violated:
+        yield _failures(models[model].agg(*violated), shared)
+    for check in checks:
+        if check not in shared:
+            yield _failures(check.violations(models), {check: "count(*)"})
+
+
 def quality_report(models: Models, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """One row per check with its number of ``failures`` and a ``status`` of pass, warn or fail."""
-
-    def result(check: Check, failures: Column) -> Column:
-        return F.struct(
-            *_labels(model=check.model, check_name=check.name, severity=check.severity), failures.alias("failures")
-        )
-
-    counted = [
-        check.violations(models).agg(F.array(result(check, F.count("*"))).alias("results"))
-        for check in checks
-        if not isinstance(check, RowCheck)
-    ]
-    for model, group in _by_model(check for check in checks if isinstance(check, RowCheck)).items():
-        results = [result(check, F.count_if(check.is_violated())) for check in group]
-        counted.append(models[model].agg(F.array(*results).alias("results")))
+    counted = [frame for model, group in _by_model(checks).items() for frame in _check_model(models, model, group)]
     status = F.expr("CASE WHEN failures = 0 THEN 'pass' WHEN severity = 'warn' THEN 'warn' ELSE 'fail' END")
-    return union_all(counted).select(F.inline("results")).withColumn("status", status)
+    return union_all(counted).withColumn("status", status)
 
 
 def duplicate_keys(models: Models) -> DataFrame:
+    """The violations of all uniqueness checks."""
     return union_all(check.violations(models).select(*_labels(model=check.model), "*") for check in checks_of(Unique))
 
 
 def unaccepted_values(models: Models) -> DataFrame:
+    """The violations of all accepted-values checks."""
     return union_all(
         check.violations(models).select(*_labels(model=check.model, column_name=check.column), "*")
         for check in checks_of(AcceptedValues)
@@ -202,6 +211,8 @@ def unaccepted_values(models: Models) -> DataFrame:
 
 
 def null_counts(models: Models) -> DataFrame:
+    """Rows and nulls behind every not-null check, from one scan per model."""
+
     def result(check: NotNull) -> Column:
         labels = _labels(model=check.model, column_name=check.column)
         return F.struct(*labels, F.count("*").alias("n_rows"), F.count_if(check.is_violated()).alias("n_null"))
@@ -213,11 +224,13 @@ def null_counts(models: Models) -> DataFrame:
 
 
 def orphan_route_stops(models: Models) -> DataFrame:
+    """The route rows whose stop has no record."""
     orphans = find_check("stg_bus_routes", "relationships:bus_stop_code").violations(models)
     return orphans.select(*LINE, "stop_sequence", "bus_stop_code")
 
 
 def invalid_commute_legs(models: Models) -> DataFrame:
+    """The legs that cannot be ridden. On a loop, one pairing of a leg's stops may fail while another is fine."""
     ends = ["board_stop", "alight_stop", "board_sequence", "alight_sequence"]
     invalid = find_check("commute_legs", "valid_legs").violations(models)
     return invalid.select(*COMMUTE, "leg", *LINE, *ends, F.expr(LEG_FAULT).alias("reason"))

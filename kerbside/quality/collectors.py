@@ -23,6 +23,7 @@ LOW_VOLUME_SHARE = 0.9
 
 
 def poll_gaps(raw: DataFrame, on_time: timedelta = ON_TIME) -> DataFrame:
+    """Per collector, the share of gaps between snapshots that were at most ``on_time``, and the longest gap."""
     snapshots = raw.select(*SNAPSHOT).distinct()
     slices = TimeSlices.measure(snapshots, *SNAPSHOT)
     return (
@@ -115,6 +116,7 @@ def freshness_and_volume(
     window: timedelta = VOLUME_WINDOW,
     interval: timedelta = POLL_INTERVAL,
 ) -> DataFrame:
+    """Per watched stop, the age of its last poll and the share of expected polls that ``window`` really brought."""
     polled = raw.groupBy(*WATCH).agg(
         F.max("polled_at").alias("last_polled_at"),
         F.count_if(F.col("polled_at") > shifted(as_of, -window)).alias("n_polls"),

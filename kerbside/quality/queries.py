@@ -18,9 +18,7 @@ def _staged_once(spark: SparkSession, data_dir: DataDir) -> Models:
 
 def quality_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The result of every check on the models, passing ones too."""
-    models = _staged_once(spark, data_dir)
-    models.keep("tracked_polls", *OBSERVATION_INPUT)
-    return checks.quality_report(models)
+    return checks.quality_report(_staged_once(spark, data_dir))
 
 
 def duplicate_keys(spark: SparkSession, data_dir: DataDir) -> DataFrame:

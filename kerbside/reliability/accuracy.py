@@ -23,10 +23,12 @@ STUCK = timedelta(minutes=5)
 
 
 def eta_accuracy(predictions: DataFrame, by: Sequence[str] = ("horizon",)) -> DataFrame:
+    """Exact percentiles of the signed error of scored predictions, per group."""
     return exact_percentiles(predictions, by, "error_minutes", ERROR_QUANTILES).withColumnRenamed("n", "n_scored")
 
 
 def eta_accuracy_by_service(predictions: DataFrame) -> DataFrame:
+    """Bias, typical miss, share within a minute and 90th percentile, all from one histogram of errors."""
     return exact_percentiles(
         predictions,
         ["service_no", "is_monitored", "horizon"],
@@ -57,6 +59,7 @@ def eta_drift(sightings: DataFrame, slices: TimeSlices, setback: timedelta = SET
 
 
 def stuck_arriving_calls(sightings: DataFrame, near_minutes: int = NEAR_MINUTES, stuck: timedelta = STUCK) -> DataFrame:
+    """Calls whose first and last sightings under ``near_minutes`` away lie at least ``stuck`` apart."""
     return (
         sightings.where(F.col("minutes_away") < near_minutes)
         .groupBy("call_id", *SERIES, "outcome")
@@ -70,6 +73,7 @@ def stuck_arriving_calls(sightings: DataFrame, near_minutes: int = NEAR_MINUTES,
 
 
 def delay_along_route(predictions: DataFrame, routes: DataFrame) -> DataFrame:
+    """Mean error per stop of a line, and its growth since the previous stop that has scored predictions."""
     along = Window.partitionBy(*LINE).orderBy("stop_sequence", "bus_stop_code")
     return (
         predictions.where("error_minutes IS NOT NULL")

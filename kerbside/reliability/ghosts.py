@@ -26,6 +26,7 @@ def outcome_shares(calls: DataFrame, by: Sequence[str] = ("bus_stop_code",)) ->
 
 
 def ghost_rate_by_hour(calls: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Vanished calls as a share of all calls, by the local hour in which each bus was last due."""
     vanished = F.col("outcome") == "vanished"
     return (
         calls.where("service_no IS NOT NULL")

@@ -35,6 +35,7 @@ def flag_bunching(headways: DataFrame, slices: TimeSlices, bunched_minutes: floa
 
 
 def bunching_events(headways: DataFrame, slices: TimeSlices, bunched_minutes: float = BUNCHED_MINUTES) -> DataFrame:
+    """One row per bunched pair, with the long gap after it and the limit that this gap broke."""
     return (
         flag_bunching(headways, slices, bunched_minutes)
         .where("is_bunched")
@@ -74,6 +75,7 @@ def reliability_ranking(headways: DataFrame, slices: TimeSlices) -> DataFrame:
 
 
 def rider_wait_times(headways: DataFrame) -> DataFrame:
+    """Per series and period, the spread of the gaps and a random rider's wait beyond half the timetabled gap."""
     headway = F.col("headway_minutes")
     return (
         headways.where("service_no IS NOT NULL")

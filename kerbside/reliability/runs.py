@@ -34,6 +34,7 @@ SLACK_SHARE = 0.5
 
 
 def ride_length(km: str, n_stops: str) -> Column:
+    """Kilometres ridden, estimated from the stops passed where the route data gives no usable distance."""
     return F.expr(f"double(if({km} > 0, {km}, greatest({n_stops}, 1) * {KM_PER_STOP}))")
 
 
@@ -116,6 +117,7 @@ def store_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def arrivals_in(sightings: DataFrame) -> DataFrame:
+    """One row per arrived call in the stored sightings."""
     return spool(sightings.where("arrives").select(*SERIES, "call_id", "arrived_at"))
 
 

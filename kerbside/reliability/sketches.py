@@ -19,6 +19,7 @@ ROLLING_DAYS = 3
 
 
 def approx_error_quantiles(predictions: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Exact counts and estimated error quantiles per stop and horizon."""
     points = F.percentile_approx(F.col("error_minutes").cast("double"), list(ERROR_QUANTILES.values()), accuracy)
     return (
         predictions.where("error_minutes IS NOT NULL")
@@ -31,6 +32,7 @@ def approx_error_quantiles(predictions: DataFrame, accuracy: int = QUANTILE_ACCU
 
 
 def daily_headway_sketches(headways: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The number of headways and a KLL quantile sketch of them, per service and local date."""
     return (
         headways.where("service_no IS NOT NULL")
         .groupBy("service_no", local_date("arrived_at", zone).alias("local_date"))

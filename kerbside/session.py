@@ -32,6 +32,7 @@ STARTUP_SETTINGS = {
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in the ``RUNTIME_DEFAULTS`` that the session has not set."""
     for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

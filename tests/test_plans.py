@@ -57,6 +57,18 @@ def test_a_failed_check_skips_only_what_depends_on_it(spark, tmp_path):
     assert_as_defined(published["fct_predictions"], "fct_predictions", dirty)
 
 
+def test_a_stopped_build_by_date_ends_in_the_same_warehouse(spark, tmp_path):
+    clean, output = b.write_tables(tmp_path / "clean", **CLEAN_TOWN), str(tmp_path / "warehouse")
+    with b.stopped_before("fct_bus_calls"):
+        queries.warehouse_run(spark, clean, output, by_date=True)
+    assert "fct_bus_calls" not in Warehouse(spark, output).attach()
+
+    assert_as_defined(queries.warehouse_run(spark, clean, output, by_date=True), "warehouse_run", clean)
+    predictions = Warehouse(spark, output).table("fct_predictions")
+    assert predictions.last_commit().partitions == ["2026-10-07", "2026-10-08"]
+    assert_as_defined(predictions.read().drop("utc_date"), "fct_predictions", clean)
+
+
 def test_staging_resumes_without_losing_or_doubling_rows(spark, tmp_path):
     inputs, folder = b.inputs_of(spark, **CLEAN_TOWN, **DELIVERY), str(tmp_path)
     assert update_staging(snapshots.open_history(inputs, folder), staged_table(spark, folder))
