@@ -15,9 +15,12 @@ from kerbside.quality.checks import CHECKS, find_check
 from kerbside.registry import all_queries
 from kerbside.rules import LINE
 from kerbside.session import build_session
+from kerbside.sources.inputs import Inputs
 from kerbside.sources.scratch import spool
 from kerbside.sources.summaries import summary_table
 from kerbside.sources.tables import Table
+from kerbside.streaming import jobs
+from kerbside.streaming.batches import run_stream
 
 # A job ends with status 1 if a row of its result meets this condition. The result is delivered first.
 FAILS_WHEN = {
@@ -88,6 +91,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="rewrite these dates only (raw_archive)")
     run.set_defaults(compute=_run)
 
+    follow = commands.add_parser("follow", help="run a streaming job on live input")
+    follow.add_argument("job", choices=jobs.JOBS, metavar="JOB")
+    follow.add_argument("--inbox", required=True, help="folder in which Parquet files land, one subfolder per table")
+    follow.add_argument("--output", required=True, help="folder for the job's tables and its checkpoint")
+    follow.add_argument("--input", action="append", default=[], help="folder of the static tables that the job needs")
+    follow.add_argument("--every", help="interval such as '1 minute'; without it, stop once caught up")
+    follow.add_argument("--master", help="Spark master, unless spark-submit supplies it")
+
     violations = commands.add_parser("violations", parents=[common], help="list what breaks a data check")
     violations.add_argument("check", choices=[f"{check.model}.{check.name}" for check in CHECKS], metavar="MODEL.CHECK")
     violations.set_defaults(compute=_violations)
@@ -107,6 +118,21 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Compute a command's result, save and print it, and only then decide whether it means failure."""
+    name = args.job if args.command == "run" else args.command
+    result = args.compute(spark, args)
+    if args.output:
+        saved = Table(spark, f"{args.output}/results/{name}")
+        saved.overwrite(result)
+        result = saved.read()
+    elif args.command == "run":
+        # Printing alone would stop after the first rows, and miss a fault further on.
+        result = spool(result)
+    result.show(args.show, truncate=False)
+    return int(name in FAILS_WHEN and not result.where(FAILS_WHEN[name]).isEmpty())
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
@@ -115,23 +141,16 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in all_queries().items():
             print(f"{name:26} {inspect.getdoc(query).splitlines()[0]}")
         return 0
-
-    name = args.job if args.command == "run" else args.command
     if args.command == "run":
         for option in JOB_OPTIONS:
-            if getattr(args, option) and option not in inspect.signature(all_queries()[name]).parameters:
-                parser.error(f"{name} does not take --{option.replace('_', '-')}")
+            if getattr(args, option) and option not in inspect.signature(all_queries()[args.job]).parameters:
+                parser.error(f"{args.job} does not take --{option.replace('_', '-')}")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
-    result = args.compute(spark, args)
-    if args.output:
-        saved = Table(spark, f"{args.output}/results/{name}")
-        saved.overwrite(result)
-        result = saved.read()
-    elif args.command == "run":
-        # Printing alone would stop after the first rows, and miss a fault further on.
-        result = spool(result)
-    result.show(args.show, truncate=False)
-    return int(name in FAILS_WHEN and not result.where(FAILS_WHEN[name]).isEmpty())
+    if args.command == "follow":
+        job = jobs.JOBS[args.job](jobs.inbox(spark, args.inbox), Inputs(spark, args.input), args.output)
+        run_stream(spark, job.writer, args.every)
+        return 0
+    return _deliver(spark, args)

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import MINUTE, is_weekday, local_hour, micros_between, shifted
 from kerbside.learning.additive import LogOdds, Quantiles
 from kerbside.learning.holdout import HELD_OUT, Task
-from kerbside.operators.ordered import with_neighbours
-from kerbside.operators.slices import TimeSlices
-from kerbside.rules import CALL
 from kerbside.sources.scratch import spool
 
 RUSH_HOURS = (6, 7, 8, 16, 17, 18)
@@ -85,11 +82,11 @@ GHOST_RISK = RankingTask(
 )
 
 
-def with_features(sightings: DataFrame, slices: TimeSlices) -> DataFrame:
+def with_features(sightings: DataFrame) -> DataFrame:
     """Add features that were known at the poll. ``slip`` is how many minutes the prediction has just moved."""
-    slip = F.rint(micros_between("previous_eta", "eta") / MINUTE)
+    slip = F.rint(micros_between("earlier_eta", "eta") / MINUTE)
     band = F.floor(F.col("minutes_away").cast("double") / BAND_MINUTES)
-    return with_neighbours(sightings, CALL, ["polled_at"], slices.of("polled_at"), {"previous_eta": "eta"}).withColumns(
+    return sightings.withColumns(
         {
             "minutes_band": _clipped(band, -1, LAST_BAND),
             "is_rush": is_weekday("polled_at") & local_hour("polled_at").isin(*RUSH_HOURS),

@@ -15,8 +15,8 @@ from kerbside.sources.tables import Table
 
 
 def _error_examples(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
-    models = Models.over(spark, data_dir)
-    examples = predictions.with_features(models.sightings, models.slices)
+    models = Models.over(spark, data_dir).with_earlier_etas()
+    examples = predictions.with_features(models.sightings)
     return predictions.split_by_time(examples, "error_minutes", models.as_of)
 
 
@@ -32,9 +32,9 @@ def eta_interval(spark: SparkSession, data_dir: DataDir, output: str | None = No
 
 def ghost_risk(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Learn which buses on show will vanish, and give each of the last day's sightings a probability."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data_dir).with_earlier_etas()
     is_ghost = F.expr("nullif(outcome, 'unknown') = 'vanished'")
-    examples = predictions.with_features(models.sightings, models.slices).withColumn("is_ghost", is_ghost)
+    examples = predictions.with_features(models.sightings).withColumn("is_ghost", is_ghost)
     # An outcome is only known at the poll after the last sighting, which must not lie in the held-out day.
     train, held_out = predictions.split_by_time(examples, "is_ghost", models.as_of, margin=MAX_POLL_GAP)
     return predictions.GHOST_RISK.run(train, held_out, output_folder(spark, output))

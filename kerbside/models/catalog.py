@@ -66,6 +66,13 @@ class Models:
         located.queues = tracking.queues_from_raw(self.inputs["raw_arrivals"], positions=True)
         return located
 
+    def with_earlier_etas(self) -> Models:
+        """The same models, except that observations and sightings also have the bus's time at the poll before."""
+        revised = Models(self.inputs, self.strict, self.max_gap, self.tolerance, self.zone)
+        revised.slices = self.slices
+        revised.tracked_polls = tracking.with_earlier_etas(self.tracked_polls)
+        return revised
+
     @cached_property
     def as_of(self) -> Column:
         """The latest poll, which stands for "now" so that results do not depend on when a job runs."""

@@ -29,6 +29,8 @@ SHIFTS = (0, 1, 2)
 ETAS = tuple(f"eta_{slot}" for slot in feed.SLOTS)
 GPS_FLAGS = tuple(f"gps_{slot}" for slot in feed.SLOTS)
 COORDINATES = {"latitude": "Latitude", "longitude": "Longitude"}
+# Optional columns, one per slot, that observations take over where they are present.
+SLOT_DETAILS = (*COORDINATES, "earlier_eta")
 COSTS = tuple(f"cost_{shift}" for shift in SHIFTS)
 PREVIOUS = {f"prev_{name}": name for name in ("polled_at", *ETAS)}
 FOLLOWING = {"next_polled_at": "polled_at"}
@@ -62,8 +64,8 @@ def queues_from_raw(raw: DataFrame, positions: bool = False) -> DataFrame:
     )
 
 
-def _coordinates_in(queues: DataFrame) -> list[str]:
-    return [name for name in COORDINATES if f"{name}_1" in queues.columns]
+def _details_in(queues: DataFrame) -> list[str]:
+    return [name for name in SLOT_DETAILS if f"{name}_1" in queues.columns]
 
 
 def queues_from_slots(predictions: DataFrame, eta: str = "estimated_arrival") -> DataFrame:
@@ -80,7 +82,7 @@ def merge_queues(queues: DataFrame, *also_by: str) -> DataFrame:
     """One queue per series and poll, unless it is empty. A slot filled twice keeps its latest time and no position."""
     merged = [f"max({name}) AS {name}" for name in (*ETAS, *GPS_FLAGS)] + [
         f"if(count(eta_{slot}) = 1, max({name}_{slot}), NULL) AS {name}_{slot}"
-        for name in _coordinates_in(queues)
+        for name in _details_in(queues)
         for slot in feed.SLOTS
     ]
     return (
@@ -194,6 +196,14 @@ def _seams(local: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
+def with_earlier_etas(tracked: DataFrame) -> DataFrame:
+    """Add the time that each slot's bus showed at the poll before, wherever it stood in the queue then."""
+    earlier = "array(" + ", ".join(f"prev_{eta}" for eta in ETAS) + ")"
+    return tracked.selectExpr(
+        "*", *[f"if(starts_session, NULL, get({earlier}, {n - 1} + shift)) AS earlier_eta_{n}" for n in feed.SLOTS]
+    )
+
+
 def int_bus_observations(tracked: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
     """One row per bus shown at a poll, with the ``call_id`` that it keeps from poll to poll.
 
@@ -221,6 +231,6 @@ def int_bus_observations(tracked: DataFrame, max_gap: timedelta = MAX_POLL_GAP)
             "is_monitored",
             "minutes_away",
             f"if({soon}, next_polled_at, NULL) AS next_poll_in_session",
-            *[f"{of_slot(name)} AS {name}" for name in _coordinates_in(tracked)],
+            *[f"{of_slot(name)} AS {name}" for name in _details_in(tracked)],
         )
     )

@@ -19,7 +19,7 @@ from kerbside.rules import CALL, MAX_POLL_GAP, POLL, SERIES, SESSION
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.scratch import checkpoint
 from kerbside.sources.tables import Table
-from kerbside.streaming.replay import each_batch
+from kerbside.streaming.batches import each_batch
 
 BEFORE_ALL_POLLS = -(2**62)
 ALL_BUSES = 2**62

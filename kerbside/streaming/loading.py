@@ -10,7 +10,7 @@ from kerbside.models.staging import stg_arrivals
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.scratch import checkpoint
 from kerbside.sources.tables import Table
-from kerbside.streaming.replay import each_batch
+from kerbside.streaming.batches import each_batch
 
 
 def quarantine_table(spark: SparkSession, folder: str) -> Table:

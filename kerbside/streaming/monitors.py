@@ -15,7 +15,7 @@ from kerbside.quality.collectors import merge_spells, polls_as_spells
 from kerbside.rules import MAX_POLL_GAP, SERIES
 from kerbside.sources.scratch import checkpoint
 from kerbside.sources.tables import Table
-from kerbside.streaming.replay import each_batch
+from kerbside.streaming.batches import each_batch
 
 BOARD_SCHEMA = (
     "bus_stop_code string, service_no string, polled_at timestamp, "

@@ -6,93 +6,56 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import micros, micros_between
-from kerbside.ingest.snapshots import raw_table
-from kerbside.models.catalog import Models
-from kerbside.models.staging import stg_arrivals
 from kerbside.rules import CALL, MAX_POLL_GAP, POLL
 from kerbside.sources.inputs import DataDir, Inputs
-from kerbside.sources.scratch import output_folder, spool
-from kerbside.streaming import loading, monitors
-from kerbside.streaming.calls import GapAlerts, LiveTracker
-from kerbside.streaming.replay import Replay, play
-from kerbside.streaming.requests import RequestFreshness
+from kerbside.sources.scratch import output_folder
+from kerbside.streaming import jobs
+
+
+def _replayed(wiring: jobs.Wiring, spark: SparkSession, data_dir: DataDir, output: str | None) -> DataFrame:
+    return jobs.replay_history(wiring, Inputs(spark, data_dir), output_folder(spark, output))
 
 
 def stream_ingest(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Load responses in the order they landed, keeping the first sound one of each stop and poll."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    landed = Replay(inputs["landed_responses"], "landed_at", f"{folder}/replays/ingest")
-    raw, quarantine = raw_table(spark, folder), loading.quarantine_table(spark, folder)
-    play(loading.load_responses(landed.stream, inputs["watched_stops"], raw, quarantine), landed)
     is_late = micros_between("polled_at", "landed_at") > micros(MAX_POLL_GAP)
-    return raw.read().select(
+    return _replayed(jobs.ingest, spark, data_dir, output).select(
         *POLL, "collector_id", "response_id", F.sha2("payload", 256).alias("payload_sha256"), is_late.alias("is_late")
     )
 
 
 def stream_arrivals(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Unpack each snapshot into typed predictions as soon as it is stored."""
-    history, folder = Inputs(spark, data_dir)["raw_arrivals"], output_folder(spark, output)
-    raw, path = Replay(history, "id", f"{folder}/replays/arrivals"), f"{folder}/streamed_arrivals"
-    play(loading.stage_arrivals(raw.stream, path), raw)
-    return spark.read.schema(stg_arrivals(history).schema).parquet(path)
+    return _replayed(jobs.arrivals, spark, data_dir, output)
 
 
 def stream_bus_calls(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Follow buses from snapshot to snapshot and publish each call as soon as nothing can change it."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw = Replay(inputs["raw_arrivals"], "polled_at", f"{folder}/replays/calls")
-    tracker = LiveTracker(spark, folder)
-    play(tracker.writer(raw.stream), raw)
-    tracker.finish()
-    return tracker.calls.read().select(
-        *CALL, "first_seen_at", "last_seen_at", "n_sightings", "last_eta", "outcome", "arrived_at"
-    )
+    calls = _replayed(jobs.bus_calls, spark, data_dir, output)
+    return calls.select(*CALL, "first_seen_at", "last_seen_at", "n_sightings", "last_eta", "outcome", "arrived_at")
 
 
 def stream_gap_alerts(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Alert on every arrival that ends a longer gap than the timetable allows."""
-    models, folder = Models.over(spark, data_dir), output_folder(spark, output)
-    raw = Replay(models.inputs["raw_arrivals"], "polled_at", f"{folder}/replays/alerts")
-    job = GapAlerts(spark, folder, spool(models.timetables))
-    play(job.writer(raw.stream), raw)
-    job.finish()
-    return job.alerts.read().drop("arrival_date")
+    return _replayed(jobs.gap_alerts, spark, data_dir, output).drop("arrival_date")
 
 
 def stream_arrival_board(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Maintain the next three buses of every service at every stop, from the stop's newest response."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw = Replay(inputs["raw_arrivals"], "id", f"{folder}/replays/board")
-    board = monitors.board_table(spark, folder)
-    play(monitors.arrival_board(raw.stream, board), raw)
-    return board.read().drop("bucket")
+    return _replayed(jobs.arrival_board, spark, data_dir, output).drop("bucket")
 
 
 def stream_feed_volume(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Maintain each collector's response, prediction and live-GPS counts for hours that start every 15 minutes."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw = Replay(inputs["raw_arrivals"], "id", f"{folder}/replays/volume")
-    volumes = monitors.volume_table(spark, folder)
-    play(monitors.feed_volume(raw.stream, volumes), raw)
-    return volumes.read().drop("window_date")
+    return _replayed(jobs.feed_volume, spark, data_dir, output).drop("window_date")
 
 
 def stream_polling_spells(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Maintain each stop's unbroken spells of polling, and mark the ones that have ended."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    raw = Replay(inputs["raw_arrivals"].select("id", *POLL), "id", f"{folder}/replays/spells")
-    spells = monitors.spell_table(spark, folder)
-    play(monitors.polling_spells(raw.stream, spells), raw)
-    return monitors.flag_silence(spells.read())
+    return _replayed(jobs.polling_spells, spark, data_dir, output)
 
 
 def stream_request_freshness(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Record for each journey request how old the newest poll of its stop was, and how much it showed."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    requests = Replay(inputs["journey_requests"], "requested_at", f"{folder}/replays/freshness_requests")
-    raw = Replay(inputs["raw_arrivals"], "polled_at", f"{folder}/replays/freshness_polls")
-    job = RequestFreshness(spark, folder)
-    play(job.writer(requests.stream, raw.stream), requests, raw)
-    job.finish()
-    return job.answers.read().select("request_id", "polled_at", "age_seconds", "n_predictions")
+    answers = _replayed(jobs.request_freshness, spark, data_dir, output)
+    return answers.select("request_id", "polled_at", "age_seconds", "n_predictions")

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.sources.storage import Folder
 from kerbside.sources.tables import COMMIT, Table
+from kerbside.streaming.batches import run_stream
 
 BATCHES_SETTING = "spark.kerbside.replayBatches"
 DEFAULT_BATCHES = 3
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def _batch_numbers(rows: DataFrame, order: str) -> Column:
@@ -52,53 +49,10 @@ class Replay:
         return False
 
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Stream state cannot be coalesced at run time, so unless the session chose a number, size it to the cores."""
-    unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if unset:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Resume a job from its checkpoint, process what has landed, and stop."""
-    with _state_partitions(spark):
-        query = writer.trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
     """Run a job until its replays are used up, landing one range of each before every micro-batch."""
     spark = replays[0].stream.sparkSession
     has_run = False
     while any([replay.land_next() for replay in replays]) or not has_run:
-        catch_up(spark, writer)
+        run_stream(spark, writer)
         has_run = True
-
-
-def each_batch(
-    stream: DataFrame, table: Table, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> DataStreamWriter:
-    """A writer that calls ``handle(batch, tag)`` unless ``table`` has that batch already.
-
-    ``handle`` must end by committing to ``table`` under ``tag``. Spark repeats a batch that was cut short, and the
-    tag makes the repeat harmless, so each batch takes effect exactly once.
-    """
-
-    def once(batch: DataFrame, batch_id: int) -> None:
-        tag = f"batch-{batch_id}"
-        if not table.has(tag):
-            handle(batch, tag)
-        else:
-            # A stateful operator upstream only saves its state if its output is read.
-            batch.count()
-
-    return stream.writeStream.outputMode(mode).foreachBatch(once).option("checkpointLocation", table.folder / "_stream")

@@ -14,8 +14,8 @@ from kerbside.operators.slices import TimeSlices
 from kerbside.rules import MAX_POLL_GAP, POLL
 from kerbside.sources.scratch import checkpoint
 from kerbside.sources.tables import Table
+from kerbside.streaming.batches import each_batch
 from kerbside.streaming.calls import BEFORE_ALL_POLLS
-from kerbside.streaming.replay import each_batch
 
 POLL_SCHEMA = "bus_stop_code string, polled_at timestamp, n_predictions bigint, poll_date date"
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, bus_stop_code string"

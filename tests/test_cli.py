@@ -43,6 +43,15 @@ def test_a_warning_is_not_a_failure(clean, capsys):
     assert capsys.readouterr().out.count("|warn") == 2
 
 
+def test_following_an_inbox_goes_on_where_it_stopped(spark, tmp_path):
+    command = ["follow", "stream_bus_calls", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path)]
+    for queues in ({"07:00": ["07:03", "07:20"]}, {"07:05": ["07:20"]}):
+        polls = b.frame(spark, "raw_arrivals", b.series("A", queues))
+        polls.write.parquet(str(tmp_path / "inbox" / "raw_arrivals"), mode="append")
+        assert main(command) == 0
+    assert b.rows_of(Table(spark, tmp_path / "closed_calls").read(), "arrived_at") == [(b.at("07:03"),)]
+
+
 def test_violating_rows_can_be_listed(dirty, capsys):
     assert main(["violations", "stg_arrivals.not_null:is_monitored", "--input", dirty]) == 0
     assert "|7A" in capsys.readouterr().out

@@ -91,8 +91,8 @@ def test_features_do_not_depend_on_later_polls(spark, tiny_data):
     [(middle,)] = b.rows_of(raw, "percentile_approx(polled_at, 0.5)")
 
     def features(polls):
-        models = Models(Inputs(spark, raw_arrivals=polls))
-        known = predictions.with_features(models.sightings, models.slices).where(F.col("polled_at") <= middle)
+        models = Models(Inputs(spark, raw_arrivals=polls)).with_earlier_etas()
+        known = predictions.with_features(models.sightings).where(F.col("polled_at") <= middle)
         return b.rows_of(known, "call_id", "polled_at", *predictions.FEATURES)
 
     assert features(raw) == features(raw.where(F.col("polled_at") <= middle))

@@ -7,6 +7,7 @@ from unittest import mock
 
 import pytest
 
+from kerbside import Table
 from kerbside.models.staging import count_predictions
 from kerbside.operators.joins import union_all
 from kerbside.registry import queries_of
@@ -42,7 +43,7 @@ def test_a_job_that_dies_in_its_second_batch_resumes_exactly(spark, tiny_data, t
 
 
 def test_a_batch_that_spark_repeats_after_its_commit_counts_once(spark, tiny_data, tmp_path):
-    merge, commits = replay.Table.merge, []
+    merge, commits = Table.merge, []
 
     def merge_then_die(*args, **notes):
         commits.append(merge(*args, **notes))
@@ -50,7 +51,7 @@ def test_a_batch_that_spark_repeats_after_its_commit_counts_once(spark, tiny_dat
             raise InterruptedError("stopped for the test")
 
     with (
-        mock.patch.object(replay.Table, "merge", merge_then_die),
+        mock.patch.object(Table, "merge", merge_then_die),
         pytest.raises(Exception, match="stopped for the test"),
     ):
         QUERIES["stream_feed_volume"](spark, tiny_data, str(tmp_path))
