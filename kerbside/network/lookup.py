@@ -50,13 +50,15 @@ def route_listing(routes: DataFrame, stops: DataFrame, service: str | None = Non
     if service is not None:
         listed = listed.where(F.col("service_no") == service.upper())
     labels = stops.groupBy("bus_stop_code").agg(F.expr("max(concat(stop_name, ' (', road_name, ')')) AS label"))
-    riding_order = Window.partitionBy(*LINE).orderBy(
-        F.asc_nulls_last("stop_sequence"), F.asc_nulls_last("bus_stop_code")
-    )
+    riding_order = [F.asc_nulls_last("stop_sequence"), F.asc_nulls_last("bus_stop_code")]
+    # Repeated records are counted first, so the window holds one row per stop of a line however many copies exist.
     return (
-        listed.join(labels, "bus_stop_code", "left")
-        .fillna({"label": "?"})
-        .select(*LINE, F.row_number().over(riding_order).alias("line_no"), "stop_sequence", "bus_stop_code", "label")
+        listed.groupBy(*LINE, "stop_sequence", "bus_stop_code")
+        .agg(F.count("*").alias("copies"))
+        .join(labels, "bus_stop_code", "left")
+        .withColumn("last_line", F.sum("copies").over(Window.partitionBy(*LINE).orderBy(*riding_order)))
+        .withColumn("line_no", F.expr("explode(sequence(int(last_line - copies + 1), int(last_line)))"))
+        .selectExpr(*LINE, "line_no", "stop_sequence", "bus_stop_code", "coalesce(label, '?') AS label")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.network.lookup import PAIR
@@ -60,13 +60,26 @@ def _both_ways(routes: DataFrame) -> DataFrame:
     )
 
 
+def _worthwhile(aboard: DataFrame) -> DataFrame:
+    """Drop each boarding that an earlier one on the same line beats by staying aboard; usually one is left."""
+    earlier = (
+        Window.partitionBy("way", "anchor", *LINE).orderBy("boarded_step").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    return (
+        aboard.withColumn("entry", F.expr("cost - boarded_metres"))
+        .withColumn("rival", F.min(F.struct("entry", "boarded_metres")).over(earlier))
+        .where("rival IS NULL OR entry < rival.entry OR boarded_metres < rival.boarded_metres")
+    )
+
+
 def _one_more_ride(reached: DataFrame, boarding: DataFrame, visits: DataFrame) -> DataFrame:
     """Extend ``reached`` (way, anchor, stop, cost) by one ride from each of the rows in ``boarding``."""
     aboard = boarding.join(visits, ["way", "stop"]).selectExpr(
         "way", "anchor", *LINE, "cost", "step AS boarded_step", "metres AS boarded_metres"
     )
     alighted = (
-        aboard.join(visits, ["way", *LINE])
+        _worthwhile(aboard)
+        .join(visits, ["way", *LINE])
         .where("step > boarded_step AND metres >= boarded_metres")
         .selectExpr("way", "anchor", "stop", f"cost + {RIDE_COST} + metres - boarded_metres AS cost")
     )
