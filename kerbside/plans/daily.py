@@ -39,6 +39,11 @@ def delivery_id(inputs: Inputs) -> str:
     return hashlib.sha256(f"{totals[0]}:{totals[1]}".encode()).hexdigest()[:16]
 
 
+def _daily_errors(polls: DataFrame, calls: DataFrame, slices: TimeSlices) -> DataFrame:
+    sightings = facts.attach_outcomes(tracking.int_bus_observations(polls), calls, slices)
+    return scorecard.daily_errors(facts.score_sightings(sightings))
+
+
 class DailyRefresh:
     """One run of the chain over the tables in ``folder``.
 
@@ -85,38 +90,46 @@ class DailyRefresh:
         )
 
     def _versions(self) -> dict[str, int]:
-        return {"raw_version": self.raw.version(), "reference_version": self.reference.version()}
+        tables = {"raw": self.raw, "reference": self.reference, "polls": self.history.polls}
+        return {f"{name}_version": table.version() for name, table in tables.items()}
 
     def _timetables(self, version: int | None = None) -> DataFrame:
         records = self.reference.read(as_of=version)
         return facts.stop_timetables(staging.stg_bus_routes(records), staging.stg_bus_services(records))
 
-    def _score(self, polls: DataFrame, calls: DataFrame, timetables: DataFrame) -> DataFrame:
-        slices = TimeSlices.measure(self.raw.read(), *POLL)
-        sightings = facts.score_sightings(facts.attach_outcomes(tracking.int_bus_observations(polls), calls, slices))
-        return scorecard.daily_scorecard(sightings, timetables, slices)
-
     def _first_scorecard(self) -> None:
         if self.scorecard.note("raw_version") is not None:
             return
         snapshots.open_history(self.inputs, self.folder)
         network.open_reference(self.inputs, self.folder)
         self.history.update(self.raw)
-        first = self._score(self.history.polls.read(), self.history.calls.read(), self._timetables())
-        self.scorecard.overwrite(first, **self._versions())
+        calls, slices = self.history.calls.read(), TimeSlices.measure(self.raw.read(), *POLL)
+        errors = _daily_errors(self.history.polls.read(), calls, slices)
+        self.scorecard.overwrite(scorecard.assemble(calls, errors, self._timetables(), slices), **self._versions())
 
     def _upsert_scorecard(self) -> None:
-        """Score again the services with new polls or another timetable, and rewrite only the dates that differ."""
+        """Score again the services with new polls or another timetable, and rewrite only the dates that differ.
+
+        Sightings far outnumber calls, so they are only read for the dates on which they can have changed.
+        """
         timetables = checkpoint(self._timetables())
         polled = tracking.queues_from_raw(self.raw.read(after=self.scorecard.note("raw_version")))
         retimed = changed_rows(self._timetables(self.scorecard.note("reference_version")), timetables, SERIES)
         services = spool(polled.select("service_no").union(retimed.select("service_no")).distinct())
+        polls, calls, stored = (
+            table.read().join(services, "service_no", "left_semi")
+            for table in (self.history.polls, self.history.calls, self.scorecard)
+        )
 
-        def affected(rows: DataFrame) -> DataFrame:
-            return rows.join(services, "service_no", "left_semi")
-
-        scored = self._score(affected(self.history.polls.read()), affected(self.history.calls.read()), timetables)
-        changes = checkpoint(changed_rows(affected(self.scorecard.read()), scored, scorecard.KEY))
-        self.scorecard.merge(
-            changes.where("new IS NOT NULL").select("new.*"), changes.select(*scorecard.KEY), **self._versions()
+        # A local date overlaps the UTC dates on either side of it, hence a day's margin for each conversion.
+        changed = f"DATE '{self.history.first_changed_date(self.scorecard.note('polls_version'))}'"
+        is_recent = F.expr(f"local_date >= {changed} - 1")
+        slices = TimeSlices.measure(self.raw.read(), *POLL)
+        recent = _daily_errors(
+            polls.where(f"poll_date >= {changed} - 2"), calls.where(f"seen_date >= {changed} - 2"), slices
         )
+        errors = recent.where(is_recent).unionByName(scorecard.stored_errors(stored.where(~is_recent)))
+
+        changes = checkpoint(changed_rows(stored, scorecard.assemble(calls, errors, timetables, slices), scorecard.KEY))
+        upserts = changes.where("new IS NOT NULL").select("new.*")
+        self.scorecard.merge(upserts, changes.select(*scorecard.KEY), **self._versions())

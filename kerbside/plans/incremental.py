@@ -6,6 +6,8 @@ on poll times, so rows that arrive hours late are picked up like any others.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,6 +69,11 @@ class CallHistory:
             self._merge(appended, version)
         return True
 
+    def first_changed_date(self, polls_version: int) -> date:
+        """A UTC date before which no sighting, nor its call, has changed since that version of ``polls``."""
+        bounds = [commit.notes.get("since", str(date.min)) for commit in self.polls.commits(after=polls_version)]
+        return min(map(date.fromisoformat, bounds), default=date.max)
+
     def _rebuild(self, raw: DataFrame, version: int) -> None:
         tracked = tracking.track(tracking.queues_from_raw(raw), TimeSlices.measure(raw, *POLL))
         self.polls.overwrite(tracked.select(*tracking.OBSERVATION_INPUT), raw_version=version)
@@ -94,4 +101,4 @@ class CallHistory:
         self.changes.append(changes.selectExpr(*CALL, *CHANGE_DETAILS), tag=f"raw-{version}")
         replaced = changes.where("old IS NOT NULL").select(*CALL, "old.last_seen_at")
         self.calls.merge(changes.where("new IS NOT NULL").select("new.*"), replaced, raw_version=version)
-        self.polls.merge(fresh, fresh.select(*SERIES, "polled_at"), raw_version=version)
+        self.polls.merge(fresh, fresh.select(*SERIES, "polled_at"), raw_version=version, since=str(since or date.max))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import local_date
@@ -23,36 +23,58 @@ def scorecard_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/service_daily_scorecard", partition_by="local_date")
 
 
-def daily_scorecard(
-    sightings: DataFrame, timetables: DataFrame, slices: TimeSlices, zone: str = LOCAL_ZONE
-) -> DataFrame:
-    """One row per service and local date.
-
-    Calls are dated by their last sighting, errors by their poll and headways by their arrival. Sightings are
-    reduced to a row per call and date in one pass, and all three measures are taken from those rows.
-    """
-    call_days = checkpoint(
-        sightings.groupBy(*CALL, "outcome", "arrived_at", local_date("polled_at", zone).alias("local_date")).agg(
-            F.bool_or("is_ground_truth").alias("is_last_day"),
-            F.count("error_minutes").alias("n_scored"),
-            F.sum(F.abs("error_minutes")).alias("abs_error"),
-        )
-    )
-    headways = with_schedule(arrival_headways(call_days.where("is_last_day"), slices), timetables, "arrived_at", zone)
-    dated_headways = headways.select(
-        "service_no", local_date("arrived_at", zone).alias("local_date"), "headway_minutes", "scheduled_max_minutes"
+def _error_totals() -> list[Column]:
+    return [F.count("error_minutes").alias("n_scored"), F.sum(F.abs("error_minutes")).alias("abs_error")]
+
+
+def daily_errors(sightings: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """The number and the absolute total of prediction errors, per service and date of the poll."""
+    return sightings.groupBy("service_no", local_date("polled_at", zone).alias("local_date")).agg(*_error_totals())
+
+
+def stored_errors(scorecard: DataFrame) -> DataFrame:
+    """:func:`daily_errors` recovered from scorecard rows. Errors come in tenths, so rounding restores their total."""
+    return scorecard.selectExpr(
+        *KEY, "n_scored", "cast(mean_abs_error_minutes * n_scored AS decimal(22,1)) AS abs_error"
     )
+
+
+def assemble(
+    calls: DataFrame, errors: DataFrame, timetables: DataFrame, slices: TimeSlices, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """One row per service and local date. Calls are dated by their last sighting and headways by their arrival."""
+    calls = calls.where("service_no IS NOT NULL")
+    headways = with_schedule(arrival_headways(calls, slices), timetables, "arrived_at", zone)
+
+    def dated(rows: DataFrame, time: str, *measures: str) -> DataFrame:
+        return rows.select("service_no", local_date(time, zone).alias("local_date"), *measures)
+
+    parts = [
+        dated(calls, "last_seen_at", "outcome"),
+        dated(headways, "arrived_at", "headway_minutes", "scheduled_max_minutes"),
+        errors.where("n_scored > 0").select(*KEY, "n_scored", "abs_error"),
+    ]
     return (
-        union_all([call_days, dated_headways])
+        union_all(parts)
         .groupBy(*KEY)
         .agg(
-            F.expr("count_if(is_last_day) AS n_calls"),
-            F.expr("count_if(is_last_day AND outcome = 'arrived') AS n_arrived"),
-            F.expr("count_if(is_last_day AND outcome = 'vanished') AS n_vanished"),
+            F.expr("count(outcome) AS n_calls"),
+            F.expr("count_if(outcome = 'arrived') AS n_arrived"),
+            F.expr("count_if(outcome = 'vanished') AS n_vanished"),
             F.expr("coalesce(sum(n_scored), 0) AS n_scored"),
-            F.expr("try_divide(double(sum(abs_error)), sum(n_scored)) AS mean_abs_error_minutes"),
+            F.expr("double(sum(abs_error)) / sum(n_scored) AS mean_abs_error_minutes"),
             F.count("headway_minutes").alias("n_headways"),
             exact_mean("headway_minutes").alias("mean_headway_minutes"),
             F.count_if(F.expr(OVER_SCHEDULE)).alias("n_over"),
         )
     )
+
+
+def daily_scorecard(
+    sightings: DataFrame, timetables: DataFrame, slices: TimeSlices, zone: str = LOCAL_ZONE
+) -> DataFrame:
+    """The scorecard from a single pass over the sightings, which are reduced to a row per call and date."""
+    call_day = [*CALL, "outcome", "arrived_at", "last_seen_at", local_date("polled_at", zone).alias("local_date")]
+    is_last_day = F.bool_or("is_ground_truth").alias("is_last_day")
+    call_days = checkpoint(sightings.groupBy(*call_day).agg(is_last_day, *_error_totals()))
+    return assemble(call_days.where("is_last_day"), call_days, timetables, slices, zone)

@@ -14,6 +14,7 @@ from kerbside.plans import queries
 from kerbside.plans.daily import DailyRefresh
 from kerbside.plans.incremental import CallHistory, staged_table, update_staging
 from kerbside.plans.warehouse import MODELS, Warehouse
+from kerbside.reliability.queries import service_daily_scorecard
 from tests import building as b
 from tests.comparing import assert_as_defined, assert_same_rows
 from tests.test_tracking import MORNING, erratic_polls
@@ -152,3 +153,21 @@ def test_the_daily_chain_resumes_at_the_unfinished_stage(spark, tmp_path):
     published = chain.scorecard.version()
     assert_as_defined(queries.scorecard_refresh(spark, landing, output), "scorecard_refresh", landing)
     assert chain.scorecard.version() == published
+
+
+def test_later_deliveries_keep_old_errors_and_correct_old_timetables(spark, tmp_path):
+    def morning(day):
+        return b.series(
+            "A", {b.at(clock, day): [eta and b.at(eta, day) for eta in etas] for clock, etas in MORNING.items()}
+        )
+
+    lake = str(tmp_path / "lake")
+    deliveries = [
+        {"landed_responses": [b.response(row) for row in morning(9)], "reference_pages": DELIVERY["reference_pages"]},
+        {},
+    ]
+    for number, delivery in enumerate(deliveries):
+        tables = CLEAN_TOWN | {"raw_arrivals": morning(0) + morning(6) + morning(7) + morning(8)} | delivery
+        refreshed = queries.scorecard_refresh(spark, b.write_tables(tmp_path / str(number), **tables), lake)
+        assert_same_rows(refreshed.drop("change_type"), service_daily_scorecard(spark, lake))
+    assert b.rows_of(refreshed, "n_scored", "n_over", "change_type") == [(11, 2, "same_counts")] * 5
