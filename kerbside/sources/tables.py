@@ -47,8 +47,8 @@ class Table:
 
     ``schema`` lets a table that was never written be read as empty. ``partition_value`` derives the partition
     column on every write. Rows are first regrouped by it, so that not every task writes a file into every folder;
-    ``regroup=False`` spares that shuffle for bulky rows that come in time order anyway. A write that repeats the
-    latest ``tag`` does nothing, which makes retries safe.
+    ``regroup=False`` spares that shuffle for bulky rows that come in time order anyway. ``rows_per_file`` splits a
+    task's output further. A write that repeats the latest ``tag`` does nothing, which makes retries safe.
     """
 
     def __init__(
@@ -59,6 +59,7 @@ class Table:
         partition_by: str | None = None,
         partition_value: Column | None = None,
         regroup: bool = True,
+        rows_per_file: int | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -66,6 +67,7 @@ class Table:
         self._schema = schema
         self._partition_value = partition_value
         self._regroup = regroup
+        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._layout: dict[str, Any] = {}
         self._commits: dict[int, Commit] = {}
         self._last_folder = max(map(int, _values_in(self.folder.names(), COMMIT)), default=0)
@@ -203,7 +205,7 @@ class Table:
         rows = self._with_partition(rows)
         if self.partition_by and self._regroup:
             rows = rows.hint("rebalance", self.partition_by)
-        rows.write.parquet(self.folder / name, mode="errorifexists", partitionBy=self.partition_by)
+        rows.write.options(**self._options).parquet(self.folder / name, "errorifexists", partitionBy=self.partition_by)
         partitions = _values_in(self.folder.names(name), self.partition_by) if self.partition_by else []
         commit = Commit(
             number, tag, rows.schema.jsonValue(), self.partition_by, partitions, replaces, self._layout | notes

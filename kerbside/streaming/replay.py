@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,14 +12,19 @@ from kerbside.streaming.batches import run_stream
 
 BATCHES_SETTING = "spark.kerbside.replayBatches"
 DEFAULT_BATCHES = 3
+MIN_ROWS_PER_FILE = 2000
 
 
-def _batch_numbers(rows: DataFrame, order: str) -> Column:
-    """Ranges of about equal size, numbered from 0. Equal values of ``order`` stay together."""
-    batches = int(rows.sparkSession.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
+def _cut(rows: DataFrame, order: str, path: str) -> None:
+    """Write ranges of about equal size, each in enough files to occupy every core. Equal values stay together."""
+    spark = rows.sparkSession
+    batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
     position = F.unix_micros(order) if dict(rows.dtypes)[order] == "timestamp" else F.col(order)
-    ends = rows.agg(F.percentile_approx(position, [(n + 1) / batches for n in range(batches)])).first()[0] or []
-    return sum(((position > end).cast("int") for end in ends[:-1]), F.lit(0))
+    levels = [(n + 1) / batches for n in range(batches)]
+    n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(position, levels)).first()
+    batch = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    rows_per_file = max(n_rows // (batches * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
+    Table(spark, path, None, "batch", batch, regroup=False, rows_per_file=rows_per_file).overwrite(rows)
 
 
 class Replay:
@@ -32,9 +37,9 @@ class Replay:
     def __init__(self, rows: DataFrame, order: str, folder: str):
         spark = rows.sparkSession
         self._folder = Folder(spark, folder)
-        waiting = Table(spark, self._folder / "waiting", partition_by="batch", regroup=False)
+        waiting = Table(spark, self._folder / "waiting")
         if not waiting.version():
-            waiting.overwrite(rows.withColumn("batch", _batch_numbers(rows, order)))
+            _cut(rows, order, waiting.folder.path)
         self._waiting = f"waiting/{COMMIT}={waiting.version()}"
         self._batches = sorted(waiting.last_commit().partitions, key=int)
         self._folder.make("landed")

@@ -8,7 +8,7 @@ from kerbside import Table
 from kerbside.cli import main
 from kerbside.registry import all_queries
 from tests import building as b
-from tests.test_plans import CLEAN_TOWN
+from tests.traces import CLEAN_TOWN
 
 pytestmark = pytest.mark.usefixtures("spark")
 

@@ -17,14 +17,8 @@ from kerbside.plans.warehouse import MODELS, Warehouse
 from kerbside.reliability.queries import service_daily_scorecard
 from tests import building as b
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.test_tracking import MORNING, erratic_polls
+from tests.traces import CLEAN_TOWN, MORNING, erratic_polls
 
-CLEAN_TOWN = {
-    "raw_arrivals": b.series("A", MORNING) + b.series("B", MORNING),
-    "raw_reference": [b.stop_record("A"), b.stop_record("B"), *b.route("7A", "ABZ"), b.timetable("7A")],
-    "itinerary_legs": [b.leg(1, "7A", "A", "B")],
-    "watched_stops": b.watching("A", "B", "N"),
-}
 # The first poll closes the gap between stop A's two sessions, and so renumbers the second.
 LATE_POLLS = b.series("A", {"08:12": ["08:26", "08:36"]}) + b.series("N", {"07:00": ["07:02"]}, None)
 DELIVERY = {

@@ -16,7 +16,7 @@ from kerbside.streaming.calls import GapAlerts, LiveTracker
 from kerbside.streaming.requests import RequestFreshness
 from tests import building as b
 from tests.comparing import assert_as_defined, assert_same_rows
-from tests.test_tracking import erratic_polls
+from tests.traces import erratic_polls
 
 QUERIES = queries_of("streaming")
 # The table that each job commits to last in a batch.

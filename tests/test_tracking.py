@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import random
 from datetime import timedelta
 from decimal import Decimal
 
@@ -15,18 +14,7 @@ from kerbside.models.tracking import ALIGNMENT_COLUMNS, POLL_COLUMNS
 from kerbside.operators.slices import TimeSlices
 from tests import building as b
 from tests.comparing import assert_same_rows
-
-MORNING = {
-    "07:30": ["07:33", "07:41", "07:56"],
-    "07:35": ["07:42", "07:57", "07:58"],
-    "07:40": ["07:43", "07:57", "07:59"],
-    "07:45": ["07:58", "07:59:36", "08:12"],
-    "07:50": ["07:58", "07:59:36", "08:12"],
-    "07:57": ["07:58", "07:59:36", "08:12"],
-    "08:02": ["08:12", "08:25", None],
-    "08:07": ["08:25", "08:35", None],
-    "08:17": ["08:26", "08:36", None],
-}
+from tests.traces import MORNING, erratic_polls
 
 # Polls, and the (session, bus, sightings, outcome) of the calls that they give.
 EDGE_CASES = {
@@ -137,21 +125,6 @@ def test_period_bounds_and_local_weekdays(spark):
     ) == sorted(expected)
 
 
-def erratic_polls(seed: int) -> list[dict]:
-    rng, polls = random.Random(seed), []
-    for stop in "AB":
-        now = b.at("07:00")
-        for _ in range(250):
-            now += timedelta(minutes=rng.choice([1, 1, 2, 5, 7, 8, 40]))
-            queues = [
-                [rng.choice([None, *[now + timedelta(minutes=rng.randint(0, 25))] * 3]) for _ in range(3)]
-                for _ in range(3)
-            ]
-            polls.append(b.poll(stop, now, *[b.service(rng.choice(["1", "2", None]), *queue) for queue in queues]))
-    rng.shuffle(polls)
-    return polls
-
-
 @pytest.mark.parametrize("minutes", [1, 13, 240])
 def test_slicing_changes_nothing(spark, minutes):
     whole = b.models_of(spark, raw_arrivals=erratic_polls(minutes))
