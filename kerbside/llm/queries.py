@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.llm.class_lm import ClassBigramModel
+from kerbside.llm.content_archive import ContentArchive
 from kerbside.llm.curriculum import Curriculum, deal_schedules, plan_curriculum
-from kerbside.llm.frames import read_table
+from kerbside.llm.decontamination import Decontaminator
+from kerbside.llm.frames import in_fold, read_table
 from kerbside.llm.jaccard import JaccardJoin
+from kerbside.llm.neighbours import CurveSearch
+from kerbside.llm.pseudonyms import pseudonymize
 from kerbside.llm.sharding import ShardMaps, number_in_shards, record_size
+from kerbside.llm.toxicity import ToxicityModel
+from kerbside.llm.warc import header_field, response_records, sha1_base32, split_records
 from kerbside.sources.scratch import output_folder
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: heavy sources give way to light ones.
 SCHEDULE_CYCLE = ((7, 5, 3), (1, 3, 1), (0, 0.5, 3))
 N_SHARDS = 24
+# Spark hides the values of settings with "secret" in their name.
+KEY_SETTING = "spark.kerbside.pseudonymSecret"
+EXAMPLE_KEY = "public example key"
 
 
 def standard_curriculum(docs: DataFrame) -> Curriculum:
@@ -45,3 +57,62 @@ def shard_layout(spark: SparkSession, data_dir: str, output: str | None = None)
     return number_in_shards(assigned).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "virtual_slot"
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, holding a fifth of the labels out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(5, 0)
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.scores(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def class_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class bigram model learnt from six sevenths of them."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(7, 2)
+    scores = ClassBigramModel.fit(docs.where(~held_out)).scores(docs)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the five nearest of all vectors for each whose id is divisible by 50."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return CurveSearch(k=5).neighbours(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the benchmark items that documents contain, with up to a fifth of their words edited."""
+    return Decontaminator().leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every document, with the key that the session names in ``KEY_SETTING``."""
+    key = spark.conf.get(KEY_SETTING, EXAMPLE_KEY)
+    if key == EXAMPLE_KEY:
+        logging.getLogger(__name__).warning("%s is not set: anyone can reverse these pseudonyms", KEY_SETTING)
+    return pseudonymize(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive every page as a WARC record, rebuild the records from the archive and describe what they hold."""
+    archive = ContentArchive(spark, f"{output_folder(spark, output)}/pages")
+    archive.store(response_records(read_table(spark, data_dir, "pages")))
+    record_type = header_field("warc_head", "WARC-Type")
+    restored = split_records(archive.originals()).select(
+        "record_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        sha1_base32(F.col("payload")).alias("payload_digest"),
+        record_type.alias("stored_as"),
+    )
+    revisits = split_records(archive.revisits()).select(
+        "record_id",
+        F.substring_index(header_field("warc_head", "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
+        record_type.alias("exported_as"),
+        "refers_to",
+    )
+    return restored.join(revisits.distinct(), ["record_id", "payload_digest"], "left").selectExpr(
+        "record_id AS page_id",
+        "payload_bytes",
+        "payload_digest",
+        "coalesce(exported_as, stored_as) AS record_type",
+        "refers_to",
+    )
