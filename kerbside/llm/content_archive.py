@@ -54,37 +54,29 @@ class ContentArchive:
 
     def originals(self) -> DataFrame:
         """``record_id`` and ``record``, byte for byte as stored. A missing or altered payload is an error."""
+        return self._restore(self.table("headers"))
+
+    def _restore(self, headers: DataFrame) -> DataFrame:
         intact = F.when(F.unhex(F.sha2("payload", 256)) == F.col("digest"), F.col("payload"))
         payloads = self.table("payloads").withColumn("payload", intact)
         lost = F.raise_error(F.format_string("the payload of record %s is missing or altered", "record_id"))
         record = join_record(F.col("warc_head"), F.col("http_head"), F.coalesce("payload", lost))
-        return self.table("headers").join(payloads, "digest", "left").select("record_id", record.alias("record"))
+        return headers.join(payloads, "digest", "left").select("record_id", record.alias("record"))
 
-    def revisits(self, min_bytes: int = 0) -> DataFrame:
-        """``record_id``, ``refers_to`` and a revisit ``record`` for each response that repeats an earlier payload.
+    def deduplicated(self, min_bytes: int = 0) -> DataFrame:
+        """The records for export to WARC files, in which a response that repeats a payload becomes a revisit.
 
         Of responses with equal payloads of at least ``min_bytes``, the one with the smallest id is the original.
-        Records without an id neither revisit nor are revisited. Only the headers are read.
+        Records without an id neither revisit nor are revisited.
         """
-        responses = self.table("headers").where(
-            (header_field("warc_head", "WARC-Type") == "response")
-            & (F.col("payload_bytes") >= min_bytes)
-            & F.isnotnull("record_id")
-        )
+        is_response = header_field("warc_head", "WARC-Type") == "response"
+        may_revisit = is_response & (F.col("payload_bytes") >= min_bytes) & F.isnotnull("record_id")
         first = F.min(F.struct("record_id", header_field("warc_head", "WARC-Record-ID").alias("warc_id")))
-        originals = responses.groupBy("digest").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
-        head = revisit_head(F.col("warc_head"), F.col("http_head"), F.col("first.warc_id"))
-        return (
-            responses.join(broadcast_if_small(originals, BROADCAST_DIGESTS), "digest")
-            .where("record_id <> first.record_id")
-            .select(
-                "record_id",
-                F.col("first.record_id").alias("refers_to"),
-                join_record(head, F.col("http_head"), F.lit(b"")).alias("record"),
-            )
-        )
+        headers = self.table("headers")
+        repeated = headers.where(may_revisit).groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
+        headers = headers.join(broadcast_if_small(repeated.where("n > 1"), BROADCAST_DIGESTS), "digest", "left")
 
-    def deduplicated(self, min_bytes: int = 0) -> DataFrame:
-        """The records for export to WARC files, with revisits in the place of the ids that repeat a payload."""
-        revisits = self.revisits(min_bytes).drop("refers_to")
-        return self.originals().join(revisits, "record_id", "left_anti").unionByName(revisits)
+        revisits = (may_revisit & (F.col("record_id") != F.col("first.record_id"))).eqNullSafe(True)
+        head = revisit_head(F.col("warc_head"), F.col("http_head"), F.col("first.warc_id"))
+        record = join_record(head, F.col("http_head"), F.lit(b"")).alias("record")
+        return self._restore(headers.where(~revisits)).union(headers.where(revisits).select("record_id", record))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.class_lm import ClassBigramModel
@@ -17,7 +17,14 @@ from kerbside.llm.neighbours import CurveSearch
 from kerbside.llm.pseudonyms import pseudonymize
 from kerbside.llm.sharding import ShardMaps, number_in_shards, record_size
 from kerbside.llm.toxicity import ToxicityModel
-from kerbside.llm.warc import header_field, response_records, sha1_base32, split_records
+from kerbside.llm.warc import (
+    header_field,
+    read_warc_files,
+    response_records,
+    sha1_base32,
+    split_records,
+    write_warc_files,
+)
 from kerbside.sources.scratch import output_folder
 
 # Weights at the start, middle and end of training. They average 5, 2 and 1: heavy sources give way to light ones.
@@ -93,26 +100,25 @@ def pseudonymized_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Archive every page as a WARC record, rebuild the records from the archive and describe what they hold."""
-    archive = ContentArchive(spark, f"{output_folder(spark, output)}/pages")
-    archive.store(response_records(read_table(spark, data_dir, "pages")))
+    """Archive every page as a WARC record, export the archive as WARC files and describe what those hold."""
+    folder = output_folder(spark, output)
+    archive = ContentArchive(spark, f"{folder}/pages").store(response_records(read_table(spark, data_dir, "pages")))
+    write_warc_files(archive.deduplicated(), f"{folder}/warc")
+
+    def named_in(field: str) -> Column:
+        return F.substring_index(header_field("warc_head", field), ":", -1)
+
+    def page_in(field: str) -> Column:
+        return F.btrim(named_in(field), F.lit(">")).try_cast("long")
+
     record_type = header_field("warc_head", "WARC-Type")
-    restored = split_records(archive.originals()).select(
-        "record_id",
-        F.length("payload").cast("long").alias("payload_bytes"),
-        sha1_base32(F.col("payload")).alias("payload_digest"),
-        record_type.alias("stored_as"),
-    )
-    revisits = split_records(archive.revisits()).select(
-        "record_id",
-        F.substring_index(header_field("warc_head", "WARC-Payload-Digest"), ":", -1).alias("payload_digest"),
-        record_type.alias("exported_as"),
-        "refers_to",
-    )
-    return restored.join(revisits.distinct(), ["record_id", "payload_digest"], "left").selectExpr(
-        "record_id AS page_id",
-        "payload_bytes",
-        "payload_digest",
-        "coalesce(exported_as, stored_as) AS record_type",
-        "refers_to",
+    has_payload = record_type == "response"
+    size = F.when(has_payload, F.length("payload")).otherwise(header_field("http_head", "Content-Length").cast("long"))
+    digest = F.when(has_payload, sha1_base32(F.col("payload"))).otherwise(named_in("WARC-Payload-Digest"))
+    return split_records(read_warc_files(spark, f"{folder}/warc")).select(
+        page_in("WARC-Record-ID").alias("page_id"),
+        size.alias("payload_bytes"),
+        digest.alias("payload_digest"),
+        record_type.alias("record_type"),
+        page_in("WARC-Refers-To").alias("refers_to"),
     )

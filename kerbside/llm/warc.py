@@ -39,6 +39,7 @@ REVISIT_FIELDS = (
     "WARC-Refers-To: %s\r\n"
     "Content-Length: %d\r\n\r\n"
 )
+RECORDS_PER_FILE = 10_000
 RECORDS_PER_BATCH = 256
 
 
@@ -104,9 +105,9 @@ def revisit_head(warc_head: Column, http_head: Column, original_id: Column) -> C
 
 
 def write_warc_files(records: DataFrame, folder: str, compression: str = "gzip") -> None:
-    """Write each partition's records as one WARC file in the new ``folder``."""
+    """Write the records as WARC files of at most ``RECORDS_PER_FILE`` in the new ``folder``."""
     lines = records.where("record IS NOT NULL").select(F.col("record").cast("string"))
-    lines.write.text(folder, compression=compression, lineSep=BLANK_LINE)
+    lines.write.option("maxRecordsPerFile", RECORDS_PER_FILE).text(folder, compression=compression, lineSep=BLANK_LINE)
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
