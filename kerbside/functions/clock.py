@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,6 +27,15 @@ def micros(span: timedelta) -> int:
     return span // timedelta(microseconds=1)
 
 
+def epoch_micros(moment: datetime) -> int:
+    """Microseconds since 1970. A time without a zone is taken as UTC."""
+    return micros(moment.replace(tzinfo=moment.tzinfo or UTC) - datetime.fromtimestamp(0, UTC))
+
+
+def instant(moment: datetime) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(moment)).cast("long"))
+
+
 def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.unix_micros(end) - F.unix_micros(start)
 

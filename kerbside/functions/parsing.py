@@ -20,19 +20,43 @@ CLOCK_TIME = r"^(?:[01]\d|2[0-3])[0-5]\d\z"
 # Frequency texts which say that the service does not run in the period.
 NOT_RUNNING = ("", "-", "00-00")
 
+STRING_CONTENT = r'(?:[^"\\\x00-\x1F]++|\\.)*+'
+# No other JSON value begins with this letter.
+STRING_MARK = "s"
 STANDARD_JSON = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'"
 
 
 def read_json(text: str, ddl_type: str) -> str:
     """The one JSON value in ``text`` as ``ddl_type``; null if the text is anything else.
 
-    ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken one.
-    Parsing the text as the only element of an array exposes both.
+    ``from_json`` alone ignores whatever follows the first value and salvages parts of a broken one. So the text is
+    parsed as the first member of an object that must have exactly one more. Both are named after a hash of the
+    text, so a text that closes the object itself cannot supply them.
     """
-    wrapped = f"""concat('{{"docs":[', {text}, ']}}')"""
+    name = f"string(xxhash64({text}))"
+    wrapped = f"""concat('{{"docs":{{"', {name}, '":', {text}, ',"', {name}, '.":null}}}}')"""
     options = f"map({STANDARD_JSON}, 'columnNameOfCorruptRecord', 'misfit')"
-    parsed = f"from_json({wrapped}, 'docs array<{ddl_type}>, misfit string', {options})"
-    return f"get(filter(array({parsed}), found -> found.misfit IS NULL AND size(found.docs) = 1), 0).docs[0]"
+    parsed = f"from_json({wrapped}, 'docs map<string, {ddl_type}>, misfit string', {options})"
+    is_whole = f"found.misfit IS NULL AND map_keys(found.docs) = array({name}, {name} || '.')"
+    return f"map_values(get(filter(array({parsed}), found -> {is_whole}), 0).docs)[0]"
+
+
+def mark_strings(text: str) -> str:
+    """JSON with ``STRING_MARK`` at the start of every string, names included.
+
+    A value that is read as text loses its quotes; the mark still tells ``"1"`` from ``1``.
+    """
+    return f"""regexp_replace({text}, r'"({STRING_CONTENT})"', '"{STRING_MARK}$1"')"""
+
+
+def unmarked_json(value: str) -> str:
+    """The JSON of a value that was read as text from :func:`mark_strings`."""
+    quoted = f"to_json(array(substr({value}, 2)))"
+    return f"""CASE
+        WHEN {value} IS NULL THEN 'null'
+        WHEN startswith({value}, '{STRING_MARK}') THEN substr({quoted}, 2, length({quoted}) - 2)
+        ELSE regexp_replace({value}, r'"{STRING_MARK}({STRING_CONTENT})"', '"$1"')
+    END"""
 
 
 def salvage_json(text: str, ddl_type: str) -> str:

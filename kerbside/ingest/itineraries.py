@@ -13,6 +13,7 @@ from kerbside.sources.tables import Table
 
 COLUMNS = column_types(ITINERARY_FILE)
 UPLOAD = ["upload_id", "commuter_id", "uploaded_at"]
+VERSION_SCHEMA = "upload_id bigint, commuter_id bigint, uploaded_at timestamp, bucket int"
 
 # RFC 4180: a field is either quoted, and may then hold commas, line breaks and doubled quotes, or it is bare.
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
@@ -63,7 +64,10 @@ def screen_uploads(lines: DataFrame) -> DataFrame:
 
 
 def load_itineraries(inputs: Inputs, folder: str) -> Table:
-    """Replace each commuter's legs with their newest valid file, and list invalid files in ``rejected_uploads``."""
+    """Replace each commuter's legs with their newest valid file, and list invalid files in ``rejected_uploads``.
+
+    ``itinerary_versions`` remembers each commuter's newest file, so an older one that comes later changes nothing.
+    """
     schema = f"{SCHEMAS['itinerary_legs']}, upload_id bigint, bucket int"
     table = Table.bucketed(inputs.spark, f"{folder}/itinerary_legs", schema, "commuter_id")
     if "itinerary_legs" in inputs:
@@ -72,11 +76,18 @@ def load_itineraries(inputs: Inputs, folder: str) -> Table:
     lines = checkpoint(parse_uploads(inputs["itinerary_uploads"]))
     files = screen_uploads(lines)
     set_aside(files.where("reason IS NOT NULL"), Table(inputs.spark, f"{folder}/rejected_uploads"))
-    newest = checkpoint(
-        files.where("reason IS NULL")
+    valid = files.where("reason IS NULL").select(*UPLOAD)
+    versions = Table.bucketed(inputs.spark, f"{folder}/itinerary_versions", VERSION_SCHEMA, "commuter_id")
+    known = versions.read(versions.partitions_of(valid)).join(valid, "commuter_id", "left_semi").select(*UPLOAD)
+    winners = checkpoint(
+        valid.union(known)
         .groupBy("commuter_id")
-        .agg(F.max(F.struct("uploaded_at", "upload_id"))["upload_id"].alias("upload_id"))
+        .agg(F.max(F.struct("uploaded_at", "upload_id")).alias("newest"))
+        .select("newest.upload_id", "commuter_id", "newest.uploaded_at")
     )
+    versions.merge(winners, winners.select("commuter_id"))
+
+    newest = checkpoint(winners.join(valid, UPLOAD, "left_semi"))
     legs = lines.where("line_no > 0").join(newest, newest.columns).select("commuter_id", *COLUMNS, "upload_id")
     table.merge(legs, newest.select("commuter_id"))
     return table

@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.parsing import read_json
+from kerbside.functions.parsing import STRING_MARK, mark_strings, read_json, unmarked_json
 from kerbside.models import feed, staging
 from kerbside.operators.joins import union_all
 from kerbside.rules import LINE
-from kerbside.sources.inputs import Inputs
+from kerbside.sources.inputs import Inputs, signature_of
 from kerbside.sources.schemas import SCHEMAS
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, spool
 from kerbside.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -33,14 +33,20 @@ def reference_table(spark: SparkSession, folder: str) -> Table:
 
 
 def open_reference(inputs: Inputs, folder: str) -> Table:
-    """The reference table in ``folder``. On first use it starts as a copy of the input table, if there is one."""
+    """The reference table in ``folder``. An input table that it has not seen yet replaces its rows."""
     table = reference_table(inputs.spark, folder)
-    table.create_if_absent(inputs["raw_reference"] if "raw_reference" in inputs else table.read())
+    if "raw_reference" in inputs:
+        given = inputs["raw_reference"]
+        if (seen := signature_of(given)) != table.note("input"):
+            table.overwrite(given, input=seen)
+    table.create_if_absent(table.read())
     return table
 
 
-def _records(element_type: str) -> Column:
-    return F.expr(read_json("body", f"struct<value: array<{element_type}>>"))["value"]
+def _records() -> Column:
+    """A page's records with their strings marked; null unless it is an object with a ``value`` array."""
+    member = f"{STRING_MARK}value"
+    return F.expr(read_json(mark_strings("body"), f"struct<{member}: array<string>>"))[member]
 
 
 def choose_pages(pages: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
@@ -53,7 +59,7 @@ def choose_pages(pages: DataFrame, page_rows: int = PAGE_ROWS) -> DataFrame:
     download = Window.partitionBy(*DOWNLOAD)
     return (
         pages.where(F.col("dataset").isin(*feed.DATASETS))
-        .withColumn("n_records", F.array_size(_records("string")))
+        .withColumn("n_records", F.array_size(_records()))
         .groupBy(*DOWNLOAD, "skip_rows")
         .agg(F.expr(f"min({good_id}) AS page_id"), F.expr(f"min_by(n_records, {good_id}) AS n_records"))
         .withColumn("ends_at", F.expr("min(if(n_records = 0, skip_rows, NULL))").over(download))
@@ -74,13 +80,18 @@ def refreshed_reference(pages: DataFrame, stored: DataFrame) -> DataFrame | None
     if any(n_incomplete.values()):
         log.warning("network left as it was; downloads that lack a page: %s", n_incomplete)
         return None
-    records = pages.join(chosen.where("is_needed").select("page_id"), "page_id").select(
-        "dataset", F.explode(_records("variant")).alias("record")
-    )
-    loaded_at = pages.agg(F.max("fetched_at")).scalar()
-    new = records.select(
-        "dataset", loaded_at.alias("loaded_at"), F.coalesce(F.to_json("record"), F.lit("null")).alias("payload")
+    new = spool(
+        pages.join(chosen.where("is_needed").select("page_id"), "page_id")
+        .select("dataset", F.explode(_records()).alias("record"))
+        .select(
+            "dataset",
+            pages.agg(F.max("fetched_at")).scalar().alias("loaded_at"),
+            F.expr(unmarked_json("record")).alias("payload"),
+        )
     )
+    n_listed, n_read = chosen.where("is_needed").agg(F.sum("n_records")).first()[0] or 0, new.count()
+    if n_read != n_listed:
+        raise ValueError(f"the pages list {n_listed} records but {n_read} were read; the network is left as it was")
     return stored.where(~F.col("dataset").isin(list(n_incomplete))).unionByName(new)
 
 

@@ -12,7 +12,7 @@ from kerbside.functions.clock import utc_date
 from kerbside.models import feed
 from kerbside.operators.joins import union_all
 from kerbside.rules import POLL
-from kerbside.sources.inputs import Inputs
+from kerbside.sources.inputs import Inputs, signature
 from kerbside.sources.rejects import set_aside
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.scratch import checkpoint
@@ -37,14 +37,33 @@ def raw_table(spark: SparkSession, folder: str) -> Table:
 
 
 def open_history(inputs: Inputs, folder: str) -> Table:
-    """The raw table in ``folder``. On first use it starts as a copy of the input history, if there is one."""
+    """The raw table in ``folder``, with every poll of the input history, if there is one.
+
+    The table notes a signature of each date of the input, and only dates whose signature changed are searched for
+    polls that it lacks. Those get new ids, like any rows that are appended.
+    """
     table = raw_table(inputs.spark, folder)
+    nothing = table.read(as_of=0).drop("poll_date")
+    given = inputs["raw_arrivals"] if "raw_arrivals" in inputs else nothing
+    by_date = dict(given.groupBy(utc_date("polled_at").cast("string")).agg(signature(*POLL)).collect())
+    seen = table.note("input", {})
     if not table.version():
-        history = [inputs["raw_arrivals"]] if "raw_arrivals" in inputs else []
-        table.overwrite(union_all([table.read().drop("poll_date"), *history]))
+        table.overwrite(union_all([nothing, given]), input=by_date)
+    elif changed := [day for day in by_date if by_date[day] != seen.get(day)]:
+        missing = given.where(utc_date("polled_at").cast("string").isin(changed)).join(
+            table.read(changed), list(POLL), "left_anti"
+        )
+        _append(table, union_all([nothing, missing]), None, input=seen | by_date)
     return table
 
 
+def _append(table: Table, rows: DataFrame, tag: str | None, **notes: object) -> None:
+    """Append rows under ids above all stored ones. Only the latest commit is read to find the highest."""
+    newest = table.read(after=table.version() - 1).agg(F.max("id")).first()[0]
+    last_id = max(newest or 0, table.note("earlier_ids", 0))
+    table.append(rows.withColumn("id", F.monotonically_increasing_id() + last_id + 1), tag, earlier_ids=last_id, **notes)
+
+
 def screen_responses(landed: DataFrame, watched: DataFrame) -> DataFrame:
     """One row per response, without its body. ``reason`` says why it cannot be saved, if it has a fault of its own."""
     listed = watched.select("collector_id", "bus_stop_code", F.lit(True).alias("is_watched")).distinct()
@@ -80,22 +99,14 @@ def first_writes(screened: DataFrame, stored: DataFrame) -> DataFrame:
 def append_snapshots(table: Table, landed: DataFrame, screened: DataFrame, tag: str | None = None) -> None:
     """Save the first writes among ``screened`` in one commit. Only the dates they fall on are searched for repeats."""
     stored = table.read(table.partitions_of(screened))
-    newest = next((commit.number for commit in table.commits() if commit.partitions), 1)
-    last_id = table.read(after=newest - 1).agg(F.max("id")).first()[0] or 0
     saved = (
         landed.join(first_writes(screened, stored), "response_id")
         .distinct()
-        .select(
-            (F.monotonically_increasing_id() + last_id + 1).alias("id"),
-            "polled_at",
-            "bus_stop_code",
-            F.col("body").alias("payload"),
-            "collector_id",
-            "response_id",
-            "landed_at",
+        .selectExpr(
+            "0L AS id", "polled_at", "bus_stop_code", "body AS payload", "collector_id", "response_id", "landed_at"
         )
     )
-    table.append(saved, tag)
+    _append(table, saved, tag)
 
 
 def ingest_snapshots(inputs: Inputs, folder: str) -> Table:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.session import apply_defaults
 from kerbside.sources.schemas import SCHEMAS, column_types
@@ -14,6 +15,16 @@ from kerbside.sources.tables import Table
 DataDir = str | Sequence[str]
 
 
+def signature(*columns: str) -> Column:
+    """An aggregate that changes with the values of these columns, whatever the order of the rows."""
+    return F.hex(F.xxhash64(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))))
+
+
+def signature_of(rows: DataFrame, *columns: str) -> str:
+    """A short name for what ``rows`` holds, by which a job tells new input from input that it has taken in."""
+    return rows.agg(signature(*(columns or rows.columns))).first()[0]
+
+
 class Inputs:
     """Input tables by name, as in ``inputs["raw_arrivals"]``.
 
@@ -31,6 +42,9 @@ class Inputs:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def replacing(self, **tables: DataFrame) -> Inputs:
+        return Inputs(self.spark, self.folders, **self._tables | tables)
+
     def __contains__(self, name: str) -> bool:
         try:
             return self[name] is not None

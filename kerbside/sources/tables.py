@@ -1,14 +1,15 @@
 """Parquet tables whose changes become visible whole or not at all.
 
 Every write goes to a new ``commit=N`` folder, and readers ignore that folder until its marker file exists.
-Nothing is changed in place or deleted, so a job that stops half way leaves the table as it was, and a
-reader that has started is never disturbed. A table must have one writer at a time.
+A marker lists all folders that make up the table, so a reader opens only the newest. Nothing is changed in place
+or deleted: a job that stops half way leaves the table as it was, and a reader that has started is never disturbed.
+A table must have one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from collections.abc import Iterable
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,15 +28,23 @@ DEFAULT_BUCKETS = 8
 
 @dataclass(frozen=True)
 class Commit:
-    """One finished write. ``replaces`` names the earlier partitions it hides; ``None`` hides everything."""
+    """The table after one finished write.
 
-    number: int
-    tag: str | None
-    schema: dict[str, Any]
-    partition_by: str | None
-    partitions: list[str]
-    replaces: list[str] | None
-    notes: dict[str, Any]
+    ``live`` names the commits that hold each partition's rows (under ``""`` without partitions), and
+    ``rewritten`` is the latest commit that did more than append.
+    """
+
+    number: int = 0
+    rewritten: int = 0
+    tag: str | None = None
+    schema: dict[str, Any] | None = None
+    partition_by: str | None = None
+    live: dict[str, list[int]] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    @property
+    def partitions(self) -> list[str]:
+        return sorted(filter(None, self.live))
 
 
 def _values_in(names: Iterable[str], column: str) -> list[str]:
@@ -69,7 +78,7 @@ class Table:
         self._regroup = regroup
         self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         self._layout: dict[str, Any] = {}
-        self._commits: dict[int, Commit] = {}
+        self._last_read = Commit()
         self._last_folder = max(map(int, _values_in(self.folder.names(), COMMIT)), default=0)
 
     @classmethod
@@ -81,31 +90,27 @@ class Table:
         table._layout = {"buckets": buckets}
         return table
 
-    def commits(self, after: int = 0, as_of: int | None = None) -> Iterator[Commit]:
-        """Finished writes, newest first. Markers are read only as far back as the caller looks."""
-        for number in range(self._newest_folder() if as_of is None else as_of, after, -1):
+    def last_commit(self, as_of: int | None = None) -> Commit:
+        """The newest finished write up to version ``as_of``, or an empty one."""
+        for number in range(self._newest_folder() if as_of is None else as_of, 0, -1):
             marker = f"{COMMIT}={number}/{MARKER}"
-            if number not in self._commits and self.folder.exists(marker):
-                self._commits[number] = Commit(**self.folder.read_marker(marker))
-            if number in self._commits:
-                yield self._commits[number]
-
-    def last_commit(self, as_of: int | None = None) -> Commit | None:
-        return next(self.commits(as_of=as_of), None)
+            if number != self._last_read.number and self.folder.exists(marker):
+                self._last_read = Commit(**self.folder.read_marker(marker))
+            if number == self._last_read.number:
+                return self._last_read
+        return Commit()
 
     def version(self) -> int:
         """Number of the latest commit; 0 for a table that was never written."""
-        last = self.last_commit()
-        return last.number if last else 0
+        return self.last_commit().number
 
     def note(self, name: str, default: Any = None) -> Any:
-        """A value that the latest write recorded with its rows, such as how far it had read its input."""
-        last = self.last_commit()
-        return last.notes.get(name, default) if last else default
+        """The latest value that a write recorded with its rows, such as how far it had read its input."""
+        return self.last_commit().notes.get(name, default)
 
     def has(self, tag: str | None) -> bool:
         """Whether the latest tagged write has this tag."""
-        return tag is not None and tag == next((commit.tag for commit in self.commits() if commit.tag), None)
+        return tag is not None and tag == self.last_commit().tag
 
     def read(
         self,
@@ -116,10 +121,15 @@ class Table:
     ) -> DataFrame:
         """The rows at version ``as_of``, optionally only some partitions or those written ``after`` a version."""
         last = self.last_commit(as_of)
-        if last is None and self._schema is None:
+        if last.schema is None and self._schema is None:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        schema = StructType.fromJson(last.schema) if last else as_struct(self._schema)
-        paths = self._live_paths(self.commits(after, last.number if last else 0), partitions)
+        schema = StructType.fromJson(last.schema) if last.schema else as_struct(self._schema)
+        paths = [
+            self.folder / (f"{COMMIT}={number}/{last.partition_by}={value}" if value else f"{COMMIT}={number}")
+            for value in (last.live if partitions is None else sorted(set(map(str, partitions))))
+            for number in last.live.get(value, [])
+            if number > after
+        ]
         stored = StructType([*schema, StructField(COMMIT, LongType())])
         if paths:
             rows = self.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
@@ -129,7 +139,7 @@ class Table:
 
     def appended_between(self, after: int, as_of: int) -> DataFrame | None:
         """The rows added between two versions, or ``None`` if a reader has to start from the whole table."""
-        only_appends = all(commit.replaces == [] for commit in self.commits(after, as_of))
+        only_appends = self.last_commit(as_of).rewritten <= after
         return self.read(after=after, as_of=as_of) if after and only_appends else None
 
     def overwrite(self, rows: DataFrame, tag: str | None = None, **notes: Any) -> None:
@@ -151,11 +161,11 @@ class Table:
     def merge(self, rows: DataFrame, stale: DataFrame, tag: str | None = None, **notes: Any) -> None:
         """Drop the stored rows that equal a row of ``stale`` in its columns, and add ``rows``.
 
-        Only the partitions that either frame touches are rewritten. Both frames are read twice.
+        Only the partitions that ``stale`` touches are rewritten. It is read twice.
         """
         if self.has(tag):
             return
-        touched = self.partitions_of(rows, stale)
+        touched = self.partitions_of(stale)
         kept = join_null_safe(self.read(touched), stale, stale.columns, "left_anti")
         self.overwrite_partitions(kept.unionByName(self._with_partition(rows)), touched, tag, **notes)
 
@@ -168,9 +178,8 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Commit folders with no current rows. Their data files may go once no older reader is running."""
-        live = self._live_paths(self.commits(), None)
-        folders = (self.folder / f"{COMMIT}={number}" for number in _values_in(self.folder.names(), COMMIT))
-        return [folder for folder in folders if not any(f"{path}/".startswith(f"{folder}/") for path in live)]
+        live = {str(number) for numbers in self.last_commit().live.values() for number in numbers}
+        return [self.folder / f"{COMMIT}={n}" for n in _values_in(self.folder.names(), COMMIT) if n not in live]
 
     def _newest_folder(self) -> int:
         while self.folder.exists(f"{COMMIT}={self._last_folder + 1}"):
@@ -182,33 +191,27 @@ class Table:
             return rows
         return rows.withColumn(self.partition_by, self._partition_value)
 
-    def _live_paths(self, commits: Iterable[Commit], partitions: Iterable[Any] | None) -> list[str]:
-        wanted = None if partitions is None else set(map(str, partitions))
-        paths, hidden = [], set()
-        for commit in commits:
-            root = self.folder / f"{COMMIT}={commit.number}"
-            live = [value for value in commit.partitions if value not in hidden and (wanted is None or value in wanted)]
-            if commit.partition_by is None or (live and live == commit.partitions):
-                paths.append(root)
-            else:
-                paths.extend(f"{root}/{commit.partition_by}={value}" for value in live)
-            if commit.replaces is None:
-                break
-            hidden.update(commit.replaces)
-        return paths
-
     def _write(self, rows: DataFrame, replaces: list[str] | None, tag: str | None, notes: dict[str, Any]) -> None:
         if self.has(tag):
             return
-        number = self._newest_folder() + 1
+        last, number = self.last_commit(), self._newest_folder() + 1
         name = f"{COMMIT}={number}"
         rows = self._with_partition(rows)
         if self.partition_by and self._regroup:
             rows = rows.hint("rebalance", self.partition_by)
         rows.write.options(**self._options).parquet(self.folder / name, "errorifexists", partitionBy=self.partition_by)
-        partitions = _values_in(self.folder.names(name), self.partition_by) if self.partition_by else []
+
+        live = {} if replaces is None else {value: held for value, held in last.live.items() if value not in replaces}
+        for value in _values_in(self.folder.names(name), self.partition_by) if self.partition_by else [""]:
+            live[value] = [*live.get(value, []), number]
         commit = Commit(
-            number, tag, rows.schema.jsonValue(), self.partition_by, partitions, replaces, self._layout | notes
+            number=number,
+            rewritten=last.rewritten if replaces == [] else number,
+            tag=tag or last.tag,
+            schema=rows.schema.jsonValue(),
+            partition_by=self.partition_by,
+            live=live,
+            notes=last.notes | self._layout | notes,
         )
         self.folder.write_marker(f"{name}/{MARKER}", asdict(commit))
-        self._commits[number] = commit
+        self._last_read = commit
