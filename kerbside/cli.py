@@ -151,6 +151,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session(args.master)
     if args.command == "follow":
         job = jobs.JOBS[args.job](jobs.inbox(spark, args.inbox), Inputs(spark, args.input), args.output)
-        run_stream(spark, job.writer, args.every)
+        run_stream(job.writer, args.every)
         return 0
     return _deliver(spark, args)

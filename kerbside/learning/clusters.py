@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.stats import share, variation
@@ -15,10 +13,11 @@ from kerbside.sources.scratch import checkpoint
 TRAITS = ("ghost_rate", "mean_abs_error_minutes", "headway_cv")
 KINDS = 4
 MIN_HEADWAYS = 20
-SERVICES_PER_TASK = 100_000
-# A fit that leaves more of the variance than this unexplained is tried again from other starting points.
-GOOD_FIT = 0.55
-SEEDS = (1, 2, 3)
+# Fits from different starting centres share each pass over the services, and the tightest wins.
+N_FITS = 8
+MAX_PASSES = 30
+# Standardised traits are held in whole steps of this size, so that sums do not depend on the order of the rows.
+STEP = 1e-4
 
 
 def service_traits(call_errors: DataFrame, slices: TimeSlices, min_headways: int = MIN_HEADWAYS) -> DataFrame:
@@ -43,7 +42,7 @@ def service_traits(call_errors: DataFrame, slices: TimeSlices, min_headways: int
 
 
 def cluster_services(traits: DataFrame, kinds: int = KINDS) -> DataFrame:
-    """Add a ``cluster_id`` from k-means over the standardised traits."""
+    """Add a ``cluster_id`` from k-means over the standardised traits. It depends on their values alone."""
     traits = checkpoint(traits)
     spreads = [
         F.expr(f"struct(avg({name}) AS mean, if(min({name}) < max({name}), stddev_pop({name}), NULL) AS sd)")
@@ -53,19 +52,36 @@ def cluster_services(traits: DataFrame, kinds: int = KINDS) -> DataFrame:
     if not any(scale.sd for scale in scales):
         return traits.withColumn("cluster_id", F.lit(0))
 
-    standard = [F.round((F.col(name) - scale.mean) / scale.sd, 9) for name, scale in zip(TRAITS, scales) if scale.sd]
-    # The starting centres are sampled per partition, so the layout must follow from the rows alone.
-    points = checkpoint(
-        traits.withColumn("features", array_to_vector(F.array(*standard)))
-        .repartition(n_services // SERVICES_PER_TASK + 1, "service_no")
-        .sortWithinPartitions("service_no")
-    )
-    fits = []
-    for seed in SEEDS:
-        fits.append(KMeans(k=kinds, seed=seed, predictionCol="cluster_id").fit(points))
-        if fits[-1].summary.trainingCost <= GOOD_FIT * n_services * len(standard):
+    standard = [(F.col(name) - scale.mean) / scale.sd for name, scale in zip(TRAITS, scales) if scale.sd]
+    points = traits.withColumn("point", F.array(*[F.round(value / STEP).cast("long") for value in standard]))
+    return points.withColumn("cluster_id", _nearest(F.lit(_fit(points, kinds)))).drop("point")
+
+
+def _nearest(centres: Column) -> Column:
+    def distance(centre: Column) -> Column:
+        return F.aggregate(F.zip_with("point", centre, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b)
+
+    return F.array_min(F.transform(centres, lambda centre, n: F.struct(distance(centre), n.alias("n"))))["n"]
+
+
+def _fit(points: DataFrame, kinds: int) -> list[list[float]]:
+    """Lloyd's passes, from the distinct points with the smallest hashes."""
+    drawn = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").take(kinds * N_FITS)
+    starts = [[float(value) for value in row.point] for row in drawn]
+    fits = [starts[first : first + kinds] for first in range(0, max(len(starts) - kinds, 0) + 1, kinds)]
+    totals = F.array(*[F.sum(F.col("point")[axis]) for axis in range(len(starts[0]))])
+    for _ in range(MAX_PASSES):
+        assigned = points.select("point", F.posexplode(F.lit(fits)).alias("fit", "centres"))
+        clusters = assigned.withColumn("n", _nearest(F.col("centres"))).groupBy("fit", "n").agg(F.count("*"), totals)
+        moved, explained = [list(centres) for centres in fits], [0.0] * len(fits)
+        for fit, number, size, total in sorted(clusters.collect()):
+            moved[fit][number] = [value / size for value in total]
+            explained[fit] += sum(value * value for value in total) / size
+        best = explained.index(max(explained))
+        if moved[best] == fits[best]:
             break
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(points).drop("features")
+        fits = moved
+    return fits[best]
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

@@ -2,47 +2,60 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-from functools import cached_property
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import cached_property, wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.functions.clock import instant
 from kerbside.models import dimensions, facts, staging, tracking
+from kerbside.operators.joins import union_all
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import ARRIVAL_TOLERANCE, LOCAL_ZONE, MAX_POLL_GAP
+from kerbside.rules import Rules
 from kerbside.sources.inputs import DataDir, Inputs
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, spool
 
 # The columns of stg_arrivals that the models built on it read.
 TRACKING_INPUT = ("polled_at", "bus_stop_code", "service_no", "slot", "estimated_arrival", "is_monitored")
+# The models whose rows each depend on the polls of one stop alone.
+BY_STOP = {"stg_arrivals", "queues"}
+# Stop codes that may be broadcast to filter the raw scan.
+MAX_LISTED_STOPS = 1_000_000
+
+
+def _by_stop(plan: Callable[[Models], DataFrame]) -> cached_property:
+    """A model that is planned apart for hubs and for ordinary stops."""
+    BY_STOP.add(plan.__name__)
+
+    @wraps(plan)
+    def whole(models: Models) -> DataFrame:
+        return models.per_stop(lambda part: part[plan.__name__]) if models._parts else plan(models)
+
+    return cached_property(whole)
 
 
 class Models:
     """Every model over one set of inputs, each a DataFrame that is planned when first asked for.
 
     Left alone, a model is one plan from the raw tables. :meth:`use` and :meth:`keep` put stored rows in a
-    model's place, and models planned afterwards build on those.
+    model's place, and models planned afterwards build on those. ``max_gap``, ``tolerance`` and ``zone`` override
+    the session's :class:`Rules`.
     """
 
-    def __init__(
-        self,
-        inputs: Inputs,
-        strict: bool = False,
-        max_gap: timedelta = MAX_POLL_GAP,
-        tolerance: timedelta = ARRIVAL_TOLERANCE,
-        zone: str = LOCAL_ZONE,
-    ):
+    def __init__(self, inputs: Inputs, strict: bool = False, now: datetime | None = None, **rules: timedelta | str):
         self.inputs = inputs
         self.strict = strict
-        self.max_gap = max_gap
-        self.tolerance = tolerance
-        self.zone = zone
+        self.now = now
+        self.rules = replace(Rules.of(inputs.spark), **rules)
         self._stored: set[str] = set()
+        self._has_earlier_etas = False
 
     @classmethod
-    def over(cls, spark: SparkSession, data_dir: DataDir, strict: bool = False) -> Models:
-        return cls(Inputs(spark, data_dir), strict)
+    def over(cls, spark: SparkSession, data_dir: DataDir, strict: bool = False, now: datetime | None = None) -> Models:
+        return cls(Inputs(spark, data_dir), strict, now)
 
     def __getitem__(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -52,6 +65,8 @@ class Models:
             raise KeyError(f"no model called {name}")
         setattr(self, name, rows)
         self._stored.add(name)
+        for stops, part in vars(self).get("_parts", []):
+            part.use(name, rows.where(stops) if name in BY_STOP else rows)
         return rows
 
     def keep(self, name: str, *columns: str) -> DataFrame:
@@ -60,22 +75,66 @@ class Models:
             return self[name]
         return self.use(name, checkpoint(self[name].select(*(columns or ["*"]))))
 
+    def per_stop(self, report: Callable[[Models], DataFrame]) -> DataFrame:
+        """A ``report`` that treats each stop alone, planned apart for the sliced hubs and for all other stops.
+
+        Only the hubs then pay for slicing. The others keep the plan with one shuffle and no checkpoint.
+        """
+        return union_all(report(part) for _, part in self._parts) if self._parts else report(self)
+
+    @cached_property
+    def _parts(self) -> list[tuple[Column, Models]]:
+        is_hub = self.slices.is_cut()
+        if is_hub is None:
+            return []
+        parts = [(~is_hub, self._like()), (is_hub, self._like())]
+        for (stops, part), slices in zip(parts, (TimeSlices(), self.slices)):
+            part._parts, part.slices, part.queues = [], slices, self.queues.where(stops)
+            for name in list(self._stored):
+                part.use(name, self[name].where(stops) if name in BY_STOP else self[name])
+        return parts
+
+    def _like(self, inputs: Inputs | None = None, **rules: timedelta | str) -> Models:
+        other = Models(inputs or self.inputs, self.strict, self.now, **vars(self.rules) | rules)
+        other._has_earlier_etas = self._has_earlier_etas
+        return other
+
+    def under(self, **rules: timedelta | str) -> Models:
+        """The same polls and network, tracked under other rules."""
+        other = self._like(**rules)
+        other.slices, other.queues = self.slices, self.queues
+        for name in self._stored - BY_STOP:
+            other.use(name, self[name])
+        return other
+
+    def at_stops(self, stops: DataFrame) -> Models:
+        """The models of at least the stops in a one-column table; the payloads of others are not parsed.
+
+        The scan is filtered by broadcast, so that no payload is shuffled. Too many stops for that filter nothing.
+        """
+        listed = spool(stops.toDF("bus_stop_code").distinct())
+        if listed.count() > MAX_LISTED_STOPS:
+            return self
+        raw = self.inputs["raw_arrivals"].join(F.broadcast(listed), "bus_stop_code", "left_semi")
+        return self._like(self.inputs.replacing(raw_arrivals=raw))
+
     def with_positions(self) -> Models:
         """The same models, except that observations and sightings also have ``latitude`` and ``longitude``."""
-        located = Models(self.inputs, self.strict, self.max_gap, self.tolerance, self.zone)
+        located = self._like()
         located.queues = tracking.queues_from_raw(self.inputs["raw_arrivals"], positions=True)
         return located
 
     def with_earlier_etas(self) -> Models:
         """The same models, except that observations and sightings also have the bus's time at the poll before."""
-        revised = Models(self.inputs, self.strict, self.max_gap, self.tolerance, self.zone)
-        revised.slices = self.slices
-        revised.tracked_polls = tracking.with_earlier_etas(self.tracked_polls)
+        revised = self.under()
+        revised._has_earlier_etas = True
         return revised
 
     @cached_property
     def as_of(self) -> Column:
-        """The latest poll, which stands for "now" so that results do not depend on when a job runs."""
+        """The given ``now``, or else the latest poll, so that results do not depend on when a job runs."""
+        if self.now:
+            return instant(self.now)
         latest = self.inputs["raw_arrivals"].agg(F.unix_micros(F.max("polled_at"))).first()[0]
         return F.timestamp_micros(F.lit(latest).cast("long"))
 
@@ -105,32 +164,33 @@ class Models:
             return tracking.queues_from_slots(self.stg_arrivals)
         return tracking.queues_from_raw(self.inputs["raw_arrivals"])
 
-    @cached_property
+    @_by_stop
     def int_bus_polls(self) -> DataFrame:
         return tracking.int_bus_polls(self.queues, self.slices)
 
-    @cached_property
+    @_by_stop
     def tracked_polls(self) -> DataFrame:
-        return tracking.track(self.queues, self.slices, self.max_gap)
+        tracked = tracking.track(self.queues, self.slices, self.rules.max_gap)
+        return tracking.with_earlier_etas(tracked) if self._has_earlier_etas else tracked
 
-    @cached_property
+    @_by_stop
     def int_bus_observations(self) -> DataFrame:
-        return tracking.int_bus_observations(self.tracked_polls, self.max_gap)
+        return tracking.int_bus_observations(self.tracked_polls, self.rules.max_gap)
 
-    @cached_property
+    @_by_stop
     def fct_bus_calls(self) -> DataFrame:
-        return facts.fct_bus_calls(self.int_bus_observations, self.tolerance)
+        return facts.fct_bus_calls(self.int_bus_observations, self.rules.tolerance)
 
-    @cached_property
+    @_by_stop
     def sightings(self) -> DataFrame:
         """``fct_predictions`` with the call's key columns and ``last_seen_at`` still attached."""
         if self.slices or "fct_bus_calls" in self._stored:
             joined = facts.attach_outcomes(self.int_bus_observations, self.fct_bus_calls, self.slices)
         else:
-            joined = facts.infer_outcomes(self.int_bus_observations, self.tolerance)
+            joined = facts.infer_outcomes(self.int_bus_observations, self.rules.tolerance)
         return facts.score_sightings(joined)
 
-    @cached_property
+    @_by_stop
     def fct_predictions(self) -> DataFrame:
         return self.sightings.select(*facts.PREDICTION_COLUMNS)
 
@@ -138,17 +198,17 @@ class Models:
     def timetables(self) -> DataFrame:
         return facts.stop_timetables(self.stg_bus_routes, self.stg_bus_services)
 
-    @cached_property
+    @_by_stop
     def arrival_gaps(self) -> DataFrame:
         """Headways without the timetable."""
         return facts.arrival_headways(self.fct_bus_calls, self.slices)
 
-    @cached_property
+    @_by_stop
     def headways(self) -> DataFrame:
         """``fct_headways`` with the key columns of the later call still attached."""
-        return facts.scheduled_headways(self.arrival_gaps, self.timetables, self.zone)
+        return facts.scheduled_headways(self.arrival_gaps, self.timetables, self.rules.zone)
 
-    @cached_property
+    @_by_stop
     def fct_headways(self) -> DataFrame:
         return self.headways.select(*facts.HEADWAY_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models.catalog import Models
@@ -29,9 +31,9 @@ def stg_bus_services(spark: SparkSession, data_dir: DataDir, strict: bool = Fals
     return Models.over(spark, data_dir, strict).stg_bus_services
 
 
-def dim_stops(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def dim_stops(spark: SparkSession, data_dir: DataDir, as_of: datetime | None = None) -> DataFrame:
     """Every stop, how many services call there and whether it showed a prediction in the last day."""
-    return Models.over(spark, data_dir).dim_stops
+    return Models.over(spark, data_dir, now=as_of).dim_stops
 
 
 def dim_routes(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -6,15 +6,18 @@ from the anchor on and adding its two numbers gives exactly what tracking the wh
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import micros
 from kerbside.models import feed
-from kerbside.models.tracking import OBSERVATION_INPUT, QUEUE_COLUMNS, track
-from kerbside.operators.joins import join_null_safe, union_all
+from kerbside.models.facts import fct_bus_calls
+from kerbside.models.tracking import OBSERVATION_INPUT, QUEUE_COLUMNS, int_bus_observations, track
+from kerbside.operators.joins import join_null_safe
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import MAX_POLL_GAP, SERIES
+from kerbside.rules import POLL, SERIES, Rules
 
 TRACKED_SCHEMA = (
     "bus_stop_code string, service_no string, polled_at timestamp, eta_1 timestamp, eta_2 timestamp, eta_3 timestamp, "
@@ -31,39 +34,59 @@ IS_OPEN_CALL = (
 )
 
 
-def as_anchors(polls: DataFrame) -> DataFrame:
-    return polls.selectExpr(
-        *SERIES, "polled_at AS anchor_at", "session_no AS anchor_session", "buses_gone AS anchor_gone"
-    )
+def calls_in(polls: DataFrame, rules: Rules) -> DataFrame:
+    return fct_bus_calls(int_bus_observations(polls, rules.max_gap), rules.tolerance)
 
 
-def anchors_before(stored: DataFrame, new_polls: DataFrame) -> DataFrame:
-    """For each series with new polls, the last stored poll before the earliest of them.
+def first_polls(new_polls: DataFrame) -> DataFrame:
+    return new_polls.groupBy(*SERIES).agg(F.min("polled_at").alias("first_new_at"))
 
-    ``matters_from`` is where that poll's unbroken spell of polling began. Nothing earlier can change or be needed.
-    """
-    earliest = new_polls.groupBy(*SERIES).agg(F.min("polled_at").alias("first_new_at"))
-    unaffected = "if(polled_at < first_new_at, polled_at, NULL)"
-    precedes_gap = f"unix_micros(next_polled_at) - unix_micros(polled_at) > {micros(MAX_POLL_GAP)}"
-    last_restart = f"max(if({precedes_gap} AND next_polled_at < first_new_at, next_polled_at, NULL))"
-    # The union keeps series without history. An outer join would too, but only by shuffling all stored polls.
+
+def last_poll_before(polls: DataFrame, limit: str) -> DataFrame:
+    """Per series, its last poll before the SQL expression ``limit``, as an anchor."""
+    last = F.max(F.struct("polled_at", "session_no", "buses_gone", "next_polled_at")).alias("last")
     return (
-        union_all([join_null_safe(stored, earliest, SERIES), earliest])
+        polls.where(f"polled_at < {limit}")
         .groupBy(*SERIES)
-        .agg(
-            F.expr(f"max({unaffected}) AS anchor_at"),
-            F.expr(f"max_by(session_no, {unaffected}) AS anchor_session"),
-            F.expr(f"max_by(buses_gone, {unaffected}) AS anchor_gone"),
-            F.expr(f"coalesce({last_restart}, min(least(polled_at, first_new_at))) AS matters_from"),
-        )
+        .agg(last)
+        .select(*SERIES, "last.*")
+        .toDF(*SERIES, "anchor_at", "anchor_session", "anchor_gone", "after_anchor_at")
+    )
+
+
+def follows_anchor(instant: str, max_gap: timedelta) -> str:
+    """Whether a poll at ``instant`` is soon enough to be compared with the anchor."""
+    return f"coalesce(unix_micros({instant}) - unix_micros(anchor_at) <= {micros(max_gap)}, false)"
+
+
+def anchors_before(stored: DataFrame, firsts: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Where each series of :func:`first_polls` resumes: at the last stored poll before its new ones.
+
+    If that poll is too long ago to be compared, the first new poll anchors a new session and nothing earlier is needed.
+    """
+    last = last_poll_before(join_null_safe(stored, firsts, SERIES), "first_new_at")
+    goes_on = follows_anchor("first_new_at", max_gap)
+    return join_null_safe(firsts, last, SERIES, "left").selectExpr(
+        *SERIES,
+        f"if({goes_on}, anchor_at, first_new_at) AS anchor_at",
+        f"if({goes_on}, anchor_session, coalesce(anchor_session, 0) + 1) AS anchor_session",
+        f"if({goes_on}, anchor_gone, 0) AS anchor_gone",
+    )
+
+
+def days_in_play(day_ends: DataFrame, firsts: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Of each series' last polls per date, those whose date has polls that the new ones change or depend on."""
+    days = join_null_safe(day_ends, firsts, SERIES)
+    goes_on = follows_anchor("least(after_anchor_at, first_new_at)", max_gap)
+    return join_null_safe(days, last_poll_before(days, "first_new_at"), SERIES, "left").where(
+        f"polled_at >= first_new_at OR ({goes_on} AND (polled_at = anchor_at OR {SHOWS_OPEN_CALL}))"
     )
 
 
-def track_from(
-    anchors: DataFrame, stored_from_anchor: DataFrame, new_queues: DataFrame, slices: TimeSlices
-) -> DataFrame:
-    """Track new queues together with the stored polls from each anchor on, numbering on from the anchor."""
-    tracked = track(stored_from_anchor.select(*QUEUE_COLUMNS).unionByName(new_queues), slices)
+def track_from(anchors: DataFrame, stored: DataFrame, new_queues: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Track new queues together with the ``stored`` polls from each anchor on, numbering on from the anchor."""
+    queues = stored.select(*QUEUE_COLUMNS).unionByName(new_queues)
+    tracked = track(queues, TimeSlices.measure(queues.select(*POLL).distinct(), *POLL), max_gap)
     continued = {
         "buses_gone": F.expr("buses_gone + if(session_no = 1, coalesce(anchor_gone, 0), 0)"),
         "session_no": F.expr("session_no + coalesce(anchor_session - 1, 0)"),

@@ -44,7 +44,7 @@ OBSERVATION_INPUT = (*QUEUE_COLUMNS, "next_polled_at", "session_no", "buses_gone
 CALL_ID = "concat(bus_stop_code, '|', service_no, '|', session_no, '|', bus_index) AS call_id"
 
 
-def queues_from_raw(raw: DataFrame, positions: bool = False) -> DataFrame:
+def queues_from_raw(raw: DataFrame, *also: str, positions: bool = False) -> DataFrame:
     """One queue per listed service, read straight from the JSON: a third of the rows that staging makes.
 
     With ``positions``, each bus's coordinates travel through tracking and end up on its observations.
@@ -60,7 +60,7 @@ def queues_from_raw(raw: DataFrame, positions: bool = False) -> DataFrame:
     return (
         explode_services(raw, ["EstimatedArrival", "Monitored", *coordinates.values()])
         .selectExpr("*", *etas)
-        .selectExpr("bus_stop_code", "service.ServiceNo AS service_no", "polled_at", *ETAS, *details)
+        .selectExpr("bus_stop_code", "service.ServiceNo AS service_no", "polled_at", *ETAS, *details, *also)
     )
 
 

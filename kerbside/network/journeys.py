@@ -124,13 +124,13 @@ def next_bus_for_requests(
     polled = checkpoint(
         asof_join(asked.distinct(), polls, ["bus_stop_code"], "requested_at", "polled_at", max_age, slices)
     )
+    pairs = polled.where("polled_at IS NOT NULL").selectExpr("bus_stop_code AS from_stop", "to_stop").distinct()
+    direct = direct_services(pairs, positions).selectExpr("from_stop AS bus_stop_code", "to_stop", "service_no")
     promised = (
-        polled.join(queues, list(POLL))
+        polled.join(direct.distinct(), ["bus_stop_code", "to_stop"])
+        .join(queues, [*POLL, "service_no"])
         .withColumn("estimated_arrival", F.explode(F.array(*ETAS)))
         .where("estimated_arrival >= requested_at")
-        .join(positions, list(SERIES))
-        .join(positions_as(positions, "to"), [*LINE, "to_stop"])
-        .where("position < to_position")
         .groupBy("request_id", "requested_at", "bus_stop_code")
         .agg(F.min(F.struct("estimated_arrival", "service_no")).alias("first"))
         .select("request_id", "requested_at", "bus_stop_code", "first.*")

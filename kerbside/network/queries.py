@@ -55,6 +55,7 @@ def one_transfer_journeys(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def next_bus_for_requests(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The direct bus that the app showed at the moment of each request, with the promised and the real wait."""
     models = Models.over(spark, data_dir)
+    models = models.at_stops(models.inputs["journey_requests"].select("from_stop"))
     queues = models.keep("queues")
     requests, raw = models.inputs["journey_requests"], models.inputs["raw_arrivals"]
     return journeys.next_bus_for_requests(requests, raw, queues, models.fct_bus_calls, _positions(models))

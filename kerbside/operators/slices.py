@@ -73,6 +73,14 @@ class TimeSlices:
     def __bool__(self) -> bool:
         return bool(self.keys_by_width or self.other_width)
 
+    def is_cut(self) -> Column | None:
+        """Whether a row's key is cut, as a condition that a scan can use; ``None`` if no key is or every key is."""
+        if not self.keys_by_width or self.other_width:
+            return None
+        keys = [key for keys in self.keys_by_width.values() for key in keys]
+        named = F.col(self.key).isNotNull() & F.col(self.key).isin([key for key in keys if key is not None])
+        return named | F.col(self.key).isNull() if None in keys else named
+
     def of(self, time: Column | str, key: str | None = None) -> Column | None:
         """The slice of an instant, rising with time. Null for a key that is not cut, and ``None`` if none is."""
         if not self:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.ingest import network, snapshots
@@ -15,8 +14,8 @@ from kerbside.operators.joins import changed_rows, union_all
 from kerbside.operators.slices import TimeSlices
 from kerbside.plans.incremental import CallHistory
 from kerbside.reliability import scorecard
-from kerbside.rules import POLL, SERIES
-from kerbside.sources.inputs import Inputs
+from kerbside.rules import POLL, SERIES, Rules
+from kerbside.sources.inputs import Inputs, signature_of
 from kerbside.sources.scratch import checkpoint, spool
 from kerbside.sources.storage import Folder
 
@@ -27,21 +26,23 @@ DELIVERY_KEYS = {
     "landed_responses": ["response_id", "landed_at"],
     "reference_pages": ["page_id", "fetched_at"],
     "watched_stops": ["collector_id", "bus_stop_code"],
+    "raw_arrivals": POLL,
+    "raw_reference": ["dataset", "loaded_at", "payload"],
 }
 
 
-def delivery_id(inputs: Inputs) -> str:
-    """A name for this set of landed input: the same input resumes the same run, and new input starts another."""
-    hashes = union_all(
-        inputs[name].select(F.xxhash64(F.lit(name), *key).alias("hash")) for name, key in DELIVERY_KEYS.items()
+def delivery_id(inputs: Inputs, tables: Iterable[str] = DELIVERY_KEYS) -> str:
+    """A name for this input and these rules: the same ones resume the same run, and others start another."""
+    rules = F.lit(str(Rules.of(inputs.spark)))
+    given = (name for name in tables if name in inputs)
+    return signature_of(
+        union_all(inputs[name].select(F.xxhash64(rules, F.lit(name), *DELIVERY_KEYS[name]).alias("row")) for name in given)
     )
-    totals = hashes.agg(F.count("*"), F.sum(F.col("hash").cast("decimal(38,0)"))).first()
-    return hashlib.sha256(f"{totals[0]}:{totals[1]}".encode()).hexdigest()[:16]
 
 
-def _daily_errors(polls: DataFrame, calls: DataFrame, slices: TimeSlices) -> DataFrame:
-    sightings = facts.attach_outcomes(tracking.int_bus_observations(polls), calls, slices)
-    return scorecard.daily_errors(facts.score_sightings(sightings))
+def _daily_errors(polls: DataFrame, calls: DataFrame, slices: TimeSlices, rules: Rules) -> DataFrame:
+    sightings = facts.attach_outcomes(tracking.int_bus_observations(polls, rules.max_gap), calls, slices)
+    return scorecard.daily_errors(facts.score_sightings(sightings), rules.zone)
 
 
 class DailyRefresh:
@@ -55,6 +56,7 @@ class DailyRefresh:
         spark = inputs.spark
         self.inputs = inputs
         self.folder = folder
+        self.rules = Rules.of(spark)
         self.markers = Folder(spark, f"{folder}/runs/{run_id or delivery_id(inputs)}")
         self.raw = snapshots.raw_table(spark, folder)
         self.reference = network.reference_table(spark, folder)
@@ -89,9 +91,9 @@ class DailyRefresh:
             .drop("before")
         )
 
-    def _versions(self) -> dict[str, int]:
+    def _versions(self) -> dict[str, object]:
         tables = {"raw": self.raw, "reference": self.reference, "polls": self.history.polls}
-        return {f"{name}_version": table.version() for name, table in tables.items()}
+        return {f"{name}_version": table.version() for name, table in tables.items()} | {"rules": str(self.rules)}
 
     def _timetables(self, version: int | None = None) -> DataFrame:
         records = self.reference.read(as_of=version)
@@ -103,33 +105,54 @@ class DailyRefresh:
         snapshots.open_history(self.inputs, self.folder)
         network.open_reference(self.inputs, self.folder)
         self.history.update(self.raw)
-        calls, slices = self.history.calls.read(), TimeSlices.measure(self.raw.read(), *POLL)
-        errors = _daily_errors(self.history.polls.read(), calls, slices)
-        self.scorecard.overwrite(scorecard.assemble(calls, errors, self._timetables(), slices), **self._versions())
+        scores = self._score(self.history.polls.read(), self.history.calls.read(), self._timetables())
+        self.scorecard.overwrite(scores, **self._versions())
+
+    def _score(self, polls: DataFrame, calls: DataFrame, timetables: DataFrame) -> DataFrame:
+        slices = TimeSlices.measure(polls.select(*POLL).distinct(), *POLL)
+        errors = _daily_errors(polls, calls, slices, self.rules)
+        return scorecard.assemble(calls, errors, timetables, slices, self.rules.zone)
 
     def _upsert_scorecard(self) -> None:
-        """Score again the services with new polls or another timetable, and rewrite only the dates that differ.
+        """Score again what new polls or another timetable can have changed, and rewrite the dates that differ."""
+        timetables = checkpoint(self._timetables())
+        # A local date overlaps the UTC dates on either side of it, hence a day's margin for each conversion.
+        changed = self.history.first_changed_date(self.scorecard.note("polls_version"))
+        is_recent = F.expr(f"local_date >= DATE '{changed}' - 1")
+        comparisons = [self._rescore_polled(F.expr(f"DATE '{changed}' - 2"), is_recent, timetables)]
+        if self.scorecard.note("reference_version") != self.reference.version():
+            comparisons.append(self._rescore_retimed(comparisons[0], timetables))
+
+        stored, scored = (union_all(side) for side in zip(*comparisons))
+        changes = checkpoint(changed_rows(stored, scored, scorecard.KEY))
+        upserts = changes.where("new IS NOT NULL").select("new.*")
+        self.scorecard.merge(upserts, changes.select(*scorecard.KEY), **self._versions())
+
+    def _rescore_polled(self, since: Column, is_recent: Column, timetables: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The recent rows of the services with new polls, as stored and as they should be.
 
-        Sightings far outnumber calls, so they are only read for the dates on which they can have changed.
+        Headways need whole sessions, so calls are also read on the earlier dates of sessions that ran into these.
         """
-        timetables = checkpoint(self._timetables())
         polled = tracking.queues_from_raw(self.raw.read(after=self.scorecard.note("raw_version")))
-        retimed = changed_rows(self._timetables(self.scorecard.note("reference_version")), timetables, SERIES)
-        services = spool(polled.select("service_no").union(retimed.select("service_no")).distinct())
-        polls, calls, stored = (
-            table.read().join(services, "service_no", "left_semi")
-            for table in (self.history.polls, self.history.calls, self.scorecard)
-        )
+        is_rebuilt = self.scorecard.note("rules") != str(self.rules)
+        services = spool((self.history.day_ends.read() if is_rebuilt else polled).select("service_no").distinct())
 
-        # A local date overlaps the UTC dates on either side of it, hence a day's margin for each conversion.
-        changed = f"DATE '{self.history.first_changed_date(self.scorecard.note('polls_version'))}'"
-        is_recent = F.expr(f"local_date >= {changed} - 1")
-        slices = TimeSlices.measure(self.raw.read(), *POLL)
-        recent = _daily_errors(
-            polls.where(f"poll_date >= {changed} - 2"), calls.where(f"seen_date >= {changed} - 2"), slices
-        )
-        errors = recent.where(is_recent).unionByName(scorecard.stored_errors(stored.where(~is_recent)))
+        def of_services(rows: DataFrame) -> DataFrame:
+            return rows.join(services, "service_no", "left_semi")
 
-        changes = checkpoint(changed_rows(stored, scorecard.assemble(calls, errors, timetables, slices), scorecard.KEY))
-        upserts = changes.where("new IS NOT NULL").select("new.*")
-        self.scorecard.merge(upserts, changes.select(*scorecard.KEY), **self._versions())
+        polls = of_services(self.history.polls.read().where(F.col("poll_date") >= since))
+        days = of_services(self.history.day_ends.read())
+        reaching = days.where(F.col("last_shown_date") >= since).groupBy(*SERIES).agg(F.min("first_session").alias("oldest"))
+        dates = self.history.polls.partitions_of(days.join(reaching, list(SERIES)).where("session_no >= oldest"))
+        scored = self._score(polls, of_services(self.history.calls.read(dates)), timetables)
+        return of_services(self.scorecard.read().where(is_recent)), spool(scored.where(is_recent))
+
+    def _rescore_retimed(self, done: Iterable[DataFrame], timetables: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Likewise the other rows of services whose timetable changed. Their prediction errors stay as stored."""
+        retimed = changed_rows(self._timetables(self.scorecard.note("reference_version")), timetables, SERIES)
+        services = spool(retimed.select("service_no").distinct())
+        dates = [] if services.isEmpty() else None
+        calls, stored = (t.read(dates).join(services, "service_no", "left_semi") for t in (self.history.calls, self.scorecard))
+        slices = TimeSlices.measure(calls, "bus_stop_code", "last_seen_at")
+        scored = scorecard.assemble(calls, scorecard.stored_errors(stored), timetables, slices, self.rules.zone)
+        return tuple(rows.join(union_all(done), list(scorecard.KEY), "left_anti") for rows in (stored, scored))

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_date
 from kerbside.models import resuming, tracking
-from kerbside.models.facts import fct_bus_calls
+from kerbside.models.catalog import Models
 from kerbside.models.staging import stg_arrivals
-from kerbside.operators.joins import changed_rows, join_null_safe
-from kerbside.operators.slices import TimeSlices
-from kerbside.rules import CALL, POLL, SERIES
+from kerbside.operators.joins import changed_rows, join_null_safe, union_all
+from kerbside.rules import CALL, SERIES, Rules
+from kerbside.sources.inputs import Inputs
 from kerbside.sources.scratch import checkpoint, spool
 from kerbside.sources.tables import Table
 
+SERIES_DAY = (*SERIES, "poll_date")
 CHANGE_DETAILS = ("change_type", "old.outcome AS old_outcome", "new.outcome", "new.n_sightings", "new.arrived_at")
 CHANGE_SCHEMA = (
     "bus_stop_code string, service_no string, session_no bigint, bus_index bigint, change_type string, "
@@ -46,23 +47,33 @@ def update_staging(raw: Table, staged: Table) -> bool:
 
 
 class CallHistory:
-    """Stored bus calls, the tracked polls behind them, and a log of what each merge changed."""
+    """Stored bus calls, the tracked polls behind them, and a log of what each merge changed.
+
+    ``day_ends`` repeats each series' last poll of every date. A merge finds in that small table which dates it
+    needs, and opens no others.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.rules = Rules.of(spark)
         self.polls = Table(spark, f"{folder}/tracked_polls", None, "poll_date", utc_date("polled_at"))
+        self.day_ends = Table(spark, f"{folder}/day_ends", None, "poll_month", F.trunc("poll_date", "month"))
         self.calls = Table(spark, f"{folder}/bus_calls", None, "seen_date", utc_date("last_seen_at"))
         self.changes = Table(spark, f"{folder}/bus_call_changes", CHANGE_SCHEMA)
 
+    def is_built(self) -> bool:
+        """Whether the tables exist and were made under the present rules."""
+        return self.day_ends.note("rules") == self.polls.note("rules") == str(self.rules)
+
     def update(self, raw: Table) -> bool:
         """Merge the raw rows not seen yet. Returns whether there was anything to look at.
 
-        Progress is recorded with the polls, which are written last. A run that stops before that is simply done
+        Progress is recorded with the day ends, which are written last. A run that stops before that is simply done
         again, and finds fewer differences.
         """
-        done, version = self.polls.note("raw_version", 0), raw.version()
-        if done == version and self.calls.note("raw_version") == version:
+        done, version = self.day_ends.note("raw_version") if self.is_built() else 0, raw.version()
+        if done == version:
             return False
-        appended = raw.appended_between(done, version) if self.calls.note("raw_version", 0) >= done else None
+        appended = raw.appended_between(done, version)
         if appended is None:
             self._rebuild(raw.read(as_of=version), version)
         else:
@@ -70,35 +81,58 @@ class CallHistory:
         return True
 
     def first_changed_date(self, polls_version: int) -> date:
-        """A UTC date before which no sighting, nor its call, has changed since that version of ``polls``."""
-        bounds = [commit.notes.get("since", str(date.min)) for commit in self.polls.commits(after=polls_version)]
-        return min(map(date.fromisoformat, bounds), default=date.max)
+        """A UTC date before which no sighting, call or arrival has changed since that version of ``polls``."""
+        later = range(polls_version + 1, self.polls.version() + 1)
+        return min((date.fromisoformat(self.polls.last_commit(n).notes["since"]) for n in later), default=date.max)
 
     def _rebuild(self, raw: DataFrame, version: int) -> None:
-        tracked = tracking.track(tracking.queues_from_raw(raw), TimeSlices.measure(raw, *POLL))
-        self.polls.overwrite(tracked.select(*tracking.OBSERVATION_INPUT), raw_version=version)
-        self.calls.overwrite(fct_bus_calls(tracking.int_bus_observations(self.polls.read())), raw_version=version)
+        models = Models(Inputs(raw.sparkSession, raw_arrivals=raw))
+        tracked = models.tracked_polls.select(*tracking.OBSERVATION_INPUT)
+        self.polls.overwrite(tracked, since=str(date.min), rules=str(self.rules))
+        self.calls.overwrite(resuming.calls_in(self.polls.read(), self.rules))
+        self.day_ends.overwrite(_day_ends(self.polls.read()), **self._progress(version))
+
+    def _progress(self, version: int) -> dict[str, object]:
+        return {"raw_version": version, "polls_version": self.polls.version(), "rules": str(self.rules)}
 
     def _merge(self, appended: DataFrame, version: int) -> None:
         """Track each touched series again from its last poll before the new ones; no stored JSON is parsed twice."""
-        stored = self.polls.read()
+        max_gap = self.rules.max_gap
         new_polls = spool(tracking.merge_queues(tracking.queues_from_raw(appended)))
-        anchors = spool(resuming.anchors_before(stored, new_polls))
-        since = anchors.agg(utc_date(F.min("matters_from"))).first()[0]
-        touched = join_null_safe(stored.where(F.col("poll_date") >= since), anchors, SERIES)
-        stale = touched.where(resuming.FROM_ANCHOR_ON)
-        slices = TimeSlices.measure(stale.select(*POLL).union(new_polls.select(*POLL)).distinct(), *POLL)
-        fresh = checkpoint(resuming.track_from(anchors, stale, new_polls, slices))
+        firsts = resuming.first_polls(new_polls)
+        day_ends = spool(join_null_safe(self.day_ends.read(), firsts, SERIES, "left_semi").drop("poll_month"))
+        days = spool(resuming.days_in_play(day_ends, firsts, max_gap).select(*SERIES_DAY))
+        dates = self.polls.partitions_of(days, new_polls)
+        stored = self.polls.read(dates, as_of=self.day_ends.note("polls_version"))
+        stored = join_null_safe(stored, days, SERIES_DAY, "left_semi")
+        anchors = spool(resuming.anchors_before(union_all([stored, day_ends]), firsts, max_gap))
+        touched = join_null_safe(stored, anchors, SERIES)
+        fresh = checkpoint(resuming.track_from(anchors, touched.where(resuming.FROM_ANCHOR_ON), new_polls, max_gap))
 
         def open_calls(calls: DataFrame) -> DataFrame:
             return join_null_safe(calls, anchors, SERIES).where(resuming.IS_OPEN_CALL).select(*calls.columns)
 
         in_play = touched.where(resuming.SHOWS_OPEN_CALL).select(*fresh.columns).unionByName(fresh)
-        before = open_calls(self.calls.read().where(F.col("seen_date") >= since))
-        after = open_calls(fct_bus_calls(tracking.int_bus_observations(in_play)))
+        before, after = open_calls(self.calls.read(dates)), open_calls(resuming.calls_in(in_play, self.rules))
         changes = checkpoint(changed_rows(before, after, CALL))
 
         self.changes.append(changes.selectExpr(*CALL, *CHANGE_DETAILS), tag=f"raw-{version}")
         replaced = changes.where("old IS NOT NULL").select(*CALL, "old.last_seen_at")
-        self.calls.merge(changes.where("new IS NOT NULL").select("new.*"), replaced, raw_version=version)
-        self.polls.merge(fresh, fresh.select(*SERIES, "polled_at"), raw_version=version, since=str(since or date.max))
+        self.calls.merge(changes.where("new IS NOT NULL").select("new.*"), replaced)
+        since = in_play.agg(utc_date(F.min(F.least("polled_at", *tracking.ETAS)))).first()[0]
+        self.polls.merge(fresh, fresh.select(*SERIES, "polled_at"), since=str(since or date.max))
+        ends = checkpoint(_day_ends(touched.where("polled_at < anchor_at").select(*fresh.columns).unionByName(fresh)))
+        self.day_ends.merge(ends, ends.select(*SERIES_DAY), **self._progress(version))
+
+
+def _day_ends(polls: DataFrame) -> DataFrame:
+    """Each series' last poll of every date, with that date's first session and the last date that its polls show."""
+    return (
+        polls.groupBy(*SERIES, utc_date("polled_at").alias("poll_date"))
+        .agg(
+            F.max(F.struct("polled_at", "session_no", "buses_gone", "next_polled_at")).alias("last"),
+            F.min("session_no").alias("first_session"),
+            utc_date(F.max(F.greatest("polled_at", *tracking.ETAS))).alias("last_shown_date"),
+        )
+        .select(*SERIES_DAY, "last.*", "first_session", "last_shown_date")
+    )

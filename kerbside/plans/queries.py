@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from kerbside.ingest import snapshots
 from kerbside.models.catalog import Models
-from kerbside.plans.daily import DailyRefresh
+from kerbside.plans.daily import DailyRefresh, delivery_id
 from kerbside.plans.incremental import CallHistory, staged_table, update_staging
 from kerbside.plans.warehouse import Warehouse
 from kerbside.sources.inputs import DataDir, Inputs
 from kerbside.sources.scratch import output_folder
+from kerbside.sources.storage import Folder
 from kerbside.sources.summaries import summary_table
 from kerbside.sources.tables import COMMIT
 
@@ -46,18 +47,24 @@ def incremental_staging(spark: SparkSession, data_dir: DataDir, output: str | No
     while update_staging(raw, staged):
         continue
     shown = ["polled_at", "bus_stop_code", "service_no", "slot", "estimated_arrival", "minutes_away", "is_monitored"]
-    full_build = next(commit.number for commit in staged.commits() if commit.replaces is None)
+    full_build = staged.last_commit().rewritten
     return staged.read(with_commit=True).select(*shown, (F.col(COMMIT) > full_build).alias("is_new"))
 
 
 def incremental_calls(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
-    """Load the landed responses, merge them into the stored bus calls and list the calls that this changed."""
+    """Load the landed responses, merge them into the stored bus calls and list the calls that this changed.
+
+    A run that is resumed or repeated on the same input lists the same changes.
+    """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
-    history = CallHistory(spark, folder)
-    logged = history.changes.version()
-    history.update(snapshots.open_history(inputs, folder))
+    history, runs = CallHistory(spark, folder), Folder(spark, f"{folder}/runs")
+    started = f"merge-{delivery_id(inputs, ['raw_arrivals', 'landed_responses', 'watched_stops'])}"
+    if not runs.exists(started):
+        runs.write_marker(started, {"changes_version": history.changes.version()})
+    if not history.is_built():
+        history.update(snapshots.open_history(inputs, folder))
     history.update(snapshots.ingest_snapshots(inputs, folder))
-    return history.changes.read(after=logged)
+    return history.changes.read(after=runs.read_marker(started)["changes_version"])
 
 
 def scorecard_refresh(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from kerbside.models.catalog import Models
 from kerbside.operators.joins import union_all
 from kerbside.rules import COMMUTE, LINE, SERIES
 
+TRACKED_MODELS = ("int_bus_polls", "int_bus_observations")
 LEG_FAULT = """
     CASE WHEN board_sequence IS NULL THEN 'board_not_on_route'
          WHEN alight_sequence IS NULL THEN 'alight_not_on_route'
@@ -72,20 +73,43 @@ class ValidLegs(RowCheck):
 
 @dataclass(frozen=True)
 class Unique(Check):
-    """One violation per repeated key. A key with a null in it is ignored."""
+    """One violation per repeated key. A key with a null in it is ignored.
+
+    Keys compare as text joined by bars. ``made_from`` names the text columns that go into a composite key column.
+    """
 
     key: tuple[str, ...]
+    made_from: tuple[str, ...] = ()
     name = "unique"
 
-    def count_keys(self, rows: DataFrame, *also: Column) -> DataFrame:
-        """``n_rows`` and further aggregates per ``key_text``, in which a timestamp is written as epoch microseconds."""
+    def key_text(self, rows: DataFrame) -> Column:
+        """The key as text, in which a timestamp is written as epoch microseconds."""
         kinds = dict(rows.dtypes)
         parts = [f"unix_micros({name})" if kinds[name] == "timestamp" else name for name in self.key]
-        key_text = F.expr(" || '|' || ".join(f"string({part})" for part in parts))
-        return rows.withColumn("key_text", key_text).groupBy("key_text").agg(F.count("key_text").alias("n_rows"), *also)
+        return F.expr(" || '|' || ".join(f"string({part})" for part in parts))
+
+    def count_keys(self, models: Models, **also: Column) -> DataFrame:
+        """``n_rows`` per ``key_text`` that may be repeated, with the counts ``also``; one null row sums the rest.
+
+        Rows are first grouped by columns, which needs no shuffle where they are partitioned by series. Two such
+        groups can only have the same text if a value holds a bar.
+        """
+        counts = [count.alias(name) for name, count in {"n_rows": F.count("*"), **also}.items()]
+
+        def grouped(part: Models) -> DataFrame:
+            return part[self.model].groupBy(*self.made_from, *self.key).agg(*counts)
+
+        groups = models.per_stop(grouped) if self.model in TRACKED_MODELS else grouped(models)
+        texts = self.made_from or [name for name, kind in groups.dtypes if kind == "string"]
+        in_doubt = (F.col("n_rows") > 1) | F.concat(*texts).contains("|")
+        return (
+            groups.withColumn("key_text", F.when(in_doubt, self.key_text(groups)))
+            .groupBy("key_text")
+            .agg(F.expr("sum(if(key_text IS NULL, 0, n_rows)) AS n_rows"), *[F.sum(name).alias(name) for name in also])
+        )
 
     def violations(self, models: Models) -> DataFrame:
-        return self.count_keys(models[self.model]).where("n_rows > 1")
+        return self.count_keys(models).where("n_rows > 1")
 
 
 @dataclass(frozen=True)
@@ -136,7 +160,7 @@ CHECKS: tuple[Check, ...] = (
     Relationship("stg_bus_routes", "bus_stop_code", "stg_bus_stops", severity="warn"),
     Unique("stg_bus_services", LINE),
     Unique("int_bus_polls", (*SERIES, "polled_at")),
-    Unique("int_bus_observations", ("call_id", "polled_at")),
+    Unique("int_bus_observations", ("call_id", "polled_at"), made_from=SERIES),
     NotNull("int_bus_observations", "call_id"),
     Unique("dim_stops", ("bus_stop_code",)),
     NotNull("dim_stops", "bus_stop_code"),
@@ -178,13 +202,13 @@ def _failures(rows: DataFrame, counts: dict[Check, str]) -> DataFrame:
 def _check_model(models: Models, model: str, checks: Sequence[Check]) -> Iterator[DataFrame]:
     """A model's row checks and its uniqueness check share one pass over it."""
     row_checks = {check: f"n_{number}" for number, check in enumerate(checks) if isinstance(check, RowCheck)}
-    violated = [F.count_if(check.is_violated()).alias(name) for check, name in row_checks.items()]
+    violated = {name: F.count_if(check.is_violated()) for check, name in row_checks.items()}
     shared = {check: f"coalesce(sum({name}), 0)" for check, name in row_checks.items()}
     if unique := next((check for check in checks if isinstance(check, Unique)), None):
         shared[unique] = "count_if(n_rows > 1)"
-        yield _failures(unique.count_keys(models[model], *violated), shared)
+        yield _failures(unique.count_keys(models, **violated), shared)
     elif violated:
-        yield _failures(models[model].agg(*violated), shared)
+        yield _failures(models[model].agg(*[count.alias(name) for name, count in violated.items()]), shared)
     for check in checks:
         if check not in shared:
             yield _failures(check.violations(models), {check: "count(*)"})

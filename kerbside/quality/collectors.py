@@ -117,7 +117,8 @@ def freshness_and_volume(
     interval: timedelta = POLL_INTERVAL,
 ) -> DataFrame:
     """Per watched stop, the age of its last poll and the share of expected polls that ``window`` really brought."""
-    polled = raw.groupBy(*WATCH).agg(
+    seen = raw.where(F.col("polled_at") <= as_of)
+    polled = seen.groupBy(*WATCH).agg(
         F.max("polled_at").alias("last_polled_at"),
         F.count_if(F.col("polled_at") > shifted(as_of, -window)).alias("n_polls"),
     )

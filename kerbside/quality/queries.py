@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models.catalog import TRACKING_INPUT, Models
@@ -92,9 +94,9 @@ def snapshot_completeness(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return collectors.snapshot_completeness(inputs["raw_arrivals"], inputs["watched_stops"])
 
 
-def freshness_and_volume(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+def freshness_and_volume(spark: SparkSession, data_dir: DataDir, as_of: datetime | None = None) -> DataFrame:
     """For each watched stop, how old its last poll is and how many polls the last two hours brought."""
-    models = Models.over(spark, data_dir)
+    models = Models.over(spark, data_dir, now=as_of)
     return collectors.freshness_and_volume(models.inputs["raw_arrivals"], models.inputs["watched_stops"], models.as_of)
 
 
@@ -111,5 +113,4 @@ def tracking_confidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def collector_agreement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each collector sees the same buses as others that poll the same stop within a minute of it."""
-    models = Models.over(spark, data_dir)
-    return tracking.collector_agreement(models.tracked_polls, models.inputs["raw_arrivals"])
+    return tracking.collector_agreement(Inputs(spark, data_dir)["raw_arrivals"])

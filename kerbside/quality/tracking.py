@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import SECOND, micros, micros_between
+from kerbside.functions.clock import SECOND, micros, micros_between, time_bucket
 from kerbside.functions.stats import share
-from kerbside.models.tracking import COSTS
-from kerbside.rules import POLL, SERIES
+from kerbside.models.tracking import COSTS, ETAS, PREVIOUS, align_queues, merge_queues, queues_from_raw
+from kerbside.rules import SERIES
 
 # A shift is doubtful if another costs at most this many seconds more, and forced if it costs more than this itself.
 DOUBTFUL_SECONDS = 60
@@ -18,6 +18,10 @@ FORCED_SECONDS = 180
 # Polls this close in time should show the same buses; they disagree if their times differ by more than this.
 SIMULTANEOUS = timedelta(minutes=1)
 DISAGREEMENT_SECONDS = 60
+# Each poll meets this many on either side. With two, a faulty collector is outvoted wherever it stands.
+PEERS_PER_SIDE = 2
+# A bus can leave the queue between two polls if it was due within this of them.
+DUE_WITHIN = timedelta(minutes=2)
 
 
 def tracking_confidence(tracked: DataFrame) -> DataFrame:
@@ -38,24 +42,53 @@ def tracking_confidence(tracked: DataFrame) -> DataFrame:
     )
 
 
-def collector_agreement(tracked: DataFrame, raw: DataFrame, within: timedelta = SIMULTANEOUS) -> DataFrame:
-    """Per collector, how its queues differ from those that another collector saw at the same stop moments before.
+def collector_agreement(raw: DataFrame, within: timedelta = SIMULTANEOUS) -> DataFrame:
+    """Per collector with a peer, how its queues differ from those that others saw at the same stop moments apart.
 
-    A collector behind a stale cache, or with a wrong clock, stands out here although its volume looks healthy.
+    A difference counts against both sides, so a collector behind a stale cache or with a wrong clock has the highest
+    ``disagreement_share``. Only a bus that was due between the two polls may have left the queue: one that is
+    long gone and still shown is a disagreement. ``overdue_share`` tells which of just two collectors is behind.
     """
-    pollers = raw.groupBy(*POLL).agg(F.min("collector_id").alias("collector_id"))
-    apart, difference = micros_between("prev_polled_at", "polled_at"), F.least(*COSTS)
+    # A poll is placed in its own interval and the next, so that no window holds more than two intervals of a hub.
+    interval = time_bucket("polled_at", micros(within))
+    placed = queues_from_raw(raw, "collector_id").withColumn("interval", F.explode(F.array(interval, interval + 1)))
+    polls = merge_queues(placed.repartition(*SERIES, "interval"), "interval", "collector_id")
+    in_order = Window.partitionBy(*SERIES, "interval").orderBy("polled_at", "collector_id")
+    peer = F.struct(F.col("collector_id").alias("peer_id"), *[F.col(old).alias(new) for new, old in PREVIOUS.items()])
+    apart = micros_between("prev_polled_at", "polled_at")
+    pairs = align_queues(
+        polls.withColumn("peers", F.array(*[F.lag(peer, n + 1).over(in_order) for n in range(PEERS_PER_SIDE)]))
+        .where(F.col("interval") == interval)
+        .selectExpr("* EXCEPT (peers)", "inline(peers)")
+        .where((F.col("collector_id") != F.col("peer_id")) & (apart <= micros(within)))
+    )
+
+    slack = micros(DUE_WITHIN)
+    could_leave = [
+        F.coalesce(micros_between("prev_polled_at", f"prev_{eta}").between(-slack, apart + slack), F.lit(True))
+        for eta in ETAS
+    ]
+    difference = F.least(
+        "cost_0", F.when(could_leave[0], F.col("cost_1")), F.when(could_leave[0] & could_leave[1], F.col("cost_2"))
+    )
+    sides = [
+        F.struct(
+            F.col(own).alias("collector_id"),
+            F.col(other).alias("peer_id"),
+            (micros_between(f"{prefix}eta_1", f"{prefix}polled_at") > slack).alias("is_overdue"),
+        )
+        for own, other, prefix in (("collector_id", "peer_id", ""), ("peer_id", "collector_id", "prev_"))
+    ]
     return (
-        tracked.where((apart <= micros(within)) & F.isnotnull("shift"))
-        .join(pollers, list(POLL))
-        .join(pollers.toDF("bus_stop_code", "prev_polled_at", "peer_id"), ["bus_stop_code", "prev_polled_at"])
-        .where("collector_id <> peer_id")
+        pairs.select(difference.alias("difference"), apart.alias("apart"), F.inline(F.array(*sides)))
+        .where("difference IS NOT NULL")
         .groupBy("collector_id")
         .agg(
             F.count("*").alias("n_compared"),
             F.count_distinct("peer_id").alias("n_peers"),
-            F.avg(apart / SECOND).alias("mean_seconds_apart"),
-            F.avg(difference).alias("mean_difference_seconds"),
-            share(difference > DISAGREEMENT_SECONDS).alias("disagreement_share"),
+            F.avg(F.col("apart") / SECOND).alias("mean_seconds_apart"),
+            F.avg("difference").alias("mean_difference_seconds"),
+            share(F.col("difference") > DISAGREEMENT_SECONDS).alias("disagreement_share"),
+            share(F.col("is_overdue")).alias("overdue_share"),
         )
     )

@@ -1,7 +1,12 @@
 """Thresholds and keys that several jobs share. Functions take the thresholds as default arguments."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.sql import SparkSession
+
 LOCAL_ZONE = "+08:00"
 
 POLL_INTERVAL = timedelta(minutes=5)
@@ -20,3 +25,30 @@ SESSION = (*SERIES, "session_no")
 CALL = (*SESSION, "bus_index")
 LINE = ("service_no", "direction")
 COMMUTE = ("commuter_id", "trip", "route")
+
+GAP_SETTING = "spark.kerbside.gapMinutes"
+TOLERANCE_SETTING = "spark.kerbside.toleranceMinutes"
+ZONE_SETTING = "spark.kerbside.zone"
+
+
+@dataclass(frozen=True)
+class Rules:
+    """The choices that turn polls into calls and headways."""
+
+    max_gap: timedelta = MAX_POLL_GAP
+    tolerance: timedelta = ARRIVAL_TOLERANCE
+    zone: str = LOCAL_ZONE
+
+    @classmethod
+    def of(cls, spark: SparkSession) -> Rules:
+        """The rules that a session's settings choose. Batch, incremental and streaming jobs all follow them."""
+
+        def span(setting: str, default: timedelta) -> timedelta:
+            minutes = spark.conf.get(setting, None)
+            return default if minutes is None else timedelta(minutes=float(minutes))
+
+        zone = spark.conf.get(ZONE_SETTING, LOCAL_ZONE)
+        return cls(span(GAP_SETTING, MAX_POLL_GAP), span(TOLERANCE_SETTING, ARRIVAL_TOLERANCE), zone)
+
+    def __str__(self) -> str:
+        return f"gap {self.max_gap}, tolerance {self.tolerance}, zone {self.zone}"

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.sources.tables import Table
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-
-def each_batch(
-    stream: DataFrame, table: Table, handle: Callable[[DataFrame, str], None], mode: str = "append"
-) -> DataStreamWriter:
+def each_batch(stream: DataFrame, table: Table, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that calls ``handle(batch, tag)`` unless ``table`` has that batch already.
 
     ``handle`` must end by committing to ``table`` under ``tag``. Spark repeats a batch that was cut short, and the
@@ -26,31 +21,14 @@ def each_batch(
         tag = f"batch-{batch_id}"
         if not table.has(tag):
             handle(batch, tag)
-        else:
-            # A stateful operator upstream only saves its state if its output is read.
-            batch.count()
-
-    return stream.writeStream.outputMode(mode).foreachBatch(once).option("checkpointLocation", table.folder / "_stream")
-
 
-@contextmanager
-def _state_partitions(spark: SparkSession) -> Iterator[None]:
-    """Stream state cannot be coalesced at run time, so unless the session chose a number, size it to the cores."""
-    unset = spark.conf.get(SHUFFLE_PARTITIONS, None) is None
-    if unset:
-        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        if unset:
-            spark.conf.unset(SHUFFLE_PARTITIONS)
+    return stream.writeStream.foreachBatch(once).option("checkpointLocation", table.folder / "_stream")
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> None:
+def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
     """Resume a job from its checkpoint. It looks for input at the interval ``every``, or else stops once caught up."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_partitions(spark):
-        query = triggered.start()
+    query = triggered.start()
     try:
         query.awaitTermination()
     finally:

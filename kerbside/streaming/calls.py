@@ -1,67 +1,55 @@
-"""Track buses live and raise alerts about long gaps.
+"""Track buses live.
 
-Each micro-batch runs the batch tracker on from every series' latest poll. The state is a table, not a keyed
-state store, which would hand all of a hub's polls to one task; so a hub is sliced here just as it is in batch.
+Each micro-batch runs the batch tracker on from where its series stood. The state is a table, not a keyed state
+store, which would hand all of a hub's polls to one task; so a hub is sliced here just as it is in batch.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from kerbside.functions.clock import micros, utc_date
-from kerbside.models import facts, resuming, tracking
-from kerbside.operators.joins import join_null_safe
-from kerbside.operators.slices import TimeSlices
-from kerbside.reliability.regularity import OVER_SCHEDULE
-from kerbside.rules import CALL, MAX_POLL_GAP, POLL, SERIES, SESSION
-from kerbside.sources.schemas import SCHEMAS
-from kerbside.sources.scratch import checkpoint
+from kerbside.models import resuming, tracking
+from kerbside.operators.joins import changed_rows, join_null_safe, union_all
+from kerbside.rules import CALL, SERIES, Rules
+from kerbside.sources.scratch import checkpoint, spool
 from kerbside.sources.tables import Table
 from kerbside.streaming.batches import each_batch
 
-BEFORE_ALL_POLLS = -(2**62)
+BEFORE_ALL_POLLS = -(2**55)
 ALL_BUSES = 2**62
+# Collectors' files may land this far out of order without any published row having to be corrected.
+GRACE = timedelta(minutes=5)
 
-_SESSION_SCHEMA = "bus_stop_code string, service_no string, session_no bigint"
-ARRIVAL_SCHEMA = f"{_SESSION_SCHEMA}, bus_index bigint, arrived_at timestamp"
-ALERT_SCHEMA = (
-    f"{_SESSION_SCHEMA}, arrived_at timestamp, headway_minutes decimal(12,1), period string, "
-    "scheduled_max_minutes int, excess_minutes decimal(12,1), arrival_date date"
-)
-
-
-def _calls_in(polls: DataFrame) -> DataFrame:
-    return facts.fct_bus_calls(tracking.int_bus_observations(polls))
-
-
-def _latest(polls: DataFrame) -> DataFrame:
-    return polls.where("next_polled_at IS NULL")
-
-
-def _final_up_to(polls: DataFrame, clock: int, name: str) -> DataFrame:
-    """Per series, the last (session, bus) that no poll from ``clock`` on can change.
-
-    A bus is final once it has left the front of the queue, not when it is first missing: it may blink back.
-    """
-    is_silent = f"unix_micros(polled_at) < {clock - micros(MAX_POLL_GAP)}"
-    return _latest(polls).selectExpr(
-        *SERIES, f"struct(session_no, if({is_silent}, {ALL_BUSES}, buses_gone) AS bus_index) AS {name}"
-    )
+STATE_SCHEMA = f"{resuming.TRACKED_SCHEMA}, latest_date date"
+_CALL_NUMBER = "struct(session_no, bus_index)"
 
 
 class LiveTracker:
-    """Appends each call to ``calls`` once its outcome is final. Polls must come in time order.
+    """Appends each call to ``calls`` once polls up to ``grace`` behind the newest can no longer change it.
 
-    Every commit to ``calls`` notes the stream's clock and the version of ``polls`` that goes with it, so output and
-    state move together. Polls older than the clock are kept in ``late`` for a batch merge.
+    ``polls`` holds, per series, the polls that open calls rest on; only series with new polls are tracked and
+    replaced there. A poll is late only if it falls among its own series' published calls. That series is then tracked
+    again from ``log``, which keeps every parsed queue, and its calls are corrected. ``news`` lists the calls that the
+    latest step closed and, without a call, the series that it corrected.
+
+    Every commit to ``calls`` notes the horizon and the version of ``polls`` that go with it, so output and state move
+    together.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.polls = Table(spark, f"{folder}/polls_in_play", resuming.TRACKED_SCHEMA)
-        self.calls = Table(spark, f"{folder}/closed_calls", _calls_in(self.polls.read(as_of=0)).schema)
-        self.late = Table(spark, f"{folder}/late_polls", SCHEMAS["raw_arrivals"])
+    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = GRACE):
+        self.rules, self.grace = Rules.of(spark), grace
+        self.polls = Table(spark, f"{folder}/polls_in_play", STATE_SCHEMA, "latest_date")
+        self.log = Table(spark, f"{folder}/queue_log")
+        self.news = Table(spark, f"{folder}/call_news")
+        no_calls = resuming.calls_in(self.polls.read(as_of=0), self.rules).withColumn("seen_date", F.current_date())
+        self.calls = Table(spark, f"{folder}/closed_calls", no_calls.schema, "seen_date", utc_date("last_seen_at"))
+        if self.calls.note("rules", str(self.rules)) != str(self.rules):
+            raise ValueError(f"{folder} was tracked with {self.calls.note('rules')}; other rules need a new folder")
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
         return each_batch(raw, self.calls, self.advance)
@@ -69,82 +57,89 @@ class LiveTracker:
     def advance(self, raw: DataFrame, tag: str) -> None:
         if self.calls.has(tag):
             return
-        stored, clock = self._state()
-        polled = F.unix_micros("polled_at")
-        earliest, latest = raw.agg(F.min(polled), F.max(polled)).first()
-        if earliest is not None and earliest < clock:
-            self.late.append(raw.where(polled < clock), tag)
-            raw = raw.where(polled >= clock)
-
-        anchors = resuming.as_anchors(_latest(stored))
-        slices = TimeSlices.measure(raw, *POLL)
-        fresh = resuming.track_from(anchors, _latest(stored), tracking.queues_from_raw(raw), slices)
-        earlier = join_null_safe(stored, anchors, SERIES).where(resuming.SHOWS_OPEN_CALL).select(*fresh.columns)
-        self.polls.overwrite(fresh.unionByName(earlier))
-        self._close_calls(self.polls.version(), clock if latest is None else max(clock, latest), tag)
+        self.log.append(tracking.queues_from_raw(raw).where(F.isnotnull(F.coalesce(*tracking.ETAS))), tag)
+        queues = self.log.read(after=self.log.version() - 1)
+        stored, horizon = self._state()
+        firsts = spool(
+            join_null_safe(resuming.first_polls(queues), self._settled(stored, horizon), SERIES, "left").selectExpr(
+                *SERIES, "first_new_at", "coalesce(unix_micros(first_new_at) <= settled_until, false) AS is_late"
+            )
+        )
+        late = None if firsts.where("is_late").isEmpty() else firsts.where("is_late").select(*SERIES)
+        if late is not None:
+            earlier = self.log.read(as_of=self.log.version() - 1)
+            queues = queues.unionByName(join_null_safe(earlier, late, SERIES, "left_semi"))
+
+        anchors = spool(resuming.anchors_before(stored, firsts.where("NOT is_late"), self.rules.max_gap))
+        touched = join_null_safe(stored, anchors, SERIES)
+        fresh = resuming.track_from(anchors, touched.where(resuming.FROM_ANCHOR_ON), queues, self.rules.max_gap)
+        polled = spool(touched.where("polled_at < anchor_at").select(*fresh.columns).unionByName(fresh))
+
+        latest = raw.agg(F.unix_micros(F.max("polled_at"))).first()[0]
+        new_horizon = horizon if latest is None else max(horizon, latest - micros(self.grace))
+        replaced = join_null_safe(stored, firsts, SERIES, "left_semi").select(*SERIES, "latest_date")
+        self.polls.merge(self._in_play(polled, new_horizon), replaced, tag)
+        resting = join_null_safe(self._unsettled(stored, horizon), firsts, SERIES, "left_anti")
+        self._publish(polled.unionByName(resting.drop("latest_date")), late, new_horizon, tag)
 
     def finish(self) -> None:
-        """Close every open call, by moving the clock on until all series count as silent."""
+        """Close every open call, by moving the horizon on until all series count as silent."""
         if self.calls.version() and not self.calls.note("is_finished"):
-            clock = self.calls.note("clock") + micros(MAX_POLL_GAP) + 1
-            self._close_calls(self.calls.note("polls_version"), clock, None, is_finished=True)
+            stored, horizon = self._state()
+            self._publish(self._unsettled(stored, horizon), None, horizon + micros(self.grace + self.rules.max_gap) + 1)
 
     def _state(self) -> tuple[DataFrame, int]:
-        return self.polls.read(as_of=self.calls.note("polls_version", 0)), self.calls.note("clock", BEFORE_ALL_POLLS)
-
-    def _close_calls(self, polls_version: int, clock: int, tag: str | None, is_finished: bool = False) -> None:
-        polls = self.polls.read(as_of=polls_version)
-        calls = _calls_in(polls)
-        bounded = join_null_safe(calls, _final_up_to(polls, clock, "final_now"), SERIES)
-        bounded = join_null_safe(bounded, _final_up_to(*self._state(), "final_before"), SERIES, "left")
-        call = "struct(session_no, bus_index)"
-        closed = bounded.where(f"{call} <= final_now AND (final_before IS NULL OR {call} > final_before)")
-        self.calls.append(
-            closed.select(*calls.columns), tag, polls_version=polls_version, clock=clock, is_finished=is_finished
+        return self.polls.read(as_of=self.calls.note("polls_version", 0)), self.calls.note("horizon", BEFORE_ALL_POLLS)
+
+    def _settled(self, polls: DataFrame, horizon: int) -> DataFrame:
+        """Per series, the ``final`` (session, bus) that no poll from ``horizon`` on can change, and up to when one could.
+
+        A bus is final once it has left the front of the queue, not when it is first missing: it may blink back.
+        """
+        max_gap, horizon_at = self.rules.max_gap, f"timestamp_micros({horizon})"
+        goes_on = resuming.follows_anchor(horizon_at, max_gap)
+        return resuming.last_poll_before(polls, horizon_at).selectExpr(
+            "*",
+            f"struct(anchor_session AS session_no, if({goes_on}, anchor_gone, {ALL_BUSES}) AS bus_index) AS final",
+            f"unix_micros(anchor_at) + if({goes_on}, 0, {micros(max_gap)}) AS settled_until",
         )
 
+    def _unsettled(self, stored: DataFrame, horizon: int) -> DataFrame:
+        """The polls of the series that had not fallen silent by ``horizon``."""
+        since = F.timestamp_micros(F.lit(horizon - micros(self.rules.max_gap)))
+        recent = stored.where(F.col("latest_date") >= utc_date(since))
+        return join_null_safe(recent, recent.where(F.col("polled_at") >= since).select(*SERIES), SERIES, "left_semi")
+
+    def _in_play(self, polls: DataFrame, horizon: int) -> DataFrame:
+        anchors = resuming.last_poll_before(polls, f"timestamp_micros({horizon})")
+        latest = polls.groupBy(*SERIES).agg(utc_date(F.max("polled_at")).alias("latest_date"))
+        return (
+            join_null_safe(polls, join_null_safe(latest, anchors, SERIES, "left"), SERIES)
+            .where(f"{resuming.FROM_ANCHOR_ON} OR ({resuming.SHOWS_OPEN_CALL})")
+            .select(*polls.columns, "latest_date")
+        )
 
-class GapAlerts:
-    """Keeps ``alerts`` equal to the overlong headways among the calls closed so far.
-
-    A bus that closes later may have arrived earlier and so split a gap that was reported. Each batch therefore
-    works out the running sessions' headways again and withdraws the alerts that no longer hold.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, timetables: DataFrame):
-        self.timetables = timetables
-        self.alerts = Table(spark, f"{folder}/gap_alerts", ALERT_SCHEMA, "arrival_date", utc_date("arrived_at"))
-        self.arrivals = Table(spark, f"{folder}/gap_alert_state/arrivals_in_play", ARRIVAL_SCHEMA)
-        self.tracker = LiveTracker(spark, f"{folder}/gap_alert_state")
-
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return each_batch(raw, self.alerts, self.advance)
-
-    def advance(self, raw: DataFrame, tag: str) -> None:
-        self.tracker.advance(raw, tag)
-        self._update_alerts(tag)
-
-    def finish(self) -> None:
-        """Close the open calls too. One that had blinked out may turn out to have arrived."""
-        self.tracker.finish()
-        if self.alerts.note("calls_version", 0) < self.tracker.calls.version():
-            self._update_alerts(None)
-
-    def _update_alerts(self, tag: str | None) -> None:
-        stored = self.arrivals.read(as_of=self.alerts.note("arrivals_version", 0))
-        running = stored.join(stored.groupBy(*SERIES).agg(F.max("session_no").alias("session_no")), list(SESSION))
+    def _publish(self, polls: DataFrame, late: DataFrame | None, horizon: int, tag: str | None = None) -> None:
+        """Add the calls in ``polls`` that have become final, and replace those of the ``late`` series."""
+        published = self._settled(*self._state()).selectExpr(*SERIES, "final AS published")
+        if late is not None:
+            published = join_null_safe(published, late, SERIES, "left_anti")
+        bounds = join_null_safe(self._settled(polls, horizon).select(*SERIES, "final"), published, SERIES, "left")
+        calls = resuming.calls_in(polls, self.rules)
         closed = (
-            self.tracker.calls.read(after=self.alerts.note("calls_version", 0)).select(*CALL, "arrived_at").dropna()
-        )
-        self.arrivals.overwrite(running.unionByName(closed).hint("rebalance"))
-
-        arrivals = self.arrivals.read().join(closed.select(*SESSION).distinct(), list(SESSION))
-        slices = TimeSlices.measure(self.arrivals.read(), "bus_stop_code", "arrived_at")
-        alerts = (
-            facts.with_schedule(facts.arrival_headways(arrivals, slices), self.timetables, "arrived_at")
-            .where(OVER_SCHEDULE)
-            .select(*SESSION, "arrived_at", "headway_minutes", "period", "scheduled_max_minutes")
-            .withColumn("excess_minutes", F.expr("cast(headway_minutes - scheduled_max_minutes AS decimal(12,1))"))
+            join_null_safe(calls, bounds, SERIES)
+            .where(f"{_CALL_NUMBER} <= final AND (published IS NULL OR {_CALL_NUMBER} > published)")
+            .select(*calls.columns)
         )
-        versions = {"arrivals_version": self.arrivals.version(), "calls_version": self.tracker.calls.version()}
-        self.alerts.merge(checkpoint(alerts), arrivals.select(*SESSION, "arrived_at"), tag, **versions)
+        self.news.overwrite(closed if late is None else union_all([closed, late]))
+        closed = self.news.read().where("session_no IS NOT NULL")
+
+        notes = {"horizon": horizon, "is_finished": tag is None, "rules": str(self.rules)}
+        if tag:
+            notes["polls_version"] = self.polls.version()
+        if late is None:
+            self.calls.append(closed, tag, **notes)
+        else:
+            changes = checkpoint(changed_rows(join_null_safe(self.calls.read(), late, SERIES, "left_semi"), closed, CALL))
+            stale = changes.where("old IS NOT NULL").select(*CALL, "old.last_seen_at")
+            self.calls.merge(changes.where("new IS NOT NULL").select("new.*"), stale, tag, **notes)

@@ -11,11 +11,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbside.ingest.snapshots import raw_table
 from kerbside.models.catalog import Models
 from kerbside.models.staging import stg_arrivals
+from kerbside.rules import Rules
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.scratch import spool
 from kerbside.streaming import loading, monitors
-from kerbside.streaming.calls import GapAlerts, LiveTracker
+from kerbside.streaming.alerts import GapAlerts
+from kerbside.streaming.calls import LiveTracker
 from kerbside.streaming.replay import Replay, play
 from kerbside.streaming.requests import RequestFreshness
 
@@ -59,7 +61,7 @@ def gap_alerts(source: Source, static: Inputs, folder: str) -> LiveJob:
 
 def arrival_board(source: Source, static: Inputs, folder: str) -> LiveJob:
     board = monitors.board_table(static.spark, folder)
-    return LiveJob(monitors.arrival_board(source("raw_arrivals", "id"), board), board.read)
+    return LiveJob(monitors.arrival_board(source("raw_arrivals", "id"), board), lambda: monitors.read_board(board))
 
 
 def feed_volume(source: Source, static: Inputs, folder: str) -> LiveJob:
@@ -68,9 +70,9 @@ def feed_volume(source: Source, static: Inputs, folder: str) -> LiveJob:
 
 
 def polling_spells(source: Source, static: Inputs, folder: str) -> LiveJob:
-    spells = monitors.spell_table(static.spark, folder)
-    writer = monitors.polling_spells(source("raw_arrivals", "id"), spells)
-    return LiveJob(writer, lambda: monitors.flag_silence(spells.read()))
+    spells, max_gap = monitors.spell_table(static.spark, folder), Rules.of(static.spark).max_gap
+    writer = monitors.polling_spells(source("raw_arrivals", "id"), spells, max_gap)
+    return LiveJob(writer, lambda: monitors.flag_silence(spells.read(), max_gap))
 
 
 def request_freshness(source: Source, static: Inputs, folder: str) -> LiveJob:

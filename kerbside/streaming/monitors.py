@@ -1,4 +1,7 @@
-"""Live tables that stay right in whatever order the polls come. No watermark is set, so no late row is dropped."""
+"""Live tables that stay right in whatever order the polls come.
+
+Each batch is merged into the stored table, so the streams hold no state and need no watermark that could drop rows.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from kerbside.functions.clock import micros, micros_between, shifted, utc_date
 from kerbside.models import tracking
 from kerbside.models.staging import count_predictions
+from kerbside.operators.joins import union_all
 from kerbside.quality.collectors import merge_spells, polls_as_spells
-from kerbside.rules import MAX_POLL_GAP, SERIES
+from kerbside.rules import MAX_POLL_GAP, POLL, SERIES
 from kerbside.sources.scratch import checkpoint
 from kerbside.sources.tables import Table
 from kerbside.streaming.batches import each_batch
@@ -38,50 +42,54 @@ def board_table(spark: SparkSession, folder: str) -> Table:
 
 
 def arrival_board(raw: DataFrame, board: Table) -> DataStreamWriter:
-    """Show each stop's newest response. The state is one row per stop, and only those payloads are parsed."""
+    """Show each stop's newest response. Only payloads that are newer than the board are parsed.
+
+    Every stop also has a row without a service, which dates its board even when no bus is shown.
+    """
 
-    def show(newest: DataFrame, tag: str) -> None:
-        newest = checkpoint(newest.select("bus_stop_code", "newest.*"))
+    def show(batch: DataFrame, tag: str) -> None:
+        latest = batch.groupBy("bus_stop_code").agg(F.max(F.struct("polled_at", "id", "payload")).alias("newest"))
+        shown = board.read().where("service_no IS NULL").selectExpr("bus_stop_code", "polled_at AS shown_at")
+        newest = checkpoint(
+            latest.join(shown, "bus_stop_code", "left")
+            .where("shown_at IS NULL OR newest.polled_at >= shown_at")
+            .select("bus_stop_code", "newest.*")
+        )
         queues = tracking.merge_queues(tracking.queues_from_raw(newest)).select(*SERIES, "polled_at", *tracking.ETAS)
-        board.merge(queues.where("service_no IS NOT NULL"), newest.select("bus_stop_code"), tag)
+        rows = union_all([queues.where("service_no IS NOT NULL"), newest.select(*POLL)])
+        board.merge(rows, newest.select("bus_stop_code"), tag)
 
-    newest_per_stop = raw.groupBy("bus_stop_code").agg(F.max(F.struct("polled_at", "id", "payload")).alias("newest"))
-    return each_batch(newest_per_stop, board, show, mode="update")
+    return each_batch(raw, board, show)
 
 
-def volume_table(spark: SparkSession, folder: str) -> Table:
-    return Table(spark, f"{folder}/feed_volume", VOLUME_SCHEMA, "window_date", utc_date("window_start"))
+def read_board(board: Table) -> DataFrame:
+    return board.read().where("service_no IS NOT NULL")
 
 
-def feed_volume(
-    raw: DataFrame,
-    volumes: Table,
-    length: str = "60 minutes",
-    step: str = "15 minutes",
-    forget_after: str | None = None,
-) -> DataStreamWriter:
-    """Count each collector's responses and predictions over sliding windows.
+def volume_table(spark: SparkSession, folder: str) -> Table:
+    return Table(spark, f"{folder}/feed_volume", VOLUME_SCHEMA, "window_date", utc_date("window_start"))
 
-    The state is four counts per collector and window. ``forget_after`` bounds it with a watermark, at the price of
-    ignoring rows that come later than that.
-    """
 
-    def upsert(windows: DataFrame, tag: str) -> None:
-        windows = checkpoint(windows)
-        volumes.merge(windows, windows.select(*VOLUME_KEY), tag)
-
-    windows = (
-        count_predictions(raw.withWatermark("polled_at", forget_after) if forget_after else raw)
-        .groupBy("collector_id", F.window("polled_at", length, step))
-        .agg(
-            F.count("*").alias("n_responses"),
-            F.expr("count_if(n_predictions = 0) AS n_empty"),
-            F.sum("n_predictions").alias("n_predictions"),
-            F.sum("n_live").alias("n_live"),
+def feed_volume(raw: DataFrame, volumes: Table, length: str = "60 minutes", step: str = "15 minutes") -> DataStreamWriter:
+    """Count each collector's responses and predictions over sliding windows, adding each batch to the stored counts."""
+
+    def add(batch: DataFrame, tag: str) -> None:
+        counts = checkpoint(
+            count_predictions(batch)
+            .groupBy("collector_id", F.window("polled_at", length, step))
+            .agg(
+                F.count("*").alias("n_responses"),
+                F.expr("count_if(n_predictions = 0) AS n_empty"),
+                F.sum("n_predictions").alias("n_predictions"),
+                F.sum("n_live").alias("n_live"),
+            )
+            .select("collector_id", F.col("window.start").alias("window_start"), *VOLUME_COUNTS)
         )
-        .select("collector_id", F.col("window.start").alias("window_start"), *VOLUME_COUNTS)
-    )
-    return each_batch(windows, volumes, upsert, mode="update")
+        dates = volumes.partitions_of(counts)
+        totals = [F.sum(name).alias(name) for name in VOLUME_COUNTS]
+        volumes.overwrite_partitions(union_all([counts, volumes.read(dates)]).groupBy(*VOLUME_KEY).agg(*totals), dates, tag)
+
+    return each_batch(raw, volumes, add)
 
 
 def spell_table(spark: SparkSession, folder: str) -> Table:

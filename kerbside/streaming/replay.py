@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from kerbside.sources.inputs import signature_of
 from kerbside.sources.storage import Folder
 from kerbside.sources.tables import COMMIT, Table
 from kerbside.streaming.batches import run_stream
@@ -15,7 +16,7 @@ DEFAULT_BATCHES = 3
 MIN_ROWS_PER_FILE = 2000
 
 
-def _cut(rows: DataFrame, order: str, path: str) -> None:
+def _cut(rows: DataFrame, order: str, path: str, seen: str) -> None:
     """Write ranges of about equal size, each in enough files to occupy every core. Equal values stay together."""
     spark = rows.sparkSession
     batches = int(spark.conf.get(BATCHES_SETTING, str(DEFAULT_BATCHES)))
@@ -24,40 +25,47 @@ def _cut(rows: DataFrame, order: str, path: str) -> None:
     n_rows, ends = rows.agg(F.count("*"), F.percentile_approx(position, levels)).first()
     batch = sum(((position > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
     rows_per_file = max(n_rows // (batches * spark.sparkContext.defaultParallelism), MIN_ROWS_PER_FILE)
-    Table(spark, path, None, "batch", batch, regroup=False, rows_per_file=rows_per_file).overwrite(rows)
+    Table(spark, path, None, "batch", batch, regroup=False, rows_per_file=rows_per_file).append(rows, input=seen)
 
 
 class Replay:
     """A table cut into ranges of the column ``order``, which land in a watched folder one after the other.
 
-    The cut needs no sort and no shuffle. A replay that is opened again on the same folder goes on with the ranges
-    that have not landed.
+    The first cut needs no sort and no shuffle. A replay that is opened again on the same folder goes on with the
+    ranges that have not landed, and then with the rows whose first column, their id, it has not seen.
     """
 
     def __init__(self, rows: DataFrame, order: str, folder: str):
-        spark = rows.sparkSession
+        spark, key = rows.sparkSession, rows.columns[0]
         self._folder = Folder(spark, folder)
-        waiting = Table(spark, self._folder / "waiting")
-        if not waiting.version():
-            _cut(rows, order, waiting.folder.path)
-        self._waiting = f"waiting/{COMMIT}={waiting.version()}"
-        self._batches = sorted(waiting.last_commit().partitions, key=int)
         self._folder.make("landed")
+        self._waiting = Table(spark, self._folder / "waiting")
+        if (seen := signature_of(rows, key)) != self._waiting.note("input"):
+            if self._waiting.version():
+                taken = [self._folder / name for name in ("landed", *self._ranges().values())]
+                known = spark.read.schema(rows.schema).parquet(*taken, recursiveFileLookup=True)
+                rows = rows.join(known.select(key), key, "left_anti")
+            _cut(rows, order, self._waiting.folder.path, seen)
         self.stream = spark.readStream.schema(rows.schema).parquet(self._folder / "landed", recursiveFileLookup=True)
 
+    def _ranges(self) -> dict[str, str]:
+        """The folders of the ranges that have not landed, oldest first, by the name under which they will."""
+        live = self._waiting.last_commit().live
+        cut = sorted((commit, int(batch)) for batch, commits in live.items() for commit in commits)
+        folders = {f"{commit}-{batch}": f"waiting/{COMMIT}={commit}/batch={batch}" for commit, batch in cut}
+        return {name: folder for name, folder in folders.items() if self._folder.exists(folder)}
+
     def land_next(self) -> bool:
         """Move the next range into the watched folder. Returns whether there was one."""
-        for batch in self._batches:
-            if self._folder.exists(f"{self._waiting}/batch={batch}"):
-                self._folder.rename(f"{self._waiting}/batch={batch}", f"landed/{batch}")
-                return True
+        for name, folder in self._ranges().items():
+            self._folder.rename(folder, f"landed/{name}")
+            return True
         return False
 
 
 def play(writer: DataStreamWriter, *replays: Replay) -> None:
     """Run a job until its replays are used up, landing one range of each before every micro-batch."""
-    spark = replays[0].stream.sparkSession
     has_run = False
     while any([replay.land_next() for replay in replays]) or not has_run:
-        run_stream(spark, writer)
+        run_stream(writer)
         has_run = True

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from kerbside.functions.clock import SECOND, micros_between, shifted, utc_date
+from kerbside.functions.clock import SECOND, micros, micros_between, shifted, utc_date
 from kerbside.models.staging import count_predictions
 from kerbside.operators.joins import union_all
 from kerbside.operators.ordered import asof_join
@@ -15,7 +17,7 @@ from kerbside.rules import MAX_POLL_GAP, POLL
 from kerbside.sources.scratch import checkpoint
 from kerbside.sources.tables import Table
 from kerbside.streaming.batches import each_batch
-from kerbside.streaming.calls import BEFORE_ALL_POLLS
+from kerbside.streaming.calls import BEFORE_ALL_POLLS, GRACE
 
 POLL_SCHEMA = "bus_stop_code string, polled_at timestamp, n_predictions bigint, poll_date date"
 REQUEST_SCHEMA = "request_id bigint, requested_at timestamp, bus_stop_code string"
@@ -26,11 +28,13 @@ REQUEST = ["request_id", "requested_at", "bus_stop_code"]
 class RequestFreshness:
     """Writes each request to ``answers`` once, with the latest poll of its stop at that moment.
 
-    Either stream may run ahead: a request waits until the polls, which must come in time order, have passed it.
-    A stream-stream join would pair it with every poll of the last minutes, and the hub has thousands of those.
+    Either stream may run ahead: a request waits until the polls have passed it by ``grace``. A poll that comes
+    later still corrects the answers that should have had it. A stream-stream join would pair each request with every
+    poll of the last minutes, and the hub has thousands of those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, grace: timedelta = GRACE):
+        self.grace = grace
         self.answers = Table(
             spark, f"{folder}/request_freshness", ANSWER_SCHEMA, "request_date", utc_date("requested_at")
         )
@@ -48,14 +52,34 @@ class RequestFreshness:
         self.waiting.overwrite(
             self._unanswered().union(events.where("request_id IS NOT NULL").select(*REQUEST)).distinct()
         )
-        clock = events.agg(F.greatest(F.max(F.unix_micros("polled_at")), F.lit(self._clock()))).first()[0]
+        polled = F.unix_micros("polled_at")
+        earliest, latest = events.agg(F.min(polled), F.max(polled)).first()
+        if earliest is not None and earliest <= self.answers.note("answered_until", BEFORE_ALL_POLLS):
+            self._correct(events.where("request_id IS NULL"))
+        clock = self._clock() if latest is None else max(self._clock(), latest - micros(self.grace))
         passed = self.waiting.read().where(F.unix_micros("requested_at") < clock)
-        self.answers.append(self._answer(passed), tag, clock=clock, waiting_version=self.waiting.version())
+        self._publish(passed, tag, clock=clock, waiting_version=self.waiting.version())
 
     def finish(self) -> None:
-        """Answer the requests that still wait, because no more polls will come."""
+        """Answer the requests that still wait, because no more polls are expected."""
         if self.answers.note("waiting_version"):
-            self.answers.append(self._answer(self._unanswered()), clock=self._clock())
+            self._publish(self._unanswered(), None, waiting_version=0)
+
+    def _publish(self, requests: DataFrame, tag: str | None, **notes: int) -> None:
+        """Only the dates that the requests fall on are searched for earlier answers."""
+        answered = self.answers.read(self.answers.partitions_of(requests))
+        so_far = F.lit(self.answers.note("answered_until", BEFORE_ALL_POLLS))
+        until = requests.agg(F.greatest(F.max(F.unix_micros("requested_at")), so_far)).first()[0]
+        new = requests.join(answered, "request_id", "left_anti")
+        self.answers.append(self._answer(new), tag, answered_until=until, **notes)
+
+    def _correct(self, polls: DataFrame) -> None:
+        """Answer again the requests at these polls' stops, on the dates that the polls can have served."""
+        reach = F.explode(F.array("polled_at", shifted("polled_at", MAX_POLL_GAP))).alias("requested_at")
+        answered = self.answers.read(self.answers.partitions_of(polls.select(reach)))
+        given = answered.join(polls, "bus_stop_code", "left_semi").selectExpr(*REQUEST, "polled_at AS given_at")
+        corrected = checkpoint(self._answer(given).where("NOT polled_at <=> given_at").drop("given_at"))
+        self.answers.merge(corrected, corrected.select("request_id", "requested_at"))
 
     def _clock(self) -> int:
         return self.answers.note("clock", BEFORE_ALL_POLLS)
@@ -65,13 +89,11 @@ class RequestFreshness:
         return waiting.where(F.unix_micros("requested_at") >= self._clock())
 
     def _answer(self, requests: DataFrame) -> DataFrame:
-        """Only the dates that the requests span are read, from the polls and from the earlier answers."""
+        """Only the polls of the dates that the requests span are read."""
         dates = requests.agg(
             utc_date(shifted(F.min("requested_at"), -MAX_POLL_GAP)), utc_date(F.max("requested_at"))
         ).first()
         polls = self.polls.read().where(F.col("poll_date").between(*dates)).drop("poll_date")
-        answered = self.answers.read().where(F.col("request_date").between(*dates))
         slices = TimeSlices.measure(polls.select(*POLL).union(requests.select("bus_stop_code", "requested_at")), *POLL)
-        new = requests.join(answered, "request_id", "left_anti")
-        matched = asof_join(new, polls, ["bus_stop_code"], "requested_at", "polled_at", MAX_POLL_GAP, slices)
+        matched = asof_join(requests, polls, ["bus_stop_code"], "requested_at", "polled_at", MAX_POLL_GAP, slices)
         return matched.withColumn("age_seconds", micros_between("polled_at", "requested_at") / SECOND)

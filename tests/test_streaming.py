@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+from datetime import timedelta
 from unittest import mock
 
 import pytest
@@ -12,7 +14,8 @@ from kerbside.models.staging import count_predictions
 from kerbside.operators.joins import union_all
 from kerbside.registry import queries_of
 from kerbside.streaming import loading, replay
-from kerbside.streaming.calls import GapAlerts, LiveTracker
+from kerbside.streaming.alerts import GapAlerts
+from kerbside.streaming.calls import LiveTracker
 from kerbside.streaming.requests import RequestFreshness
 from tests import building as b
 from tests.comparing import assert_as_defined, assert_same_rows
@@ -43,7 +46,7 @@ def test_a_job_that_dies_in_its_second_batch_resumes_exactly(spark, tiny_data, t
 
 
 def test_a_batch_that_spark_repeats_after_its_commit_counts_once(spark, tiny_data, tmp_path):
-    merge, commits = Table.merge, []
+    merge, commits = Table.overwrite_partitions, []
 
     def merge_then_die(*args, **notes):
         commits.append(merge(*args, **notes))
@@ -51,7 +54,7 @@ def test_a_batch_that_spark_repeats_after_its_commit_counts_once(spark, tiny_dat
             raise InterruptedError("stopped for the test")
 
     with (
-        mock.patch.object(Table, "merge", merge_then_die),
+        mock.patch.object(Table, "overwrite_partitions", merge_then_die),
         pytest.raises(Exception, match="stopped for the test"),
     ):
         QUERIES["stream_feed_volume"](spark, tiny_data, str(tmp_path))
@@ -82,7 +85,7 @@ def test_bad_responses_are_quarantined_and_late_repeats_dropped(spark, tmp_path)
 
 
 def test_calls_close_when_final_and_not_when_first_missing(spark, tmp_path):
-    tracker = LiveTracker(spark, str(tmp_path))
+    tracker = LiveTracker(spark, str(tmp_path), grace=timedelta(0))
 
     def closed_by(queues, stop="A"):
         before = tracker.calls.version()
@@ -90,11 +93,10 @@ def test_calls_close_when_final_and_not_when_first_missing(spark, tmp_path):
         return b.rows_of(tracker.calls.read(after=before), "call_id", "n_sightings", "outcome")
 
     assert closed_by({"09:00": ["09:08", "09:30", "09:40"], "09:05": ["09:08", "09:30"]}) == []
-    assert closed_by({"09:10": ["09:30", "09:40"]}) == [("A|7A|1|1", 2, "arrived")]
-    assert closed_by({"09:17": ["09:40"]}, stop="B") == []
+    assert closed_by({"09:10": ["09:30", "09:40"]}) == []
+    assert closed_by({"09:17": ["09:40"]}, stop="B") == [("A|7A|1|1", 2, "arrived")]
     assert closed_by({"09:18": ["09:40"]}, stop="B") == [("A|7A|1|2", 3, "unknown"), ("A|7A|1|3", 2, "unknown")]
-    assert closed_by({"09:12": ["09:30"], "09:20": ["09:30"]}) == []
-    assert b.rows_of(tracker.late.read(), "polled_at") == [(b.at("09:12"),)]
+    assert closed_by({"09:20": ["09:30"]}) == []
 
     before = tracker.calls.version()
     tracker.finish()
@@ -102,6 +104,34 @@ def test_calls_close_when_final_and_not_when_first_missing(spark, tmp_path):
     assert b.rows_of(tracker.calls.read(after=before), "call_id") == [("A|7A|2|1",), ("B|7A|1|1",)]
 
 
+def test_collectors_that_land_out_of_order_lose_no_call_and_need_no_correction(spark, tmp_path):
+    landings = [
+        b.series("A", {"07:00:02": ["07:03", "07:20"]}),
+        b.series("B", {"07:00:01": ["07:04"], "05:00": ["05:04"]}) + b.series("A", {"06:58": ["06:59", "07:03"]}),
+    ]
+    tracker = LiveTracker(spark, str(tmp_path))
+    for number, polls in enumerate(landings):
+        tracker.advance(b.frame(spark, "raw_arrivals", polls), str(number))
+    tracker.finish()
+    expected = b.models_of(spark, raw_arrivals=landings[0] + landings[1]).fct_bus_calls
+    assert_same_rows(tracker.calls.read().drop("seen_date"), expected)
+    assert not tracker.calls.last_commit().rewritten
+
+
+def test_polls_in_any_order_end_in_the_batch_calls_and_alerts(spark, tmp_path):
+    polls = erratic_polls(5)
+    random.Random(5).shuffle(polls)
+    models = b.models_of(spark, raw_arrivals=polls, raw_reference=[*b.route("7A", "AB"), b.timetable("7A", "4")])
+    job = GapAlerts(spark, str(tmp_path), models.timetables)
+    for number, part in enumerate([polls[20:], polls[:20]]):
+        job.advance(b.frame(spark, "raw_arrivals", part), str(number))
+    job.finish()
+    assert_same_rows(job.tracker.calls.read().drop("seen_date"), models.fct_bus_calls)
+    shown = ["bus_stop_code", "session_no", "arrived_at", "headway_minutes"]
+    expected = b.rows_of(models.headways.where("headway_minutes > scheduled_max_minutes"), *shown)
+    assert b.rows_of(job.alerts.read(), *shown) == expected != []
+
+
 def test_live_tracking_equals_batch_wherever_the_batches_split(spark, tmp_path):
     polls = sorted(erratic_polls(11), key=lambda row: row["polled_at"])
     ties = [n for n in range(1, len(polls)) if polls[n]["polled_at"] == polls[n - 1]["polled_at"]]
@@ -110,22 +140,21 @@ def test_live_tracking_equals_batch_wherever_the_batches_split(spark, tmp_path):
     for start, end in zip(cuts, cuts[1:]):
         tracker.advance(b.frame(spark, "raw_arrivals", polls[start:end]), f"{start}-{end}")
     tracker.finish()
-    assert_same_rows(tracker.calls.read(), b.models_of(spark, raw_arrivals=polls).fct_bus_calls)
+    assert_same_rows(tracker.calls.read().drop("seen_date"), b.models_of(spark, raw_arrivals=polls).fct_bus_calls)
 
 
 def test_an_alert_is_withdrawn_when_a_later_poll_fills_the_gap(spark, tmp_path):
     network = b.models_of(spark, raw_reference=[*b.route("7A", "A"), b.timetable("7A", "4")])
-    job = GapAlerts(spark, str(tmp_path), network.timetables)
-    job.advance(
-        batch(spark, {"09:00": ["09:02", "09:08", "09:30"], "09:05": ["09:08", "09:30"], "09:10": ["09:30"]}), "1"
-    )
+    job = GapAlerts(spark, str(tmp_path), network.timetables, grace=timedelta(0))
+    queues = {"09:00": ["09:02", "09:08", "09:30"], "09:05": ["09:08", "09:30"], "09:10": ["09:30"], "09:11": ["09:30"]}
+    job.advance(batch(spark, queues), "1")
     assert b.rows_of(job.alerts.read(), "arrived_at", "excess_minutes") == [(b.at("09:08"), 2)]
-    job.advance(batch(spark, {"09:15": ["09:05", "09:50"], "09:20": ["09:50"]}), "2")
+    job.advance(batch(spark, {"09:15": ["09:05", "09:50"], "09:20": ["09:50"], "09:21": ["09:50"]}), "2")
     assert b.rows_of(job.alerts.read()) == []
 
 
 def test_requests_wait_for_the_polls_and_are_answered_once(spark, tmp_path):
-    job = RequestFreshness(spark, str(tmp_path))
+    job = RequestFreshness(spark, str(tmp_path), grace=timedelta(minutes=3))
     early, behind, last = b.request("07:06", "A", "B"), b.request("07:01", "A", "B"), b.request("09:00", "A", "B")
 
     def answered_after(requests, queues):
@@ -138,3 +167,4 @@ def test_requests_wait_for_the_polls_and_are_answered_once(spark, tmp_path):
     assert answered_after([behind, early], {}) == [(30, 0), (60, 1)]
     job.finish()
     assert b.rows_of(job.answers.read(), "age_seconds") == [(30,), (60,), (None,)]
+    assert answered_after([], {"08:59:59": ["09:30"], "07:00:50": [None]}) == [(1, 1), (10, 0), (30, 0)]
