@@ -1,58 +1,58 @@
 """Estimate how long each commute takes, and how much that varies, for every hour of departure.
 
-A leg is a wait and a ride, and each later leg starts with the time needed to change. Waits come from the gaps
-observed between the leg's buses in that hour, or from the timetable where too few were seen. Rides come from the
-pace of tracked vehicles on the line, or on the whole network. Means and variances add up over the legs, which are
-taken as independent and as falling in the hour of departure.
+A leg is a wait and a ride, and each later leg starts with the time needed to change. Where the first bus of a route
+was seen, riders are followed through the observed buses (:mod:`kerbside.commutes.trips`). Other hours are estimated:
+waits from the gaps observed between the leg's buses blended with the timetable, and rides from the pace of tracked
+vehicles. Means and variances then add up over the legs, which are taken as independent.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.commutes.routes import RIDEABLE
+from kerbside.commutes.routes import RIDEABLE, route_totals
+from kerbside.commutes.trips import CHANGE_MINUTES, DEPARTURE, TOTAL_QUANTILES, WHEN, follow_riders, hour_of_week
 from kerbside.commutes.waits import BOARDING, POOL, pool_legs, pooled_gaps
 from kerbside.functions.clock import MINUTE, local_hour, micros_between
+from kerbside.models.catalog import Models
 from kerbside.network.timetable import hourly_headways, into_service_day, service_spans
-from kerbside.operators.slices import TimeSlices
+from kerbside.operators.joins import join_null_safe
+from kerbside.reliability import runs
 from kerbside.reliability.runs import DEFAULT_MINUTES_PER_KM, ride_length
-from kerbside.rules import COMMUTE, LINE, MIN_CONNECTION
-from kerbside.sources.scratch import checkpoint, spool
+from kerbside.rules import COMMUTE, LINE
+from kerbside.sources.scratch import spool
 
-CHANGE_MINUTES = MIN_CONNECTION / timedelta(minutes=1)
-MIN_GAPS = 3
+# The timetable counts as this many observed gaps.
+PRIOR_GAPS = 1
 # The network's pace counts as this many kilometres ridden on a line, and the overall pace likewise for an hour.
 PRIOR_KM = 10
 # Spreads assumed where nothing was observed, as standard deviation over mean.
 DEFAULT_GAP_CV = 0.5
 DEFAULT_PACE_CV = 0.25
-TOTAL_QUANTILES = {"p10_minutes": 0.1, "median_minutes": 0.5, "p90_minutes": 0.9}
 
 
-def observed_waits(gaps: DataFrame) -> DataFrame:
+def observed_waits(gaps: DataFrame, zone: str) -> DataFrame:
     """Per pool and hour, the first two moments of a random rider's wait, and the chance of just missing a bus."""
     return (
-        gaps.groupBy(*POOL, local_hour("arrived_at").alias("local_hour"))
+        gaps.groupBy(*POOL, *hour_of_week("arrived_at", zone))
         .agg(
             F.count("*").alias("n_gaps"),
             F.expr("try_divide(sum(gap * gap), 2 * sum(gap)) AS wait"),
             F.expr("try_divide(sum(gap * gap * gap), 3 * sum(gap)) AS wait_squared"),
             F.expr(f"try_divide(sum(least(gap, {CHANGE_MINUTES})), sum(gap)) AS near_miss"),
         )
-        .where(f"n_gaps >= {MIN_GAPS} AND wait IS NOT NULL")
-        .drop("n_gaps")
+        .where("wait IS NOT NULL")
     )
 
 
-def with_paces(options: DataFrame, links: DataFrame) -> DataFrame:
+def with_paces(options: DataFrame, links: DataFrame, zone: str) -> DataFrame:
     """Add the first two moments of the minutes per kilometre on each option's line in its hour."""
     pace = micros_between("from_at", "to_at") / MINUTE / F.col("km")
     measured = spool(
-        links.groupBy(*LINE, local_hour("from_at").alias("local_hour")).agg(
+        links.groupBy(*LINE, local_hour("from_at", zone).alias("local_hour")).agg(
             F.sum("km").alias("ridden_km"),
             F.sum(pace * F.col("km")).alias("pace"),
             F.sum(pace * pace * F.col("km")).alias("pace_squared"),
@@ -76,7 +76,7 @@ def with_paces(options: DataFrame, links: DataFrame) -> DataFrame:
     return options.join(measured, [*LINE, "local_hour"], "left").withColumns(moments)
 
 
-def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
+def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame, zone: str) -> DataFrame:
     """Per leg, boarding stop and hour: the timetabled gap between any of its buses, and the ride on one of them."""
     spans = service_spans(routes).withColumnRenamed("bus_stop_code", "board_stop")
     is_running = into_service_day(F.col("local_hour") * 60 + 30).between(F.col("first_minute"), F.col("last_minute"))
@@ -87,7 +87,7 @@ def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services
         .withColumn("buses_per_minute", F.when(is_running, F.expr("1 / planned_by_hour[local_hour]")))
     )
     return (
-        with_paces(options, links)
+        with_paces(options, links, zone)
         .groupBy(*BOARDING, "local_hour")
         .agg(
             F.expr("1 / sum(buses_per_minute) AS planned_gap"),
@@ -99,30 +99,34 @@ def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services
 
 
 def fill_in_waits(legs: DataFrame) -> DataFrame:
-    """Where no wait was observed, take gaps to follow a gamma distribution around the timetable's."""
+    """Blend the observed waits, by their number of gaps, with a gamma distribution around the timetable's gap."""
     spread = DEFAULT_GAP_CV**2
     planned = {
         "wait": f"planned_gap * {(1 + spread) / 2}",
         "wait_squared": f"pow(planned_gap, 2) * {(1 + spread) * (1 + 2 * spread) / 3}",
-        "near_miss": f"least({CHANGE_MINUTES} / planned_gap, 1)",
+        "near_miss": f"least({CHANGE_MINUTES}, planned_gap) / planned_gap",
     }
-    filled = {name: F.coalesce(name, F.expr(value)) for name, value in planned.items()}
+    blends = {name: f"({name} * n_gaps + {PRIOR_GAPS} * {prior}) / (n_gaps + {PRIOR_GAPS})" for name, prior in planned.items()}
+    filled = {name: F.expr(f"coalesce({blends[name]}, {name}, {prior})") for name, prior in planned.items()}
     return legs.withColumn("is_wait_observed", F.isnotnull("wait")).withColumns(filled).where("wait IS NOT NULL")
 
 
-def add_up_legs(timed_legs: DataFrame, legs: DataFrame) -> DataFrame:
-    """Totals per route and hour in which every leg has a time. A leg with several boarding stops takes its quickest."""
+def quickest_boarding(timed_legs: DataFrame) -> DataFrame:
+    """Per leg and hour, the estimate for the ``best`` of its boarding stops."""
     quickest = """min(struct(
         wait + ride AS minutes, wait, ride, near_miss,
         greatest(wait_squared - wait * wait, 0) + greatest(ride_squared - ride * ride, 0) AS variance,
+        greatest(ride_squared - ride * ride, 0) AS ride_variance,
         (int(is_wait_observed) + int(is_ride_observed)) / 2 AS observed
     ))"""
-    shapes = legs.groupBy(*COMMUTE).agg(F.expr("count(DISTINCT struct(leg)) AS n_legs"), F.expr("min(leg) AS first"))
+    return timed_legs.groupBy(*COMMUTE, "leg", *WHEN).agg(F.expr(quickest).alias("best"))
+
+
+def add_up_legs(estimates: DataFrame, options: DataFrame) -> DataFrame:
+    """Totals per route and hour in which every leg has buses."""
     return (
-        timed_legs.groupBy(*COMMUTE, "leg", "local_hour")
-        .agg(F.expr(quickest).alias("best"))
-        .join(shapes, list(COMMUTE))
-        .groupBy(*COMMUTE, F.col("local_hour").alias("departure_hour"), "n_legs")
+        estimates.join(options.select(*COMMUTE, "n_legs").distinct(), list(COMMUTE))
+        .groupBy(*COMMUTE, "is_weekday", F.col("local_hour").alias("departure_hour"), "n_legs")
         .agg(
             F.expr("count(*) AS n_timed"),
             F.expr("sum(best.wait) AS wait_minutes"),
@@ -130,7 +134,7 @@ def add_up_legs(timed_legs: DataFrame, legs: DataFrame) -> DataFrame:
             F.expr(f"double((n_legs - 1) * {CHANGE_MINUTES}) AS change_minutes"),
             F.expr(f"sum(best.minutes) + (n_legs - 1) * {CHANGE_MINUTES} AS mean_minutes"),
             F.expr("sqrt(sum(best.variance)) AS sd_minutes"),
-            (1 - F.product(F.expr("if(leg = first, 1, 1 - best.near_miss)"))).alias("missed_connection_share"),
+            (1 - F.product(F.expr("if(leg = 1, 1, 1 - best.near_miss)"))).alias("missed_connection_share"),
             F.expr("avg(best.observed) AS observed_share"),
         )
         .where("n_timed = n_legs")
@@ -147,22 +151,58 @@ def with_percentiles(totals: DataFrame) -> DataFrame:
     )
 
 
-def door_to_door(
-    legs: DataFrame, arrivals: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame, slices: TimeSlices
-) -> DataFrame:
-    """One row per route of ``commute_legs`` and local hour in which all its legs have buses.
+def _options(legs: DataFrame, complete: DataFrame) -> DataFrame:
+    """Each complete route with its rideable ``options``, whose legs are numbered from 1, and their hash as ``shape``."""
+    numbered = F.dense_rank().over(Window.partitionBy(*COMMUTE).orderBy("leg"))
+    option = ["leg", *LINE, "board_stop", "alight_stop"]
+    return (
+        join_null_safe(legs.where(RIDEABLE), complete, COMMUTE)
+        .withColumn("leg", numbered)
+        .groupBy(*COMMUTE, "n_legs", *option)
+        .agg(F.min(ride_length("ride_km", "n_stops")).alias("km"))
+        .groupBy(*COMMUTE, "n_legs")
+        .agg(F.sort_array(F.collect_list(F.struct(*option, "km"))).alias("options"))
+        .withColumn("shape", F.xxhash64("options"))
+    )
+
+
+def door_to_door(models: Models) -> DataFrame:
+    """One row per complete route of ``commute_legs``, kind of day and local hour in which all its legs have buses.
 
-    ``missed_connection_share`` is the chance that a connecting bus leaves while the rider is still changing; the
-    wait for the one after is part of ``wait_minutes``. ``observed_share`` says how many of the route's waits and
-    rides were measured on its own stops and lines.
+    ``basis`` is ``followed`` for rows from ``n_trips`` observed first buses and ``estimated`` otherwise. A route that
+    never has buses on all legs gets one row of nulls, marked ``no_buses``. ``missed_connection_share`` is the share
+    of riders whose connecting bus left while they were late or still changing; the wait for the one after is part of
+    ``wait_minutes``. ``observed_share`` says how many of the waits and rides were measured. Routes that are alike
+    are worked out once, however many commuters keep them.
     """
-    legs = checkpoint(legs.dropna(subset=COMMUTE))
-    rides = legs.where(RIDEABLE).groupBy(*BOARDING, *LINE).agg(F.min(ride_length("ride_km", "n_stops")).alias("km"))
-    pools = pool_legs(rides, arrivals)
+    models, zone = models.with_positions(), models.rules.zone
+    routes, sightings = models.keep("stg_bus_routes"), runs.store_sightings(models.sightings)
+    arrivals = runs.arrivals_in(sightings)
+    links = runs.vehicle_links(sightings, arrivals, routes, models.slices)
+
+    legs = models.keep("commute_legs")
+    kept = spool(_options(legs, route_totals(legs).where("is_complete").select(*COMMUTE, "n_legs")))
+    options = spool(
+        kept.dropDuplicates(["shape"]).selectExpr("shape AS commuter_id", "'' AS trip", "'' AS route", "n_legs", "inline(options)")
+    )
+    pools = pool_legs(options, arrivals)
+    gaps = spool(pooled_gaps(pools, arrivals, models.slices))
     timed_legs = fill_in_waits(
-        planned_legs(rides, links, routes, services)
+        planned_legs(options, links, routes, models.stg_bus_services, zone)
+        .withColumn("is_weekday", F.explode(F.lit([True, False])))
         .join(pools.select(*BOARDING, "pool"), BOARDING)
-        .join(observed_waits(pooled_gaps(pools, arrivals, slices)), [*POOL, "local_hour"], "left")
+        .join(observed_waits(gaps, zone), [*POOL, *WHEN], "left")
+    )
+    estimates = spool(quickest_boarding(timed_legs))
+
+    first_buses = pools.where("leg = 1").select(*BOARDING, "pool").join(gaps, POOL)
+    followed = spool(follow_riders(first_buses, options, estimates, sightings, links, models.slices, zone))
+    estimated = with_percentiles(add_up_legs(estimates, options)).join(followed, [*COMMUTE, *DEPARTURE], "left_anti")
+    totals = followed.unionByName(estimated.withColumn("n_trips", F.lit(0))).drop("trip", "route", "n_legs")
+    basis = "CASE WHEN n_trips > 0 THEN 'followed' WHEN n_trips = 0 THEN 'estimated' ELSE 'no_buses' END"
+    return (
+        kept.join(totals.withColumnRenamed("commuter_id", "shape"), "shape", "left")
+        .withColumns({name: F.round(name, 6) for name, kind in totals.dtypes if kind == "double"})
+        .withColumn("basis", F.expr(basis))
+        .drop("shape", "options")
     )
-    totals = with_percentiles(add_up_legs(timed_legs, legs))
-    return totals.withColumns({name: F.round(name, 6) for name, kind in totals.dtypes if kind == "double"})

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kerbside.commutes import routes, waits
 from kerbside.commutes.door_to_door import door_to_door
 from kerbside.models.catalog import Models
 from kerbside.network.journeys import stop_positions
-from kerbside.reliability import runs
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.scratch import checkpoint
 
 
+def _at_stops_of_legs(spark: SparkSession, data_dir: DataDir, *ends: str) -> Models:
+    models = Models.over(spark, data_dir)
+    return models.at_stops(models.inputs["itinerary_legs"].select(F.explode(F.array(*ends))))
+
+
 def commute_route_totals(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The legs, stops and kilometres of each route that a commuter keeps for a trip."""
     return routes.route_totals(Models.over(spark, data_dir).commute_legs)
@@ -32,28 +37,23 @@ def watch_list_from_commutes(spark: SparkSession, data_dir: DataDir) -> DataFram
 
 def leg_waits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The observed wait for each leg when the commuter takes whichever of its services comes first."""
-    models = Models.over(spark, data_dir)
+    models = _at_stops_of_legs(spark, data_dir, "board_stop")
     return waits.leg_waits(models.inputs["itinerary_legs"], models.fct_bus_calls, models.slices)
 
 
 def commute_route_comparison(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each commuter's alternative routes with their total wait, marking the best for each trip."""
-    models = Models.over(spark, data_dir)
+    models = _at_stops_of_legs(spark, data_dir, "board_stop")
     per_leg = waits.leg_waits(models.inputs["itinerary_legs"], models.fct_bus_calls, models.slices)
     return waits.route_comparison(routes.route_totals(models.commute_legs), per_leg)
 
 
 def transfer_waits(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The observed wait for the connecting bus at each change that some commuter plans."""
-    models = Models.over(spark, data_dir)
+    models = _at_stops_of_legs(spark, data_dir, "board_stop", "alight_stop")
     return waits.transfer_waits(models.inputs["itinerary_legs"], models.fct_bus_calls)
 
 
 def commute_door_to_door(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each commute route's estimated total time and its spread for every hour of departure."""
-    models = Models.over(spark, data_dir).with_positions()
-    network = models.keep("stg_bus_routes")
-    sightings = runs.store_sightings(models.sightings)
-    arrivals = runs.arrivals_in(sightings)
-    links = runs.vehicle_links(sightings, arrivals, network, models.slices)
-    return door_to_door(models.commute_legs, arrivals, links, network, models.stg_bus_services, models.slices)
+    return door_to_door(Models.over(spark, data_dir))

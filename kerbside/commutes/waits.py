@@ -50,15 +50,13 @@ def pooled_gaps(pools: DataFrame, arrivals: DataFrame, slices: TimeSlices, max_w
         pools.select(*POOL, F.explode("services").alias("service_no"))
         .distinct()
         .join(arrivals.withColumnRenamed("bus_stop_code", "board_stop"), ["board_stop", "service_no"])
-        .drop("service_no")
     )
-    gap = micros_between("previous_at", "arrived_at")
+    gap, part = micros_between("previous_at", "arrived_at"), slices.of("arrived_at", "board_stop")
     return (
-        with_neighbours(
-            pooled, POOL, ["arrived_at"], slices.of("arrived_at", "board_stop"), {"previous_at": "arrived_at"}
-        )
+        with_neighbours(pooled, POOL, ["arrived_at", "service_no"], part, {"previous_at": "arrived_at"})
         .where(gap <= micros(max_wait))
-        .select(*POOL, "arrived_at", (gap / MINUTE).alias("gap"))
+        .withColumn("gap", gap / MINUTE)
+        .drop("previous_at")
     )
 
 

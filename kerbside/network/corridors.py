@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbside.rules import LINE, SERIES
 
+STRETCH = ["service_no", "from_stop", "to_stop"]
+
 
 def place_on_route(routes: DataFrame) -> DataFrame:
     """One place per series: its first visit in the lowest direction that serves the stop."""
@@ -18,24 +20,35 @@ def place_on_route(routes: DataFrame) -> DataFrame:
     )
 
 
-def stretches(observed: DataFrame, routes: DataFrame, reach: int = 1) -> DataFrame:
-    """From each series in ``observed`` to the next ``reach`` observed stops of its line; ``hops`` says which."""
-    along = Window.partitionBy(*LINE).orderBy("stop_sequence", "bus_stop_code")
-    place = F.struct("bus_stop_code", "stop_sequence", "distance_km")
+def _observed_visits(observed: DataFrame, routes: DataFrame) -> DataFrame:
+    """Every visit of a line to a stop at which its service is ``observed``, numbered along the line by ``place``."""
+    return (
+        routes.dropna(subset=["direction", "stop_sequence"])
+        .join(observed.select(*SERIES).distinct(), list(SERIES))
+        .groupBy(*LINE, "bus_stop_code", "stop_sequence")
+        .agg(F.min("distance_km").alias("km"))
+        .withColumn("place", F.row_number().over(Window.partitionBy(*LINE).orderBy("stop_sequence", "bus_stop_code")))
+    )
+
+
+def stretches(observed: DataFrame, routes: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """The shortest ride of a service from one observed stop to another, in any direction and around loops.
+
+    By default these are the rides to the next observed stop, or else those that ``pairs`` names by ``service_no``,
+    ``from_stop`` and ``to_stop``. ``hops`` counts the observed stops that a ride reaches.
+    """
+    visits = _observed_visits(observed, routes)
+    starts, ends = (
+        visits.toDF(*LINE, *[f"{end}_{name}" for name in ("stop", "sequence", "km", "place")]) for end in ("from", "to")
+    )
+    if pairs is None:
+        rides = starts.withColumn("to_place", F.col("from_place") + 1).join(ends, [*LINE, "to_place"])
+    else:
+        rides = pairs.select(*STRETCH).distinct().join(starts, STRETCH[:2]).join(ends, [*LINE, "to_stop"])
+    ride = "struct(to_place - from_place AS hops, direction, from_sequence, to_sequence, double(to_km - from_km) AS km)"
     return (
-        observed.select(*SERIES)
-        .distinct()
-        .join(place_on_route(routes), list(SERIES))
-        .withColumn("ahead", F.array(*[F.lead(place, hops).over(along) for hops in range(1, reach + 1)]))
-        .selectExpr("*", "posexplode(ahead) AS (skipped, later)")
-        .where("later IS NOT NULL")
-        .selectExpr(
-            *LINE,
-            "bus_stop_code AS from_stop",
-            "later.bus_stop_code AS to_stop",
-            "stop_sequence AS from_sequence",
-            "later.stop_sequence AS to_sequence",
-            "skipped + 1 AS hops",
-            "double(later.distance_km - distance_km) AS km",
-        )
+        rides.where("from_place < to_place AND from_stop <> to_stop")
+        .groupBy(*STRETCH)
+        .agg(F.expr(f"min({ride}) AS ride"))
+        .select(*STRETCH, "ride.*")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models.catalog import Models
 from kerbside.reliability import accuracy, ghosts, operations, regularity, runs, scorecard, sketches
+from kerbside.rules import Rules
 from kerbside.sources.inputs import DataDir
 from kerbside.sources.scratch import output_folder
 from kerbside.sources.tables import Table
@@ -24,12 +25,12 @@ def eta_accuracy_by_service(spark: SparkSession, data_dir: DataDir) -> DataFrame
 def eta_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How often and how far each bus's predicted time changed while it was on show."""
     models = Models.over(spark, data_dir)
-    return accuracy.eta_drift(models.sightings, models.slices)
+    return models.per_stop(lambda part: accuracy.eta_drift(part.sightings, part.slices))
 
 
 def stuck_arriving_calls(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Buses that stayed under three minutes away for at least five minutes."""
-    return accuracy.stuck_arriving_calls(Models.over(spark, data_dir).sightings)
+    return Models.over(spark, data_dir).per_stop(lambda part: accuracy.stuck_arriving_calls(part.sightings))
 
 
 def delay_along_route(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -45,19 +46,20 @@ def outcome_shares(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def ghost_rate_by_hour(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The share of each service's buses that vanish, by day type and local hour."""
-    return ghosts.ghost_rate_by_hour(Models.over(spark, data_dir).fct_bus_calls)
+    models = Models.over(spark, data_dir)
+    return ghosts.ghost_rate_by_hour(models.fct_bus_calls, models.rules.zone)
 
 
 def ghost_streaks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Consecutive ghost buses, and how long the stop went without a real one."""
     models = Models.over(spark, data_dir)
-    return ghosts.ghost_streaks(models.fct_bus_calls, models.slices)
+    return models.per_stop(lambda part: ghosts.ghost_streaks(part.fct_bus_calls, part.slices))
 
 
 def bunching_events(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Buses that came within two minutes of each other and left an overlong gap behind them."""
     models = Models.over(spark, data_dir)
-    return regularity.bunching_events(models.headways, models.slices)
+    return models.per_stop(lambda part: regularity.bunching_events(part.headways, part.slices))
 
 
 def reliability_ranking(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -80,24 +82,26 @@ def reliability_rollup(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def worst_service_hour(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """For each stop and service, the sixty minutes with the most waiting beyond the timetable."""
     models = Models.over(spark, data_dir)
-    return regularity.worst_service_hour(models.fct_headways, models.slices)
+    return models.per_stop(lambda part: regularity.worst_service_hour(part.fct_headways, part.slices))
 
 
 def honest_frequencies(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The frequency range that each line could truthfully publish, next to the one it does publish."""
     models = Models.over(spark, data_dir)
-    return regularity.honest_frequencies(models.arrival_gaps, models.stg_bus_routes, models.stg_bus_services)
+    network = models.stg_bus_routes, models.stg_bus_services
+    return regularity.honest_frequencies(models.arrival_gaps, *network, models.rules.zone)
 
 
 def crowding_and_fleet(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How crowded the next bus is and how often it is a double-decker or takes wheelchairs."""
-    return operations.crowding_and_fleet(Models.over(spark, data_dir).stg_arrivals)
+    models = Models.over(spark, data_dir)
+    return operations.crowding_and_fleet(models.stg_arrivals, models.rules.zone)
 
 
 def traffic_hotspots(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Bus speeds on a grid of about a kilometre, by local hour, to find slow roads."""
     models = Models.over(spark, data_dir).with_positions()
-    return operations.traffic_hotspots(models.int_bus_observations, models.slices)
+    return operations.traffic_hotspots(models.int_bus_observations, models.slices, zone=models.rules.zone)
 
 
 def _vehicle_links(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -113,20 +117,20 @@ def vehicle_runs(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def stretch_ride_times(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """How long the ride between neighbouring polled stops takes, usually and on a bad day."""
-    return runs.stretch_ride_times(_vehicle_links(spark, data_dir))
+    return runs.stretch_ride_times(_vehicle_links(spark, data_dir), Rules.of(spark).zone)
 
 
 def first_last_bus(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Each weekday's first and last bus at a stop against the published times."""
     models = Models.over(spark, data_dir)
-    return operations.first_last_bus(models.fct_bus_calls, models.stg_bus_routes)
+    return operations.first_last_bus(models.fct_bus_calls, models.stg_bus_routes, models.rules.zone)
 
 
 def service_daily_scorecard(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Publish ghosts, prediction error and headways per service and day, in folders by date."""
     models = Models.over(spark, data_dir)
     table = scorecard.scorecard_table(spark, output_folder(spark, output))
-    table.overwrite(scorecard.daily_scorecard(models.sightings, models.timetables, models.slices))
+    table.overwrite(scorecard.daily_scorecard(models.sightings, models.timetables, models.slices, models.rules.zone))
     return table.read()
 
 
@@ -138,10 +142,12 @@ def approx_error_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def approx_rolling_headways(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Store a headway sketch per service and day, and answer three-day percentiles from the stored sketches."""
     table = Table(spark, f"{output_folder(spark, output)}/daily_headway_sketches", partition_by="local_date")
-    table.overwrite(sketches.daily_headway_sketches(Models.over(spark, data_dir).arrival_gaps))
+    models = Models.over(spark, data_dir)
+    table.overwrite(sketches.daily_headway_sketches(models.arrival_gaps, models.rules.zone))
     return sketches.rolling_headways(table.read())
 
 
 def approx_feed_coverage(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimated numbers of distinct stops, services and series in the feed, per day and in total."""
-    return sketches.approx_feed_coverage(Models.over(spark, data_dir).stg_arrivals)
+    models = Models.over(spark, data_dir)
+    return sketches.approx_feed_coverage(models.stg_arrivals, models.rules.zone)

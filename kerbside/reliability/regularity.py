@@ -139,7 +139,7 @@ def worst_service_hour(headways: DataFrame, slices: TimeSlices, window: timedelt
     )
 
 
-def honest_frequencies(headways: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
+def honest_frequencies(headways: DataFrame, routes: DataFrame, services: DataFrame, zone: str) -> DataFrame:
     """Per line and weekday period, the published range of minutes beside the range that four in five gaps keep.
 
     ``verdict`` says where the median gap lies against the published range.
@@ -154,9 +154,9 @@ def honest_frequencies(headways: DataFrame, routes: DataFrame, services: DataFra
         )
     )
     placed = (
-        headways.where(is_weekday("arrived_at"))
+        headways.where(is_weekday("arrived_at", zone))
         .join(stop_direction(routes).dropna(), list(SERIES))
-        .withColumn("period", service_period("arrived_at"))
+        .withColumn("period", service_period("arrived_at", zone))
     )
     verdict = f"""
         CASE WHEN n < {MIN_HEADWAYS} THEN 'too_few'

@@ -2,7 +2,8 @@
 
 The feed names no vehicles, but it reports the same GPS fix for a bus at every stop that it is approaching. Calls
 that share a fix in one snapshot are therefore one bus. Those sure links show how long each stretch usually takes,
-and the remaining calls are linked to whichever arrival downstream best fits that time.
+and the remaining calls are linked to whichever arrival downstream best fits that time: first at the next observed
+stop, and failing that at any later one that was being polled just then.
 """
 
 from __future__ import annotations
@@ -10,24 +11,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import MINUTE, is_weekday, micros_between, minutes_between, service_period
-from kerbside.network.corridors import stretches
+from kerbside.functions.clock import (
+    HOUR,
+    MINUTE,
+    is_weekday,
+    micros_between,
+    minutes_between,
+    service_period,
+    time_bucket,
+)
+from kerbside.network.corridors import STRETCH, stretches
 from kerbside.operators.joins import union_all
 from kerbside.operators.ordered import ALL_ROWS, asof_join
 from kerbside.operators.percentiles import exact_percentiles
 from kerbside.operators.slices import TimeSlices
 from kerbside.reliability.operations import HAS_FIX
-from kerbside.rules import LINE, MAX_WAIT, SERIES
-from kerbside.sources.scratch import checkpoint, spool
+from kerbside.rules import LINE, LOCAL_ZONE, MAX_WAIT, SERIES, SESSION
+from kerbside.sources.scratch import spool
 
-STRETCH = ["service_no", "from_stop", "to_stop"]
 FIX = ["polled_at", "latitude", "longitude"]
+LINK = [*STRETCH, "from_call", "to_call", "from_at", "to_at"]
 
-# A run may pass one polled stop at which its call was missed.
-REACH = 2
 # Used where the route data has no distance, and where the feed has too few fixes to measure a pace.
 KM_PER_STOP = 0.5
 DEFAULT_MINUTES_PER_KM = 3.0
+# The default pace counts as this many kilometres ridden on the network, and the network's likewise on a service.
+PRIOR_KM = 10
 # An arrival fits the usual ride time if it is off by at most the larger of these.
 SLACK_MINUTES = 3
 SLACK_SHARE = 0.5
@@ -44,76 +53,84 @@ def _as_end(arrivals: DataFrame, end: str) -> DataFrame:
     )
 
 
-def links_by_gps(sightings: DataFrame, corridor: DataFrame) -> DataFrame:
-    """Pairs of arrived calls on a stretch, with the number of snapshots in which they showed the same fix.
+def links_by_gps(sightings: DataFrame) -> DataFrame:
+    """Pairs of arrived calls that one vehicle made in turn, with the number of snapshots that show it.
 
-    Buses queueing at a terminal all show its position, so a fix that one stop shows twice proves nothing.
+    The calls that share a fix are put in the order of their predicted times. Buses queueing at a terminal all show
+    its position, so a fix that one stop shows twice proves nothing.
     """
-    located = checkpoint(
+    onward = Window.partitionBy("service_no", *FIX).orderBy("eta", "from_at", "from_stop")
+    located = (
         sightings.where(HAS_FIX)
+        .repartition("service_no", *FIX)
         .withColumn("n", F.count("*").over(Window.partitionBy(*SERIES, *FIX)))
         .where("n = 1 AND arrived_at IS NOT NULL")
-        .select(*SERIES, *FIX, "call_id", "arrived_at")
     )
     return (
         _as_end(located, "from")
-        .join(corridor.select(*STRETCH), ["service_no", "from_stop"])
-        .join(_as_end(located, "to"), ["service_no", "to_stop", *FIX])
+        .withColumns({f"to_{name}": F.lead(f"from_{name}").over(onward) for name in ("stop", "call", "at")})
         .where("from_at < to_at")
-        .groupBy(*STRETCH, "from_call", "to_call", "from_at", "to_at")
+        .groupBy(*LINK)
         .agg(F.count("*").alias("shared_fixes"))
     )
 
 
 def with_usual_minutes(corridor: DataFrame, links: DataFrame) -> DataFrame:
-    """Add each stretch's median ride over ``links``, or else its length at the network's median pace."""
+    """Add each stretch's median ride over ``links``, or else its length at the pace of its service's links."""
     ride = minutes_between("from_at", "to_at").cast("double")
-    timed = spool(corridor.join(links.groupBy(*STRETCH).agg(F.median(ride).alias("measured")), STRETCH, "left"))
-    pace = timed.agg(F.median(F.round(F.col("measured") / F.col("km"), 2))).first()[0] or DEFAULT_MINUTES_PER_KM
-    return timed.withColumn("usual_minutes", F.coalesce("measured", F.col("km") * pace)).drop("measured")
+    rides = spool(links.groupBy(*STRETCH, "km").agg(F.median(ride).alias("measured"), F.count("*").alias("n")))
+    minutes, km = (F.sum(F.expr(f"cast({name} * n AS decimal(20,3))")).cast("double") for name in ("measured", "km"))
 
+    def pace(prior: float) -> Column:
+        return F.coalesce((minutes + PRIOR_KM * prior) / (km + PRIOR_KM), F.lit(prior)).alias("pace")
 
-def links_by_time(arrivals: DataFrame, corridor: DataFrame, slices: TimeSlices) -> DataFrame:
-    """For each arrival and stretch, the arrivals downstream just before and after it was expected, if they fit."""
+    overall = rides.agg(pace(DEFAULT_MINUTES_PER_KM)).first().pace
+    return (
+        corridor.join(rides.select(*STRETCH, "measured"), STRETCH, "left")
+        .join(rides.groupBy("service_no").agg(pace(overall)), "service_no", "left")
+        .withColumn("usual_minutes", F.coalesce("measured", F.col("km") * F.coalesce("pace", F.lit(overall))))
+        .drop("measured", "pace")
+    )
+
+
+def links_by_time(leaving: DataFrame, arriving: DataFrame, slices: TimeSlices) -> DataFrame:
+    """For each call that leaves on a timed stretch, the arrivals just before and after it was expected, if they fit."""
     expected = F.timestamp_micros(F.unix_micros("from_at") + (F.col("usual_minutes") * MINUTE).cast("long"))
-    leaving = _as_end(arrivals, "from").join(corridor.select(*STRETCH, "usual_minutes"), ["service_no", "from_stop"])
     nearest = union_all(
-        asof_join(
-            leaving, _as_end(arrivals, "to"), ["to_stop", "service_no"], expected, "to_at", MAX_WAIT, slices, forward
-        )
+        asof_join(leaving, arriving, ["to_stop", "service_no"], expected, "to_at", MAX_WAIT, slices, forward)
         for forward in (False, True)
     )
     slack = F.greatest(F.lit(SLACK_MINUTES), F.col("usual_minutes") * SLACK_SHARE)
-    return nearest.where("from_at < to_at").where(_misfit() <= slack).drop("usual_minutes")
+    return nearest.where("from_at < to_at").where(_misfit() <= slack)
 
 
 def _misfit() -> Column:
     return F.abs(micros_between("from_at", "to_at") / MINUTE - F.col("usual_minutes"))
 
 
-def choose_links(candidates: DataFrame, corridor: DataFrame) -> DataFrame:
-    """At most one link out of and into each call: the nearest stop, then the most shared fixes, then the best fit."""
-    links = candidates.join(corridor, STRETCH)
-    merit = ["hops", F.desc("shared_fixes"), _misfit(), "from_call", "to_call"]
+def choose_links(links: DataFrame, *merit: Column | str) -> DataFrame:
+    """At most one link out of and into each call: the first in the order of ``merit``."""
     for end in ("from_call", "to_call"):
-        choice = F.row_number().over(Window.partitionBy(end).orderBy(*merit))
+        choice = F.row_number().over(Window.partitionBy(end).orderBy(*merit, "from_call", "to_call"))
         links = links.withColumn("choice", choice).where("choice = 1")
-    return links.drop("choice")
+    return spool(links.drop("choice"))
 
 
-def first_calls(links: DataFrame, longest: int) -> DataFrame:
+def first_calls(links: DataFrame) -> DataFrame:
     """The ``run_id``, its first call, of every call with a link into it. Each self-join doubles the reach."""
-    starts = links.selectExpr("to_call", "from_call AS run_id")
-    for _ in range(max(longest - 1, 0).bit_length()):
-        further = starts.join(starts.toDF("run_id", "earlier"), "run_id", "left")
-        starts = checkpoint(further.selectExpr("to_call", "coalesce(earlier, run_id) AS run_id"))
-    return starts
+    starts = links.selectExpr("to_call", "from_call AS run_id", "true AS has_moved")
+    while not starts.where("has_moved").isEmpty():
+        further = starts.join(starts.selectExpr("to_call AS run_id", "run_id AS earlier"), "run_id", "left")
+        starts = spool(
+            further.selectExpr("to_call", "coalesce(earlier, run_id) AS run_id", "earlier IS NOT NULL AS has_moved")
+        )
+    return starts.drop("has_moved")
 
 
 def store_sightings(sightings: DataFrame) -> DataFrame:
     """Write the columns that linking reads several times, from sightings that have positions."""
     arrives = F.expr("is_ground_truth AND arrived_at IS NOT NULL AS arrives")
-    return spool(sightings.select(*SERIES, *FIX, "is_monitored", "call_id", "arrived_at", arrives))
+    return spool(sightings.select(*SESSION, *FIX, "eta", "is_monitored", "call_id", "arrived_at", arrives))
 
 
 def arrivals_in(sightings: DataFrame) -> DataFrame:
@@ -123,25 +140,47 @@ def arrivals_in(sightings: DataFrame) -> DataFrame:
 
 def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame, slices: TimeSlices) -> DataFrame:
     """One row per ride of a vehicle from one polled stop to a later one, from :func:`store_sightings`."""
-    corridor = spool(
-        stretches(arrivals, routes, REACH).withColumn("km", ride_length("km", "to_sequence - from_sequence"))
-    )
-    sure = checkpoint(links_by_gps(sightings, corridor))
+    routes = spool(routes.select(*LINE, "stop_sequence", "bus_stop_code", "distance_km"))
+
+    def corridor(pairs: DataFrame | None = None) -> DataFrame:
+        return stretches(arrivals, routes, pairs).withColumn("km", ride_length("km", "to_sequence - from_sequence"))
+
+    def unlinked(end: str, links: DataFrame) -> DataFrame:
+        return spool(_as_end(arrivals, end).join(links, f"{end}_call", "left_anti"))
+
+    proven = spool(links_by_gps(sightings))
+    sure = choose_links(proven.join(corridor(proven), STRETCH), "hops", F.desc("shared_fixes"))
+
+    neighbours, leaving, arriving = spool(corridor()), unlinked("from", sure), unlinked("to", sure)
+
+    def to_next_stop(on: DataFrame, timed_by: DataFrame) -> DataFrame:
+        timed = spool(leaving.join(with_usual_minutes(on, timed_by), STRETCH[:2]))
+        return choose_links(links_by_time(timed, arriving, slices), _misfit())
+
+    # A stretch without fixes starts from a guessed pace, so its first links only serve to time it.
+    guessed = to_next_stop(neighbours.join(sure, STRETCH, "left_anti"), sure)
+    near = union_all([sure, to_next_stop(neighbours, union_all([sure, guessed]))])
+
+    leaving, arriving = unlinked("from", near), unlinked("to", near)
+    onward = spool(_stops_awaiting(leaving, arriving))
+    timed = spool(onward.join(with_usual_minutes(corridor(onward), near), STRETCH))
+    links = union_all([near, choose_links(links_by_time(timed, arriving, slices), "hops", _misfit())])
+    return spool(with_usual_minutes(links.drop("usual_minutes"), links))
 
-    def link(timed_by: DataFrame) -> DataFrame:
-        timed = with_usual_minutes(corridor, timed_by)
-        return spool(choose_links(union_all([sure, links_by_time(arrivals, timed, slices)]), timed))
 
-    # A feed without any fixes starts from a guessed pace, so its first links only serve to time the stretches.
-    return link(link(sure)) if sure.isEmpty() else link(sure)
+def _stops_awaiting(leaving: DataFrame, arriving: DataFrame) -> DataFrame:
+    """Each leaving call with every stop at which its service has an unlinked arrival in that hour or the next."""
+    hour = time_bucket("to_at", HOUR)
+    awaiting = arriving.select("service_no", "to_stop", F.explode(F.array(hour, hour - 1)).alias("hour")).distinct()
+    return leaving.withColumn("hour", time_bucket("from_at", HOUR)).join(awaiting, ["service_no", "hour"]).drop("hour")
 
 
 def vehicle_runs(links: DataFrame) -> DataFrame:
     """One row per call of each run of two calls or more, with the time lost on the way against the usual ride.
 
-    A run has at most one call per stop of its line, so the windows over it are short.
+    A run is one vehicle's unbroken work, so the windows over it are short. Its ``direction`` changes only where one
+    call both ends a trip and begins the next.
     """
-    longest = links.groupBy(*LINE).agg(F.count_distinct("to_stop").alias("n")).agg(F.max("n")).first()[0] or 0
     visits = """inline(array(
         if(from_call = run_id, struct(
             from_call AS call_id, from_stop AS bus_stop_code, from_sequence AS stop_sequence, from_at AS arrived_at
@@ -153,7 +192,7 @@ def vehicle_runs(links: DataFrame) -> DataFrame:
     whole_run = run.rowsBetween(*ALL_ROWS)
     lost = F.col("lost_minutes")
     return (
-        links.join(first_calls(links, longest), "to_call")
+        links.join(first_calls(links), "to_call")
         .selectExpr("*", visits)
         .where("call_id IS NOT NULL")
         .select(
@@ -179,12 +218,12 @@ def vehicle_runs(links: DataFrame) -> DataFrame:
     )
 
 
-def stretch_ride_times(links: DataFrame) -> DataFrame:
-    """Ride-time percentiles between neighbouring polled stops. ``buffer_minutes`` is the margin for a bad day."""
-    rides = links.where("hops = 1").withColumns(
+def stretch_ride_times(links: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Ride-time percentiles between successive polled stops. ``buffer_minutes`` is the margin for a bad day."""
+    rides = links.withColumns(
         {
-            "is_weekday": is_weekday("from_at"),
-            "period": service_period("from_at"),
+            "is_weekday": is_weekday("from_at", zone),
+            "period": service_period("from_at", zone),
             "ride_minutes": minutes_between("from_at", "to_at"),
         }
     )

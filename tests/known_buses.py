@@ -17,6 +17,7 @@ HEADWAY = 10
 @dataclass
 class Bus:
     number: int
+    # By stop; a second visit to a stop has a digit after its letter.
     arrivals: dict[str, datetime]
     # A cancelled bus leaves the feed this many minutes before it is due.
     notice: int = 0
@@ -33,18 +34,19 @@ def buses(day: int = 0, jitter: int = 40) -> list[Bus]:
     return fleet
 
 
-def feed(fleet: list[Bus], day: int = 0, gps: bool = True) -> list[dict]:
+def feed(fleet: list[Bus], day: int = 0, gps: bool = True, service: str = "1") -> list[dict]:
     polls = []
     for n in range(96):
         now = b.at("09:00", day) + timedelta(minutes=5 * n)
-        for stop in STOPS:
-            coming = [bus for bus in fleet if bus.arrivals[stop] > now + timedelta(minutes=bus.notice)]
+        for stop in sorted({visit[0] for bus in fleet for visit in bus.arrivals}):
+            calls = [(due, bus) for bus in fleet for visit, due in bus.arrivals.items() if visit[0] == stop]
+            coming = [(due, bus) for due, bus in calls if due > now + timedelta(minutes=bus.notice)]
             shown = []
-            for bus in sorted(coming, key=lambda bus: bus.arrivals[stop])[:3]:
-                eta = bus.arrivals[stop] - (bus.arrivals[stop] - now) * bus.optimism
+            for due, bus in sorted(coming, key=lambda call: call[0])[:3]:
+                eta = due - (due - now) * bus.optimism
                 fix = {"Latitude": 1 + bus.number / 1000, "Longitude": 103 + n / 1000}
                 shown.append(b.bus(eta, **fix) if gps else b.bus(eta, Monitored=0))
-            polls.append(b.poll(stop, now, b.service("1", *shown)))
+            polls.append(b.poll(stop, now, b.service(service, *shown)))
     return polls
 
 

@@ -48,6 +48,35 @@ def test_a_run_passes_a_stop_that_was_not_polled_for_a_while(spark, tmp_path):
     assert ("A", "C") in b.rows_of(result, "previous_stop", "bus_stop_code")
 
 
+def runs_in(result) -> list[list]:
+    found = defaultdict(list)
+    for run, arrived in b.rows_of(result, "run_id", "arrived_at"):
+        found[run].append(arrived)
+    return sorted(found.values())
+
+
+@pytest.mark.parametrize("gps", [True, False])
+def test_stops_that_were_polled_for_one_hour_do_not_block_the_line(spark, tmp_path, gps):
+    fleet = known.buses()
+    polls = [row for row in known.feed(fleet, gps=gps) if row["bus_stop_code"] in "AD" or row["polled_at"].hour == 9]
+    found = runs_in(queries.vehicle_runs(spark, town(tmp_path, polls)))
+    assert [(run[0], run[-1]) for run in found] == [(bus.arrivals["A"], bus.arrivals["D"]) for bus in fleet[:-1]]
+
+
+def test_return_trips_and_loops_chain_and_each_stretch_keeps_its_own_method(spark, tmp_path):
+    def fleet(visits, start, apart=4):
+        starts = [b.at(start) + timedelta(minutes=40 * n, seconds=1) for n in range(8)]
+        return [known.Bus(at.hour * 60 + at.minute, {v: at + timedelta(minutes=apart * k) for k, v in enumerate(visits)}) for at in starts]
+
+    out, back, loop, slow = fleet("ABC", "09:20"), fleet("CBA", "09:40"), fleet([*"EFG", "E2"], "09:20", 6), fleet("XY", "09:20", 8)
+    polls = known.feed(out + back) + known.feed(loop, service="2") + known.feed(slow, gps=False, service="3")
+    network = [*b.route("1", "ABC"), *b.route("1", "CBA", 2), *b.route("2", "EFGE", km=2), *b.route("3", "XY", km=2)]
+    result = queries.vehicle_runs(spark, town(tmp_path, polls, raw_reference=network)).cache()
+    found = runs_in(result)
+    assert all(list(bus.arrivals.values()) in found for bus in out + back[:-1] + loop[:-1] + slow[:-1])
+    assert set(b.rows_of(result.where("bus_stop_code = 'Y'"), "linked_by", "usual_minutes")) == {("time", 8)}
+
+
 def test_links_made_without_gps_mostly_agree_with_the_withheld_fixes(spark, small_data):
     models = Models.over(spark, small_data).with_positions()
     sightings = runs.store_sightings(models.sightings)
@@ -72,10 +101,14 @@ def test_door_to_door_adds_up_waits_rides_and_changes(spark, tmp_path):
         b.leg(1, "1", "A", "B", route="broken"),
         b.leg(2, "1", "D", "B", route="broken"),
         b.leg(1, "1", "A", "B", trip=None),
+        b.leg(1, "3", "X", "Y", route="idle"),
     ]
-    network = [*known.network(), *b.route("2", "BZ", km=4), b.timetable("2", "16")]
+    network = [*known.network(), *b.route("2", "BZ", km=4), b.timetable("2", "16"), *b.route("3", "XY")]
     folder = town(tmp_path, known.feed(known.buses(jitter=0)), itinerary_legs=legs, raw_reference=network)
-    found = {(row.route, row.departure_hour): row for row in commute_door_to_door(spark, folder).collect()}
+    rows = commute_door_to_door(spark, folder).collect()
+    assert {(row.trip, row.route) for row in rows} == {*(("to_work", name) for name in ("A", "B", "idle")), (None, "A")}
+    assert [(row.basis, row.mean_minutes) for row in rows if row.route == "idle"] == [("no_buses", None)]
+    found = {(row.route, row.departure_hour): row for row in rows if row.is_weekday and row.trip}
     assert set(found) == {(route, hour) for route in "AB" for hour in range(6, 23)}
 
     direct, changing = found["A", 12], found["B", 12]
@@ -88,6 +121,27 @@ def test_door_to_door_adds_up_waits_rides_and_changes(spark, tmp_path):
     assert found["A", 20].observed_share == 0
 
 
+def test_a_missed_connection_raises_the_bad_days_of_its_hour(spark, tmp_path):
+    first = known.buses(jitter=0)
+    second = [
+        known.Bus(500 + n, {"B": bus.arrivals["B"] + timedelta(minutes=3), "Z": bus.arrivals["B"] + timedelta(minutes=9)})
+        for n, bus in enumerate(first)
+    ]
+    assert first[19].arrivals["A"].hour == 12
+    for stop in "BCD":
+        first[19].arrivals[stop] += timedelta(minutes=2)
+    folder = town(
+        tmp_path,
+        known.feed(first) + known.feed(second, service="2"),
+        itinerary_legs=[b.leg(1, "1", "A", "B"), b.leg(2, "2", "B", "Z")],
+        raw_reference=[*known.network(), *b.route("2", "BZ", km=2), b.timetable("2", "10")],
+    )
+    found = {row.departure_hour: row for row in commute_door_to_door(spark, folder).where("is_weekday").collect()}
+    assert (found[11].mean_minutes, found[11].missed_connection_share, found[11].observed_share) == (20, 0, 1)
+    assert found[12].missed_connection_share == pytest.approx(1 / 6, abs=1e-6)
+    assert found[12].p90_minutes > found[11].p90_minutes + 4 and found[13].p90_minutes == found[11].p90_minutes
+
+
 # With four minutes' notice, the polls fall so that a cancellation looks like an arrival at A and B.
 @pytest.mark.parametrize(("notice", "stops_with_ghosts"), [(8, "ABCD"), (4, "CD")])
 def test_only_the_planted_incident_is_found(spark, tmp_path, notice, stops_with_ghosts):
