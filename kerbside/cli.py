@@ -6,15 +6,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.ingest.snapshots import raw_table
 from kerbside.models.catalog import Models
 from kerbside.network import journeys, lookup
+from kerbside.plans import from_files
+from kerbside.plans.backfill import FactsBackfill
+from kerbside.plans.compaction import compact_history, compaction_report
 from kerbside.quality.checks import CHECKS, find_check
 from kerbside.registry import all_queries
-from kerbside.rules import LINE
+from kerbside.rules import GAP_SETTING, LINE, TOLERANCE_SETTING, ZONE_SETTING
 from kerbside.session import build_session
+from kerbside.sources.files import read_stop_list
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.scratch import spool
 from kerbside.sources.summaries import summary_table
@@ -28,17 +34,42 @@ FAILS_WHEN = {
     "warehouse_gated_build": "status = 'failed'",
     "freshness_and_volume": "status <> 'ok'",
     "unreadable_values": "n_values > 0",
+    "feed_health_alerts": "closed_at IS NULL",
 }
-JOB_OPTIONS = ("strict", "by_date", "service", "dates")
+JOB_OPTIONS = ("strict", "by_date", "service", "dates", "as_of")
+RULE_OPTIONS = {"gap": GAP_SETTING, "tolerance": TOLERANCE_SETTING, "zone": ZONE_SETTING}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = all_queries()[args.job]
+    if args.job == "feed_health_alerts":
+        args.as_of = args.as_of or _instant("now")
     accepted = inspect.signature(query).parameters
     options = {name: getattr(args, name) for name in ("output", *JOB_OPTIONS) if name in accepted}
     return query(spark, args.input, **options)
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    watched = read_stop_list(spark, args.stops) if args.stops else None
+    folders = {"responses": args.responses, "pages": args.pages, "uploads": args.uploads}
+    if args.build:
+        return from_files.build_from_files(spark, args.output, watched, **folders)
+    return from_files.describe_tables(from_files.load_files(spark, args.output, watched, **folders))
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    job = FactsBackfill(Inputs(spark, args.input), args.output)
+    job.run(args.first, args.last)
+    return job.report()
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    raw = raw_table(spark, args.output)
+    version = raw.version()
+    compact_history(raw)
+    return compaction_report(raw, version, raw.read(after=version))
+
+
 def _violations(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return find_check(*args.check.split(".")).violations(Models.over(spark, args.input))
 
@@ -70,14 +101,23 @@ def _some_text(text: str) -> str:
     return text
 
 
+def _instant(text: str) -> datetime:
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
+
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--master", help="Spark master, unless spark-submit supplies it")
+    session.add_argument("--gap", type=float, metavar="MINUTES", help="longest gap between polls within a session")
+    session.add_argument("--tolerance", type=float, metavar="MINUTES", help="how early a bus may leave the feed and count as arrived")
+    session.add_argument("--zone", help="local time zone, such as Europe/Paris or +08:00")
+    printing = argparse.ArgumentParser(add_help=False, parents=[session])
+    printing.add_argument("--show", type=int, default=100, metavar="N", help="rows of the result to print")
+    common = argparse.ArgumentParser(add_help=False, parents=[printing])
     common.add_argument(
         "--input", action="append", required=True, help="folder of input tables; repeat to search several"
     )
     common.add_argument("--output", help="folder for the job's tables; the result is saved under results/")
-    common.add_argument("--show", type=int, default=100, metavar="N", help="rows of the result to print")
-    common.add_argument("--master", help="Spark master, unless spark-submit supplies it")
 
     parser = argparse.ArgumentParser(prog="kerbside", description="Bus reliability analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -89,15 +129,35 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--by-date", action="store_true", help="split growing tables by date (warehouse jobs)")
     run.add_argument("--service", help="list this service only (route_listing)")
     run.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="rewrite these dates only (raw_archive)")
+    run.add_argument("--as-of", type=_instant, help="'now' or an ISO 8601 time to judge by (dim_stops, feed health jobs)")
     run.set_defaults(compute=_run)
 
-    follow = commands.add_parser("follow", help="run a streaming job on live input")
+    load = commands.add_parser("load", parents=[printing], help="load folders of files into the raw tables")
+    load.add_argument("--responses", help="folder of feed responses; needs --stops")
+    load.add_argument("--stops", help="CSV or Parquet file of the watched stops")
+    load.add_argument("--pages", help="folder of downloaded network pages")
+    load.add_argument("--uploads", help="folder of itinerary CSV files")
+    load.add_argument("--output", required=True, help="folder for the tables")
+    load.add_argument("--build", action="store_true", help="also publish the twelve models")
+    load.set_defaults(compute=_load)
+
+    backfill = commands.add_parser("backfill", parents=[printing], help="work some dates of the fact tables out anew")
+    backfill.add_argument("first", type=date.fromisoformat)
+    backfill.add_argument("last", type=date.fromisoformat)
+    backfill.add_argument("--input", action="append", required=True, help="folder with raw_reference")
+    backfill.add_argument("--output", required=True, help="folder with the raw archive and the fact tables by date")
+    backfill.set_defaults(compute=_backfill)
+
+    compact = commands.add_parser("compact", parents=[printing], help="fold the raw history's small files")
+    compact.add_argument("--output", required=True, help="folder with the raw history")
+    compact.set_defaults(compute=_compact)
+
+    follow = commands.add_parser("follow", parents=[session], help="run a streaming job on live input")
     follow.add_argument("job", choices=jobs.JOBS, metavar="JOB")
     follow.add_argument("--inbox", required=True, help="folder in which Parquet files land, one subfolder per table")
     follow.add_argument("--output", required=True, help="folder for the job's tables and its checkpoint")
     follow.add_argument("--input", action="append", default=[], help="folder of the static tables that the job needs")
     follow.add_argument("--every", help="interval such as '1 minute'; without it, stop once caught up")
-    follow.add_argument("--master", help="Spark master, unless spark-submit supplies it")
 
     violations = commands.add_parser("violations", parents=[common], help="list what breaks a data check")
     violations.add_argument("check", choices=[f"{check.model}.{check.name}" for check in CHECKS], metavar="MODEL.CHECK")
@@ -145,10 +205,15 @@ def main(argv: Sequence[str] | None = None) -> int:
         for option in JOB_OPTIONS:
             if getattr(args, option) and option not in inspect.signature(all_queries()[args.job]).parameters:
                 parser.error(f"{args.job} does not take --{option.replace('_', '-')}")
+    if args.command == "load" and args.responses and not args.stops:
+        parser.error("--responses needs --stops")
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kerbside").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session(args.master)
+    for option, setting in RULE_OPTIONS.items():
+        if getattr(args, option) is not None:
+            spark.conf.set(setting, str(getattr(args, option)))
     if args.command == "follow":
         job = jobs.JOBS[args.job](jobs.inbox(spark, args.inbox), Inputs(spark, args.input), args.output)
         run_stream(job.writer, args.every)

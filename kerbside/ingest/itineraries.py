@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.sources.inputs import Inputs
@@ -63,13 +63,17 @@ def screen_uploads(lines: DataFrame) -> DataFrame:
     )
 
 
+def legs_table(spark: SparkSession, folder: str) -> Table:
+    schema = f"{SCHEMAS['itinerary_legs']}, upload_id bigint, bucket int"
+    return Table.bucketed(spark, f"{folder}/itinerary_legs", schema, "commuter_id")
+
+
 def load_itineraries(inputs: Inputs, folder: str) -> Table:
     """Replace each commuter's legs with their newest valid file, and list invalid files in ``rejected_uploads``.
 
     ``itinerary_versions`` remembers each commuter's newest file, so an older one that comes later changes nothing.
     """
-    schema = f"{SCHEMAS['itinerary_legs']}, upload_id bigint, bucket int"
-    table = Table.bucketed(inputs.spark, f"{folder}/itinerary_legs", schema, "commuter_id")
+    table = legs_table(inputs.spark, folder)
     if "itinerary_legs" in inputs:
         table.create_if_absent(inputs["itinerary_legs"].withColumn("upload_id", F.lit(None).cast("long")))
 

@@ -7,10 +7,8 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbside.functions.parsing import STRING_MARK, mark_strings, read_json, unmarked_json
+from kerbside.functions.parsing import STRING_MARK, mark_strings, read_json, text_struct, unmarked_json
 from kerbside.models import feed, staging
-from kerbside.operators.joins import union_all
-from kerbside.rules import LINE
 from kerbside.sources.inputs import Inputs, signature_of
 from kerbside.sources.schemas import SCHEMAS
 from kerbside.sources.scratch import checkpoint, spool
@@ -21,12 +19,6 @@ log = logging.getLogger(__name__)
 PAGE_ROWS = 500
 DOWNLOAD = ["feed_id", "dataset"]
 
-TYPED_RECORDS = {
-    "BusStops": (staging.stg_bus_stops, ["bus_stop_code"]),
-    "BusRoutes": (staging.stg_bus_routes, [*LINE, "stop_sequence"]),
-    "BusServices": (staging.stg_bus_services, LINE),
-}
-
 
 def reference_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/raw_reference", SCHEMAS["raw_reference"])
@@ -100,24 +92,26 @@ def refresh_reference(inputs: Inputs, folder: str) -> Table:
     table = open_reference(inputs, folder)
     refreshed = refreshed_reference(inputs["reference_pages"], table.read())
     if refreshed is not None:
-        table.overwrite(refreshed.sortWithinPartitions("dataset"))
+        table.overwrite(refreshed.sortWithinPartitions("dataset"), input=table.note("input"))
     return table
 
 
+def with_record_codes(reference: DataFrame) -> DataFrame:
+    """Raw records with the service and the stop that each names, whatever its dataset."""
+    record = read_json("payload", text_struct("ServiceNo", "BusStopCode"))
+    return reference.selectExpr("*", f"{record} AS record").selectExpr(
+        "dataset", "loaded_at", "record.ServiceNo AS service_no", "record.BusStopCode AS bus_stop_code", "payload"
+    )
+
+
 def reference_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The record keys whose typed content differs between two versions. Formatting and repeats do not count."""
-    versions = []
-    for dataset, (stage, key) in TYPED_RECORDS.items():
-        typed = stage(old).withColumn("is_new", F.lit(False)).union(stage(new).withColumn("is_new", F.lit(True)))
-        record_key = F.expr(" || '|' || ".join(key))
-        versions.append(
-            typed.groupBy(*typed.drop("loaded_at", "is_new").columns)
-            .agg(F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new"))
-            .select(F.lit(dataset).alias("dataset"), record_key.alias("record_key"), "n_old", "n_new")
-        )
+    both = old.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
     change = "CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'changed' END"
     return (
-        union_all(versions)
+        staging.keyed_records(both, "is_new")
+        .groupBy("dataset", "record_key", "content")
+        .agg(F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new"))
         .where("record_key IS NOT NULL")
         .groupBy("dataset", "record_key")
         .agg(

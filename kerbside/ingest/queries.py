@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbside.functions.parsing import read_json, text_struct
 from kerbside.ingest import archive, itineraries, network, snapshots
 from kerbside.rules import POLL
 from kerbside.sources.inputs import DataDir, Inputs
@@ -33,14 +32,7 @@ def ingest_run_report(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def reference_refresh(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Replace the stored stops, routes and services with a complete download, and list the stored records."""
     table = network.refresh_reference(Inputs(spark, data_dir), output_folder(spark, output))
-    record = read_json("payload", text_struct("ServiceNo", "BusStopCode"))
-    return (
-        table.read()
-        .selectExpr("*", f"{record} AS record")
-        .selectExpr(
-            "dataset", "loaded_at", "record.ServiceNo AS service_no", "record.BusStopCode AS bus_stop_code", "payload"
-        )
-    )
+    return network.with_record_codes(table.read())
 
 
 def reference_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:

@@ -58,10 +58,11 @@ def open_history(inputs: Inputs, folder: str) -> Table:
 
 
 def _append(table: Table, rows: DataFrame, tag: str | None, **notes: object) -> None:
-    """Append rows under ids above all stored ones. Only the latest commit is read to find the highest."""
-    newest = table.read(after=table.version() - 1).agg(F.max("id")).first()[0]
-    last_id = max(newest or 0, table.note("earlier_ids", 0))
-    table.append(rows.withColumn("id", F.monotonically_increasing_id() + last_id + 1), tag, earlier_ids=last_id, **notes)
+    """Append rows under ids above all stored ones. Only the rows of the previous append are read for that."""
+    version, last_id = table.note("highest_id", (0, 0))
+    last_id = max(last_id, table.read(after=version).agg(F.max("id")).first()[0] or 0)
+    numbered = rows.withColumn("id", F.monotonically_increasing_id() + last_id + 1)
+    table.append(numbered, tag, highest_id=(table.version(), last_id), **notes)
 
 
 def screen_responses(landed: DataFrame, watched: DataFrame) -> DataFrame:

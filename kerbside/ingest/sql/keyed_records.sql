@@ -1,14 +1,5 @@
--- uses: stg_bus_stops, stg_bus_routes, stg_bus_services
-WITH typed(dataset, record_key, content) AS (
-    SELECT 'BusStops', bus_stop_code, to_json(r) FROM (SELECT * EXCLUDE (loaded_at) FROM stg_bus_stops) r
-    UNION ALL
-    SELECT 'BusRoutes', format('{}|{}|{}', service_no, direction, stop_sequence), to_json(r)
-    FROM (SELECT * EXCLUDE (loaded_at) FROM stg_bus_routes) r
-    UNION ALL
-    SELECT 'BusServices', format('{}|{}', service_no, direction), to_json(r)
-    FROM (SELECT * EXCLUDE (loaded_at) FROM stg_bus_services) r
-)
-SELECT dataset, record_key, count(*) AS n, list_sort(list(DISTINCT content::varchar)) AS contents
-FROM typed
+-- uses: typed_records
+SELECT dataset, record_key, count(*) AS n, list_sort(list(DISTINCT content)) AS contents
+FROM typed_records
 WHERE record_key IS NOT NULL
 GROUP BY ALL

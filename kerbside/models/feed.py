@@ -97,6 +97,10 @@ def unreadable_fields(source: str, record: str) -> list[str]:
     return findings
 
 
+def has_unreadable_field(source: str, record: str) -> str:
+    return f"isnotnull(coalesce({', '.join(unreadable_fields(source, record))}))"
+
+
 def is_json_object(text: str) -> str:
     return f"isnotnull({read_json(text, text_struct('BusStopCode'))})"
 

@@ -1,6 +1,7 @@
 """Staging: raw JSON unpacked into typed rows, one for one, without shuffles or business logic.
 
 By default an unreadable value becomes null. With ``strict=True`` the job stops and names the value instead.
+``also`` names further columns or expressions to carry along.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from pyspark.sql import DataFrame
 from kerbside.functions.clock import minutes_between_sql
 from kerbside.functions.parsing import frequency_bounds, read_json, text_struct, to_integer, to_number
 from kerbside.models import feed
+from kerbside.operators.joins import union_all
+from kerbside.rules import LINE
 
 
 def _or_stop(parsed: str, source: str) -> str:
@@ -82,11 +85,11 @@ def dataset_records(raw_reference: DataFrame, dataset: str, strict: bool = False
     record = read_json("payload", text_struct(*feed.RECORD_FIELDS[dataset]))
     # Filters cannot move below a generator, so the JSON is parsed once and not again for every predicate.
     once = f"explode(array({_or_stop(record, dataset) if strict else record})) AS record"
-    records = raw_reference.where(f"dataset = '{dataset}'").selectExpr("loaded_at", once)
+    records = raw_reference.where(f"dataset = '{dataset}'").selectExpr("*", once)
     return records.where(_stop_if_unreadable(dataset, "record", "true")) if strict else records
 
 
-def stg_bus_stops(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
+def stg_bus_stops(raw_reference: DataFrame, strict: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """One row per stop record. Repeats and zero coordinates stay, for the checks to find."""
     return dataset_records(raw_reference, "BusStops", strict).selectExpr(
         "record.BusStopCode AS bus_stop_code",
@@ -95,10 +98,11 @@ def stg_bus_stops(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
         f"{to_number('record.Latitude')} AS latitude",
         f"{to_number('record.Longitude')} AS longitude",
         "loaded_at",
+        *also,
     )
 
 
-def stg_bus_routes(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
+def stg_bus_routes(raw_reference: DataFrame, strict: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """One row per route record. First and last buses stay ``HHMM`` text, and are null where the feed has a dash."""
     return dataset_records(raw_reference, "BusRoutes", strict).selectExpr(
         "record.ServiceNo AS service_no",
@@ -110,10 +114,11 @@ def stg_bus_routes(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
         "nullif(record.WD_FirstBus, '-') AS weekday_first_bus",
         "nullif(record.WD_LastBus, '-') AS weekday_last_bus",
         "loaded_at",
+        *also,
     )
 
 
-def stg_bus_services(raw_reference: DataFrame, strict: bool = False) -> DataFrame:
+def stg_bus_services(raw_reference: DataFrame, strict: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """One row per service record, with a least and a most number of minutes between buses for each period."""
     frequencies = [
         f"{bound} AS {field.lower()}_{suffix}"
@@ -129,4 +134,33 @@ def stg_bus_services(raw_reference: DataFrame, strict: bool = False) -> DataFram
         "record.DestinationCode AS destination_code",
         *frequencies,
         "loaded_at",
+        *also,
     )
+
+
+# Each dataset's staging model and the columns that identify one of its records.
+TYPED_RECORDS = {
+    "BusStops": (stg_bus_stops, ["bus_stop_code"]),
+    "BusRoutes": (stg_bus_routes, [*LINE, "stop_sequence"]),
+    "BusServices": (stg_bus_services, LINE),
+}
+
+
+def keyed_records(raw_reference: DataFrame, *also: str) -> DataFrame:
+    """The records of all three datasets in one shape: ``record_key``, the typed ``content`` as text, and their faults."""
+    parts = []
+    for dataset, (stage, key) in TYPED_RECORDS.items():
+        unreadable = f"record IS NULL OR {feed.has_unreadable_field(dataset, 'record')} AS is_unreadable"
+        typed = stage(raw_reference, also=["dataset", unreadable, *also])
+        values = typed.columns[: typed.columns.index("loaded_at")]
+        # Adding zero turns a negative zero into the zero that it equals.
+        comparable = [f"{name} + 0" if kind == "double" else name for name, kind in typed.dtypes[: len(values)]]
+        parts.append(
+            typed.selectExpr(
+                f"* EXCEPT ({', '.join(values)})",
+                " || '|' || ".join(key) + " AS record_key",
+                f"to_json(struct({', '.join(comparable)})) AS content",
+                ("bus_stop_code IS NULL" if "bus_stop_code" in values else "false") + " AS lacks_stop",
+            )
+        )
+    return union_all(parts)

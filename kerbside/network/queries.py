@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbside.models.catalog import Models
-from kerbside.network import journeys, lookup, reach
-from kerbside.sources.inputs import DataDir
+from kerbside.network import history, journeys, lookup, reach
+from kerbside.sources.inputs import DataDir, Inputs
 from kerbside.sources.rejects import set_aside
 from kerbside.sources.scratch import checkpoint, output_folder
 from kerbside.sources.tables import Table
@@ -77,3 +77,22 @@ def network_islands(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """The connected part of the network that each stop belongs to, and that part's size."""
     models = Models.over(spark, data_dir)
     return reach.network_islands(models.stg_bus_stops, models.stg_bus_routes)
+
+
+def network_history(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
+    """Merge the kept copies of the network into a history, and list every version of each record with its validity."""
+    loads = Inputs(spark, data_dir)["reference_loads"]
+    stored = history.NetworkHistory(spark, output_folder(spark, output))
+    if not stored.versions.version():
+        # A first build is committed in two halves by filing order, so that a stop loses at most one.
+        halfway = loads.selectExpr("percentile_approx(load_id, 0.5)").first()[0]
+        stored.merge(loads.where(loads["load_id"] <= halfway))
+    stored.merge(loads)
+    return stored.versions.read().drop("bucket")
+
+
+def timetable_change_impact(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Headways judged by the timetable in force when the bus came, and how many today's timetable would misjudge."""
+    models = Models.over(spark, data_dir)
+    versions = history.record_versions(models.inputs["reference_loads"])
+    return history.timetable_change_impact(models.arrival_gaps, versions, models.rules.zone)

@@ -103,7 +103,7 @@ def asof_join(
     keys: Sequence[str],
     left_time: Column | str,
     right_time: str,
-    within: timedelta,
+    within: timedelta | None,
     slices: TimeSlices,
     forward: bool = False,
 ) -> DataFrame:
@@ -125,5 +125,5 @@ def asof_join(
     )
     part = slices.of("_time", keys[0]) * sign if slices else None
     matched = with_running(timeline, keys, ["_at", "_asks"], part, maxima={"_match": "_offer"}).where("_asks")
-    in_reach = F.expr(f"_at - _match._at <= {micros(within)}")
+    in_reach = F.lit(True) if within is None else F.expr(f"_at - _match._at <= {micros(within)}")
     return matched.select(*left.columns, *[F.when(in_reach, F.col(f"_match.{name}")).alias(name) for name in values])

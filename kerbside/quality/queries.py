@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbside.functions.clock import shifted
 from kerbside.models.catalog import TRACKING_INPUT, Models
 from kerbside.models.tracking import OBSERVATION_INPUT
-from kerbside.quality import checks, collectors, payloads, tracking
+from kerbside.operators.joins import changed_rows
+from kerbside.quality import alerts, checks, collectors, payloads, sensitivity, tracking
 from kerbside.sources.inputs import DataDir, Inputs
+from kerbside.sources.scratch import checkpoint, output_folder
 
 
 def _staged_once(spark: SparkSession, data_dir: DataDir) -> Models:
@@ -114,3 +117,26 @@ def tracking_confidence(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 def collector_agreement(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Whether each collector sees the same buses as others that poll the same stop within a minute of it."""
     return tracking.collector_agreement(Inputs(spark, data_dir)["raw_arrivals"])
+
+
+def feed_health_alerts(
+    spark: SparkSession, data_dir: DataDir, output: str | None = None, as_of: datetime | None = None
+) -> DataFrame:
+    """Bring the log of stale, thin and missing feeds up to ``as_of``, by default an hour after the latest poll."""
+    models = Models.over(spark, data_dir, now=as_of)
+    now = models.as_of if as_of else shifted(models.as_of, timedelta(hours=1))
+    table = alerts.alert_table(spark, output_folder(spark, output))
+    current = alerts.feed_health_alerts(models.inputs["raw_arrivals"], models.inputs["watched_stops"], now)
+    changes = checkpoint(changed_rows(table.read(), current, alerts.ALERT_KEY))
+    table.merge(changes.where("new IS NOT NULL").select("new.*"), changes.select(*alerts.ALERT_KEY))
+    return table.read().drop("opened_date")
+
+
+def tracking_sensitivity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Outcomes and headways under another session gap, arrival tolerance or time zone, one change at a time."""
+    return sensitivity.tracking_sensitivity(Models.over(spark, data_dir))
+
+
+def polling_rate_tradeoff(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """For each stop, the bytes that polling every 5, 10 or 15 minutes would save and the arrivals it would find."""
+    return sensitivity.polling_rate_tradeoff(Models.over(spark, data_dir))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbside.sources.schemas import ITINERARY_FILE
+from kerbside.sources.schemas import ITINERARY_FILE, SCHEMAS
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+# Files of JSON lines called ``part-*.json`` hold many fetches each, with all the columns of their table.
+ENVELOPE_FILES = "part-*.json"
+ENVELOPE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
 
 
 def _whole_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
@@ -15,14 +18,23 @@ def _whole_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
     return reader.schema(_FILE).load(folder).withColumn("body", F.col("content").cast("string"))
 
 
+def _single_fetches(spark: SparkSession, folder: str) -> DataFrame:
+    return _whole_files(spark, folder, "*.json").where(~F.col("_metadata.file_name").startswith("part-"))
+
+
+def _envelopes(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    reader = spark.read.schema(SCHEMAS[table]).options(**ENVELOPE_OPTIONS)
+    return reader.json(folder, mode="FAILFAST", lineSep="\n", recursiveFileLookup=True, pathGlobFilter=ENVELOPE_FILES)
+
+
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``landed_responses`` from files called ``COLLECTOR/POLL_TIME_IN_EPOCH_MICROS/STOP.json``.
+    """``landed_responses`` from files called ``COLLECTOR/POLL_TIME_IN_EPOCH_MICROS/STOP.json``, and from envelopes.
 
-    A failed fetch leaves no file, so every file counts as fetched. Spark does not list files of no bytes.
+    A failed fetch leaves no file of its own, so each counts as fetched. Spark does not list files of no bytes.
     """
     layout = r"/(\d+)/(\d+)/([^/]+)\.json$"
     collector, polled, stop = (F.regexp_extract("path", layout, group) for group in (1, 2, 3))
-    return _whole_files(spark, folder, "*.json").select(
+    single = _single_fetches(spark, folder).select(
         F.xxhash64("path").alias("response_id"),
         collector.cast("long").alias("collector_id"),
         F.timestamp_micros(polled.cast("long")).alias("polled_at"),
@@ -31,13 +43,14 @@ def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
         "body",
         F.col("modificationTime").alias("landed_at"),
     )
+    return single.unionByName(_envelopes(spark, folder, "landed_responses"))
 
 
 def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``reference_pages`` from files called ``FEED/DATASET/ROWS_SKIPPED.json``."""
+    """``reference_pages`` from files called ``FEED/DATASET/ROWS_SKIPPED.json``, and from envelopes."""
     layout = r"/(\d+)/([^/]+)/(\d+)\.json$"
     feed, dataset, skipped = (F.regexp_extract("path", layout, group) for group in (1, 2, 3))
-    return _whole_files(spark, folder, "*.json").select(
+    single = _single_fetches(spark, folder).select(
         F.xxhash64("path").alias("page_id"),
         feed.cast("long").alias("feed_id"),
         dataset.alias("dataset"),
@@ -46,6 +59,24 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(200).alias("http_status"),
         "body",
     )
+    return single.unionByName(_envelopes(spark, folder, "reference_pages"))
+
+
+def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``itinerary_uploads`` from CSV files under ``commuter_id=N/upload_id=N/uploaded_at=EPOCH_MICROS/``."""
+    upload, commuter, uploaded = (
+        F.regexp_extract("path", rf"/{name}=(-?\d+)/", 1).cast("long").alias(name)
+        for name in ("upload_id", "commuter_id", "uploaded_at")
+    )
+    return _whole_files(spark, folder, "*.{csv,txt}").select(
+        upload, commuter, F.timestamp_micros(uploaded).alias("uploaded_at"), F.col("body").alias("csv_text")
+    )
+
+
+def read_stop_list(spark: SparkSession, path: str) -> DataFrame:
+    """``watched_stops`` from a CSV file with a header, or else from Parquet."""
+    reader = spark.read.schema(SCHEMAS["watched_stops"])
+    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
 
 
 def read_itineraries(spark: SparkSession, path: str, commuter_id: int) -> DataFrame:

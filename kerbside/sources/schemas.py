@@ -16,6 +16,7 @@ SCHEMAS = {
         "page_id bigint, feed_id bigint, dataset string, skip_rows int, fetched_at timestamp, "
         "http_status int, body string"
     ),
+    "reference_loads": "load_id bigint, feed_id bigint, dataset string, loaded_at timestamp, records array<string>",
     "itinerary_legs": f"commuter_id bigint, {ITINERARY_FILE}",
     "itinerary_uploads": "upload_id bigint, commuter_id bigint, uploaded_at timestamp, csv_text string",
     "journey_requests": "request_id bigint, requested_at timestamp, from_stop string, to_stop string",

@@ -8,8 +8,9 @@ A table must have one writer at a time.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ from kerbside.sources.summaries import as_struct, summary_table
 
 COMMIT = "commit"
 MARKER = "_COMMITTED"
+# In compacted files, the commit that first wrote each row.
+FIRST_COMMIT = "first_commit"
 BUCKETS_SETTING = "spark.kerbside.buckets"
 DEFAULT_BUCKETS = 8
 
@@ -105,7 +108,7 @@ class Table:
         return self.last_commit().number
 
     def note(self, name: str, default: Any = None) -> Any:
-        """The latest value that a write recorded with its rows, such as how far it had read its input."""
+        """The latest value that a write recorded with its rows, such as how far it had read; ``overwrite`` clears them."""
         return self.last_commit().notes.get(name, default)
 
     def has(self, tag: str | None) -> bool:
@@ -130,12 +133,13 @@ class Table:
             for number in last.live.get(value, [])
             if number > after
         ]
-        stored = StructType([*schema, StructField(COMMIT, LongType())])
+        stored = StructType([*schema, StructField(FIRST_COMMIT, LongType()), StructField(COMMIT, LongType())])
         if paths:
             rows = self.spark.read.schema(stored).option("basePath", self.folder.path).parquet(*paths)
         else:
             rows = summary_table(self.spark, [], stored)
-        return rows.select(*(stored if with_commit else schema).names)
+        rows = rows.withColumn(COMMIT, F.coalesce(FIRST_COMMIT, COMMIT))
+        return (rows.where(F.col(COMMIT) > after) if after else rows).select(*schema.names, *[COMMIT] * with_commit)
 
     def appended_between(self, after: int, as_of: int) -> DataFrame | None:
         """The rows added between two versions, or ``None`` if a reader has to start from the whole table."""
@@ -169,6 +173,23 @@ class Table:
         kept = join_null_safe(self.read(touched), stale, stale.columns, "left_anti")
         self.overwrite_partitions(kept.unionByName(self._with_partition(rows)), touched, tag, **notes)
 
+    def compact(self, partition: str, n_files: int) -> None:
+        """Rewrite one partition into ``n_files``. Rows keep their commit, so followers get none twice.
+
+        The files are drafted aside and take their number at the end, so an append made meanwhile is kept.
+        """
+        folded = self.last_commit()
+        draft = f"draft-{uuid.uuid4().hex}"
+        rows = self.read([partition], as_of=folded.number, with_commit=True).withColumnRenamed(COMMIT, FIRST_COMMIT)
+        rows.repartition(n_files).write.parquet(self.folder / draft, partitionBy=folded.partition_by)
+
+        last, number = self.last_commit(), self._newest_folder() + 1
+        if last.rewritten > folded.number:
+            raise RuntimeError(f"{self.folder.path} was rewritten while it was being compacted")
+        self.folder.rename(draft, f"{COMMIT}={number}")
+        since = [commit for commit in last.live[partition] if commit > folded.number]
+        self._finish(replace(last, number=number, live=last.live | {partition: [*since, number]}))
+
     def partitions_of(self, *frames: DataFrame) -> list[str]:
         """The dates or buckets into which rows fall: one value for each folder, however many rows there are."""
         values = self._with_partition(frames[0]).select(self.partition_by)
@@ -211,7 +232,10 @@ class Table:
             schema=rows.schema.jsonValue(),
             partition_by=self.partition_by,
             live=live,
-            notes=last.notes | self._layout | notes,
+            notes=({} if replaces is None else last.notes) | self._layout | notes,
         )
-        self.folder.write_marker(f"{name}/{MARKER}", asdict(commit))
+        self._finish(commit)
+
+    def _finish(self, commit: Commit) -> None:
+        self.folder.write_marker(f"{COMMIT}={commit.number}/{MARKER}", asdict(commit))
         self._last_read = commit

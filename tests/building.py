@@ -24,7 +24,13 @@ from kerbside.sources.storage import Folder
 
 LOCAL = timezone(timedelta(hours=8))
 THURSDAY = date(2026, 10, 8)
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "timestamp": pa.timestamp("us", "UTC")}
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "string": pa.string(),
+    "timestamp": pa.timestamp("us", "UTC"),
+    "array<string>": pa.list_(pa.string()),
+}
 
 _ids = count(1)
 
@@ -103,6 +109,11 @@ def page(dataset: str, skip: int, records: list[dict], **changes: Any) -> dict:
     return request | {"fetched_at": at("12:00"), "http_status": 200, "body": body} | changes
 
 
+def load(dataset: str, clock: str | datetime, records: list[dict], feed: int = 1) -> dict:
+    texts = [stored["payload"] for stored in records]
+    return {"load_id": next(_ids), "feed_id": feed, "dataset": dataset, "loaded_at": at(clock), "records": texts}
+
+
 def leg(number: int | None, service_no: str | None, board: str | None, alight: str | None, **changes: Any) -> dict:
     ride = {"leg": number, "service_no": service_no, "direction": 1, "board_stop": board, "alight_stop": alight}
     return {"commuter_id": 1, "trip": "to_work", "route": "A"} | ride | changes

@@ -13,14 +13,18 @@ from kerbside.definitions import sql_for
 from kerbside.sources.schemas import SCHEMAS
 
 
-def defined_rows(name: str, data_dir: str) -> pa.Table:
+def defined_rows(name: str, data_dir: str, changes: dict[str, str] | None = None) -> pa.Table:
+    """The result of a SQL definition, optionally with ``changes`` to its text."""
+    statement = sql_for(name)
+    for old, new in (changes or {}).items():
+        statement = statement.replace(old, new)
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        return connection.sql(sql_for(name)).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

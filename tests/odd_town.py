@@ -122,6 +122,19 @@ def _legs(rng: random.Random) -> list[dict]:
     return legs
 
 
+def _loads(network: list[dict], polls: list[dict]) -> list[dict]:
+    """Copies of the network that lose and regain records, filed out of order and sometimes twice."""
+    rng, loads = random.Random(8), []
+    times = [b.at("00:00", -1), *(row["polled_at"] for row in rng.sample(polls, 4))]
+    for feed, dataset in [(feed, name) for feed in (1, 2) for name in sorted({row["dataset"] for row in network})]:
+        records = [row for row in network if row["dataset"] == dataset] + [{"payload": None}]
+        for taken_at in rng.sample(times + times[:2], 6):
+            share = rng.choice([0, 0.8, 0.9, 1, 1])
+            extra = [b.timetable("1", rng.choice(["2", "30"]))] if dataset == "BusServices" else []
+            loads.append(b.load(dataset, taken_at, [row for row in records + extra if rng.random() < share], feed))
+    return loads
+
+
 def tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
     polls, network = _polls(rng), _network()
@@ -149,6 +162,7 @@ def tables() -> dict[str, list[dict]]:
         "watched_stops": watched,
         "raw_reference": network,
         "reference_pages": _pages(network),
+        "reference_loads": _loads(network, polls),
         "itinerary_legs": _legs(rng),
         "journey_requests": requests + requests[:20],
         "stop_searches": [{"search_id": n, "search_text": text} for n, text in enumerate(texts)],

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 
 from kerbside import Table
 from kerbside.cli import main
+from kerbside.ingest.itineraries import COLUMNS
 from kerbside.registry import all_queries
+from kerbside.rules import TOLERANCE_SETTING
 from tests import building as b
-from tests.traces import CLEAN_TOWN
+from tests.traces import CLEAN_TOWN, MORNING
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -70,3 +74,66 @@ def test_lookups(clean, capsys, arguments, shown):
 def test_senseless_arguments_are_refused(clean, arguments):
     with pytest.raises(SystemExit):
         main([*arguments, "--input", clean])
+
+
+def test_a_dead_feed_is_stale_against_the_clock(spark, tmp_path):
+    polls = [b.poll("A", b.at("07:00") + timedelta(minutes=5 * n)) for n in range(25)]
+    given = ["--input", b.write_tables(tmp_path, raw_arrivals=polls, watched_stops=b.watching("A"))]
+    assert main(["run", "freshness_and_volume", *given]) == 0
+    assert main(["run", "freshness_and_volume", *given, "--as-of", b.at("10:00").isoformat()]) == 1
+
+    logged = ["run", "feed_health_alerts", *given, "--output", str(tmp_path / "lake"), "--as-of"]
+    assert [main([*logged, b.at(clock).isoformat()]) for clock in ("09:05", "10:00")] == [0, 1]
+    assert b.rows_of(Table(spark, tmp_path / "lake/feed_health_alerts").read(), "opened_at", "closed_at", "status") == [
+        (b.at("07:00"), b.at("08:45"), "low_volume"),
+        (b.at("09:15"), b.at("09:20"), "low_volume"),
+        (b.at("09:20"), None, "stale"),
+    ]
+
+
+def test_folders_of_files_are_loaded_and_a_rerun_takes_in_only_new_ones(spark, tmp_path):
+    def write(name, text):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+
+    def land(polls):
+        for row in polls:
+            write(f"responses/1/{int(row['polled_at'].timestamp())}000000/007.json", row["payload"])
+
+    polls, lake = b.series("007", MORNING), str(tmp_path / "lake")
+    land(polls[:4])
+    write("stops.csv", "collector_id,bus_stop_code,stop_type\n1,007,\n")
+    write("pages/1/BusRoutes/0.json", b.page("BusRoutes", 0, b.route("7A", ["007", "008"]))["body"])
+    write("pages/1/BusRoutes/500.json", '{"value": []}')
+    write("uploads/commuter_id=1/upload_id=1/uploaded_at=0/mine.csv", ",".join(COLUMNS) + "\r\nto_work,A,1,7A,1,007,008")
+    responses = ["load", "--output", lake, "--stops", f"{tmp_path}/stops.csv", "--responses", f"{tmp_path}/responses"]
+    assert main(responses) == 0
+
+    land(polls[4:])
+    assert main([*responses, "--pages", f"{tmp_path}/pages", "--uploads", f"{tmp_path}/uploads", "--build"]) == 0
+    counts = dict(b.rows_of(Table(spark, f"{lake}/results/load").read(), "table_name", "n_rows"))
+    assert (len(counts), counts["raw_arrivals"], counts["fct_bus_calls"]) == (15, 9, 9)
+    assert b.rows_of(Table(spark, f"{lake}/commute_legs").read(), "board_stop", "n_stops") == [("007", 1)]
+
+
+def test_a_backfill_resumes_and_leaves_other_dates_alone(spark, tmp_path):
+    # Each day's first bus is due 30 seconds after the poll that misses it, so the tolerance decides its outcome.
+    shown = {"09:00": ["09:05:30", "09:20"], "09:05": ["09:20"]}
+    polls = [b.poll("A", b.at(t, day), b.service("1", *[b.at(eta, day) for eta in shown[t]])) for day in range(3) for t in shown]
+    where = ["--input", b.write_tables(tmp_path, raw_arrivals=polls), "--output", str(tmp_path / "lake")]
+    try:
+        assert main(["run", "warehouse_run", *where, "--by-date", "--tolerance", "0"]) == 0
+    finally:
+        spark.conf.unset(TOLERANCE_SETTING)
+    main(["run", "raw_archive", *where])
+    calls = Table(spark, tmp_path / "lake/fct_bus_calls")
+    untouched = calls.read(["2026-10-08"]).inputFiles()
+
+    with b.stopped_before("fct_predictions"):
+        main(["backfill", "2026-10-09", "2026-10-10", *where])
+    version = calls.version()
+    assert main(["backfill", "2026-10-09", "2026-10-10", *where]) == 0
+    assert (calls.version(), calls.read(["2026-10-08"]).inputFiles()) == (version, untouched)
+    for table in (calls, Table(spark, tmp_path / "lake/fct_predictions")):
+        settled = b.rows_of(table.read().where("outcome <> 'unknown'"), "day(utc_date)", "outcome")
+        assert settled == [(8, "vanished"), (9, "arrived"), (10, "arrived")]

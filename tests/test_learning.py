@@ -143,6 +143,15 @@ def test_clusters_are_tight_and_repeatable(spark, small_data, sightings, tmp_pat
     assert b.rows_of(clusters.cluster_services(result.drop("cluster_id").repartition(5))) == b.rows_of(result)
 
 
+def test_clusters_follow_from_the_values_alone(spark):
+    values = [f"hash(id, {n}) / 1e9 AS {name}" for n, name in enumerate(clusters.TRAITS)]
+    found = [
+        b.rows_of(clusters.cluster_services(spark.range(0, 300, 1, n).selectExpr(f"string(id * {n}) AS service_no", *values)), "ghost_rate", "cluster_id")
+        for n in (1, 7)
+    ]
+    assert found[0] == found[1]
+
+
 def assert_within_rank(estimate, values, level, error):
     assert min(values) <= estimate <= max(values)
     assert sum(value < estimate for value in values) <= (level + error) * len(values) + 1

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import re
 from datetime import timedelta
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from kerbside import Models
+from kerbside.models import tracking
 from kerbside.operators.slices import SLICE_ROWS_SETTING
+from kerbside.quality.checks import TRACKED_MODELS, find_check
 from kerbside.registry import all_queries
 from tests import building as b
+from tests.traces import MORNING
 
 QUERIES = all_queries()
 
@@ -40,6 +44,38 @@ def test_the_fact_chain_reads_the_feed_once_and_shuffles_at_most_once(plan_of, n
     assert len([step for step in plan.splitlines() if "from_json" in step]) == 1
 
 
+@pytest.mark.parametrize("name", ["int_bus_observations", "fct_bus_calls", "fct_predictions", "ghost_streaks"])
+def test_with_a_sliced_hub_ordinary_stops_still_shuffle_once_and_are_never_checkpointed(spark, tmp_path, name):
+    session = b.session_with(spark, {SLICE_ROWS_SETTING: 20, "spark.sql.maxMetadataStringLength": 1000})
+    hub = b.series("hub", {b.at("07:00") + timedelta(seconds=n): ["07:30"] for n in range(200)})
+    folder = b.write_tables(tmp_path, raw_arrivals=hub + b.series("A", MORNING))
+    with mock.patch.object(tracking, "checkpoint", wraps=tracking.checkpoint) as checkpoint:
+        union = QUERIES[name](session, folder)._jdf.queryExecution().executedPlan().initialPlan()
+    ordinary = union.children().head().toString()
+    assert (union.nodeName(), ordinary.count("FileScan"), ordinary.count("Exchange")) == ("Union", 1, 1)
+    assert re.search(r"PushedFilters: .*Not\(EqualTo\(bus_stop_code,hub", ordinary)
+    assert [set(b.rows_of(call.args[0], "bus_stop_code")) for call in checkpoint.call_args_list] == [{("hub",)}]
+
+
+@pytest.mark.parametrize("model", TRACKED_MODELS)
+def test_checking_tracked_keys_shuffles_no_rows_by_key(spark, tiny_data, model):
+    violations = find_check(model, "unique").violations(Models.over(spark, tiny_data))
+    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", violations._jdf.queryExecution().executedPlan().toString())
+    assert [re.sub(r"#\d+", "", key) for key in keys] == ["key_text", "bus_stop_code, service_no"]
+
+
+def test_keys_that_only_read_alike_are_still_duplicates(spark):
+    polls = b.series("A|B", {"07:00": ["07:05"]}, "1") + b.series("A", {"07:00": ["07:05"]}, "B|1")
+    for model in ("stg_arrivals", *TRACKED_MODELS):
+        assert b.rows_of(find_check(model, "unique").violations(b.models_of(spark, raw_arrivals=polls)), "n_rows") == [(2,)]
+
+
+def test_payloads_of_stops_that_nobody_uses_are_not_parsed(spark, tmp_path):
+    folder = b.write_tables(tmp_path, raw_arrivals=[*b.series("A", MORNING), b.poll("B", "07:00", text="made-up junk")])
+    models = Models.over(spark, folder, strict=True).at_stops(spark.sql("SELECT 'A'"))
+    assert models.fct_bus_calls.count() == 9
+
+
 def test_join_filters_do_not_parse_records_again(plan_of):
     assert plan_of("dim_routes").count("from_json") == 3
 

@@ -72,6 +72,23 @@ def test_followers_start_over_after_a_rewrite(table, rows):
     assert table.appended_between(2, 3) is None
 
 
+def test_compaction_disturbs_neither_readers_followers_nor_a_load_made_meanwhile(table, rows):
+    for number in range(3):
+        table.append(rows(("a", number, 1)))
+    reader = table.read()
+    with b.stopped_before("_COMMITTED"):
+        table.compact("1", 1)
+
+    def read_then_load(*args, **options):
+        Table(table.spark, table.folder.path, SCHEMA, "day").append(rows(("b", 3, 1)))
+        return Table.read(table, *args, **options)
+
+    with mock.patch.object(table, "read", read_then_load):
+        table.compact("1", 1)
+    assert (len(table.read().inputFiles()), table.read().count(), reader.count()) == (2, 4, 3)
+    assert b.rows_of(table.appended_between(2, table.version())) == [("a", 2, 1), ("b", 3, 1)]
+
+
 def test_the_first_write_fixes_the_number_of_buckets(spark, tmp_path, rows):
     def opened(buckets):
         return Table.bucketed(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections.abc import Sequence
 from datetime import timedelta
 
 from tests import building as b
@@ -43,3 +44,15 @@ def erratic_polls(seed: int) -> list[dict]:
             polls.append(b.poll(stop, now, *[b.service(rng.choice(["1", "2", None]), *queue) for queue in queues]))
     rng.shuffle(polls)
     return polls
+
+
+def arriving(stop: str, number: str, times: list, ghosts: Sequence[int] = (), second: int = 30) -> list[dict]:
+    """A poll a minute that sees buses arrive exactly at ``times``; the ``ghosts`` among them leave five minutes early."""
+    due = [b.at(clock) for clock in times]
+    leaves = [at - timedelta(minutes=5 * (n in ghosts)) for n, at in enumerate(due)]
+    polls, now = [], due[0].replace(second=second) - timedelta(minutes=8)
+    while now < due[-1]:
+        now += timedelta(minutes=1)
+        coming = [at for at, gone in zip(due, leaves) if gone > now] + [due[-1] + timedelta(hours=3)]
+        polls.append(b.poll(stop, now, b.service(number, *coming[:3])))
+    return polls
