@@ -100,7 +100,9 @@ def _merge_rows(n_units: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
         for _, piece in pieces:
             (neighbours, bounds), lines = from_lists(piece["neighbours"]), piece["unit"].to_numpy() % len(table)
             touched[lines] = True
-            np.add.at(table.ravel(), lines.repeat(np.diff(bounds)) * n_units + neighbours, from_lists(piece["counts"])[0])
+            np.add.at(
+                table.ravel(), lines.repeat(np.diff(bounds)) * n_units + neighbours, from_lists(piece["counts"])[0]
+            )
         lines, filled = np.flatnonzero(touched), table[touched]
         rows, neighbours = np.nonzero(filled)
         pairs = (band * len(table) + lines[rows]) * n_units + neighbours

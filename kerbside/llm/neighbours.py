@@ -86,7 +86,9 @@ class CurveSearch:
         ]
         # At most ``sample_queries * k`` pairs.
         pairs = ends[1].join(F.broadcast(ends[0].join(F.broadcast(truth), "query_id")), "vec_id")
-        gaps = sorted(gap for (gap,) in pairs.selectExpr("array_min(zip_with(here, there, (a, b) -> abs(a - b)))").collect())
+        gaps = sorted(
+            gap for (gap,) in pairs.selectExpr("array_min(zip_with(here, there, (a, b) -> abs(a - b)))").collect()
+        )
         return max(self.k + 2, gaps[math.ceil(self.recall * len(gaps)) - 1] if gaps else 0)
 
     def _scan_windows(self, points: DataFrame, places: DataFrame, window: int) -> DataFrame:
@@ -132,7 +134,8 @@ def _units(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 def _nearest(queries: pa.RecordBatch, vectors: pa.RecordBatch, k: int, allowed: np.ndarray | bool) -> pa.RecordBatch:
     """Each query's ``k`` best among the ``allowed`` vectors."""
-    query_ids, ids, asked, held = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy(), _units(queries), _units(vectors)
+    query_ids, ids = queries["vec_id"].to_numpy(), vectors["vec_id"].to_numpy()
+    asked, held = _units(queries), _units(vectors)
     rough = np.where(allowed & (query_ids[:, None] != ids), asked @ held.T, -np.inf)
     kth = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids)), None]
     rows, columns = np.nonzero(rough > np.maximum(kth, -2) - 1e-9)

@@ -80,7 +80,9 @@ def _permute_letters(text: Column, alphabets: Sequence[str], cipher: Feistel, tw
 
 def _luhn_digit(payload: Column) -> Column:
     from_right = F.reverse(_characters(payload)).cast("array<int>")
-    weighted = F.transform(from_right, lambda d, place: F.when(place % 2 == 0, d * 2 + (d > 4).cast("int")).otherwise(d))
+    weighted = F.transform(
+        from_right, lambda d, place: F.when(place % 2 == 0, d * 2 + (d > 4).cast("int")).otherwise(d)
+    )
     return F.pmod(-F.aggregate(weighted, F.lit(0), lambda total, d: total + d), F.lit(10)).cast("string")
 
 
@@ -152,7 +154,9 @@ def _date(value: Column, cipher: Feistel) -> Column:
         return F.printf(layout.otherwise("%2$02d/%3$02d/%1$04d"), F.year(date), F.month(date), F.day(date))
 
     def moved(days: Column) -> Column:
-        ranks = cipher.permute(F.array(F.floor(days / low_radix), days % low_radix), F.lit([*DAY_RADICES]), F.lit("day"))
+        ranks = cipher.permute(
+            F.array(F.floor(days / low_radix), days % low_radix), F.lit([*DAY_RADICES]), F.lit("day")
+        )
         date = bind(ranks, lambda new: F.date_add(first, new[0] * low_radix + new[1]))
         return F.when(days.isNotNull(), bind(date, written))
 

@@ -100,7 +100,9 @@ def header_field(warc_head: Column | str, name: str) -> Column:
 
 def revisit_head(warc_head: Column, http_head: Column, original_id: Column) -> Column:
     """The head of a revisit that stands for this record: it keeps the HTTP head and points to the original."""
-    kept = F.regexp_replace(warc_head, r"(?i)(?<=\r\n)(?:(?:WARC-Type|WARC-Block-Digest|Content-Length):[^\r]*+)?\r\n", "")
+    kept = F.regexp_replace(
+        warc_head, r"(?i)(?<=\r\n)(?:(?:WARC-Type|WARC-Block-Digest|Content-Length):[^\r]*+)?\r\n", ""
+    )
     return F.concat(kept, F.format_string(REVISIT_FIELDS, original_id, F.length(http_head)))
 
 

@@ -57,7 +57,9 @@ def test_scores_equal_a_plain_count_with_most_words_joined_in(spark):
     n_tokens = counts.total()
     for row in rows:
         tokens = [*words_of(dict(scored)[row.doc_id]), END]
-        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(tokens), sum(t in counts for t in tokens), n_tokens)
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (
+            len(tokens), sum(t in counts for t in tokens), n_tokens
+        )
         base = sum(math.log10((counts[token] + 1) / (n_tokens + len(counts) + 1)) for token in tokens)
         assert row.base_score == pytest.approx(base)
         assert row.score == pytest.approx(sum(math.log10(probability(*pair)) for pair in pairwise([END, *tokens])))

@@ -52,7 +52,9 @@ def test_the_mix_follows_the_schedules_through_training(spark):
 def test_a_source_rests_while_its_weight_is_zero_and_reruns_agree(spark):
     docs = documents(spark, [(n, "s", "word " * (50_000 if n == 7 else 3)) for n in range(60)], SCHEMA)
     pausing = schedules(spark, s=[1, 0, 0, 1])
-    first, second = (sorted(plan_curriculum(rows, pausing, 2.0).draws.collect()) for rows in (docs, docs.repartition(7)))
+    first, second = (
+        sorted(plan_curriculum(rows, pausing, 2.0).draws.collect()) for rows in (docs, docs.repartition(7))
+    )
     assert first == second and len(first) == 120
     assert not any(1 / 3 < row.moment < 2 / 3 for row in first)
 

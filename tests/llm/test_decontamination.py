@@ -34,7 +34,10 @@ def test_items_with_the_full_number_of_edits_reach_the_target_recall():
     chance = random.Random(6)
     items = [prose(chance, chance.choice([3, 5, 9, 14, 25, 40, 60, 200]), 800) for _ in range(300)]
     copies = [edited(chance, item, len(item.split()) // 5) for item in items]
-    texts = [f"{prose(chance, chance.randrange(30), 800)} {copy} {prose(chance, n % 30, 800)}" for n, copy in enumerate(copies)]
+    texts = [
+        f"{prose(chance, chance.randrange(30), 800)} {copy} {prose(chance, n % 30, 800)}"
+        for n, copy in enumerate(copies)
+    ]
     found = BenchmarkIndex(pa.array(items), 0.2, 0.99, 0).search(pa.array(texts)).tolist()
 
     assert sum(text == item for text, item, *_ in found) >= 0.98 * len(items)

@@ -43,7 +43,8 @@ def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(spark)
     result = scan_licenses(files, standard_templates(spark))
     found = result.collect()
     assert len(found) == len(rows) + 1 and not runs_python(result)
-    assert {row.doc_id or 0: (row.license, row.origin) for row in found} == {n: case[2:] for n, case in enumerate(cases)}
+    expected = {n: case[2:] for n, case in enumerate(cases)}
+    assert {row.doc_id or 0: (row.license, row.origin) for row in found} == expected
     assert [row.stated_in for row in found if row.path == "a/lib/util.py"] == [6]
 
 

@@ -29,7 +29,8 @@ VALID = {
     "02/29/2024": "date",
     "Zoé.doe-42@mail.example.com": "email",
 }
-LOOK_ALIKES = "4111111111111112 DE88370400440532013000 666-12-3456 300.1.2.3 1.2.3.4.5 2023-02-29 v2.0 a@b 12345 " + "ab" * 20
+LOOK_ALIKES = "4111111111111112 DE88370400440532013000 666-12-3456 300.1.2.3 1.2.3.4.5 2023-02-29 v2.0 a@b 12345 "
+LOOK_ALIKES += "ab" * 20
 SECRET = 'token = "0123456789abcdef0123456789ABCDEF"'
 
 
@@ -47,7 +48,9 @@ def test_the_network_is_a_permutation_that_its_key_undoes(spark):
         return cipher.permute(F.col(column), F.lit([3, 10, 7]), F.lit("tweak"))
 
     numbers = spark.range(210).selectExpr("array(int(id % 3), int(id % 10), int(id % 7)) AS plain")
-    hidden = numbers.select("plain", through(Feistel(KEY), "plain").alias("a"), through(Feistel("b"), "plain").alias("b"))
+    hidden = numbers.select(
+        "plain", through(Feistel(KEY), "plain").alias("a"), through(Feistel("b"), "plain").alias("b")
+    )
     rows = hidden.withColumn("back", through(Feistel(KEY, inverse=True), "a")).collect()
     assert sorted(row.a for row in rows) == sorted(row.plain for row in rows)
     assert all(row.back == row.plain for row in rows)
@@ -81,7 +84,8 @@ def test_equal_values_stay_linked_across_documents_and_spellings(rewritten):
 
 def test_look_alikes_and_empty_texts_stay(rewritten):
     untouched = [after for before, after in zip(*rewritten, strict=True) if before.text == after.text]
-    assert [(row.text, row.replaced, row.result) for row in untouched] == [(t, [], "mine") for t in (LOOK_ALIKES, None, "")]
+    expected = [(text, [], "mine") for text in (LOOK_ALIKES, None, "")]
+    assert [(row.text, row.replaced, row.result) for row in untouched] == expected
 
 
 def test_the_key_brings_every_text_back(spark, rewritten):

@@ -49,7 +49,9 @@ def test_any_bytes_are_restored_exactly(spark, tmp_path):
         b"not a record",
         None,
     ]
-    archive = ContentArchive(spark, tmp_path).store(documents(spark, enumerate(records), "record_id long, record binary"))
+    archive = ContentArchive(spark, tmp_path).store(
+        documents(spark, enumerate(records), "record_id long, record binary")
+    )
     assert dict(archive.originals().collect()) == {n: record or b"" for n, record in enumerate(records)}
     assert sorted(row.payload for row in archive.table("payloads").collect()) == sorted(
         [b"", body, b"no blank line", records[3][12:], b"not a record"]
