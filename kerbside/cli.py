@@ -109,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     session = argparse.ArgumentParser(add_help=False)
     session.add_argument("--master", help="Spark master, unless spark-submit supplies it")
     session.add_argument("--gap", type=float, metavar="MINUTES", help="longest gap between polls within a session")
-    session.add_argument("--tolerance", type=float, metavar="MINUTES", help="how early a bus may leave the feed and count as arrived")
+    session.add_argument(
+        "--tolerance", type=float, metavar="MINUTES", help="how early a bus may leave the feed and count as arrived"
+    )
     session.add_argument("--zone", help="local time zone, such as Europe/Paris or +08:00")
     printing = argparse.ArgumentParser(add_help=False, parents=[session])
     printing.add_argument("--show", type=int, default=100, metavar="N", help="rows of the result to print")
@@ -129,7 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--by-date", action="store_true", help="split growing tables by date (warehouse jobs)")
     run.add_argument("--service", help="list this service only (route_listing)")
     run.add_argument("--dates", nargs="+", metavar="YYYY-MM-DD", help="rewrite these dates only (raw_archive)")
-    run.add_argument("--as-of", type=_instant, help="'now' or an ISO 8601 time to judge by (dim_stops, feed health jobs)")
+    run.add_argument(
+        "--as-of", type=_instant, help="'now' or an ISO 8601 time to judge by (dim_stops, feed health jobs)"
+    )
     run.set_defaults(compute=_run)
 
     load = commands.add_parser("load", parents=[printing], help="load folders of files into the raw tables")

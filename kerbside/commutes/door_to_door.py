@@ -106,7 +106,9 @@ def fill_in_waits(legs: DataFrame) -> DataFrame:
         "wait_squared": f"pow(planned_gap, 2) * {(1 + spread) * (1 + 2 * spread) / 3}",
         "near_miss": f"least({CHANGE_MINUTES}, planned_gap) / planned_gap",
     }
-    blends = {name: f"({name} * n_gaps + {PRIOR_GAPS} * {prior}) / (n_gaps + {PRIOR_GAPS})" for name, prior in planned.items()}
+    blends = {
+        name: f"({name} * n_gaps + {PRIOR_GAPS} * {prior}) / (n_gaps + {PRIOR_GAPS})" for name, prior in planned.items()
+    }
     filled = {name: F.expr(f"coalesce({blends[name]}, {name}, {prior})") for name, prior in planned.items()}
     return legs.withColumn("is_wait_observed", F.isnotnull("wait")).withColumns(filled).where("wait IS NOT NULL")
 
@@ -152,7 +154,7 @@ def with_percentiles(totals: DataFrame) -> DataFrame:
 
 
 def _options(legs: DataFrame, complete: DataFrame) -> DataFrame:
-    """Each complete route with its rideable ``options``, whose legs are numbered from 1, and their hash as ``shape``."""
+    """Each complete route with its rideable ``options``, legs numbered from 1, and their hash as ``shape``."""
     numbered = F.dense_rank().over(Window.partitionBy(*COMMUTE).orderBy("leg"))
     option = ["leg", *LINE, "board_stop", "alight_stop"]
     return (
@@ -183,7 +185,9 @@ def door_to_door(models: Models) -> DataFrame:
     legs = models.keep("commute_legs")
     kept = spool(_options(legs, route_totals(legs).where("is_complete").select(*COMMUTE, "n_legs")))
     options = spool(
-        kept.dropDuplicates(["shape"]).selectExpr("shape AS commuter_id", "'' AS trip", "'' AS route", "n_legs", "inline(options)")
+        kept.dropDuplicates(["shape"]).selectExpr(
+            "shape AS commuter_id", "'' AS trip", "'' AS route", "n_legs", "inline(options)"
+        )
     )
     pools = pool_legs(options, arrivals)
     gaps = spool(pooled_gaps(pools, arrivals, models.slices))

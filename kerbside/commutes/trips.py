@@ -61,7 +61,8 @@ def follow_riders(
     def with_estimate(trips: DataFrame) -> DataFrame:
         return trips.select("*", *hour_of_week("ready_at", zone)).join(estimates, [*COMMUTE, "leg", *WHEN], "left")
 
-    started = {"first_stop": "board_stop", "first_call": "call_id"} | dict.fromkeys(["started_at", "ready_at", "left_at"], "arrived_at")
+    started = {"first_stop": "board_stop", "first_call": "call_id"}
+    started |= dict.fromkeys(["started_at", "ready_at", "left_at"], "arrived_at")
     boarded = (
         first_buses.where("gap > 0")
         .join(choices, [*COMMUTE, "leg", "board_stop", "service_no"])
@@ -80,7 +81,9 @@ def _departures(sightings: DataFrame, slices: TimeSlices) -> DataFrame:
     sessions = sightings.groupBy(*SESSION).agg(F.min("polled_at").alias("watched_since"))
     arrivals = sightings.where("arrives").select(*SESSION, "call_id", "arrived_at")
     return (
-        with_neighbours(arrivals, SESSION, ["arrived_at", "call_id"], slices.of("arrived_at"), {"previous_at": "arrived_at"})
+        with_neighbours(
+            arrivals, SESSION, ["arrived_at", "call_id"], slices.of("arrived_at"), {"previous_at": "arrived_at"}
+        )
         .join(sessions, list(SESSION))
         .withColumnsRenamed({"bus_stop_code": "board_stop", "arrived_at": "left_at"})
         .drop("session_no")
@@ -89,7 +92,9 @@ def _departures(sightings: DataFrame, slices: TimeSlices) -> DataFrame:
 
 def _connect(waiting: DataFrame, departures: DataFrame, slices: TimeSlices) -> DataFrame:
     """Add the next bus of each choice, if the stop was watched all through the wait, and whether one was missed."""
-    matched = asof_join(waiting, departures, ["board_stop", "service_no"], "ready_at", "left_at", MAX_WAIT, slices, True)
+    matched = asof_join(
+        waiting, departures, ["board_stop", "service_no"], "ready_at", "left_at", MAX_WAIT, slices, True
+    )
     was_watched = F.col("watched_since") <= F.col("ready_at")
     seen = {"left_at": F.col("left_at"), "call_id": F.col("call_id"), "has_missed": F.expr("previous_at >= due_at")}
     return matched.withColumns({name: F.when(was_watched, value) for name, value in seen.items()})

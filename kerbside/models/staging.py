@@ -147,7 +147,7 @@ TYPED_RECORDS = {
 
 
 def keyed_records(raw_reference: DataFrame, *also: str) -> DataFrame:
-    """The records of all three datasets in one shape: ``record_key``, the typed ``content`` as text, and their faults."""
+    """All three datasets in one shape: ``record_key``, the typed ``content`` as text, and their faults."""
     parts = []
     for dataset, (stage, key) in TYPED_RECORDS.items():
         unreadable = f"record IS NULL OR {feed.has_unreadable_field(dataset, 'record')} AS is_unreadable"

@@ -63,7 +63,9 @@ class NetworkHistory:
     """The stored ``versions``, and the ``loads`` behind them, which a load that is filed late has to be set among."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.loads = Table.bucketed(spark, f"{folder}/filed_loads", f"{SCHEMAS['reference_loads']}, bucket int", "feed_id")
+        self.loads = Table.bucketed(
+            spark, f"{folder}/filed_loads", f"{SCHEMAS['reference_loads']}, bucket int", "feed_id"
+        )
         self.versions = Table.bucketed(spark, f"{folder}/network_history", HISTORY_SCHEMA, "feed_id")
 
     def merge(self, loads: DataFrame) -> None:
@@ -96,7 +98,9 @@ def _over_time(rows: DataFrame, key: list[str], aggregate: str, *columns: str) -
 def timetable_change_impact(headways: DataFrame, versions: DataFrame, zone: str) -> DataFrame:
     """Per service, date and period: the headways over the schedule of their own time, and over today's."""
     reference, longest = spool(_as_reference(versions.where("dataset <> 'BusStops'"))), facts.LONGEST_GAP_COLUMNS
-    routes = spool(staging.stg_bus_routes(reference, also=["valid_to"]).select(*SERIES, "direction", "loaded_at", "valid_to"))
+    routes = spool(
+        staging.stg_bus_routes(reference, also=["valid_to"]).select(*SERIES, "direction", "loaded_at", "valid_to")
+    )
     services = staging.stg_bus_services(reference, also=["valid_to"])
     current = facts.stop_timetables(routes.where("valid_to IS NULL"), services.where("valid_to IS NULL"))
     judged = spool(

@@ -56,12 +56,14 @@ class FactsBackfill:
         return models
 
     def report(self) -> DataFrame:
-        """Per table and date, the rows before the backfill began and now. Only replaced dates are compared row by row."""
+        """Per table and date, the rows before the backfill began and now. Only replaced dates are compared."""
         parts = []
         for name, table in self.tables.items():
             progress = table.note("backfill", {"from_version": table.version(), "done": []})
             versions = [(progress["from_version"], 1), (table.version(), 0)]
-            both = union_all(table.read(as_of=version).withColumn("old", F.lit(old)) for version, old in versions if version)
+            both = union_all(
+                table.read(as_of=version).withColumn("old", F.lit(old)) for version, old in versions if version
+            )
             counts = F.sum("old").alias("n_old"), F.sum(1 - F.col("old")).alias("n_new")
             is_done = F.col(DATE).cast("string").isin(progress["done"])
             for rows, key in ((both.where(is_done), both.columns[:-1]), (both.where(~is_done), [DATE])):

@@ -36,7 +36,9 @@ def delivery_id(inputs: Inputs, tables: Iterable[str] = DELIVERY_KEYS) -> str:
     rules = F.lit(str(Rules.of(inputs.spark)))
     given = (name for name in tables if name in inputs)
     return signature_of(
-        union_all(inputs[name].select(F.xxhash64(rules, F.lit(name), *DELIVERY_KEYS[name]).alias("row")) for name in given)
+        union_all(
+            inputs[name].select(F.xxhash64(rules, F.lit(name), *DELIVERY_KEYS[name]).alias("row")) for name in given
+        )
     )
 
 
@@ -142,7 +144,9 @@ class DailyRefresh:
 
         polls = of_services(self.history.polls.read().where(F.col("poll_date") >= since))
         days = of_services(self.history.day_ends.read())
-        reaching = days.where(F.col("last_shown_date") >= since).groupBy(*SERIES).agg(F.min("first_session").alias("oldest"))
+        reaching = days.where(F.col("last_shown_date") >= since).groupBy(*SERIES).agg(
+            F.min("first_session").alias("oldest")
+        )
         dates = self.history.polls.partitions_of(days.join(reaching, list(SERIES)).where("session_no >= oldest"))
         scored = self._score(polls, of_services(self.history.calls.read(dates)), timetables)
         return of_services(self.scorecard.read().where(is_recent)), spool(scored.where(is_recent))
@@ -152,7 +156,9 @@ class DailyRefresh:
         retimed = changed_rows(self._timetables(self.scorecard.note("reference_version")), timetables, SERIES)
         services = spool(retimed.select("service_no").distinct())
         dates = [] if services.isEmpty() else None
-        calls, stored = (t.read(dates).join(services, "service_no", "left_semi") for t in (self.history.calls, self.scorecard))
+        calls, stored = (
+            t.read(dates).join(services, "service_no", "left_semi") for t in (self.history.calls, self.scorecard)
+        )
         slices = TimeSlices.measure(calls, "bus_stop_code", "last_seen_at")
         scored = scorecard.assemble(calls, scorecard.stored_errors(stored), timetables, slices, self.rules.zone)
         return tuple(rows.join(union_all(done), list(scorecard.KEY), "left_anti") for rows in (stored, scored))

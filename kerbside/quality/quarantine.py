@@ -19,7 +19,8 @@ def screen_arrivals(raw: DataFrame) -> DataFrame:
     slots = ", ".join(
         f"struct(service.ServiceNo || '|{slot}' AS key, service.{member} AS bus)" for slot, member in feed.SLOTS.items()
     )
-    listed = f"flatten(transform({feed.services('payload', list(feed.UNREADABLE['arrivals']))}, service -> array({slots})))"
+    services = feed.services("payload", list(feed.UNREADABLE["arrivals"]))
+    listed = f"flatten(transform({services}, service -> array({slots})))"
     fault = f"""CASE
         WHEN slots IS NULL THEN if({feed.is_json_object("payload")}, NULL, 'unreadable')
         WHEN exists(slots, slot -> {feed.has_unreadable_field("arrivals", "slot.bus")}) THEN 'unreadable'
@@ -33,7 +34,9 @@ def screen_arrivals(raw: DataFrame) -> DataFrame:
     )
 
     # Keys compare as text joined by bars, so two stop codes can share one if they agree up to their first bar.
-    sound = screened.where("reason IS NULL").selectExpr("id", *POLL, "keys", "split_part(bus_stop_code, '|', 1) AS stem")
+    sound = screened.where("reason IS NULL").selectExpr(
+        "id", *POLL, "keys", "split_part(bus_stop_code, '|', 1) AS stem"
+    )
     crowded = sound.groupBy("polled_at", "stem").count().where("count > 1")
     keys = (
         sound.join(crowded, ["polled_at", "stem"])
@@ -42,7 +45,9 @@ def screen_arrivals(raw: DataFrame) -> DataFrame:
     )
     preferred = keys.groupBy("polled_at", "key").agg(F.min("id").alias("preferred"))
     beaten = keys.join(preferred, ["polled_at", "key"]).where("id > preferred").selectExpr("id", "'duplicate' AS fate")
-    return screened.join(spool(beaten.distinct()), "id", "left").selectExpr(*raw.columns, "coalesce(reason, fate) AS reason")
+    return screened.join(spool(beaten.distinct()), "id", "left").selectExpr(
+        *raw.columns, "coalesce(reason, fate) AS reason"
+    )
 
 
 def screen_reference(raw: DataFrame) -> DataFrame:

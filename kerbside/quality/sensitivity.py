@@ -37,7 +37,9 @@ def tracking_sensitivity(models: Models, settings: Mapping[str, Mapping] = SETTI
     parts = []
     for name, rules in settings.items():
         varied = models.under(**rules)
-        calls = varied.use("fct_bus_calls", spool(varied.fct_bus_calls.select(*CALL, "last_eta", "outcome", "arrived_at")))
+        calls = varied.use(
+            "fct_bus_calls", spool(varied.fct_bus_calls.select(*CALL, "last_eta", "outcome", "arrived_at"))
+        )
         setting = F.lit(name).alias("setting")
         parts.append(calls.select(setting, service_period("last_eta", varied.rules.zone).alias("period"), "outcome"))
         parts.append(varied.fct_headways.select(setting, "period", "headway_minutes", "scheduled_max_minutes"))
@@ -58,19 +60,27 @@ def polling_rate_tradeoff(models: Models, intervals: Sequence[int] = INTERVALS)
     slot = ["bus_stop_code", "interval_minutes", "slot"]
     polls = (
         models.inputs["raw_arrivals"]
-        .select(*POLL, F.octet_length("payload").alias("size"), F.explode(F.lit(list(intervals))).alias("interval_minutes"))
+        .select(
+            *POLL, F.octet_length("payload").alias("size"), F.explode(F.lit(list(intervals))).alias("interval_minutes")
+        )
         .withColumn("slot", F.floor(F.unix_micros("polled_at") / (F.col("interval_minutes").cast("long") * MINUTE)))
     )
     firsts = polls.groupBy(*slot).agg(F.min("polled_at").alias("first_at"))
-    polls = spool(polls.join(firsts, slot).selectExpr(*POLL, "interval_minutes", "size", "polled_at = first_at AS is_kept"))
+    polls = spool(
+        polls.join(firsts, slot).selectExpr(*POLL, "interval_minutes", "size", "polled_at = first_at AS is_kept")
+    )
 
     queues = models.use("queues", spool(models.queues.where("service_no IS NOT NULL")))
     thinned = []
     for minutes in intervals:
         sparse = models.under(max_gap=timedelta(minutes=minutes + GAP_MARGIN))
         sparse.use("slices", TimeSlices())
-        sparse.use("queues", queues.join(polls.where(f"is_kept AND interval_minutes = {minutes}"), list(POLL), "left_semi"))
-        thinned.append(sparse.fct_bus_calls.selectExpr(f"{minutes} AS interval_minutes", *SERIES, "outcome", "arrived_at"))
+        sparse.use(
+            "queues", queues.join(polls.where(f"is_kept AND interval_minutes = {minutes}"), list(POLL), "left_semi")
+        )
+        thinned.append(
+            sparse.fct_bus_calls.selectExpr(f"{minutes} AS interval_minutes", *SERIES, "outcome", "arrived_at")
+        )
     thinned = spool(union_all(thinned))
 
     full = models.fct_bus_calls.select(*SERIES, "arrived_at").dropna()

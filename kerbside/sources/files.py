@@ -76,7 +76,9 @@ def read_upload_files(spark: SparkSession, folder: str) -> DataFrame:
 def read_stop_list(spark: SparkSession, path: str) -> DataFrame:
     """``watched_stops`` from a CSV file with a header, or else from Parquet."""
     reader = spark.read.schema(SCHEMAS["watched_stops"])
-    return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST") if path.endswith(".csv") else reader.parquet(path)
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
 
 
 def read_itineraries(spark: SparkSession, path: str, commuter_id: int) -> DataFrame:

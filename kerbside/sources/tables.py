@@ -108,7 +108,7 @@ class Table:
         return self.last_commit().number
 
     def note(self, name: str, default: Any = None) -> Any:
-        """The latest value that a write recorded with its rows, such as how far it had read; ``overwrite`` clears them."""
+        """A value recorded with a write, such as how far it had read its input; ``overwrite`` clears them."""
         return self.last_commit().notes.get(name, default)
 
     def has(self, tag: str | None) -> bool:

@@ -61,7 +61,9 @@ class GapAlerts:
         step = self.tracker.calls.version()
         if self.alerts.note("calls_version", 0) == step:
             return
-        news = self.tracker.news.read().where("service_no IS NOT NULL").withColumn("seen_date", utc_date("last_seen_at"))
+        news = self.tracker.news.read().where("service_no IS NOT NULL").withColumn(
+            "seen_date", utc_date("last_seen_at")
+        )
         latest = self.latest.read(as_of=self.alerts.note("latest_version", 0)).join(news, list(SERIES), "left_semi")
         arrivals = latest.select(*ARRIVAL).union(news.select(*ARRIVAL).dropna())
         stale = self.alerts.read([]).select(*SESSION, "arrived_at")

@@ -92,9 +92,10 @@ class LiveTracker:
         return self.polls.read(as_of=self.calls.note("polls_version", 0)), self.calls.note("horizon", BEFORE_ALL_POLLS)
 
     def _settled(self, polls: DataFrame, horizon: int) -> DataFrame:
-        """Per series, the ``final`` (session, bus) that no poll from ``horizon`` on can change, and up to when one could.
+        """Per series, the ``final`` (session, bus) that no poll from ``horizon`` on can change.
 
-        A bus is final once it has left the front of the queue, not when it is first missing: it may blink back.
+        A bus is final once it has left the front of the queue, not when it is first missing: it may blink back. A poll
+        up to ``settled_until`` would change final calls after all.
         """
         max_gap, horizon_at = self.rules.max_gap, f"timestamp_micros({horizon})"
         goes_on = resuming.follows_anchor(horizon_at, max_gap)
@@ -140,6 +141,8 @@ class LiveTracker:
         if late is None:
             self.calls.append(closed, tag, **notes)
         else:
-            changes = checkpoint(changed_rows(join_null_safe(self.calls.read(), late, SERIES, "left_semi"), closed, CALL))
+            changes = checkpoint(
+                changed_rows(join_null_safe(self.calls.read(), late, SERIES, "left_semi"), closed, CALL)
+            )
             stale = changes.where("old IS NOT NULL").select(*CALL, "old.last_seen_at")
             self.calls.merge(changes.where("new IS NOT NULL").select("new.*"), stale, tag, **notes)

@@ -70,7 +70,9 @@ def volume_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, f"{folder}/feed_volume", VOLUME_SCHEMA, "window_date", utc_date("window_start"))
 
 
-def feed_volume(raw: DataFrame, volumes: Table, length: str = "60 minutes", step: str = "15 minutes") -> DataStreamWriter:
+def feed_volume(
+    raw: DataFrame, volumes: Table, length: str = "60 minutes", step: str = "15 minutes"
+) -> DataStreamWriter:
     """Count each collector's responses and predictions over sliding windows, adding each batch to the stored counts."""
 
     def add(batch: DataFrame, tag: str) -> None:
@@ -87,7 +89,9 @@ def feed_volume(raw: DataFrame, volumes: Table, length: str = "60 minutes", step
         )
         dates = volumes.partitions_of(counts)
         totals = [F.sum(name).alias(name) for name in VOLUME_COUNTS]
-        volumes.overwrite_partitions(union_all([counts, volumes.read(dates)]).groupBy(*VOLUME_KEY).agg(*totals), dates, tag)
+        volumes.overwrite_partitions(
+            union_all([counts, volumes.read(dates)]).groupBy(*VOLUME_KEY).agg(*totals), dates, tag
+        )
 
     return each_batch(raw, volumes, add)
 

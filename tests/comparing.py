@@ -19,7 +19,7 @@ def defined_rows(name: str, data_dir: str, changes: dict[str, str] | None = None
     for old, new in (changes or {}).items():
         statement = statement.replace(old, new)
     with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
+        connection.execute("SET TimeZone = 'UTC'; SET threads = 1")
         for table in SCHEMAS:
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():

@@ -105,7 +105,9 @@ def test_folders_of_files_are_loaded_and_a_rerun_takes_in_only_new_ones(spark, t
     write("stops.csv", "collector_id,bus_stop_code,stop_type\n1,007,\n")
     write("pages/1/BusRoutes/0.json", b.page("BusRoutes", 0, b.route("7A", ["007", "008"]))["body"])
     write("pages/1/BusRoutes/500.json", '{"value": []}')
-    write("uploads/commuter_id=1/upload_id=1/uploaded_at=0/mine.csv", ",".join(COLUMNS) + "\r\nto_work,A,1,7A,1,007,008")
+    write(
+        "uploads/commuter_id=1/upload_id=1/uploaded_at=0/mine.csv", ",".join(COLUMNS) + "\r\nto_work,A,1,7A,1,007,008"
+    )
     responses = ["load", "--output", lake, "--stops", f"{tmp_path}/stops.csv", "--responses", f"{tmp_path}/responses"]
     assert main(responses) == 0
 
@@ -119,7 +121,11 @@ def test_folders_of_files_are_loaded_and_a_rerun_takes_in_only_new_ones(spark, t
 def test_a_backfill_resumes_and_leaves_other_dates_alone(spark, tmp_path):
     # Each day's first bus is due 30 seconds after the poll that misses it, so the tolerance decides its outcome.
     shown = {"09:00": ["09:05:30", "09:20"], "09:05": ["09:20"]}
-    polls = [b.poll("A", b.at(t, day), b.service("1", *[b.at(eta, day) for eta in shown[t]])) for day in range(3) for t in shown]
+    polls = [
+        b.poll("A", b.at(t, day), b.service("1", *[b.at(eta, day) for eta in shown[t]]))
+        for day in range(3)
+        for t in shown
+    ]
     where = ["--input", b.write_tables(tmp_path, raw_arrivals=polls), "--output", str(tmp_path / "lake")]
     try:
         assert main(["run", "warehouse_run", *where, "--by-date", "--tolerance", "0"]) == 0

@@ -146,7 +146,11 @@ def test_clusters_are_tight_and_repeatable(spark, small_data, sightings, tmp_pat
 def test_clusters_follow_from_the_values_alone(spark):
     values = [f"hash(id, {n}) / 1e9 AS {name}" for n, name in enumerate(clusters.TRAITS)]
     found = [
-        b.rows_of(clusters.cluster_services(spark.range(0, 300, 1, n).selectExpr(f"string(id * {n}) AS service_no", *values)), "ghost_rate", "cluster_id")
+        b.rows_of(
+            clusters.cluster_services(spark.range(0, 300, 1, n).selectExpr(f"string(id * {n}) AS service_no", *values)),
+            "ghost_rate",
+            "cluster_id",
+        )
         for n in (1, 7)
     ]
     assert found[0] == found[1]

@@ -26,7 +26,12 @@ def report(spark, tmp_path):
 
 def test_eta_accuracy_never_scores_a_last_sighting_or_a_ghost(report):
     # At B, 177 seconds round to three minutes, and the overdue sighting at 09:04 falls in the first band.
-    late = {"09:00": ["09:02:57", "09:30"], "09:04": ["09:03:27", "09:30"], "09:05": ["09:05:27", "09:30"], "09:06": ["09:30"]}
+    late = {
+        "09:00": ["09:02:57", "09:30"],
+        "09:04": ["09:03:27", "09:30"],
+        "09:05": ["09:05:27", "09:30"],
+        "09:06": ["09:30"],
+    }
     assert report("eta_accuracy", raw_arrivals=b.series("A", MORNING) + b.series("B", late)) == [
         ("0-3 min", 1, 2, 2, 2),
         ("10-15 min", 3, 0, 0, approx(1.6)),
@@ -47,7 +52,18 @@ def test_outcome_shares_count_unknown_calls_and_null_services(report):
 
 def test_bunching_needs_two_minutes_or_less_and_then_more_than_the_timetable(report):
     # Gaps: 2.0 then 12.1; 2.1 then 13; 0 then 13; 1 then exactly 12; 1 then nothing.
-    times = ["09:05", "09:07:02", "09:19:05", "09:21:08", "09:34:08", "09:34:08", "09:47:08", "09:48:08", "10:00:08", "10:01:08"]
+    times = [
+        "09:05",
+        "09:07:02",
+        "09:19:05",
+        "09:21:08",
+        "09:34:08",
+        "09:34:08",
+        "09:47:08",
+        "09:48:08",
+        "10:00:08",
+        "10:01:08",
+    ]
     polls = arriving("A", "1", times) + arriving("Z", "1", times)
     assert report("bunching_events", raw_arrivals=polls, raw_reference=LINES) == [
         ("A", "1", 1, b.at("09:07:02"), 2, Decimal("12.1"), 12),
@@ -65,7 +81,11 @@ def test_a_ghost_streak_has_a_hole_only_between_two_arrivals(report):
 
 
 def test_equal_fractions_share_a_rank(report):
-    times = {"1": ["09:05", "09:06", "09:20"], "2": ["10:05", "10:20", "10:32", "10:45", "10:50"], "3": ["12:05", "12:17"]}
+    times = {
+        "1": ["09:05", "09:06", "09:20"],
+        "2": ["10:05", "10:20", "10:32", "10:45", "10:50"],
+        "3": ["12:05", "12:17"],
+    }
     polls = [row for name, due in times.items() for row in arriving("AB"[name == "2"], name, due)]
     assert report("reliability_ranking", raw_arrivals=polls, raw_reference=LINES) == [
         ("AM off-peak", "1", 2, 1, 0.5, 1, 1),
@@ -113,7 +133,16 @@ def test_the_best_change_has_the_fewest_stops_and_then_the_smallest_code(report)
 def test_transfer_options_lie_strictly_inside_both_legs(report):
     legs = [b.leg(1, "1", "A", "C"), b.leg(2, "2", "C", "E"), b.leg(4, "3", "D", "E")]
     legs += [b.leg(1, "1", "B", "C", route="B"), b.leg(2, "2", "B", "C", route="B")]
-    found = report("transfer_options", "route", "leg", "transfer_stop", "n_stops", "is_planned", itinerary_legs=legs, raw_reference=CROSSING)
+    found = report(
+        "transfer_options",
+        "route",
+        "leg",
+        "transfer_stop",
+        "n_stops",
+        "is_planned",
+        itinerary_legs=legs,
+        raw_reference=CROSSING,
+    )
     assert found == [("A", 1, "B", 3, False), ("A", 1, "C", 3, True)]
 
 
@@ -123,7 +152,9 @@ def test_the_next_bus_is_the_first_direct_one_in_a_poll_of_at_most_seven_minutes
 
     polls = [b.poll("A", "09:00", *shown(["09:08", "09:30"])), b.poll("A", "09:07", *shown(["09:10", "09:30"]))]
     polls += [b.poll("A", "09:12", *shown(["09:30"]))]
-    asked = [b.request(clock, "A", end) for clock, end in [("09:01", "B"), ("09:19", "B"), ("09:19:01", "B"), ("09:01", "Z")]]
+    asked = [
+        b.request(clock, "A", end) for clock, end in [("09:01", "B"), ("09:19", "B"), ("09:19:01", "B"), ("09:01", "Z")]
+    ]
     found = report("next_bus_for_requests", journey_requests=asked + asked[:1], raw_arrivals=polls, raw_reference=LINES)
     assert [row[1:] for row in found] == [
         (b.at("09:00"), "1", 7, 9),
@@ -137,13 +168,19 @@ def test_a_leg_pools_its_services_and_drops_gaps_of_over_an_hour(report):
     # Pooled gaps: 0, 10, 60 and 61 minutes.
     polls = arriving("A", "1", ["09:05", "09:15"]) + arriving("A", "2", ["09:05", "10:15", "11:16"], second=31)
     legs = [b.leg(1, name, "A", "B") for name in ("1", "2", "2", "9", None)] + [b.leg(2, "1", "B", "C")]
-    found = report("leg_waits", "leg", "n_services", "n_gaps", "expected_wait_minutes", itinerary_legs=legs, raw_arrivals=polls)
+    found = report(
+        "leg_waits", "leg", "n_services", "n_gaps", "expected_wait_minutes", itinerary_legs=legs, raw_arrivals=polls
+    )
     assert found == [(1, 3, 3, approx(3700 / 140)), (2, 1, 0, None)]
 
 
 def test_a_connection_leaves_from_two_to_sixty_minutes_later(report):
     polls = arriving("A", "1", ["09:05", "09:06", "10:05"]) + arriving("B", "2", ["09:07", "10:06", "11:06"])
-    legs = [b.leg(*ride, commuter_id=n) for ride in [(1, "1", "Z", "A"), (2, "2", "B", "C"), (3, "3", "C", "D")] for n in (1, 2)]
+    legs = [
+        b.leg(*ride, commuter_id=n)
+        for ride in [(1, "1", "Z", "A"), (2, "2", "B", "C"), (3, "3", "C", "D")]
+        for n in (1, 2)
+    ]
     assert report("transfer_waits", itinerary_legs=legs, raw_arrivals=polls) == [
         ("A", "1", "B", "2", 3, 2, 31, 60),
         ("C", "2", "C", "3", 0, 0, None, None),
@@ -151,7 +188,8 @@ def test_a_connection_leaves_from_two_to_sixty_minutes_later(report):
 
 
 def test_tracking_confidence_counts_close_calls_and_poor_fits(report):
-    polls = b.series("A", MORNING) + b.series("B", {"09:00": ["09:02"], "09:05": ["09:30"]}) + b.series("C", {"09:00": ["09:02"]})
+    polls = b.series("A", MORNING) + b.series("B", {"09:00": ["09:02"], "09:05": ["09:30"]})
+    polls += b.series("C", {"09:00": ["09:02"]})
     assert report("tracking_confidence", raw_arrivals=polls) == [
         ("A", "7A", 9, 2, approx(148 / 7), approx(1 / 7), 0),
         ("B", "7A", 2, 1, 1680, 0, 1),
@@ -159,7 +197,9 @@ def test_tracking_confidence_counts_close_calls_and_poor_fits(report):
     ]
 
 
-@pytest.mark.parametrize("wrong_queue", [["08:54", "09:04", "09:14"], ["09:14", "09:24", "09:34"]], ids=["stale", "ahead"])
+@pytest.mark.parametrize(
+    "wrong_queue", [["08:54", "09:04", "09:14"], ["09:14", "09:24", "09:34"]], ids=["stale", "ahead"]
+)
 def test_a_faulty_collector_ranks_worst_whether_it_polls_first_second_or_last(report, wrong_queue):
     polls = [
         b.poll(stop, f"09:00:{20 * turn:02}", b.service("1", *queue), collector=10 * faulty + turn)

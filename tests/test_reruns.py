@@ -21,7 +21,13 @@ from tests.comparing import assert_as_defined, assert_same_rows, defined_rows
 from tests.traces import CLEAN_TOWN, MORNING
 
 QUERIES = all_queries()
-GROWING = [*queries_of("streaming"), "incremental_staging", "scorecard_refresh", "network_history", "feed_health_alerts"]
+GROWING = [
+    *queries_of("streaming"),
+    "incremental_staging",
+    "scorecard_refresh",
+    "network_history",
+    "feed_health_alerts",
+]
 # What a row's history decides, and not its input.
 HISTORY_COLUMNS = ("is_new", "change_type")
 
@@ -34,7 +40,9 @@ def regrown(request, spark, tmp_path_factory):
         name: [row for n, row in enumerate(tables[name]) if n % 3]
         for name in ("raw_arrivals", "raw_reference", "journey_requests", "reference_loads")
     }
-    fewer["landed_responses"] = sorted(tables["landed_responses"], key=lambda row: (row["landed_at"], row["response_id"]))[:9]
+    fewer["landed_responses"] = sorted(
+        tables["landed_responses"], key=lambda row: (row["landed_at"], row["response_id"])
+    )[:9]
     folders = [b.write_tables(tmp_path_factory.mktemp("town"), **tables | changes) for changes in (fewer, {})]
 
     def run_twice(name, output):
@@ -80,7 +88,9 @@ def test_an_older_upload_never_replaces_a_newer_one(spark, tmp_path):
 
 def test_an_on_time_poll_opens_no_file_of_an_old_date(spark, tmp_path):
     def morning(stop, day):
-        return b.series(stop, {b.at(clock, day): [eta and b.at(eta, day) for eta in etas] for clock, etas in MORNING.items()})
+        return b.series(
+            stop, {b.at(clock, day): [eta and b.at(eta, day) for eta in etas] for clock, etas in MORNING.items()}
+        )
 
     history = morning("B", 0) + [row for day in range(30) for row in morning("A", day)]
     new = [b.poll(stop, b.at("08:22", 29), b.service("7A", b.at("08:36", 29))) for stop in "AB"]
@@ -88,7 +98,11 @@ def test_an_on_time_poll_opens_no_file_of_an_old_date(spark, tmp_path):
     QUERIES["scorecard_refresh"](spark, b.write_tables(tmp_path / "first", **town), str(lake))
 
     # The old dates' files are spoiled on purpose, so that opening any of them fails.
-    old = [path for table in ("raw_arrivals", "tracked_polls", "bus_calls") for path in lake.glob(f"{table}/*/*=2026-10-*/*.parquet")]
+    old = [
+        path
+        for table in ("raw_arrivals", "tracked_polls", "bus_calls")
+        for path in lake.glob(f"{table}/*/*=2026-10-*/*.parquet")
+    ]
     assert len(old) > 3 * 24
     for path in old:
         path.write_bytes(b"spoiled")

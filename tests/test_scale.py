@@ -60,14 +60,18 @@ def test_with_a_sliced_hub_ordinary_stops_still_shuffle_once_and_are_never_check
 @pytest.mark.parametrize("model", TRACKED_MODELS)
 def test_checking_tracked_keys_shuffles_no_rows_by_key(spark, tiny_data, model):
     violations = find_check(model, "unique").violations(Models.over(spark, tiny_data))
-    keys = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", violations._jdf.queryExecution().executedPlan().toString())
+    keys = re.findall(
+        r"Exchange hashpartitioning\((.*?), \d+\)", violations._jdf.queryExecution().executedPlan().toString()
+    )
     assert [re.sub(r"#\d+", "", key) for key in keys] == ["key_text", "bus_stop_code, service_no"]
 
 
 def test_keys_that_only_read_alike_are_still_duplicates(spark):
     polls = b.series("A|B", {"07:00": ["07:05"]}, "1") + b.series("A", {"07:00": ["07:05"]}, "B|1")
     for model in ("stg_arrivals", *TRACKED_MODELS):
-        assert b.rows_of(find_check(model, "unique").violations(b.models_of(spark, raw_arrivals=polls)), "n_rows") == [(2,)]
+        assert b.rows_of(
+            find_check(model, "unique").violations(b.models_of(spark, raw_arrivals=polls)), "n_rows"
+        ) == [(2,)]
 
 
 def test_payloads_of_stops_that_nobody_uses_are_not_parsed(spark, tmp_path):

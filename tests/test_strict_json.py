@@ -51,7 +51,9 @@ def test_a_record_that_repeats_a_member_loads_with_its_neighbours(spark, tmp_pat
 
 def test_a_repeated_member_is_profiled_each_time(spark, tmp_path):
     text = '{"Services":[{"NextBus":{"Load":"","Load":1},"NextBus2":"{}"},"{\\"a\\":1}"],"n":null,"n":false}'
-    profile = quality.payload_field_profile(spark, b.write_tables(tmp_path, raw_arrivals=[b.poll("A", "07:00", text=text)]))
+    profile = quality.payload_field_profile(
+        spark, b.write_tables(tmp_path, raw_arrivals=[b.poll("A", "07:00", text=text)])
+    )
     assert b.rows_of(profile, "level", "field", "json_type", "n_values", "n_blank") == [
         ("bus", "Load", "number", 1, 0),
         ("bus", "Load", "string", 1, 1),

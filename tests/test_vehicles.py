@@ -66,9 +66,14 @@ def test_stops_that_were_polled_for_one_hour_do_not_block_the_line(spark, tmp_pa
 def test_return_trips_and_loops_chain_and_each_stretch_keeps_its_own_method(spark, tmp_path):
     def fleet(visits, start, apart=4):
         starts = [b.at(start) + timedelta(minutes=40 * n, seconds=1) for n in range(8)]
-        return [known.Bus(at.hour * 60 + at.minute, {v: at + timedelta(minutes=apart * k) for k, v in enumerate(visits)}) for at in starts]
-
-    out, back, loop, slow = fleet("ABC", "09:20"), fleet("CBA", "09:40"), fleet([*"EFG", "E2"], "09:20", 6), fleet("XY", "09:20", 8)
+        return [
+            known.Bus(at.hour * 60 + at.minute, {v: at + timedelta(minutes=apart * k) for k, v in enumerate(visits)})
+            for at in starts
+        ]
+
+    out, back, loop, slow = fleet("ABC", "09:20"), fleet("CBA", "09:40"), fleet(
+        [*"EFG", "E2"], "09:20", 6
+    ), fleet("XY", "09:20", 8)
     polls = known.feed(out + back) + known.feed(loop, service="2") + known.feed(slow, gps=False, service="3")
     network = [*b.route("1", "ABC"), *b.route("1", "CBA", 2), *b.route("2", "EFGE", km=2), *b.route("3", "XY", km=2)]
     result = queries.vehicle_runs(spark, town(tmp_path, polls, raw_reference=network)).cache()
@@ -124,7 +129,9 @@ def test_door_to_door_adds_up_waits_rides_and_changes(spark, tmp_path):
 def test_a_missed_connection_raises_the_bad_days_of_its_hour(spark, tmp_path):
     first = known.buses(jitter=0)
     second = [
-        known.Bus(500 + n, {"B": bus.arrivals["B"] + timedelta(minutes=3), "Z": bus.arrivals["B"] + timedelta(minutes=9)})
+        known.Bus(
+            500 + n, {"B": bus.arrivals["B"] + timedelta(minutes=3), "Z": bus.arrivals["B"] + timedelta(minutes=9)}
+        )
         for n, bus in enumerate(first)
     ]
     assert first[19].arrivals["A"].hour == 12

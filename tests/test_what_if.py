@@ -16,7 +16,11 @@ PERIODS = {"AM peak": ("06:30", "08:30"), "AM off-peak": ("08:31", "16:59"), "PM
 
 
 def under(name, folder, gap=7, tolerance=1, hours=8):
-    changes = {"420000000": f"{gap * 60}000000", "<= 60000000": f"<= {tolerance * 60e6}", "28800000000": f"{hours * 3600}000000"}
+    changes = {
+        "420000000": f"{gap * 60}000000",
+        "<= 60000000": f"<= {tolerance * 60e6}",
+        "28800000000": f"{hours * 3600}000000",
+    }
     return defined_rows(name, folder, changes).to_pylist()
 
 
@@ -29,13 +33,23 @@ def test_each_setting_equals_the_models_under_that_rule(spark, tmp_path):
         outcomes, headways = defaultdict(Counter), under("fct_headways", folder, **rules)
         for call in under("fct_bus_calls", folder, **rules):
             clock = (call["last_eta"].astimezone(UTC) + timedelta(hours=rules.get("hours", 8))).time()
-            within = [p for p, (start, end) in PERIODS.items() if time.fromisoformat(start) <= clock <= time.fromisoformat(end)]
+            within = [
+                p
+                for p, (start, end) in PERIODS.items()
+                if time.fromisoformat(start) <= clock <= time.fromisoformat(end)
+            ]
             outcomes[[*within, "PM off-peak"][0]][call["outcome"]] += 1
         for period, counts in outcomes.items():
-            gaps = [(float(row["headway_minutes"]), row["scheduled_max_minutes"]) for row in headways if row["period"] == period]
+            gaps = [
+                (float(row["headway_minutes"]), row["scheduled_max_minutes"])
+                for row in headways
+                if row["period"] == period
+            ]
             mean = pytest.approx(sum(gap for gap, _ in gaps) / len(gaps)) if gaps else None
             n_over = sum(longest is not None and gap > longest for gap, longest in gaps)
-            expected.append((name, period, counts["arrived"], counts["vanished"], counts["unknown"], len(gaps), mean, n_over))
+            expected.append(
+                (name, period, counts["arrived"], counts["vanished"], counts["unknown"], len(gaps), mean, n_over)
+            )
     assert b.rows_of(tracking_sensitivity(spark, folder)) == sorted(expected, key=lambda row: row[:2])
 
 
@@ -46,16 +60,25 @@ def test_thinner_polling_equals_the_models_over_the_kept_polls(spark, tmp_path):
     expected = []
     for minutes in (5, 10, 15):
         kept = {(row["bus_stop_code"], row["polled_at"].timestamp() // (60 * minutes)): row for row in reversed(polls)}
-        thinned = under("fct_bus_calls", b.write_tables(tmp_path / str(minutes), raw_arrivals=[*kept.values()]), minutes + 2)
+        thinned = under(
+            "fct_bus_calls", b.write_tables(tmp_path / str(minutes), raw_arrivals=[*kept.values()]), minutes + 2
+        )
         for stop in {row["bus_stop_code"] for row in polls}:
-            here, calls, wanted = ([row for row in rows if row["bus_stop_code"] == stop] for rows in (polls, thinned, full))
+            here, calls, wanted = (
+                [row for row in rows if row["bus_stop_code"] == stop] for rows in (polls, thinned, full)
+            )
             dropped = [row for row in here if row not in kept.values()]
             counts = Counter(call["outcome"] for call in calls if call["call_id"])
             found = [(call["service_no"], call["arrived_at"]) for call in calls if call["arrived_at"]]
             n_recovered = sum(
-                any(name == call["service_no"] and abs(at - call["arrived_at"]) <= timedelta(minutes=1) for name, at in found)
+                any(
+                    name == call["service_no"] and abs(at - call["arrived_at"]) <= timedelta(minutes=1)
+                    for name, at in found
+                )
                 for call in wanted
             )
             saved = len(here) - len(dropped), sum(len(row["payload"].encode()) for row in dropped)
-            expected.append((minutes, stop, *saved, counts.total(), counts["arrived"], counts["vanished"], len(wanted), n_recovered))
+            expected.append(
+                (minutes, stop, *saved, counts.total(), counts["arrived"], counts["vanished"], len(wanted), n_recovered)
+            )
     assert b.rows_of(polling_rate_tradeoff(spark, folder)) == sorted(expected)

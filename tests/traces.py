@@ -47,7 +47,7 @@ def erratic_polls(seed: int) -> list[dict]:
 
 
 def arriving(stop: str, number: str, times: list, ghosts: Sequence[int] = (), second: int = 30) -> list[dict]:
-    """A poll a minute that sees buses arrive exactly at ``times``; the ``ghosts`` among them leave five minutes early."""
+    """A poll a minute that sees buses arrive exactly at ``times``; the ``ghosts`` leave five minutes early."""
     due = [b.at(clock) for clock in times]
     leaves = [at - timedelta(minutes=5 * (n in ghosts)) for n, at in enumerate(due)]
     polls, now = [], due[0].replace(second=second) - timedelta(minutes=8)
