@@ -2,8 +2,8 @@
 
 1. Documents with equal sets are folded into one set.
 2. Each set lists its prefix, rare shingles first. Sets that share too little of it with any other drop out.
-3. Inverted lists that begin with the same set form a *bundle*. Near copies fill many lists but few bundles, so a
-   text travels once per bundle and not once per shingle.
+3. Inverted lists whose first sets are neighbours of the same set form a *bundle*. Near copies fill many lists but
+   few bundles, so a text travels once per bundle and not once per shingle.
 4. A bundle is cut into blocks of bounded size, and each pair of blocks, a *tile*, is joined in one task by
    :mod:`kerbside.llm.set_skipping`. A tile returns link counts and a spanning forest, never the pairs.
 
@@ -139,16 +139,23 @@ class JaccardJoin:
 
     def _bundle(self, entries: DataFrame) -> DataFrame:
         """One row per set and bundle, with the tokens of the set whose lists that bundle has ``owned``."""
-        opener = F.last(F.expr("IF(opens, doc_id, NULL)"), ignorenulls=True)
+        member = F.struct("size", "doc_id")
         so_far = _list_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        rare = self._with_partner(entries.where(~_is_common())).withColumn("bundle", opener.over(so_far)).drop("opens")
+        opener = F.last(F.when(F.col("opens"), member), ignorenulls=True).over(so_far)
+        rare = self._with_partner(entries.where(~_is_common())).withColumn("opener", opener).drop("opens")
         common = entries.where(_is_common())
         # At most ``common_shingles`` rows.
-        openers = common.groupBy("token").agg(F.min(F.struct("size", "doc_id"))["doc_id"].alias("bundle"))
-        return (
+        openers = common.groupBy("token").agg(F.min(member).alias("opener"))
+        listed = spool(
             rare.unionByName(common.join(F.broadcast(openers), "token"))
+            .groupBy("opener", "doc_id", "size")
+            .agg(F.collect_list("token").alias("tokens"))
+        )
+        homes = listed.groupBy("size", "doc_id").agg(F.min("opener")["doc_id"].alias("bundle"))
+        return (
+            listed.join(broadcast_if_small(homes.select(member.alias("opener"), "bundle")), "opener")
             .groupBy("bundle", "doc_id", "size")
-            .agg(F.sort_array(F.collect_list("token")).alias("owned"))
+            .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("owned"))
         )
 
     def _join_tiles(self, bundled: DataFrame, texts: DataFrame, shingler: Broadcast) -> DataFrame:
