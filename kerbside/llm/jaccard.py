@@ -101,7 +101,7 @@ class JaccardJoin:
             .where("copies > 1")
         )
         return spool(
-            described.join(repeated_sets, list(SET_KEY), "left").withColumns(
+            described.join(broadcast_if_small(repeated_sets), list(SET_KEY), "left").withColumns(
                 {"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
             )
         )
@@ -167,7 +167,7 @@ class JaccardJoin:
         )
         needed = texts.join(broadcast_if_small(bundled.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
         return (
-            bundled.join(bundles, "bundle")
+            bundled.join(broadcast_if_small(bundles), "bundle")
             .join(needed, "doc_id")
             .withColumn("block", F.pmod(F.hash("doc_id"), "n_blocks"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -192,7 +192,7 @@ def _label(members: DataFrame, forests: DataFrame) -> DataFrame:
     components = spool(connected_components(forests.where("set_id <> root").selectExpr("set_id AS a", "root AS b")))
     smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
     linked = (
-        components.join(smallest, "component")
+        components.join(broadcast_if_small(smallest), "component")
         .withColumnRenamed("node", "set_id")
         .join(forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")
     )
