@@ -7,12 +7,14 @@
 4. A bundle is cut into blocks of bounded size, and each pair of blocks, a *tile*, is joined in one task by
    :mod:`kerbside.llm.set_skipping`. A tile returns link counts and a spanning forest, never the pairs.
 
-No step can lose a link. Shingles are compared by 58-bit hash.
+Counting links takes every tile of a bundle. Finding only the groups skips the tiles among sets that are known to be
+connected, which makes a huge group of near copies cost about as much as its size. No step can lose a link.
+Shingles are compared by 58-bit hash.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -37,6 +39,8 @@ LOOKAHEAD = 4
 # A shingle counts as common where this many documents of one chunk of text hold it.
 COMMON_IN_CHUNK = 3
 
+TileJoin = Callable[[DataFrame, Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -57,32 +61,62 @@ class JaccardJoin:
             raise ValueError("shingles need at least one word, and the similarity must be from 1 to 100 percent")
 
     def groups(self, docs: DataFrame) -> DataFrame:
-        """One row per ``doc_id``: ``n_shingles``, ``component_id``, ``n_links`` and ``n_rows``.
+        """One row per ``doc_id``: ``n_shingles``, ``component_id`` and ``n_links``.
 
         ``component_id`` is the smallest id that links reach, and ``n_links`` counts the other documents linked
-        directly. A null or blank text has no shingles and no links. The ``n_rows`` rows that share an id are one
-        document, with the smallest of their sets; rows without an id are left out. Other columns are ignored.
+        directly. A null or blank text has no shingles and no links. Rows that share an id are one document, with the
+        smallest of their sets; rows without an id are left out. Other columns are ignored.
         """
-        texts = id_and_text(docs).where("doc_id IS NOT NULL")
-        members = self._fold_equal_sets(texts)
-        shingler = send_to_tasks(docs.sparkSession, self._order_shingles(texts))
-        folded = broadcast_if_small(members.where("doc_id <> set_id").select("doc_id"))
-        entries = texts.join(folded, "doc_id", "left_anti").mapInArrow(
-            partial(_list_prefixes, shingler, self.percent), "token long, doc_id long, size int, in_prefix boolean"
+        members, bundled, join_tiles = self._prepare(docs)
+        forests = join_tiles(bundled, F.lit(True))
+        links = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+        return members.join(spool(_components(forests).join(links, "set_id")), "set_id", "left").selectExpr(
+            "doc_id",
+            "CAST(size AS long) AS n_shingles",
+            "coalesce(component_id, set_id) AS component_id",
+            "coalesce(n_links, 0) + copies - 1 AS n_links",
         )
-        bundled = self._bundle(self._screen(entries)).join(members.where("doc_id = set_id"), ["doc_id", "size"])
-        return _label(members, spool(self._join_tiles(spool(bundled), texts, shingler)))
 
     def keep_one_per_group(self, docs: DataFrame) -> DataFrame:
         """One row of each group's smallest ``doc_id``, with all its columns. Rows without an id all stay."""
+        members, bundled, join_tiles = self._prepare(docs)
         fates = broadcast_if_small(
-            self.groups(docs)
-            .where("doc_id <> component_id OR n_rows > 1")
-            .select("doc_id", F.expr("doc_id = component_id").alias("stays"))
+            members.join(self._connect(bundled, join_tiles), "set_id", "left")
+            .selectExpr("doc_id", "n_rows", "doc_id = coalesce(component_id, set_id) AS stays")
+            .where("NOT stays OR n_rows > 1")
         )
         repeated = docs.join(fates.where("stays"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         return docs.join(fates, "doc_id", "left_anti").unionByName(repeated).to(docs.schema)
 
+    def _prepare(self, docs: DataFrame) -> tuple[DataFrame, DataFrame, TileJoin]:
+        """The documents with their sets, the sets with their bundles, and a way to join those."""
+        texts = id_and_text(docs).where("doc_id IS NOT NULL")
+        members = self._fold_equal_sets(texts)
+        shingler = send_to_tasks(docs.sparkSession, self._order_shingles(texts))
+        folded = broadcast_if_small(members.where("doc_id <> set_id").select("doc_id"))
+        entries = texts.join(folded, "doc_id", "left_anti").mapInArrow(
+            partial(_list_prefixes, shingler, self.percent), "token long, doc_id long, size int, in_prefix boolean"
+        )
+        bundled = spool(self._bundle(self._screen(entries)).join(members.where("doc_id = set_id"), ["doc_id", "size"]))
+        needed = texts.join(broadcast_if_small(bundled.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
+        return members, bundled, partial(self._join_tiles, needed, shingler)
+
+    def _connect(self, bundled: DataFrame, join_tiles: TileJoin) -> DataFrame:
+        """The components alone. One block of each bundle meets all its sets, and then those it left unconnected do."""
+        large = bundled.groupBy("bundle").agg(self._n_blocks(F.lit(True)).alias("n_blocks")).where("n_blocks > 1")
+        bundled = bundled.join(broadcast_if_small(large), "bundle", "left")
+        goes_first = F.expr("n_blocks IS NULL OR pmod(xxhash64(doc_id), n_blocks) = 0")
+        components = spool(_components(join_tiles(bundled, goes_first)))
+        rest = spool(bundled.where(~goes_first).join(components, "set_id", "left"))
+        if rest.isEmpty():
+            return components
+
+        sizes = rest.where("component_id IS NOT NULL").groupBy("bundle", "component_id").count()
+        largest = sizes.groupBy("bundle").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
+        is_loose = F.expr("component_id IS NULL OR component_id <> largest")
+        forests = join_tiles(rest.join(broadcast_if_small(largest), "bundle", "left"), is_loose)
+        return spool(_components(forests.select("set_id", "root").union(components)))
+
     def _fold_equal_sets(self, texts: DataFrame) -> DataFrame:
         """Each document with the ``set_id`` of the first that has the same set, and how many ``copies`` have it."""
         described = spool(
@@ -158,19 +192,20 @@ class JaccardJoin:
             .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("owned"))
         )
 
-    def _join_tiles(self, bundled: DataFrame, texts: DataFrame, shingler: Broadcast) -> DataFrame:
-        load = F.greatest(F.count("*") / self.block_sets, F.sum("size") / self.block_shingles)
-        bundles = (
-            bundled.groupBy("bundle")
-            .agg(F.count("*").alias("n_sets"), F.ceil(load).cast("int").alias("n_blocks"))
-            .where("n_sets > 1")
-        )
-        needed = texts.join(broadcast_if_small(bundled.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
-        return (
-            bundled.join(broadcast_if_small(bundles), "bundle")
-            .join(needed, "doc_id")
-            .withColumn("block", F.pmod(F.hash("doc_id"), "n_blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+    def _n_blocks(self, chosen: Column) -> Column:
+        n_shingles = F.sum(F.when(chosen, F.col("size")))
+        return F.ceil(F.greatest(F.count_if(chosen) / self.block_sets, n_shingles / self.block_shingles)).cast("int")
+
+    def _join_tiles(self, texts: DataFrame, shingler: Broadcast, bundled: DataFrame, meets_all: Column) -> DataFrame:
+        """Join the sets for which ``meets_all`` holds with all sets of their bundle. They take the first blocks."""
+        blocks = self._n_blocks(meets_all).alias("n_first"), self._n_blocks(~meets_all).alias("n_other")
+        bundles = bundled.groupBy("bundle").agg(F.count("*").alias("n_sets"), *blocks)
+        lot, n_first, n_other = F.hash("doc_id"), F.col("n_first"), F.col("n_other")
+        return spool(
+            bundled.join(broadcast_if_small(bundles.where("n_sets > 1 AND n_first > 0")), "bundle")
+            .join(texts, "doc_id")
+            .withColumn("block", F.when(meets_all, F.pmod(lot, n_first)).otherwise(n_first + F.pmod(lot, n_other)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), n_first + meets_all.cast("int") * n_other - 1)))
             .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
             .select(*TILE_KEY, "block", "doc_id", "copies", "check_a", "owned", "text")
             .repartition(*TILE_KEY)
@@ -187,22 +222,11 @@ def _list_window() -> Window:
     return Window.partitionBy("token", F.when(_is_common(), F.col("doc_id"))).orderBy("size", "doc_id")
 
 
-def _label(members: DataFrame, forests: DataFrame) -> DataFrame:
-    """Merge the tiles' forests and link counts, and hand them from each set to its documents."""
-    components = spool(connected_components(forests.where("set_id <> root").selectExpr("set_id AS a", "root AS b")))
-    smallest = components.groupBy("component").agg(F.min("node").alias("component_id"))
-    linked = (
-        components.join(broadcast_if_small(smallest), "component")
-        .withColumnRenamed("node", "set_id")
-        .join(forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links")), "set_id")
-    )
-    return members.join(linked, "set_id", "left").selectExpr(
-        "doc_id",
-        "CAST(size AS long) AS n_shingles",
-        "coalesce(component_id, set_id) AS component_id",
-        "coalesce(n_links, 0) + copies - 1 AS n_links",
-        "n_rows",
-    )
+def _components(forests: DataFrame) -> DataFrame:
+    """Merge the tiles' forests: each ``set_id`` in them, with the smallest that it is connected to."""
+    labels = spool(connected_components(forests.where("set_id <> root").selectExpr("set_id AS a", "root AS b")))
+    smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
+    return labels.join(broadcast_if_small(smallest), "component").selectExpr("node AS set_id", "component_id")
 
 
 def _describe_sets(shingler: Shingler, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

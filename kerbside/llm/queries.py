@@ -48,7 +48,7 @@ def standard_shards(docs: DataFrame, output: str | None = None) -> DataFrame:
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles agree to 90% or more."""
-    return JaccardJoin(shingle_words=3, percent=90).groups(read_table(spark, data_dir, "documents")).drop("n_rows")
+    return JaccardJoin(shingle_words=3, percent=90).groups(read_table(spark, data_dir, "documents"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def test_skipping_loses_no_pair(members, percent):
     sets, everyone = token_sets(members), np.arange(len(members))
     found = {(int(b), a) for a, linked in similar_sets(sets, everyone, everyone, sets, percent) for b in linked}
     pairs = combinations(range(len(members)), 2)
-    assert found == {(a, b) for a, b in pairs if 100 * len(members[a] & members[b]) >= percent * len(members[a] | members[b])}
+    assert found == {
+        (a, b) for a, b in pairs if 100 * len(members[a] & members[b]) >= percent * len(members[a] | members[b])
+    }
 
 
 def test_a_probe_skips_sets_that_hold_its_token_too_late():
@@ -78,6 +80,13 @@ def test_groups_and_link_counts_equal_brute_force(spark, join):
     assert {row.doc_id: (row.n_shingles, row.component_id, row.n_links) for row in found} == expected
 
 
+def test_skipping_tiles_among_connected_sets_changes_no_group(spark):
+    texts = tangled_corpus()
+    kept = JaccardJoin(block_sets=5).keep_one_per_group(documents(spark, enumerate(texts)))
+    firsts = {first for _, first, _ in brute_force(texts, 5, 80).values()}
+    assert sorted(row.doc_id for row in kept.collect()) == sorted(firsts)
+
+
 def test_one_row_of_each_group_stays_among_repeated_and_null_ids(spark):
     nine, ten = " ".join("abcdefghi"), " ".join("abcdefghij")
     rows = [(1, ten), (1, ten), (2, nine), (2, f"{ten} k l"), (3, "a b c d e f g h"), (4, None), (5, None), (None, ten)]
