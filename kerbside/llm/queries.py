@@ -59,7 +59,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give each document its shard and its place in it, with shards of near-equal bytes."""
     assigned = standard_shards(read_table(spark, data_dir, "documents"), output).select(
-        "doc_id", record_size().alias("size"), F.crc32("text").alias("text_crc32"), "shard", "virtual_slot"
+        "doc_id", record_size().alias("size"), F.expr(
+            "crc32(coalesce(text, '')) AS text_crc32"
+        ), "shard", "virtual_slot"
     )
     return number_in_shards(assigned).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard", "virtual_slot"
