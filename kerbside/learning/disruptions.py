@@ -18,7 +18,7 @@ from kerbside.models.facts import arrival_headways, with_schedule
 from kerbside.network.corridors import stretches
 from kerbside.operators.components import connected_components
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import SERIES
+from kerbside.rules import SERIES, Rules
 from kerbside.sources.scratch import checkpoint, spool
 
 SIGNALS = ("gap", "delay", "ghost")
@@ -44,10 +44,11 @@ def bus_signals(call_errors: DataFrame, timetables: DataFrame, slices: TimeSlice
     fates = call_errors.where("outcome <> 'unknown'").selectExpr(
         *SERIES, "last_seen_at AS at", f"stack(2, 'ghost', {ghost}, 'delay', {delay}) AS (signal, value)"
     )
-    gaps = with_schedule(arrival_headways(call_errors, slices), timetables, "arrived_at").selectExpr(
+    zone = Rules.of(call_errors.sparkSession).zone
+    gaps = with_schedule(arrival_headways(call_errors, slices), timetables, "arrived_at", zone).selectExpr(
         *SERIES, "arrived_at AS at", "'gap' AS signal", f"{gap} AS value"
     )
-    context = {"period": service_period("at"), "is_weekday": is_weekday("at")}
+    context = {"period": service_period("at", zone), "is_weekday": is_weekday("at", zone)}
     return fates.unionByName(gaps).dropna().withColumns(context)
 
 

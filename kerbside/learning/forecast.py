@@ -11,7 +11,7 @@ from kerbside.learning.additive import AdditiveModel, Quantiles
 from kerbside.learning.holdout import HELD_OUT, Task
 from kerbside.models.facts import stop_direction
 from kerbside.network.timetable import hourly_headways
-from kerbside.rules import LINE, SERIES
+from kerbside.rules import LINE, SERIES, Rules
 from kerbside.sources.scratch import spool
 
 # Stands in for the timetable where there is none; the first stage learns how far off it is.
@@ -46,11 +46,12 @@ HEADWAY_FORECAST = ForecastTask(
 
 def observed_hours(headways: DataFrame, routes: DataFrame, services: DataFrame) -> DataFrame:
     """The mean headway of each series and clock hour, with the calendar and the timetable as features."""
+    zone = Rules.of(headways.sparkSession).zone
     return (
         headways.where("service_no IS NOT NULL")
         .groupBy(*SERIES, F.timestamp_micros(time_bucket("arrived_at", HOUR) * HOUR).alias("hour_start"))
         .agg(exact_mean("headway_minutes").alias("mean_headway_minutes"))
-        .withColumns({"local_hour": local_hour("hour_start"), "is_weekday": is_weekday("hour_start")})
+        .withColumns({"local_hour": local_hour("hour_start", zone), "is_weekday": is_weekday("hour_start", zone)})
         .join(stop_direction(routes), list(SERIES), "left")
         .join(hourly_headways(services), list(LINE), "left")
         .withColumn("planned_minutes", F.get("planned_by_hour", F.col("local_hour")))

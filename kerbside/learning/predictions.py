@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import MINUTE, is_weekday, local_hour, micros_between, shifted
 from kerbside.learning.additive import LogOdds, Quantiles
 from kerbside.learning.holdout import HELD_OUT, Task
+from kerbside.rules import Rules
 from kerbside.sources.scratch import spool
 
 RUSH_HOURS = (6, 7, 8, 16, 17, 18)
@@ -84,12 +85,13 @@ GHOST_RISK = RankingTask(
 
 def with_features(sightings: DataFrame) -> DataFrame:
     """Add features that were known at the poll. ``slip`` is how many minutes the prediction has just moved."""
+    zone = Rules.of(sightings.sparkSession).zone
     slip = F.rint(micros_between("earlier_eta", "eta") / MINUTE)
     band = F.floor(F.col("minutes_away").cast("double") / BAND_MINUTES)
     return sightings.withColumns(
         {
             "minutes_band": _clipped(band, -1, LAST_BAND),
-            "is_rush": is_weekday("polled_at") & local_hour("polled_at").isin(*RUSH_HOURS),
+            "is_rush": is_weekday("polled_at", zone) & local_hour("polled_at", zone).isin(*RUSH_HOURS),
             "slip": _clipped(slip, -2, 5),
         }
     )

@@ -101,7 +101,9 @@ def links_by_time(leaving: DataFrame, arriving: DataFrame, slices: TimeSlices) -
         for forward in (False, True)
     )
     slack = F.greatest(F.lit(SLACK_MINUTES), F.col("usual_minutes") * SLACK_SHARE)
-    return nearest.where("from_at < to_at").where(_misfit() <= slack)
+    goes_on = "coalesce(from_direction, direction) = direction AND coalesce(to_direction, direction) = direction"
+    fitting = nearest.where(f"from_at < to_at AND {goes_on}").where(_misfit() <= slack)
+    return fitting.drop("from_direction", "to_direction")
 
 
 def _misfit() -> Column:
@@ -146,7 +148,10 @@ def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame,
         return stretches(arrivals, routes, pairs).withColumn("km", ride_length("km", "to_sequence - from_sequence"))
 
     def unlinked(end: str, links: DataFrame) -> DataFrame:
-        return spool(_as_end(arrivals, end).join(links, f"{end}_call", "left_anti"))
+        """The calls that are not this end of any link, with the direction of the link at whose other end they are."""
+        call, other = f"{end}_call", "to_call" if end == "from" else "from_call"
+        heading = links.selectExpr(f"{other} AS {call}", f"direction AS {end}_direction")
+        return spool(_as_end(arrivals, end).join(links, call, "left_anti").join(heading, call, "left"))
 
     proven = spool(links_by_gps(sightings))
     sure = choose_links(proven.join(corridor(proven), STRETCH), "hops", F.desc("shared_fixes"))
@@ -165,7 +170,17 @@ def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame,
     onward = spool(_stops_awaiting(leaving, arriving))
     timed = spool(onward.join(with_usual_minutes(corridor(onward), near), STRETCH))
     links = union_all([near, choose_links(links_by_time(timed, arriving, slices), "hops", _misfit())])
-    return spool(with_usual_minutes(links.drop("usual_minutes"), links))
+    return spool(with_usual_minutes(_without_guessed_turns(links).drop("usual_minutes"), links))
+
+
+def _without_guessed_turns(links: DataFrame) -> DataFrame:
+    """Timing alone cannot show that a bus turned round at a stop that both directions serve."""
+    came = links.selectExpr("to_call AS from_call", "direction AS came_in")
+    return (
+        links.join(came, "from_call", "left")
+        .where("shared_fixes IS NOT NULL OR coalesce(came_in, direction) = direction")
+        .drop("came_in")
+    )
 
 
 def _stops_awaiting(leaving: DataFrame, arriving: DataFrame) -> DataFrame:
@@ -178,8 +193,8 @@ def _stops_awaiting(leaving: DataFrame, arriving: DataFrame) -> DataFrame:
 def vehicle_runs(links: DataFrame) -> DataFrame:
     """One row per call of each run of two calls or more, with the time lost on the way against the usual ride.
 
-    A run is one vehicle's unbroken work, so the windows over it are short. Its ``direction`` changes only where one
-    call both ends a trip and begins the next.
+    A run is one vehicle's unbroken work, so the windows over it are short. Its ``direction`` changes only where GPS
+    shows that one call both ends a trip and begins the next.
     """
     visits = """inline(array(
         if(from_call = run_id, struct(

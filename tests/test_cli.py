@@ -49,7 +49,7 @@ def test_a_warning_is_not_a_failure(clean, capsys):
 
 def test_following_an_inbox_goes_on_where_it_stopped(spark, tmp_path):
     command = ["follow", "stream_bus_calls", "--inbox", str(tmp_path / "inbox"), "--output", str(tmp_path)]
-    for queues in ({"07:00": ["07:03", "07:20"]}, {"07:05": ["07:20"]}):
+    for queues in ({"07:00": ["07:03", "07:20"]}, {"07:05": ["07:20"], "07:11": ["07:20"]}):
         polls = b.frame(spark, "raw_arrivals", b.series("A", queues))
         polls.write.parquet(str(tmp_path / "inbox" / "raw_arrivals"), mode="append")
         assert main(command) == 0

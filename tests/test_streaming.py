@@ -121,7 +121,7 @@ def test_collectors_that_land_out_of_order_lose_no_call_and_need_no_correction(s
 def test_polls_in_any_order_end_in_the_batch_calls_and_alerts(spark, tmp_path):
     polls = erratic_polls(5)
     random.Random(5).shuffle(polls)
-    models = b.models_of(spark, raw_arrivals=polls, raw_reference=[*b.route("7A", "AB"), b.timetable("7A", "4")])
+    models = b.models_of(spark, raw_arrivals=polls, raw_reference=[*b.route("1", "AB"), b.timetable("1", "4")])
     job = GapAlerts(spark, str(tmp_path), models.timetables)
     for number, part in enumerate([polls[20:], polls[:20]]):
         job.advance(b.frame(spark, "raw_arrivals", part), str(number))
