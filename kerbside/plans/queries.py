@@ -79,8 +79,8 @@ def incremental_calls(spark: SparkSession, data_dir: DataDir, output: str | None
     started = f"merge-{delivery_id(inputs, ['raw_arrivals', 'landed_responses', 'watched_stops'])}"
     if not runs.exists(started):
         runs.write_marker(started, {"changes_version": history.changes.version()})
-    if not history.is_built():
-        history.update(snapshots.open_history(inputs, folder))
+    # A merge that was cut short ends on the raw version that it began with, or its changes would be logged twice.
+    history.update(snapshots.raw_table(spark, folder) if history.is_built() else snapshots.open_history(inputs, folder))
     history.update(snapshots.ingest_snapshots(inputs, folder))
     return history.changes.read(after=runs.read_marker(started)["changes_version"])
 
