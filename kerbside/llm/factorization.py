@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
-from kerbside.llm.arrays import bounds_of, ranges, segment_ids, segment_sums
+from kerbside.llm.arrays import segment_ids, segment_sums
 
 
 @dataclass(frozen=True)
@@ -17,11 +19,6 @@ class SparseRows:
     values: np.ndarray
     bounds: np.ndarray
 
-    def take(self, rows: np.ndarray) -> SparseRows:
-        lengths = np.diff(self.bounds)[rows]
-        picked = ranges(self.bounds[rows], lengths)
-        return SparseRows(self.terms[picked], self.values[picked], bounds_of(lengths))
-
     def renumbered(self, numbers: np.ndarray) -> SparseRows:
         """With each term replaced by its number, and without the terms whose number is negative."""
         terms = numbers[self.terms]
@@ -32,6 +29,9 @@ class SparseRows:
         return self.values / np.sqrt(segment_sums(self.values**2, self.bounds)).repeat(np.diff(self.bounds))
 
 
+Batch = tuple[SparseRows, np.ndarray]
+
+
 @dataclass(frozen=True)
 class Training:
     """AdaGrad settings. ``sparsity`` is an L1 penalty on weights and ``shrinkage`` an L2 penalty on factors."""
@@ -50,15 +50,23 @@ class Training:
 class FactorizationMachine:
     """Log-odds are ``bias + sum(w_i x_i) + sum over pairs of <v_i, v_j> z_i z_j``.
 
-    ``z`` is ``x`` scaled to unit length, or the pairs of a long text would drown everything else. ``numbers`` maps
-    each hashed term to its place in ``weights`` and ``factors``, or to -1 if the model does not know it.
+    ``z`` is ``x`` scaled to unit length, or the pairs of a long text would drown everything else. ``weights`` and
+    ``factors`` belong to the ``known`` ones among ``n_terms`` hashed terms.
     """
 
-    numbers: np.ndarray
+    n_terms: int
+    known: np.ndarray
     bias: float
     weights: np.ndarray
     factors: np.ndarray
 
+    @cached_property
+    def numbers(self) -> np.ndarray:
+        """Each hashed term's place among the known ones, or -1."""
+        numbers = np.full(self.n_terms, -1, np.int32)
+        numbers[self.known] = np.arange(len(self.known))
+        return numbers
+
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         return self._forward(rows.renumbered(self.numbers))[0]
 
@@ -75,33 +83,32 @@ class FactorizationMachine:
         return (1 + np.tanh(log_odds / 2)) / 2, slopes
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, n_terms: int, training: Training) -> FactorizationMachine:
-        """Minimise the penalised log loss over the terms that occur in two rows or more.
+    def fit(cls, batches: Iterable[Batch], n_terms: int, training: Training) -> FactorizationMachine:
+        """Minimise the penalised log loss over the terms that occur in two rows or more, a step for each batch.
 
-        Terms that favour label 1 pay less of the L1 penalty, as in Wang and Manning's naive-Bayes scaling
+        Terms that lean to one label pay less of the L1 penalty, as in Wang and Manning's naive-Bayes scaling
         (ACL 2012). Without both labels only the bias is set; without any row it gives a probability of 1/3.
         """
-        n_positive = int(labels.sum())
-        seen = np.bincount(rows.terms, minlength=n_terms)
-        known = (seen >= 2) & (0 < n_positive < len(labels))
-        in_positive = np.bincount(rows.take(np.flatnonzero(labels)).terms, minlength=n_terms)[known]
-        share = (n_positive + 1) / (len(labels) + 3)
-        leaning = np.log((in_positive / share + 1) / ((seen[known] - in_positive) / (1 - share) + 1))
-
-        random = np.random.default_rng(training.seed)
-        model = cls(
-            numbers=np.where(known, np.cumsum(known) - 1, -1).astype(np.int32),
-            bias=float(np.log(share / (1 - share))),
-            weights=np.zeros(known.sum(), np.float32),
-            factors=random.normal(0, 0.05, (training.rank, known.sum())).astype(np.float32),
-        )
-        if known.any():
-            parts = np.array_split(random.permutation(len(labels)), min(training.steps_per_epoch, len(labels)))
-            batches = [(rows.take(part).renumbered(model.numbers), labels[part]) for part in parts]
+        batches, seen = list(batches), np.zeros(n_terms, np.int32)
+        n_rows, n_positive = sum(len(labels) for _, labels in batches), sum(labels.sum() for _, labels in batches)
+        for rows, _ in batches:
+            np.add.at(seen, rows.terms, np.int32(1))
+        known = np.flatnonzero((seen >= 2) & (0 < n_positive < n_rows))
+        seen, share = seen[known], (n_positive + 1) / (n_rows + 3)
+        factors = np.random.default_rng(training.seed).normal(0, 0.05, (training.rank, len(known))).astype(np.float32)
+        model = cls(n_terms, known, float(np.log(share / (1 - share))), np.zeros(len(known), np.float32), factors)
+
+        in_positive = np.zeros(len(known))
+        for number, (rows, labels) in enumerate(batches):
+            rows = rows.renumbered(model.numbers)
+            in_positive += np.bincount(rows.terms, labels.repeat(np.diff(rows.bounds)), len(known))
+            batches[number] = rows, labels
+        if len(known):
+            leaning = np.log((in_positive / share + 1) / ((seen - in_positive) / (1 - share) + 1))
             model._descend(batches, np.abs(leaning), training)
         return model
 
-    def _descend(self, batches: list[tuple[SparseRows, np.ndarray]], scales: np.ndarray, training: Training) -> None:
+    def _descend(self, batches: list[Batch], scales: np.ndarray, training: Training) -> None:
         n_known, n_steps = len(self.weights), len(batches)
         bias_squares, weight_squares, factor_squares = 1.0, np.ones(n_known), np.full(self.factors.shape, 0.01)
         for rows, labels in batches * training.epochs:

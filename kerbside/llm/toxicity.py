@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import from_lists, segment_ids, to_lists
+from kerbside.llm.arrays import from_lists, segment_ids
 from kerbside.llm.factorization import FactorizationMachine, SparseRows, Training
 from kerbside.llm.frames import id_and_text, send_to_tasks
 from kerbside.llm.words import bare_words, chunk_spans, text_chunks
@@ -24,6 +25,7 @@ TERM_BITS = 22
 # Beginnings of these lengths in bytes are terms too, so that what is learnt of a word carries over to its other forms.
 STEM_BYTES = (4, 6, 8)
 THRESHOLD = 0.5
+MODEL_SCHEMA = "known array<long>, bias double, weights array<float>, factors array<float>"
 
 
 def hashed_terms(texts: pa.Array) -> SparseRows:
@@ -49,14 +51,14 @@ class ToxicityModel:
         docs: DataFrame,
         labels: DataFrame,
         max_examples: int = 16_000,
-        max_terms: int = 6_000_000,
+        max_bytes: int = 30_000_000,
         training: Training = Training(),
     ) -> ToxicityModel:
         """Learn from a bounded sample of the ``docs`` that have ``labels`` of ``(doc_id, toxic)``.
 
         The sample is taken in the order of a hash of the id, and ends at ``max_examples`` documents or at
-        ``max_terms`` terms in all. Null ids and null labels teach nothing, repeated rows count once, and an id
-        with both labels counts as toxic. Without any toxic example, no text scores 0.5 or more.
+        ``max_bytes`` of text; one task fits it. Null ids and null labels teach nothing, repeated rows count once,
+        and an id with both labels counts as toxic. Without any toxic example, no text scores 0.5 or more.
         """
         chosen = (
             labels.select(F.col("doc_id").cast("long"), (F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -74,12 +76,19 @@ class ToxicityModel:
             .select("lot", "toxic", "text")
             .distinct()
             .withColumn("lot", F.xxhash64("lot", "text"))
-            .mapInArrow(_examples, "lot long, toxic boolean, n_terms long, terms array<int>, values array<float>")
         )
-        sample = _within_budget(examples, max_terms)
-        terms, bounds = from_lists(sample["terms"])
-        rows = SparseRows(terms, from_lists(sample["values"])[0], bounds)
-        machine = FactorizationMachine.fit(rows, sample["toxic"].to_numpy(), 1 << TERM_BITS, training)
+        sample, n_bytes = _within_budget(examples, max_bytes)
+        if not n_bytes:
+            return cls(send_to_tasks(docs.sparkSession, FactorizationMachine.fit([], 1 << TERM_BITS, training)))
+        fitted = (
+            sample.repartition(1)
+            .sortWithinPartitions("lot")
+            .mapInArrow(partial(_fit, n_bytes, training), MODEL_SCHEMA)
+            .toArrow()
+        )
+        known, weights, factors = (from_lists(fitted[name])[0] for name in ("known", "weights", "factors"))
+        factors = factors.reshape(training.rank, len(known))
+        machine = FactorizationMachine(1 << TERM_BITS, known, fitted["bias"][0].as_py(), weights, factors)
         return cls(send_to_tasks(docs.sparkSession, machine))
 
     def score(self, text: Column) -> Column:
@@ -102,22 +111,24 @@ class ToxicityModel:
         return docs.where(self.score(F.col("text")) < threshold)
 
 
-def _within_budget(examples: DataFrame, max_terms: int) -> pa.Table:
-    sizes = examples.select("lot", "n_terms").toArrow().sort_by("lot")
-    fitting = sizes["lot"].to_numpy()[np.cumsum(sizes["n_terms"].to_numpy()) <= max_terms]
-    last_lot = int(fitting[-1]) if len(fitting) else None
-    return examples.where(F.col("lot") <= F.lit(last_lot)).toArrow().sort_by("lot")
-
-
-def _examples(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches):
-        rows = hashed_terms(chunk["text"])
-        yield pa.record_batch(
-            {
-                "lot": chunk["lot"],
-                "toxic": chunk["toxic"],
-                "n_terms": np.diff(rows.bounds),
-                "terms": to_lists(rows.terms, rows.bounds),
-                "values": to_lists(rows.values, rows.bounds),
-            }
-        )
+def _within_budget(examples: DataFrame, max_bytes: int) -> tuple[DataFrame, int]:
+    """The first examples by ``lot`` that fit, and their bytes."""
+    sizes = examples.selectExpr("lot", "coalesce(octet_length(text), 0) AS size").toArrow().sort_by("lot")
+    so_far = np.cumsum(sizes["size"].to_numpy(), dtype=np.int64)
+    if not (n_fitting := int(np.searchsorted(so_far, max_bytes, "right"))):
+        return examples.limit(0), 0
+    return examples.where(F.col("lot") <= sizes["lot"][n_fitting - 1].as_py()), int(so_far[n_fitting - 1])
+
+
+def _fit(n_bytes: int, training: Training, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    steps = text_chunks(batches, n_bytes // training.steps_per_epoch + 1)
+    labelled = ((hashed_terms(step["text"]), step["toxic"].to_numpy(zero_copy_only=False)) for step in steps)
+    machine = FactorizationMachine.fit(labelled, 1 << TERM_BITS, training)
+    yield pa.record_batch(
+        {
+            "known": [machine.known],
+            "bias": [machine.bias],
+            "weights": [machine.weights],
+            "factors": [machine.factors.ravel()],
+        }
+    )

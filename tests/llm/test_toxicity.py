@@ -19,9 +19,10 @@ def test_pairs_of_terms_are_learnt_where_weights_alone_fail():
     picks = [(chance.randrange(2), chance.randrange(2)) for _ in range(1500)]
     texts = [f"{prose(chance, 12, 300)} {('snarfish', 'glumpy')[a]} {('zorbs', 'quells')[b]}" for a, b in picks]
     rows, labels = hashed_terms(pa.array(texts)), np.array([a == b for a, b in picks])
+    batches = [(hashed_terms(pa.array(texts[n : n + 50])), labels[n : n + 50]) for n in range(0, 1000, 50)]
 
     def held_out_accuracy(rank: int) -> float:
-        model = FactorizationMachine.fit(rows.take(np.arange(1000)), labels[:1000], 1 << TERM_BITS, Training(rank=rank))
+        model = FactorizationMachine.fit(batches, 1 << TERM_BITS, Training(rank=rank))
         return np.mean((model.probabilities(rows)[1000:] >= 0.5) == labels[1000:])
 
     assert held_out_accuracy(rank=4) > 0.97 and held_out_accuracy(rank=0) < 0.6
@@ -54,7 +55,7 @@ def test_the_bounded_sample_does_not_depend_on_partitioning(labelled):
     docs, labels = labelled
     first, second, whole = (
         ToxicityModel.fit(rows, labels, **bounds).scores(docs).collect()
-        for rows, bounds in [(docs, {"max_terms": 9000}), (docs.repartition(5), {"max_terms": 9000}), (docs, {})]
+        for rows, bounds in [(docs, {"max_bytes": 9000}), (docs.repartition(5), {"max_bytes": 9000}), (docs, {})]
     )
     assert first == second != whole
 
