@@ -98,8 +98,8 @@ class JaccardJoin:
             partial(_list_prefixes, shingler, self.percent), "token long, doc_id long, size int, in_prefix boolean"
         )
         bundled = spool(self._bundle(self._screen(entries)).join(members.where("doc_id = set_id"), ["doc_id", "size"]))
-        needed = texts.join(broadcast_if_small(bundled.select("doc_id").distinct()), "doc_id", "left_semi").distinct()
-        return members, bundled, partial(self._join_tiles, needed, shingler)
+        needed = texts.join(broadcast_if_small(bundled.select("doc_id").distinct()), "doc_id", "left_semi")
+        return members, bundled, partial(self._join_tiles, needed.repartition("doc_id").distinct(), shingler)
 
     def _connect(self, bundled: DataFrame, join_tiles: TileJoin) -> DataFrame:
         """The components alone. One block of each bundle meets all its sets, and then those it left unconnected do."""
