@@ -151,7 +151,7 @@ def _inherit(listed: DataFrame) -> DataFrame:
         listed.select("directory")
         .distinct()
         .withColumn("ancestor", F.explode(ancestors))
-        .join(granted.withColumnRenamed("directory", "ancestor"), "ancestor")
+        .join(spool(granted).withColumnRenamed("directory", "ancestor"), "ancestor")
         .groupBy("directory")
         .agg(F.max_by("claim", F.length("ancestor")).alias("inherited"))
     )
