@@ -6,7 +6,7 @@ inherits from the licence file of its nearest ancestor directory.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.license_notices import FALLBACK_LICENSES, standard_notices
@@ -43,7 +43,7 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MI
         .select("doc_id", "file", notices)
         .withColumn("passage", F.xxhash64("text"))
     )
-    matches = _match(passages.select("passage", "text").distinct(), templates).where(F.col("cosine") >= min_cosine)
+    matches = _match(passages.select("passage", "text"), templates).where(F.col("cosine") >= min_cosine)
     strongest = F.min(_claim(F.col("license"), F.col("cosine"))).alias("own")
     stated = passages.join(spool(matches), "passage").groupBy("file").agg(strongest)
 
@@ -84,7 +84,8 @@ def _own_claim() -> Column:
 
 
 def _has_cue(text: Column) -> Column:
-    return text.rlike("|".join(CUES))
+    # Byte searches are several times faster than one pattern; the array has ``text`` evaluated once for them all.
+    return F.exists(F.array(text), lambda bound: F.greatest(*(bound.contains(cue) for cue in CUES)))
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
@@ -132,14 +133,18 @@ def _match(passages: DataFrame, templates: DataFrame) -> DataFrame:
     if counts.count() <= BROADCAST_POSTINGS:
         postings = F.broadcast(postings)
 
-    terms = _term_counts(passages.repartition("passage"), "passage").join(postings, "term", "left")
-    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(weight * weight)).alias("norm"))
-    products = (
-        terms.select("passage", weight.alias("weight"), F.inline("entries"))
+    terms = _term_counts(passages.distinct().repartition("passage"), "passage").join(postings, "term", "left")
+    # An entry without a template carries the passage's product with itself, so one pass also gives its length.
+    itself = F.struct(F.lit(None).alias("license"), F.lit(None).alias("template"), weight.alias("unit_weight"))
+    entries = F.array_append(F.coalesce("entries", F.array()), itself)
+    norm = F.sqrt(F.expr("max(IF(template IS NULL, product, NULL))").over(Window.partitionBy("passage")))
+    return (
+        terms.select("passage", weight.alias("weight"), F.inline(entries))
         .groupBy("passage", "license", "template")
         .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
+        .select("passage", "license", F.round(F.col("product") / norm, 9).alias("cosine"))
+        .where("license IS NOT NULL")
     )
-    return products.join(norms, "passage").select("passage", "license", F.expr("round(product / norm, 9) AS cosine"))
 
 
 def _inherit(listed: DataFrame) -> DataFrame:
