@@ -11,9 +11,10 @@ from kerbside.commutes.routes import next_legs
 from kerbside.functions.clock import MINUTE, micros, micros_between, shifted
 from kerbside.functions.stats import random_arrival_wait
 from kerbside.operators.ordered import asof_join, with_neighbours
+from kerbside.operators.salting import salted_join
 from kerbside.operators.slices import TimeSlices
 from kerbside.rules import COMMUTE, MAX_WAIT, MIN_CONNECTION, SERIES
-from kerbside.sources.scratch import checkpoint
+from kerbside.sources.scratch import checkpoint, spool
 
 BOARDING = [*COMMUTE, "leg", "board_stop"]
 POOL = ["board_stop", "pool"]
@@ -27,6 +28,13 @@ def arrival_times(calls: DataFrame) -> DataFrame:
     return checkpoint(calls.select(*SERIES, "arrived_at").dropna())
 
 
+def _with_arrivals(rows: DataFrame, arrivals: DataFrame, series: list[str], how: str = "inner") -> DataFrame:
+    """Each row with every arrival of its ``series``. A hub's rows are dealt over tasks by how many this makes."""
+    arrivals = arrivals.toDF(*series, "arrived_at")
+    sized = spool(rows.join(arrivals.groupBy(*series).count(), series, how))
+    return salted_join(sized, arrivals, series, rows.columns, how, weight=F.col("count")).drop("count")
+
+
 def pool_legs(legs: DataFrame, arrivals: DataFrame) -> DataFrame:
     """One row per leg and boarding stop with its ``pool``: the set of its services that were seen arriving there.
 
@@ -46,11 +54,8 @@ def pool_legs(legs: DataFrame, arrivals: DataFrame) -> DataFrame:
 
 def pooled_gaps(pools: DataFrame, arrivals: DataFrame, slices: TimeSlices, max_wait: timedelta = MAX_WAIT) -> DataFrame:
     """The ``gap`` in minutes before each arrival of a pool's buses. Longer gaps than ``max_wait`` are not waits."""
-    pooled = (
-        pools.select(*POOL, F.explode("services").alias("service_no"))
-        .distinct()
-        .join(arrivals.withColumnRenamed("bus_stop_code", "board_stop"), ["board_stop", "service_no"])
-    )
+    services = pools.select(*POOL, F.explode("services").alias("service_no")).distinct()
+    pooled = _with_arrivals(services, arrivals, ["board_stop", "service_no"])
     gap, part = micros_between("previous_at", "arrived_at"), slices.of("arrived_at", "board_stop")
     return (
         with_neighbours(pooled, POOL, ["arrived_at", "service_no"], part, {"previous_at": "arrived_at"})
@@ -115,11 +120,8 @@ def transfer_waits(
 ) -> DataFrame:
     """For each planned change, the time from every arrival of the first bus to the next catchable second one."""
     arrivals = arrival_times(calls)
-    alighted = checkpoint(
-        planned_transfers(itineraries)
-        .join(arrivals.toDF("alight_stop", "from_service", "arrived_at"), ["alight_stop", "from_service"], "left")
-        .withColumn("ready_at", shifted("arrived_at", min_connection))
-    )
+    alighted = _with_arrivals(planned_transfers(itineraries), arrivals, ["alight_stop", "from_service"], "left")
+    alighted = alighted.withColumn("ready_at", shifted("arrived_at", min_connection))
     departures = arrivals.toDF("board_stop", "to_service", "connected_at")
     timeline = alighted.select("board_stop", "ready_at").union(departures.select("board_stop", "connected_at"))
     slices = TimeSlices.measure(timeline, "board_stop", "ready_at")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kerbside.network.lookup import PAIR
 from kerbside.operators.components import connected_components
 from kerbside.operators.joins import meet, union_all
+from kerbside.operators.salting import salted_join
 from kerbside.rules import LINE, SERIES
 from kerbside.sources.scratch import checkpoint, spool
 
@@ -150,13 +151,13 @@ def network_islands(stops: DataFrame, routes: DataFrame) -> DataFrame:
     anchors = served.groupBy("bus_stop_code").agg(F.min("service_no").alias("node"))
     links = served.dropna().join(anchors, "bus_stop_code").selectExpr("service_no AS a", "node AS b")
     services = spool(connected_components(links))
-    members = anchors.join(services, "node", "left")
+    members = spool(anchors.join(services, "node", "left"))
     islands = (
         members.groupBy("component")
         .agg(F.min("bus_stop_code").alias("island_id"), F.count("*").alias("island_stops"))
         .join(services.groupBy("component").agg(F.count("*").alias("island_services")), "component")
     )
-    return members.join(islands, "component", "left").selectExpr(
+    return salted_join(members, islands, ["component"], ["bus_stop_code"], "left").selectExpr(
         "bus_stop_code",
         "coalesce(island_id, bus_stop_code) AS island_id",
         "coalesce(island_stops, 1) AS island_stops",

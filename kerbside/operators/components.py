@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.salting import Salts, rows_per_salt
 from kerbside.sources.scratch import spool
 
 
@@ -13,31 +14,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     In each pass every node moves to the node of least hash among itself and its neighbours. That shrinks any
     graph by a constant factor on average, long chains included, so the passes are logarithmic in number. Each is
-    a partial aggregation and two equi-joins; no node's neighbours are gathered in one place.
+    a partial aggregation and two salted joins; no node's neighbours are gathered in one place.
     """
     moves = []
     edges = spool(edges.select("a", "b").distinct())
-    while not moves or not edges.isEmpty():
+    while (n_edges := edges.count()) or not moves:
         ranked = [F.struct(F.xxhash64(F.lit(len(moves)), end).alias("rank"), F.col(end).alias("node")) for end in "ab"]
         move = (
             edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("lower"))
             .groupBy("node")
             .agg(F.min("lower")["node"].alias("component"))
         )
-        moves.append(move)
-        edges = spool(
-            edges.join(move.toDF("a", "new_a"), "a")
-            .join(move.toDF("b", "new_b"), "b")
-            .where("new_a <> new_b")
-            .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-            .distinct()
-        )
+        moves.append((move, _salts(move, "component", n_edges)))
+        moved = edges
+        for end in "ab":
+            moved = _salts(edges, end, n_edges).join(moved, move.toDF(end, f"new_{end}"), ["a", "b"])
+        ends = "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
+        edges = spool(moved.where("new_a <> new_b").selectExpr(*ends).distinct())
 
     # Fold the moves from the last and smallest back to the first. A name may be handed out again in a later
     # pass, but only within its own component, so labels of different components never collide.
-    labels = moves.pop()
-    for move in reversed(moves):
-        labels = move.join(labels.toDF("component", "final"), "component", "left").selectExpr(
+    labels, _ = moves.pop()
+    for move, salts in reversed(moves):
+        labels = salts.join(move, labels.toDF("component", "final"), ["node"], "left").selectExpr(
             "node", "coalesce(final, component) AS component"
         )
     return labels
+
+
+def _salts(rows: DataFrame, key: str, n_edges: int) -> Salts:
+    """A graph whose edges would all fit one task has no hot node, and is spared the count."""
+    return Salts.measure(rows, [key]) if n_edges > rows_per_salt(rows.sparkSession) else Salts([key])

@@ -1,22 +1,43 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
 from kerbside import build_session
 
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "6g",
+    # Each generated class sees only a few rows here, so the JVM's optimising compiler would never pay off.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture
+def configure(spark) -> Iterator[Callable[[str, object], None]]:
+    """Gives one of the library's settings a value until the test ends."""
+    changed = []
+
+    def change(setting: str, value: object) -> None:
+        changed.append(setting)
+        spark.conf.set(setting, str(value))
+
+    yield change
+    for setting in changed:
+        spark.conf.unset(setting)
+
+
 def _data_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
