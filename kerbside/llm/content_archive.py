@@ -6,15 +6,18 @@ HTTP heads with the digest of its payload. Joining the two gives back the origin
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.llm.frames import broadcast_if_small
 from kerbside.llm.warc import header_field, join_record, revisit_head, split_records
+from kerbside.operators.salting import salted_join
 from kerbside.sources.storage import Folder
 
 COMPLETE = "archive.json"
 BROADCAST_DIGESTS = 500_000
+# When the records of one payload are dealt over tasks, so many of their bytes weigh as much as one narrow row.
+BYTES_PER_ROW = 128
 
 
 class ContentArchive:
@@ -54,14 +57,17 @@ class ContentArchive:
 
     def originals(self) -> DataFrame:
         """``record_id`` and ``record``, byte for byte as stored. A missing or altered payload is an error."""
-        return self._restore(self.table("headers"))
+        return self._restore(self.table("headers"), F.lit(True))
 
-    def _restore(self, headers: DataFrame) -> DataFrame:
+    def _restore(self, headers: DataFrame, may_repeat: Column) -> DataFrame:
+        """Join the payloads in. One that many of the ``may_repeat`` records share is sent to several tasks."""
         intact = F.when(F.unhex(F.sha2("payload", 256)) == F.col("digest"), F.col("payload"))
         payloads = self.table("payloads").withColumn("payload", intact)
         lost = F.raise_error(F.format_string("the payload of record %s is missing or altered", "record_id"))
         record = join_record(F.col("warc_head"), F.col("http_head"), F.coalesce("payload", lost))
-        return headers.join(payloads, "digest", "left").select("record_id", record.alias("record"))
+        weight = F.when(may_repeat, 1 + F.col("payload_bytes") / BYTES_PER_ROW)
+        joined = salted_join(headers, payloads, ["digest"], ["record_id", "warc_head"], "left", weight)
+        return joined.select("record_id", record.alias("record"))
 
     def deduplicated(self, min_bytes: int = 0) -> DataFrame:
         """The records for export to WARC files, in which a response that repeats a payload becomes a revisit.
@@ -79,4 +85,5 @@ class ContentArchive:
         revisits = (may_revisit & (F.col("record_id") != F.col("first.record_id"))).eqNullSafe(True)
         head = revisit_head(F.col("warc_head"), F.col("http_head"), F.col("first.warc_id"))
         record = join_record(head, F.col("http_head"), F.lit(b"")).alias("record")
-        return self._restore(headers.where(~revisits)).union(headers.where(revisits).select("record_id", record))
+        whole = self._restore(headers.where(~revisits), ~may_revisit.eqNullSafe(True))
+        return whole.union(headers.where(revisits).select("record_id", record))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.llm.frames import total_before
 from kerbside.llm.words import WORD_PATTERN
 from kerbside.operators.joins import join_null_safe
+from kerbside.operators.salting import Salts
 from kerbside.sources.scratch import spool
 
 
@@ -79,14 +80,15 @@ def plan_curriculum(
 
     shuffled = sizes.withColumn("lot", F.xxhash64(F.lit(seed), "doc_key"))
     queued = total_before(shuffled, ["source"], ["lot", "doc_key"], F.col("size"), "words_before")
+    salts = Salts.measure(sizes, ["source"])
     draws = (
-        join_null_safe(queued.where("size > 0"), targets, ["source"])
+        salts.join(queued.where("size > 0"), targets, ["doc_key"], null_safe=True)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
         .withColumn("middle", F.expr("epoch * source_size + words_before + size / 2"))
         .where("middle < target")
         .select("doc_key", "doc_id", "source", "size", "epoch", _due(F.expr("middle / target")).alias("moment"))
     )
-    return Curriculum(join_null_safe(sizes, targets.drop("weights", "areas"), ["source"]), spool(draws))
+    return Curriculum(salts.join(sizes, targets.drop("weights", "areas"), ["doc_key"], null_safe=True), spool(draws))
 
 
 def deal_schedules(docs: DataFrame, cycle: Sequence[Sequence[float]]) -> DataFrame:

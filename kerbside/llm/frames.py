@@ -10,11 +10,14 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbside.operators.salting import salted_join
 from kerbside.session import apply_defaults
 from kerbside.sources.scratch import spool
 
 # Rows of a few numbers each that may be broadcast: under 100 MB as a hash table.
 BROADCAST_ROWS = 2_000_000
+# Lowers that limit, for executors with little memory.
+BROADCAST_ROWS_SETTING = "spark.kerbside.broadcastRows"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,7 +37,21 @@ def in_fold(folds: int, fold: int) -> Column:
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Store and count narrow ``rows``, and mark them for broadcast if they are few; a join shuffles them otherwise."""
     stored = spool(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    return F.broadcast(stored) if _is_small(stored, max_rows) else stored
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", spread_by: str = "doc_id"
+) -> DataFrame:
+    """Join ``rows``, of which any number may share a key, to a narrow ``table``: by broadcast or else with salts."""
+    stored = spool(table)
+    if _is_small(stored, BROADCAST_ROWS):
+        return rows.join(F.broadcast(stored), keys, how)
+    return salted_join(rows, stored, keys, [spread_by], how)
+
+
+def _is_small(stored: DataFrame, max_rows: int) -> bool:
+    return stored.count() <= min(max_rows, int(stored.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(max_rows))))
 
 
 class _Packed:

@@ -25,11 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import from_lists, key_groups, ranges, segment_ids
-from kerbside.llm.frames import broadcast_if_small, id_and_text, most_counted, send_to_tasks
+from kerbside.llm.frames import broadcast_if_small, id_and_text, look_up, most_counted, send_to_tasks
 from kerbside.llm.set_skipping import prefix_length, similar_sets
 from kerbside.llm.shingles import FIRST_COMMON_TOKEN, Shingler, TokenSets
 from kerbside.llm.words import text_chunks
 from kerbside.operators.components import connected_components
+from kerbside.operators.salting import salted_join
 from kerbside.sources.scratch import spool
 
 SET_KEY = ("size", "check_a", "check_b")
@@ -70,7 +71,7 @@ class JaccardJoin:
         members, bundled, join_tiles = self._prepare(docs)
         forests = join_tiles(bundled, F.lit(True))
         links = forests.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-        return members.join(spool(_components(forests).join(links, "set_id")), "set_id", "left").selectExpr(
+        return _hand_to_members(members, spool(_components(forests).join(links, "set_id"))).selectExpr(
             "doc_id",
             "CAST(size AS long) AS n_shingles",
             "coalesce(component_id, set_id) AS component_id",
@@ -81,7 +82,7 @@ class JaccardJoin:
         """One row of each group's smallest ``doc_id``, with all its columns. Rows without an id all stay."""
         members, bundled, join_tiles = self._prepare(docs)
         fates = broadcast_if_small(
-            members.join(self._connect(bundled, join_tiles), "set_id", "left")
+            _hand_to_members(members, self._connect(bundled, join_tiles))
             .selectExpr("doc_id", "n_rows", "doc_id = coalesce(component_id, set_id) AS stays")
             .where("NOT stays OR n_rows > 1")
         )
@@ -104,7 +105,7 @@ class JaccardJoin:
     def _connect(self, bundled: DataFrame, join_tiles: TileJoin) -> DataFrame:
         """The components alone. One block of each bundle meets all its sets, and then those it left unconnected do."""
         large = bundled.groupBy("bundle").agg(self._n_blocks(F.lit(True)).alias("n_blocks")).where("n_blocks > 1")
-        bundled = bundled.join(broadcast_if_small(large), "bundle", "left")
+        bundled = look_up(bundled, large, ["bundle"], "left")
         goes_first = F.expr("n_blocks IS NULL OR pmod(xxhash64(doc_id), n_blocks) = 0")
         components = spool(_components(join_tiles(bundled, goes_first)))
         rest = spool(bundled.where(~goes_first).join(components, "set_id", "left"))
@@ -114,7 +115,7 @@ class JaccardJoin:
         sizes = rest.where("component_id IS NOT NULL").groupBy("bundle", "component_id").count()
         largest = sizes.groupBy("bundle").agg(F.max(F.struct("count", "component_id"))["component_id"].alias("largest"))
         is_loose = F.expr("component_id IS NULL OR component_id <> largest")
-        forests = join_tiles(rest.join(broadcast_if_small(largest), "bundle", "left"), is_loose)
+        forests = join_tiles(look_up(rest, largest, ["bundle"], "left"), is_loose)
         return spool(_components(forests.select("set_id", "root").union(components)))
 
     def _fold_equal_sets(self, texts: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ class JaccardJoin:
             .where("copies > 1")
         )
         return spool(
-            described.join(broadcast_if_small(repeated_sets), list(SET_KEY), "left").withColumns(
+            look_up(described, repeated_sets, list(SET_KEY), "left").withColumns(
                 {"set_id": F.coalesce("set_id", "doc_id"), "copies": F.coalesce("copies", F.lit(1))}
             )
         )
@@ -187,7 +188,7 @@ class JaccardJoin:
         )
         homes = listed.groupBy("size", "doc_id").agg(F.min("opener")["doc_id"].alias("bundle"))
         return (
-            listed.join(broadcast_if_small(homes.select(member.alias("opener"), "bundle")), "opener")
+            look_up(listed, homes.select(member.alias("opener"), "bundle"), ["opener"])
             .groupBy("bundle", "doc_id", "size")
             .agg(F.sort_array(F.flatten(F.collect_list("tokens"))).alias("owned"))
         )
@@ -202,7 +203,7 @@ class JaccardJoin:
         bundles = bundled.groupBy("bundle").agg(F.count("*").alias("n_sets"), *blocks)
         lot, n_first, n_other = F.hash("doc_id"), F.col("n_first"), F.col("n_other")
         return spool(
-            bundled.join(broadcast_if_small(bundles.where("n_sets > 1 AND n_first > 0")), "bundle")
+            look_up(bundled, bundles.where("n_sets > 1 AND n_first > 0"), ["bundle"])
             .join(texts, "doc_id")
             .withColumn("block", F.when(meets_all, F.pmod(lot, n_first)).otherwise(n_first + F.pmod(lot, n_other)))
             .withColumn("other", F.explode(F.sequence(F.lit(0), n_first + meets_all.cast("int") * n_other - 1)))
@@ -226,7 +227,12 @@ def _components(forests: DataFrame) -> DataFrame:
     """Merge the tiles' forests: each ``set_id`` in them, with the smallest that it is connected to."""
     labels = spool(connected_components(forests.where("set_id <> root").selectExpr("set_id AS a", "root AS b")))
     smallest = labels.groupBy("component").agg(F.min("node").alias("component_id"))
-    return labels.join(broadcast_if_small(smallest), "component").selectExpr("node AS set_id", "component_id")
+    return look_up(labels, smallest, ["component"], spread_by="node").selectExpr("node AS set_id", "component_id")
+
+
+def _hand_to_members(members: DataFrame, by_set: DataFrame) -> DataFrame:
+    """Give each document what was found for its set. Only a set with copies can be hot."""
+    return salted_join(members, by_set, ["set_id"], ["doc_id"], "left", weight=F.when(F.col("copies") > 1, 1))
 
 
 def _describe_sets(shingler: Shingler, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

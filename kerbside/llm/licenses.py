@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbside.llm.license_notices import FALLBACK_LICENSES, standard_notices
+from kerbside.operators.salting import Salts, salted_join
 from kerbside.sources.scratch import spool
 
 # Only lines with one of these are taken for notices, wherever in the text they stand.
@@ -45,14 +46,15 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MI
     )
     matches = _match(passages.select("passage", "text"), templates).where(F.col("cosine") >= min_cosine)
     strongest = F.min(_claim(F.col("license"), F.col("cosine"))).alias("own")
-    stated = passages.join(spool(matches), "passage").groupBy("file").agg(strongest)
+    stated = salted_join(passages, spool(matches), ["passage"], ["file"]).groupBy("file").agg(strongest)
 
-    listed = named.select("doc_id", "path", "file", _directory().alias("directory")).join(spool(stated), "file", "left")
+    located = named.select("doc_id", "path", "file", _directory().alias("directory"))
+    listed = located.join(spool(stated), "file", "left")
     claim = F.coalesce("own", "inherited")
     origin = F.when(F.isnull("own"), "inherited").when(_is_license_file(), "license_file").otherwise("header")
     return (
-        listed.withColumn("own", _own_claim())
-        .join(spool(_inherit(listed)), "directory", "left")
+        Salts.measure(located, ["directory"])
+        .join(listed.withColumn("own", _own_claim()), spool(_inherit(listed)), ["file"], "left")
         .select(
             "doc_id",
             "path",
