@@ -30,7 +30,7 @@ def arrival_times(calls: DataFrame) -> DataFrame:
 
 def _with_arrivals(rows: DataFrame, arrivals: DataFrame, series: list[str], how: str = "inner") -> DataFrame:
     """Each row with every arrival of its ``series``. A hub's rows are dealt over tasks by how many this makes."""
-    arrivals = arrivals.toDF(*series, "arrived_at")
+    arrivals = arrivals.withColumnsRenamed(dict(zip(SERIES, series, strict=True)))
     sized = spool(rows.join(arrivals.groupBy(*series).count(), series, how))
     return salted_join(sized, arrivals, series, rows.columns, how, weight=F.col("count")).drop("count")
 
