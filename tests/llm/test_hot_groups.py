@@ -49,7 +49,8 @@ def test_a_common_notice_and_a_crowded_directory(spark):
     files = [("a/LICENSE", "SPDX-License-Identifier: MIT")]
     files += [(f"a/{n}.c", "// SPDX-License-Identifier: Apache-2.0" * (n % 2)) for n in range(40)] + [(None, "")] * 20
     rows = documents(spark, [(n, *file) for n, file in enumerate(files)], "doc_id long, path string, text string")
-    assert Counter((row.license, row.origin) for row in salted_rows(scan_licenses(rows, standard_templates(spark)))) == {
+    found = salted_rows(scan_licenses(rows, standard_templates(spark)))
+    assert Counter((row.license, row.origin) for row in found) == {
         ("MIT", "license_file"): 1,
         ("MIT", "inherited"): 20,
         ("Apache-2.0", "header"): 20,
