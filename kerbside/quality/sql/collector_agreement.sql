@@ -1,7 +1,6 @@
 -- uses: int_bus_polls
 WITH polls AS (
-    SELECT *, epoch_us(polled_at) AS micros, [epoch_us(t) FOR t IN [eta_1, eta_2, eta_3]] AS shown,
-           row_number() OVER (PARTITION BY bus_stop_code, service_no ORDER BY polled_at) AS n
+    SELECT *, epoch_us(polled_at) AS micros, [epoch_us(t) FOR t IN [eta_1, eta_2, eta_3]] AS shown
     FROM int_bus_polls
     JOIN (SELECT bus_stop_code, polled_at, min(collector_id) AS collector_id FROM raw_arrivals GROUP BY ALL)
         USING (bus_stop_code, polled_at)
@@ -15,7 +14,7 @@ WITH polls AS (
            ]) / 1e6 AS difference
     FROM polls a
     JOIN polls b
-        ON a.bus_stop_code = b.bus_stop_code AND a.service_no IS NOT DISTINCT FROM b.service_no AND b.n - a.n IN (1, 2)
+        ON a.bus_stop_code = b.bus_stop_code AND a.service_no IS NOT DISTINCT FROM b.service_no AND a.micros < b.micros
     WHERE a.collector_id <> b.collector_id AND b.micros - a.micros <= 60e6
 )
 SELECT own_id AS collector_id, count(*) AS n_compared, count(DISTINCT peer_id) AS n_peers,

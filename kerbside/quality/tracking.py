@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import SECOND, micros, micros_between, time_bucket
 from kerbside.functions.stats import share
 from kerbside.models.tracking import COSTS, ETAS, PREVIOUS, align_queues, merge_queues, queues_from_raw
+from kerbside.operators.salting import Salts
 from kerbside.rules import SERIES
+from kerbside.sources.scratch import spool
 
 # A shift is doubtful if another costs at most this many seconds more, and forced if it costs more than this itself.
 DOUBTFUL_SECONDS = 60
@@ -18,8 +20,6 @@ FORCED_SECONDS = 180
 # Polls this close in time should show the same buses; they disagree if their times differ by more than this.
 SIMULTANEOUS = timedelta(minutes=1)
 DISAGREEMENT_SECONDS = 60
-# Each poll meets this many on either side. With two, a faulty collector is outvoted wherever it stands.
-PEERS_PER_SIDE = 2
 # A bus can leave the queue between two polls if it was due within this of them.
 DUE_WITHIN = timedelta(minutes=2)
 
@@ -48,19 +48,27 @@ def collector_agreement(raw: DataFrame, within: timedelta = SIMULTANEOUS) -> Dat
     A difference counts against both sides, so a collector behind a stale cache or with a wrong clock has the highest
     ``disagreement_share``. Only a bus that was due between the two polls may have left the queue: one that is
     long gone and still shown is a disagreement. ``overdue_share`` tells which of just two collectors is behind.
+
+    Every two polls of a series that are at most ``within`` apart are compared. The pairs are added up as the join
+    makes them, and those of a crowded interval are dealt over several tasks.
     """
-    # A poll is placed in its own interval and the next, so that no window holds more than two intervals of a hub.
-    interval = time_bucket("polled_at", micros(within))
-    placed = queues_from_raw(raw, "collector_id").withColumn("interval", F.explode(F.array(interval, interval + 1)))
-    polls = merge_queues(placed.repartition(*SERIES, "interval"), "interval", "collector_id")
-    in_order = Window.partitionBy(*SERIES, "interval").orderBy("polled_at", "collector_id")
-    peer = F.struct(F.col("collector_id").alias("peer_id"), *[F.col(old).alias(new) for new, old in PREVIOUS.items()])
+    keys = [*SERIES, "interval"]
+    queues = merge_queues(queues_from_raw(raw, "collector_id"), "collector_id")
+    polls = spool(queues.select(*SERIES, "collector_id", "polled_at", *ETAS))
+    polls = polls.withColumn("interval", time_bucket("polled_at", micros(within)))
+    # The later poll of a pair lies in the earlier one's interval or in the next.
+    peers = polls.select(
+        *SERIES,
+        F.explode(F.array("interval", F.col("interval") + 1)).alias("interval"),
+        F.col("collector_id").alias("peer_id"),
+        *[F.col(old).alias(new) for new, old in PREVIOUS.items()],
+    )
     apart = micros_between("prev_polled_at", "polled_at")
+    peer_is_first = (apart > 0) | ((apart == 0) & (F.col("peer_id") < F.col("collector_id")))
     pairs = align_queues(
-        polls.withColumn("peers", F.array(*[F.lag(peer, n + 1).over(in_order) for n in range(PEERS_PER_SIDE)]))
-        .where(F.col("interval") == interval)
-        .selectExpr("* EXCEPT (peers)", "inline(peers)")
-        .where((F.col("collector_id") != F.col("peer_id")) & (apart <= micros(within)))
+        Salts.measure(peers, keys, F.count("*").over(Window.partitionBy(*keys)))
+        .join(polls, peers, ["polled_at", "collector_id"], null_safe=True)
+        .where((F.col("collector_id") != F.col("peer_id")) & peer_is_first & (apart <= micros(within)))
     )
 
     slack = micros(DUE_WITHIN)

@@ -8,8 +8,10 @@ from decimal import Decimal
 import pytest
 from pytest import approx
 
+from kerbside.operators.salting import DEFAULT_SALT_ROWS, SALT_ROWS_SETTING
 from kerbside.registry import all_queries
 from tests import building as b
+from tests.comparing import assert_as_defined
 from tests.traces import MORNING, arriving
 
 QUERIES = all_queries()
@@ -209,3 +211,22 @@ def test_a_faulty_collector_ranks_worst_whether_it_polls_first_second_or_last(re
     ]
     found = report("collector_agreement", "collector_id", "n_peers", "disagreement_share", raw_arrivals=polls)
     assert found == [(10 * faulty + turn, 2, 1 if turn == faulty else 0.5) for faulty in range(3) for turn in range(3)]
+
+
+@pytest.mark.parametrize("salt_rows", [DEFAULT_SALT_ROWS, 4], ids=["plain", "salted"])
+def test_a_collector_meets_every_peer_within_a_minute_at_a_crowded_stop(spark, tmp_path, configure, salt_rows):
+    configure(SALT_ROWS_SETTING, salt_rows)
+    # The first collector is stale. The last polls 61 seconds after it and exactly a minute after the second.
+    times = ["09:00:30", "09:00:31", "09:00:40", "09:00:50", "09:01:00", "09:01:10", "09:01:31"]
+    polls = [
+        b.poll("A", time, b.service("1", "09:04" if n else "08:54", "09:14"), collector=n)
+        for n, time in enumerate(times)
+    ]
+    data_dir = b.write_tables(tmp_path, raw_arrivals=polls)
+    found = QUERIES["collector_agreement"](spark, data_dir)
+    assert b.rows_of(found, "collector_id", "n_compared", "n_peers", "disagreement_share") == [
+        (0, 5, 5, 1),
+        *[(n, 6, 6, approx(1 / 6)) for n in range(1, 6)],
+        (6, 5, 5, 0),
+    ]
+    assert_as_defined(found, "collector_agreement", data_dir)
