@@ -1,8 +1,9 @@
 """A Brown class bigram language model: ``P(word | previous) = P(class | previous class) * P(word | class)``.
 
-Classes come from exchange clustering over the bigrams of all training text. The frequent words are clustered one by
-one. A rarer word has too few contexts of its own, so it is tied to the other rare words with its ending and they are
-clustered as one unit; that also gives unseen words a class. Emissions use every word's own count.
+Classes come from exchange clustering over the bigrams of all training text. Every word with a minimum count is
+clustered on its own, however many there are. A rarer word has too few contexts, so it is tied to the other rare words
+with its ending and they are clustered as one unit; that also gives unseen words a class. Emissions use every word's
+own count.
 """
 
 from __future__ import annotations
@@ -19,46 +20,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.llm.arrays import segment_sums, to_lists
-from kerbside.llm.exchange import BOUNDARY, NEIGHBOUR_SCHEMA, cluster_units, gather_contexts, neighbour_rows
-from kerbside.llm.frames import id_and_text, most_counted, send_to_tasks
+from kerbside.llm.exchange import BOUNDARY, CONTEXT_SCHEMA, cluster_units, context_rows, gather_contexts
+from kerbside.llm.frames import id_and_text, most_counted, send_to_tasks, total_before
 from kerbside.llm.words import Words, spaced_words, text_chunks
 from kerbside.sources.scratch import spool
 
 ENDING_BYTES = 3
 # Each class bigram is counted this much more often than it was seen.
 TRANSITION_PRIOR = 0.5
+# A task counts about this many bigrams at a time.
+LOT_BIGRAMS = 2_000_000
+# A bigram with a word that the lexicon does not list. Such a word has its hash here, and the unit or class of its
+# ending until the vocabulary is joined in; a listed word has no hash.
+OPEN_BIGRAM = "first_word long, second_word long, first int, second int"
 PARTIAL_SCORES = (
-    "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, rare_words array<long>"
+    "doc_id long, n_tokens long, n_known long, log_counts double, log_classes double, "
+    f"open_bigrams array<struct<{OPEN_BIGRAM}>>"
 )
 
 
 class Lexicon:
-    """The most frequent words with their counts, and the unit of any word."""
+    """The most frequent words with their counts and units, and the unit of any ending."""
 
     def __init__(self, frequent: pa.Table, own_units: int, ending_units: int):
-        ranked = frequent.sort_by([("count", "descending"), ("word", "ascending")])
-        self._words = pd.Index(ranked["word"].to_numpy())
-        self._own_units, self.n_units = own_units, 1 + own_units + ending_units
-        # The last entry answers for rank -1.
-        self.log_counts = np.append(np.log10(ranked["count"].to_numpy() + 1.0), 0)
-        self._own_endings = np.bincount(ranked["ending"].to_numpy()[:own_units], minlength=ending_units)
+        self._words = pd.Index(frequent["word"].to_numpy())
+        self._first_ending, self._ending_units, self.n_units = 1 + own_units, ending_units, 1 + own_units + ending_units
+        # The last entries answer for position -1.
+        self._units = np.append(frequent["unit"].to_numpy(), BOUNDARY)
+        self.log_counts = np.append(np.log10(frequent["count"].to_numpy() + 1.0), 0)
 
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's hash and rank (-1 if not listed), and the units of all texts with a boundary after each."""
-        hashes = words.hashes().view(np.int64)
-        ranks = self._words.get_indexer(hashes)
-        tied = self._own_units + _endings(words, len(self._own_endings))
-        units = 1 + np.where((ranks >= 0) & (ranks < self._own_units), ranks, tied)
-        return hashes, ranks, np.insert(units, words.bounds[1:], BOUNDARY)
+        """Each word's hash and position in the list, and the units of all texts with a boundary after each.
 
-    def words_per_unit(self, words_per_ending: np.ndarray) -> np.ndarray:
-        has_word = np.arange(self._own_units) < len(self._words)
-        return np.concatenate([[1], has_word, words_per_ending - self._own_endings])
+        A word that is not listed has position -1 and the unit of its ending.
+        """
+        hashes = words.hashes().view(np.int64)
+        positions = self._words.get_indexer(hashes)
+        tied = self._first_ending + _endings(words, self._ending_units)
+        units = np.where(positions >= 0, self._units[positions], tied).astype(np.int32)
+        return hashes, positions, np.insert(units, words.bounds[1:], BOUNDARY)
 
 
 @dataclass(frozen=True)
 class ClassBigramModel:
-    """A fitted model. ``vocabulary`` is a stored table of every training word; the rest has a bounded size."""
+    """A fitted model. ``vocabulary`` is a stored table of every training word with its count and class."""
 
     vocabulary: DataFrame
     lexicon: Lexicon
@@ -72,32 +77,43 @@ class ClassBigramModel:
         docs: DataFrame,
         n_classes: int = 32,
         passes: int = 8,
-        own_units: int = 4096,
+        own_units: int | None = None,
         ending_units: int = 2048,
         broadcast_words: int = 500_000,
+        min_count: int = 5,
     ) -> ClassBigramModel:
         """Learn from every row of ``docs``. A null text is an empty one, and repeated rows count each time.
 
-        Tokens are the words, with A-Z in lower case, and one end. ``broadcast_words`` changes no score: it bounds the
-        counts that tasks hold, and the counts of all other words are joined in.
+        Tokens are the words, with A-Z in lower case, and one end. Every word seen ``min_count`` times has its own
+        unit, unless the caller asks for no more than ``own_units``. ``broadcast_words`` changes no score: it bounds
+        the words that tasks hold, and the units, classes and counts of all others are joined in.
         """
-        if n_classes < 2 or broadcast_words < own_units:
-            raise ValueError("at least two classes are needed, and the words with their own unit must be broadcast")
+        if n_classes < 2 or broadcast_words < (own_units or 0):
+            raise ValueError("at least two classes are needed, and own_units must not exceed broadcast_words")
         texts = docs.select(F.col("text").cast("string"))
-        vocabulary = spool(
+        counts = spool(
             texts.mapInArrow(partial(_count_words, ending_units), "word long, ending int, count long")
             .groupBy("word", "ending")
             .agg(F.sum("count").alias("count"))
         )
-        lexicon = Lexicon(_most_frequent(vocabulary, own_units, broadcast_words), own_units, ending_units)
+        vocabulary, n_own = _with_units(counts, min_count, own_units)
+        lexicon = Lexicon(_most_frequent(vocabulary, own_units or 0, broadcast_words), n_own, ending_units)
         sent = send_to_tasks(docs.sparkSession, lexicon)
-        contexts = gather_contexts(texts.mapInArrow(partial(_count_bigrams, sent), NEIGHBOUR_SCHEMA), lexicon.n_units)
+        listed = texts.mapInArrow(partial(_count_listed_bigrams, sent), CONTEXT_SCHEMA)
+        open_bigrams = texts.mapInArrow(partial(_list_open_bigrams, sent), OPEN_BIGRAM)
+        joined = (
+            _join_words(open_bigrams, vocabulary.where(F.col("unit") <= n_own), "unit")
+            .select("first", "second")
+            .mapInArrow(partial(_count_joined_bigrams, lexicon.n_units), CONTEXT_SCHEMA)
+        )
+        contexts = gather_contexts(listed.union(joined), lexicon.n_units)
         sent.unpersist()
         classes, transitions = cluster_units(contexts, lexicon.n_units, n_classes, passes)
 
-        by_ending = vocabulary.groupBy("ending").agg(F.count("*").alias("n")).toArrow()
-        words_per_ending = np.bincount(by_ending["ending"].to_numpy(), by_ending["n"].to_numpy(), ending_units)
-        words_per_class = np.bincount(classes, lexicon.words_per_unit(words_per_ending), n_classes)
+        vocabulary = spool(vocabulary.mapInArrow(partial(_classify, classes), "word long, count long, class int"))
+        by_class = vocabulary.groupBy("class").agg(F.count("*").alias("n")).toArrow()
+        words_per_class = np.bincount(by_class["class"].to_numpy(), by_class["n"].to_numpy(), n_classes)
+        words_per_class[BOUNDARY] = 1
         return cls(vocabulary, lexicon, classes, transitions, words_per_class)
 
     def log_steps(self) -> np.ndarray:
@@ -120,20 +136,25 @@ class ClassBigramModel:
         """
         n_ends, n_tokens = int(self.transitions[:, BOUNDARY].sum()), int(self.transitions.sum())
         n_distinct = int(self.words_per_class.sum()) - (n_ends == 0)
-        sent = send_to_tasks(docs.sparkSession, (self.lexicon, self.classes, self.log_steps(), n_ends))
+        log_steps = self.log_steps()
+        sent = send_to_tasks(docs.sparkSession, (self.lexicon, self.classes, log_steps, n_ends))
         rows = spool(
             id_and_text(docs)
             .mapInArrow(partial(_score_frequent, sent), PARTIAL_SCORES)
             .withColumn("row", F.monotonically_increasing_id())
         )
+        step = F.get(F.lit(log_steps.ravel()), F.col("first") * len(log_steps) + F.col("second"))
         rare = (
-            rows.select("row", F.explode("rare_words").alias("word"))
-            .join(self.vocabulary, "word")
+            _join_words(rows.select("row", F.inline("open_bigrams")), self.vocabulary, "class")
             .groupBy("row")
-            .agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
+            .agg(
+                F.count("second_count").alias("n_rare"),
+                F.sum(F.log10(F.col("second_count") + 1)).alias("log_rare"),
+                F.sum(step).alias("log_open"),
+            )
         )
         log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
-        score = log_counts + F.col("log_classes")
+        score = log_counts + F.col("log_classes") + F.coalesce("log_open", F.lit(0.0))
         return rows.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
@@ -145,6 +166,33 @@ class ClassBigramModel:
         )
 
 
+def _with_units(counts: DataFrame, min_count: int, own_units: int | None) -> tuple[DataFrame, int]:
+    """Every word with its ``unit``, and how many have their own. Those are numbered from the most frequent."""
+    is_common = F.col("count") >= min_count
+    common = counts.where(is_common).withColumn("rarity", -F.col("count"))
+    n_own = common.count() if own_units is None else min(common.count(), own_units)
+    ranked = total_before(common, [], ["rarity", "word"], F.lit(1), "rank")
+    unit = 1 + F.when(F.col("rank") < n_own, F.col("rank")).otherwise(n_own + F.col("ending"))
+    words = ranked.unionByName(counts.where(~is_common), allowMissingColumns=True)
+    return spool(words.select("word", "count", unit.cast("int").alias("unit"))), n_own
+
+
+def _join_words(bigrams: DataFrame, vocabulary: DataFrame, value: str) -> DataFrame:
+    """Give each unlisted word of open ``bigrams`` its ``value`` and count, if ``vocabulary`` has it."""
+    entries = vocabulary.select("word", "count", value)
+    for side, other in (("first", "second"), ("second", "first")):
+        is_open = F.isnotnull(f"{side}_word")
+        # A listed word borrows the other's hash as its key, since all null keys would meet in one task.
+        bigrams = (
+            bigrams.withColumn("word", F.coalesce(f"{side}_word", f"{other}_word"))
+            .join(entries, "word", "left")
+            .withColumn(side, F.coalesce(F.when(is_open, F.col(value)), side))
+            .withColumn(f"{side}_count", F.when(is_open, F.col("count")))
+            .drop(*entries.columns)
+        )
+    return bigrams
+
+
 def _most_frequent(vocabulary: DataFrame, at_least: int, at_most: int) -> pa.Table:
     frequent = most_counted(vocabulary, at_most)
     if len(frequent) >= at_least:
@@ -165,31 +213,78 @@ def _count_words(ending_units: int, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield pa.record_batch({"word": distinct, "ending": endings, "count": np.bincount(codes)})
 
 
-def _count_bigrams(sent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    lexicon = sent.value
-    code_type = np.min_scalar_type(lexicon.n_units**2)
-    for batch in filter(len, batches):
-        units = (lexicon.look_up(spaced_words(chunk["text"]))[2] for chunk in text_chunks([batch]))
-        pairs = np.concatenate([(np.roll(part, 1) * lexicon.n_units + part).astype(code_type) for part in units])
-        yield neighbour_rows(*np.unique(pairs, return_counts=True), lexicon.n_units)
+def _open_bigrams(
+    words: Words, hashes: np.ndarray, positions: np.ndarray, values: np.ndarray
+) -> tuple[np.ndarray, pa.RecordBatch]:
+    """Which tokens end an open bigram, and those bigrams with the ``values`` of their tokens."""
+    unlisted, hashes = np.insert(positions < 0, words.bounds[1:], False), np.insert(hashes, words.bounds[1:], 0)
+    is_open = unlisted | np.roll(unlisted, 1)
+    ends = np.flatnonzero(is_open)
+    return is_open, pa.record_batch(
+        {
+            "first_word": pa.array(hashes[ends - 1], mask=~unlisted[ends - 1]),
+            "second_word": pa.array(hashes[ends], mask=~unlisted[ends]),
+            "first": values[ends - 1].astype(np.int32),
+            "second": values[ends].astype(np.int32),
+        }
+    )
+
+
+def _count_in_lots(bigrams: Iterable[np.ndarray], n_units: int) -> Iterator[pa.RecordBatch]:
+    lot, size = [], 0
+    for part in bigrams:
+        lot.append(part)
+        size += part.shape[1]
+        if size >= LOT_BIGRAMS:
+            yield from context_rows(*np.hstack(lot), n_units)
+            lot, size = [], 0
+    if lot:
+        yield from context_rows(*np.hstack(lot), n_units)
+
+
+def _count_listed_bigrams(sent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(chunk: pa.RecordBatch) -> np.ndarray:
+        words = spaced_words(chunk["text"])
+        hashes, positions, units = sent.value.look_up(words)
+        is_listed = ~_open_bigrams(words, hashes, positions, units)[0]
+        return np.stack([np.roll(units, 1)[is_listed], units[is_listed]])
+
+    return _count_in_lots(map(listed, text_chunks(batches)), sent.value.n_units)
+
+
+def _list_open_bigrams(sent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        words = spaced_words(chunk["text"])
+        yield _open_bigrams(words, *sent.value.look_up(words))[1]
+
+
+def _count_joined_bigrams(n_units: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _count_in_lots((np.stack([side.to_numpy() for side in batch.columns]) for batch in batches), n_units)
+
+
+def _classify(classes: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        chosen = classes[batch["unit"].to_numpy()].astype(np.int32)
+        yield pa.record_batch({"word": batch["word"], "count": batch["count"], "class": chosen})
 
 
 def _score_frequent(sent: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Everything about each text's score but the counts of its ``rare_words``, which the lexicon does not list."""
+    """Everything about each text's score but its ``open_bigrams`` and the counts of their unlisted words."""
     lexicon, classes, log_steps, n_ends = sent.value
     for chunk in text_chunks(batches):
         words = spaced_words(chunk["text"])
-        hashes, ranks, units = lexicon.look_up(words)
-        rare, steps = np.flatnonzero(ranks < 0), classes[units]
-        rare_bounds = np.searchsorted(rare, words.bounds)
+        hashes, positions, units = lexicon.look_up(words)
+        steps = classes[units]
+        is_open, bigrams = _open_bigrams(words, hashes, positions, steps)
         token_bounds = words.bounds + np.arange(len(words.bounds))
+        open_bounds = np.searchsorted(np.flatnonzero(is_open), token_bounds)
         yield pa.record_batch(
             {
                 "doc_id": chunk["doc_id"],
                 "n_tokens": words.counts + 1,
-                "n_known": words.counts - np.diff(rare_bounds) + (n_ends > 0),
-                "log_counts": segment_sums(lexicon.log_counts[ranks], words.bounds) + np.log10(n_ends + 1),
-                "log_classes": segment_sums(log_steps[np.roll(steps, 1), steps], token_bounds),
-                "rare_words": to_lists(hashes[rare], rare_bounds),
+                "n_known": segment_sums((positions >= 0).astype(np.int64), words.bounds) + (n_ends > 0),
+                "log_counts": segment_sums(lexicon.log_counts[positions], words.bounds) + np.log10(n_ends + 1),
+                "log_classes": segment_sums(np.where(is_open, 0, log_steps[np.roll(steps, 1), steps]), token_bounds),
+                "open_bigrams": to_lists(bigrams.to_struct_array(), open_bounds),
             }
         )

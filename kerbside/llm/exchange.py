@@ -17,42 +17,40 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.llm.arrays import bounds_of, from_lists, key_runs, segment_ids, to_lists
+from kerbside.llm.arrays import from_lists, key_runs, segment_ids, segment_sums
 from kerbside.sources.scratch import spool
 
-# One row lists the units seen next to ``unit``, and how often.
-NEIGHBOUR_SCHEMA = "unit int, neighbours array<int>, counts array<long>"
+# A team has a line for what follows each of its units and one for what precedes it. A row holds the length of each
+# line, then all their neighbours and how often each was seen, as packed arrays that every pass reads without decoding.
+CONTEXT_SCHEMA = "team int, lengths binary, neighbours binary, counts binary"
 # Unit 0 marks the start and the end of a text, and keeps class 0 to itself.
 BOUNDARY = 0
 # Units are dealt into teams. Those of one team move one after another, and every other team rests in each pass.
-N_TEAMS = 64
+MIN_TEAMS = 64
+# More units make more teams, never larger ones.
+TEAM_UNITS = 256
 
+_LINES = 2 * TEAM_UNITS
 
-def neighbour_rows(pairs: np.ndarray, counts: np.ndarray, n_units: int) -> pa.RecordBatch:
-    """Sorted, distinct ``unit * n_units + neighbour`` codes as rows of ``NEIGHBOUR_SCHEMA``."""
-    units, lengths = np.unique(pairs // n_units, return_counts=True)
-    bounds = bounds_of(lengths)
-    return pa.record_batch(
-        {
-            "unit": units.astype(np.int32),
-            "neighbours": to_lists((pairs % n_units).astype(np.int32), bounds),
-            "counts": to_lists(counts.astype(np.int64), bounds),
-        }
-    )
+
+def context_rows(first: np.ndarray, second: np.ndarray, n_units: int) -> Iterator[pa.RecordBatch]:
+    """Count bigrams of units into partial rows of ``CONTEXT_SCHEMA``."""
+    n_teams = _n_teams(n_units)
+    pairs, counts = np.unique(first.astype(np.int64) * n_units + second, return_counts=True)
+    first, second = np.divmod(pairs, n_units)
+    for side, (units, neighbours) in enumerate([(first, second), (second, first)] if len(pairs) else []):
+        places, teams = np.divmod(units, n_teams)
+        cells = (teams * _LINES + side * TEAM_UNITS + places) * n_units + neighbours
+        order = np.argsort(cells)
+        yield _pack(cells[order], counts[order], n_units)
 
 
 def gather_contexts(partial_rows: DataFrame, n_units: int) -> DataFrame:
     """Sum partial bigram counts into one stored row per team, with what follows and what precedes each unit."""
-
-    def merged(rows: DataFrame) -> DataFrame:
-        by_unit = rows.repartition("unit").sortWithinPartitions("unit")
-        return by_unit.mapInArrow(partial(_merge_rows, n_units), NEIGHBOUR_SCHEMA)
-
-    following = spool(merged(partial_rows))
-    preceding = merged(following.mapInArrow(partial(_transpose, n_units), NEIGHBOUR_SCHEMA))
-    sides = following.withColumn("side", F.lit(0)).unionByName(preceding.withColumn("side", F.lit(1)))
-    teams = sides.withColumn("team", F.col("unit") % N_TEAMS).repartition("team")
-    return spool(teams.groupBy("team").agg(F.collect_list(F.struct(*sides.columns)).alias("rows")))
+    # A reader holds a whole file's rows at once, so each file gets only a few dozen teams.
+    n_files = max(_n_teams(n_units) // 32, partial_rows.sparkSession.sparkContext.defaultParallelism)
+    by_team = partial_rows.repartition(n_files, "team").sortWithinPartitions("team")
+    return spool(by_team.mapInArrow(partial(_merge_rows, n_units), CONTEXT_SCHEMA))
 
 
 def cluster_units(contexts: DataFrame, n_units: int, n_classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
@@ -60,13 +58,13 @@ def cluster_units(contexts: DataFrame, n_units: int, n_classes: int, passes: int
 
     Units start in one class, except for the first few, which should be the most frequent and get one each.
     """
-    classes = np.minimum(np.arange(n_units), n_classes - 1)
+    classes = np.minimum(np.arange(n_units), n_classes - 1).astype(np.min_scalar_type(n_classes))
     transitions = _class_bigrams(contexts, classes, n_classes)
     best = classes, transitions
     for turn in range(passes):
         moves = (
             contexts.where(F.col("team") % 2 == turn % 2)
-            .mapInArrow(partial(_exchange, classes, transitions), "unit long, class long")
+            .mapInArrow(partial(_exchange, classes, transitions), "unit int, class int")
             .toArrow()
         )
         classes = classes.copy()
@@ -91,46 +89,59 @@ def _class_bigrams(contexts: DataFrame, classes: np.ndarray, n_classes: int) ->
     return from_lists(parts["counts"])[0].reshape(-1, n_classes, n_classes).sum(axis=0)
 
 
+def _n_teams(n_units: int) -> int:
+    return max(MIN_TEAMS, 2 * -(-n_units // (2 * TEAM_UNITS)))
+
+
+def _pack(cells: np.ndarray, counts: np.ndarray, n_units: int) -> pa.RecordBatch:
+    """Sorted, distinct ``(team * _LINES + line) * n_units + neighbour`` codes as rows of ``CONTEXT_SCHEMA``."""
+    lines, neighbours = np.divmod(cells, n_units)
+    teams, lines = np.divmod(lines, _LINES)
+    cuts = np.flatnonzero(np.diff(teams)) + 1
+    return pa.record_batch(
+        {
+            "team": teams[np.append(0, cuts)].astype(np.int32),
+            "lengths": [np.bincount(part).astype(np.int32).tobytes() for part in np.split(lines, cuts)],
+            "neighbours": [part.tobytes() for part in np.split(neighbours.astype(np.int32), cuts)],
+            "counts": [part.astype(np.min_scalar_type(part.max())).tobytes() for part in np.split(counts, cuts)],
+        }
+    )
+
+
+def _unpack(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """Per row: its team, and the line, neighbour and count of each of its bigrams."""
+    for team, *packed in zip(*rows.columns):
+        lengths, neighbours, counts = (value.as_buffer() for value in packed)
+        lines = segment_ids(np.frombuffer(lengths, np.int32))
+        counts = np.frombuffer(counts, f"u{len(counts) // len(lines)}").astype(np.int64)
+        yield team.as_py(), lines, np.frombuffer(neighbours, np.int32), counts
+
+
 def _merge_rows(n_units: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    # Rows come sorted by unit; the counts of a few dozen units at a time are added up in a dense table.
-    banded = (batch.append_column("band", pa.array(batch["unit"].to_numpy() // 64)) for batch in batches)
-    table = np.zeros((64, n_units), np.int64)
-    for (band,), pieces in groupby(key_runs(banded, ["band"]), itemgetter(0)):
-        touched = np.zeros(len(table), bool)
+    # Rows come sorted by team, and are added to the team's sums a batch at a time.
+    for _, pieces in groupby(key_runs(batches, ["team"]), itemgetter(0)):
+        cells = counts = np.empty(0, np.int64)
         for _, piece in pieces:
-            (neighbours, bounds), lines = from_lists(piece["neighbours"]), piece["unit"].to_numpy() % len(table)
-            touched[lines] = True
-            np.add.at(
-                table.ravel(), lines.repeat(np.diff(bounds)) * n_units + neighbours, from_lists(piece["counts"])[0]
-            )
-        lines, filled = np.flatnonzero(touched), table[touched]
-        rows, neighbours = np.nonzero(filled)
-        pairs = (band * len(table) + lines[rows]) * n_units + neighbours
-        yield neighbour_rows(pairs, filled[rows, neighbours], n_units)
-        table[touched] = 0
-
-
-def _transpose(n_units: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256)):
-        neighbours, bounds = from_lists(piece["neighbours"])
-        pairs = neighbours.astype(np.int64) * n_units + piece["unit"].to_numpy().repeat(np.diff(bounds))
-        order = np.argsort(pairs)
-        yield neighbour_rows(pairs[order], from_lists(piece["counts"])[0][order], n_units)
+            added = [((team * _LINES + lines) * n_units + seen, n) for team, lines, seen, n in _unpack(piece)]
+            cells, counts = map(np.concatenate, zip((cells, counts), *added))
+            order = np.argsort(cells)
+            starts = np.flatnonzero(np.diff(cells[order], prepend=-1))
+            cells, counts = cells[order[starts]], segment_sums(counts[order], np.append(starts, len(order)))
+        yield _pack(cells, counts, n_units)
 
 
 def _teams(
     batches: Iterable[pa.RecordBatch], classes: np.ndarray, n_classes: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Per team: its units, their counts by (side, unit, neighbouring class), and their counts with one another."""
-    for rows in (team.values for batch in batches for team in batch["rows"]):
-        units, lines = np.unique(rows.field("unit").to_numpy(), return_inverse=True)
-        (neighbours, bounds), counts = from_lists(rows.field("neighbours")), from_lists(rows.field("counts"))[0]
-        lines = (rows.field("side").to_numpy() * len(units) + lines)[segment_ids(np.diff(bounds))]
-        by_class = np.bincount(lines * n_classes + classes[neighbours], counts, 2 * len(units) * n_classes)
-        inner = (lines < len(units)) & (neighbours % N_TEAMS == units[0] % N_TEAMS)
+    n_teams = _n_teams(len(classes))
+    for team, lines, neighbours, counts in (row for batch in batches for row in _unpack(batch)):
+        units = np.arange(team, len(classes), n_teams)
+        by_class = np.bincount(lines * n_classes + classes[neighbours], counts, _LINES * n_classes)
+        inner = np.flatnonzero(neighbours[: np.searchsorted(lines, TEAM_UNITS)] % n_teams == team)
         among = np.zeros((len(units), len(units)))
-        among[lines[inner], np.searchsorted(units, neighbours[inner])] = counts[inner]
-        yield units, by_class.reshape(2, len(units), n_classes), among
+        among[lines[inner], neighbours[inner] // n_teams] = counts[inner]
+        yield units, by_class.reshape(2, TEAM_UNITS, n_classes)[:, : len(units)], among
 
 
 def _count_classes(classes: np.ndarray, n_classes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,13 +157,15 @@ def _exchange(
 ) -> Iterator[pa.RecordBatch]:
     for units, (following, preceding), among in _teams(batches, classes, len(transitions)):
         table, chosen = transitions.copy(), classes[units]
-        for line in np.flatnonzero(units != BOUNDARY):
-            old = chosen[line]
+        for line in np.flatnonzero((units != BOUNDARY) & following.any(axis=1)):
+            old = int(chosen[line])
             chosen[line] = new = _move(table, old, following[line].copy(), preceding[line].copy(), among[line, line])
-            for seen, counts in ((following, among[:, line]), (preceding, among[line])):
-                seen[:, old] -= counts
-                seen[:, new] += counts
-        yield pa.record_batch({"unit": units.astype(np.int64), "class": chosen})
+            if new != old:
+                for seen, counts in ((following, among[:, line]), (preceding, among[line])):
+                    seen[:, old] -= counts
+                    seen[:, new] += counts
+        moved = chosen != classes[units]
+        yield pa.record_batch({"unit": units[moved].astype(np.int32), "class": chosen[moved].astype(np.int32)})
 
 
 def _move(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, repeats: float) -> int:
@@ -164,16 +177,22 @@ def _move(table: np.ndarray, old: int, after: np.ndarray, before: np.ndarray, re
     after[old] -= repeats
     before[old] -= repeats
 
-    def add(target: int, sign: int) -> None:
-        table[target] += sign * after
-        table[:, target] += sign * before
-        table[target, target] += sign * repeats
-
-    add(old, -1)
-    now, sizes, own = _n_log_n(table), table.sum(axis=1), table.diagonal()
-    gains = _n_log_n(table + after) - now + (_n_log_n(table + before[:, None]) - now).T
-    np.fill_diagonal(gains, _n_log_n(own + after + before + repeats) - _n_log_n(own))
-    gains = gains.sum(axis=1) - 2 * (_n_log_n(sizes + total) - _n_log_n(sizes))
-    new = 1 + int(gains[1:].argmax())
-    add(new, 1)
+    table[old] -= after
+    table[:, old] -= before
+    table[old, old] -= repeats
+
+    # Column ``c`` holds the counts that joining class ``c`` would raise. Most units meet only a few classes.
+    later, earlier = after.nonzero()[0], before.nonzero()[0]
+    now = np.concatenate([table.T[later], table[earlier], table.diagonal()[None], table.sum(axis=1)[None]])
+    raised = now + np.concatenate([after[later], before[earlier], (repeats, total)])[:, None]
+    raised[-2] += after + before
+    gains = _n_log_n(raised) - _n_log_n(now)
+    # The class's count with itself has its own line.
+    gains[np.arange(len(gains) - 2), np.concatenate([later, earlier])] = 0
+    gains[-1] *= -2
+    new = 1 + int(gains.sum(axis=0)[1:].argmax())
+
+    table[new] += after
+    table[:, new] += before
+    table[new, new] += repeats
     return new

@@ -65,6 +65,24 @@ def test_scores_equal_a_plain_count_with_most_words_joined_in(spark):
         assert row.score == pytest.approx(sum(math.log10(probability(*pair)) for pair in pairwise([END, *tokens])))
 
 
+def test_thousands_of_words_with_one_ending_are_classed_by_their_own_contexts(spark):
+    nouns, verbs = ([f"{part}{n}ing" for n in range(2500)] for part in ("noun", "verb"))
+    texts = [f"the {noun} sleeps" for noun in nouns] + [f"we {verb} it" for verb in verbs]
+    model = ClassBigramModel.fit(documents(spark, enumerate([*texts * 5, "the oneing sleeps", "we twoing it"])), 8)
+    assert not {class_of(model, noun) for noun in nouns} & {class_of(model, verb) for verb in verbs}
+    assert class_of(model, "oneing") == class_of(model, "twoing") == class_of(model, "unseening")
+
+
+def test_words_keep_their_own_classes_when_they_are_not_broadcast(spark):
+    texts = [*sentences(100), "again " * 300, "once noun1 only", None]
+    training, scored = (documents(spark, enumerate(part)) for part in (texts, [*texts, "never seen noun1 again"]))
+    listed, joined = (
+        ClassBigramModel.fit(training, n_classes=5, passes=2, broadcast_words=n).scores(scored).sort("doc_id").collect()
+        for n in (100, 3)
+    )
+    assert [tuple(row) for row in joined] == [pytest.approx(tuple(row)) for row in listed]
+
+
 def test_a_model_of_no_text_knows_nothing_but_still_scores(spark):
     model = ClassBigramModel.fit(documents(spark, []), passes=1)
     row = model.scores(documents(spark, [(1, "two words")])).first()
