@@ -6,6 +6,9 @@ inherits from the licence file of its nearest ancestor directory.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import groupby
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,13 +16,22 @@ from kerbside.llm.license_notices import FALLBACK_LICENSES, standard_notices
 from kerbside.operators.salting import Salts, salted_join
 from kerbside.sources.scratch import spool
 
-# Only lines with one of these are taken for notices, wherever in the text they stand.
-CUES = ("licen", "copyright", "rights reserved", "permission", "redistribut", "warrant", "public domain", "cc by")
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[sc]e|copying)(-[\w.\-]+|\.(txt|md|rst|lesser))?$"
 # What a licence file that matches no template passes on. It still hides the licences further up.
 UNRECOGNISED = "NOASSERTION"
-# A header runs on over this many lines without a cue.
+# A notice in plain text may have several paragraphs, so lines with these words are also matched together, across
+# gaps of so many lines. That only adds passages: no text needs one of the words to be matched.
+HEADER_WORDS = r"(?:licen|copyright|rights reserved|permission|redistribut|warrant|public domain|cc by)"
 HEADER_GAP_LINES = 4
+# A line without words, such as an empty one or a bare comment sign, ends a paragraph.
+PARAGRAPH_BREAK = r"\n[^\p{L}\d\n]*+\n"
+COMMENT_BLOCK = (
+    r'(?s)/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z)|(?<![^\n])(?:[ \t]*+(?://|--|[#;%*!])[^\n]*+\n?)++'
+)
+# In prose, a lone word states no licence by merely being spelt like one, as the German sentence "Mit." is.
+LONE_WORD = rf"\A[^\p{{L}}\d]*+(?!\p{{L}}*?{HEADER_WORDS})\p{{L}}*+[^\p{{L}}\d]*+\z"
+# The share of files that tells which terms are common. It affects speed only.
+CUE_SAMPLE = 0.01
 MIN_COSINE = 0.55
 BROADCAST_POSTINGS = 500_000
 
@@ -38,13 +50,16 @@ def scan_licenses(files: DataFrame, templates: DataFrame, min_cosine: float = MI
     their result, null ids included. Other columns are ignored.
     """
     named = files.select("doc_id", "path", F.xxhash64("doc_id", "path").alias("file"), F.lower("text").alias("text"))
+    weights, n_templates = _template_weights(templates)
+    cue = _cue_pattern(_cues(weights, templates, named, min_cosine))
     notices = F.explode(_notices(F.col("text"), _is_license_file())).alias("text")
     passages = spool(
-        named.where(_is_license_file() | _has_cue(F.col("text")))
+        named.where(_has_cue(cue))
         .select("doc_id", "file", notices)
+        .where(_has_cue(cue))
         .withColumn("passage", F.xxhash64("text"))
     )
-    matches = _match(passages.select("passage", "text"), templates).where(F.col("cosine") >= min_cosine)
+    matches = _match(passages.select("passage", "text"), weights, n_templates).where(F.col("cosine") >= min_cosine)
     strongest = F.min(_claim(F.col("license"), F.col("cosine"))).alias("own")
     stated = salted_join(passages, spool(matches), ["passage"], ["file"]).groupBy("file").agg(strongest)
 
@@ -85,54 +100,98 @@ def _own_claim() -> Column:
     return F.coalesce("own", F.when(_is_license_file(), _claim(F.lit(UNRECOGNISED), F.lit(None).cast("double"))))
 
 
-def _has_cue(text: Column) -> Column:
-    # Byte searches are several times faster than one pattern; the array has ``text`` evaluated once for them all.
-    return F.exists(F.array(text), lambda bound: F.greatest(*(bound.contains(cue) for cue in CUES)))
+def _one_spelling(text: str) -> Column:
+    return F.replace(text, F.lit("licence"), F.lit("license"))
+
+
+def _cues(weights: DataFrame, templates: DataFrame, files: DataFrame, min_cosine: float) -> list[str]:
+    """Terms of the templates, of which a passage must hold one to reach ``min_cosine``.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage shares. Each template
+    leaves out its commonest terms for as long as their part stays below the threshold, so no match is lost.
+    """
+    seen = _term_counts(files.sample(CUE_SAMPLE, seed=0)).withColumnRenamed("frequency", "seen")
+    commonest_first = Window.partitionBy("license", "template").orderBy(F.desc("seen"), F.length("words"), "words")
+    cues = (
+        weights.join(_terms(templates).distinct(), "term")
+        .join(seen, "term", "left")
+        .withColumn("reach", F.sqrt(F.sum(F.pow("unit_weight", 2)).over(commonest_first)))
+        .where(F.col("reach") >= min_cosine - 1e-6)
+    )
+    return sorted(words for (words,) in cues.select("words").distinct().collect())
+
+
+def _cue_pattern(cues: Sequence[str]) -> str:
+    """Finds the sorted ``cues`` as whole words, whatever spacing or signs stand between the two of a pair."""
+
+    # Branching letter by letter keeps the search about as fast for many cues as for a few.
+    def branches(tails: Sequence[str], last: str) -> str:
+        options = []
+        for letter, group in groupby(tails, lambda tail: tail[:1]):
+            if letter:
+                step = r"[^\p{L}\d]*+" if letter == " " else letter.replace(".", r"\.")
+                options.append(step + branches([tail[1:] for tail in group], letter))
+            else:
+                options.append(r"(?!\d)" if last.isdigit() else r"(?!\p{L})")
+        return options[0] if len(options) == 1 else f"(?:{'|'.join(options)})"
+
+    return r"(?:(?<!\p{L})|(?=\d))" + branches(cues, "") if cues else "(?!)"
+
+
+def _has_cue(pattern: str) -> Column:
+    return _one_spelling("text").rlike(pattern)
 
 
 def _notices(text: Column, is_license_file: Column) -> Column:
-    """The passages to match: each sentence with a cue, each header that such lines span, and a licence file whole."""
-    cue = f"(?:{'|'.join(CUES)})"
-    sentences = F.filter(F.split(text, r"\n|(?<=[.!?]) (?=\p{L})"), _has_cue)
-    next_cued_line = rf"(?:\n[^\n]*+){{0,{HEADER_GAP_LINES}}}?\n(?=[^\n]*?{cue})[^\n]*+"
-    header = rf"(?<![^\n])(?=[^\n]*?{cue})[^\n]*+(?:{next_cued_line})*+"
+    """The passages to match: sentences within and across lines, paragraphs, comments, headers, a licence file whole."""
+    breaks = (r"\n|(?<=[.!?]) (?=\p{L})", rf"{PARAGRAPH_BREAK}|(?<=[.!?])\s++(?!\d)", PARAGRAPH_BREAK)
+    prose = F.filter(F.concat(*[F.split(text, between) for between in breaks]), lambda part: ~part.rlike(LONE_WORD))
+    header_line = rf"(?=[^\n]*?{HEADER_WORDS})[^\n]*+"
+    header = rf"(?<![^\n]){header_line}(?:(?:\n[^\n]*+){{0,{HEADER_GAP_LINES}}}?\n{header_line})*+"
+    blocks = [F.regexp_extract_all(text, F.lit(block), 0) for block in (COMMENT_BLOCK, header)]
     # A title often has its version on the next line.
     titled = r"\A\s*+[^\n]*+(?:\n[^\n]*+)?"
     whole = F.when(is_license_file, F.array(text, F.regexp_extract(text, titled, 0))).otherwise(F.array())
-    return F.array_distinct(F.concat(sentences, F.regexp_extract_all(text, F.lit(header), 0), whole))
+    return F.array_distinct(F.concat(prose, *blocks, whole))
 
 
-def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
-    """Sublinear ``frequency`` of each word and pair of neighbouring words. A version number is one word."""
+def _terms(texts: DataFrame, *keys: str) -> DataFrame:
+    """Each word and pair of neighbouring ``words``, with its hash as ``term``. A version number is one word."""
     words = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(r"\d++(?:\.\d++)?|\p{L}++"), 0).alias("w"))
     pairs = "zip_with(w, slice(w, 2, size(w)), (a, b) -> concat(a, ' ', b))"
     return (
-        words.select(*keys, F.explode(F.expr(f"concat(w, array_compact({pairs}))")).alias("term"))
-        .groupBy(*keys, F.xxhash64(F.replace("term", F.lit("licence"), F.lit("license"))).alias("term"))
-        .agg((1 + F.log(F.count("*"))).alias("frequency"))
+        words.select(*keys, F.explode(F.expr(f"concat(w, array_compact({pairs}))")).alias("words"))
+        .withColumn("words", _one_spelling("words"))
+        .withColumn("term", F.xxhash64("words"))
     )
 
 
-def _match(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``cosine`` of each passage with each template that it shares a term with.
+def _term_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """Sublinear ``frequency`` of each term."""
+    return _terms(texts, *keys).groupBy(*keys, "term").agg((1 + F.log(F.count("*"))).alias("frequency"))
+
 
-    Terms weigh by how few templates hold them, so a term of none weighs most and counts against every match.
-    """
+def _weight(n_templates: int) -> Column:
+    """Terms weigh by how few templates hold them, so a term of none weighs most and counts against every match."""
+    return F.col("frequency") * (1 + F.log((1 + n_templates) / (1 + F.coalesce("n_holders", F.lit(0)))))
+
+
+def _template_weights(templates: DataFrame) -> tuple[DataFrame, int]:
+    """Each term's ``unit_weight`` in each template that holds it, and the number of templates."""
     numbered = templates.select("license", "text", F.xxhash64("text").alias("template")).dropna().distinct()
     counts = spool(_term_counts(numbered, "license", "template"))
     n_templates = counts.select("license", "template").distinct().count()
-    weight = F.col("frequency") * (1 + F.log((1 + n_templates) / (1 + F.coalesce("n_holders", F.lit(0)))))
-
+    weight = _weight(n_templates)
     holders = counts.groupBy("term").agg(F.count("*").alias("n_holders"))
-    weighted = counts.join(holders, "term").withColumn("template_weight", weight)
-    lengths = weighted.groupBy("license", "template").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
-    entry = F.struct("license", "template", (F.col("template_weight") / F.col("length")).alias("unit_weight"))
-    postings = (
-        weighted.join(lengths, ["license", "template"])
-        .groupBy("term", "n_holders")
-        .agg(F.collect_list(entry).alias("entries"))
-    )
-    if counts.count() <= BROADCAST_POSTINGS:
+    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("license", "template")))
+    return spool(counts.join(holders, "term").withColumn("unit_weight", weight / length)), n_templates
+
+
+def _match(passages: DataFrame, weights: DataFrame, n_templates: int) -> DataFrame:
+    """The ``cosine`` of each passage with each template that it shares a term with."""
+    weight, entry = _weight(n_templates), F.struct("license", "template", "unit_weight")
+    postings = weights.groupBy("term", "n_holders").agg(F.collect_list(entry).alias("entries"))
+    if weights.count() <= BROADCAST_POSTINGS:
         postings = F.broadcast(postings)
 
     terms = _term_counts(passages.distinct().repartition("passage"), "passage").join(postings, "term", "left")

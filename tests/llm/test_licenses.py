@@ -48,6 +48,34 @@ def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(spark)
     assert [row.stated_in for row in found if row.path == "a/lib/util.py"] == [6]
 
 
+def test_notices_are_found_without_the_usual_words_and_however_they_are_wrapped(spark):
+    code = "int total = first + second;\n" * 50
+    cases = [
+        (header("Unlicense").replace("public domain", "public\ndomain"), "Unlicense", 1),
+        ("CC-BY-SA-4.0", "CC-BY-SA-4.0", 0.89),
+        ("Creative Commons Attribution-ShareAlike 4.0 International", "CC-BY-SA-4.0", 0.88),
+        (f"{code}\n{textwrap.fill(header('MPL-2.0'), 24)}\n\n{code}", "MPL-2.0", 1),
+        (f"{code}{textwrap.indent(textwrap.fill(header('MPL-2.0'), 24), '// ')}\n{code}", "MPL-2.0", 1),
+        (f"{code}/* All\r\n * rights\r\n * reserved */\n{code}", "LicenseRef-All-Rights-Reserved", 1),
+    ]
+    files = documents(spark, [(n, f"{n}.c", text) for n, (text, *_) in enumerate(cases)], FILES)
+    found = scan_licenses(files, standard_templates(spark)).orderBy("doc_id").collect()
+    expected = [(name, pytest.approx(cosine, abs=0.01)) for _, name, cosine in cases]
+    assert [(row.license, row.cosine) for row in found] == expected
+
+
+def test_a_lone_word_names_a_licence_in_a_comment_or_licence_file_but_not_in_prose(spark):
+    rows = [(1, "a/x.txt", "Mit oder ohne Milch?\n\nMit."), (2, "a/x.py", "# MIT\nprint(1)"), (3, "b/LICENSE", "MIT")]
+    found = scan_licenses(documents(spark, rows, FILES), standard_templates(spark)).orderBy("doc_id").collect()
+    assert [row.license for row in found] == [None, "MIT", "MIT"]
+
+
+def test_any_template_is_found_by_its_own_words(spark):
+    templates = documents(spark, [("Beer", "Buy me a beer in return.")], "license string, text string")
+    files = documents(spark, [(1, "a.py", "# Buy me a\n# beer in return\nprint(1)")], FILES)
+    assert scan_licenses(files, templates).select("license", "cosine").collect() == [("Beer", 1)]
+
+
 def test_the_cosine_equals_a_plain_computation_and_ties_go_to_the_first_name(spark):
     templates = [("b", "permission to copy"), ("a", "permission to copy"), ("c", "no permission to sell"), ("d", None)]
     notice = "permission to copy and to copy again"
