@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,6 +49,29 @@ class Commit:
     def partitions(self) -> list[str]:
         return sorted(filter(None, self.live))
 
+    def as_marker(self) -> dict[str, Any]:
+        """Successive commits are stored as ``[first, last]``, so a run of appends does not lengthen the marker."""
+        return vars(self) | {"live": {value: _as_runs(numbers) for value, numbers in self.live.items()}}
+
+    @classmethod
+    def from_marker(cls, marker: dict[str, Any]) -> Commit:
+        return cls(**marker | {"live": {value: _from_runs(runs) for value, runs in marker["live"].items()}})
+
+
+def _as_runs(numbers: Iterable[int]) -> list[list[int]]:
+    runs = []
+    for number in numbers:
+        if runs and runs[-1][1] == number - 1:
+            runs[-1][1] = number
+        else:
+            runs.append([number, number])
+    return runs
+
+
+def _from_runs(runs: Iterable[list[int] | int]) -> list[int]:
+    """Markers may also list commits one by one."""
+    return [number for run in runs for number in ([run] if isinstance(run, int) else range(run[0], run[1] + 1))]
+
 
 def _values_in(names: Iterable[str], column: str) -> list[str]:
     return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
@@ -98,7 +121,7 @@ class Table:
         for number in range(self._newest_folder() if as_of is None else as_of, 0, -1):
             marker = f"{COMMIT}={number}/{MARKER}"
             if number != self._last_read.number and self.folder.exists(marker):
-                self._last_read = Commit(**self.folder.read_marker(marker))
+                self._last_read = Commit.from_marker(self.folder.read_marker(marker))
             if number == self._last_read.number:
                 return self._last_read
         return Commit()
@@ -237,5 +260,5 @@ class Table:
         self._finish(commit)
 
     def _finish(self, commit: Commit) -> None:
-        self.folder.write_marker(f"{COMMIT}={commit.number}/{MARKER}", asdict(commit))
+        self.folder.write_marker(f"{COMMIT}={commit.number}/{MARKER}", commit.as_marker())
         self._last_read = commit

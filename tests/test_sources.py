@@ -11,7 +11,7 @@ from kerbside import Inputs, Table
 from kerbside.ingest import network, snapshots
 from kerbside.sources import files, scratch
 from kerbside.sources.summaries import summary_table
-from kerbside.sources.tables import BUCKETS_SETTING
+from kerbside.sources.tables import BUCKETS_SETTING, Commit
 from tests import building as b
 
 SCHEMA = "key string, value int, day int"
@@ -89,6 +89,17 @@ def test_compaction_disturbs_neither_readers_followers_nor_a_load_made_meanwhile
     assert b.rows_of(table.appended_between(2, table.version())) == [("a", 2, 1), ("b", 3, 1)]
 
 
+def test_a_run_of_appends_does_not_lengthen_the_marker(spark, table, rows):
+    for number in range(4):
+        table.append(rows(("a", number, 1)))
+    assert len({marker.stat().st_size for marker in Path(table.folder.path).glob("commit=*/_COMMITTED")}) == 1
+    table.append(rows(("b", 4, 2)))
+    table.append(rows(("a", 5, 1)))
+    last = Table(spark, table.folder.path).last_commit()
+    assert last.live == {"1": [1, 2, 3, 4, 6], "2": [5]}
+    assert Commit.from_marker(vars(last)) == last
+
+
 def test_the_first_write_fixes_the_number_of_buckets(spark, tmp_path, rows):
     def opened(buckets):
         return Table.bucketed(
