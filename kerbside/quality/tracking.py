@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbside.functions.clock import SECOND, micros, micros_between, time_bucket
+from kerbside.functions.clock import SECOND, micros, shifted, time_bucket
 from kerbside.functions.stats import share
-from kerbside.models.tracking import COSTS, ETAS, PREVIOUS, align_queues, merge_queues, queues_from_raw
-from kerbside.operators.salting import Salts
-from kerbside.rules import SERIES
+from kerbside.models.tracking import COSTS, ETAS, merge_queues, queues_from_raw
+from kerbside.operators.joins import join_null_safe
+from kerbside.quality.peers import SUMS, TOTALS_SCHEMA, collector_totals
 from kerbside.sources.scratch import spool
 
 # A shift is doubtful if another costs at most this many seconds more, and forced if it costs more than this itself.
@@ -22,6 +24,8 @@ SIMULTANEOUS = timedelta(minutes=1)
 DISAGREEMENT_SECONDS = 60
 # A bus can leave the queue between two polls if it was due within this of them.
 DUE_WITHIN = timedelta(minutes=2)
+# A stop's polls are compared span by span, each so many times as long as two simultaneous polls may be apart.
+SPAN_REACHES = 30
 
 
 def tracking_confidence(tracked: DataFrame) -> DataFrame:
@@ -49,54 +53,61 @@ def collector_agreement(raw: DataFrame, within: timedelta = SIMULTANEOUS) -> Dat
     ``disagreement_share``. Only a bus that was due between the two polls may have left the queue: one that is
     long gone and still shown is a disagreement. ``overdue_share`` tells which of just two collectors is behind.
 
-    Every two polls of a series that are at most ``within`` apart are compared. The pairs are added up as the join
-    makes them, and those of a crowded interval are dealt over several tasks.
+    Every two polls of a series that are at most ``within`` apart count, but no pairs are listed: polls that show the
+    same queue are met together (:mod:`kerbside.quality.peers`), and a collector's peers travel as bitmaps.
     """
-    keys = [*SERIES, "interval"]
-    queues = merge_queues(queues_from_raw(raw, "collector_id"), "collector_id")
-    polls = spool(queues.select(*SERIES, "collector_id", "polled_at", *ETAS))
-    polls = polls.withColumn("interval", time_bucket("polled_at", micros(within)))
-    # The later poll of a pair lies in the earlier one's interval or in the next.
-    peers = polls.select(
-        *SERIES,
-        F.explode(F.array("interval", F.col("interval") + 1)).alias("interval"),
-        F.col("collector_id").alias("peer_id"),
-        *[F.col(old).alias(new) for new, old in PREVIOUS.items()],
-    )
-    apart = micros_between("prev_polled_at", "polled_at")
-    peer_is_first = (apart > 0) | ((apart == 0) & (F.col("peer_id") < F.col("collector_id")))
-    pairs = align_queues(
-        Salts.measure(peers, keys, F.count("*").over(Window.partitionBy(*keys)))
-        .join(polls, peers, ["polled_at", "collector_id"], null_safe=True)
-        .where((F.col("collector_id") != F.col("peer_id")) & peer_is_first & (apart <= micros(within)))
-    )
+    limits = micros(within), micros(DUE_WITHIN), DISAGREEMENT_SECONDS * SECOND
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from collector_totals(pa.Table.from_batches(batches), *limits)
 
-    slack = micros(DUE_WITHIN)
-    could_leave = [
-        F.coalesce(micros_between("prev_polled_at", f"prev_{eta}").between(-slack, apart + slack), F.lit(True))
-        for eta in ETAS
-    ]
-    difference = F.least(
-        "cost_0", F.when(could_leave[0], F.col("cost_1")), F.when(could_leave[0] & could_leave[1], F.col("cost_2"))
-    )
-    sides = [
-        F.struct(
-            F.col(own).alias("collector_id"),
-            F.col(other).alias("peer_id"),
-            (micros_between(f"{prefix}eta_1", f"{prefix}polled_at") > slack).alias("is_overdue"),
-        )
-        for own, other, prefix in (("collector_id", "peer_id", ""), ("peer_id", "collector_id", "prev_"))
-    ]
     return (
-        pairs.select(difference.alias("difference"), apart.alias("apart"), F.inline(F.array(*sides)))
-        .where("difference IS NOT NULL")
+        _polls_by_span(raw, within)
+        .groupBy("bus_stop_code", "span")
+        .applyInArrow(compare, TOTALS_SCHEMA)
+        .select("collector_id", *SUMS, F.posexplode("peers").alias("nth", "block", "bits"))
+        .groupBy("collector_id", "block")
+        .agg(
+            F.bitmap_count(F.bitmap_or_agg("bits")).alias("n_peers"),
+            *[F.expr(f"sum(if(nth = 0, {name}, 0)) AS {name}") for name in SUMS],
+        )
         .groupBy("collector_id")
         .agg(
-            F.count("*").alias("n_compared"),
-            F.count_distinct("peer_id").alias("n_peers"),
-            F.avg(F.col("apart") / SECOND).alias("mean_seconds_apart"),
-            F.avg("difference").alias("mean_difference_seconds"),
-            share(F.col("difference") > DISAGREEMENT_SECONDS).alias("disagreement_share"),
-            share(F.col("is_overdue")).alias("overdue_share"),
+            F.expr("bigint(sum(n_compared)) AS n_compared"),
+            F.expr("sum(n_peers) AS n_peers"),
+            F.expr(f"sum(apart) / {SECOND} / sum(n_compared) AS mean_seconds_apart"),
+            F.expr(f"sum(sixfold_difference) / {6 * SECOND} / sum(n_compared) AS mean_difference_seconds"),
+            F.expr("sum(n_disagreeing) / sum(n_compared) AS disagreement_share"),
+            F.expr("try_divide(sum(n_overdue), sum(n_with_first_bus)) AS overdue_share"),
+        )
+    )
+
+
+def _polls_by_span(raw: DataFrame, within: timedelta) -> DataFrame:
+    """The queues in or ``within`` reach of each span of time in which several collectors polled a stop."""
+    keys, width = ["bus_stop_code", "span"], SPAN_REACHES * micros(within)
+    raw = raw.dropna(subset=["collector_id", "polled_at"])
+    spans = F.explode(F.sequence(*[time_bucket(shifted("polled_at", by), width) for by in (-within, within)]))
+    shared = spool(
+        raw.withColumn("span", spans)
+        .groupBy(*keys)
+        .agg(F.expr("min(collector_id) < max(collector_id) AS is_shared"))
+        .where("is_shared")
+    )
+    # Consecutive numbers keep the bitmaps short, whatever the ids are.
+    numbers = spool(raw.select("collector_id").distinct().withColumn("number", F.monotonically_increasing_id()))
+    queues = join_null_safe(queues_from_raw(raw, "collector_id").withColumn("span", spans), shared, keys, "left_semi")
+    origin = F.col("span") * width - micros(within)
+    return (
+        merge_queues(queues, "collector_id", "span")
+        .join(numbers, "collector_id")
+        .select(
+            *keys,
+            "service_no",
+            "collector_id",
+            "number",
+            (time_bucket("polled_at", width) == F.col("span")).alias("is_own"),
+            (F.unix_micros("polled_at") - origin).alias("at"),
+            *[(F.unix_micros(eta) - origin).cast("double").alias(eta) for eta in ETAS],
         )
     )
