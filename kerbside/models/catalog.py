@@ -88,7 +88,7 @@ class Models:
         if is_hub is None:
             return []
         parts = [(~is_hub, self._like()), (is_hub, self._like())]
-        for (stops, part), slices in zip(parts, (TimeSlices(), self.slices)):
+        for (stops, part), slices in zip(parts, (self.slices.uncut(), self.slices)):
             part._parts, part.slices, part.queues = [], slices, self.queues.where(stops)
             for name in list(self._stored):
                 part.use(name, self[name].where(stops) if name in BY_STOP else self[name])

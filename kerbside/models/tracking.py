@@ -4,8 +4,8 @@ Each poll shows a queue of up to three buses per stop and service (a *series*).
 between polls, so sliding the new queue along the old one reveals how many buses left the front (the *shift*).
 Counting the departures numbers every bus of a *session*, which is a run of polls that could all be aligned.
 
-Rows are shuffled once, by series. The series of busy stops are also cut into time slices: each slice is
-numbered as if it stood alone, and offsets worked out from one summary row per slice join the pieces.
+Rows are shuffled once, by series, into as many tasks as the polls need. The series of busy stops are also cut into
+time slices: each is numbered as if it stood alone, and offsets from one summary row per slice join the pieces.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from kerbside.models.staging import explode_services
 from kerbside.operators.joins import join_null_safe
 from kerbside.operators.ordered import with_neighbours
 from kerbside.operators.slices import TimeSlices
+from kerbside.operators.tasks import spread
 from kerbside.rules import MAX_POLL_GAP, SERIES
 from kerbside.sources.scratch import checkpoint, spool
 
@@ -43,6 +44,14 @@ OBSERVATION_INPUT = (*QUEUE_COLUMNS, "next_polled_at", "session_no", "buses_gone
 
 CALL_ID = "concat(bus_stop_code, '|', service_no, '|', session_no, '|', bus_index) AS call_id"
 
+# A usual poll shows about so many buses. This only sizes tasks.
+BUSES_PER_POLL = 8
+
+
+def spread_feed(rows: DataFrame, slices: TimeSlices, *keys: str) -> DataFrame:
+    """Partition rows that stem from the polls which ``slices`` measured, over more tasks the more polls there are."""
+    return spread(rows, slices.n_rows * BUSES_PER_POLL, *keys)
+
 
 def queues_from_raw(raw: DataFrame, *also: str, positions: bool = False) -> DataFrame:
     """One queue per listed service, read straight from the JSON: a third of the rows that staging makes.
@@ -92,7 +101,8 @@ def merge_queues(queues: DataFrame, *also_by: str) -> DataFrame:
 
 def int_bus_polls(queues: DataFrame, slices: TimeSlices) -> DataFrame:
     """Each poll's queue beside the previous poll's, across any gap."""
-    polls = merge_queues(queues if slices else queues.repartition(*SERIES))
+    unit = [*SERIES, "polled_at"] if slices else SERIES
+    polls = merge_queues(spread_feed(queues, slices, *unit))
     linked = with_neighbours(polls, SERIES, ["polled_at"], slices.of("polled_at"), PREVIOUS, FOLLOWING)
     return linked.select(*POLL_COLUMNS)
 
@@ -129,7 +139,7 @@ def track(queues: DataFrame, slices: TimeSlices, max_gap: timedelta = MAX_POLL_G
     if slices:
         queues = queues.withColumn("slice", slices.of("polled_at"))
     unit = [*SERIES, *cut]
-    polls = merge_queues(queues.repartition(*unit), *cut)
+    polls = merge_queues(spread_feed(queues, slices, *unit), *cut)
     aligned = align_queues(with_neighbours(polls, unit, ["polled_at"], None, PREVIOUS, FOLLOWING), max_gap)
     so_far = _so_far(unit)
     counted = aligned.withColumns(

@@ -30,12 +30,13 @@ def _parallel_tasks(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class TimeSlices:
-    """Slice widths in microseconds. False, like the default instance, when no key needs cutting."""
+    """Slice widths in microseconds for ``n_rows`` rows. False, like the default instance, if no key is cut."""
 
     key: str = ""
     max_rows: int = DEFAULT_SLICE_ROWS
     keys_by_width: dict[int, list[Any]] = field(default_factory=dict)
     other_width: int | None = None
+    n_rows: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str, time: str) -> TimeSlices:
@@ -55,7 +56,7 @@ class TimeSlices:
                 F.expr(f"{micros_per_row} * {max_rows} AS width"),
                 F.expr(f"grouping({key}) AS is_total"),
             )
-            .where(f"n > {max_rows}")
+            .where(f"n > if(is_total = 1, 0, {max_rows})")
             .orderBy(F.desc("is_total"), F.desc("n"), "width")
             .take(MAX_NAMED_KEYS + 2)
         )
@@ -68,7 +69,12 @@ class TimeSlices:
         keys_by_width = defaultdict(list)
         for row, width in zip(busiest[:MAX_NAMED_KEYS], widths):
             keys_by_width[width].append(row[key])
-        return cls(key, max_rows, dict(keys_by_width), widths[-1] if len(busiest) > MAX_NAMED_KEYS else None)
+        other_width = widths[-1] if len(busiest) > MAX_NAMED_KEYS else None
+        return cls(key, max_rows, dict(keys_by_width), other_width, total.n)
+
+    def uncut(self) -> TimeSlices:
+        """For as many rows, of which no key needs cutting."""
+        return TimeSlices(n_rows=self.n_rows)
 
     def __bool__(self) -> bool:
         return bool(self.keys_by_width or self.other_width)

@@ -20,6 +20,7 @@ from kerbside.functions.clock import (
     service_period,
     time_bucket,
 )
+from kerbside.models.tracking import spread_feed
 from kerbside.network.corridors import STRETCH, stretches
 from kerbside.operators.joins import union_all
 from kerbside.operators.ordered import ALL_ROWS, asof_join
@@ -53,17 +54,18 @@ def _as_end(arrivals: DataFrame, end: str) -> DataFrame:
     )
 
 
-def links_by_gps(sightings: DataFrame) -> DataFrame:
+def links_by_gps(sightings: DataFrame, slices: TimeSlices) -> DataFrame:
     """Pairs of arrived calls that one vehicle made in turn, with the number of snapshots that show it.
 
     The calls that share a fix are put in the order of their predicted times. Buses queueing at a terminal all show
     its position, so a fix that one stop shows twice proves nothing.
     """
-    onward = Window.partitionBy("service_no", *FIX).orderBy("eta", "from_at", "from_stop")
+    # Partitions by hour serve both windows, and keep most snapshots of one link together.
+    onward = Window.partitionBy("service_no", "hour", *FIX).orderBy("eta", "from_at", "from_stop")
+    fixes = sightings.where(HAS_FIX).withColumn("hour", time_bucket("polled_at", HOUR))
     located = (
-        sightings.where(HAS_FIX)
-        .repartition("service_no", *FIX)
-        .withColumn("n", F.count("*").over(Window.partitionBy(*SERIES, *FIX)))
+        spread_feed(fixes, slices, "service_no", "hour")
+        .withColumn("n", F.count("*").over(Window.partitionBy(*SERIES, "hour", *FIX)))
         .where("n = 1 AND arrived_at IS NOT NULL")
     )
     return (
@@ -153,7 +155,7 @@ def vehicle_links(sightings: DataFrame, arrivals: DataFrame, routes: DataFrame,
         heading = links.selectExpr(f"{other} AS {call}", f"direction AS {end}_direction")
         return spool(_as_end(arrivals, end).join(links, call, "left_anti").join(heading, call, "left"))
 
-    proven = spool(links_by_gps(sightings))
+    proven = spool(links_by_gps(sightings, slices))
     sure = choose_links(proven.join(corridor(proven), STRETCH), "hops", F.desc("shared_fixes"))
 
     neighbours, leaving, arriving = spool(corridor()), unlinked("from", sure), unlinked("to", sure)
