@@ -121,14 +121,21 @@ def choose_links(links: DataFrame, *merit: Column | str) -> DataFrame:
 
 
 def first_calls(links: DataFrame) -> DataFrame:
-    """The ``run_id``, its first call, of every call with a link into it. Each self-join doubles the reach."""
-    starts = links.selectExpr("to_call", "from_call AS run_id", "true AS has_moved")
-    while not starts.where("has_moved").isEmpty():
-        further = starts.join(starts.selectExpr("to_call AS run_id", "run_id AS earlier"), "run_id", "left")
-        starts = spool(
-            further.selectExpr("to_call", "coalesce(earlier, run_id) AS run_id", "earlier IS NOT NULL AS has_moved")
+    """The ``run_id``, its first call, of every call with a link into it.
+
+    Each self-join doubles the reach. A call whose start is known is only looked up from then on, and not written again.
+    """
+    settled, moving = [], links.selectExpr("to_call", "from_call AS run_id", "true AS may_move")
+    while not moving.isEmpty():
+        known = union_all([*settled, moving]).selectExpr("to_call AS run_id", "run_id AS earlier", "may_move")
+        further = spool(
+            moving.drop("may_move")
+            .join(known, "run_id", "left")
+            .selectExpr("to_call", "coalesce(earlier, run_id) AS run_id", "may_move IS TRUE AS may_move")
         )
-    return starts.drop("has_moved")
+        settled.append(further.where("NOT may_move"))
+        moving = further.where("may_move")
+    return union_all(settled or [moving]).drop("may_move")
 
 
 def store_sightings(sightings: DataFrame) -> DataFrame:

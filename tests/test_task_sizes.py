@@ -17,6 +17,7 @@ from tests.plans import input_of, shuffles
 N_TASKS = 200
 TRACKING_QUERIES = [
     "stretch_ride_times",
+    "vehicle_runs",
 ]
 
 
