@@ -15,7 +15,7 @@ from kerbside.functions.clock import micros
 from kerbside.models import feed
 from kerbside.models.facts import fct_bus_calls
 from kerbside.models.tracking import OBSERVATION_INPUT, QUEUE_COLUMNS, int_bus_observations, track
-from kerbside.operators.joins import join_null_safe
+from kerbside.operators.joins import join_null_safe, union_all
 from kerbside.operators.slices import TimeSlices
 from kerbside.rules import POLL, SERIES, Rules
 
@@ -84,11 +84,17 @@ def days_in_play(day_ends: DataFrame, firsts: DataFrame, max_gap: timedelta) ->
 
 
 def track_from(anchors: DataFrame, stored: DataFrame, new_queues: DataFrame, max_gap: timedelta) -> DataFrame:
-    """Track new queues together with the ``stored`` polls from each anchor on, numbering on from the anchor."""
-    queues = stored.select(*QUEUE_COLUMNS).unionByName(new_queues)
-    tracked = track(queues, TimeSlices.measure(queues.select(*POLL).distinct(), *POLL), max_gap)
+    """Track new queues together with the ``stored`` polls from each anchor on, numbering on from the anchor.
+
+    ``stored`` is joined to its anchors already, and their numbers travel with the rows.
+    """
+    numbers = ("anchor_session", "anchor_gone")
+    anchored = join_null_safe(new_queues, anchors, SERIES, "left")
+    queues = union_all(rows.select(*QUEUE_COLUMNS, *numbers) for rows in (stored, anchored))
+    slices = TimeSlices.measure(stored.select(*POLL).union(new_queues.select(*POLL)).distinct(), *POLL)
+    tracked = track(queues, slices, max_gap, numbers)
     continued = {
         "buses_gone": F.expr("buses_gone + if(session_no = 1, coalesce(anchor_gone, 0), 0)"),
         "session_no": F.expr("session_no + coalesce(anchor_session - 1, 0)"),
     }
-    return join_null_safe(tracked, anchors, SERIES, "left").withColumns(continued).select(*OBSERVATION_INPUT)
+    return tracked.withColumns(continued).select(*OBSERVATION_INPUT)

@@ -133,13 +133,18 @@ def align_queues(polls: DataFrame, max_gap: timedelta = MAX_POLL_GAP) -> DataFra
     )
 
 
-def track(queues: DataFrame, slices: TimeSlices, max_gap: timedelta = MAX_POLL_GAP) -> DataFrame:
-    """One row per series and poll with its queue, neighbours, alignment, ``session_no`` and ``buses_gone``."""
+def track(
+    queues: DataFrame, slices: TimeSlices, max_gap: timedelta = MAX_POLL_GAP, also: Sequence[str] = ()
+) -> DataFrame:
+    """One row per series and poll with its queue, neighbours, alignment, ``session_no`` and ``buses_gone``.
+
+    ``also`` names columns to carry along that have one value per series.
+    """
     cut = ["slice"] if slices else []
     if slices:
         queues = queues.withColumn("slice", slices.of("polled_at"))
     unit = [*SERIES, *cut]
-    polls = merge_queues(spread_feed(queues, slices, *unit), *cut)
+    polls = merge_queues(spread_feed(queues, slices, *unit), *cut, *also)
     aligned = align_queues(with_neighbours(polls, unit, ["polled_at"], None, PREVIOUS, FOLLOWING), max_gap)
     so_far = _so_far(unit)
     counted = aligned.withColumns(

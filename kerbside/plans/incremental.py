@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbside.functions.clock import utc_date
-from kerbside.models import resuming, tracking
+from kerbside.models import facts, resuming, tracking
 from kerbside.models.catalog import Models
 from kerbside.models.staging import stg_arrivals
 from kerbside.operators.joins import changed_rows, join_null_safe, union_all
@@ -75,7 +75,7 @@ class CallHistory:
             return False
         appended = raw.appended_between(done, version)
         if appended is None:
-            self._rebuild(raw.read(as_of=version), version)
+            self._rebuild(raw.read(as_of=version), raw.last_commit(version).partitions, version)
         else:
             self._merge(appended, version)
         return True
@@ -85,43 +85,52 @@ class CallHistory:
         later = range(polls_version + 1, self.polls.version() + 1)
         return min((date.fromisoformat(self.polls.last_commit(n).notes["since"]) for n in later), default=date.max)
 
-    def _rebuild(self, raw: DataFrame, version: int) -> None:
+    def _rebuild(self, raw: DataFrame, dates: list[str], version: int) -> None:
         models = Models(Inputs(raw.sparkSession, raw_arrivals=raw))
         tracked = models.tracked_polls.select(*tracking.OBSERVATION_INPUT)
-        self.polls.overwrite(tracked, since=str(date.min), rules=str(self.rules))
-        self.calls.overwrite(resuming.calls_in(self.polls.read(), self.rules))
+        self.polls.spanning(dates).overwrite(tracked, since=str(date.min), rules=str(self.rules))
+        self.calls.spanning(dates).overwrite(resuming.calls_in(self.polls.read(), self.rules))
         self.day_ends.overwrite(_day_ends(self.polls.read()), **self._progress(version))
 
     def _progress(self, version: int) -> dict[str, object]:
         return {"raw_version": version, "polls_version": self.polls.version(), "rules": str(self.rules)}
 
     def _merge(self, appended: DataFrame, version: int) -> None:
-        """Track each touched series again from its last poll before the new ones; no stored JSON is parsed twice."""
+        """Track each touched series again from its last poll before the new ones; no stored JSON is parsed twice.
+
+        The stored polls meet their anchors once. Every later step picks its rows from that by a filter.
+        """
         max_gap = self.rules.max_gap
         new_polls = spool(tracking.merge_queues(tracking.queues_from_raw(appended)))
         firsts = resuming.first_polls(new_polls)
         day_ends = spool(join_null_safe(self.day_ends.read(), firsts, SERIES, "left_semi").drop("poll_month"))
-        days = spool(resuming.days_in_play(day_ends, firsts, max_gap).select(*SERIES_DAY))
-        dates = self.polls.partitions_of(days, new_polls)
+        dates = self.polls.partitions_of(resuming.days_in_play(day_ends, firsts, max_gap), new_polls)
         stored = self.polls.read(dates, as_of=self.day_ends.note("polls_version"))
-        stored = join_null_safe(stored, days, SERIES_DAY, "left_semi")
         anchors = spool(resuming.anchors_before(union_all([stored, day_ends]), firsts, max_gap))
-        touched = join_null_safe(stored, anchors, SERIES)
-        fresh = checkpoint(resuming.track_from(anchors, touched.where(resuming.FROM_ANCHOR_ON), new_polls, max_gap))
+        anchored = spool(join_null_safe(stored, anchors, SERIES, "left"))
+        fresh = spool(resuming.track_from(anchors, anchored.where("polled_at >= anchor_at"), new_polls, max_gap))
+
+        def of_open_calls(rows: DataFrame) -> DataFrame:
+            return join_null_safe(rows, anchors, SERIES).where(resuming.IS_OPEN_CALL).select(*rows.columns)
 
-        def open_calls(calls: DataFrame) -> DataFrame:
-            return join_null_safe(calls, anchors, SERIES).where(resuming.IS_OPEN_CALL).select(*calls.columns)
+        def fresh_and(is_kept: Column | str) -> DataFrame:
+            return anchored.where(is_kept).select(*fresh.columns).unionByName(fresh)
 
-        in_play = touched.where(resuming.SHOWS_OPEN_CALL).select(*fresh.columns).unionByName(fresh)
-        before, after = open_calls(self.calls.read(dates)), open_calls(resuming.calls_in(in_play, self.rules))
+        earlier = of_open_calls(tracking.int_bus_observations(anchored.where(resuming.SHOWS_OPEN_CALL), max_gap))
+        sightings = earlier.unionByName(tracking.int_bus_observations(fresh, max_gap))
+        before, after = of_open_calls(self.calls.read(dates)), facts.fct_bus_calls(sightings, self.rules.tolerance)
         changes = checkpoint(changed_rows(before, after, CALL))
 
         self.changes.append(changes.selectExpr(*CALL, *CHANGE_DETAILS), tag=f"raw-{version}")
         replaced = changes.where("old IS NOT NULL").select(*CALL, "old.last_seen_at")
-        self.calls.merge(changes.where("new IS NOT NULL").select("new.*"), replaced)
-        since = in_play.agg(utc_date(F.min(F.least("polled_at", *tracking.ETAS)))).first()[0]
-        self.polls.merge(fresh, fresh.select(*SERIES, "polled_at"), since=str(since or date.max))
-        ends = checkpoint(_day_ends(touched.where("polled_at < anchor_at").select(*fresh.columns).unionByName(fresh)))
+        self.calls.spanning(dates).merge(changes.where("new IS NOT NULL").select("new.*"), replaced)
+
+        first_shown = utc_date(F.min(F.least("polled_at", *tracking.ETAS)))
+        since = fresh_and(resuming.SHOWS_OPEN_CALL).agg(first_shown).first()[0]
+        redone, is_earlier = self.polls.partitions_of(fresh), F.expr("polled_at < anchor_at")
+        polls = fresh_and(F.col("poll_date").cast("string").isin(redone) & (F.isnull("anchor_at") | is_earlier))
+        self.polls.spanning(redone).overwrite_partitions(polls, redone, since=str(since or date.max))
+        ends = checkpoint(_day_ends(fresh_and(is_earlier & (F.col("poll_date") == utc_date("anchor_at")))))
         self.day_ends.merge(ends, ends.select(*SERIES_DAY), **self._progress(version))
 
 

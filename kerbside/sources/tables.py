@@ -9,7 +9,8 @@ A table must have one writer at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sized
+from copy import copy
 from dataclasses import dataclass, field, replace
 from typing import Any
 
@@ -27,6 +28,8 @@ MARKER = "_COMMITTED"
 FIRST_COMMIT = "first_commit"
 BUCKETS_SETTING = "spark.kerbside.buckets"
 DEFAULT_BUCKETS = 8
+# Up to so many folders, a file from every task in each costs less than a shuffle of all rows.
+FEW_PARTITIONS = 8
 
 
 @dataclass(frozen=True)
@@ -102,7 +105,7 @@ class Table:
         self._schema = schema
         self._partition_value = partition_value
         self._regroup = regroup
-        self._options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self._options = {"compression": "zstd"} | ({"maxRecordsPerFile": rows_per_file} if rows_per_file else {})
         self._layout: dict[str, Any] = {}
         self._last_read = Commit()
         self._last_folder = max(map(int, _values_in(self.folder.names(), COMMIT)), default=0)
@@ -116,6 +119,12 @@ class Table:
         table._layout = {"buckets": buckets}
         return table
 
+    def spanning(self, partitions: Sized) -> Table:
+        """This table for a write into about these partitions. If they are few, rows are written from where they lie."""
+        table = copy(self)
+        table._regroup = self._regroup and len(partitions) > FEW_PARTITIONS
+        return table
+
     def last_commit(self, as_of: int | None = None) -> Commit:
         """The newest finished write up to version ``as_of``, or an empty one."""
         for number in range(self._newest_folder() if as_of is None else as_of, 0, -1):
