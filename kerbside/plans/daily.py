@@ -29,6 +29,8 @@ DELIVERY_KEYS = {
     "raw_arrivals": POLL,
     "raw_reference": ["dataset", "loaded_at", "payload"],
 }
+# Service numbers that may be broadcast to filter the stored tables.
+MAX_LISTED_SERVICES = 1_000_000
 
 
 def delivery_id(inputs: Inputs, tables: Iterable[str] = DELIVERY_KEYS) -> str:
@@ -43,10 +45,24 @@ def delivery_id(inputs: Inputs, tables: Iterable[str] = DELIVERY_KEYS) -> str:
 
 
 def _daily_errors(polls: DataFrame, calls: DataFrame, slices: TimeSlices, rules: Rules) -> DataFrame:
-    sightings = facts.attach_outcomes(tracking.int_bus_observations(polls, rules.max_gap), calls, slices)
+    """A series' later polls tell what became of its buses, so only sightings at sliced stops are joined to calls."""
+
+    def is_cut(time: str) -> Column:
+        return F.isnotnull(slices.of(time)) if slices else F.lit(False)
+
+    whole = tracking.spread_feed(polls.where(~is_cut("polled_at")), slices, *SERIES)
+    sightings = facts.infer_outcomes(tracking.int_bus_observations(whole, rules.max_gap), rules.tolerance)
+    if slices:
+        at_hubs = tracking.int_bus_observations(polls.where(is_cut("polled_at")), rules.max_gap)
+        sightings = sightings.unionByName(facts.attach_outcomes(at_hubs, calls.where(is_cut("last_seen_at")), slices))
     return scorecard.daily_errors(facts.score_sightings(sightings), rules.zone)
 
 
+def _services_in(rows: DataFrame) -> DataFrame:
+    services = spool(rows.select("service_no").distinct())
+    return F.broadcast(services) if services.count() <= MAX_LISTED_SERVICES else services
+
+
 class DailyRefresh:
     """One run of the chain over the tables in ``folder``.
 
@@ -137,7 +153,7 @@ class DailyRefresh:
         """
         polled = tracking.queues_from_raw(self.raw.read(after=self.scorecard.note("raw_version")))
         is_rebuilt = self.scorecard.note("rules") != str(self.rules)
-        services = spool((self.history.day_ends.read() if is_rebuilt else polled).select("service_no").distinct())
+        services = _services_in(self.history.day_ends.read() if is_rebuilt else polled)
 
         def of_services(rows: DataFrame) -> DataFrame:
             return rows.join(services, "service_no", "left_semi")
@@ -154,7 +170,7 @@ class DailyRefresh:
     def _rescore_retimed(self, done: Iterable[DataFrame], timetables: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Likewise the other rows of services whose timetable changed. Their prediction errors stay as stored."""
         retimed = changed_rows(self._timetables(self.scorecard.note("reference_version")), timetables, SERIES)
-        services = spool(retimed.select("service_no").distinct())
+        services = _services_in(retimed)
         dates = [] if services.isEmpty() else None
         calls, stored = (
             t.read(dates).join(services, "service_no", "left_semi") for t in (self.history.calls, self.scorecard)

@@ -18,6 +18,11 @@ def plans(spark, tmp_path_factory):
     return {"/".join(path.split("/")[-2:]): plan_text(rows) for path, rows in written.items()}
 
 
+def test_sightings_are_scored_without_a_join_to_their_calls(plans):
+    steps = plans["service_daily_scorecard/commit=1"].splitlines()
+    assert not [step for step in steps if "Join" in step and "bus_index" in step]
+
+
 def test_a_merge_writes_the_polls_of_a_few_dates_without_moving_them(plans):
     assert "Exchange" not in plans["tracked_polls/commit=2"]
     assert "REBALANCE" not in plans["bus_calls/commit=2"]
