@@ -14,7 +14,7 @@ from kerbside.functions.clock import instant
 from kerbside.models import dimensions, facts, staging, tracking
 from kerbside.operators.joins import union_all
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import Rules
+from kerbside.rules import SERIES, Rules
 from kerbside.sources.inputs import DataDir, Inputs
 from kerbside.sources.scratch import checkpoint, spool
 
@@ -75,6 +75,16 @@ class Models:
             return self[name]
         return self.use(name, checkpoint(self[name].select(*(columns or ["*"]))))
 
+    def keep_tracking(self) -> None:
+        """Track the polls now, because several facts are about to be built on them.
+
+        Polls are a third as many as their observations. Each fact shuffles them by series and then needs no join.
+        """
+        for part in [part for _, part in self._parts] or [self]:
+            polls = spool(part.tracked_polls.select(*tracking.OBSERVATION_INPUT))
+            by_series = polls if part.slices else tracking.spread_feed(polls, part.slices, *SERIES)
+            part.int_bus_observations = tracking.int_bus_observations(by_series, self.rules.max_gap)
+
     def per_stop(self, report: Callable[[Models], DataFrame]) -> DataFrame:
         """A ``report`` that treats each stop alone, planned apart for the sliced hubs and for all other stops.
 

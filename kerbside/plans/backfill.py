@@ -11,10 +11,10 @@ from kerbside.functions.clock import utc_date
 from kerbside.ingest.archive import archive_table
 from kerbside.models.catalog import Models
 from kerbside.operators.joins import union_all
+from kerbside.operators.tasks import spread
 from kerbside.plans.warehouse import DATE, DATED_BY, Warehouse
-from kerbside.rules import Rules
+from kerbside.rules import SERIES, Rules
 from kerbside.sources.inputs import Inputs
-from kerbside.sources.scratch import spool
 
 FACTS = ("fct_bus_calls", "fct_predictions", "fct_headways")
 
@@ -47,12 +47,12 @@ class FactsBackfill:
             if todo := sorted(days - set(progress["done"])):
                 models = models or self._tracked_archive()
                 rows = models[name].where(utc_date(DATED_BY[name]).cast("string").isin(todo))
-                table.overwrite_partitions(rows, todo, backfill=progress | {"done": sorted([*progress["done"], *todo])})
+                progress = progress | {"done": sorted([*progress["done"], *todo])}
+                table.spanning(todo).overwrite_partitions(rows, todo, backfill=progress)
 
     def _tracked_archive(self) -> Models:
         models = Models(self.inputs.replacing(raw_arrivals=self.archive.read().drop("poll_date")))
-        for name in ("int_bus_observations", "fct_bus_calls"):
-            models.use(name, spool(models[name]))
+        models.keep_tracking()
         return models
 
     def report(self) -> DataFrame:
@@ -66,7 +66,8 @@ class FactsBackfill:
             )
             counts = F.sum("old").alias("n_old"), F.sum(1 - F.col("old")).alias("n_new")
             is_done = F.col(DATE).cast("string").isin(progress["done"])
-            for rows, key in ((both.where(is_done), both.columns[:-1]), (both.where(~is_done), [DATE])):
+            replaced = spread(both.where(is_done), both.where(is_done).count(), *SERIES, DATED_BY[name])
+            for rows, key in ((replaced, both.columns[:-1]), (both.where(~is_done), [DATE])):
                 parts.append(rows.groupBy(*key).agg(*counts).select(F.lit(name).alias("model"), DATE, "n_old", "n_new"))
         return (
             union_all(parts)
