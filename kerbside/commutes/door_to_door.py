@@ -4,22 +4,37 @@ A leg is a wait and a ride, and each later leg starts with the time needed to ch
 was seen, riders are followed through the observed buses (:mod:`kerbside.commutes.trips`). Other hours are estimated:
 waits from the gaps observed between the leg's buses blended with the timetable, and rides from the pace of tracked
 vehicles. Means and variances then add up over the legs, which are taken as independent.
+
+Hourly figures are joined as one map per line or stop. Routes are then partitioned by shape, and only after that
+multiplied by their hours, so those rows are never shuffled.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbside.commutes.routes import RIDEABLE, route_totals
-from kerbside.commutes.trips import CHANGE_MINUTES, DEPARTURE, TOTAL_QUANTILES, WHEN, follow_riders, hour_of_week
-from kerbside.commutes.waits import BOARDING, POOL, pool_legs, pooled_gaps
+from kerbside.commutes.trips import (
+    CHANGE_MINUTES,
+    CHOICE,
+    DEPARTURE,
+    TOTAL_QUANTILES,
+    WHEN,
+    as_lookup,
+    follow_riders,
+    hour_key,
+    hour_of_week,
+    observed_departures,
+)
+from kerbside.commutes.waits import POOL, pool_legs, pooled_gaps
 from kerbside.functions.clock import MINUTE, local_hour, micros_between
 from kerbside.models.catalog import Models
 from kerbside.network.timetable import hourly_headways, into_service_day, service_spans
 from kerbside.operators.joins import join_null_safe
+from kerbside.operators.tasks import spread
 from kerbside.reliability import runs
 from kerbside.reliability.runs import DEFAULT_MINUTES_PER_KM, ride_length
 from kerbside.rules import COMMUTE, LINE
@@ -33,6 +48,12 @@ PRIOR_KM = 10
 DEFAULT_GAP_CV = 0.5
 DEFAULT_PACE_CV = 0.25
 
+LEG = ("shape", "n_legs", "leg")
+PACE_TOTALS = ("ridden_km", "pace", "pace_squared")
+WAIT_FIGURES = ("n_gaps", "wait", "wait_squared", "near_miss")
+# The hours of a weekday and of another day.
+N_HOURS = 48
+
 
 def observed_waits(gaps: DataFrame, zone: str) -> DataFrame:
     """Per pool and hour, the first two moments of a random rider's wait, and the chance of just missing a bus."""
@@ -48,19 +69,19 @@ def observed_waits(gaps: DataFrame, zone: str) -> DataFrame:
     )
 
 
-def with_paces(options: DataFrame, links: DataFrame, zone: str) -> DataFrame:
-    """Add the first two moments of the minutes per kilometre on each option's line in its hour."""
+def measured_paces(links: DataFrame, zone: str) -> DataFrame:
+    """Per line and hour, the kilometres ridden and over them the totals of the minutes per kilometre and its square."""
     pace = micros_between("from_at", "to_at") / MINUTE / F.col("km")
-    measured = spool(
-        links.groupBy(*LINE, local_hour("from_at", zone).alias("local_hour")).agg(
-            F.sum("km").alias("ridden_km"),
-            F.sum(pace * F.col("km")).alias("pace"),
-            F.sum(pace * pace * F.col("km")).alias("pace_squared"),
-        )
-    )
-    hours = measured.groupBy("local_hour").agg(
-        *[F.sum(name).alias(name) for name in ("ridden_km", "pace", "pace_squared")]
+    return links.groupBy(*LINE, local_hour("from_at", zone).alias("local_hour")).agg(
+        F.sum("km").alias("ridden_km"),
+        F.sum(pace * F.col("km")).alias("pace"),
+        F.sum(pace * pace * F.col("km")).alias("pace_squared"),
     )
+
+
+def pace_moments(measured: DataFrame) -> dict[str, Column]:
+    """The first two moments of the minutes per kilometre, from a line's ``PACE_TOTALS`` in an hour, if it has any."""
+    hours = measured.groupBy("local_hour").agg(*[F.sum(name).alias(name) for name in PACE_TOTALS])
     by_hour = {row.local_hour: row for row in hours.orderBy("local_hour").collect()}
     defaults = {"pace": DEFAULT_MINUTES_PER_KM, "pace_squared": DEFAULT_MINUTES_PER_KM**2 * (1 + DEFAULT_PACE_CV**2)}
 
@@ -73,27 +94,30 @@ def with_paces(options: DataFrame, links: DataFrame, zone: str) -> DataFrame:
         network = [blend([by_hour[hour]] if hour in by_hour else [], moment, overall) for hour in range(24)]
         prior = F.get(F.lit(network), F.col("local_hour"))
         moments[moment] = F.coalesce((F.col(moment) + PRIOR_KM * prior) / (F.col("ridden_km") + PRIOR_KM), prior)
-    return options.join(measured, [*LINE, "local_hour"], "left").withColumns(moments)
+    return moments
 
 
-def planned_legs(rides: DataFrame, links: DataFrame, routes: DataFrame, services: DataFrame, zone: str) -> DataFrame:
-    """Per leg, boarding stop and hour: the timetabled gap between any of its buses, and the ride on one of them."""
-    spans = service_spans(routes).withColumnRenamed("bus_stop_code", "board_stop")
+def planned_legs(options: DataFrame, moments: dict[str, Column]) -> DataFrame:
+    """Per leg, boarding stop and hour: the timetabled and observed gaps between its buses, and the ride on one."""
     is_running = into_service_day(F.col("local_hour") * 60 + 30).between(F.col("first_minute"), F.col("last_minute"))
-    options = (
-        rides.join(hourly_headways(services), list(LINE), "left")
-        .join(spans, ["board_stop", "service_no"], "left")
-        .withColumn("local_hour", F.expr("explode(sequence(0, 23))"))
-        .withColumn("buses_per_minute", F.when(is_running, F.expr("1 / planned_by_hour[local_hour]")))
-    )
+    in_hour = {
+        "ridden": F.try_element_at("paces", F.col("local_hour")),
+        "waited": F.try_element_at("waits", hour_key(*map(F.col, WHEN))),
+        "buses_per_minute": F.when(is_running, F.expr("1 / planned_by_hour[local_hour]")),
+    }
     return (
-        with_paces(options, links, zone)
-        .groupBy(*BOARDING, "local_hour")
+        options.withColumn("local_hour", F.expr("explode(sequence(0, 23))"))
+        .withColumn("is_weekday", F.explode(F.lit([True, False])))
+        .withColumns(in_hour)
+        .select("*", "ridden.*", "waited.*")
+        .withColumns(moments)
+        .groupBy(*LEG, "board_stop", *WHEN)
         .agg(
             F.expr("1 / sum(buses_per_minute) AS planned_gap"),
             F.expr("avg(km * pace) AS ride"),
             F.expr("avg(km * km * pace_squared) AS ride_squared"),
             F.expr("any(ridden_km IS NOT NULL) AS is_ride_observed"),
+            *[F.max(name).alias(name) for name in WAIT_FIGURES],
         )
     )
 
@@ -121,14 +145,13 @@ def quickest_boarding(timed_legs: DataFrame) -> DataFrame:
         greatest(ride_squared - ride * ride, 0) AS ride_variance,
         (int(is_wait_observed) + int(is_ride_observed)) / 2 AS observed
     ))"""
-    return timed_legs.groupBy(*COMMUTE, "leg", *WHEN).agg(F.expr(quickest).alias("best"))
+    return timed_legs.groupBy(*LEG, *WHEN).agg(F.expr(quickest).alias("best"))
 
 
-def add_up_legs(estimates: DataFrame, options: DataFrame) -> DataFrame:
-    """Totals per route and hour in which every leg has buses."""
+def add_up_legs(estimates: DataFrame) -> DataFrame:
+    """Totals per shape and hour in which every leg has buses."""
     return (
-        estimates.join(options.select(*COMMUTE, "n_legs").distinct(), list(COMMUTE))
-        .groupBy(*COMMUTE, "is_weekday", F.col("local_hour").alias("departure_hour"), "n_legs")
+        estimates.groupBy("shape", "n_legs", "is_weekday", F.col("local_hour").alias("departure_hour"))
         .agg(
             F.expr("count(*) AS n_timed"),
             F.expr("sum(best.wait) AS wait_minutes"),
@@ -168,6 +191,18 @@ def _options(legs: DataFrame, complete: DataFrame) -> DataFrame:
     )
 
 
+def _hours_of_routes(kept: DataFrame, followed: DataFrame, estimated: DataFrame) -> DataFrame:
+    """Each kept route with the followed hours of its shape, and the estimates for the other hours."""
+    figures = followed.drop("shape", "n_legs").dtypes
+    hour = F.struct(*[F.round(name, 6).alias(name) if kind == "double" else name for name, kind in figures])
+    for name, totals in (("followed", followed), ("estimated", estimated.withColumn("n_trips", F.expr("0L")))):
+        # The planner does not see that hours multiply these rows, and must not take them for few enough to broadcast.
+        kept = kept.join(totals.groupBy("shape").agg(F.collect_list(hour).alias(name)).hint("merge"), "shape", "left")
+    same_hour = " AND ".join(f"seen.{name} = guess.{name}" for name in DEPARTURE)
+    both = f"concat(followed, filter(estimated, guess -> NOT exists(followed, seen -> {same_hour})))"
+    return kept.selectExpr(*COMMUTE, "n_legs", f"inline_outer(coalesce({both}, followed, estimated))")
+
+
 def door_to_door(models: Models) -> DataFrame:
     """One row per complete route of ``commute_legs``, kind of day and local hour in which all its legs have buses.
 
@@ -179,34 +214,37 @@ def door_to_door(models: Models) -> DataFrame:
     """
     models, zone = models.with_positions(), models.rules.zone
     routes, sightings = models.keep("stg_bus_routes"), runs.store_sightings(models.sightings)
-    arrivals = runs.arrivals_in(sightings)
-    links = runs.vehicle_links(sightings, arrivals, routes, models.slices)
+    links = runs.vehicle_links(sightings, runs.arrivals_in(sightings), routes, models.slices)
+    departures = spool(observed_departures(sightings, links, models.slices))
+    arrivals = departures.selectExpr(
+        "board_stop AS bus_stop_code", "service_no", "call_id", "run_id", "left_at AS arrived_at"
+    )
 
     legs = models.keep("commute_legs")
     kept = spool(_options(legs, route_totals(legs).where("is_complete").select(*COMMUTE, "n_legs")))
-    options = spool(
-        kept.dropDuplicates(["shape"]).selectExpr(
-            "shape AS commuter_id", "'' AS trip", "'' AS route", "n_legs", "inline(options)"
-        )
-    )
-    pools = pool_legs(options, arrivals)
+    shapes = kept.dropDuplicates(["shape"]).selectExpr("shape", "n_legs", "inline(options)")
+    pools = pool_legs(shapes.selectExpr("*", "shape AS commuter_id", "'' AS trip", "'' AS route"), arrivals)
     gaps = spool(pooled_gaps(pools, arrivals, models.slices))
-    timed_legs = fill_in_waits(
-        planned_legs(options, links, routes, models.stg_bus_services, zone)
-        .withColumn("is_weekday", F.explode(F.lit([True, False])))
-        .join(pools.select(*BOARDING, "pool"), BOARDING)
-        .join(observed_waits(gaps, zone), [*POOL, *WHEN], "left")
-    )
-    estimates = spool(quickest_boarding(timed_legs))
-
-    first_buses = pools.where("leg = 1").select(*BOARDING, "pool").join(gaps, POOL)
-    followed = spool(follow_riders(first_buses, options, estimates, sightings, links, models.slices, zone))
-    estimated = with_percentiles(add_up_legs(estimates, options)).join(followed, [*COMMUTE, *DEPARTURE], "left_anti")
-    totals = followed.unionByName(estimated.withColumn("n_trips", F.lit(0))).drop("trip", "route", "n_legs")
+    boarding = ["shape", "leg", "board_stop"]
+    pooled = shapes.join(pools.withColumnRenamed("commuter_id", "shape").select(*boarding, "pool"), boarding)
+    spans = service_spans(routes).withColumnRenamed("bus_stop_code", "board_stop")
+    options = spool(pooled.join(spans, ["board_stop", "service_no"], "left"))
+
+    measured = spool(measured_paces(links, zone))
+    moments, paces = pace_moments(measured), as_lookup(measured, LINE, "local_hour", F.struct(*PACE_TOTALS), "paces")
+    headways, hour = spool(hourly_headways(models.stg_bus_services)), hour_key(*map(F.col, WHEN))
+    waits = spool(as_lookup(observed_waits(gaps, zone), POOL, hour, F.struct(*WAIT_FIGURES), "waits"))
+
+    def estimates(wanted: DataFrame) -> DataFrame:
+        hourly = wanted.join(headways, list(LINE), "left").join(paces, list(LINE), "left").join(waits, POOL, "left")
+        by_shape = spread(hourly, wanted.count() * N_HOURS, "shape")
+        return quickest_boarding(fill_in_waits(planned_legs(by_shape, moments)))
+
+    bus = [*POOL, "service_no"]
+    first_legs = options.where("leg = 1").select(*LEG, *CHOICE, "pool").distinct()
+    starts = spool(first_legs.join(gaps.groupBy(*bus).count(), bus))
+    n_trips, seen = starts.agg(F.sum("count")).first()[0] or 0, spool(options.join(starts, "shape", "left_semi"))
+    followed = follow_riders(starts.join(gaps, bus), n_trips, seen, estimates(seen), departures, models.slices, zone)
     basis = "CASE WHEN n_trips > 0 THEN 'followed' WHEN n_trips = 0 THEN 'estimated' ELSE 'no_buses' END"
-    return (
-        kept.join(totals.withColumnRenamed("commuter_id", "shape"), "shape", "left")
-        .withColumns({name: F.round(name, 6) for name, kind in totals.dtypes if kind == "double"})
-        .withColumn("basis", F.expr(basis))
-        .drop("shape", "options")
-    )
+    estimated = with_percentiles(add_up_legs(estimates(options)))
+    return _hours_of_routes(kept, spool(followed), estimated).withColumn("basis", F.expr(basis))

@@ -3,10 +3,13 @@
 A *trip* starts with one observed bus on a route's first leg and stands for all riders who came in the gap before it.
 It rides that vehicle to where the leg ends, changes, takes the first bus seen after that, and so on. A ride or
 connection that nobody observed is filled in from the leg's estimate for the hour in which the trip reaches it.
+
+Routes that are alike share a ``shape``. One shuffle by shape per leg both picks each trip's bus and finds its estimate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from statistics import NormalDist
 
@@ -17,8 +20,9 @@ from kerbside.functions.clock import MINUTE, is_weekday, local_hour, micros_betw
 from kerbside.operators.joins import union_all
 from kerbside.operators.ordered import asof_join, with_neighbours
 from kerbside.operators.slices import TimeSlices
+from kerbside.operators.tasks import spread
 from kerbside.reliability.runs import first_calls
-from kerbside.rules import COMMUTE, MAX_WAIT, MIN_CONNECTION, SESSION
+from kerbside.rules import MAX_WAIT, MIN_CONNECTION, SESSION
 from kerbside.sources.scratch import spool
 
 CHANGE_MINUTES = MIN_CONNECTION / timedelta(minutes=1)
@@ -28,7 +32,8 @@ DEPARTURE = ("is_weekday", "departure_hour")
 # This many riders, evenly spread over the gap before the first bus, stand for a trip in the percentiles.
 RIDERS_PER_TRIP = 10
 
-TRIP = (*COMMUTE, "n_legs", "first_stop", "first_call", "started_at", "gap")
+CHOICE = ("board_stop", "service_no", "alight_stop")
+TRIP = ("shape", "n_legs", "first_stop", "first_call", "started_at", "gap")
 TOTALS = ("waited", "ridden", "variance", "n_observed", "caught")
 
 
@@ -36,6 +41,16 @@ def hour_of_week(instant: Column | str, zone: str) -> list[Column]:
     return [is_weekday(instant, zone).alias("is_weekday"), local_hour(instant, zone).alias("local_hour")]
 
 
+def hour_key(on_weekday: Column, hour: Column) -> Column:
+    """One number for a kind of day and an hour."""
+    return hour * 2 + on_weekday.cast("int")
+
+
+def as_lookup(rows: DataFrame, keys: Sequence[str], hour: Column | str, value: Column | str, name: str) -> DataFrame:
+    """One row per key with a map from hour to value, so that a join moves one row and not one for every hour."""
+    return rows.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct(hour, value))).alias(name))
+
+
 def _after(instant: str, minutes: Column) -> Column:
     return F.timestamp_micros(F.unix_micros(instant) + F.round(minutes * MINUTE).cast("long"))
 
@@ -46,38 +61,40 @@ def _minutes(start: str, end: str) -> Column:
 
 def follow_riders(
     first_buses: DataFrame,
+    n_trips: int,
     options: DataFrame,
     estimates: DataFrame,
-    sightings: DataFrame,
-    links: DataFrame,
+    departures: DataFrame,
     slices: TimeSlices,
     zone: str,
 ) -> DataFrame:
-    """Door-to-door figures per route and hour of departure, from the trips that ``first_buses`` start."""
-    runs = spool(links.select("to_call", "to_stop", "to_at").join(first_calls(links), "to_call"))
-    departures = spool(_departures(sightings, slices))
-    choices = options.select(*COMMUTE, "n_legs", "leg", "board_stop", "service_no", "alight_stop").distinct()
+    """Door-to-door figures per shape and hour of departure, from the roughly ``n_trips`` that ``first_buses`` start."""
+    hourly = as_lookup(estimates, ["shape", "leg"], hour_key(*map(F.col, WHEN)), "best", "hourly")
+    onward = options.groupBy("shape", F.expr("leg - 1 AS leg")).agg(F.collect_set(F.struct(*CHOICE)).alias("onward"))
+    plans = spool(hourly.join(onward, ["shape", "leg"], "full"))
 
-    def with_estimate(trips: DataFrame) -> DataFrame:
-        return trips.select("*", *hour_of_week("ready_at", zone)).join(estimates, [*COMMUTE, "leg", *WHEN], "left")
+    def ride(choices: DataFrame, leg: int) -> DataFrame:
+        trips = _take_first_bus(spread(_follow_vehicles(choices, departures), n_trips, "shape"))
+        planned = trips.join(plans.where(F.col("leg") == leg).drop("leg"), "shape", "left")
+        best = F.try_element_at("hourly", hour_key(*hour_of_week("ready_at", zone)))
+        return spool(_ride(planned.withColumn("best", best)))
 
     started = {"first_stop": "board_stop", "first_call": "call_id"}
     started |= dict.fromkeys(["started_at", "ready_at", "left_at"], "arrived_at")
     boarded = (
         first_buses.where("gap > 0")
-        .join(choices, [*COMMUTE, "leg", "board_stop", "service_no"])
         .withColumns({name: F.col(source) for name, source in started.items()})
         .withColumns({name: F.lit(float(name == "caught")) for name in TOTALS} | {"has_missed": F.lit(False)})
     )
-    legs = [spool(_ride(with_estimate(_take_first_bus(boarded, runs))))]
+    legs = [ride(boarded, 1)]
     while not (changing := legs[-1].where("leg <= n_legs")).isEmpty():
-        waiting = changing.join(choices, [*COMMUTE, "n_legs", "leg"])
-        legs.append(spool(_ride(with_estimate(_take_first_bus(_connect(waiting, departures, slices), runs)))))
-    return _summarize(union_all(legs).where("leg > n_legs"), zone)
+        waiting = changing.selectExpr("* EXCEPT (onward)", "inline(onward)")
+        legs.append(ride(_connect(waiting, departures.drop("call_id"), slices), len(legs) + 1))
+    return _summarize(spread(union_all(legs).where("leg > n_legs"), n_trips * RIDERS_PER_TRIP, "shape"), zone)
 
 
-def _departures(sightings: DataFrame, slices: TimeSlices) -> DataFrame:
-    """Every arrival, with the one before it and the time since which its series was polled without a break."""
+def observed_departures(sightings: DataFrame, links: DataFrame, slices: TimeSlices) -> DataFrame:
+    """Every arrival with its vehicle's run, the one before it, and since when its series was polled without a break."""
     sessions = sightings.groupBy(*SESSION).agg(F.min("polled_at").alias("watched_since"))
     arrivals = sightings.where("arrives").select(*SESSION, "call_id", "arrived_at")
     return (
@@ -85,6 +102,8 @@ def _departures(sightings: DataFrame, slices: TimeSlices) -> DataFrame:
             arrivals, SESSION, ["arrived_at", "call_id"], slices.of("arrived_at"), {"previous_at": "arrived_at"}
         )
         .join(sessions, list(SESSION))
+        .join(first_calls(links).withColumnRenamed("to_call", "call_id"), "call_id", "left")
+        .withColumn("run_id", F.coalesce("run_id", "call_id"))
         .withColumnsRenamed({"bus_stop_code": "board_stop", "arrived_at": "left_at"})
         .drop("session_no")
     )
@@ -96,20 +115,25 @@ def _connect(waiting: DataFrame, departures: DataFrame, slices: TimeSlices) -> D
         waiting, departures, ["board_stop", "service_no"], "ready_at", "left_at", MAX_WAIT, slices, True
     )
     was_watched = F.col("watched_since") <= F.col("ready_at")
-    seen = {"left_at": F.col("left_at"), "call_id": F.col("call_id"), "has_missed": F.expr("previous_at >= due_at")}
+    seen = {"left_at": F.col("left_at"), "run_id": F.col("run_id"), "has_missed": F.expr("previous_at >= due_at")}
     return matched.withColumns({name: F.when(was_watched, value) for name, value in seen.items()})
 
 
-def _take_first_bus(choices: DataFrame, runs: DataFrame) -> DataFrame:
-    """One row per trip, with when its first bus ``left_at`` and when that vehicle ``reached_at`` the leg's end."""
-    boarded = choices.join(runs.selectExpr("to_call AS call_id", "run_id"), "call_id", "left")
-    ends = runs.selectExpr("run_id", "to_stop AS alight_stop", "to_at")
-    bus = "if(left_at IS NULL, NULL, struct(left_at, reached_at IS NULL AS is_lost, reached_at))"
+def _follow_vehicles(choices: DataFrame, departures: DataFrame) -> DataFrame:
+    """Each choice with the times at which its vehicle ``reached_at`` the leg's end, if it was seen there."""
+    ends = departures.where("run_id <> call_id").selectExpr("run_id", "board_stop AS alight_stop", "left_at AS to_at")
     return (
-        boarded.withColumn("run_id", F.coalesce("run_id", "call_id", "first_call"))
+        choices.withColumn("run_id", F.coalesce("run_id", "first_call"))
         .join(ends, ["run_id", "alight_stop"], "left")
         .withColumn("reached_at", F.expr("if(to_at > left_at, to_at, NULL)"))
-        .groupBy(*TRIP, *TOTALS, "leg", "ready_at")
+    )
+
+
+def _take_first_bus(choices: DataFrame) -> DataFrame:
+    """One row per trip, with when its first bus ``left_at`` and when that vehicle ``reached_at`` the leg's end."""
+    bus = "if(left_at IS NULL, NULL, struct(left_at, reached_at IS NULL AS is_lost, reached_at))"
+    return (
+        choices.groupBy(*TRIP, *TOTALS, "leg", "ready_at")
         .agg(F.expr(f"min({bus}) AS bus"), F.expr("coalesce(any(has_missed), false) AS has_missed"))
         .select("*", "bus.*")
     )
@@ -122,6 +146,7 @@ def _ride(trips: DataFrame) -> DataFrame:
     variance = "CASE WHEN left_at IS NULL THEN best.variance WHEN reached_at IS NULL THEN best.ride_variance ELSE 0 END"
     return trips.where(F.isnotnull(wait + ride)).select(
         *TRIP,
+        "onward",
         F.expr("leg + 1 AS leg"),
         shifted(_after("ready_at", wait + ride), MIN_CONNECTION).alias("ready_at"),
         _after("ready_at", wait + F.least(ride, "best.ride")).alias("due_at"),
@@ -150,18 +175,19 @@ def _summarize(trips: DataFrame, zone: str) -> DataFrame:
         return F.sum(value * F.col("weight")) / F.sum("weight")
 
     total = F.col("total")
+    points = F.percentile(total, list(TOTAL_QUANTILES.values()), F.col("weight"))
     figures = F.struct(
         mean(total).alias("mean_minutes"),
         mean(first_wait + F.col("waited")).alias("wait_minutes"),
         mean(F.col("ridden")).alias("ride_minutes"),
         changes.alias("change_minutes"),
         F.sqrt(F.greatest(mean(total * total) - mean(total) ** 2, F.lit(0.0))).alias("sd_minutes"),
-        *[F.percentile(total, level, F.col("weight")).alias(name) for name, level in TOTAL_QUANTILES.items()],
+        *[F.get(points, position).alias(name) for position, name in enumerate(TOTAL_QUANTILES)],
         (1 - mean(F.col("caught"))).alias("missed_connection_share"),
         mean(F.expr("n_observed / (2 * n_legs)")).alias("observed_share"),
-        F.count_distinct("first_call").alias("n_trips"),
+        F.size(F.collect_set("first_call")).cast("long").alias("n_trips"),
     )
-    keys = [*COMMUTE, "n_legs", *DEPARTURE]
+    keys = ["shape", "n_legs", *DEPARTURE]
     return (
         riders.withColumnRenamed("local_hour", "departure_hour")
         .groupBy(*keys, "first_stop")

@@ -57,8 +57,10 @@ def pooled_gaps(pools: DataFrame, arrivals: DataFrame, slices: TimeSlices, max_w
     services = pools.select(*POOL, F.explode("services").alias("service_no")).distinct()
     pooled = _with_arrivals(services, arrivals, ["board_stop", "service_no"])
     gap, part = micros_between("previous_at", "arrived_at"), slices.of("arrived_at", "board_stop")
+    # Of two calls at one instant, the same one must get the gap however the rows are laid out.
+    order = [name for name in ("arrived_at", "service_no", "call_id") if name in pooled.columns]
     return (
-        with_neighbours(pooled, POOL, ["arrived_at", "service_no"], part, {"previous_at": "arrived_at"})
+        with_neighbours(pooled, POOL, order, part, {"previous_at": "arrived_at"})
         .where(gap <= micros(max_wait))
         .withColumn("gap", gap / MINUTE)
         .drop("previous_at")
