@@ -18,6 +18,7 @@ N_TASKS = 200
 TRACKING_QUERIES = [
     "stretch_ride_times",
     "vehicle_runs",
+    "eta_correction",
 ]
 
 
