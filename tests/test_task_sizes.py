@@ -19,6 +19,7 @@ TRACKING_QUERIES = [
     "stretch_ride_times",
     "vehicle_runs",
     "eta_correction",
+    "eta_interval",
 ]
 
 
