@@ -20,6 +20,7 @@ TRACKING_QUERIES = [
     "vehicle_runs",
     "eta_correction",
     "eta_interval",
+    "ghost_risk",
 ]
 
 
