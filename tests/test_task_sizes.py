@@ -21,6 +21,7 @@ TRACKING_QUERIES = [
     "eta_correction",
     "eta_interval",
     "ghost_risk",
+    "fct_predictions",
 ]
 
 
