@@ -22,6 +22,7 @@ TRACKING_QUERIES = [
     "eta_interval",
     "ghost_risk",
     "fct_predictions",
+    "eta_accuracy_by_service",
 ]
 
 
