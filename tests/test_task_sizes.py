@@ -23,6 +23,7 @@ TRACKING_QUERIES = [
     "ghost_risk",
     "fct_predictions",
     "eta_accuracy_by_service",
+    "disruption_detection",
 ]
 
 
