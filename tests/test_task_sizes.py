@@ -24,6 +24,7 @@ TRACKING_QUERIES = [
     "fct_predictions",
     "eta_accuracy_by_service",
     "disruption_detection",
+    "service_clusters",
 ]
 
 
