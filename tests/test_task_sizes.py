@@ -25,6 +25,7 @@ TRACKING_QUERIES = [
     "eta_accuracy_by_service",
     "disruption_detection",
     "service_clusters",
+    "eta_drift",
 ]
 
 
