@@ -12,7 +12,6 @@ from kerbside.functions.clock import MINUTE, micros_between, service_period, tim
 from kerbside.functions.stats import exact_mean
 from kerbside.models.catalog import Models
 from kerbside.operators.joins import union_all
-from kerbside.operators.slices import TimeSlices
 from kerbside.reliability.regularity import OVER_SCHEDULE
 from kerbside.rules import CALL, POLL, SERIES
 from kerbside.sources.scratch import spool
@@ -74,7 +73,7 @@ def polling_rate_tradeoff(models: Models, intervals: Sequence[int] = INTERVALS)
     thinned = []
     for minutes in intervals:
         sparse = models.under(max_gap=timedelta(minutes=minutes + GAP_MARGIN))
-        sparse.use("slices", TimeSlices())
+        sparse.use("slices", models.slices.uncut())
         sparse.use(
             "queues", queues.join(polls.where(f"is_kept AND interval_minutes = {minutes}"), list(POLL), "left_semi")
         )

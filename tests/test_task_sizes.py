@@ -26,6 +26,7 @@ TRACKING_QUERIES = [
     "disruption_detection",
     "service_clusters",
     "eta_drift",
+    "polling_rate_tradeoff",
 ]
 
 
