@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.models.catalog import Models
+from kerbside.models.tracking import spread_feed
 from kerbside.operators.joins import union_all
-from kerbside.rules import COMMUTE, LINE, SERIES
+from kerbside.rules import COMMUTE, LINE, POLL, SERIES
 
 TRACKED_MODELS = ("int_bus_polls", "int_bus_observations")
 LEG_FAULT = """
@@ -97,7 +98,10 @@ class Unique(Check):
         counts = [count.alias(name) for name, count in {"n_rows": F.count("*"), **also}.items()]
 
         def grouped(part: Models) -> DataFrame:
-            return part[self.model].groupBy(*self.made_from, *self.key).agg(*counts)
+            rows = part[self.model]
+            if self.model == "stg_arrivals":
+                rows = spread_feed(rows, part.slices, *POLL)
+            return rows.groupBy(*self.made_from, *self.key).agg(*counts)
 
         groups = models.per_stop(grouped) if self.model in TRACKED_MODELS else grouped(models)
         texts = self.made_from or [name for name, kind in groups.dtypes if kind == "string"]

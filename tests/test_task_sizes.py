@@ -27,6 +27,7 @@ TRACKING_QUERIES = [
     "service_clusters",
     "eta_drift",
     "polling_rate_tradeoff",
+    "duplicate_keys",
 ]
 
 
