@@ -69,6 +69,9 @@ class Models:
             part.use(name, rows.where(stops) if name in BY_STOP else rows)
         return rows
 
+    def is_stored(self, name: str) -> bool:
+        return name in self._stored
+
     def keep(self, name: str, *columns: str) -> DataFrame:
         """Compute a model now, or only some of its columns, because several steps are about to read it."""
         if name in self._stored:

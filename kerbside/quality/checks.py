@@ -99,7 +99,7 @@ class Unique(Check):
 
         def grouped(part: Models) -> DataFrame:
             rows = part[self.model]
-            if self.model == "stg_arrivals":
+            if self.model == "stg_arrivals" or (self.model in TRACKED_MODELS and part.is_stored(self.model)):
                 rows = spread_feed(rows, part.slices, *POLL)
             return rows.groupBy(*self.made_from, *self.key).agg(*counts)
 

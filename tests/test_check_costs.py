@@ -22,3 +22,9 @@ def models(spark, tmp_path):
 
 def test_staged_keys_are_counted_in_many_tasks(models):
     assert dict(shuffles(checks.duplicate_keys(models)))["bus_stop_code, polled_at"] >= 1000
+
+
+def test_stored_observations_are_checked_in_many_tasks(models):
+    models.keep("int_bus_observations")
+    report = checks.quality_report(models, [check for check in checks.CHECKS if check.model == "int_bus_observations"])
+    assert dict(shuffles(report))["bus_stop_code, polled_at"] >= 1000

@@ -28,6 +28,7 @@ TRACKING_QUERIES = [
     "eta_drift",
     "polling_rate_tradeoff",
     "duplicate_keys",
+    "quality_report",
 ]
 
 
