@@ -19,11 +19,15 @@ def screen_arrivals(raw: DataFrame) -> DataFrame:
     slots = ", ".join(
         f"struct(service.ServiceNo || '|{slot}' AS key, service.{member} AS bus)" for slot, member in feed.SLOTS.items()
     )
-    services = feed.services("payload", list(feed.UNREADABLE["arrivals"]))
+    tests = feed.UNREADABLE["arrivals"]
+    services = feed.services("payload", list(tests))
     listed = f"flatten(transform({services}, service -> array({slots})))"
+    # Times are the dearest values to read, and a slot with a time that was not staged has an unreadable one.
+    others = [is_bad(f"slot.bus.{name}") for name, is_bad in tests.items() if name != "EstimatedArrival"]
     fault = f"""CASE
         WHEN slots IS NULL THEN if({feed.is_json_object("payload")}, NULL, 'unreadable')
-        WHEN exists(slots, slot -> {feed.has_unreadable_field("arrivals", "slot.bus")}) THEN 'unreadable'
+        WHEN size(filter(slots, slot -> slot.bus.EstimatedArrival <> '')) > size(staged) THEN 'unreadable'
+        WHEN exists(slots, slot -> {" OR ".join(others)}) THEN 'unreadable'
         WHEN exists(staged, slot -> slot.key IS NULL OR isnull({feed.is_monitored("slot.bus")})) THEN 'missing_value'
         WHEN size(array_distinct(staged.key)) < size(staged) THEN 'repeats_itself'
     END"""
