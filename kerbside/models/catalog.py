@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import cached_property, wraps
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from kerbside.functions.clock import instant
 from kerbside.models import dimensions, facts, staging, tracking
 from kerbside.operators.joins import union_all
 from kerbside.operators.slices import TimeSlices
-from kerbside.rules import SERIES, Rules
+from kerbside.rules import Rules
 from kerbside.sources.inputs import DataDir, Inputs
 from kerbside.sources.scratch import checkpoint, spool
 
@@ -78,15 +80,24 @@ class Models:
             return self[name]
         return self.use(name, checkpoint(self[name].select(*(columns or ["*"]))))
 
-    def keep_tracking(self) -> None:
-        """Track the polls now, because several facts are about to be built on them.
+    @contextmanager
+    def keep_tracking(self) -> Iterator[Models]:
+        """Track the polls and sum up their calls only once for all the facts that are built within the block.
 
-        Polls are a third as many as their observations. Each fact shuffles them by series and then needs no join.
+        Both are cached on the executors' disks, where they stay partitioned by series, so that no fact shuffles an
+        ordinary stop's polls again. Polls are a third as many as their observations.
         """
-        for part in [part for _, part in self._parts] or [self]:
-            polls = spool(part.tracked_polls.select(*tracking.OBSERVATION_INPUT))
-            by_series = polls if part.slices else tracking.spread_feed(polls, part.slices, *SERIES)
-            part.int_bus_observations = tracking.int_bus_observations(by_series, self.rules.max_gap)
+        with ExitStack() as kept:
+
+            def cached(rows: DataFrame) -> DataFrame:
+                kept.callback(rows.unpersist)
+                return rows.persist(StorageLevel.DISK_ONLY)
+
+            for part in [part for _, part in self._parts] or [self]:
+                polls = cached(part.tracked_polls.select(*tracking.OBSERVATION_INPUT))
+                part.int_bus_observations = tracking.int_bus_observations(polls, self.rules.max_gap)
+                part.fct_bus_calls = cached(part.fct_bus_calls)
+            yield self
 
     def per_stop(self, report: Callable[[Models], DataFrame]) -> DataFrame:
         """A ``report`` that treats each stop alone, planned apart for the sliced hubs and for all other stops.

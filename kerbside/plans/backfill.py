@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from kerbside.operators.joins import union_all
 from kerbside.operators.tasks import spread
 from kerbside.plans.warehouse import DATE, DATED_BY, Warehouse
 from kerbside.rules import SERIES, Rules
+from kerbside.session import BULK_WRITES, defaults_meanwhile
 from kerbside.sources.inputs import Inputs
 
 FACTS = ("fct_bus_calls", "fct_predictions", "fct_headways")
@@ -38,22 +41,24 @@ class FactsBackfill:
         """
         days = {str(first + timedelta(days=n)) for n in range((last - first).days + 1)}
         models, basis = None, f"{Rules.of(self.inputs.spark)}, archive {self.archive.version()}"
-        for name, table in self.tables.items():
-            if table.version() and table.last_commit().partition_by != DATE:
-                raise ValueError(f"{name} is not split by date, so its dates cannot be replaced")
-            progress = table.note("backfill", {})
-            if progress.get("basis") != basis:
-                progress = {"basis": basis, "from_version": table.version(), "done": []}
-            if todo := sorted(days - set(progress["done"])):
-                models = models or self._tracked_archive()
-                rows = models[name].where(utc_date(DATED_BY[name]).cast("string").isin(todo))
-                progress = progress | {"done": sorted([*progress["done"], *todo])}
-                table.spanning(todo).overwrite_partitions(rows, todo, backfill=progress)
+        with ExitStack() as kept:
+            for name, table in self.tables.items():
+                if table.version() and table.last_commit().partition_by != DATE:
+                    raise ValueError(f"{name} is not split by date, so its dates cannot be replaced")
+                progress = table.note("backfill", {})
+                if progress.get("basis") != basis:
+                    progress = {"basis": basis, "from_version": table.version(), "done": []}
+                if todo := sorted(days - set(progress["done"])):
+                    models = models or kept.enter_context(self._tracked_archive())
+                    rows = models[name].where(utc_date(DATED_BY[name]).isin([date.fromisoformat(day) for day in todo]))
+                    progress = progress | {"done": sorted([*progress["done"], *todo])}
+                    table.spanning(todo).overwrite_partitions(rows, todo, backfill=progress)
 
-    def _tracked_archive(self) -> Models:
+    @contextmanager
+    def _tracked_archive(self) -> Iterator[Models]:
         models = Models(self.inputs.replacing(raw_arrivals=self.archive.read().drop("poll_date")))
-        models.keep_tracking()
-        return models
+        with defaults_meanwhile(self.inputs.spark, BULK_WRITES), models.keep_tracking():
+            yield models
 
     def report(self) -> DataFrame:
         """Per table and date, the rows before the backfill began and now. Only replaced dates are compared."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -30,6 +31,26 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For jobs that write large tables. They change how files are written, so they do not outlast the job.
+BULK_WRITES = {
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task keeps a file open for each of a few dates, instead of sorting all its rows by date first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
+
+@contextmanager
+def defaults_meanwhile(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the ``settings`` that the session has not set, until the block ends."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the ``RUNTIME_DEFAULTS`` that the session has not set."""

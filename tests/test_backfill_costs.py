@@ -1,10 +1,16 @@
-"""A backfill tracks once, and each fact then costs one shuffle of the polls."""
+"""A backfill tracks once, and its facts share that one shuffle of the polls."""
 
 from __future__ import annotations
 
+from unittest import mock
+
+import pyarrow.parquet as pq
+
 from kerbside import Models
 from kerbside.ingest.archive import archive_dates
 from kerbside.plans.backfill import FactsBackfill
+from kerbside.session import BULK_WRITES
+from kerbside.sources.tables import Table
 from tests import building as b
 from tests.comparing import assert_same_rows
 from tests.plans import plan_text, shuffles, writes
@@ -20,3 +26,34 @@ def test_replayed_predictions_are_neither_joined_nor_shuffled(spark, tmp_path):
     rows = written[f"{tmp_path}/fct_predictions/commit=1"]
     assert [keys for keys, _ in shuffles(rows)] == ["bus_stop_code, service_no"] and "Join" not in plan_text(rows)
     assert_same_rows(job.tables["fct_predictions"].read().drop("utc_date"), Models(inputs).fct_predictions)
+
+
+def test_facts_are_built_where_the_tracked_polls_lie_and_nothing_stays_cached(spark, tmp_path):
+    inputs = b.inputs_of(spark, **CLEAN_TOWN)
+    job, plans = FactsBackfill(inputs, str(tmp_path)), {}
+    archive_dates(inputs["raw_arrivals"], job.archive)
+    write = Table.overwrite_partitions
+
+    def record(table, rows, *args, **notes):
+        plans[rows] = plan_text(rows)
+        write(table, rows, *args, **notes)
+
+    with mock.patch.object(Table, "overwrite_partitions", record):
+        job.run(b.THURSDAY, b.THURSDAY)
+    assert len(plans) == 3
+    for rows, plan in plans.items():
+        assert "InMemoryTableScan" in plan and "Exchange hashpartitioning" not in plan.split("InMemoryTableScan")[0]
+        assert "InMemoryTableScan" not in plan_text(rows.select("*"))
+
+
+def test_bulk_settings_hold_only_while_the_backfill_writes(spark, tmp_path):
+    session = b.session_with(spark, {})
+    for key in BULK_WRITES:
+        session.conf.unset(key)
+    inputs = b.inputs_of(session, **CLEAN_TOWN)
+    job = FactsBackfill(inputs, str(tmp_path))
+    archive_dates(inputs["raw_arrivals"], job.archive)
+    job.run(b.at("12:00", -1).date(), b.THURSDAY)
+    written = pq.ParquetFile(next(tmp_path.glob("fct_predictions/*/*/*.parquet")))
+    assert written.schema.column(0).physical_type == "INT64"
+    assert not any(session.conf.get(key, None) for key in BULK_WRITES)
