@@ -18,9 +18,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbside.operators.joins import join_null_safe, union_all
+from kerbside.operators.tasks import spread
 from kerbside.sources.scratch import spool
 from kerbside.sources.tables import Table
 
+# Up to so many groups are each summed up by all tasks together. More are dealt out whole.
+FEW_GROUPS = 1000
+
 
 class Loss(Protocol):
     """Aggregates over rows with a ``target``, a ``weight`` and the outputs predicted so far."""
@@ -81,17 +85,24 @@ class AdditiveModel:
 
     @classmethod
     def fit(cls, rows: DataFrame, target: Column, stages: Sequence[Sequence[str]], loss: Loss) -> AdditiveModel:
-        """Rows are read once and counted per combination of features and target; the stages work on those counts."""
+        """Rows are counted per combination of features and target; the stages work on those counts.
+
+        The combinations can be nearly as many as the rows, so every step gets more tasks the more there are.
+        """
         features = list(dict.fromkeys(name for keys in stages for name in keys))
-        counted = spool(rows.groupBy(*features, target.alias("target")).agg(F.count("*").alias("weight")))
+        examples = spread(rows.select(*features, target.alias("target")), rows.count(), *features, "target")
+        counted = spool(examples.groupBy(*features, "target").agg(F.count("*").alias("weight")))
+        sizes = [F.approx_count_distinct(F.xxhash64(*keys)) for keys in stages]
+        n_counted, *stage_sizes = counted.agg(F.count("*"), *sizes).first()
         overall = counted.agg(*[value.alias(name) for name, value in loss.baselines().items()]).first()
         baselines = {name: value or 0.0 for name, value in overall.asDict().items()}
 
         fitted = counted.withColumns({name: F.lit(value) for name, value in baselines.items()})
         effect = F.struct(*[value.alias(name) for name, value in loss.effects().items()]).alias("effect")
         effects = []
-        for keys in stages:
-            effects.append(spool(fitted.groupBy(*keys).agg(effect)))
+        for keys, n_groups in zip(stages, stage_sizes):
+            dealt = spread(fitted, n_counted, *(keys if n_groups > FEW_GROUPS else [*features, "target"]))
+            effects.append(spool(dealt.groupBy(*keys).agg(effect)))
             fitted = _add_effects(fitted, keys, effects[-1], list(baselines))
         return cls(baselines, [list(keys) for keys in stages], effects)
 
