@@ -35,3 +35,7 @@ def assert_fitted_in_enough_tasks(spark, task):
 
 def test_corrections_are_fitted_in_enough_tasks(spark):
     assert_fitted_in_enough_tasks(spark, predictions.ETA_CORRECTION)
+
+
+def test_intervals_are_fitted_in_enough_tasks(spark):
+    assert_fitted_in_enough_tasks(spark, predictions.ETA_INTERVAL)
