@@ -39,3 +39,7 @@ def test_corrections_are_fitted_in_enough_tasks(spark):
 
 def test_intervals_are_fitted_in_enough_tasks(spark):
     assert_fitted_in_enough_tasks(spark, predictions.ETA_INTERVAL)
+
+
+def test_ghost_risks_are_fitted_in_enough_tasks(spark):
+    assert_fitted_in_enough_tasks(spark, predictions.GHOST_RISK)
