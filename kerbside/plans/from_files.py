@@ -9,10 +9,14 @@ from kerbside.ingest import itineraries, network, snapshots
 from kerbside.models.catalog import Models
 from kerbside.operators.joins import union_all
 from kerbside.plans.warehouse import MODELS, Warehouse
+from kerbside.session import BULK_WRITES, defaults_meanwhile
 from kerbside.sources import files
 from kerbside.sources.inputs import Inputs
 from kerbside.sources.scratch import spool
 
+# Each of these views would parse its JSON again for every model that reads it.
+PARSED_ONCE = ("stg_bus_stops", "stg_bus_routes", "stg_bus_services")
+
 
 def load_files(
     spark: SparkSession,
@@ -34,7 +38,8 @@ def load_files(
     if pages:
         network.refresh_reference(Inputs(spark, reference_pages=spool(files.read_page_files(spark, pages))), output)
     if uploads:
-        itineraries.load_itineraries(Inputs(spark, itinerary_uploads=files.read_upload_files(spark, uploads)), output)
+        uploaded = spool(files.read_upload_files(spark, uploads))
+        itineraries.load_itineraries(Inputs(spark, itinerary_uploads=uploaded), output)
 
     tables = {
         "raw_arrivals": snapshots.raw_table(spark, output),
@@ -48,9 +53,12 @@ def load_files(
 
 def build_from_files(spark: SparkSession, output: str, watched: DataFrame | None = None, **folders: str) -> DataFrame:
     """Run :func:`load_files`, publish the twelve models on the loaded tables, and describe all fifteen."""
-    loaded = load_files(spark, output, watched, **folders)
-    models = Models.over(spark, output)
-    Warehouse(spark, output).build(models)
+    with defaults_meanwhile(spark, BULK_WRITES):
+        loaded = load_files(spark, output, watched, **folders)
+        models = Models.over(spark, output)
+        for name in PARSED_ONCE:
+            models.use(name, spool(models[name]))
+        Warehouse(spark, output).build(models)
     return describe_tables(loaded | {model.name: models[model.name] for model in MODELS})
 
 

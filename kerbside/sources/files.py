@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from kerbside.session import defaults_meanwhile
 from kerbside.sources.schemas import ITINERARY_FILE, SCHEMAS
 
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
 # Files of JSON lines called ``part-*.json`` hold many fetches each, with all the columns of their table.
 ENVELOPE_FILES = "part-*.json"
 ENVELOPE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX", "timeZone": "UTC"}
+# Left alone, Spark starts a task for every folder that it lists, which costs far more than the listing.
+LISTING_TASKS_PER_CORE = 4
+
+
+def _load_tree(spark: SparkSession, reader: DataFrameReader, folder: str, glob: str) -> DataFrame:
+    n_tasks = LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    with defaults_meanwhile(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(n_tasks)}):
+        return reader.load(folder, recursiveFileLookup=True, pathGlobFilter=glob)
 
 
 def _whole_files(spark: SparkSession, folder: str, glob: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=glob)
-    return reader.schema(_FILE).load(folder).withColumn("body", F.col("content").cast("string"))
+    reader = spark.read.format("binaryFile").schema(_FILE)
+    return _load_tree(spark, reader, folder, glob).withColumn("body", F.col("content").cast("string"))
 
 
 def _single_fetches(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,8 +32,8 @@ def _single_fetches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _envelopes(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS[table]).options(**ENVELOPE_OPTIONS)
-    return reader.json(folder, mode="FAILFAST", lineSep="\n", recursiveFileLookup=True, pathGlobFilter=ENVELOPE_FILES)
+    reader = spark.read.format("json").schema(SCHEMAS[table]).options(**ENVELOPE_OPTIONS)
+    return _load_tree(spark, reader.options(mode="FAILFAST", lineSep="\n"), folder, ENVELOPE_FILES)
 
 
 def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
