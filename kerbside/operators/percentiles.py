@@ -7,16 +7,24 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbside.operators.tasks import spread
+
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *extra: Column
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float], *extra: Column, n_rows: int = 0
 ) -> DataFrame:
     """Per key, the count ``n`` of non-null values and their linearly interpolated percentiles.
 
     Rows are first counted per distinct value, so a group costs as much as its histogram however many rows it
     has. ``extra`` aggregates run over that histogram and see the count of each value as ``weight``.
+
+    Where the groups grow in number with the rows, ``n_rows`` says about how many rows there are, to size the tasks.
     """
+    if n_rows:
+        rows = spread(rows.where(F.isnotnull(value)), n_rows, *keys, value)
     histogram = rows.groupBy(*keys, value).agg(F.count(value).alias("weight")).where("weight > 0")
+    if n_rows:
+        histogram = spread(histogram, n_rows, *keys)
     points = F.percentile(F.col(value).cast("double"), list(quantiles.values()), F.col("weight"))
     return (
         histogram.groupBy(*keys)

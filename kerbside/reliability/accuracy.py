@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbside.functions.clock import micros, micros_between, minutes_between, rounded_minutes
 from kerbside.functions.stats import exact_mean
+from kerbside.models.tracking import BUSES_PER_POLL
 from kerbside.network.corridors import place_on_route
 from kerbside.operators.ordered import with_neighbours
 from kerbside.operators.percentiles import exact_percentiles
@@ -27,8 +28,11 @@ def eta_accuracy(predictions: DataFrame, by: Sequence[str] = ("horizon",)) -> Da
     return exact_percentiles(predictions, by, "error_minutes", ERROR_QUANTILES).withColumnRenamed("n", "n_scored")
 
 
-def eta_accuracy_by_service(predictions: DataFrame) -> DataFrame:
-    """Bias, typical miss, share within a minute and 90th percentile, all from one histogram of errors."""
+def eta_accuracy_by_service(predictions: DataFrame, n_polls: int = 0) -> DataFrame:
+    """Bias, typical miss, share within a minute and 90th percentile, all from one histogram of errors.
+
+    The number of polls that the predictions stem from sizes the tasks.
+    """
     return exact_percentiles(
         predictions,
         ["service_no", "is_monitored", "horizon"],
@@ -37,6 +41,7 @@ def eta_accuracy_by_service(predictions: DataFrame) -> DataFrame:
         F.expr("double(sum(error_minutes * weight)) / sum(weight) AS mean_error_minutes"),
         F.expr("double(sum(abs(error_minutes) * weight)) / sum(weight) AS mean_abs_error_minutes"),
         F.expr("sum(if(abs(error_minutes) <= 1, weight, 0)) / sum(weight) AS within_1_min_share"),
+        n_rows=n_polls * BUSES_PER_POLL,
     ).withColumnRenamed("n", "n_scored")
 
 

@@ -19,7 +19,8 @@ def eta_accuracy(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 def eta_accuracy_by_service(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Prediction error per service and horizon, separately for live GPS and for timetable guesses."""
-    return accuracy.eta_accuracy_by_service(Models.over(spark, data_dir).fct_predictions)
+    models = Models.over(spark, data_dir)
+    return accuracy.eta_accuracy_by_service(models.fct_predictions, models.slices.n_rows)
 
 
 def eta_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
