@@ -18,6 +18,7 @@ from kerbside.models.facts import arrival_headways, with_schedule
 from kerbside.network.corridors import stretches
 from kerbside.operators.components import connected_components
 from kerbside.operators.slices import TimeSlices
+from kerbside.operators.tasks import spread
 from kerbside.rules import SERIES, Rules
 from kerbside.sources.scratch import checkpoint, spool
 
@@ -45,7 +46,8 @@ def bus_signals(call_errors: DataFrame, timetables: DataFrame, slices: TimeSlice
         *SERIES, "last_seen_at AS at", f"stack(2, 'ghost', {ghost}, 'delay', {delay}) AS (signal, value)"
     )
     zone = Rules.of(call_errors.sparkSession).zone
-    gaps = with_schedule(arrival_headways(call_errors, slices), timetables, "arrived_at", zone).selectExpr(
+    headways = arrival_headways(call_errors, slices, call_errors.count())
+    gaps = with_schedule(headways, timetables, "arrived_at", zone).selectExpr(
         *SERIES, "arrived_at AS at", "'gap' AS signal", f"{gap} AS value"
     )
     context = {"period": service_period("at", zone), "is_weekday": is_weekday("at", zone)}
@@ -90,7 +92,8 @@ def score_windows(signals: DataFrame, norms: DataFrame, window: timedelta = WIND
         for part, value in parts.items()
     ]
     return (
-        signals.join(norms, [*SERIES, *CONTEXT])
+        spread(signals, signals.count(), *SERIES, *CONTEXT)
+        .join(norms, [*SERIES, *CONTEXT])
         .groupBy("bus_stop_code", time_bucket("at", micros(window)).alias("window_no"))
         .agg(*totals)
         .withColumns(_scores())

@@ -10,7 +10,7 @@ from kerbside.models.catalog import Models
 from kerbside.reliability.accuracy import call_errors
 from kerbside.rules import MAX_POLL_GAP
 from kerbside.sources.inputs import DataDir
-from kerbside.sources.scratch import checkpoint, output_folder
+from kerbside.sources.scratch import checkpoint, output_folder, spool
 from kerbside.sources.tables import Table
 
 
@@ -47,6 +47,11 @@ def headway_forecast(spark: SparkSession, data_dir: DataDir, output: str | None
     return forecast.HEADWAY_FORECAST.run(*forecast.split_by_hour(hours, models.as_of), output_folder(spark, output))
 
 
+def _stored_call_errors(models: Models) -> DataFrame:
+    """Calls are summed up in the tasks that tracked them, before the hubs join the other stops."""
+    return spool(models.per_stop(lambda part: call_errors(part.sightings)))
+
+
 def service_clusters(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Sort services into four kinds by ghosts, prediction error and uneven gaps, and save each kind's averages."""
     models = Models.over(spark, data_dir)
@@ -60,8 +65,7 @@ def service_clusters(spark: SparkSession, data_dir: DataDir, output: str | None
 def disruption_detection(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Incidents in which neighbouring stops did much worse than they normally do, with one row per stop affected."""
     models = Models.over(spark, data_dir)
-    calls = checkpoint(call_errors(models.sightings))
-    signals = checkpoint(disruptions.bus_signals(calls, models.timetables, models.slices))
+    signals = spool(disruptions.bus_signals(_stored_call_errors(models), models.timetables, models.slices))
     norms = Table(spark, f"{output_folder(spark, output)}/normal_behaviour")
     norms.overwrite(disruptions.learn_norms(signals))
     corridors = disruptions.neighbouring_stops(norms.read(), models.stg_bus_routes)

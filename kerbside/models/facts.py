@@ -143,12 +143,15 @@ def score_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def arrival_headways(calls: DataFrame, slices: TimeSlices) -> DataFrame:
-    """The gap before each arrival but a session's first, so that an outage never looks like a long wait."""
+def arrival_headways(calls: DataFrame, slices: TimeSlices, n_calls: int = 0) -> DataFrame:
+    """The gap before each arrival but a session's first, so that an outage never looks like a long wait.
+
+    Stored calls are no longer partitioned by series; ``n_calls`` then sizes the tasks.
+    """
     arrivals = calls.where("arrived_at IS NOT NULL").select(*CALL, "arrived_at")
     order, previous = ["arrived_at", "bus_index"], {"previous_arrived_at": "arrived_at"}
     return (
-        with_neighbours(arrivals, SESSION, order, slices.of("arrived_at"), previous)
+        with_neighbours(arrivals, SESSION, order, slices.of("arrived_at"), previous, n_rows=n_calls)
         .where("previous_arrived_at IS NOT NULL")
         .withColumn("headway_minutes", minutes_between("previous_arrived_at", "arrived_at"))
     )

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from kerbside.functions.clock import micros
 from kerbside.operators.joins import join_null_safe, union_all
 from kerbside.operators.slices import TimeSlices
+from kerbside.operators.tasks import spread
 from kerbside.sources.scratch import checkpoint, spool
 
 ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
@@ -29,24 +30,31 @@ def with_neighbours(
     part: Column | None,
     previous: Mapping[str, str] | None = None,
     following: Mapping[str, str] | None = None,
+    n_rows: int = 0,
 ) -> DataFrame:
-    """Add columns of the row before and the row after. Both mappings go from new name to source column."""
+    """Add columns of the row before and the row after. Both mappings go from new name to source column.
+
+    For rows that are not partitioned by their keys yet, ``n_rows`` says about how many there are, to size the tasks.
+    """
     previous, following = previous or {}, following or {}
 
+    def dealt(frame: DataFrame, *partition: str) -> DataFrame:
+        return spread(frame, n_rows, *partition) if n_rows else frame
+
     def neighbours(*partition: str) -> dict[str, Column]:
         window = Window.partitionBy(*partition).orderBy(*order)
         lags = {name: F.lag(source).over(window) for name, source in previous.items()}
         return lags | {name: F.lead(source).over(window) for name, source in following.items()}
 
     if part is None:
-        return rows.withColumns(neighbours(*keys))
+        return dealt(rows, *keys).withColumns(neighbours(*keys))
 
     stretch = Window.partitionBy(*keys, "_part").orderBy(*order)
     ends = {
         "_first": F.isnotnull("_part") & F.isnull(F.lag("_part").over(stretch)),
         "_last": F.isnotnull("_part") & F.isnull(F.lead("_part").over(stretch)),
     }
-    local = rows.withColumn("_part", part).withColumns(neighbours(*keys, "_part") | ends)
+    local = dealt(rows.withColumn("_part", part), *keys, "_part").withColumns(neighbours(*keys, "_part") | ends)
     seams = local.where("_first OR _last").withColumns(
         {
             name: F.when(F.col("_first" if name in previous else "_last"), across).otherwise(F.col(name))

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from kerbside.learning import disruptions
 from kerbside.operators.slices import SLICE_ROWS_SETTING
 from kerbside.operators.tasks import TASK_ROWS_SETTING
 from kerbside.registry import all_queries
@@ -30,3 +31,18 @@ def test_errors_per_service_are_counted_and_ranked_in_enough_tasks(town):
     n_tasks = dict(plans.shuffles(all_queries()["eta_accuracy_by_service"](*town)))
     assert n_tasks["service_no, is_monitored, horizon, error_minutes"] >= N_TASKS
     assert n_tasks["service_no, is_monitored, horizon"] >= N_TASKS
+
+
+def test_disruption_signals_are_made_in_enough_tasks(town):
+    with plans.writes() as written:
+        plans.input_of(disruptions, "find_incidents", lambda: all_queries()["disruption_detection"](*town))
+    (signals,) = [rows for rows in written.values() if "value" in rows.columns]
+    assert dict(plans.shuffles(signals))[f"{SESSION}, _part"] >= N_TASKS
+
+
+def test_disruption_signals_meet_their_norms_in_enough_tasks(town):
+    keys = ["bus_stop_code", "service_no", *disruptions.CONTEXT]
+    columns = [f"string(id % {n + 2}) AS {key}" for n, key in enumerate(keys)]
+    signals = town[0].range(30 * N_TASKS).selectExpr(*columns, "timestamp_seconds(id) AS at", "double(id) AS value")
+    norms = town[0].range(1).selectExpr(*columns, "0D AS normal", "1D AS variance")
+    assert dict(plans.shuffles(disruptions.score_windows(signals, norms)))[", ".join(keys)] >= N_TASKS
