@@ -23,7 +23,7 @@ STEP = 1e-4
 def service_traits(call_errors: DataFrame, slices: TimeSlices, min_headways: int = MIN_HEADWAYS) -> DataFrame:
     """Ghost rate, prediction error and unevenness of gaps, for the services seen often enough to tell."""
     regularity = (
-        arrival_headways(call_errors, slices)
+        arrival_headways(call_errors, slices, call_errors.count())
         .groupBy("service_no")
         .agg(F.count("*").alias("n"), variation(F.col("headway_minutes")).alias("headway_cv"))
         .where(F.col("n") >= min_headways)

@@ -10,7 +10,7 @@ from kerbside.models.catalog import Models
 from kerbside.reliability.accuracy import call_errors
 from kerbside.rules import MAX_POLL_GAP
 from kerbside.sources.inputs import DataDir
-from kerbside.sources.scratch import checkpoint, output_folder, spool
+from kerbside.sources.scratch import output_folder, spool
 from kerbside.sources.tables import Table
 
 
@@ -55,7 +55,7 @@ def _stored_call_errors(models: Models) -> DataFrame:
 def service_clusters(spark: SparkSession, data_dir: DataDir, output: str | None = None) -> DataFrame:
     """Sort services into four kinds by ghosts, prediction error and uneven gaps, and save each kind's averages."""
     models = Models.over(spark, data_dir)
-    traits = clusters.service_traits(checkpoint(call_errors(models.sightings)), models.slices)
+    traits = clusters.service_traits(_stored_call_errors(models), models.slices)
     clustered = clusters.cluster_services(traits)
     centres = Table(spark, f"{output_folder(spark, output)}/service_cluster_centres")
     centres.overwrite(clusters.cluster_centres(clustered))

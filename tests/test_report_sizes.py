@@ -6,7 +6,7 @@ from datetime import timedelta
 
 import pytest
 
-from kerbside.learning import disruptions
+from kerbside.learning import clusters, disruptions
 from kerbside.operators.slices import SLICE_ROWS_SETTING
 from kerbside.operators.tasks import TASK_ROWS_SETTING
 from kerbside.registry import all_queries
@@ -46,3 +46,8 @@ def test_disruption_signals_meet_their_norms_in_enough_tasks(town):
     signals = town[0].range(30 * N_TASKS).selectExpr(*columns, "timestamp_seconds(id) AS at", "double(id) AS value")
     norms = town[0].range(1).selectExpr(*columns, "0D AS normal", "1D AS variance")
     assert dict(plans.shuffles(disruptions.score_windows(signals, norms)))[", ".join(keys)] >= N_TASKS
+
+
+def test_gaps_of_clustered_services_are_measured_in_enough_tasks(town):
+    traits = plans.input_of(clusters, "cluster_services", lambda: all_queries()["service_clusters"](*town))
+    assert dict(plans.shuffles(traits))[f"{SESSION}, _part"] >= N_TASKS
