@@ -47,8 +47,10 @@ def eta_accuracy_by_service(predictions: DataFrame, n_polls: int = 0) -> DataFra
 
 def eta_drift(sightings: DataFrame, slices: TimeSlices, setback: timedelta = SETBACK) -> DataFrame:
     """Per call, how its predicted time moved from each sighting to the next."""
+    # Only the sightings of sliced stops have left the tasks that tracked them.
+    n_moved = slices.n_rows * BUSES_PER_POLL if slices else 0
     return (
-        with_neighbours(sightings, CALL, ["polled_at"], slices.of("polled_at"), {"previous_eta": "eta"})
+        with_neighbours(sightings, CALL, ["polled_at"], slices.of("polled_at"), {"previous_eta": "eta"}, n_rows=n_moved)
         .where("previous_eta IS NOT NULL")
         .withColumn("revision", micros_between("previous_eta", "eta"))
         .groupBy(*CALL, "call_id", "outcome")

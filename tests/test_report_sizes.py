@@ -51,3 +51,7 @@ def test_disruption_signals_meet_their_norms_in_enough_tasks(town):
 def test_gaps_of_clustered_services_are_measured_in_enough_tasks(town):
     traits = plans.input_of(clusters, "cluster_services", lambda: all_queries()["service_clusters"](*town))
     assert dict(plans.shuffles(traits))[f"{SESSION}, _part"] >= N_TASKS
+
+
+def test_revisions_at_a_hub_are_found_in_enough_tasks(town):
+    assert dict(plans.shuffles(all_queries()["eta_drift"](*town)))[f"{SESSION}, bus_index, _part"] >= N_TASKS
