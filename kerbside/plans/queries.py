@@ -9,11 +9,13 @@ from kerbside.ingest import snapshots
 from kerbside.models.catalog import Models
 from kerbside.operators.joins import union_all
 from kerbside.plans.daily import DailyRefresh, delivery_id
+from kerbside.plans.from_files import PARSED_ONCE
 from kerbside.plans.incremental import CallHistory, staged_table, update_staging
 from kerbside.plans.warehouse import Warehouse
 from kerbside.quality.quarantine import screen_arrivals, screen_reference
+from kerbside.session import BULK_WRITES, defaults_meanwhile
 from kerbside.sources.inputs import DataDir, Inputs
-from kerbside.sources.scratch import output_folder
+from kerbside.sources.scratch import output_folder, spool
 from kerbside.sources.storage import Folder
 from kerbside.sources.summaries import summary_table
 from kerbside.sources.tables import COMMIT, Table
@@ -43,13 +45,17 @@ def raw_quarantine(spark: SparkSession, data_dir: DataDir, output: str | None =
     """Set aside the raw rows that break staging or its checks, run the gated build on the rest, and list all rows."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, output)
     written = []
-    for name, screen in (("raw_arrivals", screen_arrivals), ("raw_reference", screen_reference)):
-        screened = screen(inputs[name])
-        clean, set_aside = (Table(spark, f"{folder}/{part}/{name}") for part in ("clean", "quarantine"))
-        set_aside.overwrite(screened.where("reason IS NOT NULL"))
-        clean.overwrite(screened.where("reason IS NULL").drop("reason"))
-        written += [clean.read(), set_aside.read()]
-    Warehouse(spark, f"{folder}/warehouse").build(Models.over(spark, [f"{folder}/clean", *inputs.folders]), gated=True)
+    with defaults_meanwhile(spark, BULK_WRITES):
+        for name, screen in (("raw_arrivals", screen_arrivals), ("raw_reference", screen_reference)):
+            screened = screen(inputs[name])
+            clean, set_aside = (Table(spark, f"{folder}/{part}/{name}") for part in ("clean", "quarantine"))
+            set_aside.overwrite(screened.where("reason IS NOT NULL"))
+            clean.overwrite(screened.where("reason IS NULL").drop("reason"))
+            written += [clean.read(), set_aside.read()]
+        models = Models.over(spark, [f"{folder}/clean", *inputs.folders])
+        for name in PARSED_ONCE:
+            models.use(name, spool(models[name]))
+        Warehouse(spark, f"{folder}/warehouse").build(models, gated=True, count_rows=False)
     return union_all(written).selectExpr(
         "coalesce(dataset, 'arrivals') AS source", "id", "sha2(payload, 256) AS payload_sha256", "reason"
     )

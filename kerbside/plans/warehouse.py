@@ -82,18 +82,20 @@ class Warehouse:
         is_shuffled = name != "stg_arrivals"
         return Table(self.spark, self.folder / name, None, DATE, utc_date(DATED_BY[name]), regroup=is_shuffled)
 
-    def build(self, models: Models, gated: bool = False) -> list[Outcome]:
+    def build(self, models: Models, gated: bool = False, count_rows: bool = True) -> list[Outcome]:
         """Rebuild every model, running those that do not depend on each other side by side.
 
         If ``gated``, a model's checks run once it is published, and whatever needs a failed model is skipped and
-        keeps its earlier version.
+        keeps its earlier version. Filling in ``n_rows`` takes one more pass over each table and works each view out
+        once more, which ``count_rows=False`` spares.
         """
         builds: dict[str, Future[Outcome]] = {}
 
         def build_when_ready(model: Model) -> Outcome:
             if any(builds[name].result().status != "passed" for name in model.needs):
                 return Outcome(model, "skipped")
-            n_rows = self._publish(model, models).count()
+            rows = self._publish(model, models)
+            n_rows = rows.count() if count_rows else None
             n_failed = _failed_checks(model, models) if gated else 0
             return Outcome(model, "failed" if n_failed else "passed", n_rows, n_failed)
 

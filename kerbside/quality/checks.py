@@ -9,6 +9,7 @@ from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from kerbside.models.catalog import Models
 from kerbside.models.tracking import spread_feed
@@ -128,10 +129,18 @@ class AcceptedValues(Check):
         return f"accepted_values:{self.column}"
 
     def violations(self, models: Models) -> DataFrame:
-        value = F.col(self.column)
-        offending = models[self.model].where(~value.isin(*self.values))
+        rows, value = models[self.model], F.col(self.column)
+        offending = rows.where(~self._is_accepted(rows))
         return offending.groupBy(value.cast("string").alias("value_text")).agg(F.count("*").alias("n_rows"))
 
+    def _is_accepted(self, rows: DataFrame) -> Column:
+        """Consecutive integers are tested as a range, so that a scan skips the files whose bounds lie within it."""
+        value, listed = F.col(self.column), list(self.values)
+        is_whole = isinstance(rows.schema[self.column].dataType, IntegralType) and {*map(type, listed)} == {int}
+        if is_whole and listed == list(range(listed[0], listed[0] + len(listed))):
+            return value.between(listed[0], listed[-1])
+        return value.isin(listed)
+
 
 @dataclass(frozen=True)
 class Relationship(Check):

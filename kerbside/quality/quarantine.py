@@ -41,8 +41,8 @@ def screen_arrivals(raw: DataFrame) -> DataFrame:
     sound = screened.where("reason IS NULL").selectExpr(
         "id", *POLL, "keys", "split_part(bus_stop_code, '|', 1) AS stem"
     )
-    crowded = sound.groupBy("polled_at", "stem").count().where("count > 1")
-    keys = (
+    crowded = spool(sound.groupBy("polled_at", "stem").count().where("count > 1"))
+    keys = spool(
         sound.join(crowded, ["polled_at", "stem"])
         .withColumn("key", F.explode("keys"))
         .selectExpr("id", "polled_at", "bus_stop_code || '|' || key AS key")
@@ -64,7 +64,8 @@ def screen_reference(raw: DataFrame) -> DataFrame:
     )
     key = ["dataset", "record_key"]
     best = F.min(F.struct(-F.unix_micros("loaded_at"), "payload", "row"))["row"].alias("preferred")
-    judged = screened.join(screened.where("reason IS NULL").groupBy(*key).agg(best), key, "left").selectExpr(
-        *raw.columns, "coalesce(reason, if(row = preferred, NULL, 'duplicate')) AS reason"
+    repeated = screened.where("reason IS NULL").groupBy(*key).agg(best, F.count("*").alias("n")).where("n > 1")
+    judged = screened.join(spool(repeated), key, "left").selectExpr(
+        *raw.columns, "coalesce(reason, if(row <> preferred, 'duplicate', NULL)) AS reason"
     )
     return union_all([judged, raw.where(~F.col("dataset").isin(*feed.DATASETS))])

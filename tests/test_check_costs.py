@@ -7,8 +7,9 @@ import pytest
 from kerbside import Models
 from kerbside.operators.slices import TimeSlices
 from kerbside.quality import checks
+from kerbside.sources.scratch import spool
 from tests import building as b
-from tests.plans import shuffles
+from tests.plans import plan_text, shuffles
 from tests.traces import CLEAN_TOWN
 
 
@@ -28,3 +29,12 @@ def test_stored_observations_are_checked_in_many_tasks(models):
     models.keep("int_bus_observations")
     report = checks.quality_report(models, [check for check in checks.CHECKS if check.model == "int_bus_observations"])
     assert dict(shuffles(report))["bus_stop_code, polled_at"] >= 1000
+
+
+def test_stored_slots_are_checked_against_the_bounds_of_their_files(spark, models):
+    models.use("stg_arrivals", spool(spark.sql("SELECT explode(array(0, 1, 2, 3, 4, 4, NULL)) AS slot")))
+    violations = checks.find_check("stg_arrivals", "accepted_values:slot").violations(models)
+    assert b.rows_of(violations) == [("0", 1), ("4", 2)]
+    assert "Or(LessThan(slot,1),GreaterThan(slot,3))" in plan_text(violations)
+    with_a_gap = checks.AcceptedValues("stg_arrivals", "slot", (0, 1, 3, 4))
+    assert b.rows_of(with_a_gap.violations(models)) == [("2", 1)]

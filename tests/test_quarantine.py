@@ -1,10 +1,28 @@
-"""Screening raw polls."""
+"""Screening raw rows, and building on the clean ones without doing anything twice."""
 
 from __future__ import annotations
 
-from kerbside.quality.quarantine import screen_arrivals
+from unittest import mock
+
+import pytest
+
+from kerbside.plans.queries import raw_quarantine
+from kerbside.plans.warehouse import MODELS, Warehouse
+from kerbside.quality.quarantine import screen_arrivals, screen_reference
 from tests import building as b
 from tests.plans import plan_text, writes
+from tests.traces import CLEAN_TOWN
+
+
+@pytest.fixture(scope="module")
+def built(spark, tmp_path_factory):
+    """The output folder of one run, the plans of its writes by path, and how often it counted rows."""
+    town, output = b.write_tables(tmp_path_factory.mktemp("town"), **CLEAN_TOWN), str(tmp_path_factory.mktemp("lake"))
+    frame = type(spark.range(0))
+    with writes() as written, mock.patch.object(frame, "count", autospec=True, side_effect=frame.count) as count:
+        raw_quarantine(spark, town, output)
+    plans = {path.removeprefix(f"{output}/"): plan_text(rows) for path, rows in written.items()}
+    return output, plans, count.call_count
 
 
 def test_each_time_is_read_once_and_only_an_unreadable_one_sets_a_poll_aside(spark, tmp_path):
@@ -15,3 +33,54 @@ def test_each_time_is_read_once_and_only_an_unreadable_one_sets_a_poll_aside(spa
         screened = screen_arrivals(raw)
     assert dict(b.rows_of(screened, "bus_stop_code", "reason")) == {"A": None, "B": None, "C": None, "D": "unreadable"}
     assert sum(plan_text(rows).count(" as timestamp)") for rows in written.values()) == 1
+
+
+def test_all_models_are_published_and_none_is_read_only_to_be_counted(spark, built):
+    output, _, n_counts = built
+    assert list(Warehouse(spark.newSession(), f"{output}/warehouse").attach()) == [model.name for model in MODELS]
+    assert n_counts == 0
+
+
+def test_duplicates_are_found_once_for_the_copy_and_the_quarantine(built):
+    _, plans, _ = built
+    assert sum("partial_min(struct(" in plan for plan in plans.values()) == 1
+    assert not [plan for plan in plans.values() if "partial_min(id)" in plan and "stem" in plan]
+
+
+def test_published_models_do_not_parse_the_network_again(built):
+    _, plans, _ = built
+    for name in ("dim_stops", "dim_routes", "fct_headways"):
+        assert "from_json" not in plans[f"warehouse/{name}/commit=1"]
+
+
+def test_polls_with_nulls_and_repeated_ids_get_their_reasons(spark):
+    sound = b.poll("A", "07:00", b.service("1", "07:05"))
+    # The broken payloads are made up for the test.
+    changes = {2: {}, 3: {"bus_stop_code": None}, 4: {"polled_at": None}, 5: {"payload": None}, 6: {"payload": ""}}
+    polls = [sound | {"id": 1}] + [sound | {"id": number} | change for number, change in changes.items()]
+    expected = [(1, None), (2, "duplicate"), (3, None), (4, None), (5, "unreadable"), (6, "unreadable")]
+    screened = screen_arrivals(b.frame(spark, "raw_arrivals", polls * 2))
+    assert b.rows_of(screened, "id", "reason") == [row for row in expected for _ in range(2)]
+
+
+def test_one_record_of_each_key_stays_among_copies_and_nulls(spark):
+    records = [
+        b.stop_record("A", "alone"),
+        *[b.stop_record("B", "copy")] * 2,
+        b.stop_record("C", "earlier"),
+        b.stop_record("C", "later") | {"loaded_at": b.at("01:00")},
+        *[b.stop_record(None, "no key")] * 2,
+        *[b.record("Taxis", Description="other")] * 2,
+        b.stop_record("D") | {"payload": None},
+    ]
+    screened = screen_reference(b.frame(spark, "raw_reference", records))
+    assert b.rows_of(screened, "get_json_object(payload, '$.Description')", "reason") == [
+        ("alone", None),
+        ("copy", "duplicate"),
+        ("copy", None),
+        ("earlier", "duplicate"),
+        ("later", None),
+        *[("no key", "missing_value")] * 2,
+        *[("other", None)] * 2,
+        (None, "unreadable"),
+    ]
