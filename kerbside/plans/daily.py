scorecard_refresh: stop holding a whole file split in each task

Symptom: tasks of scorecard_refresh held all that they read, uncompressed, so large file splits have to spill.
Evidence: on 630k polls, copying the history sorted every payload by date (222 MB in a task for an 8 MB file), day ends sorted all polls (67 MB), and calls were summed up and sorted in tasks sized by compressed bytes (84 MB).
Fix: keep a file open per date instead of sorting, pick day ends by hash aggregation, and sum up ordinary stops' calls in tasks whose number grows with the polls. incremental_calls shares the last two.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4102 -> 3308 s, shuffle 8.50 -> 8.23 GB, spill 1.23 -> 0.00 GB, read 11.59 -> 10.32 GB, longest task 35 -> 28 s, peak JVM execution memory of a task 889 -> 170 MB; at 6 GB of input CPU 15074 -> 13784 s, shuffle 53.20 -> 51.01 GB, spill 6.76 -> 1.53 GB, read 73.43 -> 62.89 GB, longest task 64 -> 72 s, peak JVM execution memory of a task 1879 -> 923 MB; with hot keys, at 1 GB of input CPU 3210 -> 3309 s, shuffle 9.47 -> 8.89 GB, spill 1.24 -> 0.00 GB, read 11.21 -> 10.08 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 889 -> 302 MB.

@@ -15,6 +15,7 @@ from kerbside.operators.slices import TimeSlices
 from kerbside.plans.incremental import CallHistory
 from kerbside.reliability import scorecard
 from kerbside.rules import POLL, SERIES, Rules
+from kerbside.session import BULK_WRITES, defaults_meanwhile
 from kerbside.sources.inputs import Inputs, signature_of
 from kerbside.sources.scratch import checkpoint, spool
 from kerbside.sources.storage import Folder
@@ -95,7 +96,8 @@ class DailyRefresh:
         for name, stage in self.stages().items():
             if not self.markers.exists(name):
                 log.info("running stage %s", name)
-                stage()
+                with defaults_meanwhile(self.inputs.spark, BULK_WRITES):
+                    stage()
                 self.markers.write_marker(name, {"scorecard_version": self.scorecard.version()})
         before = self.scorecard.read(as_of=self.markers.read_marker("first_scorecard")["scorecard_version"])
         counts = F.struct(*scorecard.COUNTS)

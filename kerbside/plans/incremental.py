@@ -89,8 +89,9 @@ class CallHistory:
         models = Models(Inputs(raw.sparkSession, raw_arrivals=raw))
         tracked = models.tracked_polls.select(*tracking.OBSERVATION_INPUT)
         self.polls.spanning(dates).overwrite(tracked, since=str(date.min), rules=str(self.rules))
-        self.calls.spanning(dates).overwrite(resuming.calls_in(self.polls.read(), self.rules))
-        self.day_ends.overwrite(_day_ends(self.polls.read()), **self._progress(version))
+        stored = models.use("tracked_polls", self.polls.read())
+        self.calls.spanning(dates).overwrite(models.per_stop(_calls_of_stored_polls))
+        self.day_ends.overwrite(_day_ends(stored), **self._progress(version))
 
     def _progress(self, version: int) -> dict[str, object]:
         return {"raw_version": version, "polls_version": self.polls.version(), "rules": str(self.rules)}
@@ -134,14 +135,21 @@ class CallHistory:
         self.day_ends.merge(ends, ends.select(*SERIES_DAY), **self._progress(version))
 
 
+def _calls_of_stored_polls(part: Models) -> DataFrame:
+    """Ordinary stops have too many calls for a scan's task to hold. A hub has few, so it is summed where it is read."""
+    polls = part.tracked_polls
+    return resuming.calls_in(polls if part.slices else tracking.spread_feed(polls, part.slices, *SERIES), part.rules)
+
+
 def _day_ends(polls: DataFrame) -> DataFrame:
-    """Each series' last poll of every date, with that date's first session and the last date that its polls show."""
-    return (
-        polls.groupBy(*SERIES, utc_date("polled_at").alias("poll_date"))
-        .agg(
-            F.max(F.struct("polled_at", "session_no", "buses_gone", "next_polled_at")).alias("last"),
-            F.min("session_no").alias("first_session"),
-            utc_date(F.max(F.greatest("polled_at", *tracking.ETAS))).alias("last_shown_date"),
-        )
-        .select(*SERIES_DAY, "last.*", "first_session", "last_shown_date")
+    """Each series' last poll of every date, with that date's first session and the last date that its polls show.
+
+    A series has one row per poll, so the last is picked column by column. Picking it as a struct would sort all rows.
+    """
+    # A poll without a time is alone on its date, and max_by would skip it.
+    time = F.coalesce(F.unix_micros("polled_at"), F.lit(0))
+    return polls.groupBy(*SERIES, utc_date("polled_at").alias("poll_date")).agg(
+        *[F.max_by(name, time).alias(name) for name in ("polled_at", "session_no", "buses_gone", "next_polled_at")],
+        F.min("session_no").alias("first_session"),
+        utc_date(F.max(F.greatest("polled_at", *tracking.ETAS))).alias("last_shown_date"),
     )

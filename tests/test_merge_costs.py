@@ -1,12 +1,22 @@
-"""Stored polls and calls are moved as seldom as possible."""
+"""Stored polls and calls are moved as seldom as possible, and no task holds all that it reads."""
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from kerbside import Models
+from kerbside.ingest.snapshots import open_history
+from kerbside.models.tracking import BUSES_PER_POLL
+from kerbside.operators.slices import SLICE_ROWS_SETTING
+from kerbside.operators.tasks import TASK_ROWS_SETTING
+from kerbside.plans.incremental import CallHistory
 from kerbside.plans.queries import scorecard_refresh
 from tests import building as b
-from tests.plans import plan_text, writes
+from tests.comparing import assert_same_rows
+from tests.plans import plan_text, shuffles, writes
 from tests.traces import CLEAN_TOWN
 
 
@@ -26,3 +36,48 @@ def test_sightings_are_scored_without_a_join_to_their_calls(plans):
 def test_a_merge_writes_the_polls_of_a_few_dates_without_moving_them(plans):
     assert "Exchange" not in plans["tracked_polls/commit=2"]
     assert "REBALANCE" not in plans["bus_calls/commit=2"]
+
+
+def test_payloads_are_not_sorted_on_their_way_into_the_history(spark, tmp_path):
+    write = DataFrameWriter.parquet
+
+    def write_and_stop(writer, path, *args, **options):
+        write(writer, path, *args, **options)
+        raise InterruptedError(path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", write_and_stop), pytest.raises(InterruptedError):
+        scorecard_refresh(spark, b.write_tables(tmp_path, **CLEAN_TOWN))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    plan = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "raw_arrivals/commit=1" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_day_ends_are_found_without_sorting_the_polls(plans):
+    assert "Sort" not in plans["day_ends/commit=1"]
+
+
+def test_calls_are_summed_up_in_as_many_tasks_as_the_polls_need(spark, tmp_path):
+    polls = [b.poll(str(stop), "07:00", b.service("1", "07:05")) for stop in range(20)]
+    polls += b.series("hub", {f"07:{minute}": ["07:15", "07:40"] for minute in range(10, 30)})
+    session = b.session_with(spark, {TASK_ROWS_SETTING: BUSES_PER_POLL, SLICE_ROWS_SETTING: 6})
+    inputs, history = b.inputs_of(session, raw_arrivals=polls), CallHistory(session, str(tmp_path))
+    with writes() as written:
+        history.update(open_history(inputs, str(tmp_path)))
+    (_, n_tasks), (hub_keys, _) = shuffles(written[f"{tmp_path}/bus_calls/commit=1"])
+    assert n_tasks >= len(polls) and hub_keys.endswith("bus_index")
+    assert_same_rows(history.calls.read().drop("seen_date"), Models(inputs).fct_bus_calls)
+
+
+def test_day_ends_are_whole_last_polls_despite_nulls_and_repeats(spark, tmp_path):
+    polls = b.series("A", {"07:50": ["07:52", "07:58"], "07:55": ["07:58"], "08:30": ["08:35"]}, number=None)
+    polls.append(b.poll("B", "07:00", b.service("1", "07:05")) | {"polled_at": None})
+    inputs, history = b.inputs_of(spark, raw_arrivals=polls * 2), CallHistory(spark, str(tmp_path))
+    history.update(open_history(inputs, str(tmp_path)))
+    columns = "bus_stop_code", "polled_at", "session_no", "buses_gone", "next_polled_at"
+    assert b.rows_of(history.day_ends.read(), *columns) == [
+        ("A", b.at("07:55"), 1, 1, b.at("08:30")),
+        ("A", b.at("08:30"), 2, 0, None),
+        ("B", None, 1, 0, None),
+    ]
+    assert_same_rows(history.calls.read().drop("seen_date"), Models(inputs).fct_bus_calls)
