@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager
 from datetime import date, timedelta
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +19,15 @@ from kerbside.plans.warehouse import DATE, DATED_BY, Warehouse
 from kerbside.rules import SERIES, Rules
 from kerbside.session import BULK_WRITES, defaults_meanwhile
 from kerbside.sources.inputs import Inputs
+from kerbside.sources.tables import Table
 
 FACTS = ("fct_bus_calls", "fct_predictions", "fct_headways")
+# About how many rows of each fact go with some calls. This only sizes tasks.
+SIZES_FROM_CALLS = (
+    "count(*) AS fct_bus_calls",
+    "sum(n_sightings) AS fct_predictions",
+    "count(arrived_at) AS fct_headways",
+)
 
 
 class FactsBackfill:
@@ -62,18 +70,13 @@ class FactsBackfill:
 
     def report(self) -> DataFrame:
         """Per table and date, the rows before the backfill began and now. Only replaced dates are compared."""
-        parts = []
-        for name, table in self.tables.items():
-            progress = table.note("backfill", {"from_version": table.version(), "done": []})
-            versions = [(progress["from_version"], 1), (table.version(), 0)]
-            both = union_all(
-                table.read(as_of=version).withColumn("old", F.lit(old)) for version, old in versions if version
-            )
-            counts = F.sum("old").alias("n_old"), F.sum(1 - F.col("old")).alias("n_new")
-            is_done = F.col(DATE).cast("string").isin(progress["done"])
-            replaced = spread(both.where(is_done), both.where(is_done).count(), *SERIES, DATED_BY[name])
-            for rows, key in ((replaced, both.columns[:-1]), (both.where(~is_done), [DATE])):
-                parts.append(rows.groupBy(*key).agg(*counts).select(F.lit(name).alias("model"), DATE, "n_old", "n_new"))
+        calls = self.tables["fct_bus_calls"]
+        sizes = _both_versions(calls, _progress(calls)["done"]).selectExpr(*SIZES_FROM_CALLS).first()
+        parts = [
+            rows.select(F.lit(name).alias("model"), DATE, "n_old", "n_new")
+            for name, table in self.tables.items()
+            for rows in _tallies(table, DATED_BY[name], sizes[name] or 0)
+        ]
         return (
             union_all(parts)
             .groupBy("model", F.col(DATE).alias("fact_date"))
@@ -84,3 +87,31 @@ class FactsBackfill:
                 F.expr("sum(greatest(n_new - n_old, 0)) AS n_added"),
             )
         )
+
+
+def _progress(table: Table) -> dict[str, Any]:
+    return table.note("backfill", {"from_version": table.version(), "done": []})
+
+
+def _both_versions(table: Table, days: Collection[str]) -> DataFrame:
+    """The rows of these dates before the backfill began, where ``old`` is 1, and now."""
+    versions = [(_progress(table)["from_version"], 1), (table.version(), 0)]
+    return union_all(table.read(days, as_of=at).withColumn("old", F.lit(old)) for at, old in versions if at)
+
+
+def _tallies(table: Table, time: str, n_compared: int) -> Iterator[DataFrame]:
+    """Groups of rows with their date and their number before (``n_old``) and now (``n_new``).
+
+    A date that has the same files in both versions is read once. One that another job changed is only counted.
+    """
+    progress = _progress(table)
+    counts = F.sum("old").alias("n_old"), F.sum(1 - F.col("old")).alias("n_new")
+    replaced = _both_versions(table, progress["done"])
+    yield spread(replaced, n_compared, *SERIES, time).groupBy(*replaced.columns[:-1]).agg(*counts)
+
+    before, now = table.last_commit(progress["from_version"]).live, table.last_commit().live
+    is_other = ~F.col(DATE).cast("string").isin(progress["done"])
+    untouched = {day for day in now if now[day] == before.get(day)}
+    yield table.read(untouched).where(is_other).selectExpr(DATE, "1L AS n_old", "1L AS n_new")
+    if changed := {*before, *now} - {*untouched, *progress["done"]}:
+        yield _both_versions(table, changed).where(is_other).groupBy(DATE).agg(*counts)

@@ -1,10 +1,12 @@
-"""A backfill tracks once, and its facts share that one shuffle of the polls."""
+"""A backfill tracks once, its facts share that one shuffle of the polls, and its report reads each file once."""
 
 from __future__ import annotations
 
 from unittest import mock
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from kerbside import Models
 from kerbside.ingest.archive import archive_dates
@@ -14,7 +16,7 @@ from kerbside.sources.tables import Table
 from tests import building as b
 from tests.comparing import assert_same_rows
 from tests.plans import plan_text, shuffles, writes
-from tests.traces import CLEAN_TOWN
+from tests.traces import CLEAN_TOWN, arriving
 
 
 def test_replayed_predictions_are_neither_joined_nor_shuffled(spark, tmp_path):
@@ -57,3 +59,37 @@ def test_bulk_settings_hold_only_while_the_backfill_writes(spark, tmp_path):
     written = pq.ParquetFile(next(tmp_path.glob("fct_predictions/*/*/*.parquet")))
     assert written.schema.column(0).physical_type == "INT64"
     assert not any(session.conf.get(key, None) for key in BULK_WRITES)
+
+
+@pytest.fixture
+def backfilled(spark, tmp_path):
+    """A job that has replaced the second of two dates, in tables that held every row twice."""
+    polls = CLEAN_TOWN["raw_arrivals"] + arriving("C", "7A", ["09:00", "09:10"])
+    inputs = b.inputs_of(spark, **CLEAN_TOWN | {"raw_arrivals": polls})
+    job, models = FactsBackfill(inputs, str(tmp_path)), Models(inputs)
+    archive_dates(inputs["raw_arrivals"], job.archive)
+    for name, table in job.tables.items():
+        table.overwrite(models[name])
+        table.append(table.read())
+    job.run(b.THURSDAY, b.THURSDAY)
+    return job
+
+
+def test_the_report_reads_untouched_dates_once_and_counts_no_table_first(spark, backfilled):
+    with mock.patch.object(type(spark.range(0)), "count", side_effect=AssertionError):
+        report = backfilled.report()
+    assert plan_text(report).count("FileScan") == 3 * len(backfilled.tables)
+    expected = [
+        (name, day, n, n // 2, n // 2, 0) if day == b.THURSDAY else (name, day, n, n, 0, 0)
+        for name, table in backfilled.tables.items()
+        for day, n in table.read(as_of=2).groupBy("utc_date").count().collect()
+    ]
+    assert b.rows_of(report) == sorted(expected)
+
+
+def test_the_report_counts_what_others_wrote_since_and_leaves_out_undated_rows(backfilled):
+    calls, wednesday = backfilled.tables["fct_bus_calls"], b.at("12:00", -1).date()
+    earlier = calls.read([wednesday]).drop("utc_date")
+    calls.append(earlier.union(earlier.withColumn("last_seen_at", F.lit(None))))
+    found, n = backfilled.report().where("model = 'fct_bus_calls'").drop("model"), earlier.count()
+    assert [row for row in b.rows_of(found) if row[0] != b.THURSDAY] == [(wednesday, n, 2 * n, 0, n)]
